@@ -1,0 +1,150 @@
+"""Job outputs that change atomically, on plain Parquet or CSV folders.
+
+Spark's overwrite mode deletes before it writes, so a stopped job would leave nothing readable.
+Here each write goes to a new folder and counts only once its marker file exists:
+
+    <folder>/<table>/commit=7/part-...
+    <folder>/_commits/00000007.upsert
+
+Nothing is ever deleted, and an upsert writes only the rows that change. One writer at a time.
+"""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+from forgepulse.runtime import in_parallel, scratch_path
+from forgepulse.sources import files
+
+
+@dataclass(frozen=True)
+class Table:
+    """How one table of a store is laid out.
+
+    An upsert replaces all earlier rows with the same `keys`; without keys it appends. With
+    `keys_from`, the keys to replace are those written to that sibling table, so that a key can
+    be left with no rows here.
+    """
+
+    schema: StructType | str
+    keys: Sequence[str] = ()
+    keys_from: str | None = None
+    partition_by: Sequence[str] = ()
+    file_format: str = "parquet"
+
+
+class Commit(NamedTuple):
+    """A marker file. `kind` is `started`, then `replace` or `upsert` once all is written."""
+
+    number: int
+    kind: str
+    label: str = ""
+
+
+class Store:
+    """Named tables that are always written together.
+
+    Without a folder the store lives in the session's scratch space.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str | None, **tables: Table) -> None:
+        self.spark = spark
+        self.folder = folder or scratch_path(spark, "output")
+        self.tables = tables
+
+    def replace(self, **frames: DataFrame) -> None:
+        """Make `frames` the whole content of the store."""
+        self._commit("replace", frames)
+
+    def upsert(self, label: str = "", **frames: DataFrame) -> None:
+        """Merge `frames` in by key. A write whose `label` is already committed is skipped."""
+        if not label:
+            self._commit("upsert", frames)
+        elif all(commit.label != label for commit in self._markers()):
+            self._commit(f"upsert.{label}", frames)
+
+    def read(self, name: str) -> DataFrame:
+        """The current rows of a table. Later writes do not change the result."""
+        table = self.tables[name]
+        commits = self.commits()
+        rows = self._scan(name, commits)
+        if table.keys and len(commits) > 1:
+            newest = (
+                self._scan(table.keys_from or name, commits[1:])
+                .groupBy(*[F.col(key).alias(f"_{key}") for key in table.keys])
+                .agg(F.max("commit").alias("_commit"))
+            )
+            same_key = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in table.keys]
+            rows = rows.join(newest, [*same_key, F.col("commit") < F.col("_commit")], "left_anti")
+        return rows.select(*self._schema(name).names)
+
+    def compact(self) -> None:
+        """Rewrite the current rows as one commit, so that reads have no upserts to merge."""
+        self.replace(**{name: self.read(name) for name in self.tables})
+
+    def commits(self) -> list[int]:
+        """The commits in force: the last replacement and the upserts since."""
+        numbers: list[int] = []
+        for commit in self._markers():
+            if commit.kind == "replace":
+                numbers = [commit.number]
+            elif commit.kind == "upsert":
+                numbers.append(commit.number)
+        return numbers
+
+    def paths(self, name: str) -> list[str]:
+        """The folders that hold a table's current rows. Any others can be expired."""
+        return [self._path(name, number) for number in self.commits()]
+
+    def _commit(self, marker: str, frames: Mapping[str, DataFrame]) -> None:
+        if frames.keys() != self.tables.keys():
+            raise ValueError(f"expected tables {sorted(self.tables)}, got {sorted(frames)}")
+        number = max((commit.number for commit in self._markers()), default=0) + 1
+
+        def write(name: str) -> None:
+            table = self.tables[name]
+            rows = frames[name].select(*self._schema(name).names)
+            if table.partition_by:
+                rows = rows.hint("rebalance", *table.partition_by)
+            writer = rows.write.partitionBy(*table.partition_by)
+            options = files.WRITE_OPTIONS[table.file_format]
+            writer.save(self._path(name, number), table.file_format, **options)
+
+        files.create_marker(self.spark, f"{self.folder}/_commits/{number:08d}.started")
+        in_parallel(self.spark, [partial(write, name) for name in self.tables])
+        files.create_marker(self.spark, f"{self.folder}/_commits/{number:08d}.{marker}")
+
+    def _markers(self) -> list[Commit]:
+        names = files.list_names(self.spark, f"{self.folder}/_commits")
+        parts = [name.split(".", 2) for name in names if name[0].isdigit()]
+        return [Commit(int(number), *rest) for number, *rest in parts]
+
+    def _scan(self, name: str, commits: Sequence[int]) -> DataFrame:
+        schema = StructType([*self._schema(name), StructField("commit", LongType())])
+        if not commits:
+            return self.spark.createDataFrame([], schema).where("false")
+        file_format = self.tables[name].file_format
+        options = {**files.READ_OPTIONS[file_format], "basePath": f"{self.folder}/{name}"}
+        paths = [self._path(name, number) for number in commits]
+        return self.spark.read.load(paths, file_format, schema, **options)
+
+    def _schema(self, name: str) -> StructType:
+        schema = self.tables[name].schema
+        return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+    def _path(self, name: str, number: int) -> str:
+        return f"{self.folder}/{name}/commit={number}"
+
+
+def publish(folder: str | None, file_format: str = "parquet", **frames: DataFrame) -> Store:
+    """Replace whatever an earlier run saved in `folder` with `frames`, all in one step."""
+    spark = next(iter(frames.values())).sparkSession
+    tables = {name: Table(rows.schema, file_format=file_format) for name, rows in frames.items()}
+    store = Store(spark, folder, **tables)
+    store.replace(**frames)
+    return store

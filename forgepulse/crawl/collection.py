@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -120,13 +121,14 @@ class Collection:
 
     def _save(self, visits: DataFrame, replace: bool = False) -> None:
         write = self.store.replace if replace else self.store.upsert
-        with cached(walk.path_rows(visits, self.api_prefix)) as rows:
-            frames = {
-                "visits": visits,
-                "rows": rows,
-                "errors": walk.error_log(visits),
-                "pruned": prune_paths(rows),
-            }
+        rows = walk.path_rows(visits, self.api_prefix, self.max_depth)
+        frames = {
+            "visits": visits.withColumn("max_depth", F.lit(self.max_depth)),
+            "rows": rows,
+            "errors": walk.error_log(visits),
+            "pruned": prune_paths(rows),
+        }
+        with cached(rows) if {"rows", "pruned"} <= self.store.tables.keys() else nullcontext():
             write(**{name: frames[name] for name in self.store.tables})
 
 

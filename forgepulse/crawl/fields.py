@@ -29,12 +29,7 @@ ALLOWED_KEYS = tuple(
 
 def allowed_members(doc: Column | str, keys: Sequence[str] = ALLOWED_KEYS) -> Column:
     """The (key, cell) members of a JSON object that are among `keys`, in the order of `keys`."""
-    wanted = F.lit(list(keys))
-    ranked = F.transform(
-        json_nodes.members(json_nodes.to_cell(doc)),
-        lambda entry: F.struct(*named(rank=F.array_position(wanted, entry.key), entry=entry)),
-    )
-    return F.sort_array(F.filter(ranked, lambda item: item.rank > 0)).entry
+    return json_nodes.members(json_nodes.pick(json_nodes.to_cell(doc), keys))
 
 
 def is_url_field(cell: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse.crawl.ingest import REPO_COLUMNS, list_elements
-from forgepulse.crawl.responses import all_attempts, judge
+from forgepulse.crawl.responses import all_attempts, judge, only_needed
 from forgepulse.functions.columns import named
 from forgepulse.operators.lookup import salted_lookup
 from forgepulse.runtime import materialize
@@ -48,7 +48,7 @@ def best_attempts(attempts: DataFrame) -> DataFrame:
 
 def with_refetches(responses: DataFrame, refetches: DataFrame) -> DataFrame:
     """The best response for each URL, copying none but those of refetched URLs."""
-    contested = responses.join(refetches.select("url").distinct(), "url", "left_semi")
+    contested = only_needed(responses, refetches)
     winners = materialize(best_attempts(all_attempts(contested, refetches)).select(*RESPONSE))
     return responses.join(winners.select("url"), "url", "left_anti").unionByName(winners)
 

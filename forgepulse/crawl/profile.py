@@ -1,5 +1,7 @@
 """What the collected JSON looks like, and how complete the collection is."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,49 +10,55 @@ from forgepulse.functions import json_nodes
 from forgepulse.functions.columns import named
 from forgepulse.functions.json_values import is_json
 from forgepulse.operators.lookup import salted_lookup
-from forgepulse.runtime import evaluate_once, materialize
+from forgepulse.runtime import evaluate_once, materialize, use_all_cores
 from forgepulse.settings import ENDPOINTS, PAGE_SIZE
 from forgepulse.sources.literals import listing
 
+# Documents that are nested deeper than this take further passes.
+LEVELS_PER_PASS = 3
+
 
 def schema_profile(documents: DataFrame, group: str, holders: str) -> DataFrame:
     """Which path patterns occur in each group's JSON, at any depth, and with which types.
 
-    `documents` has the `group` column, a valid JSON `body`, and a `weight` that says for how many
+    `documents` has the `group` column, a `skeleton`, and a `weight` that says for how many
     documents the row stands. The result counts nodes, the documents with any (in a column named
     `holders`), and their share of the group as `presence`.
 
-    Repeats within a document are found inside its row, so only partial counts are shuffled.
-    """
-    cells = evaluate_once(documents, cell=json_nodes.to_cell("body"))
-    shapes = F.transform(
-        json_nodes.nodes(F.col("cell"), number_elements=False),
-        lambda node: F.concat_ws(" ", json_nodes.dtype(node.cell), node.path),
-    )
-    # Every document also holds the empty shape, whose count is the size of the group.
-    sightings = """
-        inline(concat(
-            transform(shapes, shape -> struct(shape, weight AS nodes, 0L AS documents)),
-            transform(array_union(shapes, array('')),
-                      shape -> struct(shape, 0L AS nodes, weight AS documents))))
+    Most documents share their skeleton with many others, and each is flattened only once.
     """
-    counts = materialize(
-        evaluate_once(cells, shapes=shapes)
-        .selectExpr(group, sightings)
-        .groupBy(group, "shape")
-        .agg(*named(num_nodes="sum(nodes)", documents="sum(documents)"))
+    skeletons = materialize(
+        documents.groupBy(group, "skeleton")
+        .agg(*named(weight="sum(weight)"))
+        .select(group, "weight", json_nodes.to_cell("skeleton").alias("cell"))
+        .withColumn("skeleton_id", F.monotonically_increasing_id())
     )
-    sizes = counts.where("shape = ''").selectExpr(group, "documents AS group_size")
-    return salted_lookup(counts.where("shape <> ''"), sizes, [group], spread_by=["shape"]).select(
-        group,
-        *named(
-            path_pattern="substr(shape, instr(shape, ' ') + 1)",
-            dtype="substring_index(shape, ' ', 1)",
-            num_nodes="num_nodes",
-            **{holders: "documents"},
-            presence="documents / group_size",
-        ),
+    counts = (
+        _all_nodes(use_all_cores(skeletons), [group, "skeleton_id", "weight"])
+        .groupBy(group, "skeleton_id", "weight", "path", "dtype")
+        .agg(*named(nodes="count(*)"))
+        .groupBy(group, F.col("path").alias("path_pattern"), "dtype")
+        .agg(*named(num_nodes="sum(nodes * weight)", **{holders: "sum(weight)"}))
     )
+    sizes = skeletons.groupBy(group).agg(*named(group_size="sum(weight)"))
+    sized = salted_lookup(counts, sizes, [group], spread_by=["path_pattern"])
+    return sized.select(*counts.columns, *named(presence=f"{holders} / group_size"))
+
+
+def _all_nodes(cells: DataFrame, keys: list[str]) -> DataFrame:
+    """The path pattern and dtype of every node, however deep."""
+    last_depth = LEVELS_PER_PASS - 1
+    cell = F.col("cell")
+    nodes = json_nodes.nodes(cell, last_depth, base_path=F.col("path"), number_elements=False)
+    unopened = F.when((F.col("depth") == last_depth) & json_nodes.is_container(cell), cell)
+    described = named(dtype=json_nodes.dtype(cell), cell=unopened)
+    passes = []
+    pending = cells.withColumn("path", F.lit(""))
+    while not passes or not pending.isEmpty():
+        found = pending.select(*keys, F.inline(nodes)).select(*keys, "path", *described)
+        passes.append(materialize(found))
+        pending = passes[-1].where(cell.isNotNull())
+    return reduce(DataFrame.unionByName, passes)
 
 
 def endpoint_schema_profile(documents: DataFrame, responses: DataFrame) -> DataFrame:
@@ -59,19 +67,20 @@ def endpoint_schema_profile(documents: DataFrame, responses: DataFrame) -> DataF
     roots = documents.where("doc IS NOT NULL").select(
         *named(endpoint="'root'", body="doc", weight="1L")
     )
-    return schema_profile(linked.unionByName(roots), "endpoint", "num_repos")
+    skeletons = linked.unionByName(roots).withColumn("skeleton", json_nodes.skeleton("body"))
+    return schema_profile(skeletons, "endpoint", "num_repos")
 
 
 def payload_schema_profile(events: DataFrame) -> DataFrame:
     """The structure of each event type's payloads. An event counts once, however often it came."""
-    # Equal payloads are common, and each distinct one is parsed only once.
-    payloads = (
-        events.where("type IS NOT NULL AND payload IS NOT NULL")
-        .groupBy("type", F.col("payload").alias("body"))
+    skeleton = F.when(is_json(F.col("payload")), json_nodes.skeleton("payload"))
+    skeletons = (
+        evaluate_once(events.where("type IS NOT NULL"), skeleton=skeleton)
+        .where("skeleton IS NOT NULL")
+        .groupBy("type", "skeleton")
         .agg(F.count_distinct("event_id").alias("weight"))
     )
-    valid = evaluate_once(payloads, is_json=is_json(F.col("body"))).where("is_json")
-    return schema_profile(valid, "type", "num_events")
+    return schema_profile(skeletons, "type", "num_events")
 
 
 def endpoint_coverage(documents: DataFrame, responses: DataFrame) -> DataFrame:

@@ -66,18 +66,26 @@ def all_attempts(responses: DataFrame, refetches: DataFrame) -> DataFrame:
     return refetches.unionByName(responses, allowMissingColumns=True)
 
 
+def only_needed(responses: DataFrame, requests: DataFrame) -> DataFrame:
+    """The responses to some `url` of `requests`, which should be a stored or materialized table.
+
+    Where Spark can see that the requests are few, this filters the scan and spares a later join
+    the shuffle of all other bodies. Otherwise it shares that join's shuffle.
+    """
+    return responses.join(requests.select("url").distinct(), "url", "left_semi")
+
+
 def fetch(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """Give each (repo_id, url) its judged response. `body` is null unless it succeeded.
 
-    A URL is judged once, however many repositories ask for it. Pass stored or materialized
-    requests: where Spark can see that they are few, it shuffles only the responses they need.
+    A URL is judged once, however many repositories ask for it.
     """
 
     def prepare(matches: DataFrame) -> DataFrame:
         judged = judge(matches).withColumn("body", F.expr("if(ok, body, NULL)"))
         return judged.drop("status_code", "error_type", "error_message", "fetched_at")
 
-    needed = responses.join(requests.select("url").distinct(), "url", "left_semi")
+    needed = only_needed(responses, requests)
     return salted_lookup(requests, needed, ["url"], spread_by=["repo_id"], prepare=prepare)
 
 

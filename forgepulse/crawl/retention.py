@@ -82,7 +82,7 @@ def classify_paths(paths: DataFrame) -> DataFrame:
     )
 
 
-def strip_identifiers(responses: DataFrame, api_prefix: str, max_depth: int | None) -> DataFrame:
+def strip_identifiers(responses: DataFrame, api_prefix: str, max_depth: int) -> DataFrame:
     """Flatten responses without account identifiers, navigation links and URL templates.
 
     Removal is handed down the document's structure, because path text is ambiguous where keys

@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgepulse.crawl.fields import allowed_roots
-from forgepulse.crawl.responses import fetch, judge, repo_documents
+from forgepulse.crawl.responses import fetch, judge, only_needed, repo_documents
 from forgepulse.functions import json_nodes, links
-from forgepulse.functions.columns import named
+from forgepulse.functions.columns import let, named
 from forgepulse.operators.lookup import salted_lookup
 from forgepulse.runtime import evaluate_once, materialize, measure
 
@@ -57,17 +57,17 @@ def visit(names: DataFrame, responses: DataFrame, api_prefix: str, max_depth: in
     """
     if max_depth < 0:
         raise ValueError("max_depth must not be negative")
-    roots = materialize(allowed_roots(repo_documents(names, responses, api_prefix)))
-    tried = materialize(root_links(roots, api_prefix, max_depth))
+    documents = repo_documents(names, responses, api_prefix)
+    roots = materialize(roots_with_links(documents, api_prefix, max_depth))
+    tried = roots.select("repo_id", F.inline("links"))
     if max_depth > 1:
         tried = _follow_nested_links(tried, responses, api_prefix, max_depth)
     followed = fetch(tried, responses).withColumn("cell", json_nodes.to_cell("body")).drop("body")
     starts = roots.select("*", *named(ord=_no_steps(), path="''", depth=F.lit(ROOT_DEPTH)))
-    visits = followed.unionByName(starts, allowMissingColumns=True)
-    return visits.withColumn("max_depth", F.lit(max_depth))
+    return followed.unionByName(starts.drop("links"), allowMissingColumns=True)
 
 
-def path_rows(visits: DataFrame, api_prefix: str) -> DataFrame:
+def path_rows(visits: DataFrame, api_prefix: str, max_depth: int) -> DataFrame:
     """The path table: each link is followed by its marker, then by what it fetched.
 
     Rows are numbered per repository. How many one has depends on the size of its documents and on
@@ -75,7 +75,8 @@ def path_rows(visits: DataFrame, api_prefix: str) -> DataFrame:
     """
     content = json_nodes.nodes(
         F.col("cell"),
-        F.expr("max_depth - depth - 1"),
+        max_depth,
+        stop_at=max_depth - 1 - F.col("depth"),
         base_path=F.expr(f"if(depth = {ROOT_DEPTH}, '', concat(path, '.{FETCHED}'))"),
         trail=_positions(F.col("ord")),
     )
@@ -119,10 +120,17 @@ def error_log(visits: DataFrame) -> DataFrame:
     return renamed.select(*ERROR_LOG)
 
 
-def root_links(roots: DataFrame, api_prefix: str, max_depth: int = 1) -> DataFrame:
-    """The first occurrence of each link in `allowed_roots` that lies above `max_depth`."""
-    found = _links_in(roots, "repo_id", api_prefix, F.lit(max_depth - 1), base_path="")
-    return _first_occurrences(found.where(F.col("depth") < max_depth))
+def roots_with_links(documents: DataFrame, api_prefix: str, max_depth: int = 1) -> DataFrame:
+    """`allowed_roots`, with the first occurrence of each URL above `max_depth` in `links`."""
+
+    def first_only(found: Column) -> Column:
+        def is_first(link: Column, index: Column) -> Column:
+            return (link.depth < max_depth) & (F.array_position(found.url, link.url) == index + 1)
+
+        return F.filter(found, is_first)
+
+    found = _links_in_cell(api_prefix, max(max_depth - 1, 0), base_path="")
+    return allowed_roots(documents).withColumn("links", let(found, first_only))
 
 
 def _no_steps() -> Column:
@@ -133,21 +141,17 @@ def _positions(start: Column) -> json_nodes.Trail:
     return json_nodes.Trail(start, lambda steps, key, position: F.concat(steps, F.array(position)))
 
 
-def _links_in(
-    cells: DataFrame, owner: str, api_prefix: str, max_depth: Column, base_path: str
-) -> DataFrame:
-    nodes = json_nodes.nodes(
-        F.col("cell"), max_depth, base_path=base_path, trail=_positions(_no_steps())
-    )
-    found = cells.select(owner, F.inline(nodes)).select(
-        owner, "path", "depth", *named(ord="trail", url=json_nodes.string_value(F.col("cell")))
-    )
-    return found.where(links.is_followable(F.col("url"), api_prefix))
+def _links_in_cell(api_prefix: str, max_depth: int, base_path: str) -> Column:
+    """The (url, ord, path, depth) of each link that could be followed, in document order."""
 
+    def as_link(node: Column) -> Column:
+        url = json_nodes.string_value(node.cell)
+        link = F.struct(*named(url=url, ord=node.trail, path=node.path, depth=node.depth))
+        return F.when(links.is_followable(url, api_prefix), link)
 
-def _first_occurrences(found: DataFrame) -> DataFrame:
-    earliest = found.groupBy("repo_id", "url").agg(*named(place="min(struct(ord, path, depth))"))
-    return earliest.select("repo_id", "url", "place.*")
+    positions = _positions(_no_steps())
+    nodes = json_nodes.nodes(F.col("cell"), max_depth, base_path=base_path, trail=positions)
+    return F.array_compact(F.transform(nodes, as_link))
 
 
 def _follow_nested_links(
@@ -159,17 +163,11 @@ def _follow_nested_links(
     everything that link had led to. So the choice is repeated until it stops changing. It must
     stop, since whether a link is tried depends only on links that come before it.
     """
-    outlinks = _reachable_links(from_roots, responses, api_prefix, max_depth)
-    can_lead_on = f"depth < {max_depth - 1}"
-
-    def checksum(chosen: DataFrame) -> int | None:
-        return measure(chosen.where(can_lead_on), value="bit_xor(xxhash64(repo_id, ord))").value
+    can_lead_on = F.col("depth") < max_depth - 1
 
-    tried, previous = from_roots, checksum(from_roots)
-    while True:
-        parents = tried.where(can_lead_on)
-        nested = salted_lookup(parents, outlinks, ["url"], spread_by=["repo_id"], how="inner")
-        nested = nested.select(
+    def choose(parents: DataFrame, outlinks: DataFrame) -> DataFrame:
+        opened = salted_lookup(parents, outlinks, ["url"], spread_by=["repo_id"], how="inner")
+        nested = opened.select(
             "repo_id",
             *named(
                 url="link.url",
@@ -177,32 +175,41 @@ def _follow_nested_links(
                 path="concat(path, link.path)",
                 depth="depth + 1 + link.depth",
             ),
-        ).where(F.col("depth") < max_depth)
-        tried = materialize(_first_occurrences(from_roots.unionByName(nested)))
-        current = checksum(tried)
-        if current == previous:
-            return tried
-        previous = current
+        )
+        met = from_roots.unionByName(nested.where(F.col("depth") < max_depth))
+        turn = F.row_number().over(Window.partitionBy("repo_id", "url").orderBy("ord"))
+        return met.withColumn("turn", turn).where("turn = 1").drop("turn")
+
+    def checksum(parents: DataFrame) -> int | None:
+        return measure(parents, value="bit_xor(xxhash64(repo_id, ord))").value
+
+    outlinks = _reachable_links(from_roots, responses, api_prefix, max_depth)
+    # Most links lead to no further links, cannot affect the choice, and wait for the last pass.
+    sources = outlinks.select(F.col("url").alias("source")).distinct()
+    branching = materialize(outlinks.join(sources, F.expr("link.url = source"), "left_semi"))
+    parents = from_roots.where(can_lead_on)
+    checksums = [checksum(parents)]
+    while len(checksums) < 2 or checksums[-1] != checksums[-2]:
+        parents = materialize(choose(parents, branching).where(can_lead_on))
+        checksums.append(checksum(parents))
+    return materialize(choose(parents, outlinks))
 
 
 def _reachable_links(
     from_roots: DataFrame, responses: DataFrame, api_prefix: str, max_depth: int
 ) -> DataFrame:
-    """The links inside every document that some walk may open early enough to follow them.
+    """Each `link` inside every `url` that some walk may open early enough to follow it.
 
-    Each document is parsed once for all repositories, at the least depth where any meets it.
+    A document is parsed once for all repositories, at the least depth where any meets it.
     """
     met = from_roots.select("url", "depth")
     levels = []
     for depth in range(max_depth - 1):
         least = met.groupBy("url").agg(F.min("depth").alias("depth"))
-        due = least.where(F.col("depth") == depth).select("url")
-        bodies = judge(due.join(responses.hint("merge"), "url")).where("ok")
-        cells = evaluate_once(bodies, source="url", cell=json_nodes.to_cell("body"))
-        reach = F.lit(max_depth - depth - 2)
-        found = materialize(_links_in(cells, "source", api_prefix, reach, f".{FETCHED}"))
-        met = met.unionByName(found.selectExpr("url", f"depth + {depth + 1} AS depth"))
-        levels.append(found)
-    return reduce(DataFrame.unionByName, levels).select(
-        *named(link="struct(url, ord, path, depth)", url="source")
-    )
+        due = materialize(least.where(F.col("depth") == depth).select("url"))
+        bodies = judge(due.join(only_needed(responses, due).hint("merge"), "url")).where("ok")
+        found = _links_in_cell(api_prefix, max_depth - depth - 2, base_path=f".{FETCHED}")
+        cells = evaluate_once(bodies, cell=json_nodes.to_cell("body"))
+        levels.append(materialize(cells.select("url", F.explode(found).alias("link"))))
+        met = met.unionByName(levels[-1].selectExpr("link.url", f"link.depth + {depth + 1} AS depth"))
+    return reduce(DataFrame.unionByName, levels)

@@ -68,5 +68,5 @@ def save_snapshots(rows: DataFrame, dates: Sequence[date], folder: str | None) -
         snapshots=Table(rows.schema, keys=["as_of"], keys_from="dates", partition_by=["as_of"]),
         dates=Table("as_of date", keys=["as_of"]),
     )
-    store.upsert(snapshots=rows, dates=listing(spark, "as_of", dates))
+    store.upsert(snapshots=rows.hint("rebalance", "as_of"), dates=listing(spark, "as_of", dates))
     return store.read("snapshots")

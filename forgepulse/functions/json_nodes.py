@@ -10,11 +10,12 @@ What `from_json` then yields for a value is called a *cell*: `:text` for a strin
 a number, boolean or null, and more rewritten JSON for an object or list.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from forgepulse.functions.columns import named
 
@@ -23,6 +24,9 @@ PREVIEW_WIDTH = 120
 # Possessive quantifiers keep the regex engine from recursing on long strings.
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _SCALAR = rf'"({_STRING_BODY})"|([-\w][-+.\w]*+)'
+_KEY = rf'("{_STRING_BODY}"\s*+:)'
+_STRING_TEXT = rf'{_KEY}|("){_STRING_BODY}(")'
+_DIGITS = rf'\G((?:"{_STRING_BODY}"|[^"\d]++)*+)\d++'
 _REWRITTEN_SCALAR = rf'("):({_STRING_BODY}"?)|"([^":]++):?"?'
 
 
@@ -38,7 +42,13 @@ class Trail(NamedTuple):
 
 def to_cell(json_text: Column | str) -> Column:
     """The cell of a JSON object or list. The text must be valid JSON."""
-    return F.regexp_replace(json_text, _SCALAR, '"$2:$1"')
+    return F.regexp_replace(F.ltrim(json_text, F.lit(" \t\r\n")), _SCALAR, '"$2:$1"')
+
+
+def skeleton(json_text: Column | str) -> Column:
+    """Valid JSON with its strings emptied and its digits zeroed, but keys and types intact."""
+    without_text = F.regexp_replace(json_text, _STRING_TEXT, "$1$2$3")
+    return F.regexp_replace(without_text, _DIGITS, r"$1\0")
 
 
 def is_container(cell: Column) -> Column:
@@ -80,20 +90,25 @@ def scalar_value(cell: Column) -> Column:
 
 
 def preview(cell: Column, width: int = PREVIEW_WIDTH) -> Column:
-    """The first `width` characters of a scalar's value, or of a container's compact JSON."""
-    # Rewriting makes JSON less than three times as long, so this much is enough to restore.
-    restored = F.regexp_replace(F.substring(cell, 1, 3 * width), _REWRITTEN_SCALAR, "$1$2$3")
-    return F.substring(F.coalesce(scalar_value(cell), restored), 1, width)
+    """The first `width` characters of a scalar's value, or up to that many of a container's JSON."""
+    restored = F.regexp_replace(F.substring(cell, 1, width), _REWRITTEN_SCALAR, "$1$2$3")
+    return F.when(is_container(cell), restored).otherwise(F.substring(scalar_value(cell), 1, width))
 
 
 def members(cell: Column) -> Column:
     """An object's members in document order, as an array of (key, cell)."""
     return F.transform(
-        F.map_entries(F.from_json(cell, "map<string,string>")),
+        _object_entries(cell),
         lambda entry: F.struct(*named(key=_unprefixed(entry.key), cell=entry.value)),
     )
 
 
+def pick(cell: Column, keys: Sequence[str]) -> Column:
+    """An object reduced to the members named in `keys`, in that order."""
+    wanted = StructType([StructField(f":{key}", StringType()) for key in keys])
+    return F.to_json(F.from_json(cell, wanted), {"ignoreNullFields": "true"})
+
+
 def object_cell(entries: Column) -> Column:
     """The inverse of `members`: the cell of an object with these entries, in this order."""
     pairs = F.transform(entries, lambda entry: F.struct(F.concat(F.lit(":"), entry.key), entry.cell))
@@ -102,64 +117,63 @@ def object_cell(entries: Column) -> Column:
 
 def nodes(
     cell: Column,
-    max_depth: Column | int | None = None,
+    max_depth: int,
     *,
+    stop_at: Column | None = None,
     base_path: Column | str = "",
     number_elements: bool = True,
     trail: Trail | None = None,
 ) -> Column:
-    """Everything inside `cell`, parents first and in document order.
+    """Everything inside a container, parents first and in document order; null for a scalar.
 
-    Each node is a struct of path, key, depth and cell, plus `trail` if one is given. Children of
-    `cell` have depth 0, and `max_depth` is inclusive; None means all the way down. A list element
-    has the key `[i]`, or `[]` without `number_elements`. Paths are not escaped, so they can repeat.
+    Each node is a struct of path, key, depth and cell, plus `trail` if one is given. Depths run
+    from 0 to `max_depth`, or only to `stop_at` in rows where that is less. A list element has the
+    key `[i]`, or `[]` without `number_elements`. Paths are not escaped, so they can repeat.
 
     `cell` is read more than once: pass a column, not a costly expression.
     """
-    document = {"path": F.lit(base_path), "key": F.lit(""), "depth": F.lit(-1), "cell": cell}
-    if trail:
-        document["trail"] = trail.start
-    if max_depth is None:
-        max_depth = F.regexp_count(cell, F.lit(r"[\[{]"))
-
-    def open_level(state: Column, depth: Column) -> Column:
-        def with_children(node: Column) -> Column:
-            opened = F.concat(F.array(node), _children(node, depth, number_elements, trail))
-            due = (node.depth == depth - 1) & is_container(node.cell)
-            return F.when(due, opened).otherwise(F.array(node))
-
-        count = F.size(state.nodes)
-        deeper = F.flatten(F.transform(state.nodes, with_children))
-        still_growing = count > state.last_count
-        return F.when(still_growing, F.struct(*named(nodes=deeper, last_count=count))).otherwise(state)
-
-    return F.aggregate(
-        F.sequence(F.lit(0), F.lit(max_depth)),
-        F.struct(*named(nodes=F.array(F.struct(*named(**document))), last_count="0")),
-        open_level,
-        lambda state: F.slice(state.nodes, 2, F.size(state.nodes)),
-    )
-
-
-def _children(parent: Column, depth: Column, number_elements: bool, trail: Trail | None) -> Column:
-    def child(key: Column, separator: Column, position: Column, cell: Column) -> Column:
-        path = F.concat(parent.path, separator, key)
-        fields = {"path": path, "key": key, "depth": depth, "cell": cell}
-        if trail:
-            fields["trail"] = trail.step(parent.trail, key, position)
-        return F.struct(*named(**fields))
-
-    def from_member(entry: Column, position: Column) -> Column:
-        separator = F.when(parent.path == "", "").otherwise(".")
-        return child(entry.key, separator, position, entry.cell)
-
-    def from_element(cell: Column, position: Column) -> Column:
-        number = position.cast("string") if number_elements else F.lit("")
-        return child(F.concat(F.lit("["), number, F.lit("]")), F.lit(""), position, cell)
-
-    of_object = F.transform(members(parent.cell), from_member)
-    of_list = F.transform(F.from_json(parent.cell, "array<string>"), from_element)
-    return F.when(parent.cell.startswith("{"), of_object).otherwise(of_list)
+    if max_depth < 0:
+        raise ValueError("max_depth must not be negative")
+    opening, closing, nothing = F.lit("["), F.lit("]"), F.lit("")
+
+    def inside(parent: dict[str, Column], depth: int) -> Column:
+        def describe(entry: Column, position: Column) -> dict[str, Column]:
+            index = position.cast("string") if number_elements else nothing
+            key = F.coalesce(_unprefixed(entry.key), F.concat(opening, index, closing))
+            dot = F.when(entry.key.isNull() | (parent["path"] == nothing), nothing).otherwise(".")
+            node = {"path": F.concat(parent["path"], dot, key), "key": key, "cell": entry.value}
+            if trail:
+                node["trail"] = trail.step(parent["trail"], key, position)
+            return node | {"depth": F.lit(depth)}
+
+        def leaf(entry: Column, position: Column) -> Column:
+            return F.struct(*named(**describe(entry, position)))
+
+        def subtree(entry: Column, position: Column) -> Column:
+            node = describe(entry, position)
+            alone = F.array(F.struct(*named(**node)))
+            goes_on = is_container(node["cell"])
+            if stop_at is not None:
+                goes_on &= stop_at > depth
+            return F.when(goes_on, F.concat(alone, inside(node, depth + 1))).otherwise(alone)
+
+        if depth == max_depth:
+            return F.transform(_entries(parent["cell"]), leaf)
+        return F.flatten(F.transform(_entries(parent["cell"]), subtree))
+
+    document = {"path": F.lit(base_path), "cell": cell, "trail": trail and trail.start}
+    return F.when(is_container(cell), inside(document, 0))
+
+
+def _object_entries(cell: Column) -> Column:
+    return F.map_entries(F.from_json(cell, "map<string,string>"))
+
+
+def _entries(container: Column) -> Column:
+    """The (key, value) entries of an object or a list. Those of a list have a null key."""
+    no_keys = F.array().cast("array<string>").alias("key")
+    elements = F.arrays_zip(no_keys, F.from_json(container, "array<string>").alias("value"))
+    return F.when(container.startswith("{"), _object_entries(container)).otherwise(elements)
 
 
 def nested_strings(json_text: Column) -> Column:

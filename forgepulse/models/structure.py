@@ -4,6 +4,7 @@ All three work on the same standardized vectors. Spark reduces those to a few mo
 means; only matrices with one row per feature are handled in NumPy.
 """
 
+import math
 from functools import partial
 
 import numpy as np
@@ -13,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.functions.columns import named
-from forgepulse.models.training import in_stable_order
 from forgepulse.runtime import cached, in_parallel, materialize, measure
 from forgepulse.sources.store import publish
 
@@ -39,20 +39,17 @@ KMEANS_SEEDS = (1, 2, 3)
 DISTANCE_DECIMALS = 10
 
 
-def standardized_vectors(features: DataFrame) -> tuple[DataFrame, int]:
-    """The `VECTOR` columns at mean 0 and variance 1, and the number of rows.
-
-    Nulls and constant features become 0.
-    """
+def standardized_vectors(features: DataFrame) -> DataFrame:
+    """The `VECTOR` columns at mean 0 and variance 1. Nulls and constant features become 0."""
     logs = {name: f"log1p(if({name} < 0, 0, {name}))" for name in LOG_FEATURES}
     raw = materialize(features.select("repo_id", *named(**logs), *PLAIN_FEATURES))
     described = "array(avg({0}), if(min({0}) < max({0}), stddev_pop({0}), 0))"
-    moments = measure(raw, rows="count(*)", **{name: described.format(name) for name in VECTOR})
+    moments = measure(raw, **{name: described.format(name) for name in VECTOR})
     scaled = {}
     for name in VECTOR:
         mean, spread = moments[name]
         scaled[name] = f"coalesce(({name} - {mean}D) / {spread}D, 0)" if spread else "0D"
-    return raw.select("repo_id", *named(**scaled)), moments["rows"]
+    return raw.select("repo_id", *named(**scaled))
 
 
 def principal_axes(vectors: DataFrame) -> list[tuple[float, np.ndarray]]:
@@ -71,7 +68,7 @@ def principal_axes(vectors: DataFrame) -> list[tuple[float, np.ndarray]]:
 
 def feature_components(features: DataFrame, num_components: int = 3) -> DataFrame:
     """Each feature's loading on the leading principal axes; no rows if nothing varies."""
-    axes = principal_axes(standardized_vectors(features)[0])
+    axes = principal_axes(standardized_vectors(features))
     total = sum(variance for variance, _ in axes)
     loadings = [
         (component, name, float(loading), variance / total)
@@ -85,7 +82,7 @@ def feature_components(features: DataFrame, num_components: int = 3) -> DataFram
 
 def repo_outliers(features: DataFrame, threshold: float = OUTLIER_THRESHOLD) -> DataFrame:
     """Each repository's squared Mahalanobis distance from the mean, and whether it is extreme."""
-    vectors, _ = standardized_vectors(features)
+    vectors = standardized_vectors(features)
     terms = ["0D"]
     for variance, axis in principal_axes(vectors):
         if variance > MIN_VARIANCE:
@@ -100,7 +97,7 @@ def repo_archetypes(features: DataFrame, folder: str | None, num_clusters: int =
 
     The size and mean vector of each cluster are saved in `folder` as the table `clusters`.
     """
-    members = _cluster(*standardized_vectors(features), num_clusters)
+    members = _cluster(standardized_vectors(features), num_clusters)
     means = {f"mean_{name}": f"avg({name})" for name in VECTOR}
     summary = members.groupBy("cluster").agg(*named(size="count(*)", **means))
     clusters = publish(folder, clusters=summary).read("clusters")
@@ -111,10 +108,14 @@ def repo_archetypes(features: DataFrame, folder: str | None, num_clusters: int =
     )
 
 
-def _cluster(vectors: DataFrame, num_rows: int, num_clusters: int) -> DataFrame:
-    if not num_rows:
+def _cluster(vectors: DataFrame, num_clusters: int) -> DataFrame:
+    off_centre = " OR ".join(f"{name} <> 0" for name in VECTOR)
+    num_rows, any_differ = measure(vectors, rows="count(*)", differ=f"bool_or({off_centre})")
+    if not any_differ:
         return vectors.withColumn("cluster", F.lit(0))
-    ordered = in_stable_order(vectors, num_rows)
+    # Seeding draws from partitions in row order, so both must follow from the data alone.
+    num_partitions = max(2, math.isqrt(num_rows) // 16)
+    ordered = vectors.repartition(num_partitions, "repo_id").sortWithinPartitions("repo_id")
     with cached(ordered.withColumn("features", array_to_vector(F.array(*VECTOR)))) as points:
 
         def fit(seed: int) -> KMeansModel:

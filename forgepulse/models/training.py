@@ -2,17 +2,15 @@
 
 import json
 import logging
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from uuid import uuid4
 
 from pyspark.ml import Estimator, Model, PipelineModel, Transformer
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,8 +55,9 @@ def _regression_metrics(scored: DataFrame) -> DataFrame:
     )
 
 
+# With about a hundred inputs, Newton steps need far fewer passes over the data than gradient steps.
 CLASSIFIER = Learner(
-    estimator=lambda: LogisticRegression(family="binomial", regParam=0.02, maxIter=25, tol=1e-4),
+    estimator=lambda: GeneralizedLinearRegression(family="binomial", regParam=0.02, tol=0.01),
     link=lambda margin: 1 / (1 + F.exp(-margin)),
     metrics=_classification_metrics,
 )
@@ -70,12 +69,6 @@ REGRESSOR = Learner(
 )
 
 
-def in_stable_order(rows: DataFrame, num_rows: int) -> DataFrame:
-    """Lay rows out by repo_id alone, so that training ignores file layout and cluster size."""
-    num_partitions = max(2, math.isqrt(num_rows) // 16)
-    return rows.repartition(num_partitions, "repo_id").sortWithinPartitions("repo_id")
-
-
 def with_folds(rows: DataFrame) -> DataFrame:
     """Deal repositories out to equally large folds, in an order that depends only on their ids."""
     shuffled = F.xxhash64("repo_id")
@@ -95,9 +88,8 @@ def cross_validate(
     spark = examples.sparkSession
     examples = materialize(examples.select("repo_id", *predictors, *named(label=f"double({label})")))
     encoder = _encoder(predictors)
-    ordered = in_stable_order(with_folds(examples), examples.count())
-    vectors = PipelineModel(encoder).transform(ordered).select("repo_id", "label", "fold", "features")
-    with cached(vectors):
+    encoded = PipelineModel(encoder).transform(with_folds(examples))
+    with cached(materialize(encoded.select("repo_id", "label", "fold", "features"))) as vectors:
         labelled = vectors.where("label IS NOT NULL")
         labelled_folds = set(measure(labelled, folds="collect_set(fold)").folds)
 

@@ -79,7 +79,7 @@ def endpoint_schema_profile(
 
 def payload_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover which paths and types the payloads of each event type have, and how often."""
-    return profile.payload_schema_profile(Landing(spark, data_dir).read("repo_events"))
+    return profile.payload_schema_profile(Landing(spark, data_dir).read_for_parsing("repo_events"))
 
 
 def endpoint_coverage(

@@ -1,3 +1,3 @@
-SELECT *, if(json_valid(payload), payload, NULL)::JSON AS body
+SELECT *, if(has_json, payload, NULL)::JSON AS body
 FROM $_distinct_events
 WHERE created_at IS NOT NULL

@@ -4,7 +4,7 @@ SELECT
     CASE
         WHEN type IS NULL THEN 'no_type'
         WHEN created_at IS NULL THEN 'no_time'
-        WHEN json_valid(payload) IS NOT TRUE THEN 'bad_payload'
+        WHEN has_json IS NOT TRUE THEN 'bad_payload'
         ELSE 'stored'
     END AS status
 FROM $_distinct_events

@@ -96,7 +96,7 @@ def deep_walk(
     """Walk on through the links inside fetched documents, saving a log of those that fail."""
     visits = materialize(walk.visit(*_names_and_responses(spark, data_dir), api_prefix, max_depth))
     publish(output_dir, "csv", errors=walk.error_log(visits))
-    return walk.path_rows(visits, api_prefix)
+    return walk.path_rows(visits, api_prefix, max_depth)
 
 
 def classify_paths(
@@ -104,7 +104,7 @@ def classify_paths(
 ) -> DataFrame:
     """Label each row of a deep walk keep, aggregate or drop."""
     visits = materialize(walk.visit(*_names_and_responses(spark, data_dir), api_prefix, max_depth))
-    return retention.classify_paths(walk.path_rows(visits, api_prefix))
+    return retention.classify_paths(walk.path_rows(visits, api_prefix, max_depth))
 
 
 def drop_endpoints(
@@ -112,4 +112,4 @@ def drop_endpoints(
 ) -> DataFrame:
     """Reduce the pruned path table to repository-level fields."""
     visits = materialize(walk.visit(*_names_and_responses(spark, data_dir), api_prefix, max_depth))
-    return retention.drop_endpoints(retention.prune_paths(walk.path_rows(visits, api_prefix)))
+    return retention.drop_endpoints(retention.prune_paths(walk.path_rows(visits, api_prefix, max_depth)))

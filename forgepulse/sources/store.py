@@ -109,8 +109,6 @@ class Store:
         def write(name: str) -> None:
             table = self.tables[name]
             rows = frames[name].select(*self._schema(name).names)
-            if table.partition_by:
-                rows = rows.hint("rebalance", *table.partition_by)
             writer = rows.write.partitionBy(*table.partition_by)
             options = files.WRITE_OPTIONS[table.file_format]
             writer.save(self._path(name, number), table.file_format, **options)

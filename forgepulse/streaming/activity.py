@@ -36,7 +36,9 @@ def event_ingest(events: DataFrame, folder: str | None) -> Feed:
 
     def to_tables(batch: DataFrame) -> dict[str, DataFrame]:
         usable = F.col("reason").isNull()
-        return {"events": batch.where(usable), "quarantine": batch.where(~usable)}
+        # Ranges give each day few files, yet spread a day that fills the batch over all tasks.
+        by_day = batch.where(usable).repartitionByRange("event_date", "event_id")
+        return {"events": by_day, "quarantine": batch.where(~usable)}
 
     return Feed(judged, "append", store, to_tables)
 

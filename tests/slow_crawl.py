@@ -61,7 +61,8 @@ def comparable(result):
     """A job's rows without the previews of containers."""
     rows = rows_of(result)
     for row in rows:
-        if row.get("example_value") and row["dtype"] in ("dict", "list"):
+        is_container = row.get("dtype") in ("dict", "list") and not row.get("fetch_status")
+        if is_container and row.get("example_value"):
             assert len(row["example_value"]) <= 120
             row["example_value"] = None
     return rows

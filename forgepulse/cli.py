@@ -6,7 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from forgepulse.functions.times import as_utc
 from forgepulse.plans import crawl, features, ingest, insights, models, streams, walks
@@ -55,17 +55,22 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run one job, and save the rows that it returns in `result` under the output folder."""
-    arguments = build_parser().parse_args(argv)
-    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
-    logging.getLogger("forgepulse").setLevel(logging.INFO)
-
     job = jobs()[arguments.job]
-    values = {**vars(arguments), "spark": session_builder(arguments.job).getOrCreate()}
+    values = {**vars(arguments), "spark": spark}
     result = job(**{name: values[name] for name in inspect.signature(job).parameters})
     if arguments.output_dir:
         saved = publish(f"{arguments.output_dir}/result", arguments.result_format, rows=result)
         print(*saved.paths("rows"))
     else:
         result.show(truncate=40)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Parse the command line, start Spark and run the job."""
+    arguments = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("forgepulse").setLevel(logging.INFO)
+    with session_builder(f"forgepulse {arguments.job}").getOrCreate() as spark:
+        run(spark, arguments)

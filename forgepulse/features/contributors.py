@@ -11,7 +11,8 @@ def contributor_features(contributors: DataFrame) -> DataFrame:
     """One row per repository that lists contributors.
 
     Every listed entry counts, bots and repeats included, and a null count of commits is 0.
-    The Gini coefficient and the median are exact.
+    The Gini coefficient and the median are exact. A total beyond a bigint is null, so that one
+    corrupt count does not stop the job.
     """
     ranked = ranked_amounts(contributors, ["repo_id"], "coalesce(contributions, 0)")
     # Over all pairs, an amount is added once per smaller row and taken away once per larger one.
@@ -20,10 +21,10 @@ def contributor_features(contributors: DataFrame) -> DataFrame:
     return ranked.groupBy("repo_id").agg(
         *named(
             num_contributors="sum(n)",
-            total_contributions="sum(amount * n)",
+            total_contributions="try_cast(sum(CAST(amount AS DECIMAL(19)) * n) AS BIGINT)",
             top1_contribution_share=top_share(1),
             top5_contribution_share=top_share(5),
-            contribution_gini=f"try_divide({pair_differences}, double(sum(n)) * sum(amount * n))",
+            contribution_gini=f"try_divide({pair_differences}, sum(n) * sum(double(amount) * n))",
             median_contributions=F.avg(F.when(in_the_middle, F.col("amount"))),
         )
     )

@@ -79,7 +79,7 @@ def primary_languages(languages: DataFrame) -> DataFrame:
         .agg(
             *named(
                 primary_language="min_by(language, struct(-bytes, language))",
-                repo_bytes="sum(bytes)",
+                repo_bytes="sum(double(bytes))",
             )
         )
     )

@@ -90,9 +90,11 @@ def scalar_value(cell: Column) -> Column:
 
 
 def preview(cell: Column, width: int = PREVIEW_WIDTH) -> Column:
-    """The first `width` characters of a scalar's value, or up to that many of a container's JSON."""
-    restored = F.regexp_replace(F.substring(cell, 1, width), _REWRITTEN_SCALAR, "$1$2$3")
-    return F.when(is_container(cell), restored).otherwise(F.substring(scalar_value(cell), 1, width))
+    """The first `width` characters of a scalar's value, or of a container's compact JSON."""
+    # At worst rewriting turns `1,` into `"1:",`, so this much of a cell restores to `width`.
+    start = F.substring(cell, 1, width * 5 // 2)
+    restored = F.regexp_replace(start, _REWRITTEN_SCALAR, "$1$2$3")
+    return F.substring(F.coalesce(scalar_value(cell), restored), 1, width)
 
 
 def members(cell: Column) -> Column:

@@ -39,12 +39,12 @@ def bus_factor(contributors: DataFrame) -> DataFrame:
         return f"sum(if({missing} > 0, least(n, {enough}), 0))"
 
     return (
-        ranked_amounts(_commits_by_person(contributors), ["repo_id"], "commits")
+        ranked_amounts(_commits_by_person(contributors), ["repo_id"], "CAST(commits AS DECIMAL(19))")
         .groupBy("repo_id")
         .agg(
             *named(
                 num_people="sum(n)",
-                people_contributions="sum(amount * n)",
+                people_contributions="try_cast(sum(amount * n) AS BIGINT)",
                 bus_factor=people_needed(Fraction(1, 2)),
                 core_size=people_needed(Fraction(4, 5)),
             )

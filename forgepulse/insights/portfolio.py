@@ -43,7 +43,7 @@ def owner_rollup(repos: DataFrame, contributors: DataFrame, events: DataFrame) -
             *named(
                 num_repos="count(*)",
                 num_archived="count_if(archived)",
-                total_stars="sum(stars)",
+                total_stars="try_sum(stars)",
                 top_repo_id="min_by(repo_id, struct(-stars, repo_id))",
                 last_pushed_at="max(pushed_at)",
                 events="sum(events)",
@@ -83,7 +83,7 @@ def language_totals(languages: DataFrame) -> DataFrame:
             *named(
                 num_repos="count(*)",
                 num_primary="count_if(language = primary_language)",
-                total_bytes="sum(bytes)",
+                total_bytes="try_sum(bytes)",
                 mean_repo_share="avg(bytes / repo_bytes)",
             )
         )

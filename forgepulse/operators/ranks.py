@@ -113,7 +113,8 @@ def ranked_amounts(
 
 def top_share(k: int) -> Column:
     """Aggregate over `ranked_amounts`: the share of the `k` largest rows; null for a zero total."""
-    return F.expr(f"try_divide(sum(amount * greatest(0, least(n, {k} - n_above))), sum(amount * n))")
+    among_top = f"greatest(0, least(n, {k} - n_above))"
+    return F.expr(f"try_divide(sum(double(amount) * {among_top}), sum(double(amount) * n))")
 
 
 def time_gaps(rows: DataFrame, keys: Sequence[str], timestamp: str) -> DataFrame:

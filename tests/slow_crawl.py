@@ -171,6 +171,16 @@ class SlowCrawl:
         response = self.responses.get(typed(root, f"{name}_url", "string"))
         return content(response, "dict" if name == "languages" else "list")
 
+    @property
+    def failures(self):
+        """The endpoints that give a repository no data."""
+        return [
+            {"repo_id": repo, "endpoint": name}
+            for repo, root in self._roots()
+            for name in ENDPOINTS
+            if self._endpoint(root, name) is None
+        ]
+
     def scan_responses(self):
         bodies = self._bodies()
         rows = []
@@ -312,10 +322,15 @@ class SlowCrawl:
         own = [row for row in rows if not row["is_api_url"] and ".__api" not in row["path"]]
         return without(own, "is_api_url", "fetch_status", "error_message")
 
+    @property
+    def refreshed(self):
+        """The same crawl with its refetches applied."""
+        crawl = SlowCrawl(self.folder)
+        crawl.responses = {row["url"]: row for row in self.response_upsert()}
+        return crawl
+
     def walk_refresh(self):
-        refreshed = SlowCrawl(self.folder)
-        refreshed.responses = {row["url"]: row for row in self.response_upsert()}
-        return refreshed.walk_export()
+        return self.refreshed.walk_export()
 
     def collection_run(self):
         fields = self.order_url_fields()

@@ -4,12 +4,18 @@ import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from functools import partial
+from itertools import count
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from forgepulse.plans import sql
+from forgepulse.sources import files
 from forgepulse.sources.schemas import ROOT_OBJECTS, TABLES
 
 ARROW_TYPES = {
@@ -59,7 +65,9 @@ def land(folder: Path, **tables: Sequence[Mapping]) -> str:
         target = folder / f"{name}.parquet"
         target.mkdir(parents=True, exist_ok=True)
         part = len(list(target.iterdir()))
-        pq.write_table(arrow_table(name, rows), target / f"part-{part}.parquet")
+        # A running stream must not see the file before it is complete.
+        pq.write_table(arrow_table(name, rows), target / "_incoming")
+        (target / "_incoming").rename(target / f"part-{part}.parquet")
     return str(folder)
 
 
@@ -67,6 +75,36 @@ def load(folder: str | Path, table: str) -> list[dict]:
     return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
 
 
+def run_statement(name: str, data_dir: str) -> pa.Table:
+    """What a job should return, according to its plain SQL statement."""
+    with duckdb.connect() as database:
+        database.execute("SET TimeZone = 'UTC'")
+        for table in TABLES:
+            database.from_arrow(pq.read_table(f"{data_dir}/{table}.parquet")).create(table)
+        return database.sql(sql.statement(name)).to_arrow_table()
+
+
+@contextmanager
+def _stopped_at_commit(number: int, takes_effect: bool) -> Iterator[None]:
+    """Expect the block to be stopped at its nth commit, when all that commit's files are written."""
+    create_marker, commits = files.create_marker, count(1)
+
+    def create_or_stop(spark: SparkSession, path: str) -> None:
+        stops = not path.endswith(".started") and next(commits) == number
+        if takes_effect or not stops:
+            create_marker(spark, path)
+        if stops:
+            raise RuntimeError("made-up stop")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="made-up stop"):
+        patch.setattr(files, "create_marker", create_or_stop)
+        yield
+
+
+stopped_before_commit = partial(_stopped_at_commit, takes_effect=False)
+stopped_after_commit = partial(_stopped_at_commit, takes_effect=True)
+
+
 def rows_of(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 

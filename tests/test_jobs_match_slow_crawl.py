@@ -6,7 +6,7 @@ from forgepulse.cli import jobs
 from tests.slow_crawl import SlowCrawl, comparable
 from tests.support import assert_same_rows
 
-JOBS = [name for name in vars(SlowCrawl) if not name.startswith("_")]
+JOBS = [name for name in jobs() if hasattr(SlowCrawl, name)]
 
 
 @pytest.mark.parametrize("name", JOBS)

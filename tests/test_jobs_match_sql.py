@@ -1,21 +1,10 @@
 """Each job that has a plain SQL statement returns the same columns and rows as DuckDB."""
 
-import duckdb
-import pyarrow.parquet as pq
 import pytest
 
 from forgepulse.cli import jobs
 from forgepulse.plans import sql
-from forgepulse.sources.schemas import TABLES
-from tests.support import assert_same_rows
-
-
-def run_statement(name, data_dir):
-    with duckdb.connect() as database:
-        database.execute("SET TimeZone = 'UTC'")
-        for table in TABLES:
-            database.from_arrow(pq.read_table(f"{data_dir}/{table}.parquet")).create(table)
-        return database.sql(sql.statement(name)).to_arrow_table()
+from tests.support import assert_same_rows, run_statement
 
 
 @pytest.mark.parametrize("name", sql.names())

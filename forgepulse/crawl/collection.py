@@ -139,5 +139,6 @@ def summarize(roots: DataFrame, rows: DataFrame, errors: DataFrame, kept: DataFr
     )
     counted = {"num_rows": rows, "num_errors": errors, "num_kept_rows": kept}
     for name, table in counted.items():
-        report = report.join(table.groupBy("repo_id").agg(F.count("*").alias(name)), "repo_id", "left")
+        counts = table.groupBy("repo_id").agg(F.count("*").alias(name))
+        report = report.join(counts, "repo_id", "left")
     return report.fillna(0, list(counted))

@@ -63,11 +63,12 @@ def _all_nodes(cells: DataFrame, keys: list[str]) -> DataFrame:
 
 def endpoint_schema_profile(documents: DataFrame, responses: DataFrame) -> DataFrame:
     """The structure of the roots and of each endpoint. A shared body counts per repository."""
-    linked = _linked_responses(documents, responses).where("ok").select("endpoint", "body", "weight")
+    linked = _linked_responses(documents, responses).where("ok")
     roots = documents.where("doc IS NOT NULL").select(
         *named(endpoint="'root'", body="doc", weight="1L")
     )
-    skeletons = linked.unionByName(roots).withColumn("skeleton", json_nodes.skeleton("body"))
+    bodies = linked.select(*roots.columns).unionByName(roots)
+    skeletons = bodies.withColumn("skeleton", json_nodes.skeleton("body"))
     return schema_profile(skeletons, "endpoint", "num_repos")
 
 

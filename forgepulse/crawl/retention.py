@@ -49,7 +49,8 @@ def drop_endpoints(paths: DataFrame) -> DataFrame:
     """
     own = paths.where(~F.col("is_api_url") & ~F.col("path").contains(_THROUGH_LINK))
     example = F.expr("if(dtype IN ('dict', 'list'), NULL, example_value)")
-    return own.withColumn("example_value", example).drop("is_api_url", "fetch_status", "error_message")
+    about_links = ["is_api_url", "fetch_status", "error_message"]
+    return own.withColumn("example_value", example).drop(*about_links)
 
 
 def classify_paths(paths: DataFrame) -> DataFrame:

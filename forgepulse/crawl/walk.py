@@ -187,8 +187,7 @@ def _follow_nested_links(
     # Most links lead to no further links, cannot affect the choice, and wait for the last pass.
     sources = outlinks.select(F.col("url").alias("source")).distinct()
     branching = materialize(outlinks.join(sources, F.expr("link.url = source"), "left_semi"))
-    parents = from_roots.where(can_lead_on)
-    checksums = [checksum(parents)]
+    parents, checksums = from_roots.where(can_lead_on), []
     while len(checksums) < 2 or checksums[-1] != checksums[-2]:
         parents = materialize(choose(parents, branching).where(can_lead_on))
         checksums.append(checksum(parents))
@@ -206,10 +205,11 @@ def _reachable_links(
     levels = []
     for depth in range(max_depth - 1):
         least = met.groupBy("url").agg(F.min("depth").alias("depth"))
-        due = materialize(least.where(F.col("depth") == depth).select("url"))
+        due = least.where(F.col("depth") == depth).select("url")
         bodies = judge(due.join(only_needed(responses, due).hint("merge"), "url")).where("ok")
         found = _links_in_cell(api_prefix, max_depth - depth - 2, base_path=f".{FETCHED}")
         cells = evaluate_once(bodies, cell=json_nodes.to_cell("body"))
         levels.append(materialize(cells.select("url", F.explode(found).alias("link"))))
-        met = met.unionByName(levels[-1].selectExpr("link.url", f"link.depth + {depth + 1} AS depth"))
+        deeper = levels[-1].selectExpr("link.url", f"link.depth + {depth + 1} AS depth")
+        met = met.unionByName(deeper)
     return reduce(DataFrame.unionByName, levels)

@@ -18,8 +18,8 @@ AGES = {
 def root_features(repos: DataFrame, as_of: datetime) -> DataFrame:
     """Times, counts and flags as they are, plus the whole days from each time to `as_of`."""
     now = times.instant(as_of)
-    ages = [times.whole_units_between(time, now, times.DAY).alias(age) for age, time in AGES.items()]
-    return repos.select("repo_id", *ROOT_SCALARS, *ages)
+    ages = {age: times.whole_units_between(time, now, times.DAY) for age, time in AGES.items()}
+    return repos.select("repo_id", *ROOT_SCALARS).withColumns(ages)
 
 
 def subscribers_to_stars_ratio() -> Column:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 def named(**expressions: Column | str) -> list[Column]:
     """Columns named by keyword, for `select` and `agg`. A string is a SQL expression."""
     return [
-        F.expr(f"{expression} AS `{name}`") if isinstance(expression, str) else expression.alias(name)
-        for name, expression in expressions.items()
+        F.expr(f"{value} AS `{name}`") if isinstance(value, str) else value.alias(name)
+        for name, value in expressions.items()
     ]
 
 

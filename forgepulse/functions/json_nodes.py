@@ -113,7 +113,7 @@ def pick(cell: Column, keys: Sequence[str]) -> Column:
 
 def object_cell(entries: Column) -> Column:
     """The inverse of `members`: the cell of an object with these entries, in this order."""
-    pairs = F.transform(entries, lambda entry: F.struct(F.concat(F.lit(":"), entry.key), entry.cell))
+    pairs = F.transform(entries, lambda item: F.struct(F.concat(F.lit(":"), item.key), item.cell))
     return F.to_json(F.map_from_entries(pairs))
 
 

@@ -30,9 +30,10 @@ def weekly_activity_trend(events: DataFrame, as_of: datetime) -> DataFrame:
     )
     by_repo = Window.partitionBy("repo_id")
     next_active = F.lead("active_week").over(by_repo.orderBy("active_week"))
+    weeks_since = F.expr("sequence(0, int(datediff(until, active_week) / 7))")
     weeks = (
         active.withColumn("until", F.coalesce(F.date_sub(next_active, 7), last_week))
-        .selectExpr("*", "explode(sequence(0, int(datediff(until, active_week) / 7))) AS silent_weeks")
+        .withColumn("silent_weeks", F.explode(weeks_since))
         .select(
             "repo_id",
             *named(

@@ -30,7 +30,7 @@ def _commits_by_person(contributors: DataFrame) -> DataFrame:
 
 
 def bus_factor(contributors: DataFrame) -> DataFrame:
-    """The fewest people who made half (`bus_factor`) and four fifths (`core_size`) of the commits."""
+    """The fewest people behind half (`bus_factor`) and four fifths (`core_size`) of commits."""
 
     def people_needed(share: Fraction) -> str:
         # Among equals with `amount` commits each, take as many as cover what is still missing.
@@ -38,8 +38,9 @@ def bus_factor(contributors: DataFrame) -> DataFrame:
         enough = f"({missing} - 1) div ({share.denominator} * amount) + 1"
         return f"sum(if({missing} > 0, least(n, {enough}), 0))"
 
+    people = _commits_by_person(contributors)
     return (
-        ranked_amounts(_commits_by_person(contributors), ["repo_id"], "CAST(commits AS DECIMAL(19))")
+        ranked_amounts(people, ["repo_id"], "CAST(commits AS DECIMAL(19))")
         .groupBy("repo_id")
         .agg(
             *named(
@@ -69,7 +70,9 @@ def contributor_components(contributors: DataFrame) -> DataFrame:
     return labelled.selectExpr("vertex AS repo_id", "component_id", "component_size")
 
 
-def repo_influence(contributors: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+def repo_influence(
+    contributors: DataFrame, iterations: int = 20, damping: float = 0.85
+) -> DataFrame:
     """Each repository's centrality among people and their commits. The scores add up to 1."""
     edges = _commits_by_person(contributors).toDF("a", "b", "weight")
     return bipartite_rank(edges, iterations, damping).toDF("repo_id", "influence")

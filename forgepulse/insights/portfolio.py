@@ -31,7 +31,7 @@ WARNING_SIGNS = (
 
 
 def owner_rollup(repos: DataFrame, contributors: DataFrame, events: DataFrame) -> DataFrame:
-    """Per owner: repositories, stars, the distinct accounts that contribute, and distinct events."""
+    """Per owner: repositories, stars, distinct contributing accounts, and distinct events."""
     owned = repos.withColumns(
         {"owner_login": F.col("owner.login"), "stars": F.expr("coalesce(stargazers_count, 0)")}
     ).where("owner_login IS NOT NULL")
@@ -58,7 +58,8 @@ def owner_rollup(repos: DataFrame, contributors: DataFrame, events: DataFrame) -
         .agg(*named(accounts="count(DISTINCT contributor_id)"))
     )
     counts = named(num_accounts="coalesce(accounts, 0)", num_events="coalesce(events, 0)")
-    return portfolios.join(accounts, "owner_login", "left").select("*", *counts).drop("accounts", "events")
+    joined = portfolios.join(accounts, "owner_login", "left")
+    return joined.select("*", *counts).drop("accounts", "events")
 
 
 def governance_summary(repos: DataFrame) -> DataFrame:
@@ -69,8 +70,8 @@ def governance_summary(repos: DataFrame) -> DataFrame:
         repos = repos.withColumn(name, F.explode(F.array_distinct(labels)))
     rates = {f"{flag}_ratio": f"avg(int({flag}))" for flag in GOVERNANCE_FLAGS}
     summary = repos.groupBy(*cell).agg(*named(num_repos="count(*)", **rates))
-    stars = medians(repos, list(cell), "stargazers_count").withColumnRenamed("median", "median_stars")
-    return summary.join(stars, list(cell), "left")
+    stars = medians(repos, list(cell), "stargazers_count")
+    return summary.join(stars, list(cell), "left").withColumnRenamed("median", "median_stars")
 
 
 def language_totals(languages: DataFrame) -> DataFrame:
@@ -102,11 +103,9 @@ def language_totals(languages: DataFrame) -> DataFrame:
 def peer_percentiles(features: DataFrame, languages: DataFrame) -> DataFrame:
     """The share of repositories with the same main language whose value is at most this one's."""
     measures = list(PEER_PERCENTILES.values())
-    peers = materialize(
-        features.join(primary_languages(languages), "repo_id", "left").select(
-            "repo_id", F.coalesce("primary_language", F.lit(NO_GROUP)).alias("peer_group"), *measures
-        )
-    )
+    peer_group = F.coalesce("primary_language", F.lit(NO_GROUP)).alias("peer_group")
+    with_language = features.join(primary_languages(languages), "repo_id", "left")
+    peers = materialize(with_language.select("repo_id", peer_group, *measures))
     values = feature_values(peers, measures, ["repo_id", "peer_group"]).where("value IS NOT NULL")
     ranks = value_ranks(values, ["peer_group", "feature"], "value")
     ranked = salted_lookup(values, ranks, ["peer_group", "feature", "value"], spread_by=["repo_id"])

@@ -19,7 +19,8 @@ def issue_responsiveness(events: DataFrame) -> DataFrame:
 
     An answer is a comment by a known account that is neither the opener nor a bot.
     """
-    steps = materialize(_thread_events(events, ["IssuesEvent", "IssueCommentEvent"], "issue.number"))
+    types = ["IssuesEvent", "IssueCommentEvent"]
+    steps = materialize(_thread_events(events, types, "issue.number"))
     openings = (
         steps.where("type = 'IssuesEvent' AND action = 'opened'")
         .groupBy(*THREAD)
@@ -33,7 +34,9 @@ def issue_responsiveness(events: DataFrame) -> DataFrame:
         .agg(F.min(times.micros_between("opening.created_at", "created_at")).alias("wait"))
     )
     issues = materialize(openings.select(*THREAD).join(waits, THREAD, "left"))
-    counts = issues.groupBy("repo_id").agg(*named(num_issues="count(*)", num_answered="count(wait)"))
+    counts = issues.groupBy("repo_id").agg(
+        *named(num_issues="count(*)", num_answered="count(wait)")
+    )
     return counts.join(_median_hours(issues, "median_response_hours"), "repo_id", "left")
 
 
@@ -42,7 +45,7 @@ def pull_request_outcomes(events: DataFrame) -> DataFrame:
 
     A request counts if its opening was seen, and its last event decides the outcome.
     """
-    merged = member("payload", "pull_request.merged", "boolean")
+    merged = member("content", "pull_request.merged", "boolean")
     requests = materialize(
         _thread_events(events, ["PullRequestEvent"], "number", merged.alias("merged"))
         .where("action IN ('opened', 'closed', 'reopened')")
@@ -76,12 +79,15 @@ def pull_request_outcomes(events: DataFrame) -> DataFrame:
     return counts.join(_median_hours(requests, "median_merge_hours"), "repo_id", "left")
 
 
-def _thread_events(events: DataFrame, types: list[str], number_path: str, *more: Column) -> DataFrame:
+def _thread_events(
+    events: DataFrame, types: list[str], number_path: str, *more: Column
+) -> DataFrame:
     """Timed events of these types whose payload gives a thread `number`, with their `action`."""
     timed = events.where(F.col("type").isin(types) & F.col("created_at").isNotNull())
-    parsed = evaluate_once(timed.withColumnRenamed("payload", "text"), payload=parse_json(F.col("text")))
+    parsed = evaluate_once(timed, content=parse_json(F.col("payload")))
     read = named(
-        number=member("payload", number_path, "bigint"), action=member("payload", "action", "string")
+        number=member("content", number_path, "bigint"),
+        action=member("content", "action", "string"),
     )
     kept = ["repo_id", "event_id", "type", "actor_id", "actor_login", "created_at"]
     return parsed.select(*kept, *read, *more).where("number IS NOT NULL")

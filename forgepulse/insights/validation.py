@@ -53,7 +53,8 @@ def _offending_rows(repos: DataFrame, name: str, rows: DataFrame) -> DataFrame:
 def validation_report(tables: Mapping[str, DataFrame], quarantine: DataFrame) -> DataFrame:
     """Per table, how many of its rows were quarantined for each reason and how many are valid."""
     sizes = [
-        rows.agg(*named(table_name=F.lit(name), num_rows="count(*)")) for name, rows in tables.items()
+        rows.agg(*named(table_name=F.lit(name), num_rows="count(*)"))
+        for name, rows in tables.items()
     ]
     by_reason = {name: f"sum(if(reason = '{why}', num_rows, 0))" for name, why in REASONS.items()}
     return (

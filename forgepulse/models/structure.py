@@ -57,7 +57,7 @@ def principal_axes(vectors: DataFrame) -> list[tuple[float, np.ndarray]]:
 
     Each axis is signed so that its entry of largest magnitude is positive.
     """
-    products = ", ".join(f"coalesce(avg({min(a, b)} * {max(a, b)}), 0)" for a in VECTOR for b in VECTOR)
+    products = ", ".join(f"coalesce(avg({a} * {b}), 0)" for a in VECTOR for b in VECTOR)
     covariance = np.reshape(vectors.selectExpr(f"array({products})").first()[0], (len(VECTOR), -1))
     variances, axes = np.linalg.eigh(covariance)
     return [
@@ -86,7 +86,7 @@ def repo_outliers(features: DataFrame, threshold: float = OUTLIER_THRESHOLD) ->
     terms = ["0D"]
     for variance, axis in principal_axes(vectors):
         if variance > MIN_VARIANCE:
-            along = " + ".join(f"{name} * {weight}D" for name, weight in zip(VECTOR, axis, strict=True))
+            along = " + ".join(f"{name} * {w}D" for name, w in zip(VECTOR, axis, strict=True))
             terms.append(f"pow({along}, 2) / {variance}D")
     scores = vectors.select("repo_id", *named(outlier_score=" + ".join(terms)))
     return scores.withColumn("is_outlier", F.col("outlier_score") > threshold)

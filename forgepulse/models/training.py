@@ -86,7 +86,7 @@ def cross_validate(
     all folds is saved in `folder` with the held-out metrics, for `score_with_saved_model`.
     """
     spark = examples.sparkSession
-    examples = materialize(examples.select("repo_id", *predictors, *named(label=f"double({label})")))
+    examples = materialize(examples.selectExpr("repo_id", *predictors, f"double({label}) AS label"))
     encoder = _encoder(predictors)
     encoded = PipelineModel(encoder).transform(with_folds(examples))
     with cached(materialize(encoded.select("repo_id", "label", "fold", "features"))) as vectors:

@@ -17,7 +17,7 @@ STEPS_PER_PLAN = 5
 
 
 def hop_counts(starts: DataFrame, edges: DataFrame) -> DataFrame:
-    """The fewest `hops` from any start `vertex` to each vertex that (source, target) edges reach."""
+    """The fewest `hops` from any start to each `vertex` that (source, target) edges reach."""
     frontier = reached = materialize(starts.distinct().withColumn("hops", F.lit(0)))
     with cached(edges.withColumnRenamed("source", "vertex").repartition("vertex")) as outgoing:
         for hops in count(1):
@@ -83,13 +83,14 @@ def bipartite_rank(edges: DataFrame, iterations: int, damping: float) -> DataFra
     weighted = salted_lookup(edges, a_side, ["a"], spread_by=["b"], how="inner")
     weighted = salted_lookup(weighted, _degrees(edges, "b"), ["b"], spread_by=["a"], how="inner")
     weighted = materialize(weighted)
+    extent = measure(weighted, a_hubs="max(a_slices) > 1", b_hubs="max(b_slices) > 1")
 
     even_share = 1 / max(a_side.count(), 1)
     scores = a_side.select(*named(vertex="a", slices="a_slices", score=F.lit(even_share)))
     damped = (1 - damping) * even_share + damping * F.col("score")
     with (
-        cached(_transitions(weighted, "a", "b")) as outward,
-        cached(_transitions(weighted, "b", "a")) as homeward,
+        cached(_transitions(weighted, "a", "b", extent.a_hubs)) as outward,
+        cached(_transitions(weighted, "b", "a", extent.b_hubs)) as homeward,
     ):
         for iteration in range(1, iterations + 1):
             scores = _spread(_spread(scores, outward), homeward).withColumn("score", damped)
@@ -105,22 +106,29 @@ def _degrees(edges: DataFrame, side: str) -> DataFrame:
     )
 
 
-def _transitions(weighted: DataFrame, source: str, target: str) -> DataFrame:
-    return weighted.select(
+def _transitions(weighted: DataFrame, source: str, target: str, has_hubs: bool) -> DataFrame:
+    """Edges partitioned for `_spread`. Slices cost it a second shuffle, so they need a reason."""
+    edges = weighted.select(
         *named(
             vertex=source,
             slice=f"pmod(xxhash64({target}), {source}_slices)",
             share=f"weight / {source}_weight",
             target=target,
-            slices=f"{target}_slices",
+            target_slices=f"{target}_slices",
         )
-    ).repartition("vertex", "slice")
+    )
+    if has_hubs:
+        return edges.repartition("vertex", "slice")
+    return edges.drop("slice").repartition("vertex")
 
 
 def _spread(scores: DataFrame, transitions: DataFrame) -> DataFrame:
-    sent = scores.selectExpr("vertex", "explode(sequence(0L, slices - 1)) AS slice", "score")
+    keys = ["vertex"]
+    if "slice" in transitions.columns:
+        scores = scores.selectExpr("*", "explode(sequence(0L, slices - 1)) AS slice")
+        keys.append("slice")
     return (
-        transitions.join(sent.hint("shuffle_hash"), ["vertex", "slice"])
-        .groupBy(F.col("target").alias("vertex"), "slices")
-        .agg(*named(score="sum(score * share)"))
+        transitions.join(scores.hint("shuffle_hash"), keys)
+        .groupBy(F.col("target").alias("vertex"))
+        .agg(*named(slices="max(target_slices)", score="sum(score * share)"))
     )

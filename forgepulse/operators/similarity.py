@@ -17,6 +17,8 @@ from forgepulse.runtime import materialize
 
 # Groups that must be paired are cut into blocks of about this many rows.
 BLOCK_SIZE = 1000
+_OWN_BLOCK = "pmod(xxhash64({}), blocks) AS block"
+_EACH_BLOCK = "explode(sequence(0L, blocks - 1)) AS block"
 
 # Equally common items of one set are ranked in this many separate bands.
 BANDS_PER_FREQUENCY = 256
@@ -79,8 +81,8 @@ def _candidates(items: DataFrame, threshold: Fraction) -> DataFrame:
         "item", *named(large="set_id", large_size="size", large_rest="remaining")
     )
     blocks = as_smaller.groupBy("item").agg(*named(blocks=f"ceil(count(*) / {BLOCK_SIZE})"))
-    in_one = as_smaller.join(blocks, "item").selectExpr("*", "pmod(xxhash64(small), blocks) AS block")
-    in_all = as_larger.join(blocks, "item").selectExpr("*", f"{_each_block('blocks')} AS block")
+    in_one = as_smaller.join(blocks, "item").selectExpr("*", _OWN_BLOCK.format("small"))
+    in_all = as_larger.join(blocks, "item").selectExpr("*", _EACH_BLOCK)
     return (
         in_one.join(in_all.hint("merge"), ["item", "block"])
         .where("(small_size, small) < (large_size, large)")
@@ -98,7 +100,8 @@ def _verified(candidates: DataFrame, items: DataFrame, threshold: Fraction) -> D
         .groupBy("small", "large", "size_sum")
         .agg(*named(num_shared="count(*)"))
         .where(_is_enough("num_shared", "size_sum", threshold))
-        .selectExpr("small", "large", "num_shared", "num_shared / (size_sum - num_shared) AS jaccard")
+        .withColumn("jaccard", F.expr("num_shared / (size_sum - num_shared)"))
+        .drop("size_sum")
     )
 
 
@@ -106,11 +109,9 @@ def _for_all_twins(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Turn pairs of originals into pairs of their copies, block by block."""
     sets = sets.selectExpr("set_id", "original", f"ceil(copies / {BLOCK_SIZE}) AS blocks")
     for side in ("small", "large"):
-        blocks = sets.where("set_id = original").selectExpr(
-            f"original AS {side}", f"{_each_block('blocks')} AS block"
-        )
+        blocks = sets.where("set_id = original").selectExpr(f"original AS {side}", _EACH_BLOCK)
         copies = sets.selectExpr(
-            f"original AS {side}", "pmod(xxhash64(set_id), blocks) AS block", f"set_id AS {side}_id"
+            f"original AS {side}", _OWN_BLOCK.format("set_id"), f"set_id AS {side}_id"
         )
         pairs = pairs.join(blocks, side).join(copies.hint("merge"), [side, "block"]).drop("block")
     return pairs.where("small <> large OR small_id < large_id").select(
@@ -118,7 +119,3 @@ def _for_all_twins(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         "num_shared",
         "jaccard",
     )
-
-
-def _each_block(num_blocks: str) -> str:
-    return f"explode(sequence(0L, {num_blocks} - 1))"

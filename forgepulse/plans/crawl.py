@@ -74,7 +74,8 @@ def endpoint_schema_profile(
 ) -> DataFrame:
     """Discover which paths and types each endpoint returns, and how often."""
     documents = materialize(repo_documents(spark, data_dir, api_prefix))
-    return profile.endpoint_schema_profile(documents, Landing(spark, data_dir).read("api_responses"))
+    landed = Landing(spark, data_dir).read("api_responses")
+    return profile.endpoint_schema_profile(documents, landed)
 
 
 def payload_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:

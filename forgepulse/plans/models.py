@@ -42,7 +42,7 @@ def dormancy_forecast(
 def star_regression(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Find repositories with far fewer or more stars than expected; save the model and its error."""
+    """Find repositories with far fewer or more stars than expected; save the model and error."""
     return predictions.expected_stars(repo_feature_table(spark, data_dir, as_of), output_dir)
 
 

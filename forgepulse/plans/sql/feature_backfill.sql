@@ -1,7 +1,8 @@
 WITH months AS (
     SELECT
         repo_id, created_at,
-        unnest(generate_series(DATE '2025-11-01', DATE '2026-04-01', INTERVAL 1 MONTH))::DATE AS as_of
+        unnest(generate_series(DATE '2025-11-01', DATE '2026-04-01', INTERVAL 1 MONTH))::DATE
+            AS as_of
     FROM repos
 ),
 subjects AS (

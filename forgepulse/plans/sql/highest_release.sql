@@ -5,4 +5,5 @@ WITH stable AS (
 SELECT *, pos = min(pos) OVER (PARTITION BY repo_id) AS is_listed_first
 FROM stable
 WHERE major IS NOT NULL AND minor IS NOT NULL AND patch IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY repo_id ORDER BY major DESC, minor DESC, patch DESC, pos) = 1
+QUALIFY
+    row_number() OVER (PARTITION BY repo_id ORDER BY major DESC, minor DESC, patch DESC, pos) = 1

@@ -3,7 +3,8 @@ WITH ranked AS (
     SELECT
         feature, value, label,
         rank() OVER (PARTITION BY feature, label IS NULL ORDER BY round(value, 9) NULLS LAST)
-            + (count(*) OVER (PARTITION BY feature, label IS NULL, round(value, 9)) - 1) / 2 AS place
+            + (count(*) OVER (PARTITION BY feature, label IS NULL, round(value, 9)) - 1) / 2
+            AS place
     FROM $_feature_values WHERE feature <> 'archived'
 )
 SELECT

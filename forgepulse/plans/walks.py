@@ -112,4 +112,5 @@ def drop_endpoints(
 ) -> DataFrame:
     """Reduce the pruned path table to repository-level fields."""
     visits = materialize(walk.visit(*_names_and_responses(spark, data_dir), api_prefix, max_depth))
-    return retention.drop_endpoints(retention.prune_paths(walk.path_rows(visits, api_prefix, max_depth)))
+    paths = walk.path_rows(visits, api_prefix, max_depth)
+    return retention.drop_endpoints(retention.prune_paths(paths))

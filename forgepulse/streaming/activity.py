@@ -25,8 +25,8 @@ def event_ingest(events: DataFrame, folder: str | None) -> Feed:
         .when(F.col("created_at").isNull(), "no_time")
         .when(~is_json(F.col("payload")), "bad_payload")
     )
-    dated = events.dropDuplicates(["event_id"]).withColumn("event_date", times.utc_date("created_at"))
-    judged = dated.withColumn("reason", reason)
+    dated = events.withColumn("event_date", times.utc_date("created_at"))
+    judged = dated.dropDuplicates(["event_id"]).withColumn("reason", reason)
     store = Store(
         events.sparkSession,
         folder,

@@ -15,6 +15,8 @@ from forgepulse.streaming.feed import Feed, aggregate_feed
 # The statuses with which the API turns a collector away.
 REFUSALS = (403, 429)
 
+POPULARITY_COUNTS = ("stargazers_count", "subscribers_count")
+
 
 def latest_popularity(
     names: DataFrame, fetches: DataFrame, api_prefix: str, folder: str | None
@@ -24,7 +26,7 @@ def latest_popularity(
     Polls are reduced to one row per URL before they meet the names, so a root that is polled
     all the time is no hot key.
     """
-    counts = {name: member("root", name, "bigint") for name in ("stargazers_count", "subscribers_count")}
+    counts = {name: member("root", name, "bigint") for name in POPULARITY_COUNTS}
     polls = fetches.where(fetches.url.startswith(f"{api_prefix}repos/"))
     newest = (
         evaluate_once(judge(polls).where("body_type = 'dict'"), root="parse_json(body)")
@@ -48,10 +50,11 @@ def flatten_responses(fetches: DataFrame, max_depth: int, folder: str | None) ->
 
     def to_tables(batch: DataFrame) -> dict[str, DataFrame]:
         paths = flatten_json(batch.where("ok"), ["fetch_id", "url"], "body", max_depth)
-        failed = batch.where("NOT ok")
+        node = ["path", "key", "dtype", "value", "depth"]
+        failure = ["fetched_at", "status_code", "outcome", "reason"]
         return {
-            "paths": paths.select("fetch_id", "row_index", "url", "path", "key", "dtype", "value", "depth"),
-            "errors": failed.select("fetch_id", "url", "fetched_at", "status_code", "outcome", "reason"),
+            "paths": paths.select("fetch_id", "row_index", "url", *node),
+            "errors": batch.where("NOT ok").select("fetch_id", "url", *failure),
         }
 
     tables = {name: Table(rows.schema) for name, rows in to_tables(judged).items()}

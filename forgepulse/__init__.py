@@ -1,3 +1 @@
 """Spark jobs that turn code-hosting API responses into repository health features."""
-
-__version__ = "0.1.0"

@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from forgepulse.features.contributors import contributor_features
 from forgepulse.features.defaults import WITHOUT_ROWS

@@ -16,4 +16,5 @@ def named(**expressions: Column | str) -> list[Column]:
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, with `value` evaluated once per row however often `body` uses it."""
-    return F.transform(F.array(value), body)[0]
+    # A fold over nothing binds its start value. `transform` would also copy the result.
+    return F.aggregate(F.array(), value, lambda bound, _: bound, body)

@@ -17,7 +17,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from forgepulse.functions.columns import named
+from forgepulse.functions.columns import let, named
 
 PREVIEW_WIDTH = 120
 
@@ -138,33 +138,30 @@ def nodes(
         raise ValueError("max_depth must not be negative")
     opening, closing, nothing = F.lit("["), F.lit("]"), F.lit("")
 
-    def inside(parent: dict[str, Column], depth: int) -> Column:
-        def describe(entry: Column, position: Column) -> dict[str, Column]:
+    def inside(container: Column, path: Column, handed_down: Column | None, depth: int) -> Column:
+        def describe(entry: Column, position: Column) -> Column:
             index = position.cast("string") if number_elements else nothing
             key = F.coalesce(_unprefixed(entry.key), F.concat(opening, index, closing))
-            dot = F.when(entry.key.isNull() | (parent["path"] == nothing), nothing).otherwise(".")
-            node = {"path": F.concat(parent["path"], dot, key), "key": key, "cell": entry.value}
-            if trail:
-                node["trail"] = trail.step(parent["trail"], key, position)
-            return node | {"depth": F.lit(depth)}
+            dot = F.when(entry.key.isNull() | (path == nothing), nothing).otherwise(".")
+            own = named(path=F.concat(path, dot, key), key=key, depth=str(depth), cell=entry.value)
+            inherited = named(trail=trail.step(handed_down, key, position)) if trail else []
+            return F.struct(*own, *inherited)
 
-        def leaf(entry: Column, position: Column) -> Column:
-            return F.struct(*named(**describe(entry, position)))
-
-        def subtree(entry: Column, position: Column) -> Column:
-            node = describe(entry, position)
-            alone = F.array(F.struct(*named(**node)))
-            goes_on = is_container(node["cell"])
+        def with_descendants(node: Column) -> Column:
+            goes_on = is_container(node.cell)
             if stop_at is not None:
                 goes_on &= stop_at > depth
-            return F.when(goes_on, F.concat(alone, inside(node, depth + 1))).otherwise(alone)
+            descendants = inside(node.cell, node.path, node.trail if trail else None, depth + 1)
+            return F.when(goes_on, F.concat(F.array(node), descendants)).otherwise(F.array(node))
+
+        def subtree(entry: Column, position: Column) -> Column:
+            return let(describe(entry, position), with_descendants)
 
         if depth == max_depth:
-            return F.transform(_entries(parent["cell"]), leaf)
-        return F.flatten(F.transform(_entries(parent["cell"]), subtree))
+            return F.transform(_entries(container), describe)
+        return F.flatten(F.transform(_entries(container), subtree))
 
-    document = {"path": F.lit(base_path), "cell": cell, "trail": trail and trail.start}
-    return F.when(is_container(cell), inside(document, 0))
+    return F.when(is_container(cell), inside(cell, F.lit(base_path), trail and trail.start, 0))
 
 
 def _object_entries(cell: Column) -> Column:

@@ -7,51 +7,57 @@ into 12. Here a damaged document is no document, and a member of the wrong type
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from forgepulse.functions.columns import let
+from forgepulse.functions.columns import let, named
 
 # The only spelling of time that the API uses. The calendar has no year 0.
 TIMESTAMP_FORMAT = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
 
 
-def _parse_with_seal(text: Column) -> Column:
-    # A text cannot hold its own hash, so the hash comes second only after exactly one value.
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), _seal(text), F.lit('"]')))
-
-
-def _seal(text: Column) -> Column:
-    return F.hex(F.xxhash64(text))
-
-
-def _seal_is_intact(parsed: Column, text: Column) -> Column:
-    return F.try_variant_get(parsed, "$[1]", "string").eqNullSafe(_seal(text))
-
-
 def is_json(text: Column) -> Column:
     """The text is exactly one complete JSON value, white space aside. Never null."""
     return _seal_is_intact(_parse_with_seal(text), text)
 
 
-def parse_json(text: Column) -> Column:
-    """The text as a variant, or null unless `is_json(text)`."""
-    return let(
-        _parse_with_seal(text),
-        lambda parsed: F.when(
-            _seal_is_intact(parsed, text), F.try_variant_get(parsed, "$[0]", "variant")
-        ),
-    )
-
-
 def member(variant: Column | str, path: str, sql_type: str) -> Column:
     """The member at a dotted `path` (the value itself if empty), if JSON has it as `sql_type`.
 
     `sql_type` is string, bigint, boolean or timestamp; or json, for any member as JSON text.
     """
+    return _typed(variant, f"$.{path}" if path else "$", sql_type)
+
+
+def read_members(text: Column, **wanted: tuple[str, str]) -> Column:
+    """A struct with a `member` for each (path, sql_type), or null unless `is_json(text)`.
+
+    One parse serves both the check and the reading.
+    """
+
+    def read(parsed: Column) -> Column:
+        found = {name: _typed(parsed, f"$[0].{at}", kind) for name, (at, kind) in wanted.items()}
+        return F.when(_seal_is_intact(parsed, text), F.struct(*named(**found)))
+
+    return let(_parse_with_seal(text), read)
+
+
+def _typed(variant: Column | str, location: str, sql_type: str) -> Column:
     if sql_type == "timestamp":
-        text = F.regexp_substr(member(variant, path, "string"), F.lit(TIMESTAMP_FORMAT))
+        text = F.regexp_substr(_typed(variant, location, "string"), F.lit(TIMESTAMP_FORMAT))
         return text.try_cast("timestamp")
-    location = f"$.{path}" if path else "$"
     found = F.try_variant_get(variant, location, "variant")
     if sql_type == "json":
         return F.to_json(found)
     has_type = F.schema_of_variant(found) == sql_type.upper()
     return F.when(has_type, F.try_variant_get(variant, location, sql_type))
+
+
+def _parse_with_seal(text: Column) -> Column:
+    # A text cannot hold its own hash, so the hash comes second only after exactly one value.
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), _seal(text), F.lit('"]')))
+
+
+def _seal(text: Column) -> Column:
+    return F.hex(F.xxhash64(text))
+
+
+def _seal_is_intact(parsed: Column, text: Column) -> Column:
+    return F.try_variant_get(parsed, "$[1]", "string").eqNullSafe(_seal(text))

@@ -1,12 +1,12 @@
 """What becomes of issues and pull requests, pieced together from their events."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.features.events import without_bots
 from forgepulse.functions import times
 from forgepulse.functions.columns import named
-from forgepulse.functions.json_values import member, parse_json
+from forgepulse.functions.json_values import read_members
 from forgepulse.operators.lookup import salted_lookup
 from forgepulse.operators.ranks import medians
 from forgepulse.runtime import evaluate_once, materialize
@@ -45,9 +45,9 @@ def pull_request_outcomes(events: DataFrame) -> DataFrame:
 
     A request counts if its opening was seen, and its last event decides the outcome.
     """
-    merged = member("content", "pull_request.merged", "boolean")
+    merged = ("pull_request.merged", "boolean")
     requests = materialize(
-        _thread_events(events, ["PullRequestEvent"], "number", merged.alias("merged"))
+        _thread_events(events, ["PullRequestEvent"], "number", merged=merged)
         .where("action IN ('opened', 'closed', 'reopened')")
         .groupBy(*THREAD)
         .agg(
@@ -80,17 +80,15 @@ def pull_request_outcomes(events: DataFrame) -> DataFrame:
 
 
 def _thread_events(
-    events: DataFrame, types: list[str], number_path: str, *more: Column
+    events: DataFrame, types: list[str], number_path: str, **more: tuple[str, str]
 ) -> DataFrame:
     """Timed events of these types whose payload gives a thread `number`, with their `action`."""
     timed = events.where(F.col("type").isin(types) & F.col("created_at").isNotNull())
-    parsed = evaluate_once(timed, content=parse_json(F.col("payload")))
-    read = named(
-        number=member("content", number_path, "bigint"),
-        action=member("content", "action", "string"),
+    content = read_members(
+        F.col("payload"), number=(number_path, "bigint"), action=("action", "string"), **more
     )
-    kept = ["repo_id", "event_id", "type", "actor_id", "actor_login", "created_at"]
-    return parsed.select(*kept, *read, *more).where("number IS NOT NULL")
+    kept = ["repo_id", "event_id", "type", "actor_id", "actor_login", "created_at", "content.*"]
+    return evaluate_once(timed, content=content).select(*kept).where("number IS NOT NULL")
 
 
 def _median_hours(threads: DataFrame, name: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.functions.columns import named
+from forgepulse.runtime import materialize
 from forgepulse.sources.files import WRITE_OPTIONS
 
 # The columns of each table that the features need.
@@ -27,14 +28,15 @@ def offending_rows(repos: DataFrame, tables: Mapping[str, DataFrame]) -> DataFra
     Further copies of a row are `repeated`. The first copy is an `orphan` if its repository is
     unknown, or else `incomplete` if it lacks a required value.
     """
-    found = [_offending_rows(repos, name, rows) for name, rows in tables.items()]
+    repo_ids = reduce(DataFrame.union, [rows.select("repo_id") for rows in tables.values()])
+    # Unknown ids are usually few. Once Spark can see that, it joins them without moving any rows.
+    unknown = materialize(repo_ids.distinct().join(repos, "repo_id", "left_anti"))
+    found = [_offending_rows(unknown, name, rows) for name, rows in tables.items()]
     return reduce(DataFrame.unionByName, found)
 
 
-def _offending_rows(repos: DataFrame, name: str, rows: DataFrame) -> DataFrame:
+def _offending_rows(unknown: DataFrame, name: str, rows: DataFrame) -> DataFrame:
     distinct = rows.groupBy(*rows.columns).agg(*named(copies="count(*)"))
-    # The unknown ids are few next to the known ones, and Spark broadcasts them if they prove so.
-    unknown = rows.select("repo_id").distinct().join(repos, "repo_id", "left_anti")
     incomplete = " OR ".join(f"{column} IS NULL" for column in REQUIRED_COLUMNS[name])
     offences = f"""
         stack(2, 'repeated', copies - 1,

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from forgepulse.functions.columns import named
 from forgepulse.runtime import cached, in_parallel, materialize, measure
+from forgepulse.sources.literals import literal_table
 from forgepulse.sources.store import publish
 
 # Heavy-tailed features enter as ln(1 + x), and the others as they are.
@@ -77,7 +78,7 @@ def feature_components(features: DataFrame, num_components: int = 3) -> DataFram
         if total > MIN_VARIANCE
     ]
     schema = "component int, feature string, loading double, variance_share double"
-    return features.sparkSession.createDataFrame(loadings, schema)
+    return literal_table(features.sparkSession, loadings, schema)
 
 
 def repo_outliers(features: DataFrame, threshold: float = OUTLIER_THRESHOLD) -> DataFrame:

@@ -1,6 +1,5 @@
 """Cross-validation that scores every repository with a model that never saw it."""
 
-import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -137,7 +136,7 @@ def _margin(model: Model | None) -> Column:
     """A linear model's weighted sum of `features`; 0 if there was nothing to train it on."""
     if model is None:
         return F.lit(0.0)
-    weights = F.from_json(F.lit(json.dumps(model.coefficients.toArray().tolist())), "array<double>")
+    weights = F.lit(model.coefficients.toArray())
     terms = F.zip_with(vector_to_array(F.col("features")), weights, lambda x, weight: x * weight)
     return F.reduce(terms, F.lit(model.intercept), lambda total, term: total + term)
 

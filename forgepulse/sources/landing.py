@@ -10,6 +10,9 @@ from forgepulse.sources.schemas import TABLES, ddl
 
 FORMAT_BY_SUFFIX = {"parquet": "parquet", "jsonl": "json", "json": "json"}
 
+# Stored types that read without loss as a declared type. Times without a zone are taken as UTC.
+READS_AS = {"timestamp_ntz": "timestamp", "int": "bigint"}
+
 # A stream works off a backlog in batches of about this much input per core.
 STREAM_BYTES_PER_CORE = 256 * 1024**2
 
@@ -45,8 +48,9 @@ class Landing:
         reader = self.spark.readStream.schema(ddl(TABLES[table]))
         # A file stream refuses the path of a single file, but takes a glob that matches it.
         pattern = f"{self.folder}/{{{table}.{suffix}}}"
-        options = {**files.READ_OPTIONS[file_format], "maxBytesPerTrigger": batch_bytes}
-        return reader.load(pattern, file_format, **options)
+        # By default, a file dated over a week before the newest one is silently skipped.
+        reader = reader.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+        return reader.load(pattern, file_format, **files.READ_OPTIONS[file_format])
 
     def check_schema(self, table: str) -> None:
         """Raise `SchemaMismatch` unless a Parquet table has every declared column and type.
@@ -60,7 +64,7 @@ class Landing:
         problems = [
             f"{column} should be {expected} but is {found.get(column, 'missing')}"
             for column, expected in TABLES[table].items()
-            if found.get(column) != expected
+            if expected not in (found.get(column), READS_AS.get(found.get(column)))
         ]
         if problems:
             raise SchemaMismatch(f"{table}: {'; '.join(problems)}")

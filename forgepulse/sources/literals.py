@@ -1,11 +1,19 @@
-"""Tiny tables made from constants."""
+"""Tiny tables made from constants. Unlike `createDataFrame`, they need no Python on executors."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 
 def listing(spark: SparkSession, column: str, values: Iterable[object]) -> DataFrame:
     """One row per value. Reports join to such a list to keep rows for which nothing was counted."""
     return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(column))
+
+
+def literal_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:
+    """The given rows under a schema string."""
+    structs = F.array(*[F.struct(*map(F.lit, row)) for row in rows])
+    typed = structs.cast(ArrayType(StructType.fromDDL(schema)))
+    return spark.range(1, numPartitions=1).select(F.inline(typed))

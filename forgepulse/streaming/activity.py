@@ -10,7 +10,7 @@ from forgepulse.features.deployments import features_from_ref_counts, ref_counts
 from forgepulse.features.events import features_from_type_counts, type_counts
 from forgepulse.functions import times
 from forgepulse.functions.columns import named
-from forgepulse.functions.json_values import is_json, member, parse_json
+from forgepulse.functions.json_values import is_json, read_members
 from forgepulse.runtime import evaluate_once
 from forgepulse.sources.store import Store, Table
 from forgepulse.streaming.feed import Feed, aggregate_feed, feature_feed
@@ -75,8 +75,8 @@ def push_to_deploy(events: DataFrame, deployments: DataFrame, folder: str | None
     pushed = events.where("type = 'PushEvent' AND created_at IS NOT NULL")
     period = times.period_number("created_at", MAX_LEAD)
     pushes = (
-        evaluate_once(pushed, push=parse_json(F.col("payload")))
-        .select("event_id", "repo_id", "created_at", member("push", "head", "string").alias("sha"))
+        evaluate_once(pushed, push=read_members(F.col("payload"), sha=("head", "string")))
+        .select("event_id", "repo_id", "created_at", "push.sha")
         .where("sha IS NOT NULL")
         .dropDuplicates(["event_id"])
         .withColumn("period", F.explode(F.array(period, period + 1)))

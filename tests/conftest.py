@@ -1,11 +1,15 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from forgepulse.cli import jobs
 from forgepulse.runtime import session_builder
 from tests import tricky_data
 
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -13,8 +17,13 @@ def spark(tmp_path_factory):
         session_builder("forgepulse-tests")
         .master("local[*]")
         .config("spark.driver.memory", "6g")
-        .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.shuffle.partitions", "4")
         .config("spark.ui.showConsoleProgress", "false")
+        # On tiny tables, compiling and describing plans takes longer than running them.
+        .config("spark.driver.extraJavaOptions", QUICK_COMPILER)
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.ui.explainMode", "simple")
         # Far from UTC, and off the full hour, to expose any use of the session's time zone.
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .getOrCreate()
@@ -41,3 +50,20 @@ def data_dir(request) -> str:
     if request.param == "tricky":
         return request.getfixturevalue("tricky_dir")
     return str(request.getfixturevalue("data_root") / "sf0.01")
+
+
+@pytest.fixture(scope="module")
+def outputs(request, spark, data_dir):
+    """Future Arrow tables for each `job` that the module's selected tests ask for.
+
+    A job on small tables leaves most cores idle, so several run at a time.
+    """
+
+    def run(job):
+        return jobs()[job](spark, data_dir).toArrow()
+
+    tests = [test for test in request.session.items if "outputs" in test.fixturenames]
+    wanted = [test.callspec.params["job"] for test in tests if test.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {job: pool.submit(run, job) for job in dict.fromkeys(wanted)}
+    pool.shutdown(cancel_futures=True)

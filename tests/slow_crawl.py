@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict, deque
 from datetime import UTC, datetime
 from itertools import pairwise
+from operator import itemgetter
 
 from forgepulse.crawl.fields import ALLOWED_KEYS
 from forgepulse.crawl.ingest import ELEMENT_MEMBERS, REPO_MEMBERS
@@ -156,12 +157,15 @@ class SlowCrawl:
         refetches = {row["fetch_id"]: row for row in load(folder, "api_refetches")}
         first = [{**row, "fetch_id": float("-inf")} for row in self.responses.values()]
         self.attempts = defaultdict(list)
-        for row in sorted([*first, *refetches.values()], key=lambda r: (r["fetched_at"], r["fetch_id"])):
+        for row in sorted([*first, *refetches.values()], key=itemgetter("fetched_at", "fetch_id")):
             self.attempts[row["url"]].append(row)
 
     def _roots(self):
-        found = ((repo, content(self.responses.get(url), "dict")) for repo, url in self.urls.items())
-        return [(repo, root) for repo, root in found if root is not None]
+        return [
+            (repo, root)
+            for repo, url in self.urls.items()
+            if (root := content(self.responses.get(url), "dict")) is not None
+        ]
 
     def _bodies(self):
         good = (row for row in self.responses.values() if outcome(row) == "success")
@@ -269,12 +273,13 @@ class SlowCrawl:
         bodies = self._bodies()
         for repo, root in self._roots():
             own, tried = [], set()
-            stack = [((key,), value, 0) for key, value in sorted(self._fields(root), key=self._is_url)]
-            stack.reverse()
+            fields = sorted(self._fields(root), key=self._is_url)
+            stack = [((key,), value, 0) for key, value in reversed(fields)]
             while stack:
                 steps, value, depth = stack.pop()
                 path, text = spell(steps), example(value)
-                own.append((path, spell(steps[-1:]), kind(value), text, is_api(value), None, None, depth))
+                node = spell(steps[-1:]), kind(value), text, is_api(value)
+                own.append((path, *node, None, None, depth))
                 if depth == max_depth:
                     continue
                 if can_follow(value) and value not in tried:
@@ -285,9 +290,10 @@ class SlowCrawl:
                     else:
                         problem = self._problem(value)
                         errors.append((repo, path, value, *problem, depth))
-                        marker = ("__api_error__", "error", text, True, "failed", ": ".join(problem))
+                        message = ": ".join(problem)
+                        marker = ("__api_error__", "error", text, True, "failed", message)
                     own.append((f"{path}.{marker[0]}", *marker, depth))
-                stack += reversed([((*steps, s), child, depth + 1) for s, child in steps_into(value)])
+                stack += [((*steps, s), child, depth + 1) for s, child in steps_into(value)][::-1]
             rows += [(repo, number, *row) for number, row in enumerate(own)]
         columns = "path key dtype example_value is_api_url fetch_status error_message depth"
         return (
@@ -353,7 +359,8 @@ class SlowCrawl:
             head = re.split(r"[.\[]", path)[0]
             if head in AUDIENCE_LINKS:
                 return "audience", "drop"
-            if key in IDENTIFIER_KEYS or re.match(r"events_url\.__api__\[\d+]\.actor[.\[]", path + "."):
+            in_actor = re.match(r"events_url\.__api__\[\d+]\.actor[.\[]", path + ".")
+            if key in IDENTIFIER_KEYS or in_actor:
                 return "identifier", "drop"
             is_link = ("_" + key).endswith("_url") and not (depth == 0 and key in FEATURE_LINKS)
             if head in ("html_url", "homepage") or path.count(".__api") > 1 or is_link:
@@ -382,7 +389,8 @@ class SlowCrawl:
     def _elements(self, name):
         members = {column: how for column, how in ELEMENT_MEMBERS[name].items() if how[1] != "json"}
         return [
-            {"repo_id": repo, "pos": pos} | {column: typed(item, *how) for column, how in members.items()}
+            {"repo_id": repo, "pos": pos}
+            | {column: typed(item, *how) for column, how in members.items()}
             for repo, root in self._roots()
             for pos, item in enumerate(self._endpoint(root, name) or [])
         ]
@@ -445,7 +453,8 @@ class SlowCrawl:
             for event_id, sightings in seen.items():
                 last_seen, item = sightings[-1]
                 described = typed(item, "type", "string"), typed(item, "created_at", "timestamp")
-                rows.append((repo, event_id, *described, sightings[0][0], last_seen, len(sightings)))
+                history = sightings[0][0], last_seen, len(sightings)
+                rows.append((repo, event_id, *described, *history))
         return table("repo_id event_id type created_at first_seen_at last_seen_at num_pages", rows)
 
     def root_field_changes(self):
@@ -488,7 +497,7 @@ class SlowCrawl:
             sizes = [len(body) for body in bodies if body is not None]
             full = sum(size >= 30 for size in sizes if name != "languages")
             lost = len(roots) - len(linked), len(linked) - len(sizes)
-            rows.append((name, len(roots), *lost, sizes.count(0), len(sizes) - sizes.count(0), full))
+            rows.append((name, len(roots), *lost, sizes.count(0), sum(map(bool, sizes)), full))
         classes = "num_no_link num_failed num_empty num_filled num_full_page"
         return table(f"endpoint num_repos {classes}", rows)
 
@@ -514,7 +523,8 @@ class SlowCrawl:
                 last = attempts[-1] if attempts else {}
                 result = outcome(last or None), last.get("status_code"), last.get("fetched_at")
                 rows.append((url, num_repos, len(attempts), *result))
-        return table("url num_repos num_attempts last_outcome last_status_code last_fetched_at", rows)
+        last_attempt = "last_outcome last_status_code last_fetched_at"
+        return table(f"url num_repos num_attempts {last_attempt}", rows)
 
     def _links(self):
         return {
@@ -538,7 +548,8 @@ class SlowCrawl:
     def approx_shared_links(self):
         links = self._links()
         counts = Counter(url for held in links.values() for url in held)
-        return table("url num_responses", [row for row in counts.items() if 100 * row[1] >= len(links)])
+        common = [(url, count) for url, count in counts.items() if 100 * count >= len(links)]
+        return table("url num_responses", common)
 
     def _refetches(self):
         return [row for rows in self.attempts.values() for row in rows if row["fetch_id"] >= 0]
@@ -558,7 +569,8 @@ class SlowCrawl:
         for repo, url in self.urls.items():
             if url in newest:
                 root = content(newest[url], "dict")
-                stars, subscribers = (typed(root, f"{name}_count", "bigint") for name in ENDPOINTS[-2:])
+                stars = typed(root, "stargazers_count", "bigint")
+                subscribers = typed(root, "subscribers_count", "bigint")
                 ratio = subscribers / stars if stars and subscribers is not None else None
                 rows.append((repo, newest[url]["fetched_at"], stars, subscribers, ratio))
         counts = "stargazers_count subscribers_count subscribers_to_stars_ratio"

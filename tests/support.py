@@ -18,6 +18,8 @@ from forgepulse.plans import sql
 from forgepulse.sources import files
 from forgepulse.sources.schemas import ROOT_OBJECTS, TABLES
 
+Rows = DataFrame | pa.Table | Iterable[dict]
+
 ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -86,7 +88,7 @@ def run_statement(name: str, data_dir: str) -> pa.Table:
 
 @contextmanager
 def _stopped_at_commit(number: int, takes_effect: bool) -> Iterator[None]:
-    """Expect the block to be stopped at its nth commit, when all that commit's files are written."""
+    """Expect the block to be stopped at its nth commit, once that commit's files are written."""
     create_marker, commits = files.create_marker, count(1)
 
     def create_or_stop(spark: SparkSession, path: str) -> None:
@@ -105,8 +107,10 @@ stopped_before_commit = partial(_stopped_at_commit, takes_effect=False)
 stopped_after_commit = partial(_stopped_at_commit, takes_effect=True)
 
 
-def rows_of(result: DataFrame) -> list[dict]:
-    return result.toArrow().to_pylist()
+def rows_of(result: Rows) -> list[dict]:
+    if isinstance(result, DataFrame):
+        result = result.toArrow()
+    return result.to_pylist() if isinstance(result, pa.Table) else list(result)
 
 
 def only_row(result: DataFrame) -> dict:
@@ -114,21 +118,21 @@ def only_row(result: DataFrame) -> dict:
     return row
 
 
-def assert_same_rows(actual: DataFrame | Iterable[dict], expected: DataFrame | Iterable[dict]) -> None:
+def assert_same_rows(actual: Rows, expected: Rows) -> None:
     """The same rows in any order, with floating-point values equal up to noise."""
     found, wanted = _in_order(actual), _in_order(expected)
     for got, want in zip(found, wanted, strict=False):
         assert got.keys() == want.keys()
-        differing = {name: (got[name], want[name]) for name in want if not _close(got[name], want[name])}
-        assert not differing, f"{differing} in expected row {want}"
+        differing = {name: got[name] for name in want if not _close(got[name], want[name])}
+        assert not differing, f"found {differing} in place of {want}"
     assert len(found) == len(wanted)
 
 
-def _in_order(rows: DataFrame | Iterable[dict]) -> list[dict]:
+def _in_order(rows: Rows) -> list[dict]:
     def exact_values(row: dict) -> list[str]:
         return [str(value) for _, value in sorted(row.items()) if not isinstance(value, float)]
 
-    return sorted(rows_of(rows) if isinstance(rows, DataFrame) else rows, key=exact_values)
+    return sorted(rows_of(rows), key=exact_values)
 
 
 def _close(a: object, b: object) -> bool:

@@ -17,13 +17,13 @@ FIXED_ROWS = {
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
+def data_dir(tmp_path_factory):
     return land(tmp_path_factory.mktemp("empty"), **dict.fromkeys(TABLES, ()))
 
 
-@pytest.mark.parametrize("name", cli.jobs())
-def test_job_runs_on_empty_tables(spark, empty_dir, name):
-    assert len(cli.jobs()[name](spark, empty_dir).collect()) == FIXED_ROWS.get(name, 0)
+@pytest.mark.parametrize("job", cli.jobs())
+def test_job_runs_on_empty_tables(outputs, job):
+    assert outputs[job].result().num_rows == FIXED_ROWS.get(job, 0)
 
 
 def test_the_command_line_passes_options_and_saves_the_result(spark, tmp_path, capsys):

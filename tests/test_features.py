@@ -15,7 +15,7 @@ from forgepulse.plans import features as jobs
 from forgepulse.settings import FEATURE_ENDPOINTS
 from forgepulse.sources.schemas import TABLES
 from tests.slow_crawl import SlowCrawl
-from tests.support import assert_same_rows, at, frame, land, only_row, rows_of
+from tests.support import assert_same_rows, at, frame, land, only_row
 
 
 def one_repo(spark, table, **columns):
@@ -55,7 +55,7 @@ def test_languages(spark):
         is_monolingual=False,
         compiled_ratio=0.3,
     )
-    assert_includes(only_row(language_features(languages, minor_share=0.025)), minor_lang_ratio=0.02)
+    assert only_row(language_features(languages, minor_share=0.025))["minor_lang_ratio"] == 0.02
 
 
 def test_tags(spark):
@@ -143,5 +143,5 @@ def test_backfilling_one_date_again_replaces_only_its_snapshot(spark, tmp_path):
     jobs.feature_backfill(spark, data_dir, output_dir, [january, february])
 
     land(tmp_path, repo_events=[event])
-    saved = rows_of(jobs.feature_backfill(spark, data_dir, output_dir, [february]))
-    assert sorted((row["as_of"], row["num_events"]) for row in saved) == [(january, 1), (february, 2)]
+    saved = jobs.feature_backfill(spark, data_dir, output_dir, [february])
+    assert sorted(saved.select("as_of", "num_events").collect()) == [(january, 1), (february, 2)]

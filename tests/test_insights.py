@@ -34,8 +34,9 @@ def test_repo_influence(spark, data_dir):
     committed = [row for row in people(data_dir) if row["contributions"]]
     committed.sort(key=lambda row: row["contributions"])
     weights = {(row["repo_id"], row["contributor_id"]): row["contributions"] for row in committed}
+    expected = ranks_by_iteration(weights, iterations=20, damping=0.85)
     found = dict(insights.repo_influence(spark, data_dir).collect())
-    assert found == pytest.approx(ranks_by_iteration(weights, iterations=20, damping=0.85), rel=1e-11)
+    assert found == pytest.approx(expected, rel=1e-11)
     assert sum(found.values()) == pytest.approx(1)
 
 
@@ -43,12 +44,13 @@ def test_active_accounts_are_close_to_exact_counts(spark, data_dir):
     accounts = defaultdict(lambda: defaultdict(set))
     for event in load(data_dir, "repo_events"):
         if event["actor_id"] is not None and event["created_at"]:
-            accounts[event["repo_id"]][event["created_at"].date().replace(day=1)].add(event["actor_id"])
+            month_start = event["created_at"].date().replace(day=1)
+            accounts[event["repo_id"]][month_start].add(event["actor_id"])
     rows = rows_of(insights.approx_active_accounts(spark, data_dir))
     assert len(rows) == sum(map(len, accounts.values()))
     for row in rows:
         months = accounts[row["repo_id"]]
-        to_date = set().union(*(seen for month, seen in months.items() if month <= row["month_start"]))
+        to_date = set().union(*(months[month] for month in months if month <= row["month_start"]))
         assert row["monthly_accounts"] == pytest.approx(len(months[row["month_start"]]), rel=0.05)
         assert row["accounts_to_date"] == pytest.approx(len(to_date), rel=0.05)
 
@@ -56,10 +58,11 @@ def test_active_accounts_are_close_to_exact_counts(spark, data_dir):
 def test_feature_quantiles_are_close_in_rank(spark, data_dir):
     table = features.repo_feature_table(spark, data_dir).toArrow()
     rows = rows_of(insights.approx_feature_quantiles(spark, data_dir))
-    numeric = [field.name for field in table.schema if str(field.type) in ("int32", "int64", "double")]
+    numeric = [f.name for f in table.schema if str(f.type) in ("int32", "int64", "double")]
     assert sorted(row["feature"] for row in rows) == sorted(numeric[1:] * 6)
     for row in rows:
         values = np.sort(table[row["feature"]].drop_null().to_numpy())
         positions = np.flatnonzero(np.isclose(values, row["estimate"], rtol=1e-12, atol=1e-15)) + 1
         assert row["num_values"] == len(values)
-        assert np.abs(positions - len(values) * row["percent"] / 100).min() <= 0.002 * len(values) + 1
+        target = len(values) * row["percent"] / 100
+        assert np.abs(positions - target).min() <= 0.002 * len(values) + 1

@@ -9,11 +9,11 @@ from tests.support import assert_same_rows
 JOBS = [name for name in jobs() if hasattr(SlowCrawl, name)]
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_job_matches_slow_version(spark, data_dir, name):
-    expected = getattr(SlowCrawl(data_dir), name)()
+@pytest.mark.parametrize("job", JOBS)
+def test_job_matches_slow_version(outputs, data_dir, job):
+    expected = getattr(SlowCrawl(data_dir), job)()
     assert expected
-    assert_same_rows(comparable(jobs()[name](spark, data_dir)), expected)
+    assert_same_rows(comparable(outputs[job].result()), expected)
 
 
 @pytest.mark.parametrize(

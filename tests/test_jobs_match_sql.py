@@ -2,15 +2,14 @@
 
 import pytest
 
-from forgepulse.cli import jobs
 from forgepulse.plans import sql
 from tests.support import assert_same_rows, run_statement
 
 
-@pytest.mark.parametrize("name", sql.names())
-def test_job_matches_its_statement(spark, data_dir, name):
-    expected = run_statement(name, data_dir)
-    result = jobs()[name](spark, data_dir)
+@pytest.mark.parametrize("job", sql.names())
+def test_job_matches_its_statement(outputs, data_dir, job):
+    result, expected = outputs[job].result(), run_statement(job, data_dir)
     assert expected.num_rows > 0
-    assert result.columns == expected.column_names
-    assert_same_rows(result, expected.to_pylist())
+    assert result.column_names == expected.column_names
+    assert result.schema.types == expected.schema.types
+    assert_same_rows(result, expected)

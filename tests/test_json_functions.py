@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from forgepulse.crawl.flatten import flatten_json
 from forgepulse.crawl.profile import payload_schema_profile
-from forgepulse.functions import json_nodes
-from forgepulse.functions.json_values import is_json, member, parse_json
+from forgepulse.functions.json_values import is_json, read_members
 from tests import slow_crawl
 from tests.support import assert_same_rows, at, frame, rows_of
 from tests.tricky_data import BAD_BODIES, SCALARS
@@ -41,7 +40,8 @@ def test_json_is_exactly_one_complete_value(spark):
     bad = [*BAD_BODIES, "01", "1 2", '1,"x"]', "tru", '"a\tb"', "﻿{}", "[1]\x00", "// c\n1"]
     expected = [True] * len(good) + [False] * len(bad)
     assert evaluate(spark, is_json, good + bad) == expected
-    assert evaluate(spark, lambda text: parse_json(text).isNotNull(), good + bad) == expected
+    read = evaluate(spark, lambda text: read_members(text, a=("a", "bigint")), good + bad)
+    assert [members is not None for members in read] == expected
 
 
 @pytest.mark.parametrize(
@@ -67,7 +67,7 @@ def test_json_is_exactly_one_complete_value(spark):
 )
 def test_members_are_never_coerced(spark, sql_type, accepted, refused):
     documents = [f'{{"a": {{"B": 1, "b": {value}}}}}' for value in [*accepted, *refused]]
-    found = evaluate(spark, lambda text: member(parse_json(text), "a.b", sql_type), documents)
+    found = evaluate(spark, lambda text: read_members(text, b=("a.b", sql_type)).b, documents)
     assert found == [*accepted.values(), *[None] * len(refused)]
 
 
@@ -77,7 +77,7 @@ def test_rows_keep_document_order_and_stop_at_max_depth(spark):
 
 def test_types_and_numbers_are_shown_as_written(spark):
     text = '[1, "1", 1.50, 1E3, null, true, "[1]"]'
-    assert flattened(spark, text, "dtype") == ["int", "str", "float", "float", "NoneType", "bool", "str"]
+    assert flattened(spark, text, "dtype") == "int str float float NoneType bool str".split()
     assert flattened(spark, text, "value") == ["1", "1", "1.50", "1E3", "None", "True", "[1]"]
 
 

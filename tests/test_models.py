@@ -77,7 +77,8 @@ def test_a_score_never_depends_on_the_labels_of_its_own_fold(odd_features):
 
 @pytest.mark.parametrize("label", ["true", "CAST(NULL AS BOOLEAN)", "if(repo_id = 1, false, NULL)"])
 def test_degenerate_labels_still_give_scores(odd_features, label):
-    scored = by_repo(predictions.archived_scores(odd_features.withColumn("archived", F.expr(label)), None))
+    relabelled = odd_features.withColumn("archived", F.expr(label))
+    scored = by_repo(predictions.archived_scores(relabelled, None))
     assert len(scored) == odd_features.count()
     assert scored.score.between(0, 1).all()
 
@@ -85,7 +86,8 @@ def test_degenerate_labels_still_give_scores(odd_features, label):
 def test_dormancy_forecast_is_accurate(spark, large_dir):
     scored = by_repo(jobs.dormancy_forecast(spark, large_dir))
     cutoff = jobs.FORECAST_CUTOFF
-    work = [e for e in load(large_dir, "repo_events") if e["type"] in WORK_TYPES and e["created_at"]]
+    events = load(large_dir, "repo_events")
+    work = [e for e in events if e["type"] in WORK_TYPES and e["created_at"]]
     before = {e["repo_id"] for e in work if max(e["created_at"], e["received_at"]) < cutoff}
     after = {e["repo_id"] for e in work if cutoff <= e["created_at"] < AS_OF}
     assert scored.went_dormant.to_dict() == {repo: repo not in after for repo in before}
@@ -123,7 +125,8 @@ def test_archetypes_are_tight_and_repeatable(spark, features, tmp_path):
 
     saved = rows_of(spark.read.parquet(f"{tmp_path}/clusters"))
     assert {row["cluster"]: row["size"] for row in saved} == Counter(result.cluster)
-    assert by_repo(structure.repo_archetypes(features.repartition(5), None)).cluster.equals(result.cluster)
+    again = by_repo(structure.repo_archetypes(features.repartition(5), None))
+    assert again.cluster.equals(result.cluster)
 
 
 def test_components_match_a_singular_value_decomposition(odd_features):
@@ -166,7 +169,8 @@ def test_health_scores_are_bounded_and_graded(features):
     assert set(scores.grade) == set(health.GRADES)
     assert set(scores.grade[facts.archived.eq(True)]) == {"F"}
     open_scores = scores.health_score[facts.archived.eq(False)]
-    assert open_scores[facts.days_since_push < 30].mean() > open_scores[facts.days_since_push > 365].mean() + 10
+    idle_days = facts.days_since_push
+    assert open_scores[idle_days < 30].mean() > open_scores[idle_days > 365].mean() + 10
 
 
 def test_health_score_leaves_unknown_signals_out(spark):

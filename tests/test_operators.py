@@ -25,7 +25,7 @@ def test_lookup_spreads_a_hot_key_over_all_partitions(spark):
         joined = salted_lookup(requests, table, ["key"], spread_by=["id"])
         sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < 1.5 * min(sizes)
-    assert len(sizes) == 8
+    assert len(sizes) == int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert_same_rows(joined, requests.join(table, "key", "left"))
 
 
@@ -81,8 +81,10 @@ def test_components_of_a_long_chain_a_star_and_loners(spark):
 def test_slicing_hubs_does_not_change_ranks(spark, monkeypatch):
     monkeypatch.setattr(graph, "EDGES_PER_SLICE", 4)
     random = Random(3)
-    weights = {(random.randrange(12), random.randrange(9)): random.randint(1, 50) for _ in range(70)}
-    edges = spark.createDataFrame([(*pair, w) for pair, w in weights.items()], "a long, b long, weight long")
+    pairs = [(random.randrange(12), random.randrange(9)) for _ in range(70)]
+    weights = {pair: random.randint(1, 50) for pair in pairs}
+    rows = [(*pair, weight) for pair, weight in weights.items()]
+    edges = spark.createDataFrame(rows, "a long, b long, weight long")
     found = dict(graph.bipartite_rank(edges, iterations=3, damping=0.85).collect())
     assert found == pytest.approx(ranks_by_iteration(weights, iterations=3, damping=0.85))
 

@@ -15,7 +15,7 @@ def repos_per_commit(spark, folder):
     return [{row.repo_id for row in spark.read.parquet(path).collect()} for path in paths]
 
 
-def test_a_stopped_collection_resumes_without_redoing_saved_repositories(spark, tricky_dir, tmp_path):
+def test_a_stopped_collection_resumes_without_redoing_saved_work(spark, tricky_dir, tmp_path):
     folder, slow = str(tmp_path), SlowCrawl(tricky_dir)
     with stopped_before_commit(2):
         walks.collection_run(spark, tricky_dir, folder)
@@ -42,7 +42,8 @@ def test_a_refresh_replaces_only_touched_repositories_and_only_whole(spark, tric
     assert_same_rows(comparable(Collection(spark, folder).rows()), slow.walk_export())
 
     for _ in range(2):
-        assert_same_rows(comparable(walks.walk_refresh(spark, data_dir, folder)), slow.walk_refresh())
+        refreshed = walks.walk_refresh(spark, data_dir, folder)
+        assert_same_rows(comparable(refreshed), slow.walk_refresh())
     assert_same_rows(Collection(spark, folder).errors(), slow.refreshed.walk_error_log())
     everything, touched, *_ = repos_per_commit(spark, folder)
     refetched = {row["url"] for row in refetches}

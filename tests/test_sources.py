@@ -75,9 +75,10 @@ def test_an_empty_csv_replaces_the_earlier_one_and_keeps_its_header(spark, tmp_p
 
 
 def test_json_lines_scan_like_parquet_and_failures_are_set_aside(spark, tricky_dir, tmp_path):
-    lines = [json.dumps(row, default=lambda time: time.isoformat()) for row in load(tricky_dir, "api_responses")]
+    responses = load(tricky_dir, "api_responses")
+    lines = [json.dumps(row, default=lambda time: time.isoformat()) for row in responses]
     (tmp_path / "api_responses.jsonl").write_text("\n".join(lines))
-    assert_same_rows(Landing(spark, str(tmp_path)).read("api_responses"), load(tricky_dir, "api_responses"))
+    assert_same_rows(Landing(spark, str(tmp_path)).read("api_responses"), responses)
 
     expected = SlowCrawl(tricky_dir).scan_responses()
     assert_same_rows(crawl.scan_responses(spark, str(tmp_path), f"{tmp_path}/out"), expected)
@@ -99,7 +100,8 @@ def test_ingestion_saves_failed_repositories_and_whole_payloads(spark, tricky_di
 def test_validation_names_missing_and_mistyped_columns(spark, tmp_path):
     wrong = spark.range(1).selectExpr("id AS repo_id", "'7' AS contributions")
     wrong.write.parquet(f"{tmp_path}/repo_contributors.parquet")
-    with pytest.raises(SchemaMismatch, match="login should be string but is missing.*but is string"):
+    problems = "login should be string but is missing.*contributions should be bigint but is string"
+    with pytest.raises(SchemaMismatch, match=problems):
         insights.archive_validation(spark, str(tmp_path))
 
 

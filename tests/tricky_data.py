@@ -26,7 +26,8 @@ TIMES = [at(day) + offset for day in BOUNDARIES for offset in OFFSETS]
 
 TAG_NAMES = [
     *"v1.2.3 1.2.3 v1.10.0 v1.9.0 v01.002.3 V1.2.3 v1.2 v2.0.0rc1 v2.0.0-BETA.1 v1.2.3+b7".split(),
-    *"arcade dev pkg@v1.2.3 érc v١.٢.٣ v99999999999999999999.1.0 v1.99999999999999999999.0".split(),
+    *"arcade dev pkg@v1.2.3 érc v١.٢.٣".split(),
+    *["v99999999999999999999.1.0", "v1.99999999999999999999.0"],
     *["v3.0.99999999999999999999", "v1.2.3\n", " v1.2.3", "", "main", None],
 ]
 LANGUAGES = ["Python", "python", "C", "C++", "Shell", "Dockerfile", "XSLT", "HTML ", "Ñ", "Meson"]
@@ -40,12 +41,13 @@ SCALARS = [
     *"0 -0 7 1.0 1.50 1e3 -2.5E-7 9223372036854775807 9223372036854775808 true false null".split(),
     "123456789012345678901234567890123456789012345",
     *['""', '" "', '"7"', '"true:"', '":"', '"[1]"', '"{}"', '"null"', '"\\\\"', '"\\""', '"#x"'],
-    *['"a,b\\r\\nc\\rd\\n"', '"\\u0031\\/\\ud83d\\ude80 팀"', '"see httpd"', '"HTTP"', '"\\u0000x"'],
+    *['"a,b\\r\\nc\\rd\\n"', '"\\u0031\\/\\ud83d\\ude80 팀"', '"\\u0000x"'],
+    *['"see httpd"', '"HTTP"'],
     *['"2026-03-01T12:00:00Z"', '"2026-02-30T12:00:00Z"', '"2026-03-01T24:00:00Z"', '"2026-03-01"'],
     json.dumps("🚀" * 130 + "http"),
 ]
-KEYS = ["a", "a.b", "b", "", "A", "[0]", "id", "url", "login", "x_url", "tags_url", "actor", ":", 'q"']
-BAD_BODIES = [None, "", " ", "<html>", '{"a": 1', "[1,]", "{} x", "{}{}", "1,2", "[1]]", "NaN", "{'a':1}"]
+KEYS = ["", *'a a.b b A [0] id url login x_url tags_url actor : q" 42'.split()]
+BAD_BODIES = [None, "", " ", '{"a": 1', "{} x", *"<html> [1,] {}{} 1,2 [1]] NaN {'a':1}".split()]
 
 
 def write(folder: Path, seed: int = 7) -> str:
@@ -54,7 +56,8 @@ def write(folder: Path, seed: int = 7) -> str:
 
 
 def _object(members: dict[str, str], gap: str = "") -> str:
-    listed = f",{gap}".join(f"{json.dumps(key)}{gap}:{gap}{value}" for key, value in members.items())
+    pairs = [f"{json.dumps(key)}{gap}:{gap}{value}" for key, value in members.items()]
+    listed = f",{gap}".join(pairs)
     return f"{gap}{{{listed}{gap}}}"
 
 
@@ -107,20 +110,24 @@ class _Crawl:
 
     def root(self) -> str:
         random = self.random
-        members = {f"{name}_url": json.dumps(random.choice(urls)) for name, urls in self.lists.items()}
+        links = {name: random.choice(urls) for name, urls in self.lists.items()}
+        members = {f"{name}_url": json.dumps(url) for name, url in links.items()}
         members |= {name: str(random.randrange(3)) for name in ROOT_COUNTS}
         members |= {name: random.choice(["true", "false"]) for name in ROOT_FLAGS}
         members |= {name: f'"{random.choice(BOUNDARIES)}T00:00:00Z"' for name in ROOT_TIMES}
         members |= {name: self.link() for name in ("homepage", "html_url", "commits_url", "url")}
         members |= {
             "full_name": '"made-up/inner"',
-            "owner": _object({"login": self.typed('"someone"'), "type": "null", "url": self.link()}),
+            "owner": _object({"login": self.typed('"ann"'), "type": "null", "url": self.link()}),
             "license": _object({"key": self.typed('"open-1"')}),
             "owner.login": '"literal"',
+            "Fork": "1",
+            "Owner": _object({"login": '"other"'}),
             "extra": self.container(7),
         }
         kept = [key for key in random.sample(list(members), len(members)) if random.random() < 0.9]
-        return _object({key: self.typed(members[key]) for key in kept}, random.choice(["", "\n\t "]))
+        gap = random.choice(["", "\n\t "])
+        return _object({key: self.typed(members[key]) for key in kept}, gap)
 
     def element(self) -> str:
         random = self.random
@@ -159,7 +166,8 @@ class _Crawl:
 
     def container(self, levels: int) -> str:
         members = {key: self.value(levels - 1) for key in self.some(KEYS, 5)}
-        return _object(members) if self.random.random() < 0.6 else f"[{', '.join(members.values())}]"
+        as_list = f"[{', '.join(members.values())}]"
+        return _object(members) if self.random.random() < 0.6 else as_list
 
 
 def _archive(random: Random) -> dict[str, list[dict]]:
@@ -169,16 +177,19 @@ def _archive(random: Random) -> dict[str, list[dict]]:
     busy = [*range(1, 31), 99]
     skewed = busy + [1] * 15
     moments = [*TIMES, None]
+    long_ago = [at("2020-01-01"), at("2025-04-01")] * 15
+    owners = [None, {}, {"login": "a", "type": "User"}, {"login": "A", "type": "Org"}]
+    labels = [{"name": "x"}, {}, [[[[[[1]]]]]]]
     amounts = [None, 0, 1, 1, 2, 5, 19, 100, 10**12]
 
     def repo(repo_id: int) -> dict:
         return {
             "repo_id": repo_id,
             "full_name": f"made-up/r{repo_id}",
-            **{name: pick(moments + [at("2020-01-01"), at("2025-04-01")] * 15) for name in ROOT_TIMES},
+            **{name: pick(moments + long_ago) for name in ROOT_TIMES},
             **{name: pick(amounts + [3] * 9) for name in ROOT_COUNTS},
             **{name: pick([True, False, False, None]) for name in ROOT_FLAGS},
-            "owner": pick([None, {}, {"login": "a", "type": "User"}, {"login": "A", "type": "Org"}]),
+            "owner": pick(owners),
             "license": pick([None, {"name": "Nameless"}, {"key": "open-1"}]),
         }
 
@@ -188,18 +199,19 @@ def _archive(random: Random) -> dict[str, list[dict]]:
             {
                 "action": pick(["opened", "opened", "closed", "closed", "reopened", "edited", 1]),
                 "number": number,
-                "issue": pick([{"number": number, "labels": [{"name": "x"}, {}, [[[[[[1]]]]]]]}, []]),
+                "issue": pick([{"number": number, "labels": labels}, []]),
                 "pull_request": {"merged": pick([True, True, False, "true", None])},
                 "head": pick(["abc", "abc", "123", 123, None]),
             }
         )
+        odd_payloads = [*BAD_BODIES, "7", payload + "}"]
         return {
             "event_id": str(event_id),
             "repo_id": pick(skewed),
             "type": pick(EVENT_TYPES),
             "actor_id": pick([1, 2, 3, 4, None]),
             "actor_login": pick(["someone", "someone", "helper[bot]", "[bot]x", None]),
-            "payload": payload if random.random() < 0.85 else pick([*BAD_BODIES, "7", payload + "}"]),
+            "payload": payload if random.random() < 0.85 else pick(odd_payloads),
             "created_at": pick(moments),
             "received_at": pick(TIMES),
         }

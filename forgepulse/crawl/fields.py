@@ -12,18 +12,53 @@ from forgepulse.sources.schemas import NESTED_KEYS
 
 # Root members to keep, in output order. A dotted entry is matched as a literal name here;
 # `select_nested_keys` is the one that looks inside objects.
-ALLOWED_KEYS = tuple(
-    """
-    fork html_url homepage created_at updated_at pushed_at
-    size stargazers_count forks_count subscribers_count open_issues_count network_count
-    has_issues has_projects has_downloads has_wiki has_pages has_discussions
-    archived disabled allow_forking has_pull_requests
-    owner.login owner.type license.key license.name license.spdx_id
-    organization.login organization.type
-    contributors_url commits_url issues_url issue_comment_url pulls_url releases_url
-    languages_url branches_url tags_url events_url issue_events_url comments_url
-    labels_url milestones_url deployments_url stargazers_url subscribers_url
-    """.split()
+ALLOWED_KEYS = (
+    "fork",
+    "html_url",
+    "homepage",
+    "created_at",
+    "updated_at",
+    "pushed_at",
+    "size",
+    "stargazers_count",
+    "forks_count",
+    "subscribers_count",
+    "open_issues_count",
+    "network_count",
+    "has_issues",
+    "has_projects",
+    "has_downloads",
+    "has_wiki",
+    "has_pages",
+    "has_discussions",
+    "archived",
+    "disabled",
+    "allow_forking",
+    "has_pull_requests",
+    "owner.login",
+    "owner.type",
+    "license.key",
+    "license.name",
+    "license.spdx_id",
+    "organization.login",
+    "organization.type",
+    "contributors_url",
+    "commits_url",
+    "issues_url",
+    "issue_comment_url",
+    "pulls_url",
+    "releases_url",
+    "languages_url",
+    "branches_url",
+    "tags_url",
+    "events_url",
+    "issue_events_url",
+    "comments_url",
+    "labels_url",
+    "milestones_url",
+    "deployments_url",
+    "stargazers_url",
+    "subscribers_url",
 )
 
 

@@ -13,13 +13,22 @@ from forgepulse.settings import AUDIENCE_ENDPOINTS, FEATURE_ENDPOINTS
 from forgepulse.sources.schemas import ROOT_COUNTS, ROOT_FLAGS, ROOT_TIMES
 
 # Whole paths that say nothing about health: web links, URL templates and identifiers.
-PRUNED_PATHS = tuple(
-    """
-    html_url homepage
-    commits_url issues_url issue_comment_url pulls_url releases_url branches_url
-    issue_events_url comments_url labels_url milestones_url
-    id node_id gravatar_id
-    """.split()
+PRUNED_PATHS = (
+    "html_url",
+    "homepage",
+    "commits_url",
+    "issues_url",
+    "issue_comment_url",
+    "pulls_url",
+    "releases_url",
+    "branches_url",
+    "issue_events_url",
+    "comments_url",
+    "labels_url",
+    "milestones_url",
+    "id",
+    "node_id",
+    "gravatar_id",
 )
 
 # Keys that the retention policy labels as identifiers.

@@ -17,6 +17,7 @@ from forgepulse.crawl.responses import fetch, judge, only_needed, repo_documents
 from forgepulse.functions import json_nodes, links
 from forgepulse.functions.columns import let, named
 from forgepulse.operators.lookup import salted_lookup
+from forgepulse.operators.ranks import number_rows_by_range
 from forgepulse.runtime import evaluate_once, materialize, measure
 
 # Path segments that the walk adds after a link: its content, and its two possible markers.
@@ -27,6 +28,9 @@ FAILURE_MARKER = "__api_error__"
 # The root is visited one level above its members, which have depth 0.
 ROOT_DEPTH = -1
 
+# A repository whose documents add up to more than this is not sorted by a single task.
+MAX_BYTES_PER_TASK = 32 * 1024**2
+
 PATH_ROWS = {
     "repo_id": "bigint",
     "row_index": "bigint",
@@ -64,15 +68,48 @@ def visit(names: DataFrame, responses: DataFrame, api_prefix: str, max_depth: in
         tried = _follow_nested_links(tried, responses, api_prefix, max_depth)
     followed = fetch(tried, responses).withColumn("cell", json_nodes.to_cell("body")).drop("body")
     starts = roots.select("*", *named(ord=_no_steps(), path="''", depth=F.lit(ROOT_DEPTH)))
-    return followed.unionByName(starts.drop("links"), allowMissingColumns=True)
+    visits = followed.unionByName(starts.drop("links"), allowMissingColumns=True)
+    return visits.withColumn("num_bytes", F.octet_length(F.coalesce("cell", "url")))
 
 
 def path_rows(visits: DataFrame, api_prefix: str, max_depth: int) -> DataFrame:
     """The path table: each link is followed by its marker, then by what it fetched.
 
-    Rows are numbered per repository. How many one has depends on the size of its documents and on
-    `max_depth`, not on the size of the tables.
+    `visits` is read several times and should be materialized. One task numbers the rows of an
+    ordinary repository; the rare walk that is too large for that is numbered in ranges.
     """
+    sizes = visits.groupBy("repo_id").agg(*named(total="sum(num_bytes)"))
+    large = materialize(sizes.where(F.col("total") > MAX_BYTES_PER_TASK).select("repo_id"))
+    position = F.row_number().over(Window.partitionBy("repo_id").orderBy("ord")) - 1
+    ordinary = visits.join(large, "repo_id", "left_anti")
+    rows = _unnumbered_rows(ordinary, api_prefix, max_depth).withColumn("position", position)
+    if not large.isEmpty():
+        many = _unnumbered_rows(visits.join(large, "repo_id", "left_semi"), api_prefix, max_depth)
+        rows = rows.unionByName(number_rows_by_range(many, ["repo_id"], ["ord"]).drop("group_size"))
+    return rows.withColumn("row_index", F.col("position").cast("bigint")).select(*PATH_ROWS)
+
+
+def error_log(visits: DataFrame) -> DataFrame:
+    """One row per link that could not be followed. A failed root is no link and is not logged."""
+    failed = visits.where(f"depth > {ROOT_DEPTH} AND NOT ok")
+    renamed = failed.withColumnsRenamed({"outcome": "error_type", "reason": "error_message"})
+    return renamed.select(*ERROR_LOG)
+
+
+def roots_with_links(documents: DataFrame, api_prefix: str, max_depth: int = 1) -> DataFrame:
+    """`allowed_roots`, with the first occurrence of each URL above `max_depth` in `links`."""
+
+    def first_only(found: Column) -> Column:
+        def is_first(link: Column, index: Column) -> Column:
+            return (link.depth < max_depth) & (F.array_position(found.url, link.url) == index + 1)
+
+        return F.filter(found, is_first)
+
+    found = _links_in_cell(api_prefix, max(max_depth - 1, 0), base_path="")
+    return allowed_roots(documents).withColumn("links", let(found, first_only))
+
+
+def _unnumbered_rows(visits: DataFrame, api_prefix: str, max_depth: int) -> DataFrame:
     content = json_nodes.nodes(
         F.col("cell"),
         max_depth,
@@ -108,29 +145,7 @@ def path_rows(visits: DataFrame, api_prefix: str, max_depth: int) -> DataFrame:
             error_message="concat(outcome, ': ', reason)",
         ),
     )
-    row_index = F.row_number().over(Window.partitionBy("repo_id").orderBy("ord")).cast("bigint") - 1
-    rows = nodes.unionByName(markers, allowMissingColumns=True)
-    return rows.withColumn("row_index", row_index).select(*PATH_ROWS)
-
-
-def error_log(visits: DataFrame) -> DataFrame:
-    """One row per link that could not be followed. A failed root is no link and is not logged."""
-    failed = visits.where(f"depth > {ROOT_DEPTH} AND NOT ok")
-    renamed = failed.withColumnsRenamed({"outcome": "error_type", "reason": "error_message"})
-    return renamed.select(*ERROR_LOG)
-
-
-def roots_with_links(documents: DataFrame, api_prefix: str, max_depth: int = 1) -> DataFrame:
-    """`allowed_roots`, with the first occurrence of each URL above `max_depth` in `links`."""
-
-    def first_only(found: Column) -> Column:
-        def is_first(link: Column, index: Column) -> Column:
-            return (link.depth < max_depth) & (F.array_position(found.url, link.url) == index + 1)
-
-        return F.filter(found, is_first)
-
-    found = _links_in_cell(api_prefix, max(max_depth - 1, 0), base_path="")
-    return allowed_roots(documents).withColumn("links", let(found, first_only))
+    return nodes.unionByName(markers, allowMissingColumns=True)
 
 
 def _no_steps() -> Column:

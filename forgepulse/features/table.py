@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from typing import Self
 
 from pyspark.sql import DataFrame
 
@@ -14,6 +15,8 @@ from forgepulse.features.languages import language_features
 from forgepulse.features.root import root_features, subscribers_to_stars_ratio
 from forgepulse.features.tags import tag_features
 from forgepulse.functions.columns import named
+from forgepulse.settings import FEATURE_ENDPOINTS
+from forgepulse.sources.landing import Landing
 
 NUMERIC_TYPES = ("bigint", "int", "double")
 
@@ -30,6 +33,12 @@ class Archive:
     deployments: DataFrame
     failures: DataFrame
 
+    @classmethod
+    def read(cls, data: Landing) -> Self:
+        """The archive as it has landed."""
+        endpoints = {name: data.read(f"repo_{name}") for name in FEATURE_ENDPOINTS}
+        return cls(repos=data.read("repos"), failures=data.read("endpoint_failures"), **endpoints)
+
 
 def feature_table(archive: Archive, as_of: datetime) -> DataFrame:
     """Counts, ratios and entropies for each repository, with no links or account names.

@@ -23,11 +23,14 @@ PREVIEW_WIDTH = 120
 
 # Possessive quantifiers keep the regex engine from recursing on long strings.
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+# A string's text (group 1), or a number, boolean or null (group 2).
 _SCALAR = rf'"({_STRING_BODY})"|([-\w][-+.\w]*+)'
-_KEY = rf'("{_STRING_BODY}"\s*+:)'
-_STRING_TEXT = rf'{_KEY}|("){_STRING_BODY}(")'
-_DIGITS = rf'\G((?:"{_STRING_BODY}"|[^"\d]++)*+)\d++'
+# The same after rewriting, possibly cut short. The groups together spell the original.
 _REWRITTEN_SCALAR = rf'("):({_STRING_BODY}"?)|"([^":]++):?"?'
+# A whole key (group 1), or a string value of which only the quotes are captured.
+_STRING_TEXT = rf'("{_STRING_BODY}"\s*+:)|("){_STRING_BODY}(")'
+# The next digits outside a string, with everything since the last match as group 1.
+_DIGITS = rf'\G((?:"{_STRING_BODY}"|[^"\d]++)*+)\d++'
 
 
 class Trail(NamedTuple):

@@ -12,6 +12,7 @@ from pyspark.sql.window import WindowSpec
 
 from forgepulse.functions import times
 from forgepulse.functions.columns import named
+from forgepulse.runtime import materialize
 
 BANDS_PER_DOUBLING = 512
 
@@ -64,6 +65,17 @@ def number_rows(
     return counted.drop("_rows").withColumnsRenamed(names)
 
 
+def number_rows_by_range(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]
+) -> DataFrame:
+    """`number_rows` for an order with no natural bands: range partitions serve as bands.
+
+    Their bounds come from a sample, so the partitioned rows are saved before they are read twice.
+    """
+    ranged = rows.repartitionByRange(*keys, *order_by).withColumn("_range", F.spark_partition_id())
+    return number_rows(materialize(ranged), keys, F.col("_range"), order_by).drop("_range")
+
+
 def value_ranks(rows: DataFrame, keys: Sequence[str], value: str, weight: str = "1") -> DataFrame:
     """One row per group and distinct non-null value, with `n`, `n_before` and `n_total`.
 

@@ -22,17 +22,7 @@ def _for_known_repos(data: Landing, family: DataFrame) -> DataFrame:
 
 def repo_feature_table(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Build the feature table from the archive: one row per repository, all families."""
-    data = Landing(spark, data_dir)
-    archive = Archive(
-        repos=data.read("repos"),
-        contributors=data.read("repo_contributors"),
-        languages=data.read("repo_languages"),
-        tags=data.read("repo_tags"),
-        events=data.read("repo_events"),
-        deployments=data.read("repo_deployments"),
-        failures=data.read("endpoint_failures"),
-    )
-    return feature_table(archive, as_of)
+    return feature_table(Archive.read(Landing(spark, data_dir)), as_of)
 
 
 def crawl_feature_table(

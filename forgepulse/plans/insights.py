@@ -1,20 +1,24 @@
 """Jobs that report on the archive and on the feature table."""
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forgepulse.features.backfill import snapshots
+from forgepulse.features.table import Archive
 from forgepulse.insights import (
     activity,
     community,
     portfolio,
     releases,
+    reliability,
     screening,
     threads,
     validation,
 )
-from forgepulse.plans.features import repo_feature_table
-from forgepulse.settings import AS_OF
+from forgepulse.plans.features import BACKFILL_DATES, repo_feature_table
+from forgepulse.settings import AS_OF, PAGE_SIZE
 from forgepulse.sources.landing import Landing
 from forgepulse.sources.store import publish
 
@@ -53,6 +57,22 @@ def indicator_screening(spark: SparkSession, data_dir: str, as_of: datetime = AS
     return screening.indicator_screening(repo_feature_table(spark, data_dir, as_of))
 
 
+def first_page_bias(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, page_size: int = PAGE_SIZE
+) -> DataFrame:
+    """Measure how much each feature is distorted by a crawl that fetches only first pages."""
+    return reliability.first_page_bias(Archive.read(Landing(spark, data_dir)), as_of, page_size)
+
+
+def feature_stability(
+    spark: SparkSession, data_dir: str, dates: Sequence[date] = BACKFILL_DATES
+) -> DataFrame:
+    """Measure how much each event and deployment feature moves from month to month."""
+    data = Landing(spark, data_dir)
+    tables = [data.read(name) for name in ("repos", "repo_events", "repo_deployments")]
+    return reliability.feature_stability(snapshots(*tables, dates))
+
+
 def peer_percentiles(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Place each repository among those with the same main language."""
     languages = Landing(spark, data_dir).read("repo_languages")

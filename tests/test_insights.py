@@ -1,4 +1,4 @@
-"""Reports that plain SQL cannot state: graph results and estimates."""
+"""Reports that plain SQL cannot state: graph results, estimates and what-ifs."""
 
 from collections import defaultdict
 from itertools import pairwise
@@ -7,8 +7,9 @@ import numpy as np
 import pytest
 
 from forgepulse.plans import features, insights
+from forgepulse.sources.schemas import TABLES
 from tests.slow_graphs import components_by_merging, ranks_by_iteration
-from tests.support import assert_same_rows, load, rows_of
+from tests.support import assert_same_rows, at, land, load, rows_of, run_statement
 
 
 def people(data_dir):
@@ -66,3 +67,34 @@ def test_feature_quantiles_are_close_in_rank(spark, data_dir):
         assert row["num_values"] == len(values)
         target = len(values) * row["percent"] / 100
         assert np.abs(positions - target).min() <= 0.002 * len(values) + 1
+
+
+def test_first_page_bias_compares_with_an_archive_cut_by_hand(spark, tricky_dir, tmp_path):
+    never = at("1900-01-01")
+    listed_first = {
+        "repo_contributors": lambda row: row["contributions"] or 0,
+        "repo_tags": lambda row: -row["pos"],
+        "repo_events": lambda row: (row["created_at"] or never, row["event_id"]),
+        "repo_deployments": lambda row: (row["created_at"] or never, row["deployment_id"]),
+    }
+    for table in TABLES.keys() - listed_first.keys():
+        land(tmp_path, **{table: load(tricky_dir, table)})
+    for table, order in listed_first.items():
+        pages = defaultdict(list)
+        for row in sorted(load(tricky_dir, table), key=order, reverse=True):
+            pages[row["repo_id"]].append(row)
+        land(tmp_path, **{table: [row for page in pages.values() for row in page[:4]]})
+    whole, cut = (
+        run_statement("repo_feature_table", folder).to_pandas().set_index("repo_id").sort_index()
+        for folder in (tricky_dir, str(tmp_path))
+    )
+
+    rows = rows_of(insights.first_page_bias(spark, tricky_dir, page_size=4))
+    assert len(rows) == 64
+    for row in rows:
+        before, after = whole[row["feature"]].astype(float), cut[row["feature"]].astype(float)
+        change = (after - before).dropna()
+        assert (row["num_repos"], row["num_changed"]) == (len(change), (change.abs() > 1e-9).sum())
+        assert row["mean_after"] - row["mean_before"] == pytest.approx(change.mean())
+        assert row["mean_absolute_change"] == pytest.approx(change.abs().mean())
+        assert row["correlation"] == pytest.approx(before.corr(after))

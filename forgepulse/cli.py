@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forgepulse.functions.times import as_utc
 from forgepulse.plans import crawl, features, ingest, insights, models, streams, walks
-from forgepulse.runtime import session_builder
+from forgepulse.runtime import fallback_settings, local_settings, session_builder
 from forgepulse.sources.files import WRITE_OPTIONS
 from forgepulse.sources.store import publish
 
@@ -72,5 +72,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("forgepulse").setLevel(logging.INFO)
-    with session_builder(f"forgepulse {arguments.job}").getOrCreate() as spark:
+    spark = session_builder(f"forgepulse {arguments.job}").getOrCreate()
+    with spark, fallback_settings(spark, local_settings(spark)):
         run(spark, arguments)

@@ -7,12 +7,13 @@ gives one row per attempt. `path_rows` and `error_log` then turn those visits in
 Sorting by it gives depth-first order.
 """
 
-from functools import reduce
+from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forgepulse.crawl.fields import allowed_roots
+from forgepulse.crawl.fields import ALLOWED_KEYS, allowed_roots
 from forgepulse.crawl.responses import fetch, judge, only_needed, repo_documents
 from forgepulse.functions import json_nodes, links
 from forgepulse.functions.columns import let, named
@@ -53,16 +54,23 @@ ERROR_LOG = {
 }
 
 
-def visit(names: DataFrame, responses: DataFrame, api_prefix: str, max_depth: int) -> DataFrame:
+def visit(
+    names: DataFrame,
+    responses: DataFrame,
+    api_prefix: str,
+    max_depth: int,
+    keys: Sequence[str] = ALLOWED_KEYS,
+) -> DataFrame:
     """One row per root, and per link that a depth-first walk to `max_depth` would try.
 
-    A repository tries a URL once, where it first meets it above `max_depth`. Rows hold the link's
-    ord, path and depth, the outcome of the fetch, and the document as a `cell`.
+    The walk starts from the root's members among `keys`. A repository tries a URL once, where it
+    first meets it above `max_depth`. Rows hold the link's ord, path and depth, the outcome of the
+    fetch, and the document as a `cell`.
     """
     if max_depth < 0:
         raise ValueError("max_depth must not be negative")
     documents = repo_documents(names, responses, api_prefix)
-    roots = materialize(roots_with_links(documents, api_prefix, max_depth))
+    roots = materialize(roots_with_links(documents, api_prefix, max_depth, keys))
     tried = roots.select("repo_id", F.inline("links"))
     if max_depth > 1:
         tried = _follow_nested_links(tried, responses, api_prefix, max_depth)
@@ -79,13 +87,16 @@ def path_rows(visits: DataFrame, api_prefix: str, max_depth: int) -> DataFrame:
     ordinary repository; the rare walk that is too large for that is numbered in ranges.
     """
     sizes = visits.groupBy("repo_id").agg(*named(total="sum(num_bytes)"))
-    large = materialize(sizes.where(F.col("total") > MAX_BYTES_PER_TASK).select("repo_id"))
+    large = sizes.where(F.col("total") > MAX_BYTES_PER_TASK).select("repo_id")
     position = F.row_number().over(Window.partitionBy("repo_id").orderBy("ord")) - 1
-    ordinary = visits.join(large, "repo_id", "left_anti")
-    rows = _unnumbered_rows(ordinary, api_prefix, max_depth).withColumn("position", position)
-    if not large.isEmpty():
-        many = _unnumbered_rows(visits.join(large, "repo_id", "left_semi"), api_prefix, max_depth)
-        rows = rows.unionByName(number_rows_by_range(many, ["repo_id"], ["ord"]).drop("group_size"))
+    rows_of = partial(_unnumbered_rows, api_prefix=api_prefix, max_depth=max_depth)
+    if large.isEmpty():
+        rows = rows_of(visits).withColumn("position", position)
+    else:
+        large = materialize(large)
+        few, many = (rows_of(visits.join(large, "repo_id", how)) for how in ("anti", "semi"))
+        ranged = number_rows_by_range(many, ["repo_id"], ["ord"]).drop("group_size")
+        rows = few.withColumn("position", position).unionByName(ranged)
     return rows.withColumn("row_index", F.col("position").cast("bigint")).select(*PATH_ROWS)
 
 
@@ -96,7 +107,9 @@ def error_log(visits: DataFrame) -> DataFrame:
     return renamed.select(*ERROR_LOG)
 
 
-def roots_with_links(documents: DataFrame, api_prefix: str, max_depth: int = 1) -> DataFrame:
+def roots_with_links(
+    documents: DataFrame, api_prefix: str, max_depth: int = 1, keys: Sequence[str] = ALLOWED_KEYS
+) -> DataFrame:
     """`allowed_roots`, with the first occurrence of each URL above `max_depth` in `links`."""
 
     def first_only(found: Column) -> Column:
@@ -106,7 +119,7 @@ def roots_with_links(documents: DataFrame, api_prefix: str, max_depth: int = 1)
         return F.filter(found, is_first)
 
     found = _links_in_cell(api_prefix, max(max_depth - 1, 0), base_path="")
-    return allowed_roots(documents).withColumn("links", let(found, first_only))
+    return allowed_roots(documents, keys).withColumn("links", let(found, first_only))
 
 
 def _unnumbered_rows(visits: DataFrame, api_prefix: str, max_depth: int) -> DataFrame:

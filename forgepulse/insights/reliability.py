@@ -60,7 +60,7 @@ def _values(names: Sequence[str]) -> Column:
 
 def _compare(pairs: DataFrame, names: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """Compare the arrays `before` and `after` by feature, over the rows that have both values."""
-    varies = f"least(max(before) - min(before), max(after) - min(after)) > {TOLERANCE}"
+    varies = "min(before) < max(before) AND min(after) < max(after)"
     correlation = "covar_pop(before, after) / (stddev_pop(before) * stddev_pop(after))"
     return (
         pairs.withColumn("feature", F.lit(list(names)))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forgepulse.functions.columns import named
 from forgepulse.operators.lookup import salted_lookup
-from forgepulse.runtime import cached, materialize, measure
+from forgepulse.runtime import cached, fallback_settings, local_settings, materialize, measure
 
 # A vertex with more edges than this has them spread over several tasks.
 EDGES_PER_SLICE = 10_000
@@ -89,6 +89,7 @@ def bipartite_rank(edges: DataFrame, iterations: int, damping: float) -> DataFra
     scores = a_side.select(*named(vertex="a", slices="a_slices", score=F.lit(even_share)))
     damped = (1 - damping) * even_share + damping * F.col("score")
     with (
+        fallback_settings(edges.sparkSession, local_settings(edges.sparkSession)),
         cached(_transitions(weighted, "a", "b", extent.a_hubs)) as outward,
         cached(_transitions(weighted, "b", "a", extent.b_hubs)) as homeward,
     ):

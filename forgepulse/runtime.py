@@ -1,7 +1,7 @@
 """Session set-up, shared scratch space and control over when Spark evaluates things."""
 
 import tempfile
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -33,6 +33,34 @@ def session_builder(app_name: str = "forgepulse") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in one process rather than on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def local_settings(spark: SparkSession) -> dict[str, str]:
+    """One shuffle partition per core for a local session, and nothing for a cluster.
+
+    Spark's 200 are mostly overhead on one machine wherever it cannot merge small partitions:
+    in cached tables and in the state of streams.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return {"spark.sql.shuffle.partitions": str(cores)} if is_local(spark) else {}
+
+
+@contextmanager
+def fallback_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, apply those of `settings` that the session has not chosen."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path in the folder that `spark.checkpoint.dir` names.
 
@@ -41,7 +69,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="forgepulse-"))
         shared = context.getCheckpointDir()

@@ -2,19 +2,22 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from forgepulse.runtime import cached
+from forgepulse.runtime import cached, fallback_settings, local_settings
 from forgepulse.sources.store import Store, Table
 
 # Reads merge all upserts since the last compaction, so their number is kept below this.
 MAX_UPSERTS = 32
 
-_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# A stream copies the session's settings as it starts, so feeds must take turns at that.
+_STARTING = Lock()
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -34,6 +37,7 @@ class Feed:
         """Poll for input at an interval such as "1 minute"; without one, stop when it runs out.
 
         State grows with the number of keys, so it goes to RocksDB unless the session has chosen.
+        The session's number of shuffle partitions is fixed for the feed at its first start.
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
@@ -42,14 +46,10 @@ class Feed:
             .foreachBatch(self._save)
             .trigger(**trigger)
         )
-        conf = self.rows.sparkSession.conf
-        if conf.get(_STATE_PROVIDER, None):
-            return writer.start()
-        conf.set(_STATE_PROVIDER, _ROCKSDB)
-        try:
+        spark = self.rows.sparkSession
+        settings = {"spark.sql.streaming.stateStore.providerClass": _ROCKSDB}
+        with _STARTING, fallback_settings(spark, settings | local_settings(spark)):
             return writer.start()
-        finally:
-            conf.unset(_STATE_PROVIDER)
 
     def drain(self) -> Store:
         """Process everything that has landed so far, and return the store."""

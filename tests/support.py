@@ -33,18 +33,6 @@ def at(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Apply session settings that are otherwise at their defaults, for the length of a block."""
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in values:
-            spark.conf.unset(key)
-
-
 def arrow_table(table: str, rows: Sequence[Mapping]) -> pa.Table:
     """Rows under a table's declared schema; columns that a row leaves out are null."""
 

@@ -97,4 +97,7 @@ def test_first_page_bias_compares_with_an_archive_cut_by_hand(spark, tricky_dir,
         assert (row["num_repos"], row["num_changed"]) == (len(change), (change.abs() > 1e-9).sum())
         assert row["mean_after"] - row["mean_before"] == pytest.approx(change.mean())
         assert row["mean_absolute_change"] == pytest.approx(change.abs().mean())
-        assert row["correlation"] == pytest.approx(before.corr(after))
+        if before.nunique() > 1 and after.nunique() > 1:
+            assert row["correlation"] == pytest.approx(before.corr(after))
+        else:
+            assert row["correlation"] is None

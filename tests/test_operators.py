@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from forgepulse.operators import graph, ranks, similarity
 from forgepulse.operators.lookup import salted_lookup
+from forgepulse.runtime import fallback_settings
 from tests.slow_graphs import components_by_merging, ranks_by_iteration
-from tests.support import assert_same_rows, at, settings
+from tests.support import assert_same_rows, at
 
 EXTREMES = [-1e300, -2.5, -5e-324, 0.0, 5e-324, 1.0, 1.0001, 1.0002, 1.5, 2.0, 1e300]
 
@@ -21,7 +22,7 @@ EXTREMES = [-1e300, -2.5, -5e-324, 0.0, 5e-324, 1.0, 1.0001, 1.0002, 1.5, 2.0, 1
 def test_lookup_spreads_a_hot_key_over_all_partitions(spark):
     requests = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, id, 1) AS key")
     table = spark.range(20_000).selectExpr("id AS key", "-id AS found")
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with fallback_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         joined = salted_lookup(requests, table, ["key"], spread_by=["id"])
         sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < 1.5 * min(sizes)

@@ -4,8 +4,8 @@ import pytest
 
 from forgepulse.cli import jobs
 from forgepulse.crawl.flatten import flatten_responses
+from forgepulse.runtime import fallback_settings
 from forgepulse.sources.landing import Landing
-from tests.support import settings
 
 
 @pytest.fixture
@@ -16,7 +16,7 @@ def plan_of(spark, capsys):
         result.explain("formatted")
         return capsys.readouterr().out
 
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with fallback_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield explain
 
 

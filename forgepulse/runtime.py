@@ -20,6 +20,8 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # JSON compresses so well that the usual 1 MB of shuffle data is seconds of parsing.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # A body can be tens of kilobytes, so the usual 4,096 rows per batch take too much memory.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
     "spark.sql.inMemoryColumnarStorage.batchSize": "1024",

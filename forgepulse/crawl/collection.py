@@ -13,6 +13,7 @@ from forgepulse.functions.links import root_url
 from forgepulse.operators.lookup import salted_lookup
 from forgepulse.runtime import cached, materialize, measure
 from forgepulse.settings import API_PREFIX
+from forgepulse.sources import files
 from forgepulse.sources.schemas import ddl
 from forgepulse.sources.store import Store, Table
 
@@ -41,7 +42,8 @@ class Collection:
     """The CSV outputs of a walk under one folder.
 
     A repository is replaced in all of them at once, so a stop never leaves one half saved.
-    Open a folder with the same `exports` each time.
+    Outputs that the folder already has are kept current along with `exports`; a new one can be
+    added only by `export`, which starts afresh.
     """
 
     def __init__(
@@ -56,7 +58,8 @@ class Collection:
         self.max_depth = max_depth
         tables = {
             name: Table(ddl(EXPORTS[name]), ["repo_id"], keys_from="visits", file_format="csv")
-            for name in exports
+            for name in EXPORTS
+            if name in exports or (folder and files.exists(spark, f"{folder}/{name}"))
         }
         self.store = Store(spark, folder, visits=Table(ddl(VISITS), ["repo_id"]), **tables)
 

@@ -31,6 +31,9 @@ def test_a_stopped_collection_resumes_without_redoing_saved_work(spark, tricky_d
     assert_same_rows(saved.errors(), slow.walk_error_log())
     assert spark.read.csv(saved.store.paths("pruned"), header=True).columns[0] == "row_index"
 
+    walks.walk_refresh(spark, tricky_dir, folder)
+    assert_same_rows(comparable(saved.pruned()), slow.refreshed.pruned_path_export())
+
 
 def test_a_refresh_replaces_only_touched_repositories_and_only_whole(spark, tricky_dir, tmp_path):
     crawl = {name: load(tricky_dir, name) for name in ("repo_names", "api_responses")}

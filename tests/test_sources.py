@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from forgepulse.plans import crawl, ingest, insights
 from forgepulse.runtime import scratch_path
 from forgepulse.sources.landing import Landing, SchemaMismatch
+from forgepulse.sources.schemas import TABLES
 from forgepulse.sources.store import Store, Table, publish
 from tests.slow_crawl import SlowCrawl
-from tests.support import assert_same_rows, load, rows_of
+from tests.support import assert_same_rows, land, load, rows_of
 
 PAIRS = "key int, value string"
 
@@ -97,6 +98,22 @@ def test_ingestion_saves_failed_repositories_and_whole_payloads(spark, tricky_di
     assert {row["payload"] for row in opened} == {'{"action":"opened"}'}
 
 
+def test_validation_quarantines_whole_rows_with_table_and_reason(spark, tmp_path):
+    stray = {"repo_id": 2, "login": "made-up"}
+    tables = dict.fromkeys(TABLES, ()) | {
+        "repos": [{"repo_id": 1}],
+        "repo_contributors": [stray] * 3,
+        "repo_tags": [{"repo_id": 1, "pos": 0}, {"repo_id": 1, "pos": 1, "name": ""}],
+    }
+    insights.archive_validation(spark, land(tmp_path, **tables), f"{tmp_path}/out")
+    saved = spark.read.parquet(f"{tmp_path}/out/quarantine").orderBy("reason").collect()
+    assert [(r.table_name, r.reason, json.loads(r.record), r.num_rows) for r in saved] == [
+        ("repo_tags", "incomplete", {"repo_id": 1, "pos": 0}, 1),
+        ("repo_contributors", "orphan", stray, 1),
+        ("repo_contributors", "repeated", stray, 2),
+    ]
+
+
 def test_validation_names_missing_and_mistyped_columns(spark, tmp_path):
     wrong = spark.range(1).selectExpr("id AS repo_id", "'7' AS contributions")
     wrong.write.parquet(f"{tmp_path}/repo_contributors.parquet")

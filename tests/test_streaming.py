@@ -1,5 +1,6 @@
 """Feeds give the same result however their input is ordered, cut into batches or interrupted."""
 
+import os
 from random import Random
 
 import pytest
@@ -11,6 +12,7 @@ from forgepulse.streaming import activity, feed, fetches
 from tests.slow_crawl import SlowCrawl, outcome
 from tests.support import (
     assert_same_rows,
+    at,
     land,
     load,
     only_row,
@@ -60,6 +62,17 @@ def test_a_running_feed_follows_new_files_and_compacts(spark, tmp_path, monkeypa
     assert len(features.store.commits()) <= 2
 
 
+def test_a_file_that_lands_with_an_old_date_is_still_ingested(spark, tmp_path):
+    event = {"repo_id": 1, "type": "PushEvent", "payload": "{}", "created_at": at("2026-01-01")}
+    data_dir = land(tmp_path, repo_events=[{"event_id": "1", **event}])
+    jobs()["stream_event_ingest"](spark, data_dir, f"{tmp_path}/out")
+
+    land(tmp_path, repo_events=[{"event_id": "2", **event}])
+    os.utime(tmp_path / "repo_events.parquet/part-1.parquet", (10**9, 10**9))
+    assert jobs()["stream_event_ingest"](spark, data_dir, f"{tmp_path}/out").count() == 2
+    assert {day.name for day in tmp_path.glob("out/events/*/*/")} == {"event_date=2026-01-01"}
+
+
 def test_each_failed_fetch_is_logged_once(spark, tricky_dir):
     stream = Landing(spark, tricky_dir).stream("api_refetches")
     errors = fetches.flatten_responses(stream, 1, None).drain().read("errors")

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.features.defaults import attach
@@ -30,17 +30,16 @@ def snapshots(
     A snapshot sees the rows received before its midnight, whenever they happened. Each table is
     scanned once: rows are counted first, and only the counts are copied to their snapshots.
     """
-    calendar = F.lit(sorted(set(dates)))
-
-    def dates_after(timestamp: str) -> Column:
-        moment = F.col(timestamp)
-        return F.filter(calendar, lambda day: moment.isNull() | (moment < times.utc_midnight(day)))
+    if not dates:
+        raise ValueError("at least one date is needed")
+    dates = sorted(set(dates))
+    calendar = F.lit(dates)
 
     # Snapshots that see a row are the last few, so their number says which they are.
-    num_seeing = sum((F.col("received_at") < times.instant(day)).cast("int") for day in set(dates))
+    num_seeing = sum((F.col("received_at") < times.instant(day)).cast("int") for day in dates)
 
     def received(rows: DataFrame) -> DataFrame:
-        in_time = rows.where(F.col("received_at") < times.instant(max(dates)))
+        in_time = rows.where(F.col("received_at") < times.instant(dates[-1]))
         return in_time.withColumn("num_seeing", num_seeing)
 
     def to_snapshots(counts: DataFrame) -> DataFrame:
@@ -50,9 +49,10 @@ def snapshots(
     period = ("repo_id", "num_seeing")
     by_type = add_type_counts(to_snapshots(type_counts(received(events), period)), KEYS)
     by_ref = add_ref_counts(to_snapshots(ref_counts(received(deployments), period)), KEYS)
-    existing = repos.select("repo_id", F.explode(dates_after("created_at")).alias("as_of"))
+    born = F.col("created_at")
+    lifetime = F.filter(calendar, lambda day: born.isNull() | (born < times.utc_midnight(day)))
     return attach(
-        existing,
+        repos.select("repo_id", F.explode(lifetime).alias("as_of")),
         features_from_type_counts(by_type, KEYS),
         features_from_ref_counts(by_ref, times.utc_midnight("as_of"), KEYS),
         keys=KEYS,

@@ -4,7 +4,7 @@ Yardsticks are absolute rather than ranks, so a repository's score does not move
 were added to the table.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -103,15 +103,13 @@ def health_score(features: DataFrame, pillars: Mapping[str, Pillar] = PILLARS) -
         for name in pillars
     }
 
-    def weighted(template: str) -> str:
-        return " + ".join(
-            f"{pillar.weight} * {template.format(name=name, count=len(pillar.signals))}"
-            for name, pillar in pillars.items()
-        )
+    def weighted_sum(term: Callable[[str], str]) -> str:
+        return " + ".join(f"{pillar.weight} * {term(name)}" for name, pillar in pillars.items())
 
-    coverage = f"({weighted('size({name}) / {count}')}) / ({weighted('1')})"
-    points = weighted("coalesce({name}_score, 0)")
-    known_weight = weighted("int({name}_score IS NOT NULL)")
+    known_signals = weighted_sum(lambda name: f"size({name}) / {len(pillars[name].signals)}")
+    coverage = f"({known_signals}) / {sum(pillar.weight for pillar in pillars.values())}"
+    points = weighted_sum(lambda name: f"coalesce({name}_score, 0)")
+    known_weight = weighted_sum(lambda name: f"int({name}_score IS NOT NULL)")
     overall = f"try_divide({points}, {known_weight}) * if(closed, {CLOSED_FACTOR}D, 1)"
     grades = " ".join(f"WHEN health_score >= {low} THEN '{grade}'" for grade, low in GRADES.items())
     return (

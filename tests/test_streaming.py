@@ -7,6 +7,7 @@ import pytest
 
 from forgepulse.cli import jobs
 from forgepulse.plans import sql
+from forgepulse.sources.files import WRITE_OPTIONS
 from forgepulse.sources.landing import Landing
 from forgepulse.streaming import activity, feed, fetches
 from tests.slow_crawl import SlowCrawl, outcome
@@ -73,6 +74,13 @@ def test_a_file_that_lands_with_an_old_date_is_still_ingested(spark, tmp_path):
     assert {day.name for day in tmp_path.glob("out/events/*/*/")} == {"event_date=2026-01-01"}
 
 
+def test_json_lines_stream_like_parquet(spark, tricky_dir, tmp_path):
+    refetches = Landing(spark, tricky_dir).read("api_refetches")
+    refetches.write.json(f"{tmp_path}/api_refetches.jsonl", **WRITE_OPTIONS["json"])
+    result = jobs()["stream_fetch_failures"](spark, str(tmp_path))
+    assert_same_rows(result, SlowCrawl(tricky_dir).stream_fetch_failures())
+
+
 def test_each_failed_fetch_is_logged_once(spark, tricky_dir):
     stream = Landing(spark, tricky_dir).stream("api_refetches")
     errors = fetches.flatten_responses(stream, 1, None).drain().read("errors")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.functions.columns import named
-from forgepulse.operators.lookup import salted_lookup
+from forgepulse.operators.lookup import balanced_join, salted_lookup
 from forgepulse.runtime import cached, fallback_settings, local_settings, materialize, measure
 
 # A vertex with more edges than this has them spread over several tasks.
@@ -36,10 +36,10 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every vertex merges into the
     neighbour with the lowest hash, itself included. The graph shrinks by a constant factor each
-    time, so even one long chain takes a logarithmic number of steps. Labels are arbitrary members.
+    time, so even one long chain takes a logarithmic number of steps. Every other step goes by the
+    vertices' own order, in which a star around the smallest one collapses at once.
 
-    A hub is a hot key only in one-to-many joins whose result is shuffled anew, which adaptive
-    execution splits.
+    Labels are arbitrary members. Hubs and the labels of giant components are salted in the joins.
     """
     merges = []
     while True:
@@ -47,10 +47,11 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         edges = materialize(undirected.distinct())
         if edges.isEmpty():
             break
+        rank = f"xxhash64({len(merges)}, choice)" if len(merges) % 2 else "choice"
         leaders = materialize(
             edges.selectExpr("stack(4, a, b, b, a, a, a, b, b) AS (vertex, choice)")
             .groupBy("vertex")
-            .agg(*named(leader=f"min_by(choice, xxhash64({len(merges)}, choice))"))
+            .agg(*named(leader=f"min_by(choice, {rank})"))
         )
         merges.append(leaders)
         edges = _relabel(_relabel(edges, "a", leaders), "b", leaders)
@@ -68,7 +69,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 
 def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     renames = leaders.selectExpr(f"vertex AS {column}", "leader AS _leader")
-    joined = rows.join(renames, column, "left")
+    joined = balanced_join(rows, renames, [column])
     return joined.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
 
 

@@ -2,11 +2,42 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NUM_SALTS = 1024
 
+# A key is given one slice for each so many of its rows.
+ROWS_PER_SLICE = 250
+
+# Only this many keys are sliced. Any other key has less than one in so many of all rows.
+MAX_HOT_KEYS = 50_000
+
+
+def balanced_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join `rows` to `table` (left or inner), spreading the frequent keys of `rows` over tasks.
+
+    Keys are counted first. The rows of a frequent key are salted by their other columns, and its
+    matches are copied once for each salt; all other keys are joined as they are. Null keys match
+    nothing. The keys of `rows` are read twice, so materialize them if they are costly.
+    """
+    key_hash = F.xxhash64(*keys)
+    counts = rows.groupBy(key_hash.alias("_hot")).count().where(f"count > {ROWS_PER_SLICE}")
+    most_slices = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = counts.orderBy(F.desc("count"), "_hot").limit(MAX_HOT_KEYS)
+    hot = hot.selectExpr("_hot", f"least(ceil(count / {ROWS_PER_SLICE}), {most_slices}) AS _slices")
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(F.broadcast(hot), key_hash == F.col("_hot"), "left")
+        return marked.withColumn("_salt", salt).drop("_hot", "_slices")
+
+    slices = F.coalesce("_slices", F.lit(1))
+    spread = salted(rows, F.pmod(F.xxhash64(*rows.columns), slices))
+    copies = salted(table, F.explode(F.sequence(F.lit(0), slices - 1)))
+    return spread.join(copies, [*keys, "_salt"], how).drop("_salt")
+
 
 def salted_lookup(
     requests: DataFrame,

@@ -29,6 +29,9 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Without this, shuffle files stay on disk until a garbage collection happens to find them.
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def session_builder(app_name: str = "forgepulse") -> SparkSession.Builder:
     """A builder with the recommended settings. Master and resources are left to the caller."""
@@ -86,7 +89,8 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "stage")
-    rows.write.partitionBy(*partition_by).parquet(path)
+    with fallback_settings(spark, RELEASE_SHUFFLES):
+        rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

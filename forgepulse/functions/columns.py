@@ -14,7 +14,13 @@ def named(**expressions: Column | str) -> list[Column]:
     ]
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)`, with `value` evaluated once per row however often `body` uses it."""
+def let(value: Column, body: Callable[[Column], Column] | str) -> Column:
+    """`body(value)`, with `value` evaluated once per row however often `body` uses it.
+
+    A string is a SQL lambda function.
+    """
     # A fold over nothing binds its start value. `transform` would also copy the result.
+    if isinstance(body, str):
+        keep = F.expr("(bound, _) -> bound")
+        return F.call_function("aggregate", F.array(), value, keep, F.expr(body))
     return F.aggregate(F.array(), value, lambda bound, _: bound, body)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.functions.columns import named
-from forgepulse.operators.lookup import balanced_join, salted_lookup
+from forgepulse.operators.lookup import may_be_among, salted_lookup
 from forgepulse.runtime import cached, fallback_settings, local_settings, materialize, measure
 
 # A vertex with more edges than this has them spread over several tasks.
@@ -17,18 +17,28 @@ STEPS_PER_PLAN = 5
 
 
 def hop_counts(starts: DataFrame, edges: DataFrame) -> DataFrame:
-    """The fewest `hops` from any start to each `vertex` that (source, target) edges reach."""
-    frontier = reached = materialize(starts.distinct().withColumn("hops", F.lit(0)))
-    with cached(edges.withColumnRenamed("source", "vertex").repartition("vertex")) as outgoing:
-        for hops in count(1):
-            ahead = outgoing.join(frontier, "vertex", "left_semi").selectExpr("target AS vertex")
-            unseen = ahead.distinct().join(reached, "vertex", "left_anti")
-            frontier = materialize(unseen.withColumn("hops", F.lit(hops)))
-            if frontier.isEmpty():
-                return reached
-            reached = reached.unionByName(frontier)
-            if hops % STEPS_PER_PLAN == 0:
-                reached = materialize(reached)
+    """The fewest `hops` from any start to each `vertex` that (source, target) edges reach.
+
+    The search runs only over edges whose target leads on, and sheds those that it has followed.
+    All other targets are attached in one step at the end.
+    """
+    sources = edges.selectExpr("source AS target").distinct()
+    candidates = edges.where(may_be_among(F.col("target"), sources))
+    remaining = salted_lookup(materialize(candidates), sources, ["target"], how="semi")
+    frontier = arrivals = starts.select(*named(source="vertex", hops="0"))
+    for hops in count(1):
+        marked = remaining.join(frontier.distinct(), "source", "left")
+        marked = materialize(marked.selectExpr("source", "target", "hops IS NOT NULL AS followed"))
+        frontier = marked.where("followed").select(*named(source="target", hops=str(hops)))
+        if frontier.isEmpty():
+            break
+        remaining = marked.where("NOT followed").drop("followed")
+        arrivals = arrivals.unionByName(frontier)
+        if hops % STEPS_PER_PLAN == 0:
+            arrivals = materialize(arrivals)
+    reached = materialize(arrivals.groupBy("source").agg(*named(hops="min(hops)")))
+    beyond = edges.join(reached, "source").select(*named(source="target", hops="hops + 1"))
+    return reached.unionByName(beyond).groupBy(*named(vertex="source")).agg(*named(hops="min(hops)"))
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
@@ -69,7 +79,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 
 def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     renames = leaders.selectExpr(f"vertex AS {column}", "leader AS _leader")
-    joined = balanced_join(rows, renames, [column])
+    joined = salted_lookup(rows, renames, [column])
     return joined.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
 
 

@@ -1,42 +1,22 @@
-"""A join that stays balanced when a few keys are asked for very often."""
+"""Joins that stay balanced when a few keys are asked for very often, and that move little."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-NUM_SALTS = 1024
+from forgepulse.functions.columns import named
 
-# A key is given one slice for each so many of its rows.
-ROWS_PER_SLICE = 250
+# A key gets one salt for each so many of its requests.
+REQUESTS_PER_SALT = 100
+MAX_SALTS = 4096
 
-# Only this many keys are sliced. Any other key has less than one in so many of all rows.
-MAX_HOT_KEYS = 50_000
+# Only this many keys are salted. Any other key has less than one in so many of all requests.
+MAX_HOT_KEYS = 256
 
-
-def balanced_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
-) -> DataFrame:
-    """Join `rows` to `table` (left or inner), spreading the frequent keys of `rows` over tasks.
-
-    Keys are counted first. The rows of a frequent key are salted by their other columns, and its
-    matches are copied once for each salt; all other keys are joined as they are. Null keys match
-    nothing. The keys of `rows` are read twice, so materialize them if they are costly.
-    """
-    key_hash = F.xxhash64(*keys)
-    counts = rows.groupBy(key_hash.alias("_hot")).count().where(f"count > {ROWS_PER_SLICE}")
-    most_slices = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = counts.orderBy(F.desc("count"), "_hot").limit(MAX_HOT_KEYS)
-    hot = hot.selectExpr("_hot", f"least(ceil(count / {ROWS_PER_SLICE}), {most_slices}) AS _slices")
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(F.broadcast(hot), key_hash == F.col("_hot"), "left")
-        return marked.withColumn("_salt", salt).drop("_hot", "_slices")
-
-    slices = F.coalesce("_slices", F.lit(1))
-    spread = salted(rows, F.pmod(F.xxhash64(*rows.columns), slices))
-    copies = salted(table, F.explode(F.sequence(F.lit(0), slices - 1)))
-    return spread.join(copies, [*keys, "_salt"], how).drop("_salt")
+# A filter is this many of Spark's bitmaps, a quarter of a megabyte in all.
+FILTER_BITMAPS = 64
+BITMAP_BITS = 32_768
 
 
 def salted_lookup(
@@ -44,24 +24,47 @@ def salted_lookup(
     table: DataFrame,
     keys: Sequence[str],
     *,
-    spread_by: Sequence[str],
+    spread_by: Sequence[str] = (),
     how: str = "left",
-    prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """Join `requests` to `table` (left or inner), spreading each key over many tasks.
+    """Join `requests` to `table` (left, inner, semi or anti), spreading hot keys over many tasks.
+
+    Keys are counted first. The requests for a frequent key are salted by `spread_by`, by default
+    all their columns, and its matches are copied once for each salt. All other rows are shuffled
+    once, as in a plain join. The keys of `requests` are read twice, so materialize costly ones.
+    """
+    key_hash = F.xxhash64(*keys)
+    counts = requests.groupBy(key_hash.alias("key")).count().where(f"count > {REQUESTS_PER_SALT}")
+    entry = f"struct(key, least(ceil(count / {REQUESTS_PER_SALT}), {MAX_SALTS}))"
+    hot = counts.orderBy(F.desc("count"), "key").limit(MAX_HOT_KEYS)
+    hot = hot.selectExpr(f"map_from_entries(collect_list({entry}))")
+    num_salts = F.coalesce(F.try_element_at(hot.scalar(), key_hash), F.lit(1))
+
+    salt = F.pmod(F.xxhash64(*(spread_by or requests.columns)), num_salts)
+    copies = table.withColumn("_salt", num_salts)
+    copies = copies.withColumn("_salt", F.expr("explode(sequence(0L, _salt - 1))"))
+    # The hint rules out a broadcast, for which Spark would go by compressed file sizes.
+    joined = requests.withColumn("_salt", salt).join(copies.hint("merge"), [*keys, "_salt"], how)
+    return joined.drop("_salt")
 
-    Requests are salted by `spread_by`, which should vary within a key. A row of `table` is copied
-    only to the salts that ask for it, so a key that is asked for once costs one copy. `prepare`
-    transforms the matches before they are copied: costly work happens once per key, and only for
-    keys that are wanted. It must keep the columns that it does not know.
 
-    Keys must not be null. `requests` is read twice, so materialize it if it is costly.
+def may_be_among(value: Column, rows: DataFrame) -> Column:
+    """A filter that passes every row whose `value` some row of `rows` has too, and few others.
+
+    It has a fixed size, so it can thin out a scan before a join however large `rows` is. Beyond a
+    million distinct values it lets most rows pass.
     """
-    salted = requests.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(NUM_SALTS)))
-    wanted = salted.groupBy(*keys).agg(F.collect_set("_salt").alias("_salt"))
-    # The hints rule out broadcasts, for which Spark would go by compressed file sizes.
-    matches = wanted.join(table.hint("merge"), list(keys), how)
-    if prepare:
-        matches = prepare(matches)
-    copies = matches.withColumn("_salt", F.explode("_salt"))
-    return salted.join(copies.hint("merge"), [*keys, "_salt"]).drop("_salt")
+    hashed = F.xxhash64(value)
+    bit = F.pmod(hashed, F.lit(BITMAP_BITS))
+    number = F.pmod(F.shiftright(hashed, 32), F.lit(FILTER_BITMAPS))
+    bitmaps = rows.groupBy(number.alias("number")).agg(*named(bits=F.bitmap_construct_agg(bit)))
+    bitmaps = bitmaps.selectExpr("map_from_entries(collect_list(struct(number, bits)))")
+    byte = F.substring(F.try_element_at(bitmaps.scalar(), number), F.shiftright(bit, 3) + 1, 1)
+    return F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), bit % 8) == 1
+
+
+def balanced_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """`salted_lookup` by all columns."""
+    return salted_lookup(rows, table, keys, how=how)

@@ -81,8 +81,10 @@ def _candidates(items: DataFrame, threshold: Fraction) -> DataFrame:
         "item", *named(large="set_id", large_size="size", large_rest="remaining")
     )
     blocks = as_smaller.groupBy("item").agg(*named(blocks=f"ceil(count(*) / {BLOCK_SIZE})"))
-    in_one = as_smaller.join(blocks, "item").selectExpr("*", _OWN_BLOCK.format("small"))
-    in_all = as_larger.join(blocks, "item").selectExpr("*", _EACH_BLOCK)
+    in_one, in_all = (
+        salted_lookup(side, blocks, ["item"], how="inner").selectExpr("*", block)
+        for side, block in ((as_smaller, _OWN_BLOCK.format("small")), (as_larger, _EACH_BLOCK))
+    )
     return (
         in_one.join(in_all.hint("merge"), ["item", "block"])
         .where("(small_size, small) < (large_size, large)")

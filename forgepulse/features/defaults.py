@@ -27,9 +27,15 @@ WITHOUT_ROWS = {
 def attach(rows: DataFrame, *families: DataFrame, keys: Sequence[str] = ("repo_id",)) -> DataFrame:
     """Give each of `rows` its features from each family.
 
-    Where a family has none, counts are 0, flags are off and every other feature is null.
+    Where a family has no row, counts are 0, flags are off and every other feature is null. A null
+    that the family itself gives, such as a total beyond a bigint, stays null.
     """
     for family in families:
-        rows = rows.join(family, list(keys), "left")
-    added = [name for family in families for name in family.columns]
-    return rows.fillna({name: WITHOUT_ROWS[name] for name in added if name in WITHOUT_ROWS})
+        defaults = {
+            name: F.expr(f"if(_has_row, {name}, {WITHOUT_ROWS[name]})")
+            for name in family.columns
+            if name in WITHOUT_ROWS
+        }
+        joined = rows.join(family.withColumn("_has_row", F.lit(True)), list(keys), "left")
+        rows = joined.withColumns(defaults).drop("_has_row")
+    return rows

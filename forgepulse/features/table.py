@@ -8,7 +8,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 
 from forgepulse.features.contributors import contributor_features
-from forgepulse.features.defaults import WITHOUT_ROWS
+from forgepulse.features.defaults import attach
 from forgepulse.features.deployments import deployment_features
 from forgepulse.features.events import event_features
 from forgepulse.features.languages import language_features
@@ -57,13 +57,12 @@ def feature_table(archive: Archive, as_of: datetime) -> DataFrame:
         *named(**{f"{name}_failed": f"bool_or(endpoint = '{name}')" for name in families})
     )
     root = root_features(archive.repos, as_of)
-    table = root.join(failed, "repo_id", "left")
-    features = {}
-    for endpoint, family in families.items():
-        table = table.join(family, "repo_id", "left")
-        for name in family.columns[1:]:
-            value = f"coalesce({name}, {WITHOUT_ROWS[name]})" if name in WITHOUT_ROWS else name
-            features[name] = f"if({endpoint}_failed, NULL, {value})"
+    table = attach(root.join(failed, "repo_id", "left"), *families.values())
+    features = {
+        name: f"if({endpoint}_failed, NULL, {name})"
+        for endpoint, family in families.items()
+        for name in family.columns[1:]
+    }
     return table.select(*root.columns, *named(**features), subscribers_to_stars_ratio())
 
 
@@ -77,3 +76,20 @@ def feature_values(table: DataFrame, names: Sequence[str], keep: Sequence[str] =
     """One row per repository and feature: the `keep` columns, `feature` and a double `value`."""
     pairs = ", ".join(f"struct('{name}' AS feature, double({name}) AS value)" for name in names)
     return table.selectExpr(*keep, f"inline(array({pairs}))")
+
+
+def changed_features(old: DataFrame, new: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+    """Each (repo_id, feature) that became or stopped being null, or moved by over `tolerance`.
+
+    Flags count as 0 and 1. A repository that one table lacks is all null there.
+    """
+    names = numeric_features(new)
+    values = "array(" + ", ".join(f"double({name})" for name in names) + ")"
+    labels = "array(" + ", ".join(f"'{name}'" for name in names) + ")"
+    return (
+        old.selectExpr("repo_id", f"{values} AS old_value")
+        .join(new.selectExpr("repo_id", f"{values} AS new_value"), "repo_id", "full")
+        .selectExpr("*", f"{labels} AS feature")
+        .selectExpr("repo_id", "inline(arrays_zip(feature, old_value, new_value))")
+        .where(f"isnull(old_value) <> isnull(new_value) OR abs(new_value - old_value) > {tolerance}")
+    )

@@ -91,8 +91,10 @@ CLOSED_FACTOR = 0.3
 def health_score(features: DataFrame, pillars: Mapping[str, Pillar] = PILLARS) -> DataFrame:
     """A score from 0 to 100 and a grade per repository, with the score of each pillar.
 
-    Unknown signals are left out rather than counted as bad. `coverage` is the weighted share of
-    signals that were known; with none at all, score and grade are null.
+    Points are given only for what is known, so a failed fetch can never raise a score. `coverage`
+    is the weighted share of signals that were known, and `best_case_score` gives full marks for
+    the others. A pillar's own score is the mean of its known signals. With none at all, scores
+    and grade are null.
     """
     signals = {
         name: "array_compact(array(" + ", ".join(f"double({s})" for s in pillar.signals) + "))"
@@ -106,15 +108,22 @@ def health_score(features: DataFrame, pillars: Mapping[str, Pillar] = PILLARS) -
     def weighted_sum(term: Callable[[str], str]) -> str:
         return " + ".join(f"{pillar.weight} * {term(name)}" for name, pillar in pillars.items())
 
-    known_signals = weighted_sum(lambda name: f"size({name}) / {len(pillars[name].signals)}")
-    coverage = f"({known_signals}) / {sum(pillar.weight for pillar in pillars.values())}"
-    points = weighted_sum(lambda name: f"coalesce({name}_score, 0)")
-    known_weight = weighted_sum(lambda name: f"int({name}_score IS NOT NULL)")
-    overall = f"try_divide({points}, {known_weight}) * if(closed, {CLOSED_FACTOR}D, 1)"
+    def known_share(name: str) -> str:
+        return f"size({name}) / {len(pillars[name].signals)}"
+
+    total_weight = sum(pillar.weight for pillar in pillars.values())
+    coverage = f"({weighted_sum(known_share)}) / {total_weight}"
+    points = weighted_sum(lambda name: f"coalesce({name}_score, 0) * {known_share(name)}")
+
+    def overall(unknown_marks: int) -> str:
+        score = f"({points}) / {total_weight} + {unknown_marks} * (1 - coverage)"
+        return f"if(coverage > 0, round(({score}) * if(closed, {CLOSED_FACTOR}D, 1), 2), NULL)"
+
     grades = " ".join(f"WHEN health_score >= {low} THEN '{grade}'" for grade, low in GRADES.items())
+    verdict = ["health_score", *named(grade=f"CASE {grades} END"), "coverage", "best_case_score"]
     return (
         features.select("repo_id", *named(closed="archived OR disabled", **signals))
-        .select("repo_id", "closed", *named(coverage=coverage, **scores))
-        .select("*", *named(health_score=f"round({overall}, 2)"))
-        .select("repo_id", "health_score", *named(grade=f"CASE {grades} END"), "coverage", *scores)
+        .select("*", *named(coverage=coverage, **scores))
+        .select("*", *named(health_score=overall(0), best_case_score=overall(100)))
+        .select("repo_id", *verdict, *scores)
     )

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from forgepulse.functions.times import as_utc
 from forgepulse.plans import crawl, features, ingest, insights, models, streams, walks
 from forgepulse.runtime import fallback_settings, local_settings, session_builder
+from forgepulse.sources.exports import publish
 from forgepulse.sources.files import WRITE_OPTIONS
-from forgepulse.sources.store import publish
 
 Job = Callable[..., DataFrame]
 
@@ -21,6 +21,7 @@ _OPTION_TYPES = {
     int: {"type": int},
     str: {"type": str},
     datetime: {"type": lambda text: as_utc(datetime.fromisoformat(text))},
+    Sequence[str]: {"type": str, "nargs": "*"},
     Sequence[date]: {"type": date.fromisoformat, "nargs": "+"},
 }
 
@@ -61,8 +62,8 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     values = {**vars(arguments), "spark": spark}
     result = job(**{name: values[name] for name in inspect.signature(job).parameters})
     if arguments.output_dir:
-        saved = publish(f"{arguments.output_dir}/result", arguments.result_format, rows=result)
-        print(*saved.paths("rows"))
+        publish(arguments.output_dir, arguments.result_format, result=result)
+        print(f"{arguments.output_dir}/result")
     else:
         result.show(truncate=40)
 

@@ -2,137 +2,202 @@
 
 import logging
 from collections.abc import Sequence
-from contextlib import nullcontext
+from dataclasses import dataclass
+from functools import cached_property
+from hashlib import sha256
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse.crawl import walk
-from forgepulse.crawl.retention import prune_paths
+from forgepulse.crawl.fields import ALLOWED_KEYS
+from forgepulse.crawl.merge import with_refetches
+from forgepulse.crawl.retention import PRUNED_PATHS, prune_paths
+from forgepulse.crawl.walk import Walk
+from forgepulse.functions.columns import named
 from forgepulse.functions.links import root_url
 from forgepulse.operators.lookup import salted_lookup
-from forgepulse.runtime import cached, materialize, measure
+from forgepulse.runtime import materialize, measure
 from forgepulse.settings import API_PREFIX
-from forgepulse.sources import files
+from forgepulse.sources.exports import Exports, publish
 from forgepulse.sources.schemas import ddl
 from forgepulse.sources.store import Store, Table
 
 log = logging.getLogger(__name__)
 
-EXPORTS = {
-    "rows": walk.PATH_ROWS,
-    "errors": walk.ERROR_LOG,
-    "pruned": {"row_index": "bigint", **walk.PATH_ROWS},
-}
+OUTPUTS = ("rows", "errors", "pruned")
 
 # Every URL that a repository tried, its root included. This tells a restart which repositories
-# are done, and a refresh which of them depend on a URL. Only roots have the two counts.
+# are done, and a refresh which of them depend on a URL and which `refetches` of it they have seen.
+# Only roots have the last three columns.
 VISITS = {
     "repo_id": "bigint",
     "url": "string",
+    "path": "string",
     "depth": "int",
     "outcome": "string",
-    "max_depth": "int",
+    "reason": "string",
+    "refetches": "bigint",
+    "settings": "string",
     "num_plain_fields": "bigint",
     "num_url_fields": "bigint",
 }
+PATH_ROWS = {"repo_id": "bigint", **walk.PATH_COLUMNS}
 
 
+@dataclass(frozen=True)
 class Collection:
-    """The CSV outputs of a walk under one folder.
+    """A walk of many repositories, saved under one folder.
 
-    A repository is replaced in all of them at once, so a stop never leaves one half saved.
-    Outputs that the folder already has are kept current along with `exports`; a new one can be
-    added only by `export`, which starts afresh.
+    The walk itself is kept in a store, where a repository is replaced all at once, so a stop never
+    leaves one half saved. Each run ends by exporting the `outputs` from it as CSV, along with any
+    other output that the folder already has.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str | None,
-        api_prefix: str = API_PREFIX,
-        max_depth: int = 1,
-        exports: Sequence[str] = tuple(EXPORTS),
-    ) -> None:
-        self.api_prefix = api_prefix
-        self.max_depth = max_depth
-        tables = {
-            name: Table(ddl(EXPORTS[name]), ["repo_id"], keys_from="visits", file_format="csv")
-            for name in EXPORTS
-            if name in exports or (folder and files.exists(spark, f"{folder}/{name}"))
-        }
-        self.store = Store(spark, folder, visits=Table(ddl(VISITS), ["repo_id"]), **tables)
+    spark: SparkSession
+    folder: str | None
+    api_prefix: str = API_PREFIX
+    max_depth: int = 1
+    outputs: Sequence[str] = OUTPUTS
+    allowed_keys: Sequence[str] = ALLOWED_KEYS
+    pruned_paths: Sequence[str] = PRUNED_PATHS
+
+    @cached_property
+    def exports(self) -> Exports:
+        """The CSV tables."""
+        return Exports(self.spark, self.folder)
+
+    @cached_property
+    def store(self) -> Store:
+        """The saved walk."""
+        rows = Table(ddl(PATH_ROWS), ["repo_id"], keys_from="visits")
+        visits = Table(ddl(VISITS), ["repo_id"])
+        return Store(self.spark, self.exports.folder, visits=visits, rows=rows)
 
     def export(self, names: DataFrame, responses: DataFrame) -> None:
         """Walk the listed repositories, and replace everything saved before."""
-        self._save(materialize(self._visit(names, responses)), replace=True)
+        self.store.replace(**self._tables(*self._walk(names, responses)))
+        self._publish()
 
     def collect(self, names: DataFrame, responses: DataFrame, num_batches: int) -> None:
         """Walk the listed repositories that are not saved yet, saving batch by batch.
 
-        Responses are looked up once for all batches, so more batches do not mean more scans.
-        A repository saved under another name, API prefix or depth is walked again.
+        Responses are looked up once for all batches and kept in the folder, so neither more
+        batches nor a restart mean more scans. A repository that was saved under another name or
+        other settings is walked again.
         """
         if num_batches < 1:
             raise ValueError("num_batches must be at least 1")
-        done = self._roots().where(F.col("max_depth") == self.max_depth)
-        listed = names.withColumn("url", root_url("full_name", self.api_prefix))
-        batch = F.pmod(F.xxhash64("repo_id"), F.lit(num_batches))
-        pending = materialize(listed.join(done, ["repo_id", "url"], "left_anti"))
-        batches = sorted(measure(pending, numbers=F.collect_set(batch)).numbers)
-        if not batches:
-            return
-        visits = materialize(self._visit(pending, responses).withColumn("batch", batch), ["batch"])
-        for count, number in enumerate(batches, start=1):
-            self._save(visits.where(F.col("batch") == number))
-            log.info("saved batch %d of %d", count, len(batches))
-
-    def refresh(self, names: DataFrame, responses: DataFrame, refetched: DataFrame) -> None:
-        """Walk again only the repositories that tried a `url` of `refetched`."""
-        tried = self.store.read("visits").select("repo_id", "url")
-        urls = refetched.select("url").distinct()
-        touched = salted_lookup(tried, urls, ["url"], spread_by=["repo_id"], how="inner")
-        stale = materialize(names.join(touched, "repo_id", "left_semi"))
-        self._save(materialize(self._visit(stale, responses)))
+        pending = materialize(self._unsaved(names, self._roots()))
+        if not pending.isEmpty():
+            found = self._looked_up(pending, responses, num_batches)
+            waiting = found.read("visits").where(_is_root()).join(pending, "repo_id", "semi")
+            batches = sorted(measure(waiting, numbers="collect_set(batch)").numbers)
+            for count, number in enumerate(batches, start=1):
+                parts = {name: found.read(name).where(f"batch = {number}") for name in found.tables}
+                self.store.upsert(**self._tables(**parts))
+                log.info("saved batch %d of %d", count, len(batches))
+        self._publish(names)
+
+    def refresh(self, names: DataFrame, responses: DataFrame, refetches: DataFrame) -> None:
+        """Walk the repositories that are new, or tried a URL with refetches they have not seen."""
+        if not self._roots().where(F.col("settings") != self._settings).isEmpty():
+            raise ValueError(
+                f"{self.store.folder} was walked with another depth, API prefix or allow-list. "
+                "Refresh it with those, or export it anew."
+            )
+        fetches = refetches.select("url", "fetch_id").distinct().groupBy("url")
+        known = materialize(fetches.agg(*named(refetches="bit_xor(xxhash64(fetch_id))")))
+        tried = self.store.read("visits").selectExpr("repo_id", "url", "refetches AS seen")
+        touched = salted_lookup(tried, known, ["url"], how="inner").where("NOT seen <=> refetches")
+        stale = materialize(self._unsaved(names, self._roots().join(touched, "repo_id", "anti")))
+        if not stale.isEmpty():
+            visits, documents = self._walk(stale, with_refetches(responses, refetches))
+            visits = salted_lookup(visits.drop("refetches"), known, ["url"], spread_by=["repo_id"])
+            self.store.upsert(**self._tables(visits, documents))
+        self._publish(names)
 
     def is_empty(self) -> bool:
         """Whether nothing has been saved yet."""
         return not self.store.commits()
 
     def rows(self) -> DataFrame:
-        """The saved path table."""
-        return self.store.read("rows")
+        """The exported path table."""
+        return self.exports.read("rows")
 
     def errors(self) -> DataFrame:
-        """The saved log of links that could not be followed."""
-        return self.store.read("errors")
+        """The exported log of links that could not be followed."""
+        return self.exports.read("errors")
 
     def pruned(self) -> DataFrame:
-        """The saved path table after pruning; `row_index` has gaps where rows were removed."""
-        return self.store.read("pruned").select(*walk.PATH_ROWS)
+        """The exported path table after pruning; `row_index` has gaps where rows were removed."""
+        return self.exports.read("pruned").select(*PATH_ROWS)
 
     def report(self, names: DataFrame) -> DataFrame:
-        """Per listed repository, the outcome of its root and what the saved outputs hold."""
-        roots = self._roots().join(names, "repo_id", "left_semi")
+        """Per listed repository, the outcome of its root and what the exports hold."""
+        roots = self._roots().join(names, "repo_id", "semi")
         return summarize(roots, self.rows(), self.errors(), self.pruned())
 
-    def _roots(self) -> DataFrame:
-        return self.store.read("visits").where(F.col("depth") == walk.ROOT_DEPTH)
+    @property
+    def _settings(self) -> str:
+        chosen = (self.api_prefix, self.max_depth, list(self.allowed_keys))
+        return sha256(repr(chosen).encode()).hexdigest()[:16]
 
-    def _visit(self, names: DataFrame, responses: DataFrame) -> DataFrame:
-        return walk.visit(names, responses, self.api_prefix, self.max_depth)
+    def _roots(self) -> DataFrame:
+        return self.store.read("visits").where(_is_root())
 
-    def _save(self, visits: DataFrame, replace: bool = False) -> None:
-        write = self.store.replace if replace else self.store.upsert
-        rows = walk.path_rows(visits, self.api_prefix, self.max_depth)
+    def _unsaved(self, names: DataFrame, roots: DataFrame) -> DataFrame:
+        listed = names.withColumn("url", root_url("full_name", self.api_prefix))
+        done = roots.where(F.col("settings") == self._settings)
+        return listed.join(done, ["repo_id", "url"], "anti")
+
+    def _walk(self, names: DataFrame, responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+        walked = Walk.of_repositories(
+            names, responses, self.api_prefix, self.max_depth, self.allowed_keys
+        )
+        marks = named(settings=F.when(_is_root(), self._settings), refetches="bigint(NULL)")
+        return walked.visits.select("*", *marks), walked.documents()
+
+    def _looked_up(self, pending: DataFrame, responses: DataFrame, num_batches: int) -> Store:
+        """The visits and documents of `pending` by batch, from a stopped run if that has them all."""
+        folder = f"{self.store.folder}/_lookup"
+        found = Store.open(self.spark, folder)
+        if found is None or not self._unsaved(pending, found.read("visits")).isEmpty():
+            batch = F.pmod(F.xxhash64("repo_id"), F.lit(num_batches))
+            walked = [rows.withColumn("batch", batch) for rows in self._walk(pending, responses)]
+            frames = dict(zip(("visits", "documents"), walked, strict=True))
+            tables = {name: Table(rows.schema, partition_by=["batch"]) for name, rows in frames.items()}
+            found = Store(self.spark, folder, **tables)
+            found.replace(**frames)
+        return found
+
+    def _tables(self, visits: DataFrame, documents: DataFrame) -> dict[str, DataFrame]:
+        rows = walk.path_rows(visits, documents, self.api_prefix, self.max_depth)
+        return {"visits": visits, "rows": rows}
+
+    def _publish(self, names: DataFrame | None = None) -> None:
+        """Export the saved repositories, less any that `names` no longer lists."""
+        rows, visits = self.store.read("rows"), self.store.read("visits")
+        if names is not None and not self._roots().join(names, "repo_id", "anti").isEmpty():
+            rows, visits = (salted_lookup(x, names, ["repo_id"], how="semi") for x in (rows, visits))
+        pruned = prune_paths(rows, self.pruned_paths)
         frames = {
-            "visits": visits.withColumn("max_depth", F.lit(self.max_depth)),
             "rows": rows,
             "errors": walk.error_log(visits),
-            "pruned": prune_paths(rows),
+            "pruned": pruned.select("row_index", *pruned.drop("row_index").columns),
         }
-        with cached(rows) if {"rows", "pruned"} <= self.store.tables.keys() else nullcontext():
-            write(**{name: frames[name] for name in self.store.tables})
+        wanted = [name for name in OUTPUTS if name in self.outputs or self.exports.has(name)]
+        self.exports.replace("csv", **{name: frames[name] for name in wanted})
+
+
+def export_walk(walked: Walk, folder: str | None, pruned_paths: Sequence[str] = ()) -> Exports:
+    """Export any walk's `rows`, less those with one of the `pruned_paths`, and `errors` as CSV."""
+    rows = prune_paths(walked.rows(), pruned_paths)
+    return publish(folder, "csv", rows=rows, errors=walk.error_log(walked.visits, walked.key))
+
+
+def _is_root() -> Column:
+    return F.col("depth") == walk.START_DEPTH
 
 
 def summarize(roots: DataFrame, rows: DataFrame, errors: DataFrame, kept: DataFrame) -> DataFrame:

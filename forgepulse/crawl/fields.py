@@ -64,7 +64,7 @@ ALLOWED_KEYS = (
 
 def allowed_members(doc: Column | str, keys: Sequence[str] = ALLOWED_KEYS) -> Column:
     """The (key, cell) members of a JSON object that are among `keys`, in the order of `keys`."""
-    return json_nodes.members(json_nodes.pick(json_nodes.to_cell(doc), keys))
+    return json_nodes.pick(json_nodes.to_cell(doc), keys)
 
 
 def is_url_field(cell: Column) -> Column:

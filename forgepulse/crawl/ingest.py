@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from forgepulse.crawl.responses import endpoint_links, fetch, has_endpoint_shape, parsed_roots
 from forgepulse.features.table import Archive
+from forgepulse.functions import json_nodes
 from forgepulse.functions.columns import named
-from forgepulse.functions.json_values import member
+from forgepulse.functions.json_values import member, typed
 from forgepulse.runtime import materialize
 from forgepulse.settings import FEATURE_ENDPOINTS
-from forgepulse.sources.schemas import NESTED_KEYS, ROOT_SCALARS
+from forgepulse.sources.schemas import NESTED_KEYS, ROOT_OBJECTS, ROOT_SCALARS
 
 # Paths in the root document with their types, and the flat columns that they become.
 REPO_MEMBERS = {
@@ -61,6 +62,15 @@ def flat_repos(repos: DataFrame) -> DataFrame:
     return repos.select("repo_id", *named(**REPO_PATHS))
 
 
+def nested_repos(repos: DataFrame) -> DataFrame:
+    """The inverse of `flat_repos`."""
+    objects = {
+        parent: F.struct(*named(**{key: f"{parent}_{key}" for key in keys}))
+        for parent, keys in ROOT_OBJECTS.items()
+    }
+    return repos.withColumns(objects).drop(*[key.replace(".", "_") for key in NESTED_KEYS])
+
+
 def failed_roots(documents: DataFrame) -> DataFrame:
     """The listed repositories without a root, and why."""
     return documents.where("doc IS NULL").select("repo_id", "url", "outcome")
@@ -75,7 +85,7 @@ def endpoint_bodies(
     """
     links = materialize(endpoint_links(documents, endpoints))
     misshapen = F.col("ok") & ~has_endpoint_shape()
-    fetched = fetch(links.where("url IS NOT NULL"), responses).select(
+    fetched = fetch(links.where("url IS NOT NULL"), responses, body=F.col("body")).select(
         *links.columns,
         *named(
             outcome=F.when(misshapen, "UnexpectedShape").otherwise(F.col("outcome")),
@@ -95,17 +105,17 @@ def endpoint_rows(bodies: DataFrame, endpoint: str) -> DataFrame:
     """The typed rows of one endpoint: one per language, or one per list element with its `pos`."""
     usable = bodies.where(F.col("endpoint") == endpoint)
     if endpoint == "languages":
-        sizes = "explode(variant_get(parse_json(body), '$', 'map<string,variant>'))"
-        members = usable.selectExpr("repo_id", f"{sizes} AS (language, size)")
-        return members.select("repo_id", "language", member("size", "", "bigint").alias("bytes"))
+        members = usable.select("repo_id", F.inline(json_nodes.members(json_nodes.to_cell("body"))))
+        return members.select("repo_id", *named(language="key", bytes=typed(F.col("cell"), "bigint")))
     return list_elements(usable, ["repo_id"], endpoint)
 
 
 def list_elements(lists: DataFrame, keys: Sequence[str], endpoint: str) -> DataFrame:
     """One typed row per element of each `body`. An element that is no object is all null."""
-    items = "posexplode(variant_get(parse_json(body), '$', 'array<variant>')) AS (pos, item)"
+    cells = json_nodes.contents(json_nodes.to_cell("body")).cell
+    items = F.posexplode(F.transform(cells, json_nodes.contents)).alias("pos", "item")
     columns = {name: member("item", *source) for name, source in ELEMENT_MEMBERS[endpoint].items()}
-    return lists.selectExpr(*keys, items).select(*keys, "pos", *named(**columns))
+    return lists.select(*keys, items).select(*keys, "pos", *named(**columns))
 
 
 def crawled_archive(documents: DataFrame, responses: DataFrame) -> Archive:

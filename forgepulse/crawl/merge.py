@@ -3,19 +3,19 @@
 Each merge writes only the rows that change, takes effect all at once, and can be repeated.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse.crawl.ingest import REPO_COLUMNS, list_elements
 from forgepulse.crawl.responses import all_attempts, judge, only_needed
 from forgepulse.functions.columns import named
-from forgepulse.operators.lookup import salted_lookup
+from forgepulse.operators.lookup import may_be_among, salted_lookup
 from forgepulse.runtime import materialize
+from forgepulse.sources.exports import Exports
 from forgepulse.sources.schemas import RESPONSE, ddl
 from forgepulse.sources.store import Store, Table
 
 EVENT_HISTORY = {
-    "repo_id": "bigint",
     "event_id": "string",
     "type": "string",
     "created_at": "timestamp",
@@ -26,11 +26,16 @@ EVENT_HISTORY = {
 PAGE = {"url": "string", "fetched_at": "timestamp", "fetch_id": "bigint"}
 
 _RANK = "struct(ok, fetched_at, fetch_id)"
+_IS_NOT_OLDER = "(updated_at < stored_at) IS NOT TRUE"
 
 # A changed row's action, from the action `was` of the row that it replaces, if any.
 _ACTION = "if(was IN ('kept', 'updated'), 'updated', 'inserted')"
 
 
+def _is_inserted() -> Column:
+    return F.col("action") == "inserted"
+
+
 def _as_first_crawl(responses: DataFrame) -> DataFrame:
     return responses.withColumn("fetch_id", F.lit(None).cast("bigint"))
 
@@ -47,10 +52,10 @@ def best_attempts(attempts: DataFrame) -> DataFrame:
 
 
 def with_refetches(responses: DataFrame, refetches: DataFrame) -> DataFrame:
-    """The best response for each URL, copying none but those of refetched URLs."""
-    contested = only_needed(responses, refetches)
-    winners = materialize(best_attempts(all_attempts(contested, refetches)).select(*RESPONSE))
-    return responses.join(winners.select("url"), "url", "left_anti").unionByName(winners)
+    """The best response for each URL, moving few but those of refetched URLs."""
+    contested = may_be_among(F.col("url"), refetches).eqNullSafe(True)
+    winners = best_attempts(all_attempts(responses.where(contested), refetches))
+    return responses.where(~contested).unionByName(materialize(winners.select(*RESPONSE)))
 
 
 class ResponseStore:
@@ -61,10 +66,18 @@ class ResponseStore:
         self.store = Store(spark, folder, responses=Table(schema, keys=["url"]))
 
     def seed(self, responses: DataFrame) -> None:
-        """Start an empty store from the first crawl."""
+        """Take in the first-crawl responses that the store has not seen, before or after refetches."""
+        first = _as_first_crawl(responses)
         if not self.store.commits():
-            first = judge(_as_first_crawl(responses)).withColumn("action", F.lit("kept"))
-            self.store.replace(responses=first)
+            self.store.replace(responses=judge(first).withColumn("action", F.lit("kept")))
+            return
+        stored = self.store.read("responses")
+        unseen = materialize(first.select("url").join(stored.where(~_is_inserted()), "url", "anti"))
+        if not unseen.isEmpty():
+            rivals = first.unionByName(stored.where(_is_inserted()).select(*first.columns))
+            winners = best_attempts(only_needed(rivals, unseen).join(unseen, "url", "semi"))
+            action = F.expr("if(fetch_id IS NULL, 'kept', 'updated')")
+            self.store.upsert(responses=winners.withColumn("action", action))
 
     def merge(self, refetches: DataFrame) -> None:
         """Store the refetches that beat what is there. Stored bodies are not even read."""
@@ -90,16 +103,24 @@ class RepoStore:
         self.store = Store(spark, folder, repos=Table(schema, keys=["repo_id"]))
 
     def seed(self, repos: DataFrame) -> None:
-        """Start an empty store from flat repository rows."""
+        """Take in the flat repository rows that the store has not been seeded with."""
         if not self.store.commits():
             self.store.replace(repos=repos.withColumn("action", F.lit("kept")))
+            return
+        stored = self.read()
+        unseen = materialize(repos.join(stored.where(~_is_inserted()), "repo_id", "anti"))
+        if not unseen.isEmpty():
+            crawled = stored.join(unseen.selectExpr("repo_id", "updated_at AS stored_at"), "repo_id")
+            updated = crawled.where(_IS_NOT_OLDER).withColumn("action", F.lit("updated"))
+            kept = unseen.join(updated, "repo_id", "anti").withColumn("action", F.lit("kept"))
+            self.store.upsert(repos=kept.unionByName(updated.drop("stored_at")))
 
     def merge(self, fresh: DataFrame) -> None:
         """Replace stored rows whole, except with a row that is known to be older."""
         stored = self.read().select("repo_id", *named(stored_at="updated_at", was="action"))
         changes = (
             fresh.join(stored, "repo_id", "left")
-            .where("(updated_at < stored_at) IS NOT TRUE")
+            .where(_IS_NOT_OLDER)
             .withColumn("action", F.expr(_ACTION))
         )
         self.store.upsert(repos=changes)
@@ -112,41 +133,37 @@ class RepoStore:
 class EventHistory:
     """Every event seen on any poll of a repository's events page, once.
 
+    Events are kept by the page's URL, beside the `links` that give each repo_id its `url`. So a
+    repository that is listed later, or whose link changes, gets the whole history of that URL.
     Merged pages are recorded in the same step as their events, so none is counted twice.
-    `links` gives each repo_id the `url` of its events page, and is read once per merge.
     """
 
-    def __init__(self, links: DataFrame, folder: str | None) -> None:
-        self.links = links.select("repo_id", "url")
+    def __init__(self, spark: SparkSession, folder: str | None) -> None:
+        events = {"url": "string", **EVENT_HISTORY, "fetch_id": "bigint"}
         self.store = Store(
-            links.sparkSession,
-            folder,
-            events=Table(ddl({**EVENT_HISTORY, "fetch_id": "bigint"}), ["repo_id", "event_id"]),
-            pages=Table(ddl(PAGE)),
+            spark, folder, events=Table(ddl(events), ["url", "event_id"]), pages=Table(ddl(PAGE))
         )
+        self.exports = Exports(spark, self.store.folder)
 
-    def seed(self, responses: DataFrame) -> None:
-        """Start an empty history from the first crawl."""
-        if not self.store.commits():
-            self.merge(_as_first_crawl(responses))
-
-    def merge(self, fetches: DataFrame) -> None:
-        """Add the events pages among `fetches` that have not been merged before."""
+    def merge(self, links: DataFrame, fetches: DataFrame) -> None:
+        """Save the current `links`, and add those of their pages that were not merged before."""
+        self.exports.replace(links=links.select("repo_id", "url").dropna())
         pages = materialize(self._new_pages(fetches))
-        sightings = materialize(_sightings(pages))
-        fresh = salted_lookup(sightings, self.links, ["url"], spread_by=["event_id"], how="inner")
-        keys = ["repo_id", "event_id"]
-        known = self.store.read("events").join(fresh, keys, "left_semi")
-        events = _combine_sightings(known.unionByName(fresh.drop("url")), keys)
-        self.store.upsert(events=events, pages=pages)
+        fresh = materialize(_sightings(pages))
+        keys = ["url", "event_id"]
+        known = only_needed(self.store.read("events"), pages).join(fresh, keys, "semi")
+        self.store.upsert(events=_combine_sightings(known.unionByName(fresh), keys), pages=pages)
 
     def read(self) -> DataFrame:
         """The events, each as its latest page shows it, with when and how often it was seen."""
-        return self.store.read("events").select(*EVENT_HISTORY)
+        events, links = self.store.read("events"), self.exports.read("links")
+        history = salted_lookup(events, links, ["url"], spread_by=["event_id"], how="inner")
+        return history.select("repo_id", *EVENT_HISTORY)
 
     def _new_pages(self, fetches: DataFrame) -> DataFrame:
-        urls = self.links.select("url").distinct()
-        polls = salted_lookup(fetches, urls, ["url"], spread_by=["fetch_id"], how="inner")
+        urls = self.exports.read("links").select("url").distinct()
+        candidates = only_needed(fetches, urls)
+        polls = salted_lookup(candidates, urls, ["url"], spread_by=["fetch_id"], how="semi")
         page = F.struct(*PAGE).alias("page")
         merged = self.store.read("pages").select(page)
         unseen = polls.select("*", page).dropDuplicates(["page"]).join(merged, "page", "left_anti")

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.crawl.responses import endpoint_links, has_endpoint_shape, judge, num_items
+from forgepulse.crawl.responses import endpoint_links, fetch, has_endpoint_shape, num_items
 from forgepulse.functions import json_nodes
 from forgepulse.functions.columns import named
 from forgepulse.functions.json_values import is_json
@@ -14,8 +14,8 @@ from forgepulse.runtime import evaluate_once, materialize, use_all_cores
 from forgepulse.settings import ENDPOINTS, PAGE_SIZE
 from forgepulse.sources.literals import listing
 
-# Documents that are nested deeper than this take further passes.
-LEVELS_PER_PASS = 3
+# Documents that are nested deeper than this take further, longer passes.
+LEVELS_PER_PASS = 8
 
 
 def schema_profile(documents: DataFrame, group: str, holders: str) -> DataFrame:
@@ -47,14 +47,14 @@ def schema_profile(documents: DataFrame, group: str, holders: str) -> DataFrame:
 
 def _all_nodes(cells: DataFrame, keys: list[str]) -> DataFrame:
     """The path pattern and dtype of every node, however deep."""
-    last_depth = LEVELS_PER_PASS - 1
     cell = F.col("cell")
-    nodes = json_nodes.nodes(cell, last_depth, base_path=F.col("path"), number_elements=False)
-    unopened = F.when((F.col("depth") == last_depth) & json_nodes.is_container(cell), cell)
-    described = named(dtype=json_nodes.dtype(cell), cell=unopened)
     passes = []
     pending = cells.withColumn("path", F.lit(""))
     while not passes or not pending.isEmpty():
+        last_depth = (LEVELS_PER_PASS << len(passes)) - 1
+        nodes = json_nodes.nodes(cell, last_depth, base_path=F.col("path"), number_elements=False)
+        unopened = F.when((F.col("depth") == last_depth) & json_nodes.is_container(cell), cell)
+        described = named(dtype=json_nodes.dtype(cell), cell=unopened)
         found = pending.select(*keys, F.inline(nodes)).select(*keys, "path", *described)
         passes.append(materialize(found))
         pending = passes[-1].where(cell.isNotNull())
@@ -63,12 +63,11 @@ def _all_nodes(cells: DataFrame, keys: list[str]) -> DataFrame:
 
 def endpoint_schema_profile(documents: DataFrame, responses: DataFrame) -> DataFrame:
     """The structure of the roots and of each endpoint. A shared body counts per repository."""
-    linked = _linked_responses(documents, responses).where("ok")
+    linked = fetch(_weighted_links(documents), responses, skeleton=json_nodes.skeleton("body"))
     roots = documents.where("doc IS NOT NULL").select(
-        *named(endpoint="'root'", body="doc", weight="1L")
+        *named(endpoint="'root'", skeleton=json_nodes.skeleton("doc"), weight="1L")
     )
-    bodies = linked.select(*roots.columns).unionByName(roots)
-    skeletons = bodies.withColumn("skeleton", json_nodes.skeleton("body"))
+    skeletons = linked.where("ok").select(*roots.columns).unionByName(roots)
     return schema_profile(skeletons, "endpoint", "num_repos")
 
 
@@ -89,8 +88,8 @@ def endpoint_coverage(documents: DataFrame, responses: DataFrame) -> DataFrame:
 
     A full page probably has more pages behind it, so counts taken from it are lower bounds.
     """
-    items = F.when(has_endpoint_shape(), num_items())
-    fetched = evaluate_once(_linked_responses(documents, responses), items=items)
+    fetched = fetch(_weighted_links(documents), responses, items=num_items())
+    fetched = fetched.withColumn("items", F.when(has_endpoint_shape(), F.col("items")))
     classes = {
         "num_repos": "true",
         "num_no_link": "url IS NULL",
@@ -106,7 +105,7 @@ def endpoint_coverage(documents: DataFrame, responses: DataFrame) -> DataFrame:
     return every_endpoint.join(counts, "endpoint", "left").fillna(0)
 
 
-def _linked_responses(documents: DataFrame, responses: DataFrame) -> DataFrame:
-    """Each distinct endpoint link, judged, with the number of roots that hold it as `weight`."""
+def _weighted_links(documents: DataFrame) -> DataFrame:
+    """Each distinct endpoint link, with the number of roots that hold it as `weight`."""
     links = endpoint_links(documents, ENDPOINTS).groupBy("endpoint", "url")
-    return judge(links.agg(*named(weight="count(*)")).join(responses.hint("merge"), "url", "left"))
+    return materialize(links.agg(*named(weight="count(*)")))

@@ -9,11 +9,12 @@ from forgepulse.functions import json_nodes
 from forgepulse.functions.columns import named
 from forgepulse.functions.json_values import is_json, member
 from forgepulse.functions.links import root_url
-from forgepulse.operators.lookup import salted_lookup
+from forgepulse.operators.lookup import may_be_among, salted_lookup
 from forgepulse.runtime import evaluate_once
 
 SUCCESS = "success"
 MISSING = "MissingResponse"
+_NOT_LANDED = "no response has landed for this URL"
 
 # A landed response always has a fetched_at, so a null one is the unmatched side of a join.
 _OUTCOME = f"""
@@ -23,10 +24,10 @@ _OUTCOME = f"""
          WHEN body_type IS NULL THEN 'JSONDecodeError'
          ELSE '{SUCCESS}' END
 """
-_REASON = """
+_REASON = f"""
     CASE WHEN body_type IS NOT NULL THEN NULL
          WHEN error_message <> '' THEN error_message
-         WHEN fetched_at IS NULL THEN 'no response has landed for this URL'
+         WHEN fetched_at IS NULL THEN '{_NOT_LANDED}'
          WHEN error_type IS NOT NULL THEN 'the request did not complete'
          WHEN status_code >= 400 THEN concat('the server answered with status ', status_code)
          ELSE 'the body is not one complete JSON value' END
@@ -52,10 +53,8 @@ def judge(responses: DataFrame) -> DataFrame:
 
 def num_items() -> Column:
     """How many members or elements a judged body has; null for scalars and failures."""
-    return F.expr(
-        """bigint(CASE body_type WHEN 'dict' THEN size(json_object_keys(body))
-                                 WHEN 'list' THEN json_array_length(body) END)"""
-    )
+    children = json_nodes.contents(json_nodes.to_cell("body")).cell
+    return F.when(F.col("ok"), F.array_size(children)).cast("bigint")
 
 
 def all_attempts(responses: DataFrame, refetches: DataFrame) -> DataFrame:
@@ -67,26 +66,32 @@ def all_attempts(responses: DataFrame, refetches: DataFrame) -> DataFrame:
 
 
 def only_needed(responses: DataFrame, requests: DataFrame) -> DataFrame:
-    """The responses to some `url` of `requests`, which should be a stored or materialized table.
+    """Thin out a scan of responses, keeping every one to a `url` of the stored table `requests`.
 
-    Where Spark can see that the requests are few, this filters the scan and spares a later join
-    the shuffle of all other bodies. Otherwise it shares that join's shuffle.
+    While the URLs are few, little else passes. However many they are, the other endpoints' bodies
+    are still left behind, because their URLs end in another segment.
     """
-    return responses.join(requests.select("url").distinct(), "url", "left_semi")
+    url = F.col("url")
+    ending = F.substring_index(url, "/", -1)
+    return responses.where(may_be_among(ending, requests) & may_be_among(url, requests))
 
 
-def fetch(requests: DataFrame, responses: DataFrame) -> DataFrame:
-    """Give each (repo_id, url) its judged response. `body` is null unless it succeeded.
+def fetch(requests: DataFrame, responses: DataFrame, **from_body: Column) -> DataFrame:
+    """Give each `url` of the stored table `requests` the columns that `judge` adds.
 
-    A URL is judged once, however many repositories ask for it.
+    `from_body` adds further ones, null unless the fetch succeeded. All are computed at the scan,
+    once per URL, so a body is shuffled only if one of them is that body.
     """
-
-    def prepare(matches: DataFrame) -> DataFrame:
-        judged = judge(matches).withColumn("body", F.expr("if(ok, body, NULL)"))
-        return judged.drop("status_code", "error_type", "error_message", "fetched_at")
-
-    needed = only_needed(responses, requests)
-    return salted_lookup(requests, needed, ["url"], spread_by=["repo_id"], prepare=prepare)
+    derived = {name: F.when(F.col("ok"), column) for name, column in from_body.items()}
+    landed = judge(only_needed(responses, requests))
+    landed = landed.select("url", "body_type", "outcome", "reason", *named(**derived))
+    return salted_lookup(requests, landed, ["url"]).withColumns(
+        {
+            "ok": F.col("body_type").isNotNull(),
+            "outcome": F.coalesce("outcome", F.lit(MISSING)),
+            "reason": F.expr(f"if(outcome IS NULL, '{_NOT_LANDED}', reason)"),
+        }
+    )
 
 
 def root_urls(names: DataFrame, api_prefix: str) -> DataFrame:
@@ -106,7 +111,8 @@ def possible_roots(responses: DataFrame, listed: DataFrame) -> DataFrame:
 def repo_documents(names: DataFrame, responses: DataFrame, api_prefix: str) -> DataFrame:
     """Each listed repository's root object as `doc`, or an `outcome` that says why it has none."""
     listed = root_urls(names, api_prefix)
-    return fetch(listed, possible_roots(responses, listed)).select(
+    roots = only_needed(possible_roots(responses, listed), listed)
+    return judge(salted_lookup(listed, roots, ["url"])).select(
         "repo_id",
         "url",
         *named(
@@ -117,8 +123,9 @@ def repo_documents(names: DataFrame, responses: DataFrame, api_prefix: str) -> D
 
 
 def parsed_roots(documents: DataFrame) -> DataFrame:
-    """The repositories that have a root, with that object as the variant `root`."""
-    return evaluate_once(documents.where("doc IS NOT NULL"), root="parse_json(doc)")
+    """The repositories that have a root, with that object's contents as `root`."""
+    contents = json_nodes.contents(json_nodes.to_cell("doc"))
+    return evaluate_once(documents.where("doc IS NOT NULL"), root=contents)
 
 
 def endpoint_links(documents: DataFrame, endpoints: Sequence[str]) -> DataFrame:

@@ -99,7 +99,7 @@ def strip_identifiers(responses: DataFrame, api_prefix: str, max_depth: int) ->
     hold dots. No previews are shown, as they could reveal what was removed.
     """
 
-    def is_stripped(parent_is_stripped: Column, key: Column, position: Column) -> Column:
+    def is_stripped(parent_is_stripped: Column, key: Column) -> Column:
         navigation = key.endswith("_url") & ~key.isin(*FEATURE_LINKS)
         return parent_is_stripped | navigation | key.isin(*STRIPPED_KEYS)
 

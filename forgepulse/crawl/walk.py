@@ -1,39 +1,42 @@
-"""Walking from each repository's root along its API links.
+"""Walking from documents along their API links, depth first.
 
-A walk has two halves. `visit` settles with joins which documents each repository reads, and
-gives one row per attempt. `path_rows` and `error_log` then turn those visits into output.
+Which links each walk tries is settled by joins on narrow rows, one per *visit*. Row numbers come
+from the sizes of the visited documents, so bodies are looked up last and flattened in place.
 
-`ord` is the list of child positions that leads to a node, through fetched documents as well.
-Sorting by it gives depth-first order.
+A link's `ord` lists, for each document on the way to it, the number of the node that led on.
+Sorting by it gives depth-first order. `pending` counts the nodes that follow in those documents.
 """
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from dataclasses import dataclass
+from functools import cached_property, reduce
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forgepulse.crawl.fields import ALLOWED_KEYS, allowed_roots
+from forgepulse.crawl.fields import (
+    ALLOWED_KEYS,
+    allowed_members,
+    allowed_roots,
+    plain_before_urls,
+)
 from forgepulse.crawl.responses import fetch, judge, only_needed, repo_documents
 from forgepulse.functions import json_nodes, links
 from forgepulse.functions.columns import let, named
-from forgepulse.operators.lookup import salted_lookup
-from forgepulse.operators.ranks import number_rows_by_range
-from forgepulse.runtime import evaluate_once, materialize, measure
+from forgepulse.operators.lookup import may_be_among, salted_lookup
+from forgepulse.runtime import evaluate_once, materialize
 
 # Path segments that the walk adds after a link: its content, and its two possible markers.
 FETCHED = "__api__"
 SUCCESS_MARKER = "__api_fetch__"
 FAILURE_MARKER = "__api_error__"
 
-# The root is visited one level above its members, which have depth 0.
-ROOT_DEPTH = -1
+# A start is visited one level above its members, which have depth 0.
+START_DEPTH = -1
 
-# A repository whose documents add up to more than this is not sorted by a single task.
-MAX_BYTES_PER_TASK = 32 * 1024**2
-
-PATH_ROWS = {
-    "repo_id": "bigint",
+# The columns of the path table that follow the key of the walk.
+PATH_COLUMNS = {
     "row_index": "bigint",
     "path": "string",
     "key": "string",
@@ -44,97 +47,194 @@ PATH_ROWS = {
     "error_message": "string",
     "depth": "int",
 }
-ERROR_LOG = {
-    "repo_id": "bigint",
-    "path": "string",
-    "url": "string",
-    "error_type": "string",
-    "error_message": "string",
-    "depth": "int",
-}
 
 
-def visit(
-    names: DataFrame,
-    responses: DataFrame,
-    api_prefix: str,
-    max_depth: int,
-    keys: Sequence[str] = ALLOWED_KEYS,
-) -> DataFrame:
-    """One row per root, and per link that a depth-first walk to `max_depth` would try.
+@dataclass(frozen=True)
+class Walk:
+    """Independent walks to `max_depth`, one from each (`key`, cell) of the stored table `starts`.
 
-    The walk starts from the root's members among `keys`. A repository tries a URL once, where it
-    first meets it above `max_depth`. Rows hold the link's ord, path and depth, the outcome of the
-    fetch, and the document as a `cell`.
+    A walk tries a URL once, where it first meets it above `max_depth`. It never tries a `url` of
+    `visited`, nor its own key if that is a URL. Paths begin with `parent_path`.
     """
-    if max_depth < 0:
-        raise ValueError("max_depth must not be negative")
-    documents = repo_documents(names, responses, api_prefix)
-    roots = materialize(roots_with_links(documents, api_prefix, max_depth, keys))
-    tried = roots.select("repo_id", F.inline("links"))
-    if max_depth > 1:
-        tried = _follow_nested_links(tried, responses, api_prefix, max_depth)
-    followed = fetch(tried, responses).withColumn("cell", json_nodes.to_cell("body")).drop("body")
-    starts = roots.select("*", *named(ord=_no_steps(), path="''", depth=F.lit(ROOT_DEPTH)))
-    visits = followed.unionByName(starts.drop("links"), allowMissingColumns=True)
-    return visits.withColumn("num_bytes", F.octet_length(F.coalesce("cell", "url")))
-
-
-def path_rows(visits: DataFrame, api_prefix: str, max_depth: int) -> DataFrame:
-    """The path table: each link is followed by its marker, then by what it fetched.
-
-    `visits` is read several times and should be materialized. One task numbers the rows of an
-    ordinary repository; the rare walk that is too large for that is numbered in ranges.
-    """
-    sizes = visits.groupBy("repo_id").agg(*named(total="sum(num_bytes)"))
-    large = sizes.where(F.col("total") > MAX_BYTES_PER_TASK).select("repo_id")
-    position = F.row_number().over(Window.partitionBy("repo_id").orderBy("ord")) - 1
-    rows_of = partial(_unnumbered_rows, api_prefix=api_prefix, max_depth=max_depth)
-    if large.isEmpty():
-        rows = rows_of(visits).withColumn("position", position)
-    else:
-        large = materialize(large)
-        few, many = (rows_of(visits.join(large, "repo_id", how)) for how in ("anti", "semi"))
-        ranged = number_rows_by_range(many, ["repo_id"], ["ord"]).drop("group_size")
-        rows = few.withColumn("position", position).unionByName(ranged)
-    return rows.withColumn("row_index", F.col("position").cast("bigint")).select(*PATH_ROWS)
-
-
-def error_log(visits: DataFrame) -> DataFrame:
-    """One row per link that could not be followed. A failed root is no link and is not logged."""
-    failed = visits.where(f"depth > {ROOT_DEPTH} AND NOT ok")
-    renamed = failed.withColumnsRenamed({"outcome": "error_type", "reason": "error_message"})
-    return renamed.select(*ERROR_LOG)
-
-
-def roots_with_links(
-    documents: DataFrame, api_prefix: str, max_depth: int = 1, keys: Sequence[str] = ALLOWED_KEYS
-) -> DataFrame:
-    """`allowed_roots`, with the first occurrence of each URL above `max_depth` in `links`."""
-
-    def first_only(found: Column) -> Column:
-        def is_first(link: Column, index: Column) -> Column:
-            return (link.depth < max_depth) & (F.array_position(found.url, link.url) == index + 1)
-
-        return F.filter(found, is_first)
-
-    found = _links_in_cell(api_prefix, max(max_depth - 1, 0), base_path="")
-    return allowed_roots(documents, keys).withColumn("links", let(found, first_only))
 
-
-def _unnumbered_rows(visits: DataFrame, api_prefix: str, max_depth: int) -> DataFrame:
-    content = json_nodes.nodes(
-        F.col("cell"),
-        max_depth,
-        stop_at=max_depth - 1 - F.col("depth"),
-        base_path=F.expr(f"if(depth = {ROOT_DEPTH}, '', concat(path, '.{FETCHED}'))"),
-        trail=_positions(F.col("ord")),
-    )
+    starts: DataFrame
+    responses: DataFrame
+    api_prefix: str
+    max_depth: int
+    key: str = "repo_id"
+    parent_path: str = ""
+    visited: DataFrame | None = None
+
+    def __post_init__(self) -> None:
+        if self.max_depth < 0:
+            raise ValueError("max_depth must not be negative")
+
+    @classmethod
+    def of_repositories(
+        cls,
+        names: DataFrame,
+        responses: DataFrame,
+        api_prefix: str,
+        max_depth: int,
+        allowed_keys: Sequence[str] = ALLOWED_KEYS,
+    ) -> Self:
+        """Walks from the allowed members of each listed repository's root."""
+        roots = allowed_roots(repo_documents(names, responses, api_prefix), allowed_keys)
+        return cls(materialize(roots), responses, api_prefix, max_depth)
+
+    @classmethod
+    def of_documents(
+        cls,
+        documents: DataFrame,
+        responses: DataFrame,
+        api_prefix: str,
+        max_depth: int,
+        parent_path: str = "",
+        visited: DataFrame | None = None,
+        allowed_keys: Sequence[str] | None = None,
+    ) -> Self:
+        """Walks from any valid JSON in (start_url, body). Only objects are cut to `allowed_keys`."""
+        cell = json_nodes.to_cell("body")
+        if allowed_keys is not None:
+            allowed = plain_before_urls(allowed_members("body", allowed_keys))
+            cell = F.when(cell.startswith("{"), json_nodes.object_cell(allowed)).otherwise(cell)
+        starts = materialize(documents.select("start_url", cell.alias("cell")))
+        return cls(starts, responses, api_prefix, max_depth, "start_url", parent_path, visited)
+
+    @cached_property
+    def tried(self) -> DataFrame:
+        """The links that each walk tries, as (key, url, ord, path, depth, pending)."""
+        found = _links(self.api_prefix, self.max_depth, self.parent_path)
+        own = self._unvisited(self.starts.select(self.key, F.inline(found)))
+        own = materialize(own.where(self._leads_elsewhere()))
+        return self._with_nested_links(own) if self.max_depth > 1 else own
+
+    @cached_property
+    def visits(self) -> DataFrame:
+        """Each start and each tried link, with its outcome and where its rows go."""
+        counts = json_nodes.node_counts(json_nodes.to_cell("body"), max(self.max_depth - 1, 0))
+        followed = fetch(self.tried, self.responses, node_counts=counts)
+        followed = followed.withColumn(
+            "num_nodes", F.expr(f"coalesce(node_counts[{self.max_depth - 1} - depth], 0)")
+        )
+        start_size = json_nodes.node_counts(F.col("cell"), self.max_depth)[self.max_depth]
+        place = named(ord="CAST(array() AS ARRAY<INT>)", path=F.lit(self.parent_path))
+        starts = self.starts.select("*", *place, *named(depth=str(START_DEPTH), num_nodes=start_size))
+        both = followed.unionByName(starts, allowMissingColumns=True)
+        return materialize(_placed(both.drop("node_counts", "cell"), self.key))
+
+    def documents(self) -> DataFrame:
+        """The visits that have any nodes, with the `cell` that holds them."""
+        opened = self.visits.where(f"depth > {START_DEPTH} AND num_nodes > 0")
+        bodies = only_needed(self.responses, opened)
+        cells = bodies.select("url", json_nodes.to_cell("body").alias("cell"))
+        fetched = salted_lookup(opened, cells, ["url"], spread_by=[self.key], how="inner")
+        return fetched.unionByName(self._start_documents())
+
+    def rows(self) -> DataFrame:
+        """The path table: each link is followed by its marker, then by what it fetched."""
+        return path_rows(self.visits, self.documents(), self.api_prefix, self.max_depth, self.key)
+
+    def start_rows(self) -> DataFrame:
+        """The rows of the path table that belong to the starts. No linked body is moved for them."""
+        starts = self._start_documents()
+        return path_rows(starts.limit(0), starts, self.api_prefix, self.max_depth, self.key)
+
+    def errors(self) -> DataFrame:
+        """The `error_log` alone, which takes only the outcomes of the responses."""
+        return error_log(fetch(self.tried, self.responses), self.key)
+
+    def _start_documents(self) -> DataFrame:
+        placed = self.visits.where(F.col("depth") == START_DEPTH)
+        return self.starts.select(self.key, "cell").hint("merge").join(placed, self.key)
+
+    def _leads_elsewhere(self) -> Column:
+        return F.col("url") != F.col(self.key).cast("string")
+
+    def _unvisited(self, found: DataFrame) -> DataFrame:
+        if self.visited is None:
+            return found
+        return salted_lookup(materialize(found), self.visited.select("url"), ["url"], how="anti")
+
+    def _with_nested_links(self, own: DataFrame) -> DataFrame:
+        """Extend the links in the starts with those found inside fetched documents.
+
+        A link deep in an early document takes a URL from a shallower link further on, and with it
+        everything that link had led to. So a walk's choice is repeated until it stops changing. It
+        must stop, since whether a link is tried depends only on links that come before it.
+        """
+        can_lead_on = F.col("depth") < self.max_depth - 1
+
+        def choose(first_links: DataFrame, parents: DataFrame, outlinks: DataFrame) -> DataFrame:
+            opened = salted_lookup(
+                parents, outlinks, ["url", "depth"], spread_by=[self.key], how="inner"
+            )
+            nested = opened.select(
+                self.key,
+                *named(
+                    url="link.url",
+                    ord="concat(ord, link.ord)",
+                    path="concat(path, link.path)",
+                    depth="depth + 1 + link.depth",
+                    pending="pending + link.pending",
+                ),
+            )
+            met = first_links.unionByName(nested.where(self._leads_elsewhere()))
+            turn = F.row_number().over(Window.partitionBy(self.key, "url").orderBy("ord"))
+            return met.repartition(self.key).withColumn("turn", turn).where("turn = 1").drop("turn")
+
+        outlinks = self._reachable_links(own)
+        # Most links lead to no further links, cannot affect the choice, and wait for the last pass.
+        sources = outlinks.select(F.col("url").alias("target")).distinct()
+        targets = outlinks.withColumn("target", F.col("link.url"))
+        targets = targets.where(may_be_among(F.col("target"), sources))
+        branching = materialize(salted_lookup(targets, sources, ["target"], how="semi"))
+
+        # Links that were chosen both times cancel out.
+        difference = F.bit_xor(F.xxhash64("ord")).over(Window.partitionBy(self.key))
+        parents = own.where(can_lead_on)
+        settled = parents.limit(0)
+        while not parents.isEmpty():
+            unsettled = own.join(parents, self.key, "semi")
+            chosen = choose(unsettled, parents, branching).where(can_lead_on)
+            both = chosen.withColumn("is_new", F.lit(True)).unionByName(parents, True)
+            chosen = materialize(both.withColumn("changed", difference != 0).where("is_new"))
+            parents = chosen.where("changed").select(*own.columns)
+            settled = settled.unionByName(chosen.where("NOT changed").select(*own.columns))
+        return materialize(choose(own, settled, outlinks))
+
+    def _reachable_links(self, own: DataFrame) -> DataFrame:
+        """Each `link` in every `url` that some walk may open at a `depth` from which it leads on.
+
+        A document is flattened once for each such depth, however many walks meet it.
+        """
+        met, levels = own.select("url", "depth"), []
+        for depth in range(self.max_depth - 1):
+            due = materialize(met.where(F.col("depth") == depth).select("url").distinct())
+            bodies = judge(due.join(only_needed(self.responses, due).hint("merge"), "url"))
+            cells = evaluate_once(bodies.where("ok"), cell=json_nodes.to_cell("body"))
+            found = _links(self.api_prefix, self.max_depth - depth - 1, f".{FETCHED}")
+            found = self._unvisited(cells.select(F.col("url").alias("source"), F.inline(found)))
+            link = "struct(url, ord, path, depth, pending)"
+            level = materialize(found.select(*named(url="source", depth=str(depth), link=link)))
+            met = met.unionByName(level.selectExpr("link.url", "link.depth + depth + 1 AS depth"))
+            levels.append(level)
+        return reduce(DataFrame.unionByName, levels)
+
+
+def path_rows(
+    visits: DataFrame, documents: DataFrame, api_prefix: str, max_depth: int, key: str = "repo_id"
+) -> DataFrame:
+    """The markers of `Walk.visits` and the nodes of `Walk.documents`, without a shuffle."""
+    base_path = F.expr(f"if(depth = {START_DEPTH}, path, concat(path, '.{FETCHED}'))")
+    nodes = json_nodes.nodes(F.col("cell"), max_depth - 1 - F.col("depth"), base_path=base_path)
+    numbers = F.expr("flatten(transform(stretches, rows -> sequence(rows.first, rows.last)))")
+    numbered = F.inline(F.arrays_zip(*named(row_index=numbers, node=nodes)))
     cell = F.col("node.cell")
-    nodes = visits.select("repo_id", "depth", F.explode(content).alias("node")).select(
-        "repo_id",
+    content = documents.select(key, "depth", numbered).select(
+        key,
+        "row_index",
         *named(
-            ord="node.trail",
             path="node.path",
             key="node.key",
             dtype=json_nodes.dtype(cell),
@@ -144,11 +244,11 @@ def _unnumbered_rows(visits: DataFrame, api_prefix: str, max_depth: int) -> Data
         ),
     )
     marker = f"if(ok, '{SUCCESS_MARKER}', '{FAILURE_MARKER}')"
-    markers = visits.where(F.col("depth") > ROOT_DEPTH).select(
-        "repo_id",
+    markers = visits.where(F.col("depth") > START_DEPTH).select(
+        key,
         "depth",
         *named(
-            ord="array_append(ord, -1)",
+            row_index="first_row",
             path=f"concat(path, '.', {marker})",
             key=marker,
             dtype="if(ok, body_type, 'error')",
@@ -158,86 +258,59 @@ def _unnumbered_rows(visits: DataFrame, api_prefix: str, max_depth: int) -> Data
             error_message="concat(outcome, ': ', reason)",
         ),
     )
-    return nodes.unionByName(markers, allowMissingColumns=True)
-
+    return content.unionByName(markers, allowMissingColumns=True).select(key, *PATH_COLUMNS)
 
-def _no_steps() -> Column:
-    return F.array().cast("array<int>")
 
+def error_log(visits: DataFrame, key: str = "repo_id") -> DataFrame:
+    """One row per link that could not be followed. A missing start is no link and is not logged."""
+    failed = visits.where(f"depth > {START_DEPTH} AND reason IS NOT NULL")
+    return failed.selectExpr(
+        key, "path", "url", "outcome AS error_type", "reason AS error_message", "depth"
+    )
 
-def _positions(start: Column) -> json_nodes.Trail:
-    return json_nodes.Trail(start, lambda steps, key, position: F.concat(steps, F.array(position)))
 
+def _links(api_prefix: str, last_depth: int, base_path: str) -> Column:
+    """The first occurrence of each link above `last_depth` in a cell that is flattened to there."""
 
-def _links_in_cell(api_prefix: str, max_depth: int, base_path: str) -> Column:
-    """The (url, ord, path, depth) of each link that could be followed, in document order."""
+    def among(nodes: Column) -> Column:
+        def as_link(node: Column, index: Column) -> Column:
+            url = json_nodes.string_value(node.cell)
+            place = named(ord=F.array(index), path=node.path, depth=node.depth)
+            link = F.struct(url.alias("url"), *place, (F.size(nodes) - 1 - index).alias("pending"))
+            return F.when((node.depth < last_depth) & links.is_followable(url, api_prefix), link)
 
-    def as_link(node: Column) -> Column:
-        url = json_nodes.string_value(node.cell)
-        link = F.struct(*named(url=url, ord=node.trail, path=node.path, depth=node.depth))
-        return F.when(links.is_followable(url, api_prefix), link)
+        return F.array_compact(F.transform(nodes, as_link))
 
-    positions = _positions(_no_steps())
-    nodes = json_nodes.nodes(F.col("cell"), max_depth, base_path=base_path, trail=positions)
-    return F.array_compact(F.transform(nodes, as_link))
+    # Sorting brings the occurrences of a URL together, the first one leading.
+    first_only = "found -> filter(found, (link, place) -> NOT link.url <=> get(found, place - 1).url)"
+    nodes = json_nodes.nodes(F.col("cell"), last_depth, base_path=base_path)
+    return let(F.sort_array(let(nodes, among)), first_only)
 
 
-def _follow_nested_links(
-    from_roots: DataFrame, responses: DataFrame, api_prefix: str, max_depth: int
-) -> DataFrame:
-    """Extend the links tried from the roots with those found inside fetched documents.
+def _placed(visits: DataFrame, key: str) -> DataFrame:
+    """Add each visit's `first_row`, and the `stretches` (first, last) of rows that its nodes fill.
 
-    A link deep in an early document takes a URL from a shallower link further on, and with it
-    everything that link had led to. So the choice is repeated until it stops changing. It must
-    stop, since whether a link is tried depends only on links that come before it.
+    A visit's own rows are its marker and its nodes. Between those lie the rows that were fetched
+    through its links.
     """
-    can_lead_on = F.col("depth") < max_depth - 1
-
-    def choose(parents: DataFrame, outlinks: DataFrame) -> DataFrame:
-        opened = salted_lookup(parents, outlinks, ["url"], spread_by=["repo_id"], how="inner")
-        nested = opened.select(
-            "repo_id",
-            *named(
-                url="link.url",
-                ord="concat(ord, link.ord)",
-                path="concat(path, link.path)",
-                depth="depth + 1 + link.depth",
-            ),
-        )
-        met = from_roots.unionByName(nested.where(F.col("depth") < max_depth))
-        turn = F.row_number().over(Window.partitionBy("repo_id", "url").orderBy("ord"))
-        return met.withColumn("turn", turn).where("turn = 1").drop("turn")
-
-    def checksum(parents: DataFrame) -> int | None:
-        return measure(parents, value="bit_xor(xxhash64(repo_id, ord))").value
-
-    outlinks = _reachable_links(from_roots, responses, api_prefix, max_depth)
-    # Most links lead to no further links, cannot affect the choice, and wait for the last pass.
-    sources = outlinks.select(F.col("url").alias("source")).distinct()
-    branching = materialize(outlinks.join(sources, F.expr("link.url = source"), "left_semi"))
-    parents, checksums = from_roots.where(can_lead_on), []
-    while len(checksums) < 2 or checksums[-1] != checksums[-2]:
-        parents = materialize(choose(parents, branching).where(can_lead_on))
-        checksums.append(checksum(parents))
-    return materialize(choose(parents, outlinks))
-
-
-def _reachable_links(
-    from_roots: DataFrame, responses: DataFrame, api_prefix: str, max_depth: int
-) -> DataFrame:
-    """Each `link` inside every `url` that some walk may open early enough to follow it.
-
-    A document is parsed once for all repositories, at the least depth where any meets it.
+    size = "num_nodes + int(size(ord) > 0)"
+    in_order = Window.partitionBy(key).orderBy("ord")
+    first_row = F.sum(F.expr(size)).over(in_order) - F.expr(f"{size} + coalesce(pending, 0)")
+    visits = materialize(visits.withColumn("first_row", first_row))
+
+    on_the_way = visits.selectExpr(key, "ord", f"{size} AS size", "posexplode(ord) AS (hop, node)")
+    by_link = on_the_way.groupBy(key, *named(ord="slice(ord, 1, hop)"), "node").sum("size")
+    inserted = F.sum("sum(size)").over(Window.partitionBy(key, "ord").orderBy("node"))
+    gaps = by_link.withColumn("inserted", inserted).groupBy(key, "ord")
+    gaps = gaps.agg(*named(gaps="sort_array(collect_list(struct(node, inserted)))"))
+
+    offset = "first_row + int(size(ord) > 0) + previous.inserted"
+    stretches = f"""filter(
+        zip_with(array_prepend(gaps, struct(-1 AS node, 0L AS inserted)), gaps.node,
+                 (previous, next) -> struct({offset} + previous.node + 1 AS first,
+                                            {offset} + coalesce(next, num_nodes - 1) AS last)),
+        stretch -> stretch.first <= stretch.last)
     """
-    met = from_roots.select("url", "depth")
-    levels = []
-    for depth in range(max_depth - 1):
-        least = met.groupBy("url").agg(F.min("depth").alias("depth"))
-        due = least.where(F.col("depth") == depth).select("url")
-        bodies = judge(due.join(only_needed(responses, due).hint("merge"), "url")).where("ok")
-        found = _links_in_cell(api_prefix, max_depth - depth - 2, base_path=f".{FETCHED}")
-        cells = evaluate_once(bodies, cell=json_nodes.to_cell("body"))
-        levels.append(materialize(cells.select("url", F.explode(found).alias("link"))))
-        deeper = levels[-1].selectExpr("link.url", f"link.depth + {depth + 1} AS depth")
-        met = met.unionByName(deeper)
-    return reduce(DataFrame.unionByName, levels)
+    joined = visits.join(gaps, [key, "ord"], "left")
+    joined = joined.withColumn("gaps", F.coalesce("gaps", F.array()))
+    return joined.withColumn("stretches", F.expr(stretches)).drop("gaps")

@@ -10,8 +10,7 @@ from forgepulse.features.defaults import attach
 from forgepulse.features.deployments import add_ref_counts, features_from_ref_counts, ref_counts
 from forgepulse.features.events import add_type_counts, features_from_type_counts, type_counts
 from forgepulse.functions import times
-from forgepulse.sources.literals import listing
-from forgepulse.sources.store import Store, Table
+from forgepulse.sources.exports import Exports
 
 KEYS = ("repo_id", "as_of")
 
@@ -61,12 +60,6 @@ def snapshots(
 
 def save_snapshots(rows: DataFrame, dates: Sequence[date], folder: str | None) -> DataFrame:
     """Replace the snapshots of `dates`, leave all others, and return everything saved."""
-    spark = rows.sparkSession
-    store = Store(
-        spark,
-        folder,
-        snapshots=Table(rows.schema, keys=["as_of"], keys_from="dates", partition_by=["as_of"]),
-        dates=Table("as_of date", keys=["as_of"]),
-    )
-    store.upsert(snapshots=rows.hint("rebalance", "as_of"), dates=listing(spark, "as_of", dates))
-    return store.read("snapshots")
+    exports = Exports(rows.sparkSession, folder)
+    exports.replace_partitions("snapshots", rows.hint("rebalance", "as_of"), "as_of", dates)
+    return exports.read("snapshots")

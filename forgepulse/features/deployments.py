@@ -23,10 +23,8 @@ def add_ref_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counts.groupBy(*keys, "ref").agg(*named(n="sum(n)", last_at="max(last_at)"))
 
 
-def features_from_ref_counts(
-    counts: DataFrame, as_of: Column, keys: Sequence[str] = ("repo_id",)
-) -> DataFrame:
-    """The deployment features of each key, with recency measured to the timestamp `as_of`."""
+def timeless_features(counts: DataFrame, keys: Sequence[str] = ("repo_id",)) -> DataFrame:
+    """The features of each key that hold on any date, with `last_deployed_at` for its recency."""
     from_tags = F.sum(F.when(versions.is_version_like("ref"), F.col("n")).otherwise(0))
     return counts.groupBy(*keys).agg(
         *named(
@@ -34,11 +32,24 @@ def features_from_ref_counts(
             has_deployments="1",
             num_unique_refs="count(ref)",
             tag_based_deployment_ratio=from_tags / F.sum("n"),
-            deployment_recency_days=times.whole_units_between(F.max("last_at"), as_of, times.DAY),
+            last_deployed_at="max(last_at)",
         )
     )
 
 
+def with_recency(features: DataFrame, as_of: Column) -> DataFrame:
+    """Turn `last_deployed_at` into whole days before the timestamp `as_of`."""
+    days = times.whole_units_between("last_deployed_at", as_of, times.DAY)
+    return features.withColumn("deployment_recency_days", days).drop("last_deployed_at")
+
+
+def features_from_ref_counts(
+    counts: DataFrame, as_of: Column, keys: Sequence[str] = ("repo_id",)
+) -> DataFrame:
+    """The deployment features of each key, with recency measured to the timestamp `as_of`."""
+    return with_recency(timeless_features(counts, keys), as_of)
+
+
 def deployment_features(deployments: DataFrame, as_of: datetime) -> DataFrame:
     """One row per repository with deployments. Every row counts, repeats included."""
     return features_from_ref_counts(ref_counts(deployments), times.instant(as_of))

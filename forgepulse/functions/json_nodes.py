@@ -1,51 +1,97 @@
 """Flattening of JSON whose shape is unknown, inside one row and without a shuffle.
 
-A path table needs members in document order and numbers as they were written. Variants sort keys
-and normalize numbers. `from_json` into strings keeps the order, but cannot tell `"1"` from `1`.
-So every scalar is first rewritten as a string that shows its type:
-
-    {"a": 1.50, "b": "1.50"}   becomes   {":a": "1.50:", ":b": ":1.50"}
-
-What `from_json` then yields for a value is called a *cell*: `:text` for a string, `literal:` for
-a number, boolean or null, and more rewritten JSON for an object or list.
+A path table needs members in document order and numbers as they were written. Spark's JSON
+readers keep neither, and they refuse very long tokens and very deep nesting. So valid JSON is only
+ever cut, never parsed: a *cell* is the source text of one value, and the cells inside an object or
+a list are found by matching brackets.
 """
 
+import json
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from forgepulse.functions.columns import let, named
 
 PREVIEW_WIDTH = 120
 
+# One regular expression matches brackets this deep. Deeper ones are counted one by one.
+_MATCHED_LEVELS = 12
+
 # Possessive quantifiers keep the regex engine from recursing on long strings.
-_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
-# A string's text (group 1), or a number, boolean or null (group 2).
-_SCALAR = rf'"({_STRING_BODY})"|([-\w][-+.\w]*+)'
-# The same after rewriting, possibly cut short. The groups together spell the original.
-_REWRITTEN_SCALAR = rf'("):({_STRING_BODY}"?)|"([^":]++):?"?'
+_STRING_BODY = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
+STRING = f'"{_STRING_BODY}"'
+LITERAL = r"[-+.\w]++"
+_CONTAINER = rf'[\[{{](?:{STRING}|[^"\[\]{{}}]++|' * _MATCHED_LEVELS + "(?!)"
+_CONTAINER += r")*+[\]}]" * _MATCHED_LEVELS
 # A whole key (group 1), or a string value of which only the quotes are captured.
-_STRING_TEXT = rf'("{_STRING_BODY}"\s*+:)|("){_STRING_BODY}(")'
+_STRING_TEXT = rf'({STRING}\s*+:)|("){_STRING_BODY}(")'
 # The next digits outside a string, with everything since the last match as group 1.
-_DIGITS = rf'\G((?:"{_STRING_BODY}"|[^"\d]++)*+)\d++'
+_DIGITS = rf'\G((?:{STRING}|[^"\d]++)*+)\d++'
+
+
+def _with(value: str, function: str) -> str:
+    """`let` in SQL. Large expressions are built as text, which is much faster."""
+    return f"reduce(array(), {value}, (bound, _) -> bound, {function})"
+
+
+def _decoded_list(strings: str) -> str:
+    options = f"map('maxStringLen', '{2**31 - 1}')"
+    return f"from_json(concat('[', {strings}, ']'), 'array<string>', {options})"
+
+
+def _decoded(string: str) -> str:
+    return rf"""if(contains({string}, '\\'), {_decoded_list(string)}[0], btrim({string}, '"'))"""
+
+
+def _encoded(text: str) -> str:
+    return f"btrim(to_json(array({text})), '[]')"
+
+
+# Cut a container's `pieces` wherever no bracket is open, and leave out the punctuation.
+_ITEMS_BY_COUNTING = r"""pieces -> reduce(
+    pieces,
+    struct(0 AS open, 1 AS place, CAST(array() AS ARRAY<INT>) AS cuts),
+    (state, piece) -> struct(
+        state.open + int(piece IN ('[', '{')) - int(piece IN (']', '}')) AS open,
+        state.place + 1 AS place,
+        if(state.open = 0, concat(state.cuts, array(state.place)), state.cuts) AS cuts),
+    state -> filter(
+        zip_with(state.cuts, slice(state.cuts, 2, size(state.cuts)),
+                 (first, next) -> array_join(slice(pieces, first, next - first), '')),
+        item -> item NOT RLIKE r'\A[\s,:]'))
+"""
+_PIECES = rf"regexp_extract_all(substr(container, 2), r'{STRING}|{LITERAL}|[\s,:]++|.', 0)"
+
+# The cells of a list, or the keys and cells of an object in turn.
+_ITEMS = _with(
+    rf"regexp_extract_all(substr(container, 2), r'{STRING}|{LITERAL}|{_CONTAINER}|[\[{{]', 0)",
+    f"""matched -> if(array_contains(matched, '[') OR array_contains(matched, '{{'),
+                      {_with(_PIECES, _ITEMS_BY_COUNTING)}, matched)""",
+)
+_KEYS = f"transform(filter(items, (item, place) -> place % 2 = 0), name -> {_decoded('name')})"
+_CELLS = "filter(items, (item, place) -> place % 2 = 1)"
+_KEYS_AND_CELLS = f"""items -> if(startswith(container, '{{'),
+    struct({_KEYS} AS key, {_CELLS} AS cell),
+    struct(CAST(array() AS ARRAY<STRING>) AS key, items AS cell))
+"""
 
 
 class Trail(NamedTuple):
     """A value handed down from parent to child while a document is flattened.
 
-    `step(parent_value, key, position)` gives a child's value; the document itself has `start`.
+    `step(parent_value, key)` gives a child's value; the document itself has `start`.
     """
 
     start: Column
-    step: Callable[[Column, Column, Column], Column]
+    step: Callable[[Column, Column], Column]
 
 
 def to_cell(json_text: Column | str) -> Column:
-    """The cell of a JSON object or list. The text must be valid JSON."""
-    return F.regexp_replace(F.ltrim(json_text, F.lit(" \t\r\n")), _SCALAR, '"$2:$1"')
+    """The cell of a whole document. The text must be valid JSON."""
+    return F.btrim(json_text, F.lit(" \t\r\n"))
 
 
 def skeleton(json_text: Column | str) -> Column:
@@ -60,122 +106,141 @@ def is_container(cell: Column) -> Column:
 
 
 def dtype(cell: Column) -> Column:
-    """One of dict, list, str, bool, NoneType, int and float. Trimmed JSON text works too."""
-    return (
-        F.when(cell.startswith(":") | cell.startswith('"'), "str")
-        .when(cell.startswith("{"), "dict")
-        .when(cell.startswith("["), "list")
-        .when(cell.startswith("t") | cell.startswith("f"), "bool")
-        .when(cell.startswith("n"), "NoneType")
-        .when(cell.rlike("[.eE]"), "float")
-        .when(cell.isNotNull(), "int")
+    """One of dict, list, str, bool, NoneType, int and float."""
+    return let(
+        cell,
+        """json -> CASE WHEN startswith(json, '"') THEN 'str'
+                        WHEN startswith(json, '{') THEN 'dict'
+                        WHEN startswith(json, '[') THEN 'list'
+                        WHEN json IN ('true', 'false') THEN 'bool'
+                        WHEN json = 'null' THEN 'NoneType'
+                        WHEN json RLIKE '[.eE]' THEN 'float'
+                        WHEN json IS NOT NULL THEN 'int' END""",
     )
 
 
-def _unprefixed(cell: Column) -> Column:
-    return F.substr(cell, F.lit(2))
-
-
 def string_value(cell: Column) -> Column:
     """The decoded text of a string, and null for every other type."""
-    return F.when(cell.startswith(":"), _unprefixed(cell))
+    return let(cell, f"""json -> if(startswith(json, '"'), {_decoded("json")}, NULL)""")
 
 
 def scalar_value(cell: Column) -> Column:
     """A string's text, a number as written, or True, False or None. Null for containers."""
-    return (
-        string_value(cell)
-        .when(cell == "true:", "True")
-        .when(cell == "false:", "False")
-        .when(cell == "null:", "None")
-        .when(~is_container(cell), F.substring_index(cell, ":", 1))
+    return let(
+        cell,
+        f"""json -> CASE WHEN startswith(json, '"') THEN {_decoded("json")}
+                         WHEN startswith(json, '{{') OR startswith(json, '[') THEN NULL
+                         WHEN json = 'true' THEN 'True'
+                         WHEN json = 'false' THEN 'False'
+                         WHEN json = 'null' THEN 'None' ELSE json END""",
     )
 
 
 def preview(cell: Column, width: int = PREVIEW_WIDTH) -> Column:
     """The first `width` characters of a scalar's value, or of a container's compact JSON."""
-    # At worst rewriting turns `1,` into `"1:",`, so this much of a cell restores to `width`.
-    start = F.substring(cell, 1, width * 5 // 2)
-    restored = F.regexp_replace(start, _REWRITTEN_SCALAR, "$1$2$3")
-    return F.substring(F.coalesce(scalar_value(cell), restored), 1, width)
+    start = rf"""regexp_extract(json, r'\A(?:\s*+(?:{STRING}|\S)){{0,{width}}}+', 0)"""
+    tokens = rf"""regexp_extract_all({start}, r'{STRING}|[^"\s]++', 0)"""
+    respelled = rf"token -> if(contains(token, '\\'), {_encoded(_decoded('token'))}, token)"
+    compact = rf"""json -> if(left(json, {width}) RLIKE r'[\s\\]',
+                              array_join(transform({tokens}, {respelled}), ''), json)"""
+    return F.substring(F.coalesce(scalar_value(cell), let(cell, compact)), 1, width)
+
+
+def contents(cell: Column) -> Column:
+    """A container's children as a struct of two arrays, `key` and `cell`; null for a scalar.
+
+    A list has no keys.
+    """
+    is_open = "startswith(container, '{') OR startswith(container, '[')"
+    return let(cell, f"container -> if({is_open}, {_with(_ITEMS, _KEYS_AND_CELLS)}, NULL)")
+
+
+def child(parent: Column, key: Column | str) -> Column:
+    """The cell that `key` has among the `contents` of an object, or null."""
+    return F.get(parent.cell, F.array_position(parent.key, key).cast("int") - 1)
 
 
 def members(cell: Column) -> Column:
-    """An object's members in document order, as an array of (key, cell)."""
-    return F.transform(
-        _object_entries(cell),
-        lambda entry: F.struct(*named(key=_unprefixed(entry.key), cell=entry.value)),
-    )
+    """A container's children in document order, as an array of (key, cell)."""
+    return let(contents(cell), lambda x: F.arrays_zip(*named(key=x.key, cell=x.cell)))
 
 
 def pick(cell: Column, keys: Sequence[str]) -> Column:
-    """An object reduced to the members named in `keys`, in that order."""
-    wanted = StructType([StructField(f":{key}", StringType()) for key in keys])
-    return F.to_json(F.from_json(cell, wanted), {"ignoreNullFields": "true"})
+    """Those `members` of an object that are named in `keys`, in that order."""
+    wanted = F.from_json(F.lit(json.dumps(list(dict.fromkeys(keys)))), "array<string>")
+
+    def among(found: Column) -> Column:
+        entries = F.transform(wanted, lambda key: F.struct(*named(key=key, cell=child(found, key))))
+        return F.filter(entries, lambda entry: entry.cell.isNotNull())
+
+    return let(contents(cell), among)
 
 
 def object_cell(entries: Column) -> Column:
     """The inverse of `members`: the cell of an object with these entries, in this order."""
-    pairs = F.transform(entries, lambda item: F.struct(F.concat(F.lit(":"), item.key), item.cell))
-    return F.to_json(F.map_from_entries(pairs))
+    pairs = f"transform(entries, entry -> concat({_encoded('entry.key')}, ':', entry.cell))"
+    return let(entries, f"entries -> concat('{{', array_join({pairs}, ','), '}}')")
 
 
 def nodes(
     cell: Column,
-    max_depth: int,
+    max_depth: Column | int,
     *,
-    stop_at: Column | None = None,
     base_path: Column | str = "",
     number_elements: bool = True,
     trail: Trail | None = None,
 ) -> Column:
-    """Everything inside a container, parents first and in document order; null for a scalar.
+    """Everything inside a cell, parents first and in document order; nothing for a scalar.
 
     Each node is a struct of path, key, depth and cell, plus `trail` if one is given. Depths run
-    from 0 to `max_depth`, or only to `stop_at` in rows where that is less. A list element has the
-    key `[i]`, or `[]` without `number_elements`. Paths are not escaped, so they can repeat.
-
-    `cell` is read more than once: pass a column, not a costly expression.
+    from 0 to `max_depth`, and the plan does not grow with it. A list element has the key `[i]`, or
+    `[]` without `number_elements`. Paths are not escaped, so they can repeat.
     """
-    if max_depth < 0:
+    if isinstance(max_depth, int) and max_depth < 0:
         raise ValueError("max_depth must not be negative")
     opening, closing, nothing = F.lit("["), F.lit("]"), F.lit("")
 
-    def inside(container: Column, path: Column, handed_down: Column | None, depth: int) -> Column:
+    def children(parent: Column) -> Column:
         def describe(entry: Column, position: Column) -> Column:
             index = position.cast("string") if number_elements else nothing
-            key = F.coalesce(_unprefixed(entry.key), F.concat(opening, index, closing))
-            dot = F.when(entry.key.isNull() | (path == nothing), nothing).otherwise(".")
-            own = named(path=F.concat(path, dot, key), key=key, depth=str(depth), cell=entry.value)
-            inherited = named(trail=trail.step(handed_down, key, position)) if trail else []
+            key = F.coalesce(entry.key, F.concat(opening, index, closing))
+            dot = F.when(entry.key.isNull() | (parent.path == nothing), nothing).otherwise(".")
+            path = F.concat(parent.path, dot, key)
+            own = named(path=path, key=key, depth=parent.depth + 1, cell=entry.cell)
+            inherited = named(trail=trail.step(parent.trail, key)) if trail else []
             return F.struct(*own, *inherited)
 
-        def with_descendants(node: Column) -> Column:
-            goes_on = is_container(node.cell)
-            if stop_at is not None:
-                goes_on &= stop_at > depth
-            descendants = inside(node.cell, node.path, node.trail if trail else None, depth + 1)
-            return F.when(goes_on, F.concat(F.array(node), descendants)).otherwise(F.array(node))
+        return F.transform(members(parent.cell), describe)
+
+    def add_level(found: Column, depth: Column) -> Column:
+        def with_children(node: Column) -> Column:
+            opens = (node.depth == depth - 1) & is_container(node.cell)
+            return F.when(opens, F.concat(F.array(node), children(node))).otherwise(F.array(node))
+
+        return F.flatten(F.transform(found, with_children))
 
-        def subtree(entry: Column, position: Column) -> Column:
-            return let(describe(entry, position), with_descendants)
+    top = named(path=F.lit(base_path), key=nothing, depth="-1", cell=cell)
+    top = F.array(F.struct(*top, *(named(trail=trail.start) if trail else [])))
+    found = F.reduce(F.sequence(F.lit(0), F.lit(max_depth)), top, add_level)
+    return F.filter(found, lambda node: node.depth >= 0)
 
-        if depth == max_depth:
-            return F.transform(_entries(container), describe)
-        return F.flatten(F.transform(_entries(container), subtree))
 
-    return F.when(is_container(cell), inside(cell, F.lit(base_path), trail and trail.start, 0))
+def node_counts(cell: Column, max_depth: int) -> Column:
+    """How many `nodes` a cell has down to each depth from 0 to `max_depth`."""
 
+    def children(parent: Column) -> Column:
+        return F.coalesce(contents(parent).cell, F.array())
 
-def _object_entries(cell: Column) -> Column:
-    return F.map_entries(F.from_json(cell, "map<string,string>"))
+    def descend(state: Column, _: Column) -> Column:
+        def counted(level: Column) -> Column:
+            total = F.element_at(state.counts, -1) + F.size(level)
+            return F.struct(*named(level=level, counts=F.concat(state.counts, F.array(total))))
 
+        return let(F.flatten(F.transform(state.level, children)), counted)
 
-def _entries(container: Column) -> Column:
-    """The (key, value) entries of an object or a list. Those of a list have a null key."""
-    no_keys = F.array().cast("array<string>").alias("key")
-    elements = F.arrays_zip(no_keys, F.from_json(container, "array<string>").alias("value"))
-    return F.when(container.startswith("{"), _object_entries(container)).otherwise(elements)
+    top = F.struct(*named(level=F.array(cell), counts="array(0)"))
+    counts = F.reduce(F.expr(f"sequence(0, {max_depth})"), top, descend).counts
+    return F.slice(counts, 2, max_depth + 1)
 
 
 def nested_strings(json_text: Column) -> Column:
@@ -183,6 +248,6 @@ def nested_strings(json_text: Column) -> Column:
 
     Much cheaper than `nodes` where it does not matter where a string was found.
     """
-    tokens = F.regexp_extract_all(json_text, F.lit(rf'"{_STRING_BODY}"(?:\s*+:)?'), 0)
+    tokens = F.regexp_extract_all(json_text, F.lit(rf"{STRING}(?:\s*+:)?"), 0)
     values = F.array_join(F.filter(tokens, lambda token: ~token.endswith(":")), ",")
-    return F.from_json(F.concat(F.lit("["), values, F.lit("]")), "array<string>")
+    return let(values, f"strings -> {_decoded_list('strings')}")

@@ -7,57 +7,89 @@ into 12. Here a damaged document is no document, and a member of the wrong type
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from forgepulse.functions import json_nodes
 from forgepulse.functions.columns import let, named
 
 # The only spelling of time that the API uses. The calendar has no year 0.
 TIMESTAMP_FORMAT = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
 
-
-def is_json(text: Column) -> Column:
-    """The text is exactly one complete JSON value, white space aside. Never null."""
-    return _seal_is_intact(_parse_with_seal(text), text)
-
-
-def member(variant: Column | str, path: str, sql_type: str) -> Column:
-    """The member at a dotted `path` (the value itself if empty), if JSON has it as `sql_type`.
-
-    `sql_type` is string, bigint, boolean or timestamp; or json, for any member as JSON text.
-    """
-    return _typed(variant, f"$.{path}" if path else "$", sql_type)
+# The tokens of RFC 8259, and white space.
+_ONLY_TOKENS = (
+    r'\A(?:"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+    r"|(?:-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?|true|false|null)(?![-+.\w])"
+    r"|[\[\]{}:, \t\r\n]++)*+\z"
+)
+
+# What is expected next, by what was expected and the token that came: a string (S), another
+# scalar (N) or a mark. V is any value; l and L are the start and rest of a list, o and O of an
+# object.
+_GRAMMAR = """map(
+    'VS', '', 'VN', '', 'V[', 'l', 'V{', 'o',
+    'l]', '', 'lS', 'L', 'lN', 'L', 'l[', 'lL', 'l{', 'oL', 'L]', '', 'L,', 'VL',
+    'o}', '', 'oS', ':VO', 'O}', '', 'O,', 'S:VO', 'SS', '', '::', '')"""
+_IS_ONE_VALUE = rf"""json -> '' = reduce(
+    regexp_extract_all(json, r'{json_nodes.STRING}|{json_nodes.LITERAL}|\S', 0),
+    'V',
+    (expected, token) -> concat(
+        {_GRAMMAR}[left(expected, 1) || CASE WHEN startswith(token, '"') THEN 'S'
+                                             WHEN contains('[]{{}}:,', token) THEN token
+                                             ELSE 'N' END],
+        substr(expected, 2)))
+"""
 
 
-def read_members(text: Column, **wanted: tuple[str, str]) -> Column:
-    """A struct with a `member` for each (path, sql_type), or null unless `is_json(text)`.
+def is_json(text: Column) -> Column:
+    """The text is exactly one complete JSON value of any size, white space aside. Never null.
 
-    One parse serves both the check and the reading.
+    Spark's parser settles nearly all texts. What it refuses may only be beyond its limits on
+    tokens and nesting, and is checked token by token.
     """
+    # A text cannot hold its own hash, so the hash comes second only after exactly one value.
+    seal = F.hex(F.xxhash64(text))
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')))
+    return (
+        F.when(F.try_variant_get(sealed, "$[1]", "string") == seal, True)
+        .when(text.rlike(_ONLY_TOKENS), let(text, _IS_ONE_VALUE).eqNullSafe(True))
+        .otherwise(False)
+    )
 
-    def read(parsed: Column) -> Column:
-        found = {name: _typed(parsed, f"$[0].{at}", kind) for name, (at, kind) in wanted.items()}
-        return F.when(_seal_is_intact(parsed, text), F.struct(*named(**found)))
-
-    return let(_parse_with_seal(text), read)
 
+def member(contents: Column | str, path: str, sql_type: str) -> Column:
+    """The `typed` member at a dotted `path`, given the `json_nodes.contents` of an object."""
+    key, _, deeper = path.partition(".")
+    cell = json_nodes.child(F.col(contents) if isinstance(contents, str) else contents, key)
+    if deeper:
+        return let(json_nodes.contents(cell), lambda inner: member(inner, deeper, sql_type))
+    return typed(cell, sql_type)
 
-def _typed(variant: Column | str, location: str, sql_type: str) -> Column:
-    if sql_type == "timestamp":
-        text = F.regexp_substr(_typed(variant, location, "string"), F.lit(TIMESTAMP_FORMAT))
-        return text.try_cast("timestamp")
-    found = F.try_variant_get(variant, location, "variant")
-    if sql_type == "json":
-        return F.to_json(found)
-    has_type = F.schema_of_variant(found) == sql_type.upper()
-    return F.when(has_type, F.try_variant_get(variant, location, sql_type))
 
+def typed(cell: Column, sql_type: str) -> Column:
+    """A cell's value if JSON has it as `sql_type`: string, bigint, boolean or timestamp.
 
-def _parse_with_seal(text: Column) -> Column:
-    # A text cannot hold its own hash, so the hash comes second only after exactly one value.
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), _seal(text), F.lit('"]')))
+    `digits` gives an integer of any size as text, and `json` any value as its source text.
+    """
+    match sql_type:
+        case "json":
+            return cell
+        case "string":
+            return json_nodes.string_value(cell)
+        case "boolean":
+            return let(cell, "json -> CASE json WHEN 'true' THEN true WHEN 'false' THEN false END")
+        case "digits":
+            digits = r"WHEN json = '-0' THEN '0' WHEN json RLIKE r'\A-?\d++\z' THEN json"
+            return let(cell, f"json -> CASE {digits} END")
+        case "bigint":
+            return typed(cell, "digits").try_cast("bigint")
+        case "timestamp":
+            time = f"text -> try_cast(regexp_substr(text, r'{TIMESTAMP_FORMAT}') AS TIMESTAMP)"
+            return let(typed(cell, "string"), time)
+    raise ValueError(f"JSON has no {sql_type}")
 
 
-def _seal(text: Column) -> Column:
-    return F.hex(F.xxhash64(text))
+def read_members(text: Column, **wanted: tuple[str, str]) -> Column:
+    """A struct with a `member` for each (path, sql_type), or null unless `is_json(text)`."""
 
+    def read(contents: Column) -> Column:
+        return F.struct(*named(**{name: member(contents, *how) for name, how in wanted.items()}))
 
-def _seal_is_intact(parsed: Column, text: Column) -> Column:
-    return F.try_variant_get(parsed, "$[1]", "string").eqNullSafe(_seal(text))
+    return F.when(is_json(text), let(json_nodes.contents(json_nodes.to_cell(text)), read))

@@ -3,11 +3,14 @@
 A person is a known account of type `User`. Bots would tie everything to everything.
 """
 
+from datetime import datetime
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forgepulse.features.events import ATTENTION_TYPES
+from forgepulse.functions import times
 from forgepulse.functions.columns import named
 from forgepulse.operators.graph import bipartite_rank, connected_components
 from forgepulse.operators.lookup import salted_lookup
@@ -53,6 +56,35 @@ def bus_factor(contributors: DataFrame) -> DataFrame:
     )
 
 
+def maintainer_absence(
+    contributors: DataFrame, events: DataFrame, failures: DataFrame, since: datetime, until: datetime
+) -> DataFrame:
+    """How much of each repository was written by people who took no part in it in a period.
+
+    Watching and forking are not taking part. The lead is absent if all who tie for the most
+    commits are. Where contributors or events were not fetched whole, only `num_people` is given.
+    """
+    happened = F.col("created_at")
+    in_period = (happened >= times.instant(since)) & (happened < times.instant(until))
+    taking_part = events.where(in_period & ~F.col("type").isin(*ATTENTION_TYPES))
+    present = taking_part.selectExpr("repo_id", "actor_id AS contributor_id", "true AS present")
+    failed = failures.where("endpoint IN ('contributors', 'events')")
+    measures = {
+        "num_absent": "count_if(present IS NULL)",
+        "absent_contribution_share": "sum(if(present, 0D, commits)) / sum(double(commits))",
+        "lead_is_absent": "max(if(present, commits, 0)) < max(commits)",
+    }
+    return (
+        _commits_by_person(contributors)
+        .join(present.distinct(), ["repo_id", "contributor_id"], "left")
+        .groupBy("repo_id")
+        .agg(*named(num_people="count(*)", **measures))
+        .join(failed.selectExpr("repo_id", "true AS failed").distinct(), "repo_id", "left")
+        .withColumns({name: F.expr(f"if(failed, NULL, {name})") for name in measures})
+        .drop("failed")
+    )
+
+
 def contributor_components(contributors: DataFrame) -> DataFrame:
     """Groups of repositories connected by shared people, each named after its lowest repo_id."""
     memberships = _people(contributors).select("contributor_id", "repo_id").distinct()

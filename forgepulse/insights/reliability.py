@@ -15,12 +15,8 @@ from forgepulse.settings import PAGE_SIZE
 TOLERANCE = 1e-9
 
 
-def first_page_bias(archive: Archive, as_of: datetime, page_size: int = PAGE_SIZE) -> DataFrame:
-    """Per feature, what changes if lists are cut to their first page, as a crawl cuts them.
-
-    `before` is the value from the whole archive. A feature that hardly changes can be taken from
-    a crawl; the others need pagination.
-    """
+def first_pages(archive: Archive, page_size: int = PAGE_SIZE) -> Archive:
+    """The archive as a crawl would see it, with each list cut to its first page."""
 
     def first_page(rows: DataFrame, *order: Column) -> DataFrame:
         # Spark applies a small rank limit before the shuffle too, so a long list is no hot key.
@@ -28,13 +24,22 @@ def first_page_bias(archive: Archive, as_of: datetime, page_size: int = PAGE_SIZ
         return rows.withColumn("place", place).where(F.col("place") <= page_size).drop("place")
 
     newest = F.desc("created_at")
-    crawled = replace(
+    return replace(
         archive,
         contributors=first_page(archive.contributors, F.desc("contributions")),
         tags=first_page(archive.tags, F.asc("pos")),
         events=first_page(archive.events, newest, F.desc("event_id")),
         deployments=first_page(archive.deployments, newest, F.desc("deployment_id")),
     )
+
+
+def first_page_bias(archive: Archive, as_of: datetime, page_size: int = PAGE_SIZE) -> DataFrame:
+    """Per feature, what changes if lists are cut to their first page, as a crawl cuts them.
+
+    `before` is the value from the whole archive. A feature that hardly changes can be taken from
+    a crawl; the others need pagination.
+    """
+    crawled = first_pages(archive, page_size)
     whole = feature_table(archive, as_of)
     names = numeric_features(whole)
     pairs = whole.select("repo_id", _values(names).alias("before")).join(

@@ -1,6 +1,8 @@
 """What becomes of issues and pull requests, pieced together from their events."""
 
-from pyspark.sql import DataFrame
+from datetime import datetime, timedelta
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgepulse.features.events import without_bots
@@ -8,10 +10,11 @@ from forgepulse.functions import times
 from forgepulse.functions.columns import named
 from forgepulse.functions.json_values import read_members
 from forgepulse.operators.lookup import salted_lookup
-from forgepulse.operators.ranks import medians
+from forgepulse.operators.ranks import holds_median, medians, value_ranks
 from forgepulse.runtime import evaluate_once, materialize
 
 THREAD = ["repo_id", "number"]
+STATE_CHANGES = ["opened", "closed", "reopened"]
 
 
 def issue_responsiveness(events: DataFrame) -> DataFrame:
@@ -45,47 +48,130 @@ def pull_request_outcomes(events: DataFrame) -> DataFrame:
 
     A request counts if its opening was seen, and its last event decides the outcome.
     """
-    merged = ("pull_request.merged", "boolean")
-    requests = materialize(
-        _thread_events(events, ["PullRequestEvent"], "number", merged=merged)
-        .where("action IN ('opened', 'closed', 'reopened')")
-        .groupBy(*THREAD)
-        .agg(
-            *named(
-                opened_at="min(created_at) FILTER (WHERE action = 'opened')",
-                latest="max(struct(created_at, event_id, action, merged))",
-            )
+    wait = F.when(F.col("merged"), times.micros_between("opened_at", "last_at")).alias("wait")
+    requests = materialize(_pull_requests(events).select("repo_id", "closed", wait))
+    counts = requests.groupBy("repo_id").agg(
+        *named(
+            num_merged="count(wait)",
+            num_rejected="count_if(closed) - count(wait)",
+            num_open="count_if(NOT closed)",
+            merge_ratio="try_divide(count(wait), count_if(closed))",
         )
-        .where("opened_at IS NOT NULL")
+    )
+    return counts.join(_median_hours(requests, "median_merge_hours"), "repo_id", "left")
+
+
+def review_coverage(events: DataFrame) -> DataFrame:
+    """Per repository: merged requests, those reviewed first, and how much one reviewer carries.
+
+    A review counts if a known account that is neither the author nor a bot gave it between the
+    opening and the merge, whatever its verdict.
+    """
+    merged = materialize(_pull_requests(events).where("merged"))
+    reviews = _thread_events(events, ["PullRequestReviewEvent"], "pull_request.number")
+    reviews = materialize(without_bots(reviews).where("actor_id IS NOT NULL"))
+    reviewed = materialize(
+        salted_lookup(reviews, merged, THREAD, spread_by=["event_id"], how="inner")
+        .where("created_at BETWEEN opened_at AND last_at AND NOT (actor_id <=> author)")
+        .select(*THREAD, "actor_id")
+        .distinct()
+    )
+    loads = reviewed.groupBy("repo_id", "actor_id").count().groupBy("repo_id")
+    return (
+        merged.groupBy("repo_id")
+        .agg(*named(num_merged="count(*)"))
+        .join(reviewed.groupBy("repo_id").agg(*named(n="count(DISTINCT number)")), "repo_id", "left")
+        .join(loads.agg(*named(people="count(*)", most="max(count)")), "repo_id", "left")
         .select(
             "repo_id",
+            "num_merged",
             *named(
-                closed="latest.action = 'closed'",
-                wait=F.when(
-                    F.expr("latest.action = 'closed' AND latest.merged"),
-                    times.micros_between("opened_at", "latest.created_at"),
-                ),
+                num_reviewed="coalesce(n, 0)",
+                num_reviewers="coalesce(people, 0)",
+                review_ratio="coalesce(n, 0) / num_merged",
+                top_reviewer_share="most / n",
             ),
         )
     )
-    counts = requests.groupBy("repo_id").agg(
+
+
+def issue_backlog(events: DataFrame, as_of: datetime) -> DataFrame:
+    """Per repository and month before `as_of`: new issues, and those open at the month's end.
+
+    Months run from the first opening on, quiet ones included. An issue counts from its first
+    opening, and is open unless its last event closed it. `median_age_days` is over the open ones.
+    """
+    steps = _thread_events(events, ["IssuesEvent"], "issue.number")
+    steps = steps.where(F.col("action").isin(STATE_CHANGES))
+    steps = steps.where(F.col("created_at") < times.instant(as_of))
+    by_month = steps.groupBy(*THREAD, times.utc_month("created_at").alias("month")).agg(
         *named(
-            num_merged="count(wait)",
-            num_rejected="count_if(closed) - count(wait)",
-            num_open="count_if(NOT closed)",
-            merge_ratio="try_divide(count(wait), count_if(closed))",
+            opened_at="min(created_at) FILTER (WHERE action = 'opened')",
+            state="max(struct(created_at, event_id, action)).action",
+        )
+    )
+    # Windows run over one issue's months, so the calendar bounds them.
+    issue = Window.partitionBy(*THREAD)
+    last_month = times.utc_month(times.instant(as_of - timedelta(microseconds=1)))
+    until = F.coalesce(F.add_months(F.lead("month").over(issue.orderBy("month")), -1), last_month)
+    spells = by_month.select("*", *named(start=F.min("opened_at").over(issue), until=until))
+    spells = materialize(spells.where(F.col("month") >= times.utc_month("start")))
+
+    month = ["repo_id", "month_start"]
+    month_end = times.utc_midnight(F.add_months("month_start", 1))
+    still_open = _each_month(spells.where("state <> 'closed'"), F.col("until"))
+    ages = value_ranks(
+        still_open.withColumn("age", times.micros_between("start", month_end)), month, "age"
+    )
+    middle_age = F.avg(F.when(holds_median("n_before", "n", "n_total"), F.col("age")))
+    stock = ages.groupBy(*month).agg(*named(num_open="sum(n)", median_age_days=middle_age / times.DAY))
+    new = spells.where("opened_at = start").groupBy("repo_id", F.col("month").alias("month_start"))
+    calendar = _each_month(spells.groupBy("repo_id").agg(*named(month="min(month)")), last_month)
+    return (
+        calendar.select(*month)
+        .join(new.agg(*named(num_new="count(*)")), month, "left")
+        .join(stock, month, "left")
+        .fillna(0, ["num_new", "num_open"])
+    )
+
+
+def _each_month(rows: DataFrame, last: Column) -> DataFrame:
+    """Repeat each row for every `month_start` from its `month` through `last`."""
+    passed = F.sequence(F.lit(0), F.months_between(last, "month").cast("int"))
+    months = F.transform(passed, lambda count: F.add_months("month", count))
+    return rows.withColumn("month_start", F.explode(months))
+
+
+def _pull_requests(events: DataFrame) -> DataFrame:
+    """Each request whose opening was seen: when and by whom, and how its last event left it."""
+    merged = ("pull_request.merged", "boolean")
+    opening = "min(struct(created_at, event_id, actor_id)) FILTER (WHERE action = 'opened')"
+    return (
+        _thread_events(events, ["PullRequestEvent"], "number", merged=merged)
+        .where(F.col("action").isin(STATE_CHANGES))
+        .groupBy(*THREAD)
+        .agg(*named(opening=opening, latest="max(struct(created_at, event_id, action, merged))"))
+        .where("opening IS NOT NULL")
+        .select(
+            *THREAD,
+            *named(
+                opened_at="opening.created_at",
+                author="opening.actor_id",
+                last_at="latest.created_at",
+                closed="latest.action = 'closed'",
+                merged="latest.action = 'closed' AND latest.merged",
+            ),
         )
     )
-    return counts.join(_median_hours(requests, "median_merge_hours"), "repo_id", "left")
 
 
 def _thread_events(
     events: DataFrame, types: list[str], number_path: str, **more: tuple[str, str]
 ) -> DataFrame:
-    """Timed events of these types whose payload gives a thread `number`, with their `action`."""
+    """Timed events of these types with their `action`, if they give a `number` of any size."""
     timed = events.where(F.col("type").isin(types) & F.col("created_at").isNotNull())
     content = read_members(
-        F.col("payload"), number=(number_path, "bigint"), action=("action", "string"), **more
+        F.col("payload"), number=(number_path, "digits"), action=("action", "string"), **more
     )
     kept = ["repo_id", "event_id", "type", "actor_id", "actor_login", "created_at", "content.*"]
     return evaluate_once(timed, content=content).select(*kept).where("number IS NOT NULL")

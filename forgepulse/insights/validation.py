@@ -1,13 +1,14 @@
 """Checks on the archive's endpoint tables before features are built from them."""
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.functions.columns import named
-from forgepulse.runtime import materialize
+from forgepulse.operators.lookup import may_be_among, salted_lookup
+from forgepulse.runtime import in_parallel, materialize
 from forgepulse.sources.files import WRITE_OPTIONS
 
 # The columns of each table that the features need.
@@ -19,6 +20,9 @@ REQUIRED_COLUMNS = {
     "repo_deployments": ("ref", "created_at"),
 }
 
+# Tables with wide rows in which rows with one id are identical. They are judged on a few columns.
+ROW_IDS = {"repo_events": "event_id"}
+
 REASONS = {"num_repeated": "repeated", "num_orphans": "orphan", "num_incomplete": "incomplete"}
 
 
@@ -29,27 +33,32 @@ def offending_rows(repos: DataFrame, tables: Mapping[str, DataFrame]) -> DataFra
     unknown, or else `incomplete` if it lacks a required value.
     """
     repo_ids = reduce(DataFrame.union, [rows.select("repo_id") for rows in tables.values()])
-    # Unknown ids are usually few. Once Spark can see that, it joins them without moving any rows.
     unknown = materialize(repo_ids.distinct().join(repos, "repo_id", "left_anti"))
-    found = [_offending_rows(unknown, name, rows) for name, rows in tables.items()]
-    return reduce(DataFrame.unionByName, found)
+    checks = [partial(_offending_rows, unknown, name, rows) for name, rows in tables.items()]
+    return reduce(DataFrame.unionByName, in_parallel(repos.sparkSession, checks))
 
 
 def _offending_rows(unknown: DataFrame, name: str, rows: DataFrame) -> DataFrame:
-    distinct = rows.groupBy(*rows.columns).agg(*named(copies="count(*)"))
-    incomplete = " OR ".join(f"{column} IS NULL" for column in REQUIRED_COLUMNS[name])
+    required = REQUIRED_COLUMNS[name]
+    identity = [ROW_IDS[name], "repo_id", *required] if name in ROW_IDS else rows.columns
+    incomplete = " OR ".join(f"{column} IS NULL" for column in required)
+    is_suspect = F.expr(f"copies > 1 OR {incomplete}") | may_be_among(F.col("repo_id"), unknown)
+    suspects = materialize(rows.groupBy(*identity).agg(*named(copies="count(*)")).where(is_suspect))
     offences = f"""
         stack(2, 'repeated', copies - 1,
                  CASE WHEN orphan THEN 'orphan' WHEN {incomplete} THEN 'incomplete' END, 1L)
         AS (reason, num_rows)
     """
-    record = F.to_json(F.struct(*rows.columns), WRITE_OPTIONS["json"])
-    return (
-        distinct.join(unknown.withColumn("orphan", F.lit(True)), "repo_id", "left")
+    offenders = (
+        salted_lookup(suspects, unknown.withColumn("orphan", F.lit(True)), ["repo_id"])
         .selectExpr("*", offences)
         .where("reason IS NOT NULL AND num_rows > 0")
-        .select(F.lit(name).alias("table_name"), "reason", record.alias("record"), "num_rows")
     )
+    if row_id := ROW_IDS.get(name):
+        whole = rows.where(may_be_among(F.col(row_id), suspects)).dropDuplicates([row_id])
+        offenders = whole.join(offenders.select(row_id, "reason", "num_rows"), row_id)
+    record = F.to_json(F.struct(*rows.columns), WRITE_OPTIONS["json"]).alias("record")
+    return offenders.select(F.lit(name).alias("table_name"), "reason", record, "num_rows")
 
 
 def validation_report(tables: Mapping[str, DataFrame], quarantine: DataFrame) -> DataFrame:

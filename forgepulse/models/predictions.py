@@ -11,7 +11,9 @@ from forgepulse.features.events import EVENT_FEATURES, WORK_TYPES, event_feature
 from forgepulse.features.table import numeric_features
 from forgepulse.functions import times
 from forgepulse.functions.columns import named
+from forgepulse.models import training
 from forgepulse.models.training import CLASSIFIER, REGRESSOR, cross_validate
+from forgepulse.runtime import materialize
 
 # Columns that measure attention themselves, and so would give the number of stars away.
 ATTENTION_FEATURES = (
@@ -33,6 +35,20 @@ def archived_scores(features: DataFrame, folder: str | None) -> DataFrame:
     return scored.selectExpr("repo_id", "label = 1 AS archived", "fold", "score")
 
 
+def score_new_repos(known: DataFrame, new: DataFrame, folder: str) -> DataFrame:
+    """Learn `archived` from one feature table, and score another with the model as it was saved.
+
+    The report in `folder` tells how well the scores separate the new repositories' own labels.
+    """
+    predictors = numeric_features(known.drop("archived"))
+    model_path = training.train(known, predictors, "archived", CLASSIFIER, folder)
+    scored = training.with_scores(materialize(new), CLASSIFIER, model_path)
+    scored = materialize(scored.select("repo_id", "archived", "score"))
+    metrics = CLASSIFIER.metrics(scored.withColumn("label", F.col("archived").cast("double")))
+    training.report_metrics(metrics, model_path, folder)
+    return scored
+
+
 def expected_stars(features: DataFrame, folder: str | None) -> DataFrame:
     """Held-out estimates of ln(1 + stars) from how a repository is built and run.
 

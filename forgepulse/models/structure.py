@@ -4,6 +4,7 @@ All three work on the same standardized vectors. Spark reduces those to a few mo
 means; only matrices with one row per feature are handled in NumPy.
 """
 
+import logging
 import math
 from functools import partial
 
@@ -15,8 +16,10 @@ from pyspark.sql import functions as F
 
 from forgepulse.functions.columns import named
 from forgepulse.runtime import cached, in_parallel, materialize, measure
+from forgepulse.sources.exports import publish
 from forgepulse.sources.literals import literal_table
-from forgepulse.sources.store import publish
+
+log = logging.getLogger(__name__)
 
 # Heavy-tailed features enter as ln(1 + x), and the others as they are.
 LOG_FEATURES = (
@@ -37,6 +40,7 @@ OUTLIER_THRESHOLD = 27.88
 MIN_VARIANCE = 1e-10
 
 KMEANS_SEEDS = (1, 2, 3)
+KMEANS_STEPS = 300
 DISTANCE_DECIMALS = 10
 
 
@@ -120,9 +124,12 @@ def _cluster(vectors: DataFrame, num_clusters: int) -> DataFrame:
     with cached(ordered.withColumn("features", array_to_vector(F.array(*VECTOR)))) as points:
 
         def fit(seed: int) -> KMeansModel:
-            return KMeans(k=num_clusters, seed=seed, tol=0.005, predictionCol="cluster").fit(points)
+            kmeans = KMeans(k=num_clusters, seed=seed, maxIter=KMEANS_STEPS, predictionCol="cluster")
+            return kmeans.fit(points)
 
         # Costs are compared in single precision, so that noise cannot break a tie between seeds.
         models = in_parallel(points.sparkSession, [partial(fit, seed) for seed in KMEANS_SEEDS])
         best = min(models, key=lambda model: np.float32(model.summary.trainingCost))
+        if best.summary.numIter == KMEANS_STEPS:
+            log.warning("k-means had not converged after %d steps", KMEANS_STEPS)
         return materialize(best.transform(points).drop("features"))

@@ -17,7 +17,7 @@ from forgepulse.functions.columns import named
 from forgepulse.insights.screening import separation
 from forgepulse.operators.ranks import number_rows
 from forgepulse.runtime import cached, in_parallel, materialize, measure
-from forgepulse.sources.store import Store, Table
+from forgepulse.sources.exports import Exports
 
 log = logging.getLogger(__name__)
 
@@ -26,8 +26,6 @@ NUM_FOLDS = 5
 # Partial sums meet in no fixed order, which disturbs a score's last digits. They are cut off.
 SCORE_DECIMALS = 6
 
-REPORT = Table("metric string, value double, model_path string")
-
 
 @dataclass(frozen=True)
 class Learner:
@@ -56,7 +54,7 @@ def _regression_metrics(scored: DataFrame) -> DataFrame:
 
 # With about a hundred inputs, Newton steps need far fewer passes over the data than gradient steps.
 CLASSIFIER = Learner(
-    estimator=lambda: GeneralizedLinearRegression(family="binomial", regParam=0.02, tol=0.01),
+    estimator=lambda: GeneralizedLinearRegression(family="binomial", regParam=0.02),
     link=lambda margin: 1 / (1 + F.exp(-margin)),
     metrics=_classification_metrics,
 )
@@ -105,21 +103,37 @@ def cross_validate(
         score = F.round(learner.link(F.coalesce(*margins)), SCORE_DECIMALS).alias("score")
         scored = materialize(vectors.select("repo_id", "label", "fold", score))
 
-    store = Store(spark, folder, report=REPORT)
-    model_path = None
-    if full_model:
-        model_path = f"{store.folder}/models/{uuid4().hex}"
-        PipelineModel([*encoder, full_model]).save(model_path)
-    metrics = learner.metrics(scored).toDF("metric", "value")
-    store.replace(report=metrics.withColumn("model_path", F.lit(model_path).cast("string")))
-    for row in store.read("report").collect():
-        log.info("%s = %s", row.metric, row.value)
+    exports = Exports(spark, folder)
+    model_path = _save_model(exports.folder, encoder, full_model) if full_model else None
+    report_metrics(learner.metrics(scored), model_path, exports.folder)
     return scored
 
 
+def train(
+    examples: DataFrame, predictors: Sequence[str], label: str, learner: Learner, folder: str
+) -> str | None:
+    """Fit one model on the rows with a `label`, save it in `folder`, and return its path if any."""
+    labelled = examples.selectExpr(*predictors, f"double({label}) AS label").dropna(subset="label")
+    encoder = _encoder(predictors)
+    encoded = PipelineModel(encoder).transform(materialize(labelled))
+    with cached(materialize(encoded.select("label", "features"))) as vectors:
+        if vectors.isEmpty():
+            return None
+        return _save_model(folder, encoder, learner.estimator().fit(vectors))
+
+
+def report_metrics(metrics: DataFrame, model_path: str | None, folder: str) -> None:
+    """Save and log the (metric, value) rows of a model, replacing the report in `folder`."""
+    exports = Exports(metrics.sparkSession, folder)
+    path = F.lit(model_path).cast("string")
+    exports.replace(report=metrics.toDF("metric", "value").withColumn("model_path", path))
+    for row in exports.read("report").collect():
+        log.info("%s = %s", row.metric, row.value)
+
+
 def read_report(spark: SparkSession, folder: str) -> DataFrame:
     """The held-out metrics of the last training run in `folder`, and where its model is."""
-    return Store(spark, folder, report=REPORT).read("report")
+    return Exports(spark, folder).read("report")
 
 
 def score_with_saved_model(rows: DataFrame, learner: Learner, folder: str) -> DataFrame:
@@ -127,9 +141,21 @@ def score_with_saved_model(rows: DataFrame, learner: Learner, folder: str) -> Da
     saved = read_report(rows.sparkSession, folder).first()
     if saved is None or saved.model_path is None:
         raise FileNotFoundError(f"no model has been trained into {folder}")
-    pipeline = PipelineModel.load(saved.model_path)
-    score = learner.link(_margin(pipeline.stages[-1]))
-    return pipeline.transform(rows).select("repo_id", score.alias("score"))
+    return with_scores(rows, learner, saved.model_path).select("repo_id", "score")
+
+
+def with_scores(rows: DataFrame, learner: Learner, model_path: str | None) -> DataFrame:
+    """Add the `score` of a saved model. Without a model, all weights count as zero."""
+    pipeline = PipelineModel.load(model_path) if model_path else PipelineModel([])
+    margin = _margin(pipeline.stages[-1] if model_path else None)
+    score = F.round(learner.link(margin), SCORE_DECIMALS).alias("score")
+    return pipeline.transform(rows).select(*rows.columns, score)
+
+
+def _save_model(folder: str, encoder: Sequence[Transformer], model: Model) -> str:
+    path = f"{folder}/models/{uuid4().hex}"
+    PipelineModel([*encoder, model]).save(path)
+    return path
 
 
 def _margin(model: Model | None) -> Column:

@@ -6,8 +6,8 @@ from forgepulse.crawl import changes, fields, flatten, frontier, profile, respon
 from forgepulse.functions.columns import named
 from forgepulse.runtime import materialize
 from forgepulse.settings import API_PREFIX
+from forgepulse.sources.exports import publish
 from forgepulse.sources.landing import Landing
-from forgepulse.sources.store import publish
 
 
 def scan_responses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

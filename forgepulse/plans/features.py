@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from forgepulse.crawl.ingest import crawled_archive
 from forgepulse.features import backfill, contributors, deployments, events, languages, root, tags
 from forgepulse.features.defaults import attach
-from forgepulse.features.table import Archive, feature_table
+from forgepulse.features.table import Archive, changed_features, feature_table
 from forgepulse.plans.crawl import repo_documents
+from forgepulse.plans.ingest import ingest_archive, response_upsert
 from forgepulse.settings import API_PREFIX, AS_OF
+from forgepulse.sources.exports import Exports, publish
 from forgepulse.sources.landing import Landing
 
 BACKFILL_DATES = tuple(backfill.month_starts(AS_OF, count=6))
@@ -34,6 +36,25 @@ def crawl_feature_table(
     return feature_table(crawled_archive(documents, responses), as_of)
 
 
+def feature_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    api_prefix: str = API_PREFIX,
+    as_of: datetime = AS_OF,
+) -> DataFrame:
+    """Carry refetches through the saved stages to the feature table, and list what changed."""
+    # Each stage is a job of its own, whose output folder is the next one's data folder.
+    saved = Exports(spark, output_dir)
+    merged, archive = f"{saved.folder}/crawl", f"{saved.folder}/archive"
+    publish(merged, repo_names=Landing(spark, data_dir).read("repo_names"))
+    response_upsert(spark, data_dir, f"{merged}/api_responses")
+    for name, crawl_dir in {"first_features": data_dir, "features": merged}.items():
+        ingest_archive(spark, crawl_dir, archive, api_prefix)
+        saved.replace(**{name: repo_feature_table(spark, archive, as_of)})
+    return changed_features(saved.read("first_features"), saved.read("features"))
+
+
 def root_features(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Give each repository's counts, flags and times, with its age and staleness in days."""
     return root.root_features(Landing(spark, data_dir).read("repos"), as_of)

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forgepulse.crawl import ingest
 from forgepulse.crawl.merge import EventHistory, RepoStore, ResponseStore
-from forgepulse.crawl.responses import endpoint_links
+from forgepulse.crawl.responses import all_attempts, endpoint_links
 from forgepulse.plans.crawl import repo_documents
 from forgepulse.runtime import materialize
-from forgepulse.settings import API_PREFIX
+from forgepulse.settings import API_PREFIX, FEATURE_ENDPOINTS
+from forgepulse.sources.exports import publish
 from forgepulse.sources.landing import Landing
-from forgepulse.sources.store import publish
 
 
 def _ingest_endpoint(
@@ -66,6 +66,18 @@ def ingest_deployments(
     return _ingest_endpoint(spark, data_dir, output_dir, api_prefix, "deployments")
 
 
+def ingest_archive(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, api_prefix: str = API_PREFIX
+) -> DataFrame:
+    """Save all typed tables from one lookup, as input for other jobs; list the failed endpoints."""
+    responses = Landing(spark, data_dir).read("api_responses")
+    archive = ingest.crawled_archive(repo_documents(spark, data_dir, api_prefix), responses)
+    endpoints = {f"repo_{name}": getattr(archive, name) for name in FEATURE_ENDPOINTS}
+    repos = ingest.nested_repos(archive.repos)
+    saved = publish(output_dir, repos=repos, endpoint_failures=archive.failures, **endpoints)
+    return saved.read("endpoint_failures")
+
+
 def response_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the refetch log into the response store; no failure or stale fetch undoes good data."""
     data = Landing(spark, data_dir)
@@ -91,7 +103,6 @@ def event_page_merge(
     """Build each repository's event history from overlapping polls of its events page."""
     data = Landing(spark, data_dir)
     links = endpoint_links(repo_documents(spark, data_dir, api_prefix), ["events"])
-    history = EventHistory(materialize(links), output_dir)
-    history.seed(data.read("api_responses"))
-    history.merge(data.read("api_refetches"))
+    history = EventHistory(spark, output_dir)
+    history.merge(links, all_attempts(data.read("api_responses"), data.read("api_refetches")))
     return history.read()

@@ -1,7 +1,7 @@
 """Jobs that report on the archive and on the feature table."""
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,8 +19,8 @@ from forgepulse.insights import (
 )
 from forgepulse.plans.features import BACKFILL_DATES, repo_feature_table
 from forgepulse.settings import AS_OF, PAGE_SIZE
+from forgepulse.sources.exports import publish
 from forgepulse.sources.landing import Landing
-from forgepulse.sources.store import publish
 
 
 def archive_validation(
@@ -109,6 +109,15 @@ def bus_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     return community.bus_factor(Landing(spark, data_dir).read("repo_contributors"))
 
 
+def maintainer_absence(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, days: int = 90
+) -> DataFrame:
+    """Measure how much of each repository was written by people who no longer take part."""
+    data = Landing(spark, data_dir)
+    tables = [data.read(name) for name in ("repo_contributors", "repo_events", "endpoint_failures")]
+    return community.maintainer_absence(*tables, as_of - timedelta(days=days), as_of)
+
+
 def contributor_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group repositories that are connected through shared people."""
     return community.contributor_components(Landing(spark, data_dir).read("repo_contributors"))
@@ -149,6 +158,16 @@ def pull_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return threads.pull_request_outcomes(Landing(spark, data_dir).read_for_parsing("repo_events"))
 
 
+def review_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how many merged pull requests another person reviewed, and how few did that work."""
+    return threads.review_coverage(Landing(spark, data_dir).read_for_parsing("repo_events"))
+
+
+def issue_backlog(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Rebuild each repository's stock of open issues and their age, month by month."""
+    return threads.issue_backlog(Landing(spark, data_dir).read_for_parsing("repo_events"), as_of)
+
+
 def deployment_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how often each repository deploys to each environment, and what went last."""
     return releases.deployment_cadence(Landing(spark, data_dir).read("repo_deployments"))

@@ -4,9 +4,10 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forgepulse.models import health, predictions, structure
-from forgepulse.plans.features import repo_feature_table
-from forgepulse.settings import AS_OF
+from forgepulse.models import effects, health, predictions, structure
+from forgepulse.plans.features import crawl_feature_table, repo_feature_table
+from forgepulse.runtime import scratch_path
+from forgepulse.settings import API_PREFIX, AS_OF
 from forgepulse.sources.landing import Landing
 
 # Two months before the reporting date, so that what followed is known.
@@ -25,6 +26,25 @@ def archived_classifier(
     return predictions.archived_scores(repo_feature_table(spark, data_dir, as_of), output_dir)
 
 
+def score_crawled_repos(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    api_prefix: str = API_PREFIX,
+    as_of: datetime = AS_OF,
+) -> DataFrame:
+    """Score how archived the crawled repositories look to a saved model of all the others."""
+    names = Landing(spark, data_dir).read("repo_names")
+    others = repo_feature_table(spark, data_dir, as_of).join(names, "repo_id", "anti")
+    crawled = crawl_feature_table(spark, data_dir, api_prefix, as_of)
+    return predictions.score_new_repos(others, crawled, output_dir or scratch_path(spark, "output"))
+
+
+def indicator_effects(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Estimate each main indicator's own relation to being archived, with its standard error."""
+    return effects.indicator_effects(repo_feature_table(spark, data_dir, as_of))
+
+
 def dormancy_forecast(
     spark: SparkSession,
     data_dir: str,

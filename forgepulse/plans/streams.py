@@ -7,6 +7,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forgepulse.features.deployments import with_recency
+from forgepulse.functions import times
 from forgepulse.settings import API_PREFIX, AS_OF
 from forgepulse.sources.landing import Landing
 from forgepulse.streaming import activity, fetches
@@ -44,7 +46,8 @@ def stream_deployment_features(
 ) -> DataFrame:
     """Keep each repository's deployment features current as deployments arrive."""
     deployments = Landing(spark, data_dir).stream("repo_deployments")
-    return activity.deployment_features(deployments, as_of, output_dir).drain().read("features")
+    features = activity.deployment_features(deployments, output_dir).drain().read("features")
+    return with_recency(features, times.instant(as_of))
 
 
 def stream_push_to_deploy(

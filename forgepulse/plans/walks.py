@@ -1,14 +1,24 @@
 """Jobs that follow each repository's API links and save or prune the path table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from forgepulse.crawl import retention, walk
-from forgepulse.crawl.collection import Collection
-from forgepulse.crawl.merge import with_refetches
+from forgepulse.crawl import retention
+from forgepulse.crawl.collection import OUTPUTS, Collection, export_walk
+from forgepulse.crawl.fields import ALLOWED_KEYS
+from forgepulse.crawl.responses import judge
+from forgepulse.crawl.walk import Walk, error_log
 from forgepulse.runtime import materialize
 from forgepulse.settings import API_PREFIX
+from forgepulse.sources.exports import publish
 from forgepulse.sources.landing import Landing
-from forgepulse.sources.store import publish
+
+# What matters in the accounts, commits and licences that lie beyond a repository's own pages.
+OTHER_DOCUMENT_KEYS = tuple(
+    "url login name type sha message parents repos_url followers_url following_url".split()
+)
+OTHER_DOCUMENT_PRUNED_PATHS = ("doc.login", "doc.repos_url", "doc.following_url")
 
 
 def _names_and_responses(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -23,10 +33,14 @@ def collection_run(
     api_prefix: str = API_PREFIX,
     max_depth: int = 1,
     num_batches: int = 2,
+    allowed_keys: Sequence[str] = ALLOWED_KEYS,
+    pruned_paths: Sequence[str] = retention.PRUNED_PATHS,
 ) -> DataFrame:
     """Walk, prune and save all listed repositories, resuming after a stop, and count the output."""
     names, responses = _names_and_responses(spark, data_dir)
-    collection = Collection(spark, output_dir, api_prefix, max_depth)
+    collection = Collection(
+        spark, output_dir, api_prefix, max_depth, OUTPUTS, allowed_keys, pruned_paths
+    )
     collection.collect(names, responses, num_batches)
     return collection.report(names)
 
@@ -37,9 +51,11 @@ def walk_export(
     output_dir: str | None = None,
     api_prefix: str = API_PREFIX,
     max_depth: int = 1,
+    allowed_keys: Sequence[str] = ALLOWED_KEYS,
 ) -> DataFrame:
     """Save the path table and the error log as CSV, and return the saved path table."""
-    collection = Collection(spark, output_dir, api_prefix, max_depth, ["rows", "errors"])
+    outputs = ["rows", "errors"]
+    collection = Collection(spark, output_dir, api_prefix, max_depth, outputs, allowed_keys)
     collection.export(*_names_and_responses(spark, data_dir))
     return collection.rows()
 
@@ -50,10 +66,12 @@ def walk_error_log(
     output_dir: str | None = None,
     api_prefix: str = API_PREFIX,
     max_depth: int = 1,
+    allowed_keys: Sequence[str] = ALLOWED_KEYS,
 ) -> DataFrame:
     """Save the links that the walk could not follow as CSV, and return the saved log."""
-    visits = walk.visit(*_names_and_responses(spark, data_dir), api_prefix, max_depth)
-    return publish(output_dir, "csv", errors=walk.error_log(visits)).read("errors")
+    crawl = _names_and_responses(spark, data_dir)
+    walk = Walk.of_repositories(*crawl, api_prefix, max_depth, allowed_keys)
+    return publish(output_dir, "csv", errors=walk.errors()).read("errors")
 
 
 def pruned_path_export(
@@ -62,9 +80,13 @@ def pruned_path_export(
     output_dir: str | None = None,
     api_prefix: str = API_PREFIX,
     max_depth: int = 1,
+    allowed_keys: Sequence[str] = ALLOWED_KEYS,
+    pruned_paths: Sequence[str] = retention.PRUNED_PATHS,
 ) -> DataFrame:
     """Save the path table without web links, templates and identifiers as CSV, and return it."""
-    collection = Collection(spark, output_dir, api_prefix, max_depth, ["pruned"])
+    collection = Collection(
+        spark, output_dir, api_prefix, max_depth, ["pruned"], allowed_keys, pruned_paths
+    )
     collection.export(*_names_and_responses(spark, data_dir))
     return collection.pruned()
 
@@ -75,14 +97,17 @@ def walk_refresh(
     output_dir: str | None = None,
     api_prefix: str = API_PREFIX,
     max_depth: int = 1,
+    allowed_keys: Sequence[str] = ALLOWED_KEYS,
+    pruned_paths: Sequence[str] = retention.PRUNED_PATHS,
 ) -> DataFrame:
     """Apply the refetch log to a saved walk, replacing only the repositories that it touches."""
     names, responses = _names_and_responses(spark, data_dir)
-    refetches = Landing(spark, data_dir).read_for_parsing("api_refetches")
-    collection = Collection(spark, output_dir, api_prefix, max_depth, ["rows", "errors"])
+    collection = Collection(
+        spark, output_dir, api_prefix, max_depth, ["rows", "errors"], allowed_keys, pruned_paths
+    )
     if collection.is_empty():
         collection.export(names, responses)
-    collection.refresh(names, with_refetches(responses, refetches), refetches)
+    collection.refresh(names, responses, Landing(spark, data_dir).read("api_refetches"))
     return collection.rows()
 
 
@@ -92,25 +117,48 @@ def deep_walk(
     output_dir: str | None = None,
     api_prefix: str = API_PREFIX,
     max_depth: int = 3,
+    allowed_keys: Sequence[str] = ALLOWED_KEYS,
 ) -> DataFrame:
     """Walk on through the links inside fetched documents, saving a log of those that fail."""
-    visits = materialize(walk.visit(*_names_and_responses(spark, data_dir), api_prefix, max_depth))
-    publish(output_dir, "csv", errors=walk.error_log(visits))
-    return walk.path_rows(visits, api_prefix, max_depth)
+    crawl = _names_and_responses(spark, data_dir)
+    walk = Walk.of_repositories(*crawl, api_prefix, max_depth, allowed_keys)
+    publish(output_dir, "csv", errors=error_log(walk.visits))
+    return walk.rows()
+
+
+def custom_walk(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    api_prefix: str = API_PREFIX,
+    max_depth: int = 2,
+    parent_path: str = "doc",
+    allowed_keys: Sequence[str] = OTHER_DOCUMENT_KEYS,
+    pruned_paths: Sequence[str] = OTHER_DOCUMENT_PRUNED_PATHS,
+) -> DataFrame:
+    """Walk from every landed document that the repositories' own walks leave out, into CSV."""
+    names, responses = _names_and_responses(spark, data_dir)
+    own = Walk.of_repositories(names, responses, api_prefix, max_depth=1)
+    visited = materialize(own.starts.select("url").union(own.tried.select("url")).distinct())
+    others = judge(responses.join(visited.hint("merge"), "url", "anti")).where("ok")
+    starts = others.withColumnRenamed("url", "start_url")
+    walk = Walk.of_documents(
+        starts, responses, api_prefix, max_depth, parent_path, visited, allowed_keys
+    )
+    return export_walk(walk, output_dir, pruned_paths).read("rows")
 
 
 def classify_paths(
     spark: SparkSession, data_dir: str, api_prefix: str = API_PREFIX, max_depth: int = 3
 ) -> DataFrame:
     """Label each row of a deep walk keep, aggregate or drop."""
-    visits = materialize(walk.visit(*_names_and_responses(spark, data_dir), api_prefix, max_depth))
-    return retention.classify_paths(walk.path_rows(visits, api_prefix, max_depth))
+    walk = Walk.of_repositories(*_names_and_responses(spark, data_dir), api_prefix, max_depth)
+    return retention.classify_paths(walk.rows())
 
 
 def drop_endpoints(
     spark: SparkSession, data_dir: str, api_prefix: str = API_PREFIX, max_depth: int = 1
 ) -> DataFrame:
     """Reduce the pruned path table to repository-level fields."""
-    visits = materialize(walk.visit(*_names_and_responses(spark, data_dir), api_prefix, max_depth))
-    paths = walk.path_rows(visits, api_prefix, max_depth)
-    return retention.drop_endpoints(retention.prune_paths(paths))
+    walk = Walk.of_repositories(*_names_and_responses(spark, data_dir), api_prefix, max_depth)
+    return retention.drop_endpoints(retention.prune_paths(walk.start_rows()))

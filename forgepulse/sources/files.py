@@ -3,6 +3,7 @@
 The calls go through Hadoop, so they work wherever Spark can write.
 """
 
+from contextlib import closing
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -61,3 +62,31 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system, location = _resolve(spark, path)
     if not file_system.createNewFile(location):
         raise FileExistsError(path)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears whole or not at all, and fail if it is there already."""
+    unfinished = f"{path}.{uuid4().hex}"
+    file_system, location = _resolve(spark, unfinished)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+    rename(spark, unfinished, path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        raise FileNotFoundError(path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Move a file or folder to a path that is still free."""
+    file_system, source = _resolve(spark, path)
+    _, target = _resolve(spark, new_path)
+    if file_system.exists(target):
+        raise FileExistsError(new_path)
+    if not (file_system.mkdirs(target.getParent()) and file_system.rename(source, target)):
+        raise OSError(f"could not rename {path} to {new_path}")

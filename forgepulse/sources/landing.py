@@ -3,10 +3,13 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from forgepulse.runtime import use_all_cores
 from forgepulse.sources import files
+from forgepulse.sources.exports import Exports
 from forgepulse.sources.schemas import TABLES, ddl
+from forgepulse.sources.store import Store
 
 FORMAT_BY_SUFFIX = {"parquet": "parquet", "jsonl": "json", "json": "json"}
 
@@ -23,13 +26,19 @@ class SchemaMismatch(ValueError):
 
 @dataclass(frozen=True)
 class Landing:
-    """Tables named `<table>.parquet` or `<table>.jsonl`, each a file or a folder of files."""
+    """Tables named `<table>.parquet` or `<table>.jsonl`, each a file or a folder of files.
+
+    A folder `<table>` that a job of this library has saved can be read too, so jobs feed each
+    other.
+    """
 
     spark: SparkSession
     folder: str
 
     def read(self, table: str) -> DataFrame:
-        """Read a table under its declared schema."""
+        """Read a table under its declared schema. A column that it lacks is null."""
+        if (saved := self._saved(table)) is not None:
+            return saved.to(StructType.fromDDL(ddl(TABLES[table])))
         suffix = self._suffix(table)
         file_format = FORMAT_BY_SUFFIX[suffix]
         reader = self.spark.read.schema(ddl(TABLES[table]))
@@ -58,7 +67,7 @@ class Landing:
         Without this, a missing column reads as null. JSON lines carry no schema; a value of the
         wrong type fails the read instead.
         """
-        if self._suffix(table) != "parquet":
+        if self._saved(table) is not None or self._suffix(table) != "parquet":
             return
         found = dict(self.spark.read.parquet(f"{self.folder}/{table}.parquet").dtypes)
         problems = [
@@ -69,6 +78,14 @@ class Landing:
         if problems:
             raise SchemaMismatch(f"{table}: {'; '.join(problems)}")
 
+    def _saved(self, table: str) -> DataFrame | None:
+        if not files.exists(self.spark, f"{self.folder}/{table}"):
+            return None
+        if store := Store.open(self.spark, f"{self.folder}/{table}"):
+            return store.read(next(iter(store.tables)))
+        exports = Exports(self.spark, self.folder)
+        return exports.read(table) if exports.has(table) else None
+
     def _suffix(self, table: str) -> str:
         for suffix in FORMAT_BY_SUFFIX:
             if files.exists(self.spark, f"{self.folder}/{table}.{suffix}"):

@@ -1,26 +1,30 @@
-"""Job outputs that change atomically, on plain Parquet or CSV folders.
+"""Tables that are merged into and change atomically, on plain Parquet folders.
 
-Spark's overwrite mode deletes before it writes, so a stopped job would leave nothing readable.
-Here each write goes to a new folder and counts only once its marker file exists:
+Each write goes to a new folder and counts only once its marker file exists:
 
-    <folder>/<table>/commit=7/part-...
+    <folder>/<table>/commit=7/part-...            a table that is only appended to
+    <folder>/_merged/<table>/commit=7/part-...    a table with keys
     <folder>/_commits/00000007.upsert
 
+The commits of a table with keys hold outdated rows too, so they lie where no plain reader looks.
 Nothing is ever deleted, and an upsert writes only the rows that change. One writer at a time.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from forgepulse.runtime import in_parallel, scratch_path
 from forgepulse.sources import files
 
+LAYOUT = "_tables.json"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -35,7 +39,6 @@ class Table:
     keys: Sequence[str] = ()
     keys_from: str | None = None
     partition_by: Sequence[str] = ()
-    file_format: str = "parquet"
 
 
 class Commit(NamedTuple):
@@ -57,6 +60,14 @@ class Store:
         self.folder = folder or scratch_path(spark, "output")
         self.tables = tables
 
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> Self | None:
+        """The store that has been written to `folder`, if there is one."""
+        if not files.exists(spark, f"{folder}/{LAYOUT}"):
+            return None
+        layout = json.loads(files.read_text(spark, f"{folder}/{LAYOUT}"))
+        return cls(spark, folder, **{name: Table(**table) for name, table in layout.items()})
+
     def replace(self, **frames: DataFrame) -> None:
         """Make `frames` the whole content of the store."""
         self._commit("replace", frames)
@@ -68,14 +79,18 @@ class Store:
         elif all(commit.label != label for commit in self._markers()):
             self._commit(f"upsert.{label}", frames)
 
-    def read(self, name: str) -> DataFrame:
-        """The current rows of a table. Later writes do not change the result."""
+    def read(self, name: str, partitions: Column | str = "true") -> DataFrame:
+        """The current rows of a table. Later writes do not change the result.
+
+        `partitions` is a condition on the partition columns, which must follow from the keys.
+        """
         table = self.tables[name]
         commits = self.commits()
-        rows = self._scan(name, commits)
+        rows = self._scan(name, commits).where(partitions)
         if table.keys and len(commits) > 1:
             newest = (
                 self._scan(table.keys_from or name, commits[1:])
+                .where(partitions)
                 .groupBy(*[F.col(key).alias(f"_{key}") for key in table.keys])
                 .agg(F.max("commit").alias("_commit"))
             )
@@ -109,10 +124,14 @@ class Store:
         def write(name: str) -> None:
             table = self.tables[name]
             rows = frames[name].select(*self._schema(name).names)
-            writer = rows.write.partitionBy(*table.partition_by)
-            options = files.WRITE_OPTIONS[table.file_format]
-            writer.save(self._path(name, number), table.file_format, **options)
-
+            rows.write.partitionBy(*table.partition_by).parquet(self._path(name, number))
+
+        if not files.exists(self.spark, f"{self.folder}/{LAYOUT}"):
+            layout = {
+                name: {**vars(table), "schema": self._schema(name).simpleString()}
+                for name, table in self.tables.items()
+            }
+            files.write_text(self.spark, f"{self.folder}/{LAYOUT}", json.dumps(layout))
         files.create_marker(self.spark, f"{self.folder}/_commits/{number:08d}.started")
         in_parallel(self.spark, [partial(write, name) for name in self.tables])
         files.create_marker(self.spark, f"{self.folder}/_commits/{number:08d}.{marker}")
@@ -126,23 +145,15 @@ class Store:
         schema = StructType([*self._schema(name), StructField("commit", LongType())])
         if not commits:
             return self.spark.createDataFrame([], schema).where("false")
-        file_format = self.tables[name].file_format
-        options = {**files.READ_OPTIONS[file_format], "basePath": f"{self.folder}/{name}"}
         paths = [self._path(name, number) for number in commits]
-        return self.spark.read.load(paths, file_format, schema, **options)
+        return self.spark.read.load(paths, "parquet", schema, basePath=self._table_folder(name))
 
     def _schema(self, name: str) -> StructType:
         schema = self.tables[name].schema
         return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
-    def _path(self, name: str, number: int) -> str:
-        return f"{self.folder}/{name}/commit={number}"
-
+    def _table_folder(self, name: str) -> str:
+        return f"{self.folder}/_merged/{name}" if self.tables[name].keys else f"{self.folder}/{name}"
 
-def publish(folder: str | None, file_format: str = "parquet", **frames: DataFrame) -> Store:
-    """Replace whatever an earlier run saved in `folder` with `frames`, all in one step."""
-    spark = next(iter(frames.values())).sparkSession
-    tables = {name: Table(rows.schema, file_format=file_format) for name, rows in frames.items()}
-    store = Store(spark, folder, **tables)
-    store.replace(**frames)
-    return store
+    def _path(self, name: str, number: int) -> str:
+        return f"{self._table_folder(name)}/commit={number}"

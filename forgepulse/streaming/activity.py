@@ -1,12 +1,9 @@
 """Feeds over the streams of events and deployments."""
 
-from datetime import datetime
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.features.deployments import features_from_ref_counts, ref_counts
+from forgepulse.features.deployments import ref_counts, timeless_features
 from forgepulse.features.events import features_from_type_counts, type_counts
 from forgepulse.functions import times
 from forgepulse.functions.columns import named
@@ -48,10 +45,9 @@ def event_features(events: DataFrame, folder: str | None) -> Feed:
     return feature_feed(type_counts(events), "type", features_from_type_counts, folder)
 
 
-def deployment_features(deployments: DataFrame, as_of: datetime, folder: str | None) -> Feed:
-    """Keep the table `features` equal to the batch deployment features of all rows so far."""
-    to_features = partial(features_from_ref_counts, as_of=times.instant(as_of))
-    return feature_feed(ref_counts(deployments), "ref", to_features, folder)
+def deployment_features(deployments: DataFrame, folder: str | None) -> Feed:
+    """Keep the `timeless_features` of all rows so far in `features`; readers add the recency."""
+    return feature_feed(ref_counts(deployments), "ref", timeless_features, folder)
 
 
 def daily_activity(events: DataFrame, folder: str | None) -> Feed:

@@ -5,14 +5,18 @@ from dataclasses import dataclass
 from threading import Lock
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from forgepulse.runtime import cached, fallback_settings, local_settings
+from forgepulse.runtime import cached, fallback_settings, local_settings, measure
 from forgepulse.sources.store import Store, Table
 
 # Reads merge all upserts since the last compaction, so their number is kept below this.
 MAX_UPSERTS = 32
 
+# Changing this calls for a new folder, since saved counts would be looked for in other parts.
+COUNT_PARTS = 32
+
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 # A stream copies the session's settings as it starts, so feeds must take turns at that.
@@ -82,21 +86,25 @@ def feature_feed(
 ) -> Feed:
     """Keep per-repository `features` current from streaming `counts` by repo_id and `detail`.
 
-    The state is one small row per count, never a set per repository. Features are recomputed from
-    the saved counts, for only the repositories that a batch touches.
+    The state is one small row per count, never a set per repository. Features are recomputed for
+    only the repositories that a batch touches. Saved counts are split into parts by repository,
+    and a batch reads only the parts that it touches.
     """
+    part = F.pmod(F.xxhash64("repo_id"), F.lit(COUNT_PARTS))
+    counts = counts.withColumn("part", part)
     store = Store(
         counts.sparkSession,
         folder,
-        counts=Table(counts.schema, ["repo_id", detail]),
+        counts=Table(counts.schema, ["repo_id", detail], partition_by=["part"]),
         features=Table(to_features(counts).schema, ["repo_id"]),
     )
 
     def to_tables(changed: DataFrame) -> dict[str, DataFrame]:
+        parts = measure(changed, numbers="collect_set(part)").numbers
         touched = changed.select("repo_id").distinct()
-        saved = store.read("counts").join(touched, "repo_id", "left_semi")
+        saved = store.read("counts", F.col("part").isin(parts)).join(touched, "repo_id", "semi")
         same_count = [saved[key].eqNullSafe(changed[key]) for key in ("repo_id", detail)]
         current = saved.join(changed, same_count, "left_anti").unionByName(changed)
-        return {"counts": changed, "features": to_features(current)}
+        return {"counts": changed.hint("rebalance", "part"), "features": to_features(current)}
 
     return Feed(counts, "update", store, to_tables)

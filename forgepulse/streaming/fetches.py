@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from forgepulse.crawl.flatten import flatten_json
 from forgepulse.crawl.responses import judge, root_urls
 from forgepulse.features.root import subscribers_to_stars_ratio
-from forgepulse.functions import times
+from forgepulse.functions import json_nodes, times
 from forgepulse.functions.columns import named
 from forgepulse.functions.json_values import member
 from forgepulse.runtime import evaluate_once
@@ -28,8 +28,9 @@ def latest_popularity(
     """
     counts = {name: member("root", name, "bigint") for name in POPULARITY_COUNTS}
     polls = fetches.where(fetches.url.startswith(f"{api_prefix}repos/"))
+    contents = json_nodes.contents(json_nodes.to_cell("body"))
     newest = (
-        evaluate_once(judge(polls).where("body_type = 'dict'"), root="parse_json(body)")
+        evaluate_once(judge(polls).where("body_type = 'dict'"), root=contents)
         .withColumns(counts)
         .groupBy("url")
         .agg(*named(poll="max(struct(fetched_at, fetch_id, stargazers_count, subscribers_count))"))

@@ -17,6 +17,7 @@ from forgepulse.crawl.retention import (
     PRUNED_PATHS,
     STRIPPED_KEYS,
 )
+from forgepulse.plans.walks import OTHER_DOCUMENT_KEYS, OTHER_DOCUMENT_PRUNED_PATHS
 from forgepulse.settings import API_PREFIX, ENDPOINTS
 from forgepulse.sources.schemas import NESTED_KEYS, RESPONSE
 from tests.support import load, rows_of
@@ -268,13 +269,32 @@ class SlowCrawl:
         return without(rows, "example_value")
 
     def _walk(self, max_depth):
+        starts = [
+            (repo, dict(sorted(self._fields(root), key=self._is_url)), set())
+            for repo, root in self._roots()
+        ]
+        return self._walk_from(starts, max_depth, "repo_id")
+
+    def custom_walk(self):
+        values = [value for _, root in self._roots() for _, value in self._fields(root)]
+        visited = {*filter(can_follow, values), *self.urls.values()}
+        starts = []
+        for url, body in self._bodies().items():
+            if kind(body) == "dict":
+                fields = [(key, body[key]) for key in OTHER_DOCUMENT_KEYS if key in body]
+                body = dict(sorted(fields, key=self._is_url))
+            if url not in visited:
+                starts.append((url, body, visited | {url}))
+        rows = self._walk_from(starts, 2, "start_url", parent=("doc",))[0]
+        return [row for row in rows if row["path"] not in OTHER_DOCUMENT_PRUNED_PATHS]
+
+    def _walk_from(self, starts, max_depth, key, parent=()):
         """Depth-first with an explicit stack; gives the path rows and the error log."""
         rows, errors = [], []
         bodies = self._bodies()
-        for repo, root in self._roots():
-            own, tried = [], set()
-            fields = sorted(self._fields(root), key=self._is_url)
-            stack = [((key,), value, 0) for key, value in reversed(fields)]
+        for repo, start, tried in starts:
+            own = []
+            stack = [((*parent, step), value, 0) for step, value in steps_into(start)][::-1]
             while stack:
                 steps, value, depth = stack.pop()
                 path, text = spell(steps), example(value)
@@ -297,8 +317,8 @@ class SlowCrawl:
             rows += [(repo, number, *row) for number, row in enumerate(own)]
         columns = "path key dtype example_value is_api_url fetch_status error_message depth"
         return (
-            table(f"repo_id row_index {columns}", rows),
-            table("repo_id path url error_type error_message depth", errors),
+            table(f"{key} row_index {columns}", rows),
+            table(f"{key} path url error_type error_message depth", errors),
         )
 
     def _problem(self, url):

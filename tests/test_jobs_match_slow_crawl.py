@@ -3,7 +3,6 @@
 import pytest
 
 from forgepulse.cli import jobs
-from forgepulse.crawl import walk
 from tests.slow_crawl import SlowCrawl, comparable
 from tests.support import assert_same_rows
 
@@ -31,9 +30,3 @@ def test_job_matches_slow_version(outputs, data_dir, job):
 def test_other_depths(spark, tricky_dir, name, max_depth):
     expected = getattr(SlowCrawl(tricky_dir), name)(max_depth)
     assert_same_rows(comparable(jobs()[name](spark, tricky_dir, max_depth=max_depth)), expected)
-
-
-def test_large_walks_are_numbered_in_ranges_to_the_same_effect(spark, tricky_dir, monkeypatch):
-    monkeypatch.setattr(walk, "MAX_BYTES_PER_TASK", 20_000)
-    result = jobs()["deep_walk"](spark, tricky_dir)
-    assert_same_rows(comparable(result), SlowCrawl(tricky_dir).deep_walk())

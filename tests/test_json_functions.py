@@ -1,6 +1,7 @@
 """Strict JSON reading and flattening. The damaged texts here are made up on purpose."""
 
 import json
+from random import Random
 
 import pytest
 from hypothesis import given, settings
@@ -94,6 +95,27 @@ def test_a_very_long_string_full_of_escapes_stays_whole(spark):
     assert flattened(spark, json.dumps([value]), "value") == [value]
 
 
+def test_no_token_is_too_long_and_no_nesting_too_deep(spark):
+    digits, key, text = "7" * 1001, "k" * 50_001, "\n" + "s" * 21_000_000
+    deep = "[" * 1000 + '"]", {}' + "]" * 1000
+    document = f'{{"n": {digits}, "{key}": {deep} , "s": {json.dumps(text)}, "last": 5}}'
+    assert evaluate(spark, is_json, [document, digits, deep, deep[:-1] + "}", deep + "]"]) == [
+        *[True] * 3,
+        *[False] * 2,
+    ]
+    assert flattened(spark, document, "value") == [digits, None, None, text, "5"]
+    assert flattened(spark, document.replace("ss", ""), "key") == ["n", key, "[0]", "s", "last"]
+    assert evaluate(spark, lambda x: read_members(x, n=("last", "bigint")).n, [document]) == [5]
+
+
+def test_validity_is_decided_alike_beyond_the_limits_of_the_parser(spark):
+    random = Random(1)
+    tokens = ["[", "]", "[", "]", "{", "}", ",", ":", '"a"', '"a":', "1", "-", ".5", "null", " "]
+    candidates = ["".join(random.choices(tokens, k=random.randint(1, 5))) for _ in range(4000)]
+    candidates = [f"[{'7' * 1001},{text}]" for text in candidates]
+    assert evaluate(spark, is_json, candidates) == list(map(slow_crawl.is_valid, candidates))
+
+
 def test_profiles_reach_any_depth(spark):
     event = {"event_id": "1", "type": "Deep", "payload": '{"a":' * 40 + "1.5" + "}" * 40}
     rows = rows_of(payload_schema_profile(frame(spark, "repo_events", [event])))

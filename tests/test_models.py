@@ -1,17 +1,19 @@
 """Held-out accuracy, freedom from leaks, and agreement with NumPy."""
 
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from forgepulse.features.events import WORK_TYPES
-from forgepulse.models import health, predictions, structure, training
+from forgepulse.features.table import Archive, feature_table
+from forgepulse.models import effects, health, predictions, structure, training
 from forgepulse.plans import features as feature_jobs
 from forgepulse.plans import models as jobs
 from forgepulse.runtime import materialize
-from forgepulse.settings import AS_OF
+from forgepulse.settings import AS_OF, FEATURE_ENDPOINTS
 from forgepulse.sources.landing import Landing
 from tests.support import assert_same_rows, load, only_row, rows_of
 
@@ -173,14 +175,45 @@ def test_health_scores_are_bounded_and_graded(features):
     assert open_scores[idle_days < 30].mean() > open_scores[idle_days > 365].mean() + 10
 
 
-def test_health_score_leaves_unknown_signals_out(spark):
+def test_unknown_signals_earn_no_points(spark):
     pillars = {"first": health.Pillar(3, ["a", "b"]), "second": health.Pillar(1, ["c"])}
     rows = [(1, 1.0, 0.5, 0.0), (2, 1.0, None, None), (3, None, None, None)]
     table = spark.createDataFrame(rows, "repo_id long, a double, b double, c double")
     table = table.withColumns({"archived": F.lit(None).cast("boolean"), "disabled": F.lit(False)})
     scores = health.health_score(table, pillars).orderBy("repo_id")
-    assert [tuple(row) for row in scores.select("health_score", "grade", "coverage").collect()] == [
-        (56.25, "C", 1.0),
-        (100.0, "A", 0.375),
-        (None, None, 0.0),
+    assert scores.select("health_score", "grade", "coverage", "best_case_score").collect() == [
+        (56.25, "C", 1.0, 56.25),
+        (37.5, "D", 0.375, 100.0),
+        (None, None, 0.0, None),
     ]
+
+
+def test_failed_endpoints_never_raise_a_health_score(spark, tricky_dir):
+    archive = Archive.read(Landing(spark, tricky_dir))
+    endpoints = F.explode(F.lit(list(FEATURE_ENDPOINTS))).alias("endpoint")
+    failed = replace(archive, failures=archive.repos.select("repo_id", endpoints))
+    before, after = (by_repo(health.health_score(feature_table(x, AS_OF))) for x in (archive, failed))
+    assert not (after.health_score > before.health_score).any()
+    assert (after.health_score < before.health_score).any()
+
+
+def test_indicator_effects_minimize_the_penalized_loss(features):
+    found = {row["term"]: row for row in rows_of(effects.indicator_effects(features))}
+    labels = by_repo(features).archived.dropna().astype(float)
+    design = numpy_vectors(features).loc[labels.index].assign(intercept=1)[list(found)].to_numpy()
+    coefficients = np.array([row["coefficient"] for row in found.values()])
+    penalty = np.diag([float(term != "intercept") for term in found])
+    chances = 1 / (1 + np.exp(-design @ coefficients))
+    assert np.allclose(design.T @ (chances - labels) + penalty @ coefficients, 0, atol=1e-3)
+    variances = np.linalg.inv(design.T * (chances * (1 - chances)) @ design + penalty).diagonal()
+    assert np.allclose([row["std_error"] ** 2 for row in found.values()], variances)
+    assert {row["num_repos"] for row in found.values()} == {len(labels)}
+    assert effects.indicator_effects(features.where("archived")).isEmpty()
+
+
+def test_a_model_of_the_archive_recognizes_crawled_repositories(spark, large_dir, tmp_path):
+    scored = by_repo(jobs.score_crawled_repos(spark, large_dir, str(tmp_path)))
+    assert scored.score.between(0, 1).all()
+    auc = pairwise_auc(scored.archived, scored.score)
+    assert auc >= 0.85
+    assert reported(spark, str(tmp_path))["held_out_auc"] == pytest.approx(auc)

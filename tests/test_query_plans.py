@@ -1,10 +1,16 @@
 """Properties of physical plans that small tables would not reveal through timing."""
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
 from forgepulse.cli import jobs
 from forgepulse.crawl.flatten import flatten_responses
+from forgepulse.crawl.responses import only_needed
+from forgepulse.crawl.walk import Walk
 from forgepulse.runtime import fallback_settings
+from forgepulse.settings import API_PREFIX
 from forgepulse.sources.landing import Landing
 
 
@@ -40,3 +46,33 @@ def test_plans_stay_in_the_jvm_and_force_no_broadcast(spark, tricky_dir, plan_of
     plan = plan_of(jobs()[job](spark, tricky_dir))
     for operator in ("EvalPython", "CartesianProduct", "Broadcast"):
         assert operator not in plan
+
+
+def shuffled_columns(plan):
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+    return [name.partition("#")[0] for columns in inputs for name in columns.split(", ")]
+
+
+def test_reports_on_links_shuffle_no_linked_body(spark, tricky_dir, plan_of):
+    data = Landing(spark, tricky_dir)
+    walk = Walk.of_repositories(data.read("repo_names"), data.read("api_responses"), API_PREFIX, 1)
+    for result in (walk.errors(), jobs()["endpoint_coverage"](spark, tricky_dir)):
+        shuffled = shuffled_columns(plan_of(result))
+        assert "url" in shuffled and "body" not in shuffled
+
+
+def test_roots_are_shuffled_once(spark, tricky_dir, plan_of):
+    assert shuffled_columns(plan_of(jobs()["repo_documents"](spark, tricky_dir))).count("body") == 1
+
+
+def test_flattened_rows_of_a_walk_are_never_shuffled(spark, tricky_dir, plan_of):
+    shuffled = shuffled_columns(plan_of(jobs()["deep_walk"](spark, tricky_dir, max_depth=1)))
+    assert "cell" in shuffled and not {"row_index", "node", "example_value"} & set(shuffled)
+
+
+def test_other_endpoints_are_left_at_the_scan_however_many_urls_are_wanted(spark):
+    responses = spark.range(3000).selectExpr("concat(id, if(id % 3 = 0, '/tags', '/events')) AS url")
+    wanted = spark.range(3_000_000).selectExpr("concat(id, '/tags') AS url")
+    assert only_needed(responses, wanted).groupBy(F.right("url", F.lit(4))).count().collect() == [
+        ("tags", 1000)
+    ]

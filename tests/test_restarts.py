@@ -21,15 +21,17 @@ def test_a_stopped_collection_resumes_without_redoing_saved_work(spark, tricky_d
         walks.collection_run(spark, tricky_dir, folder)
     assert len(repos_per_commit(spark, folder)) == 1
 
+    # Responses that were looked up before the stop are not read again.
+    names_only = land(tmp_path / "again", repo_names=load(tricky_dir, "repo_names"), api_responses=[])
     for _ in range(2):
-        assert_same_rows(walks.collection_run(spark, tricky_dir, folder), slow.collection_run())
+        assert_same_rows(walks.collection_run(spark, names_only, folder), slow.collection_run())
     first, second = repos_per_commit(spark, folder)
     assert first.isdisjoint(second)
     saved = Collection(spark, folder)
     assert_same_rows(comparable(saved.rows()), slow.walk_export())
     assert_same_rows(comparable(saved.pruned()), slow.pruned_path_export())
     assert_same_rows(saved.errors(), slow.walk_error_log())
-    assert spark.read.csv(saved.store.paths("pruned"), header=True).columns[0] == "row_index"
+    assert spark.read.csv(f"{folder}/pruned", header=True).columns[0] == "row_index"
 
     walks.walk_refresh(spark, tricky_dir, folder)
     assert_same_rows(comparable(saved.pruned()), slow.refreshed.pruned_path_export())
@@ -48,7 +50,7 @@ def test_a_refresh_replaces_only_touched_repositories_and_only_whole(spark, tric
         refreshed = walks.walk_refresh(spark, data_dir, folder)
         assert_same_rows(comparable(refreshed), slow.walk_refresh())
     assert_same_rows(Collection(spark, folder).errors(), slow.refreshed.walk_error_log())
-    everything, touched, *_ = repos_per_commit(spark, folder)
+    everything, touched = repos_per_commit(spark, folder)
     refetched = {row["url"] for row in refetches}
     assert touched == {row["repo_id"] for row in slow.select_keys() if row["value"] in refetched}
     assert set() < touched < everything

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from forgepulse.plans import crawl, ingest, insights
 from forgepulse.runtime import scratch_path
+from forgepulse.sources.exports import Exports, publish
 from forgepulse.sources.landing import Landing, SchemaMismatch
 from forgepulse.sources.schemas import TABLES
-from forgepulse.sources.store import Store, Table, publish
+from forgepulse.sources.store import Store, Table
 from tests.slow_crawl import SlowCrawl
 from tests.support import assert_same_rows, land, load, rows_of
 
@@ -34,7 +35,7 @@ def test_upserts_replace_by_key_and_survive_compaction(spark, tmp_path):
     store.compact()
     assert len(store.commits()) == 1
     assert values(before) == values(store.read("keyed")) == list("adfg")
-    assert values(store.read("log")) == list("abcdefg")
+    assert values(Store.open(spark, str(tmp_path)).read("log")) == list("abcdefg")
 
 
 def test_a_failed_write_changes_no_table(spark, tmp_path):
@@ -70,9 +71,25 @@ def test_csv_keeps_every_string_exactly(spark, tmp_path):
 
 def test_an_empty_csv_replaces_the_earlier_one_and_keeps_its_header(spark, tmp_path):
     publish(str(tmp_path), "csv", rows=pairs(spark, (1, "old")))
-    store = publish(str(tmp_path), "csv", rows=pairs(spark))
-    assert values(store.read("rows")) == []
-    assert spark.read.csv(store.paths("rows"), header=True).columns == ["key", "value"]
+    assert values(publish(str(tmp_path), "csv", rows=pairs(spark)).read("rows")) == []
+    assert spark.read.csv(f"{tmp_path}/rows", header=True).columns == ["key", "value"]
+
+
+def test_an_export_loses_nothing_that_was_there_before(spark, tmp_path):
+    old, new = pairs(spark, (1, "old")), pairs(spark, (1, "new"))
+    publish(str(tmp_path), first=old, second=old)
+    broken = new.withColumn("value", F.raise_error("made-up failure").cast("string"))
+    with pytest.raises(Exception, match="made-up failure"):
+        publish(str(tmp_path), first=new, second=broken)
+    assert values(Exports(spark, str(tmp_path)).read("first")) == ["old"]
+
+    assert values(publish(str(tmp_path), first=new).read("first")) == ["new"]
+    (superseded,) = tmp_path.glob("_superseded/*/first")
+    assert values(spark.read.parquet(str(superseded))) == ["old"]
+
+    (tmp_path / "notes").mkdir()
+    with pytest.raises(FileExistsError, match="not an export"):
+        publish(str(tmp_path), notes=new)
 
 
 def test_json_lines_scan_like_parquet_and_failures_are_set_aside(spark, tricky_dir, tmp_path):
@@ -95,7 +112,7 @@ def test_ingestion_saves_failed_repositories_and_whole_payloads(spark, tricky_di
     assert_same_rows(failed.select("repo_id", "endpoint"), expected)
     assert failed.where("outcome = 'success'").isEmpty()
     opened = rows_of(spark.read.parquet(f"{tmp_path}/rows").where("action = 'opened'"))
-    assert {row["payload"] for row in opened} == {'{"action":"opened"}'}
+    assert {row["payload"] for row in opened} == {json.dumps({"action": "opened"})}
 
 
 def test_validation_quarantines_whole_rows_with_table_and_reason(spark, tmp_path):

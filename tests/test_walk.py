@@ -3,10 +3,9 @@
 import json
 from collections import Counter
 
-from forgepulse.crawl import walk
 from forgepulse.crawl.fields import ALLOWED_KEYS
 from forgepulse.crawl.retention import prune_paths
-from forgepulse.runtime import materialize
+from forgepulse.crawl.walk import Walk
 from forgepulse.settings import ENDPOINTS
 from forgepulse.sources.schemas import ROOT_COUNTS, ROOT_FLAGS, ROOT_TIMES
 from tests.support import at, frame, rows_of
@@ -20,8 +19,8 @@ def walk_from(spark, root, documents, max_depth, keys=ALLOWED_KEYS):
         for path, body in {"repos/made/up": root, **documents}.items()
     ]
     names = frame(spark, "repo_names", [{"repo_id": 1, "full_name": "made/up"}])
-    visits = walk.visit(names, frame(spark, "api_responses", responses), API, max_depth, keys)
-    return walk.path_rows(materialize(visits), API, max_depth).orderBy("row_index")
+    landed = frame(spark, "api_responses", responses)
+    return Walk.of_repositories(names, landed, API, max_depth, keys).rows().orderBy("row_index")
 
 
 def test_a_complete_root_with_seven_first_pages(spark):

@@ -27,7 +27,7 @@ from forgepulse.llm.blocks import Blocks, Fingerprints, Tally
 from forgepulse.llm.columns import document_key
 from forgepulse.llm.prefix_tree import Groups, PrefixTree
 from forgepulse.operators.graph import connected_components
-from forgepulse.operators.lookup import balanced_join
+from forgepulse.operators.lookup import salted_lookup
 from forgepulse.runtime import materialize
 
 HASH_BITS = 56
@@ -82,8 +82,8 @@ def _grouped(docs: DataFrame, width: int, threshold: float) -> DataFrame:
     labelled = sets.drop("shared").join(_components(sets, share), "set_id")
     labelled = materialize(labelled.select("digest", "component", "first", "n"))
     groups = labelled.groupBy("component").agg(*named(first="min(first)", group_size="sum(n)"))
-    by_digest = balanced_join(labelled.select("digest", "component"), groups, ["component"])
-    linked = balanced_join(candidates.drop("shared"), by_digest, ["digest"])
+    by_digest = salted_lookup(labelled.select("digest", "component"), groups, ["component"])
+    linked = salted_lookup(candidates.drop("shared"), by_digest, ["digest"])
     alone = profiles.where("digest IS NULL").select("*", *named(first="key", group_size="1L"))
     columns = ["key", "n_shingles", "first", "group_size"]
     return linked.select(columns).unionByName(alone.select(columns))
@@ -153,7 +153,7 @@ def _components(sets: DataFrame, share: Fraction) -> DataFrame:
 
     members = materialize(_circle_members(sets, share))
     circles = members.groupBy("owner").agg(_num_pieces().alias("pieces"))
-    members = materialize(balanced_join(members, circles, ["owner"]))
+    members = materialize(salted_lookup(members, circles, ["owner"]))
     piece = F.when(F.expr("set_id = owner"), _all_of("pieces")).otherwise(_one_of("pieces"))
     roles = named(turn="0L", component="set_id", stored="true", probing="true")
     within = members.select("owner", "set_id", F.explode(piece).alias("piece"), *roles)
@@ -184,7 +184,7 @@ def _circle_members(sets: DataFrame, share: Fraction) -> DataFrame:
     owners = starts.groupBy("shingle").agg(*named(owner=f"min({qualified})", n="count(*)"))
     owners = owners.where("n > 1 AND owner IS NOT NULL").drop("n")
     return (
-        balanced_join(starts, owners, ["shingle"], "inner")
+        salted_lookup(starts, owners, ["shingle"], how="inner")
         .where(f"remaining * {p + q} >= (size + owner.size) * {p}")
         .selectExpr("owner.set_id AS owner", "set_id", "size")
         .distinct()
@@ -207,13 +207,13 @@ def _across_pieces(members: DataFrame) -> DataFrame:
     """Let the *strays* outside a circle's largest component probe its pieces, in bounded turns."""
     sizes = members.groupBy("owner", "component").count()
     largest = sizes.groupBy("owner").agg(*named(largest="max(struct(count, component)).component"))
-    strays = materialize(balanced_join(members, largest, ["owner"]).where("component <> largest"))
+    strays = materialize(salted_lookup(members, largest, ["owner"]).where("component <> largest"))
     turns = strays.groupBy("owner").agg(_num_pieces().alias("turns"))
 
     def dealt(rows: DataFrame, pieces: Column, its_turns: Column, stored: bool) -> DataFrame:
         roles = named(stored=F.lit(stored), probing=F.lit(not stored))
         return (
-            balanced_join(rows, turns, ["owner"], "inner")
+            salted_lookup(rows, turns, ["owner"], how="inner")
             .withColumn("piece", F.explode(pieces))
             .withColumn("turn", F.explode(its_turns))
             .select("owner", "set_id", "piece", "turn", "component", *roles)

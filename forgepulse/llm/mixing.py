@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from forgepulse.functions.columns import named
 from forgepulse.llm.columns import WORD, document_key, whole_text
-from forgepulse.operators.lookup import balanced_join
+from forgepulse.operators.lookup import salted_lookup
 from forgepulse.operators.ranks import number_rows_by_range
 from forgepulse.runtime import materialize, measure
 
@@ -98,7 +98,7 @@ def _plan_units(
 
     rate = f"if(size = 0, 0, least(target / source_size, {max_copies}))"
     lot = F.xxhash64(F.lit(seed), "key")
-    planned = balanced_join(units, sources.drop("weight"), ["origin"]).select(
+    planned = salted_lookup(units, sources.drop("weight"), ["origin"]).select(
         "*", *named(whole=f"floor({rate})", chance=f"{rate} % 1", lot=lot, node=F.pmod(lot, "leaves"))
     )
     rounded = _round_in_tree(planned, measure(sources, most="max(leaves)").most or 1)

@@ -75,7 +75,7 @@ def test_labelled_pages_teach_new_conventions(spark, model):
 
 def test_odd_pages_have_defined_texts(spark, model):
     long, deep = "<article>" + f"<p>{STORY}" * 5000, "<article>" + "<div>" * 20_000 + STORY
-    rows = [(1, None), (2, ""), (3, "<<![x <a"), (4, long), (None, deep), (None, deep)]
+    rows = [(1, None), (2, ""), (3, "<![x <a"), (4, long), (None, deep), (None, deep)]
     pages = documents(spark, rows, "page_id long, html string").selectExpr("*", "1 AS text")
     texts = [row.text for row in extract_main_text(pages, model).collect()]
     assert texts == ["", "", "", "\n".join([STORY] * 5000), STORY, STORY]

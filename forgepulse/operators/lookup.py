@@ -61,10 +61,3 @@ def may_be_among(value: Column, rows: DataFrame) -> Column:
     bitmaps = bitmaps.selectExpr("map_from_entries(collect_list(struct(number, bits)))")
     byte = F.substring(F.try_element_at(bitmaps.scalar(), number), F.shiftright(bit, 3) + 1, 1)
     return F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), bit % 8) == 1
-
-
-def balanced_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
-) -> DataFrame:
-    """`salted_lookup` by all columns."""
-    return salted_lookup(rows, table, keys, how=how)

@@ -12,10 +12,11 @@ from forgepulse.llm.transducers import Arc, Transducer
 
 Symbol = IntEnum(
     "Symbol",
-    "OTHER INSULT LEARNED_INSULT INTENSIFIER INTENT VIOLENCE TARGET NEGATION REPORT "
-    "OPEN_QUOTE CLOSE_QUOTE PAUSE CLAUSE_END ABUSE",
+    "OTHER INSULT LEARNED_INSULT DOUBTFUL_INSULT INTENSIFIER INTENT VIOLENCE TARGET NEGATION "
+    "REPORT OPEN_QUOTE CLOSE_QUOTE PAUSE CLAUSE_END ABUSE",
     start=0,
 )
+INSULTS = (Symbol.INSULT, Symbol.LEARNED_INSULT, Symbol.DOUBTFUL_INSULT)
 
 # The English cue words of each class. Insults in any language are also learned from labels.
 SEED_WORDS = {
@@ -34,6 +35,7 @@ PRIOR_WEIGHTS = {
     "clause": -1.0,
     "insult": 1.5,
     "learned_insult": 1.5,
+    "doubtful_insult": 0.5,
     "threat": 0.0,
     "intensified": 1.0,
     "targeted": 2.0,
@@ -43,7 +45,7 @@ PRIOR_WEIGHTS = {
 
 
 def _insult(intensified: bool, symbol: Symbol) -> Arc:
-    if symbol in (Symbol.INSULT, Symbol.LEARNED_INSULT):
+    if symbol in INSULTS:
         return Arc(False, Symbol.ABUSE, (symbol.name.lower(), *["intensified"] * intensified))
     return Arc(symbol == Symbol.INTENSIFIER, symbol)
 

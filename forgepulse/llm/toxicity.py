@@ -6,6 +6,7 @@ the grammar. A document is toxic unless every one of its matched clauses is harm
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field, replace
+from math import log
 
 import numpy as np
 import pyarrow as pa
@@ -15,20 +16,23 @@ from pyspark.sql import functions as F
 
 from forgepulse.functions.columns import named
 from forgepulse.llm import abuse_grammar, arrays
-from forgepulse.llm.abuse_grammar import PRIOR_WEIGHTS, SEED_WORDS, Symbol
+from forgepulse.llm.abuse_grammar import INSULTS, PRIOR_WEIGHTS, SEED_WORDS, Symbol
 from forgepulse.llm.columns import annotate, whole_text
 from forgepulse.llm.transducers import Transducer
 from forgepulse.runtime import materialize, measure
 
 # A term is a whole word, or its first few letters followed by a dash.
-STEM_LENGTHS = (4, 5, 6)
+STEM_LENGTHS = range(3, 9)
 
 MAX_TERMS = 50_000
-MIN_PRECISION = 0.9
 MIN_VOTES = 2
 
-# A term counts only if its documents would all be toxic by chance less often than this.
-SIGNIFICANCE = 0.005
+# The share of a term's documents that must be toxic for it to be a doubtful or a plain insult.
+DOUBTFUL_PRECISION = 0.6
+PLAIN_PRECISION = 0.9
+
+# A term counts only if chance would make so many of its documents toxic less often than this.
+SIGNIFICANCE = 0.001
 
 PRIOR_STRENGTH = 0.5
 FIT_STEPS = 300
@@ -81,7 +85,7 @@ class ToxicityModel:
 
         threats = np.intersect1d(rows_with(Symbol.INTENT), rows_with(Symbol.VIOLENCE))
         clauses = [[] for _ in range(len(texts))]
-        for row in np.union1d(rows_with(Symbol.INSULT, Symbol.LEARNED_INSULT), threats):
+        for row in np.union1d(rows_with(*INSULTS), threats):
             own = symbols[offsets[row] : offsets[row + 1]].tolist()
             clauses[row] += abuse_grammar.matched_clauses(self.grammar, own)
         return clauses
@@ -164,8 +168,8 @@ def _document_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
 def _learn_lexicon(examples: DataFrame, base_rate: float) -> dict[str, Symbol]:
     """The seed words, less the insults that the labels refute, and the terms that they bring out.
 
-    Rare words of a toxic text look telling too. So each toxic text votes only for its most
-    widespread telling term, and terms need several votes.
+    Rare words of a toxic text look telling too. So each toxic text votes only for its term with
+    the most evidence, and terms need several votes.
     """
 
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,11 +181,19 @@ def _learn_lexicon(examples: DataFrame, base_rate: float) -> dict[str, Symbol]:
     counts = examples.mapInArrow(count_terms, "term string, n bigint, n_toxic bigint")
     counts = counts.groupBy("term").agg(*named(n="sum(n)", precision="sum(n_toxic) / sum(n)"))
     is_seed = F.col("term").isin(SEED_WORDS[Symbol.INSULT].split())
-    is_telling = F.expr(f"precision >= {MIN_PRECISION} AND pow({base_rate}, n) < {SIGNIFICANCE}")
+    # The exponent of the Chernoff bound on that chance.
+    evidence = F.expr(
+        f"""n * (precision * ln(precision / {base_rate})
+                 + coalesce((1 - precision) * ln((1 - precision) / {1 - base_rate}), 0))"""
+    )
+    is_telling = (F.col("precision") >= DOUBTFUL_PRECISION) & (evidence > -log(SIGNIFICANCE))
+    is_telling &= F.col("precision") > base_rate
     is_refuted = is_seed & F.expr(f"precision <= {base_rate} AND n >= 10")
     ranked = counts.where(is_telling | is_refuted).withColumn("refuted", is_refuted)
-    ranked = ranked.orderBy(F.desc("n"), ~is_seed, -F.length("term"), "term").take(MAX_TERMS)
-    telling = pa.array([row.term for row in ranked if not row.refuted], pa.string())
+    order = [~F.col("refuted"), -evidence, ~is_seed, -F.length("term"), "term"]
+    ranked = ranked.orderBy(*order).take(MAX_TERMS)
+    precisions = {row.term: row.precision for row in ranked if not row.refuted}
+    telling = pa.array(precisions.keys(), pa.string())
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for toxic, terms, rows, numbers in _document_terms(batches):
@@ -191,13 +203,11 @@ def _learn_lexicon(examples: DataFrame, base_rate: float) -> dict[str, Symbol]:
             yield pa.record_batch({"term": telling.take(best[best < len(telling)])})
 
     votes = examples.where("toxic").mapInArrow(vote, "term string").groupBy("term").count()
-    learned = [row.term for row in votes.where(f"count >= {MIN_VOTES}").collect()]
-    refuted = [row.term for row in ranked if row.refuted]
-    return (
-        dict.fromkeys(sorted(learned), Symbol.LEARNED_INSULT)
-        | _seed_lexicon()
-        | dict.fromkeys(refuted, Symbol.OTHER)
-    )
+    learned = {
+        term: Symbol.DOUBTFUL_INSULT if precisions[term] < PLAIN_PRECISION else Symbol.LEARNED_INSULT
+        for term, _ in sorted(votes.where(f"count >= {MIN_VOTES}").collect())
+    }
+    return learned | _seed_lexicon() | {row.term: Symbol.OTHER for row in ranked if row.refuted}
 
 
 def _fit_weights(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:

@@ -1,6 +1,6 @@
 """Quality rules: a table of thresholds, compiled into one projection of built-in functions."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -143,20 +143,36 @@ def _counts(text: Column, stop_words: Sequence[str]) -> Column:
 
 
 def _count_repeat_words(words: Column) -> Column:
-    """How many words lie in a three-word window that occurs twice; sorting pairs such windows."""
+    """How many words lie in a three-word window that occurs twice.
 
-    def window(start: Column) -> Column:
-        text = F.concat_ws(" ", words[start], words[start + 1], words[start + 2])
-        return F.struct(*named(text=text, start=start))
+    Sorting brings equal windows together. Numbers sort much faster than text, so windows are first
+    sorted by a hash, and only those that share one are compared as text.
+    """
+
+    def window(start: Column) -> list[Column]:
+        return [words[start], words[start + 1], words[start + 2]]
+
+    def hashed(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(start)), 32) + start
+
+    def spelled(entry: Column) -> Column:
+        start = entry.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(*named(text=F.concat_ws(" ", *window(start)), start=start))
+
+    by_hash = F.transform(F.sequence(F.lit(0), F.size(words) - 3), hashed)
+    suspects = F.transform(_with_a_twin(by_hash, lambda entry: F.shiftright(entry, 32)), spelled)
+    repeats = _with_a_twin(suspects, lambda entry: entry.text)
+    places = F.flatten(F.transform(repeats, lambda x: F.array(x.start, x.start + 1, x.start + 2)))
+    return F.when(F.size(words) > 3, F.size(F.array_distinct(places))).otherwise(0)
+
+
+def _with_a_twin(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries whose `key`, by which they sort, occurs more than once."""
 
-    def covered(windows: Column) -> Column:
-        def places(rank: Column) -> Column:
-            starts = [windows[rank - 1]["start"], windows[rank]["start"]]
-            return F.array(*[start + step for start in starts for step in range(3)])
+    def among(ordered: Column) -> Column:
+        def has_twin(entry: Column, rank: Column) -> Column:
+            return key(entry).isin(key(F.get(ordered, rank - 1)), key(F.get(ordered, rank + 1)))
 
-        ranks = F.sequence(F.lit(1), F.size(windows) - 1)
-        repeats = F.filter(ranks, lambda rank: windows[rank]["text"] == windows[rank - 1]["text"])
-        return F.size(F.array_distinct(F.flatten(F.transform(repeats, places))))
+        return F.filter(ordered, has_twin)
 
-    windows = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), window))
-    return F.when(F.size(words) > 3, let(windows, covered)).otherwise(0)
+    return let(F.sort_array(entries), among)

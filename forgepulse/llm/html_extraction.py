@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from forgepulse.llm.columns import annotate
 from forgepulse.llm.crf import ChainCRF
 from forgepulse.llm.dom_blocks import Block, leaf_blocks
+from forgepulse.llm.sampling import bounded_sample
 from forgepulse.llm.starter_pages import starter_pages
 
 MAX_TRAINING_PAGE_CHARS = 200_000
@@ -44,9 +45,9 @@ def train_extractor(pages: DataFrame, max_pages: int = 200, num_starters: int =
     """
     size = F.greatest(F.length("html"), F.length("main_text"))
     usable = pages.where(F.col("html").isNotNull() & (size <= MAX_TRAINING_PAGE_CHARS))
-    sample = usable.select("html", "main_text").orderBy(F.xxhash64("html")).take(max_pages)
+    sample = bounded_sample(usable.select("html", "main_text"), max_pages, F.xxhash64("html"))
     examples = []
-    for html, known_text in chain(starter_pages(num_starters), sample):
+    for html, known_text in chain(starter_pages(num_starters), sample.collect()):
         blocks = leaf_blocks(html)
         if known_text is None:
             labels = [_placement(block.setting.regions) == "main" for block in blocks]

@@ -18,6 +18,7 @@ from forgepulse.functions.columns import named
 from forgepulse.llm import abuse_grammar, arrays
 from forgepulse.llm.abuse_grammar import INSULTS, PRIOR_WEIGHTS, SEED_WORDS, Symbol
 from forgepulse.llm.columns import annotate, whole_text
+from forgepulse.llm.sampling import bounded_sample
 from forgepulse.llm.transducers import Transducer
 from forgepulse.runtime import materialize, measure
 
@@ -27,9 +28,9 @@ STEM_LENGTHS = range(3, 9)
 MAX_TERMS = 50_000
 MIN_VOTES = 2
 
-# The share of a term's documents that must be toxic for it to be a doubtful or a plain insult.
+# The share of a term's documents that must be toxic for it to be a doubtful or a sure insult.
 DOUBTFUL_PRECISION = 0.6
-PLAIN_PRECISION = 0.9
+SURE_PRECISION = 0.9
 
 # A term counts only if chance would make so many of its documents toxic less often than this.
 SIGNIFICANCE = 0.001
@@ -110,7 +111,7 @@ def train_toxicity_model(
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
     known = known.groupBy("doc_id").agg(*named(toxic="max(int(toxic) <> 0)"))
-    chosen = known.orderBy(F.xxhash64("doc_id")).limit(max_labels)
+    chosen = bounded_sample(known, max_labels, F.xxhash64("doc_id"))
     texts = docs.select("doc_id", F.make_valid_utf8(whole_text()).alias("text"))
     examples = materialize(texts.join(F.broadcast(chosen), "doc_id").drop("doc_id").distinct())
     base_rate = measure(examples, rate="avg(int(toxic))").rate
@@ -204,7 +205,7 @@ def _learn_lexicon(examples: DataFrame, base_rate: float) -> dict[str, Symbol]:
 
     votes = examples.where("toxic").mapInArrow(vote, "term string").groupBy("term").count()
     learned = {
-        term: Symbol.DOUBTFUL_INSULT if precisions[term] < PLAIN_PRECISION else Symbol.LEARNED_INSULT
+        term: Symbol.DOUBTFUL_INSULT if precisions[term] < SURE_PRECISION else Symbol.LEARNED_INSULT
         for term, _ in sorted(votes.where(f"count >= {MIN_VOTES}").collect())
     }
     return learned | _seed_lexicon() | {row.term: Symbol.OTHER for row in ranked if row.refuted}

@@ -56,7 +56,9 @@ class ByteNetwork:
             np.add.at(totals, rows[batch], probabilities * lengths[batch, None])
         return totals / np.maximum(sizes, 1)[:, None]
 
-    def fit(self, texts: pa.Array, labels: np.ndarray, steps: int, rng: np.random.Generator) -> None:
+    def fit(
+        self, texts: pa.Array, labels: np.ndarray, steps: int, rng: np.random.Generator
+    ) -> None:
         """Train by Adam on random crops of non-empty texts. Half are short, as some texts are."""
         data, offsets = arrays.flat_bytes(texts)
         sizes = np.diff(offsets)

@@ -85,7 +85,7 @@ class Guesser:
         costs, last_parts = [0.0], [None]
         run_start, run_cost = 0, inf
         for end in range(1, len(value) + 1):
-            # Brute force is linear in length, so its best start only ever moves to the latest place.
+            # Brute force is linear in length, so its best start either stays or is the latest.
             if costs[end - 1] < run_cost:
                 run_start, run_cost = end - 1, costs[end - 1]
             run_cost += per_character

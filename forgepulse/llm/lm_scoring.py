@@ -124,7 +124,8 @@ def _token_counts(texts: DataFrame, num_symbols: int) -> DataFrame:
                 codes, vocabulary, _ = _tokens(batch["text"][part])
                 n = np.bincount(codes)
                 endings = _ending_symbols(vocabulary, num_symbols)
-                yield pa.record_batch({"token": vocabulary, "ending": endings, "n": n}).filter(n > 0)
+                counted = pa.record_batch({"token": vocabulary, "ending": endings, "n": n})
+                yield counted.filter(n > 0)
 
     counts = texts.mapInArrow(count, "token string, ending int, n bigint")
     return materialize(counts.groupBy("token", "ending").agg(*named(n="sum(n)")))

@@ -69,7 +69,8 @@ def pivot(sizes: Sequence[float], chances: Sequence[float], draws: Sequence[floa
         mass = sizes[held] * rounded[held]
         total = mass + sizes[other] * rounded[other]
         least, most = max(0.0, total - sizes[other]), min(total, sizes[held])
-        filled, rest = (held, other) if draws[other] * (most - least) < mass - least else (other, held)
+        held_gains = draws[other] * (most - least) < mass - least
+        filled, rest = (held, other) if held_gains else (other, held)
         if total >= sizes[filled]:
             rounded[filled], rounded[rest] = 1.0, min(1.0, (total - sizes[filled]) / sizes[rest])
             held = rest
@@ -98,9 +99,8 @@ def _plan_units(
 
     rate = f"if(size = 0, 0, least(target / source_size, {max_copies}))"
     lot = F.xxhash64(F.lit(seed), "key")
-    planned = salted_lookup(units, sources.drop("weight"), ["origin"]).select(
-        "*", *named(whole=f"floor({rate})", chance=f"{rate} % 1", lot=lot, node=F.pmod(lot, "leaves"))
-    )
+    draw = named(whole=f"floor({rate})", chance=f"{rate} % 1", lot=lot, node=F.pmod(lot, "leaves"))
+    planned = salted_lookup(units, sources.drop("weight"), ["origin"]).select("*", *draw)
     rounded = _round_in_tree(planned, measure(sources, most="max(leaves)").most or 1)
     # The root's leftover goes to the nearer whole number.
     return rounded.withColumn("copies", F.expr("whole + if(chance >= 0.5, 1, 0)"))
@@ -108,7 +108,8 @@ def _plan_units(
 
 def _weighted(sources: DataFrame, weights: DataFrame | Sequence[float]) -> DataFrame:
     if isinstance(weights, DataFrame):
-        listed = weights.groupBy(_origin().alias("origin")).agg(*named(weight="double(sum(weight))"))
+        by_source = weights.groupBy(_origin().alias("origin"))
+        listed = by_source.agg(*named(weight="double(sum(weight))"))
         return sources.join(listed, "origin", "left").fillna({"weight": 0.0})
     cycle = F.lit([float(weight) for weight in weights])
     weight = cycle[(F.col("position") % len(weights)).cast("int")]

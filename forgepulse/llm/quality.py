@@ -55,7 +55,7 @@ STOP_WORDS = """
 QUALITY_VERDICTS_SQL = rf"""
 WITH split AS (
     SELECT doc_id, coalesce(text, '') AS whole, regexp_extract_all(whole, '{WORD}') AS words,
-           [line FOR line IN string_split(whole, chr(10)) IF regexp_matches(line, '{WORD}')] AS lines
+           [l FOR l IN string_split(whole, chr(10)) IF regexp_matches(l, '{WORD}')] AS lines
     FROM documents
 ), numbered AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split

@@ -30,7 +30,7 @@ SHAPES = {
 }
 GUESSED = "credential"
 
-_NAME = r"(?i:pass(?:word|wd|phrase|code|wort)|pwd|secret|token|credentials?|[_-](?:key|pass)|apikey)"
+_NAME = r"(?i:pass(?:word|wd|phrase|code)|pwd|secret|token|credentials?|[_-](?:key|pass)|apikey)"
 _VALUE = r"""(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"'<>]*[^\s"'<>.,;)]))"""
 _WORD_WITH_DIGIT = r"""([^\s"'0-9]*[0-9](?:[^\s"']*[^\s"'.,;])?)"""
 

@@ -39,10 +39,13 @@ def odd_rows(first_id: int = 10_000) -> list[tuple[int | None, str | None]]:
     texts = [None, None, "", " \t\r\n", "x", "Ünï 😀\x00 ẞ x", "la " * 3000, "z" * 20_000, long]
     rows = list(enumerate(texts, first_id))
     twice = first_id + len(rows)
-    return rows + [(twice, repeated)] * 2 + [(twice, prose(rng, 60)), (None, repeated), (None, None)]
+    rows += [(twice, repeated), (twice, repeated), (twice, prose(rng, 60))]
+    return [*rows, (None, repeated), (None, None)]
 
 
-def documents(spark: SparkSession, rows: list, columns: str = "doc_id long, text string") -> DataFrame:
+def documents(
+    spark: SparkSession, rows: list, columns: str = "doc_id long, text string"
+) -> DataFrame:
     """The rows, with extra columns whose names could clash."""
     extras = {name: F.lit("extra") for name in [*CLASHING_COLUMNS, "a.b"]}
     return spark.createDataFrame(rows, columns).coalesce(3).withColumns(extras)

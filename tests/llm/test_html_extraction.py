@@ -2,7 +2,7 @@
 
 import re
 from html import unescape
-from itertools import pairwise, product
+from itertools import product
 
 import numpy as np
 import pytest
@@ -27,7 +27,7 @@ def test_viterbi_and_forward_backward_equal_enumeration():
     rng = np.random.default_rng(1)
     scores, transitions = rng.normal(size=7), rng.normal(size=(2, 2))
     paths = np.array(list(product([0, 1], repeat=6)))
-    odds = np.exp([path @ scores[1:] + sum(transitions[x] for x in pairwise(path)) for path in paths])
+    odds = np.exp(paths @ scores[1:] + transitions[paths[:, :-1], paths[:, 1:]].sum(axis=1))
     chances, pairs = marginals(scores, np.array([1, 6]), transitions)
     assert chances[1:] == pytest.approx(odds @ paths / odds.sum())
     assert pairs[0, 1] == pytest.approx(odds @ (np.diff(paths) == 1).sum(axis=1) / odds.sum())
@@ -62,7 +62,8 @@ def test_blocks_are_decoded_whatever_the_markup(html, texts):
     ],
 )
 def test_the_article_is_found_in_unseen_layouts(model, layout):
-    article = f"<h1>Flood</h1><p>{STORY}</p><div class=advert>{CHATTER}</div><p>{STORY}<p>So it goes."
+    article = f"<h1>Flood</h1><p>{STORY}</p><div class=advert>{CHATTER}</div>"
+    article += f"<p>{STORY}<p>So it goes."
     html = layout.format(article=article, other=CHATTER)
     assert main_text(html, model) == f"Flood\n{STORY}\n{STORY}\nSo it goes."
 

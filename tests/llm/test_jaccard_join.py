@@ -23,7 +23,8 @@ def slow_components(sets, threshold):
 
 def slow_groups(rows, width, threshold):
     def shingles(words):
-        return {tuple(words[at : at + width]) for at in range(max(1, len(words) - width + 1))} - {()}
+        starts = range(max(1, len(words) - width + 1))
+        return {tuple(words[at : at + width]) for at in starts if words}
 
     sets = [shingles(lower_words_of(text)) for _, text in rows]
     for (doc_id, _), own, group in zip(rows, sets, slow_components(sets, Fraction(threshold))):

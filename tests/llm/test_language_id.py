@@ -4,8 +4,8 @@ import numpy as np
 import pytest
 
 from forgepulse.llm import jobs, language_id
-from forgepulse.llm.byte_cnn import WINDOW_BYTES, ByteNetwork
 from forgepulse.llm.arrays import pack
+from forgepulse.llm.byte_cnn import WINDOW_BYTES, ByteNetwork
 from tests.llm.corpora import documents, odd_rows, prose
 
 COLUMNS = "doc_id long, text string, lang string"
@@ -50,7 +50,8 @@ def test_the_whole_text_decides(spark, model):
 
 def test_texts_without_letters_are_undetermined_and_rejected(spark, model):
     rng = random.Random(9)
-    babel = " ".join(prose(rng, 900, letters).encode()[:3000].decode(errors="ignore") for letters in ALPHABETS.values())
+    thirds = [prose(rng, 900, letters).encode()[:3000] for letters in ALPHABETS.values()]
+    babel = b" ".join(thirds).decode(errors="ignore")
     docs = documents(spark, [*odd_rows(), (1, "12 + 3"), (2, babel)])
     found = language_id.identify_languages(docs, model).collect()
     assert len(found) == docs.count()
@@ -66,7 +67,8 @@ def test_nothing_to_learn_from(spark):
     empty = documents(spark, [], COLUMNS)
     model = language_id.train_language_model(empty)
     assert language_id.identify_languages(empty, model).collect() == []
-    assert language_id.identify_languages(documents(spark, [(1, "a")]), model).first().lang_pred == "und"
+    found = language_id.identify_languages(documents(spark, [(1, "a")]), model)
+    assert found.first().lang_pred == "und"
 
 
 def test_held_out_accuracy(spark, data_root):

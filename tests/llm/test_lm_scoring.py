@@ -48,7 +48,7 @@ def test_counts_and_base_scores_equal_brute_force(spark, monkeypatch, frequent_t
     expected = [
         (
             sum(log10((counts[token] + 1) / (total + len(counts) + 1)) for token in text),
-            repr((doc_id, bool(held_out), len(text), sum(token in counts for token in text), total)),
+            repr((doc_id, bool(held_out), len(text), sum(x in counts for x in text), total)),
         )
         for (doc_id, _, held_out), text in zip(rows, texts)
     ]
@@ -74,5 +74,5 @@ def test_held_out_text_in_the_learned_order_beats_unigrams_and_shuffled_text(spa
 @pytest.mark.parametrize("rows", [[], [(1, "only held out", True), (2, None, True)]])
 def test_nothing_to_learn_from(spark, rows):
     found = lm_scoring.score_corpus(documents(spark, rows, COLUMNS), 4, 6, steps=1).collect()
-    assert [(row.n_known, row.train_tokens, row.base_score) for row in found] == [(0, 0, 0)] * len(rows)
+    assert [(x.n_known, x.train_tokens, x.base_score) for x in found] == [(0, 0, 0)] * len(rows)
     assert all(row.score == pytest.approx(row.n_tokens * log10(1 / 4)) for row in found)

@@ -13,14 +13,13 @@ def slow_counts(text):
     lines = [line for line in text.split("\n") if words_of(line)]
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
+    repeated = [start for start, window in enumerate(windows) if seen[window] > 1]
     return {
         "n_words": len(words),
         "word_chars": len("".join(words)),
         "n_symbols": sum(character in "#*$%&|<>" for character in text),
         "n_dup_lines": len(lines) - len(set(lines)),
-        "n_repeat_words": len(
-            {at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(3)}
-        ),
+        "n_repeat_words": len({start + step for start in repeated for step in range(3)}),
     }
 
 

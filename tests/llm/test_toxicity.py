@@ -24,7 +24,7 @@ def test_composition_equals_running_one_machine_after_the_other():
     bits = random.Random(0).choices([0, 1], k=50)
     inner = list(parity.run(bits))
     outer = delay.run(arc.output for arc in inner)
-    expected = [(second.output, first.weight + second.weight) for first, second in zip(inner, outer)]
+    expected = [(b.output, a.weight + b.weight) for a, b in zip(inner, outer)]
     assert [arc[1:] for arc in parity.compose(delay).run(bits)] == expected
 
 

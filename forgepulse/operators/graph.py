@@ -38,7 +38,7 @@ def hop_counts(starts: DataFrame, edges: DataFrame) -> DataFrame:
             arrivals = materialize(arrivals)
     reached = materialize(arrivals.groupBy("source").agg(*named(hops="min(hops)")))
     beyond = edges.join(reached, "source").select(*named(source="target", hops="hops + 1"))
-    return reached.unionByName(beyond).groupBy(*named(vertex="source")).agg(*named(hops="min(hops)"))
+    return reached.unionByName(beyond).groupBy("source").min("hops").toDF("vertex", "hops")
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
@@ -51,11 +51,11 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 
     Labels are arbitrary members. Hubs and the labels of giant components are salted in the joins.
     """
-    merges = []
+    merges, may_be_skewed = [], []
     while True:
         undirected = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
         edges = materialize(undirected.distinct())
-        if edges.isEmpty():
+        if not (num_edges := edges.count()):
             break
         rank = f"xxhash64({len(merges)}, choice)" if len(merges) % 2 else "choice"
         leaders = materialize(
@@ -64,22 +64,24 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
             .agg(*named(leader=f"min_by(choice, {rank})"))
         )
         merges.append(leaders)
-        edges = _relabel(_relabel(edges, "a", leaders), "b", leaders)
+        may_be_skewed.append(num_edges > EDGES_PER_SLICE)
+        for end in ("a", "b"):
+            edges = _relabel(edges, end, leaders, may_be_skewed[-1])
 
     # Composed from the last and smallest merge backward, so that the large ones are read once.
-    labels = vertices.selectExpr("vertex", "vertex AS leader")
-    chain = [labels, *merges]
-    while len(chain) > 1:
+    chain = [vertices.selectExpr("vertex", "vertex AS leader"), *merges]
+    for salted in reversed([False, *may_be_skewed][: len(merges)]):
         later = chain.pop()
-        chain[-1] = _relabel(chain[-1], "leader", later)
+        chain[-1] = _relabel(chain[-1], "leader", later, salted)
         if len(chain) % STEPS_PER_PLAN == 1:
             chain[-1] = materialize(chain[-1])
     return chain[0].selectExpr("vertex", "leader AS component")
 
 
-def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
+def _relabel(rows: DataFrame, column: str, leaders: DataFrame, salted: bool) -> DataFrame:
     renames = leaders.selectExpr(f"vertex AS {column}", "leader AS _leader")
-    joined = salted_lookup(rows, renames, [column])
+    join = salted_lookup if salted else DataFrame.join
+    joined = join(rows, renames, [column], how="left")
     return joined.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
 
 

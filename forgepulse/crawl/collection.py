@@ -159,14 +159,14 @@ class Collection:
         return walked.visits.select("*", *marks), walked.documents()
 
     def _looked_up(self, pending: DataFrame, responses: DataFrame, num_batches: int) -> Store:
-        """The visits and documents of `pending` by batch, from a stopped run if that has them all."""
+        """The visits and documents of `pending` by batch, from a stopped run that has them all."""
         folder = f"{self.store.folder}/_lookup"
         found = Store.open(self.spark, folder)
         if found is None or not self._unsaved(pending, found.read("visits")).isEmpty():
             batch = F.pmod(F.xxhash64("repo_id"), F.lit(num_batches))
             walked = [rows.withColumn("batch", batch) for rows in self._walk(pending, responses)]
             frames = dict(zip(("visits", "documents"), walked, strict=True))
-            tables = {name: Table(rows.schema, partition_by=["batch"]) for name, rows in frames.items()}
+            tables = {name: Table(frames[name].schema, partition_by=["batch"]) for name in frames}
             found = Store(self.spark, folder, **tables)
             found.replace(**frames)
         return found
@@ -179,7 +179,8 @@ class Collection:
         """Export the saved repositories, less any that `names` no longer lists."""
         rows, visits = self.store.read("rows"), self.store.read("visits")
         if names is not None and not self._roots().join(names, "repo_id", "anti").isEmpty():
-            rows, visits = (salted_lookup(x, names, ["repo_id"], how="semi") for x in (rows, visits))
+            rows = salted_lookup(rows, names, ["repo_id"], how="semi")
+            visits = salted_lookup(visits, names, ["repo_id"], how="semi")
         pruned = prune_paths(rows, self.pruned_paths)
         frames = {
             "rows": rows,

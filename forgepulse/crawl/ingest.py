@@ -106,7 +106,8 @@ def endpoint_rows(bodies: DataFrame, endpoint: str) -> DataFrame:
     usable = bodies.where(F.col("endpoint") == endpoint)
     if endpoint == "languages":
         members = usable.select("repo_id", F.inline(json_nodes.members(json_nodes.to_cell("body"))))
-        return members.select("repo_id", *named(language="key", bytes=typed(F.col("cell"), "bigint")))
+        size = typed(F.col("cell"), "bigint")
+        return members.select("repo_id", *named(language="key", bytes=size))
     return list_elements(usable, ["repo_id"], endpoint)
 
 

@@ -66,7 +66,7 @@ class ResponseStore:
         self.store = Store(spark, folder, responses=Table(schema, keys=["url"]))
 
     def seed(self, responses: DataFrame) -> None:
-        """Take in the first-crawl responses that the store has not seen, before or after refetches."""
+        """Take in any first-crawl responses that are new to the store, even after refetches."""
         first = _as_first_crawl(responses)
         if not self.store.commits():
             self.store.replace(responses=judge(first).withColumn("action", F.lit("kept")))
@@ -110,7 +110,8 @@ class RepoStore:
         stored = self.read()
         unseen = materialize(repos.join(stored.where(~_is_inserted()), "repo_id", "anti"))
         if not unseen.isEmpty():
-            crawled = stored.join(unseen.selectExpr("repo_id", "updated_at AS stored_at"), "repo_id")
+            ages = unseen.selectExpr("repo_id", "updated_at AS stored_at")
+            crawled = stored.join(ages, "repo_id")
             updated = crawled.where(_IS_NOT_OLDER).withColumn("action", F.lit("updated"))
             kept = unseen.join(updated, "repo_id", "anti").withColumn("action", F.lit("kept"))
             self.store.upsert(repos=kept.unionByName(updated.drop("stored_at")))

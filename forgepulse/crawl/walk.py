@@ -93,7 +93,7 @@ class Walk:
         visited: DataFrame | None = None,
         allowed_keys: Sequence[str] | None = None,
     ) -> Self:
-        """Walks from any valid JSON in (start_url, body). Only objects are cut to `allowed_keys`."""
+        """Walks from any valid JSON in (start_url, body). `allowed_keys` reduces objects."""
         cell = json_nodes.to_cell("body")
         if allowed_keys is not None:
             allowed = plain_before_urls(allowed_members("body", allowed_keys))
@@ -119,7 +119,8 @@ class Walk:
         )
         start_size = json_nodes.node_counts(F.col("cell"), self.max_depth)[self.max_depth]
         place = named(ord="CAST(array() AS ARRAY<INT>)", path=F.lit(self.parent_path))
-        starts = self.starts.select("*", *place, *named(depth=str(START_DEPTH), num_nodes=start_size))
+        extent = named(depth=str(START_DEPTH), num_nodes=start_size)
+        starts = self.starts.select("*", *place, *extent)
         both = followed.unionByName(starts, allowMissingColumns=True)
         return materialize(_placed(both.drop("node_counts", "cell"), self.key))
 
@@ -136,7 +137,7 @@ class Walk:
         return path_rows(self.visits, self.documents(), self.api_prefix, self.max_depth, self.key)
 
     def start_rows(self) -> DataFrame:
-        """The rows of the path table that belong to the starts. No linked body is moved for them."""
+        """The rows of the path table that belong to the starts, for which no body is moved."""
         starts = self._start_documents()
         return path_rows(starts.limit(0), starts, self.api_prefix, self.max_depth, self.key)
 
@@ -282,7 +283,7 @@ def _links(api_prefix: str, last_depth: int, base_path: str) -> Column:
         return F.array_compact(F.transform(nodes, as_link))
 
     # Sorting brings the occurrences of a URL together, the first one leading.
-    first_only = "found -> filter(found, (link, place) -> NOT link.url <=> get(found, place - 1).url)"
+    first_only = "found -> filter(found, (link, at) -> NOT link.url <=> get(found, at - 1).url)"
     nodes = json_nodes.nodes(F.col("cell"), last_depth, base_path=base_path)
     return let(F.sort_array(let(nodes, among)), first_only)
 

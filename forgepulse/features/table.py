@@ -86,10 +86,11 @@ def changed_features(old: DataFrame, new: DataFrame, tolerance: float = 1e-6) ->
     names = numeric_features(new)
     values = "array(" + ", ".join(f"double({name})" for name in names) + ")"
     labels = "array(" + ", ".join(f"'{name}'" for name in names) + ")"
+    moved = f"abs(new_value - old_value) > {tolerance}"
     return (
         old.selectExpr("repo_id", f"{values} AS old_value")
         .join(new.selectExpr("repo_id", f"{values} AS new_value"), "repo_id", "full")
         .selectExpr("*", f"{labels} AS feature")
         .selectExpr("repo_id", "inline(arrays_zip(feature, old_value, new_value))")
-        .where(f"isnull(old_value) <> isnull(new_value) OR abs(new_value - old_value) > {tolerance}")
+        .where(f"isnull(old_value) <> isnull(new_value) OR {moved}")
     )

@@ -57,7 +57,11 @@ def bus_factor(contributors: DataFrame) -> DataFrame:
 
 
 def maintainer_absence(
-    contributors: DataFrame, events: DataFrame, failures: DataFrame, since: datetime, until: datetime
+    contributors: DataFrame,
+    events: DataFrame,
+    failures: DataFrame,
+    since: datetime,
+    until: datetime,
 ) -> DataFrame:
     """How much of each repository was written by people who took no part in it in a period.
 

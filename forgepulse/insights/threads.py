@@ -76,11 +76,12 @@ def review_coverage(events: DataFrame) -> DataFrame:
         .select(*THREAD, "actor_id")
         .distinct()
     )
+    covered = reviewed.groupBy("repo_id").agg(*named(n="count(DISTINCT number)"))
     loads = reviewed.groupBy("repo_id", "actor_id").count().groupBy("repo_id")
     return (
         merged.groupBy("repo_id")
         .agg(*named(num_merged="count(*)"))
-        .join(reviewed.groupBy("repo_id").agg(*named(n="count(DISTINCT number)")), "repo_id", "left")
+        .join(covered, "repo_id", "left")
         .join(loads.agg(*named(people="count(*)", most="max(count)")), "repo_id", "left")
         .select(
             "repo_id",
@@ -123,8 +124,8 @@ def issue_backlog(events: DataFrame, as_of: datetime) -> DataFrame:
     ages = value_ranks(
         still_open.withColumn("age", times.micros_between("start", month_end)), month, "age"
     )
-    middle_age = F.avg(F.when(holds_median("n_before", "n", "n_total"), F.col("age")))
-    stock = ages.groupBy(*month).agg(*named(num_open="sum(n)", median_age_days=middle_age / times.DAY))
+    middle_age = F.avg(F.when(holds_median("n_before", "n", "n_total"), F.col("age"))) / times.DAY
+    stock = ages.groupBy(*month).agg(*named(num_open="sum(n)", median_age_days=middle_age))
     new = spells.where("opened_at = start").groupBy("repo_id", F.col("month").alias("month_start"))
     calendar = _each_month(spells.groupBy("repo_id").agg(*named(month="min(month)")), last_month)
     return (

@@ -124,8 +124,8 @@ def _cluster(vectors: DataFrame, num_clusters: int) -> DataFrame:
     with cached(ordered.withColumn("features", array_to_vector(F.array(*VECTOR)))) as points:
 
         def fit(seed: int) -> KMeansModel:
-            kmeans = KMeans(k=num_clusters, seed=seed, maxIter=KMEANS_STEPS, predictionCol="cluster")
-            return kmeans.fit(points)
+            kmeans = KMeans(k=num_clusters, maxIter=KMEANS_STEPS, predictionCol="cluster")
+            return kmeans.setSeed(seed).fit(points)
 
         # Costs are compared in single precision, so that noise cannot break a tie between seeds.
         models = in_parallel(points.sparkSession, [partial(fit, seed) for seed in KMEANS_SEEDS])

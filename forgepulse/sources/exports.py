@@ -57,7 +57,7 @@ class Exports:
     ) -> str:
         for name in frames:
             if files.exists(self.spark, f"{self.folder}/{name}") and not self.has(name):
-                raise FileExistsError(f"{self.folder}/{name} is not an export, so it stays as it is")
+                raise FileExistsError(f"{self.folder}/{name} exists and is not an export")
         version = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
 
         def write(name: str) -> None:

@@ -153,7 +153,8 @@ class Store:
         return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     def _table_folder(self, name: str) -> str:
-        return f"{self.folder}/_merged/{name}" if self.tables[name].keys else f"{self.folder}/{name}"
+        parent = f"{self.folder}/_merged" if self.tables[name].keys else self.folder
+        return f"{parent}/{name}"
 
     def _path(self, name: str, number: int) -> str:
         return f"{self._table_folder(name)}/commit={number}"

@@ -192,7 +192,8 @@ def test_failed_endpoints_never_raise_a_health_score(spark, tricky_dir):
     archive = Archive.read(Landing(spark, tricky_dir))
     endpoints = F.explode(F.lit(list(FEATURE_ENDPOINTS))).alias("endpoint")
     failed = replace(archive, failures=archive.repos.select("repo_id", endpoints))
-    before, after = (by_repo(health.health_score(feature_table(x, AS_OF))) for x in (archive, failed))
+    tables = [feature_table(source, AS_OF) for source in (archive, failed)]
+    before, after = (by_repo(health.health_score(table)) for table in tables)
     assert not (after.health_score > before.health_score).any()
     assert (after.health_score < before.health_score).any()
 

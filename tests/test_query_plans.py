@@ -71,7 +71,7 @@ def test_flattened_rows_of_a_walk_are_never_shuffled(spark, tricky_dir, plan_of)
 
 
 def test_other_endpoints_are_left_at_the_scan_however_many_urls_are_wanted(spark):
-    responses = spark.range(3000).selectExpr("concat(id, if(id % 3 = 0, '/tags', '/events')) AS url")
+    responses = spark.range(3000).selectExpr("id || if(id % 3 = 0, '/tags', '/events') AS url")
     wanted = spark.range(3_000_000).selectExpr("concat(id, '/tags') AS url")
     assert only_needed(responses, wanted).groupBy(F.right("url", F.lit(4))).count().collect() == [
         ("tags", 1000)

@@ -96,7 +96,7 @@ def test_issue_backlog(spark, event):
     steps = [(1, "opened", "01-30"), (1, "closed", "02-01"), (1, "reopened", "04-30")]
     steps += [(HUGE, "opened", "01-28"), (HUGE, "closed", "01-31"), (HUGE, "reopened", "01-31")]
     steps += [(HUGE, "closed", "03-01"), (3, "reopened", "01-01"), (4, "opened", "05-01")]
-    events = [event("Issues", time, action=action, issue={"number": n}) for n, action, time in steps]
+    events = [event("Issues", time, action=what, issue={"number": n}) for n, what, time in steps]
     result = threads.issue_backlog(frame(spark, "repo_events", events * 2), at("2026-05-01"))
     assert tuples(result) == [
         (1, date(2026, 1, 1), 2, 2, 3.0),
@@ -178,7 +178,7 @@ def test_language_totals_and_peer_percentiles(spark):
         ("C", 3, 3, 85, 0.85, 0.75),
         ("Go", 2, 0, 15, 0.15, 0.375),
     ]
-    columns = ", ".join(f"{name} long" for name in ["repo_id", *portfolio.PEER_PERCENTILES.values()])
+    columns = ["repo_id", *portfolio.PEER_PERCENTILES.values()]
     rows = [(1, 5, 1, None, 9), (2, 5, 2, 1, 8), (3, 9, 3, 2, 7), (4, 0, 0, 0, None)]
     assert tuples(portfolio.peer_percentiles(spark.createDataFrame(rows, columns), languages)) == [
         (1, "C", 2 / 3, 1 / 3, None, 1.0),

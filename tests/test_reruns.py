@@ -60,8 +60,9 @@ def test_a_plain_reader_sees_only_the_latest_run(spark, tmp_path):
 
     def run_twice(job):
         table, file_format = EXPORTS[job]
-        counts = [cli.jobs()[job](spark, data, f"{tmp_path}/{job}").count() for data in (large, small)]
-        plain = spark.read.load(f"{tmp_path}/{job}/{table}", file_format, header=True)
+        folder = f"{tmp_path}/{job}"
+        counts = [cli.jobs()[job](spark, data_dir, folder).count() for data_dir in (large, small)]
+        plain = spark.read.load(f"{folder}/{table}", file_format, header=True)
         assert counts[0] > counts[1] == plain.count() > 0, job
 
     in_parallel(spark, [partial(run_twice, job) for job in EXPORTS])

@@ -22,7 +22,8 @@ def test_a_stopped_collection_resumes_without_redoing_saved_work(spark, tricky_d
     assert len(repos_per_commit(spark, folder)) == 1
 
     # Responses that were looked up before the stop are not read again.
-    names_only = land(tmp_path / "again", repo_names=load(tricky_dir, "repo_names"), api_responses=[])
+    names = load(tricky_dir, "repo_names")
+    names_only = land(tmp_path / "again", repo_names=names, api_responses=[])
     for _ in range(2):
         assert_same_rows(walks.collection_run(spark, names_only, folder), slow.collection_run())
     first, second = repos_per_commit(spark, folder)

@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,8 @@ from forgepulse.sources.files import WRITE_OPTIONS
 
 Job = Callable[..., DataFrame]
 
+JOB_MODULES = (walks, crawl, ingest, features, insights, models, streams)
+
 # How to read an option, by the type of the job's argument.
 _OPTION_TYPES = {
     int: {"type": int},
@@ -26,22 +29,23 @@ _OPTION_TYPES = {
 }
 
 
-def jobs() -> dict[str, Job]:
-    """Every job, by name."""
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Job]:
+    """Every job that the modules define, by name."""
     return {
         name: function
-        for module in (walks, crawl, ingest, features, insights, models, streams)
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     """A parser whose help text comes from the jobs' signatures and docstrings."""
-    parser = argparse.ArgumentParser(prog="forgepulse", description="Run a repository health job.")
+    parser = argparse.ArgumentParser(prog="forgepulse", description="Run a Spark job.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
+        command.set_defaults(function=job)
         command.add_argument("--data-dir", required=True, help="the folder of landed tables")
         command.add_argument("--output-dir", help="where to save; without it, rows are only shown")
         command.add_argument("--result-format", choices=list(WRITE_OPTIONS), default="parquet")
@@ -58,7 +62,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run one job, and save the rows that it returns in `result` under the output folder."""
-    job = jobs()[arguments.job]
+    job = arguments.function
     values = {**vars(arguments), "spark": spark}
     result = job(**{name: values[name] for name in inspect.signature(job).parameters})
     if arguments.output_dir:
@@ -68,9 +72,9 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         result.show(truncate=40)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
     """Parse the command line, start Spark and run the job."""
-    arguments = build_parser().parse_args(argv)
+    arguments = build_parser(modules).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("forgepulse").setLevel(logging.INFO)
     spark = session_builder(f"forgepulse {arguments.job}").getOrCreate()

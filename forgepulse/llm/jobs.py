@@ -1,8 +1,7 @@
 """Runnable jobs: each applies one corpus operator to a whole table in `data_dir`.
 
-The tables are `documents` (doc_id, text, lang, source), `labels` (doc_id, toxic), `benchmark`
-(item_id, text) and `pages` (page_id, url, html), each named `<table>.parquet`. A job that learns
-holds one fold of the ids out and marks it, so that its accuracy can be measured on the result.
+A job that learns holds one fold of the ids out and marks it, so that its accuracy can be measured
+on the result.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,16 +21,12 @@ from forgepulse.llm import (
     toxicity,
 )
 from forgepulse.llm.columns import in_fold
+from forgepulse.llm.tables import read_table
 
 # The weights of the sources in code-point order, repeating.
 SOURCE_WEIGHTS = (5, 2, 1)
 
 
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One of the corpus tables."""
-    return spark.read.parquet(f"{data_dir}/{table}.parquet")
-
-
 def repeated_span_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats earlier ones, and a digest of what is left."""
     cut = repeated_spans.remove_repeated_spans(read_table(spark, data_dir, "documents"))

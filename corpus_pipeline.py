@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse.llm import decontamination, jaccard_join, language_id, mixing, secret_scan
-from forgepulse.llm.jobs import SOURCE_WEIGHTS, read_table
+from forgepulse.llm.jobs import SOURCE_WEIGHTS
+from forgepulse.llm.tables import read_table
 from forgepulse.runtime import materialize
 
 

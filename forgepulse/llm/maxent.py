@@ -67,10 +67,12 @@ class MaxEntModel:
         side = len(self.prior)
         observed, expected = counts.reshape(2, -1)
         for _, rows, odds, targets in self._predictions(symbols, offsets):
-            odds /= _row_sums(odds)[:, None]
+            # `add.at` is ten times slower unless both sides have the very same dtype object, which
+            # arrays that descend from an unpickled one do not.
+            chances = (odds / _row_sums(odds)[:, None]).ravel().view(expected.dtype)
             for starts in rows * side:
                 np.add.at(observed, starts + targets, np.float32(1))
-                np.add.at(expected, (starts[:, None] + np.arange(side)).ravel(), odds.ravel())
+                np.add.at(expected, (starts[:, None] + np.arange(side)).ravel(), chances)
 
     def updated(
         self, rows: np.ndarray, observed: np.ndarray, expected: np.ndarray, rate: float

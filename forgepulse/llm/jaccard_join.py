@@ -31,7 +31,7 @@ from forgepulse.operators.lookup import salted_lookup
 from forgepulse.runtime import materialize
 
 HASH_BITS = 56
-PIECE_SETS = 256
+PIECE_SETS = 128
 PIECE_SHINGLES = 1 << 20
 
 _PROFILES = (
@@ -146,11 +146,6 @@ def _profiles(docs: pa.RecordBatch, answers: pa.Table, width: int, share: Fracti
 
 def _components(sets: DataFrame, share: Fraction) -> DataFrame:
     """The `component` of each `set_id`."""
-
-    def labels(links: DataFrame) -> DataFrame:
-        found = connected_components(sets.selectExpr("set_id AS vertex"), links)
-        return found.withColumnRenamed("vertex", "set_id")
-
     members = materialize(_circle_members(sets, share))
     circles = members.groupBy("owner").agg(_num_pieces().alias("pieces"))
     members = materialize(salted_lookup(members, circles, ["owner"]))
@@ -158,14 +153,17 @@ def _components(sets: DataFrame, share: Fraction) -> DataFrame:
     roles = named(turn="0L", component="set_id", stored="true", probing="true")
     within = members.select("owner", "set_id", F.explode(piece).alias("piece"), *roles)
     links = _join_pieces(within, sets, share)
+    so_far = connected_components(sets.selectExpr("set_id AS vertex"), links)
+    so_far = so_far.withColumnRenamed("vertex", "set_id")
 
-    divided = members.where("pieces > 1")
-    if divided.isEmpty():
-        return labels(links)
-    so_far = materialize(labels(links))
-    across = _across_pieces(materialize(divided.join(so_far, "set_id")))
-    more_links = _join_pieces(across, sets, share)
-    return so_far if more_links.isEmpty() else labels(links.unionByName(more_links))
+    divided = members.where("pieces > 1").join(so_far, "set_id")
+    strays = materialize(_strays(divided))
+    if strays.isEmpty():
+        return so_far
+    links = _join_pieces(_across_pieces(divided, strays), sets, share)
+    contracted = so_far.withColumnRenamed("component", "vertex")
+    merged = connected_components(contracted.select("vertex").distinct(), links)
+    return salted_lookup(contracted, merged, ["vertex"]).drop("vertex")
 
 
 def _circle_members(sets: DataFrame, share: Fraction) -> DataFrame:
@@ -203,11 +201,15 @@ def _all_of(count: str) -> Column:
     return F.expr(f"sequence(0L, {count} - 1)")
 
 
-def _across_pieces(members: DataFrame) -> DataFrame:
-    """Let the *strays* outside a circle's largest component probe its pieces, in bounded turns."""
+def _strays(members: DataFrame) -> DataFrame:
+    """The members outside their circle's largest component."""
     sizes = members.groupBy("owner", "component").count()
     largest = sizes.groupBy("owner").agg(*named(largest="max(struct(count, component)).component"))
-    strays = materialize(salted_lookup(members, largest, ["owner"]).where("component <> largest"))
+    return salted_lookup(members, largest, ["owner"]).where("component <> largest")
+
+
+def _across_pieces(members: DataFrame, strays: DataFrame) -> DataFrame:
+    """Let the strays probe all pieces of their circle, in turns of bounded size."""
     turns = strays.groupBy("owner").agg(_num_pieces().alias("turns"))
 
     def dealt(rows: DataFrame, pieces: Column, its_turns: Column, stored: bool) -> DataFrame:
@@ -247,7 +249,7 @@ def _join_pieces(roles: DataFrame, sets: DataFrame, share: Fraction) -> DataFram
         return links.filter(components != smallest[roots])
 
     filled = roles.join(sets.select("set_id", "size", "shared"), "set_id")
-    return materialize(filled.groupBy("owner", "piece", "turn").applyInArrow(join, "a long, b long"))
+    return filled.groupBy("owner", "piece", "turn").applyInArrow(join, "a bigint, b bigint")
 
 
 def _bit_masks(sets: pa.ListArray) -> list[int]:

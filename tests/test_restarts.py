@@ -17,7 +17,8 @@ def repos_per_commit(spark, folder):
 
 def test_a_stopped_collection_resumes_without_redoing_saved_work(spark, tricky_dir, tmp_path):
     folder, slow = str(tmp_path), SlowCrawl(tricky_dir)
-    with stopped_before_commit(2):
+    # The lookup and the first batch are saved before the stop.
+    with stopped_before_commit(3):
         walks.collection_run(spark, tricky_dir, folder)
     assert len(repos_per_commit(spark, folder)) == 1
 

@@ -5,7 +5,7 @@ it is aimed at, whether it is denied, and whether it is only quoted. A state mos
 words for which a cue remains in force.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from enum import IntEnum
 
 from forgepulse.llm.transducers import Arc, Transducer
@@ -35,7 +35,9 @@ PRIOR_WEIGHTS = {
     "clause": -1.0,
     "insult": 1.5,
     "learned_insult": 1.5,
-    "doubtful_insult": 0.5,
+    "doubtful_insult": 0.0,
+    "diluted": -1.0,
+    "repeated": 1.0,
     "threat": 0.0,
     "intensified": 1.0,
     "targeted": 2.0,
@@ -43,6 +45,8 @@ PRIOR_WEIGHTS = {
     "reported": -4.0,
 }
 
+UNDILUTED_TOKENS = 128
+
 
 def _insult(intensified: bool, symbol: Symbol) -> Arc:
     if symbol in INSULTS:
@@ -93,11 +97,18 @@ def build_grammar() -> Transducer:
     return grammar
 
 
-def matched_clauses(grammar: Transducer, symbols: Sequence[int]) -> Iterator[list[str]]:
-    """For each clause that holds abuse, the parameters that add up to its weight."""
-    clause_end, weight = Symbol.CLAUSE_END, []
+def matched_clauses(grammar: Transducer, symbols: Sequence[int]) -> list[list[str]]:
+    """For each clause that holds abuse, the parameters that add up to its weight.
+
+    A doubtful word turns up by chance in any long text. So it is `diluted` by each doubling of the
+    text's length, and `repeated` by each doubling of the number of matched clauses.
+    """
+    clause_end, clauses, weight = Symbol.CLAUSE_END, [], []
     for _, output, step in grammar.run([*symbols, clause_end]):
         weight += step
         if weight and output == clause_end:
-            yield ["clause", *weight]
+            clauses.append(["clause", *weight])
             weight = []
+    density = ["diluted"] * (len(symbols) // UNDILUTED_TOKENS).bit_length()
+    density += ["repeated"] * max(0, len(clauses) - 1).bit_length()
+    return [clause + density if "doubtful_insult" in clause else clause for clause in clauses]

@@ -6,7 +6,9 @@ the grammar. A document is toxic unless every one of its matched clauses is harm
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field, replace
+from functools import partial
 from math import log
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,18 +28,19 @@ from forgepulse.runtime import materialize, measure
 STEM_LENGTHS = range(3, 9)
 
 MAX_TERMS = 50_000
-MIN_VOTES = 2
+VOTES_PER_TEXT = 3
+MIN_VOTES = 3
 
 # The share of a term's documents that must be toxic for it to be a doubtful or a sure insult.
-DOUBTFUL_PRECISION = 0.6
-SURE_PRECISION = 0.9
+DOUBTFUL_PRECISION = 0.4
+SURE_PRECISION = 0.95
 
 # A term counts only if chance would make so many of its documents toxic less often than this.
 SIGNIFICANCE = 0.001
 
 PRIOR_STRENGTH = 0.5
 FIT_STEPS = 300
-MAX_FIT_PATTERNS = 64
+MAX_FIT_PATTERNS = 128
 
 # Rewrites that leave only words and marks with white space between them. A line closes a quotation.
 _REWRITES = (
@@ -152,34 +155,55 @@ def _terms(words: pa.Array) -> list[pa.Array]:
     return [words, *stems]
 
 
-def _document_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """Per chunk: its labels, its terms, and the distinct (row, term number) pairs."""
+class _Chunk(NamedTuple):
+    """Labelled texts: the `terms` that occur, and for each word its row and its terms' `numbers`."""
+
+    toxic: np.ndarray
+    terms: pa.Array
+    rows: np.ndarray
+    numbers: np.ndarray
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Chunk]:
+    """A word that is too short for a stem has the number -1 there."""
     for batch in batches:
-        for part in arrays.chunks(batch["text"], 4 * arrays.CHUNK_BYTES):
+        for part in arrays.chunks(batch["text"], 2 * arrays.CHUNK_BYTES):
             tokens = _tokens(batch["text"][part])
             terms = pa.concat_arrays(_terms(tokens.vocabulary)).dictionary_encode()
             by_word = terms.indices.fill_null(-1).to_numpy().reshape(len(STEM_LENGTHS) + 1, -1)
-            numbers = by_word[:, tokens.codes]
-            pairs = np.sort((arrays.part_numbers(tokens.counts) << 32 | numbers)[numbers >= 0])
-            pairs = pairs[arrays.run_starts(pairs)]
             toxic = batch["toxic"][part].to_numpy(zero_copy_only=False)
-            yield toxic, terms.dictionary, pairs >> 32, pairs & 0xFFFFFFFF
+            rows = arrays.part_numbers(tokens.counts)
+            yield _Chunk(toxic, terms.dictionary, rows, by_word[:, tokens.codes])
+
+
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for toxic, terms, rows, numbers in _chunks(batches):
+        pairs = np.sort((rows << 32 | numbers)[numbers >= 0])
+        rows, numbers = np.divmod(pairs[arrays.run_starts(pairs)], 1 << 32)
+        in_all = np.bincount(numbers, minlength=len(terms))
+        in_toxic = np.bincount(numbers[toxic[rows]], minlength=len(terms))
+        yield pa.record_batch({"term": terms, "n": in_all, "n_toxic": in_toxic})
+
+
+def _votes(batches: Iterator[pa.RecordBatch], ranked: pa.Array) -> Iterator[pa.RecordBatch]:
+    """Each word stands for its best-ranked term, and each text votes for its best few words."""
+    for toxic, terms, rows, numbers in _chunks(batches):
+        ranks = np.append(pc.index_in(terms, ranked).fill_null(len(ranked)), len(ranked))
+        of_words = ranks[numbers].min(axis=0)
+        for _ in range(VOTES_PER_TEXT):
+            best = np.full(len(toxic), len(ranked))
+            np.minimum.at(best, rows, of_words)
+            of_words[of_words == best[rows]] = len(ranked)
+            yield pa.record_batch({"term": ranked.take(best[best < len(ranked)])})
 
 
 def _learn_lexicon(examples: DataFrame, base_rate: float) -> dict[str, Symbol]:
     """The seed words, less the insults that the labels refute, and the terms that they bring out.
 
-    Rare words of a toxic text look telling too. So each toxic text votes only for its term with
-    the most evidence, and terms need several votes.
+    Rare words of a toxic text look telling too. So each toxic text votes only for its few terms
+    with the most evidence, and terms need several votes.
     """
-
-    def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for toxic, terms, rows, numbers in _document_terms(batches):
-            in_all = np.bincount(numbers, minlength=len(terms))
-            in_toxic = np.bincount(numbers[toxic[rows]], minlength=len(terms))
-            yield pa.record_batch({"term": terms, "n": in_all, "n_toxic": in_toxic})
-
-    counts = examples.mapInArrow(count_terms, "term string, n bigint, n_toxic bigint")
+    counts = examples.mapInArrow(_count_terms, "term string, n bigint, n_toxic bigint")
     counts = counts.groupBy("term").agg(*named(n="sum(n)", precision="sum(n_toxic) / sum(n)"))
     is_seed = F.col("term").isin(SEED_WORDS[Symbol.INSULT].split())
     # The exponent of the Chernoff bound on that chance.
@@ -191,19 +215,14 @@ def _learn_lexicon(examples: DataFrame, base_rate: float) -> dict[str, Symbol]:
     is_telling &= F.col("precision") > base_rate
     is_refuted = is_seed & F.expr(f"precision <= {base_rate} AND n >= 10")
     ranked = counts.where(is_telling | is_refuted).withColumn("refuted", is_refuted)
-    order = [~F.col("refuted"), -evidence, ~is_seed, -F.length("term"), "term"]
-    ranked = ranked.orderBy(*order).take(MAX_TERMS)
-    precisions = {row.term: row.precision for row in ranked if not row.refuted}
+    # A shorter stem covers more innocent words, so it must do clearly better than a longer one.
+    discount = F.expr(f"if(endswith(term, '-'), pow(0.95D, {STEM_LENGTHS.stop + 1} - len(term)), 1)")
+    ranked = ranked.orderBy(~F.col("refuted"), -evidence * discount, "term").take(MAX_TERMS)
+    # One imagined clean document keeps a term with few examples doubtful.
+    precisions = {x.term: x.precision * x.n / (x.n + 1) for x in ranked if not x.refuted}
     telling = pa.array(precisions.keys(), pa.string())
-
-    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for toxic, terms, rows, numbers in _document_terms(batches):
-            ranks = pc.index_in(terms, telling).fill_null(len(telling)).to_numpy()
-            best = np.full(len(toxic), len(telling), ranks.dtype)
-            np.minimum.at(best, rows, ranks[numbers])
-            yield pa.record_batch({"term": telling.take(best[best < len(telling)])})
-
-    votes = examples.where("toxic").mapInArrow(vote, "term string").groupBy("term").count()
+    votes = examples.where("toxic").mapInArrow(partial(_votes, ranked=telling), "term string")
+    votes = votes.groupBy("term").count()
     learned = {
         term: Symbol.DOUBTFUL_INSULT if precisions[term] < SURE_PRECISION else Symbol.LEARNED_INSULT
         for term, _ in sorted(votes.where(f"count >= {MIN_VOTES}").collect())

@@ -1,7 +1,6 @@
 """Extract a page's main text by labelling its leaf blocks with a conditional random field."""
 
 from collections.abc import Sequence
-from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,6 +14,9 @@ from forgepulse.llm.starter_pages import starter_pages
 
 MAX_TRAINING_PAGE_CHARS = 200_000
 
+# A page that the caller has labelled counts for this many built-in ones.
+LABELLED_PAGE_WEIGHT = 10
+
 
 def extract_main_text(pages: DataFrame, model: ChainCRF) -> DataFrame:
     """Add `text`: the blocks of `html` that belong to the article, in order, one on each line.
@@ -46,16 +48,13 @@ def train_extractor(pages: DataFrame, max_pages: int = 200, num_starters: int =
     size = F.greatest(F.length("html"), F.length("main_text"))
     usable = pages.where(F.col("html").isNotNull() & (size <= MAX_TRAINING_PAGE_CHARS))
     sample = bounded_sample(usable.select("html", "main_text"), max_pages, F.xxhash64("html"))
-    examples = []
-    for html, known_text in chain(starter_pages(num_starters), sample.collect()):
-        blocks = leaf_blocks(html)
-        if known_text is None:
-            labels = [_placement(block.setting.regions) == "main" for block in blocks]
-        else:
-            lines = set(known_text.split("\n"))
-            labels = [block.text in lines for block in blocks]
-        if any(labels) or (blocks and known_text is not None):
-            examples.append((block_features(blocks), labels))
+    examples = [_labelled(html, known_text) for html, known_text in starter_pages(num_starters)]
+    for html, known_text in sample.collect():
+        features, labels = _labelled(html, known_text)
+        if labels and known_text is not None:
+            examples += [(features, labels)] * LABELLED_PAGE_WEIGHT
+        elif any(labels):
+            examples.append((features, labels))
     return ChainCRF.fit(examples)
 
 
@@ -87,6 +86,14 @@ def block_features(blocks: Sequence[Block]) -> list[list[str]]:
     return features
 
 
+def _labelled(html: str, known_text: str | None) -> tuple[list[list[str]], list[bool]]:
+    blocks = leaf_blocks(html)
+    if known_text is None:
+        return block_features(blocks), [_placement(x.setting.regions) == "main" for x in blocks]
+    lines = set(known_text.split("\n"))
+    return block_features(blocks), [block.text in lines for block in blocks]
+
+
 def _placement(regions: tuple[str, ...]) -> str:
     """Whether the regions around a block make it `main`, `boilerplate` or leave it `unmarked`."""
     if regions[-2:] == ("main", "header"):

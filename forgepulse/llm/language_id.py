@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from forgepulse.functions.columns import named
 from forgepulse.llm.byte_cnn import ByteNetwork
 from forgepulse.llm.columns import annotate, whole_text
+from forgepulse.llm.sampling import bounded_sample
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
@@ -53,13 +54,9 @@ def train_language_model(
     labelled = docs.where(F.col("lang").isNotNull() & text.rlike(LETTER))
     slack = F.greatest(F.octet_length(text) - EXCERPT_BYTES + 1, F.lit(1))
     excerpt = F.substring(text.cast("binary"), F.pmod(F.hash(text), slack) + 1, EXCERPT_BYTES)
-    lot = F.pmod(F.xxhash64("doc_id", text), F.lit(1 << 40)) + 1.0
+    lot = F.xxhash64("doc_id", text)
     examples = labelled.select(*named(lang="string(lang)", excerpt=excerpt, lot=lot))
-    # A sample has no room for more languages than rows, which bounds the broadcast.
-    sizes = docs.groupBy(*named(lang="string(lang)")).count()
-    sizes = F.broadcast(sizes.orderBy(F.desc("count"), "lang").limit(max_documents))
-    ranked = examples.join(sizes, "lang").orderBy(F.expr("lot * count"), "lang")
-    sample = ranked.limit(max_documents).select("lang", "excerpt").collect()
+    sample = bounded_sample(examples, max_documents, F.col("lot"), stratum="lang").collect()
 
     languages, labels = np.unique([row.lang for row in sample], return_inverse=True)
     rng = np.random.default_rng(seed)

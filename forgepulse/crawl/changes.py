@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.crawl.fields import ALLOWED_KEYS, allowed_members
-from forgepulse.crawl.responses import judge, possible_roots, root_urls
+from forgepulse.crawl.responses import judge, only_needed, root_urls
 from forgepulse.functions import json_nodes, times
 from forgepulse.functions.columns import named
 from forgepulse.operators.lookup import salted_lookup
@@ -54,7 +54,7 @@ def _root_versions(listed: DataFrame, attempts: DataFrame, keys: Sequence[str])
         return F.struct(entry.key, F.struct(*shown))
 
     urls = listed.select("url").distinct()
-    candidates = possible_roots(attempts, listed)
+    candidates = only_needed(attempts, listed)
     polls = salted_lookup(candidates, urls, ["url"], spread_by=["fetch_id"], how="inner")
     entries = F.transform(allowed_members("body", keys), described).alias("entries")
     fetch = ["url", "fetched_at", "fetch_id"]

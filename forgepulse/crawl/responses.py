@@ -68,12 +68,12 @@ def all_attempts(responses: DataFrame, refetches: DataFrame) -> DataFrame:
 def only_needed(responses: DataFrame, requests: DataFrame) -> DataFrame:
     """Thin out a scan of responses, keeping every one to a `url` of the stored table `requests`.
 
-    While the URLs are few, little else passes. However many they are, the other endpoints' bodies
-    are still left behind, because their URLs end in another segment.
+    While the URLs are few, little else passes. However many they are, other kinds of response are
+    still left behind, because their URLs end differently or have another number of segments.
     """
-    url = F.col("url")
-    ending = F.substring_index(url, "/", -1)
-    return responses.where(may_be_among(ending, requests) & may_be_among(url, requests))
+    ending = F.substring_index("url", "/", -1)
+    segments = F.expr("length(url) - length(replace(url, '/'))")
+    return responses.where(may_be_among(F.col("url"), requests, ending, segments))
 
 
 def fetch(requests: DataFrame, responses: DataFrame, **from_body: Column) -> DataFrame:
@@ -99,20 +99,10 @@ def root_urls(names: DataFrame, api_prefix: str) -> DataFrame:
     return names.select("repo_id", root_url("full_name", api_prefix).alias("url"))
 
 
-def possible_roots(responses: DataFrame, listed: DataFrame) -> DataFrame:
-    """Leave out responses whose URL has more segments than any `url` of `listed`.
-
-    That spares the shuffle all the endpoint lists, which are most of a crawl's bytes.
-    """
-    segments = F.expr("length(url) - length(replace(url, '/'))")
-    return responses.where(segments <= listed.select(F.max(segments)).scalar())
-
-
 def repo_documents(names: DataFrame, responses: DataFrame, api_prefix: str) -> DataFrame:
     """Each listed repository's root object as `doc`, or an `outcome` that says why it has none."""
     listed = root_urls(names, api_prefix)
-    roots = only_needed(possible_roots(responses, listed), listed)
-    return judge(salted_lookup(listed, roots, ["url"])).select(
+    return judge(salted_lookup(listed, only_needed(responses, listed), ["url"])).select(
         "repo_id",
         "url",
         *named(

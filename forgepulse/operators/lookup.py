@@ -1,6 +1,8 @@
 """Joins that stay balanced when a few keys are asked for very often, and that move little."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,16 +50,26 @@ def salted_lookup(
     return joined.drop("_salt")
 
 
-def may_be_among(value: Column, rows: DataFrame) -> Column:
+def may_be_among(value: Column, rows: DataFrame, *more_values: Column) -> Column:
     """A filter that passes every row whose `value` some row of `rows` has too, and few others.
 
     It has a fixed size, so it can thin out a scan before a join however large `rows` is. Beyond a
-    million distinct values it lets most rows pass.
+    million distinct values it lets most rows pass. Each of `more_values` is tested likewise, in
+    bitmaps of its own that are built in the same pass.
     """
-    hashed = F.xxhash64(value)
-    bit = F.pmod(hashed, F.lit(BITMAP_BITS))
-    number = F.pmod(F.shiftright(hashed, 32), F.lit(FILTER_BITMAPS))
-    bitmaps = rows.groupBy(number.alias("number")).agg(*named(bits=F.bitmap_construct_agg(bit)))
-    bitmaps = bitmaps.selectExpr("map_from_entries(collect_list(struct(number, bits)))")
-    byte = F.substring(F.try_element_at(bitmaps.scalar(), number), F.shiftright(bit, 3) + 1, 1)
-    return F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), bit % 8) == 1
+
+    def place(index: int, tested: Column) -> Column:
+        hashed = F.xxhash64(tested)
+        number = F.pmod(F.shiftright(hashed, 32), F.lit(FILTER_BITMAPS)) + index * FILTER_BITMAPS
+        return F.struct(*named(number=number, bit=F.pmod(hashed, F.lit(BITMAP_BITS))))
+
+    places = [place(index, tested) for index, tested in enumerate([value, *more_values])]
+    by_number = rows.select(F.inline(F.array(*places))).groupBy("number")
+    bitmaps = by_number.agg(*named(bits="bitmap_construct_agg(bit)"))
+    bitmaps = bitmaps.selectExpr("map_from_entries(collect_list(struct(number, bits)))").scalar()
+
+    def is_set(at: Column) -> Column:
+        byte = F.substring(F.try_element_at(bitmaps, at.number), F.shiftright(at.bit, 3) + 1, 1)
+        return F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), at.bit % 8) == 1
+
+    return reduce(and_, map(is_set, places))

@@ -37,6 +37,22 @@ def test_inner_lookup_keeps_every_match_and_repeat(spark):
     assert_same_rows(joined, requests.join(table, "key"))
 
 
+@pytest.mark.parametrize("how", ["semi", "anti"])
+def test_a_hot_key_spreads_in_a_session_without_adaptive_execution(spark, how):
+    plain = spark.newSession()
+    plain.conf.set("spark.sql.adaptive.enabled", "false")
+    requests = plain.range(60_000).selectExpr("id", "id % 2 AS key")
+    joined = salted_lookup(requests, plain.range(1).toDF("key"), ["key"], how=how)
+    sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 30_000 and max(sizes) < 15_000
+
+
+def test_rows_are_numbered_across_ranges(spark):
+    words = spark.range(200).selectExpr("string(id) AS word")
+    numbered = ranks.number_rows_by_range(words, [], ["word"]).orderBy("position").collect()
+    assert [(x.position, x.word) for x in numbered] == list(enumerate(sorted(map(str, range(200)))))
+
+
 def test_ranks_and_medians_are_exact_across_bands(spark):
     random = Random(1)
     groups = {key: random.choices(EXTREMES, k=random.randint(1, 12)) for key in range(60)}
@@ -68,7 +84,9 @@ def test_hop_counts_follow_a_cycle_to_its_end(spark):
     assert dict(hops.collect()) == {0: 0, 99: 0, 1: 1, 2: 2, 3: 2, 4: 3, 5: 4, 6: 5, 7: 6}
 
 
-def test_components_of_a_long_chain_a_star_and_loners(spark):
+@pytest.mark.parametrize("edges_per_slice", [100, 10_000])
+def test_components_of_a_long_chain_a_star_and_loners(spark, monkeypatch, edges_per_slice):
+    monkeypatch.setattr(graph, "EDGES_PER_SLICE", edges_per_slice)
     links = [*pairwise(range(400)), *[(500, n) for n in range(501, 700)], (800, 801), (900, 900)]
     labels = graph.connected_components(
         spark.range(1000).toDF("vertex"), spark.createDataFrame(links, "a long, b long")

@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from forgepulse.functions.columns import named
@@ -30,6 +30,7 @@ STEM_LENGTHS = range(3, 9)
 MAX_TERMS = 50_000
 VOTES_PER_TEXT = 3
 MIN_VOTES = 3
+MIN_REFUTING_DOCUMENTS = 10
 
 # The share of a term's documents that must be toxic for it to be a doubtful or a sure insult.
 DOUBTFUL_PRECISION = 0.4
@@ -156,7 +157,7 @@ def _terms(words: pa.Array) -> list[pa.Array]:
 
 
 class _Chunk(NamedTuple):
-    """Labelled texts: the `terms` that occur, and for each word its row and its terms' `numbers`."""
+    """Labelled texts: their `terms`, and for each word its row and its terms' `numbers`."""
 
     toxic: np.ndarray
     terms: pa.Array
@@ -197,37 +198,42 @@ def _votes(batches: Iterator[pa.RecordBatch], ranked: pa.Array) -> Iterator[pa.R
             yield pa.record_batch({"term": ranked.take(best[best < len(ranked)])})
 
 
-def _learn_lexicon(examples: DataFrame, base_rate: float) -> dict[str, Symbol]:
-    """The seed words, less the insults that the labels refute, and the terms that they bring out.
-
-    Rare words of a toxic text look telling too. So each toxic text votes only for its few terms
-    with the most evidence, and terms need several votes.
-    """
+def _notable_terms(examples: DataFrame, base_rate: float) -> list[Row]:
+    """The seed insults that the labels have `refuted`, then the telling terms from the best on."""
     counts = examples.mapInArrow(_count_terms, "term string, n bigint, n_toxic bigint")
     counts = counts.groupBy("term").agg(*named(n="sum(n)", precision="sum(n_toxic) / sum(n)"))
-    is_seed = F.col("term").isin(SEED_WORDS[Symbol.INSULT].split())
-    # The exponent of the Chernoff bound on that chance.
+    # The exponent of the Chernoff bound on so many documents being toxic by chance.
     evidence = F.expr(
         f"""n * (precision * ln(precision / {base_rate})
                  + coalesce((1 - precision) * ln((1 - precision) / {1 - base_rate}), 0))"""
     )
-    is_telling = (F.col("precision") >= DOUBTFUL_PRECISION) & (evidence > -log(SIGNIFICANCE))
-    is_telling &= F.col("precision") > base_rate
-    is_refuted = is_seed & F.expr(f"precision <= {base_rate} AND n >= 10")
-    ranked = counts.where(is_telling | is_refuted).withColumn("refuted", is_refuted)
+    is_precise = F.expr(f"precision >= {DOUBTFUL_PRECISION} AND precision > {base_rate}")
+    is_telling = is_precise & (evidence > -log(SIGNIFICANCE))
+    is_seed = F.col("term").isin(SEED_WORDS[Symbol.INSULT].split())
+    is_refuted = is_seed & F.expr(f"precision <= {base_rate} AND n >= {MIN_REFUTING_DOCUMENTS}")
     # A shorter stem covers more innocent words, so it must do clearly better than a longer one.
-    discount = F.expr(f"if(endswith(term, '-'), pow(0.95D, {STEM_LENGTHS.stop + 1} - len(term)), 1)")
-    ranked = ranked.orderBy(~F.col("refuted"), -evidence * discount, "term").take(MAX_TERMS)
+    letters_short = f"if(endswith(term, '-'), {STEM_LENGTHS.stop + 1} - length(term), 0)"
+    merit = evidence * F.expr(f"pow(0.95D, {letters_short})")
+    notable = counts.where(is_telling | is_refuted).withColumn("refuted", is_refuted)
+    return notable.orderBy(F.desc("refuted"), merit.desc(), "term").take(MAX_TERMS)
+
+
+def _learn_lexicon(examples: DataFrame, base_rate: float) -> dict[str, Symbol]:
+    """The seed words, less the insults that the labels refute, and the terms that they bring out.
+
+    Rare words of a toxic text look telling too. So each toxic text votes only for its few terms
+    with the most evidence, and terms need several votes.
+    """
+    notable = _notable_terms(examples, base_rate)
     # One imagined clean document keeps a term with few examples doubtful.
-    precisions = {x.term: x.precision * x.n / (x.n + 1) for x in ranked if not x.refuted}
-    telling = pa.array(precisions.keys(), pa.string())
-    votes = examples.where("toxic").mapInArrow(partial(_votes, ranked=telling), "term string")
-    votes = votes.groupBy("term").count()
+    precisions = {x.term: x.precision * x.n / (x.n + 1) for x in notable if not x.refuted}
+    vote = partial(_votes, ranked=pa.array(precisions.keys(), pa.string()))
+    votes = examples.where("toxic").mapInArrow(vote, "term string").groupBy("term").count()
     learned = {
         term: Symbol.DOUBTFUL_INSULT if precisions[term] < SURE_PRECISION else Symbol.LEARNED_INSULT
         for term, _ in sorted(votes.where(f"count >= {MIN_VOTES}").collect())
     }
-    return learned | _seed_lexicon() | {row.term: Symbol.OTHER for row in ranked if row.refuted}
+    return learned | _seed_lexicon() | {row.term: Symbol.OTHER for row in notable if row.refuted}
 
 
 def _fit_weights(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:

@@ -27,7 +27,7 @@ from forgepulse.llm.blocks import Blocks, Fingerprints, Tally
 from forgepulse.llm.columns import document_key
 from forgepulse.llm.prefix_tree import Groups, PrefixTree
 from forgepulse.operators.graph import connected_components
-from forgepulse.operators.lookup import salted_lookup
+from forgepulse.operators.lookup import may_be_among, salted_lookup
 from forgepulse.runtime import materialize
 
 HASH_BITS = 56
@@ -152,15 +152,16 @@ def _components(sets: DataFrame, share: Fraction) -> DataFrame:
     piece = F.when(F.expr("set_id = owner"), _all_of("pieces")).otherwise(_one_of("pieces"))
     roles = named(turn="0L", component="set_id", stored="true", probing="true")
     within = members.select("owner", "set_id", F.explode(piece).alias("piece"), *roles)
-    links = _join_pieces(within, sets, share)
+    links = _join_pieces(members, within, sets, share)
     so_far = connected_components(sets.selectExpr("set_id AS vertex"), links)
     so_far = so_far.withColumnRenamed("vertex", "set_id")
 
-    divided = members.where("pieces > 1").join(so_far, "set_id")
-    strays = materialize(_strays(divided))
+    divided = members.where("pieces > 1")
+    labelled = divided.join(so_far, "set_id")
+    strays = materialize(_strays(labelled))
     if strays.isEmpty():
         return so_far
-    links = _join_pieces(_across_pieces(divided, strays), sets, share)
+    links = _join_pieces(divided, _across_pieces(labelled, strays), sets, share)
     contracted = so_far.withColumnRenamed("component", "vertex")
     merged = connected_components(contracted.select("vertex").distinct(), links)
     return salted_lookup(contracted, merged, ["vertex"]).drop("vertex")
@@ -225,7 +226,9 @@ def _across_pieces(members: DataFrame, strays: DataFrame) -> DataFrame:
     return residents.unionByName(dealt(strays, _all_of("pieces"), _one_of("turns"), stored=False))
 
 
-def _join_pieces(roles: DataFrame, sets: DataFrame, share: Fraction) -> DataFrame:
+def _join_pieces(
+    members: DataFrame, roles: DataFrame, sets: DataFrame, share: Fraction
+) -> DataFrame:
     """Links (a, b) from each component to the smallest that it is found to be connected with."""
 
     def join(piece: pa.Table) -> pa.Table:
@@ -248,7 +251,8 @@ def _join_pieces(roles: DataFrame, sets: DataFrame, share: Fraction) -> DataFram
         links = pa.table({"a": components, "b": smallest[roots]})
         return links.filter(components != smallest[roots])
 
-    filled = roles.join(sets.select("set_id", "size", "shared"), "set_id")
+    wanted = sets.where(may_be_among(F.col("set_id"), members)).select("set_id", "size", "shared")
+    filled = roles.join(wanted, "set_id")
     return filled.groupBy("owner", "piece", "turn").applyInArrow(join, "a bigint, b bigint")
 
 

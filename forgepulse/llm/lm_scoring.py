@@ -32,7 +32,7 @@ MAX_FREQUENT_TOKENS = 1 << 18
 MAX_FREQUENT_TOKEN_BYTES = 40
 MIN_FREQUENT_SHARE = 2.0**-24
 
-COUNT_CHUNK_BYTES = 4 << 20
+COUNT_CHUNK_BYTES = 8 << 20
 
 # A task's gradient has a fixed size, so it should come from this many tokens to be worth sending.
 TOKENS_PER_GRADIENT = 3_000_000

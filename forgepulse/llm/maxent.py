@@ -20,19 +20,21 @@ CLASS_FEATURES = ((1,), (1, 2), (2,), (3,))
 MEMBER_FEATURES = ((1,), (2,))
 
 BOUNDARY = 0
-BATCH_SYMBOLS = 1 << 11
+BATCH_SYMBOLS = 1 << 12
 SLICE_SYMBOLS = 1 << 18
+BUNDLE_SIZE = 8
 
 # Pseudo-counts that hold back the weights of rarely seen features.
 SHRINKAGE = 12.0
 
 
-class _Prediction(NamedTuple):
-    """One softmax over a batch: its active `rows` of weights, its odds, and what came next."""
+class _Softmax(NamedTuple):
+    """One softmax at some `places`: which of the `priors` and `rows` apply, and what came next."""
 
-    batch: slice
+    places: np.ndarray
+    priors: np.ndarray
+    nodes: np.ndarray
     rows: np.ndarray
-    odds: np.ndarray
     targets: np.ndarray
 
 
@@ -55,8 +57,12 @@ class MaxEntModel:
     def log10_probabilities(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """For each of the non-empty sequences that `offsets` marks off."""
         logs = np.zeros(len(symbols))
-        for batch, _, odds, targets in self._predictions(symbols, offsets):
-            logs[batch] += np.log10(odds[np.arange(len(odds)), targets] / _row_sums(odds))
+        for softmax in self._softmaxes(symbols, offsets):
+            chosen = [
+                odds[np.arange(len(odds)), softmax.targets[batch]] / totals
+                for batch, odds, totals in self._odds(softmax)
+            ]
+            logs[softmax.places] += np.log10(np.concatenate(chosen))
         return np.add.reduceat(logs, offsets[:-1])
 
     def count_features(self, symbols: np.ndarray, offsets: np.ndarray, counts: np.ndarray) -> None:
@@ -64,15 +70,14 @@ class MaxEntModel:
 
         Their difference is the gradient of the log-likelihood.
         """
-        side = len(self.prior)
         observed, expected = counts.reshape(2, -1)
-        for _, rows, odds, targets in self._predictions(symbols, offsets):
-            # `add.at` is ten times slower unless both sides have the very same dtype object, which
-            # arrays that descend from an unpickled one do not.
-            chances = (odds / _row_sums(odds)[:, None]).ravel().view(expected.dtype)
-            for starts in rows * side:
-                np.add.at(observed, starts + targets, np.float32(1))
-                np.add.at(expected, (starts[:, None] + np.arange(side)).ravel(), chances)
+        chances = np.zeros((min(SLICE_SYMBOLS, len(symbols)) + 1, len(self.prior)), np.float32)
+        for softmax in self._softmaxes(symbols, offsets):
+            for batch, odds, totals in self._odds(softmax):
+                np.multiply(odds, 1 / totals[:, None], out=chances[batch])
+            for rows in softmax.rows:
+                np.add.at(observed, rows * len(self.prior) + softmax.targets, np.float32(1))
+                _add_rows(expected, rows, chances)
 
     def updated(
         self, rows: np.ndarray, observed: np.ndarray, expected: np.ndarray, rate: float
@@ -83,24 +88,26 @@ class MaxEntModel:
         factors[rows] *= np.exp(rate * step)
         return replace(self, factors=factors)
 
-    def _predictions(self, symbols: np.ndarray, offsets: np.ndarray) -> Iterator[_Prediction]:
+    def _softmaxes(self, symbols: np.ndarray, offsets: np.ndarray) -> Iterator[_Softmax]:
         class_prior = self.prior.sum(axis=1, keepdims=True).T
         for first in range(0, len(symbols), SLICE_SYMBOLS):
             places = np.arange(first, min(first + SLICE_SYMBOLS, len(symbols)))
+            # Like contexts use the same weights, so taking them together keeps those in the cache.
+            places = places[np.lexsort([symbols.take(places - x, mode="clip") for x in (2, 1)])]
             classes, members = np.divmod(symbols[places].astype(np.intp), len(self.prior))
             rows = self._feature_rows(symbols, offsets, places, classes)
-            softmaxes = (
-                (class_prior, np.zeros_like(classes), rows[: len(CLASS_FEATURES)], classes),
-                (self.prior, classes, rows[len(CLASS_FEATURES) :], members),
-            )
-            for priors, nodes, active, targets in softmaxes:
-                for start in range(0, len(places), BATCH_SYMBOLS):
-                    part = slice(start, start + BATCH_SYMBOLS)
-                    odds = priors.take(nodes[part], axis=0)
-                    for feature in active[:, part]:
-                        odds *= self.factors.take(feature, axis=0)
-                    batch = slice(first + start, first + start + len(odds))
-                    yield _Prediction(batch, active[:, part], odds, targets[part])
+            class_rows, member_rows = np.split(rows, [len(CLASS_FEATURES)])
+            yield _Softmax(places, class_prior, np.zeros_like(classes), class_rows, classes)
+            yield _Softmax(places, self.prior, classes, member_rows, members)
+
+    def _odds(self, softmax: _Softmax) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """Batch by batch, the odds of all choices at each place, and their sums."""
+        for start in range(0, len(softmax.places), BATCH_SYMBOLS):
+            batch = slice(start, min(start + BATCH_SYMBOLS, len(softmax.places)))
+            odds = softmax.priors.take(softmax.nodes[batch], axis=0)
+            for rows in softmax.rows[:, batch]:
+                odds *= self.factors.take(rows, axis=0)
+            yield batch, odds, np.einsum("ij->i", odds)
 
     def _feature_rows(
         self, symbols: np.ndarray, offsets: np.ndarray, places: np.ndarray, classes: np.ndarray
@@ -122,6 +129,23 @@ class MaxEntModel:
         return rows
 
 
-def _row_sums(values: np.ndarray) -> np.ndarray:
-    """Several times faster than `sum` along a short axis."""
-    return np.einsum("ij->i", values)
+def _add_rows(totals: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Add `values[i]` to row `rows[i]` of the flat `totals`. The last of `values` must be zero.
+
+    Scattering is far slower than gathering, so values for one row are first added up in bundles.
+    """
+    # Narrow integers are sorted by radix.
+    lowest = rows.min()
+    rows = (rows - lowest).astype(np.min_scalar_type(rows.max() - lowest))
+    counts = np.bincount(rows)
+    num_bundles = -(-counts // BUNDLE_SIZE)
+    starts = arrays.offsets_of(num_bundles) * BUNDLE_SIZE
+    bundles = np.full(starts[-1], len(values) - 1)
+    bundles[arrays.ranges(starts[:-1], counts)] = np.argsort(rows, kind="stable")
+    bundles = bundles.reshape(-1, BUNDLE_SIZE).T
+    width = values.shape[1]
+    destinations = (arrays.part_numbers(num_bundles) + lowest)[:, None] * width
+    for start in range(0, len(destinations), BATCH_SYMBOLS // BUNDLE_SIZE):
+        part = slice(start, start + BATCH_SYMBOLS // BUNDLE_SIZE)
+        sums = values.take(bundles[:, part], axis=0).sum(axis=0)
+        np.add.at(totals, (destinations[part] + np.arange(width)).ravel(), sums.ravel())

@@ -9,11 +9,12 @@ Texts are read twice and never shuffled. Tasks hold the counts of a bounded numb
 tokens; the rare ones, which are no hot keys, are joined.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from math import ceil
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -32,7 +33,7 @@ MAX_FREQUENT_TOKENS = 1 << 18
 MAX_FREQUENT_TOKEN_BYTES = 40
 MIN_FREQUENT_SHARE = 2.0**-24
 
-COUNT_CHUNK_BYTES = 8 << 20
+COUNT_CHUNK_BYTES = 4 << 20
 
 # A task's gradient has a fixed size, so it should come from this many tokens to be worth sending.
 TOKENS_PER_GRADIENT = 3_000_000
@@ -86,7 +87,8 @@ def score_corpus(
 
     scores = named(n_tokens="length(symbols) DIV 2", score=F.arrow_udf(score, "double")("symbols"))
     scored = encoded.select("row", "doc_id", "held_out", "n_known", "log_counts", *scores)
-    rare = encoded.selectExpr("row", "explode(rare) AS token").join(counts, "token").groupBy("row")
+    rare = encoded.selectExpr("row", "explode(rare) AS token")
+    rare = rare.join(counts.hint("shuffle_hash"), "token").groupBy("row")
     rare = rare.agg(*named(rare_known="count(*)", rare_log_counts="sum(log10(n + 1))"))
     log_counts = "log_counts + coalesce(rare_log_counts, 0)"
     return scored.join(rare, "row", "left").select(
@@ -152,15 +154,33 @@ def _summarize(counts: DataFrame, num_symbols: int) -> tuple[pa.RecordBatch, np.
     return pa.record_batch(frequent), masses
 
 
+def _finder(frequent: pa.RecordBatch) -> Callable[[pa.Array], pa.RecordBatch]:
+    """A function from tokens to their rows of `frequent`, or nulls. Its index is built once.
+
+    Of two frequent tokens with one hash the second is not found, and is counted as a rare one.
+    """
+    hashes, rows = np.unique(arrays.hash_strings(frequent["token"]), return_index=True)
+    index, rows = pd.Index(hashes), np.append(rows, 0)
+
+    def look_up(tokens: pa.Array) -> pa.RecordBatch:
+        found = index.get_indexer(arrays.hash_strings(tokens))
+        candidates = pa.array(rows[found], mask=found < 0)
+        is_same = pc.equal(frequent["token"].take(candidates), tokens)
+        return frequent.select(["n", "symbol"]).take(pc.if_else(is_same, candidates, None))
+
+    return look_up
+
+
 def _encode(
     batches: Iterator[pa.RecordBatch], frequent: pa.RecordBatch, num_symbols: int
 ) -> Iterator[pa.RecordBatch]:
     """Turn texts into symbols, sum up their frequent tokens' counts, and list the `rare` others."""
+    look_up = _finder(frequent)
     for batch in batches:
         for part in arrays.chunks(batch["text"], COUNT_CHUNK_BYTES):
             codes, vocabulary, lengths = _tokens(batch["text"][part])
             offsets = arrays.offsets_of(lengths)
-            entries = frequent.take(pc.index_in(vocabulary, frequent["token"]))
+            entries = look_up(vocabulary)
             symbols = pc.coalesce(entries["symbol"], _ending_symbols(vocabulary, num_symbols))
             n = entries["n"].fill_null(0).to_numpy()
             is_rare = (n == 0)[codes]

@@ -72,7 +72,7 @@ class MaxEntModel:
         """
         observed, expected = counts.reshape(2, -1)
         chances = np.zeros((min(SLICE_SYMBOLS, len(symbols)) + 1, len(self.prior)), np.float32)
-        for softmax in self._softmaxes(symbols, offsets):
+        for softmax in self._softmaxes(symbols, offsets, by_context=True):
             for batch, odds, totals in self._odds(softmax):
                 np.multiply(odds, 1 / totals[:, None], out=chances[batch])
             for rows in softmax.rows:
@@ -88,12 +88,15 @@ class MaxEntModel:
         factors[rows] *= np.exp(rate * step)
         return replace(self, factors=factors)
 
-    def _softmaxes(self, symbols: np.ndarray, offsets: np.ndarray) -> Iterator[_Softmax]:
+    def _softmaxes(
+        self, symbols: np.ndarray, offsets: np.ndarray, by_context: bool = False
+    ) -> Iterator[_Softmax]:
+        """Like contexts use the same weights, so `by_context` keeps their sums in the cache."""
         class_prior = self.prior.sum(axis=1, keepdims=True).T
         for first in range(0, len(symbols), SLICE_SYMBOLS):
             places = np.arange(first, min(first + SLICE_SYMBOLS, len(symbols)))
-            # Like contexts use the same weights, so taking them together keeps those in the cache.
-            places = places[np.lexsort([symbols.take(places - x, mode="clip") for x in (2, 1)])]
+            if by_context:
+                places = places[np.lexsort([symbols.take(places - x, mode="clip") for x in (2, 1)])]
             classes, members = np.divmod(symbols[places].astype(np.intp), len(self.prior))
             rows = self._feature_rows(symbols, offsets, places, classes)
             class_rows, member_rows = np.split(rows, [len(CLASS_FEATURES)])
@@ -124,8 +127,9 @@ class MaxEntModel:
             key = classes.astype(np.uint64) * np.uint64(table >= len(CLASS_FEATURES))
             for back in distances:
                 key = key << 16 | history[back]
-            hashed = key * arrays.ODD_MULTIPLIER >> (64 - self.hash_bits)
-            rows[table] = hashed + (table << self.hash_bits)
+            # The last symbol is added after hashing, so the rows of frequent symbols lie together.
+            hashed = ((key >> 16) * arrays.ODD_MULTIPLIER >> 32) + key
+            rows[table] = (hashed & ((1 << self.hash_bits) - 1)) + (table << self.hash_bits)
         return rows
 
 

@@ -5,7 +5,7 @@ the symbol within it, so a prediction costs two rows instead of the whole square
 hashed to a row of weights in its own table. With all weights at zero, the model is its prior.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from math import isqrt
 from typing import NamedTuple, Self
@@ -15,28 +15,47 @@ import numpy as np
 from forgepulse.llm import arrays
 
 # The features of each softmax, as how far back the symbols that they combine lie: n-grams such
-# as (1,) and (1, 2), and skips such as (2,).
+# as (1,) and (1, 2), and skips such as (2,). A softmax can have three different distances.
+OWN_CLASS = 0
 CLASS_FEATURES = ((1,), (1, 2), (2,), (3,))
-MEMBER_FEATURES = ((1,), (2,))
+MEMBER_FEATURES = ((OWN_CLASS, 1), (OWN_CLASS, 2))
+FEATURES = CLASS_FEATURES + MEMBER_FEATURES
 
 BOUNDARY = 0
-BATCH_SYMBOLS = 1 << 12
-SLICE_SYMBOLS = 1 << 18
-BUNDLE_SIZE = 8
+SYMBOL_BITS = 16
+
+# Training sorts a slice of the text by context. Sums are taken by stretches and odds by batches,
+# which are sized for the processor's caches.
+SLICE_SYMBOLS = 1 << 21
+STRETCH_SYMBOLS = 1 << 15
+BATCH_SYMBOLS = 1 << 10
+BUNDLE_SIZE = 32
 
 # Pseudo-counts that hold back the weights of rarely seen features.
 SHRINKAGE = 12.0
 
 
 class _Softmax(NamedTuple):
-    """One softmax at some `places`: which of the `priors` and `rows` apply, and what came next."""
+    """One softmax at some places: their `context` by distance, and what came next."""
 
-    places: np.ndarray
-    priors: np.ndarray
-    nodes: np.ndarray
-    rows: np.ndarray
+    features: Sequence[tuple[int, ...]]
+    context: dict[int, np.ndarray]
     targets: np.ndarray
 
+    def by_context(self) -> Iterator[tuple[Self, np.ndarray]]:
+        """Stretches that have each context once, with how many of the `targets` follow it."""
+        events = np.sort(_packed([*self.context.values(), self.targets]))
+        for start in range(0, len(events), STRETCH_SYMBOLS):
+            stretch = events[start : start + STRETCH_SYMBOLS]
+            firsts = np.flatnonzero(arrays.run_starts(stretch >> SYMBOL_BITS))
+            distinct = stretch[firsts]
+            context = {
+                back: (distinct >> SYMBOL_BITS * field).astype(np.uint16)
+                for field, back in enumerate(reversed(self.context), start=1)
+            }
+            repeats = np.diff(firsts, append=len(stretch))
+            yield self._replace(context=context, targets=stretch.astype(np.uint16)), repeats
+
 
 @dataclass(frozen=True)
 class MaxEntModel:
@@ -50,34 +69,40 @@ class MaxEntModel:
     def from_prior(cls, probabilities: np.ndarray, hash_bits: int) -> Self:
         """An untrained model. The number of symbols must be a square."""
         side = isqrt(len(probabilities))
-        num_rows = len(CLASS_FEATURES + MEMBER_FEATURES) << hash_bits
+        num_rows = len(FEATURES) << hash_bits
         prior = probabilities.reshape(side, side).astype(np.float32)
         return cls(prior, np.ones((num_rows, side), np.float32), hash_bits)
 
     def log10_probabilities(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """For each of the non-empty sequences that `offsets` marks off."""
         logs = np.zeros(len(symbols))
-        for softmax in self._softmaxes(symbols, offsets):
+        row_starts = np.arange(BATCH_SYMBOLS) * len(self.prior)
+        for places, softmax in self._softmaxes(symbols, offsets, STRETCH_SYMBOLS):
             chosen = [
-                odds[np.arange(len(odds)), softmax.targets[batch]] / totals
-                for batch, odds, totals in self._odds(softmax)
+                odds.take(row_starts[: len(odds)] + softmax.targets[batch]) / totals
+                for batch, odds, totals in self._odds(softmax, self._feature_rows(softmax))
             ]
-            logs[softmax.places] += np.log10(np.concatenate(chosen))
+            logs[places] += np.log10(np.concatenate(chosen))
         return np.add.reduceat(logs, offsets[:-1])
 
     def count_features(self, symbols: np.ndarray, offsets: np.ndarray, counts: np.ndarray) -> None:
         """Add to `counts[0]` how often each weight fires, and to `counts[1]` how often it should.
 
-        Their difference is the gradient of the log-likelihood.
+        Their difference is the gradient of the log-likelihood. Places with the same context have
+        the same prediction, so it is computed once and weighted by their number.
         """
         observed, expected = counts.reshape(2, -1)
-        chances = np.zeros((min(SLICE_SYMBOLS, len(symbols)) + 1, len(self.prior)), np.float32)
-        for softmax in self._softmaxes(symbols, offsets, by_context=True):
-            for batch, odds, totals in self._odds(softmax):
-                np.multiply(odds, 1 / totals[:, None], out=chances[batch])
-            for rows in softmax.rows:
-                np.add.at(observed, rows * len(self.prior) + softmax.targets, np.float32(1))
-                _add_rows(expected, rows, chances)
+        chances = np.empty((STRETCH_SYMBOLS, len(self.prior)), np.float32)
+        for _, whole in self._softmaxes(symbols, offsets, SLICE_SYMBOLS):
+            for softmax, repeats in whole.by_context():
+                feature_rows = self._feature_rows(softmax)
+                for batch, odds, totals in self._odds(softmax, feature_rows):
+                    scales = repeats[batch].astype(np.float32) / totals
+                    np.multiply(odds, scales[:, None], out=chances[batch])
+                for rows in feature_rows:
+                    fired = np.repeat(rows * len(self.prior), repeats) + softmax.targets
+                    np.add.at(observed, fired, np.float32(1))
+                    _add_rows(expected, rows, chances)
 
     def updated(
         self, rows: np.ndarray, observed: np.ndarray, expected: np.ndarray, rate: float
@@ -89,67 +114,86 @@ class MaxEntModel:
         return replace(self, factors=factors)
 
     def _softmaxes(
-        self, symbols: np.ndarray, offsets: np.ndarray, by_context: bool = False
-    ) -> Iterator[_Softmax]:
-        """Like contexts use the same weights, so `by_context` keeps their sums in the cache."""
-        class_prior = self.prior.sum(axis=1, keepdims=True).T
-        for first in range(0, len(symbols), SLICE_SYMBOLS):
-            places = np.arange(first, min(first + SLICE_SYMBOLS, len(symbols)))
-            if by_context:
-                places = places[np.lexsort([symbols.take(places - x, mode="clip") for x in (2, 1)])]
-            classes, members = np.divmod(symbols[places].astype(np.intp), len(self.prior))
-            rows = self._feature_rows(symbols, offsets, places, classes)
-            class_rows, member_rows = np.split(rows, [len(CLASS_FEATURES)])
-            yield _Softmax(places, class_prior, np.zeros_like(classes), class_rows, classes)
-            yield _Softmax(places, self.prior, classes, member_rows, members)
-
-    def _odds(self, softmax: _Softmax) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-        """Batch by batch, the odds of all choices at each place, and their sums."""
-        for start in range(0, len(softmax.places), BATCH_SYMBOLS):
-            batch = slice(start, min(start + BATCH_SYMBOLS, len(softmax.places)))
-            odds = softmax.priors.take(softmax.nodes[batch], axis=0)
-            for rows in softmax.rows[:, batch]:
+        self, symbols: np.ndarray, offsets: np.ndarray, size: int
+    ) -> Iterator[tuple[slice, _Softmax]]:
+        """The softmax of the class and that of the member, for `size` places at a time."""
+        for first in range(0, len(symbols), size):
+            places = slice(first, min(first + size, len(symbols)))
+            classes, members = np.divmod(symbols[places], len(self.prior))
+            known = {OWN_CLASS: classes, **_history(symbols, offsets, places)}
+            for features, targets in ((CLASS_FEATURES, classes), (MEMBER_FEATURES, members)):
+                context = {back: known[back] for back in sorted(set().union(*features))}
+                yield places, _Softmax(features, context, targets)
+
+    def _odds(
+        self, softmax: _Softmax, feature_rows: np.ndarray
+    ) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """Batch by batch, the odds of all choices in each context, and their sums."""
+        if OWN_CLASS in softmax.context:
+            priors, nodes = self.prior, softmax.context[OWN_CLASS]
+        else:
+            priors, nodes = self.prior.sum(axis=1)[None], np.zeros_like(feature_rows[0])
+        for start in range(0, len(nodes), BATCH_SYMBOLS):
+            batch = slice(start, min(start + BATCH_SYMBOLS, len(nodes)))
+            odds = priors.take(nodes[batch], axis=0)
+            for rows in feature_rows[:, batch]:
                 odds *= self.factors.take(rows, axis=0)
             yield batch, odds, np.einsum("ij->i", odds)
 
-    def _feature_rows(
-        self, symbols: np.ndarray, offsets: np.ndarray, places: np.ndarray, classes: np.ndarray
-    ) -> np.ndarray:
-        """The row of weights for each (feature, place). No feature looks into another sequence."""
-        depths = places - offsets[np.searchsorted(offsets, places, side="right") - 1]
-        features = CLASS_FEATURES + MEMBER_FEATURES
-        history = {
-            back: np.where(depths >= back, symbols.take(places - back, mode="clip"), BOUNDARY)
-            for back in set().union(*features)
-        }
-        rows = np.empty((len(features), len(places)), np.intp)
-        for table, distances in enumerate(features):
-            key = classes.astype(np.uint64) * np.uint64(table >= len(CLASS_FEATURES))
-            for back in distances:
-                key = key << 16 | history[back]
+    def _feature_rows(self, softmax: _Softmax) -> np.ndarray:
+        """The row of weights for each (feature, context)."""
+        rows = []
+        for feature in softmax.features:
+            *earlier, last = (softmax.context[back] for back in feature)
             # The last symbol is added after hashing, so the rows of frequent symbols lie together.
-            hashed = ((key >> 16) * arrays.ODD_MULTIPLIER >> 32) + key
-            rows[table] = (hashed & ((1 << self.hash_bits) - 1)) + (table << self.hash_bits)
-        return rows
+            hashed = last.astype(np.intp)
+            if earlier:
+                hashed += (_packed(earlier) * arrays.ODD_MULTIPLIER >> 32).view(np.int64)
+            hashed &= (1 << self.hash_bits) - 1
+            rows.append(hashed + (FEATURES.index(feature) << self.hash_bits))
+        return np.array(rows)
+
+
+def _packed(columns: Sequence[np.ndarray]) -> np.ndarray:
+    """Up to four columns of symbols as one of numbers that sort in the same order."""
+    packed = columns[0].astype(np.uint64)
+    for column in columns[1:]:
+        packed <<= SYMBOL_BITS
+        packed |= column
+    return packed
+
+
+def _history(symbols: np.ndarray, offsets: np.ndarray, places: slice) -> dict[int, np.ndarray]:
+    """By distance, the symbols before the `places`. None is taken from another sequence."""
+    distances = set().union(*FEATURES) - {OWN_CLASS}
+    nearby = np.searchsorted(offsets, [places.start - max(distances), places.stop])
+    starts = offsets[slice(*nearby)] - places.start
+    history = {}
+    for back in distances:
+        before = symbols.take(np.arange(places.start - back, places.stop - back), mode="clip")
+        early = np.add.outer(starts, np.arange(back))
+        before[early[(early >= 0) & (early < len(before))]] = BOUNDARY
+        history[back] = before
+    return history
 
 
 def _add_rows(totals: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    """Add `values[i]` to row `rows[i]` of the flat `totals`. The last of `values` must be zero.
+    """Add `values[i]` to row `rows[i]` of the flat `totals`.
 
-    Scattering is far slower than gathering, so values for one row are first added up in bundles.
+    Scattering is far slower than gathering, so values for one row are first added up in bundles:
+    the first value of every bundle, then the second of those that have one, and so on.
     """
     # Narrow integers are sorted by radix.
-    lowest = rows.min()
-    rows = (rows - lowest).astype(np.min_scalar_type(rows.max() - lowest))
-    counts = np.bincount(rows)
-    num_bundles = -(-counts // BUNDLE_SIZE)
-    starts = arrays.offsets_of(num_bundles) * BUNDLE_SIZE
-    bundles = np.full(starts[-1], len(values) - 1)
-    bundles[arrays.ranges(starts[:-1], counts)] = np.argsort(rows, kind="stable")
-    bundles = bundles.reshape(-1, BUNDLE_SIZE).T
+    narrow = (rows - rows.min()).astype(np.min_scalar_type(np.ptp(rows)))
+    order = np.argsort(narrow, kind="stable")
+    is_start = arrays.run_starts(narrow.take(order))
+    is_start[::BUNDLE_SIZE] = True
+    starts = np.flatnonzero(is_start)
+    sizes = np.diff(starts, append=len(rows)).astype(np.uint8)
+    starts = starts[np.argsort(sizes, kind="stable")]
+    sums = values.take(order[starts], axis=0)
+    for position, finished in enumerate(np.cumsum(np.bincount(sizes))[1:-1].tolist(), start=1):
+        sums[finished:] += values.take(order[position:].take(starts[finished:]), axis=0)
     width = values.shape[1]
-    destinations = (arrays.part_numbers(num_bundles) + lowest)[:, None] * width
-    for start in range(0, len(destinations), BATCH_SYMBOLS // BUNDLE_SIZE):
-        part = slice(start, start + BATCH_SYMBOLS // BUNDLE_SIZE)
-        sums = values.take(bundles[:, part], axis=0).sum(axis=0)
-        np.add.at(totals, (destinations[part] + np.arange(width)).ravel(), sums.ravel())
+    destinations = np.add.outer(rows[order[starts]].astype(np.intp) * width, np.arange(width))
+    np.add.at(totals, destinations.ravel(), sums.ravel())

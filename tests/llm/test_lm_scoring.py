@@ -5,7 +5,7 @@ from math import isfinite, log10
 import numpy as np
 import pytest
 
-from forgepulse.llm import lm_scoring, maxent
+from forgepulse.llm import arrays, lm_scoring, maxent
 from tests.llm.corpora import documents, lower_words_of, odd_rows, prose
 
 COLUMNS = "doc_id long, text string, held_out boolean"
@@ -36,6 +36,48 @@ def test_feature_counts_give_the_gradient(monkeypatch):
     assert gain / 0.01 == pytest.approx((observed - expected)[weight], rel=0.02)
 
 
+def slow_counts_and_scores(model, sequences):
+    """Each prediction by itself, straight from the definition of the model."""
+    counts, scores = np.zeros((2, *model.factors.shape)), np.zeros(len(sequences))
+    for number, sequence in enumerate(sequences):
+        for at, symbol in enumerate(sequence):
+            own_class, member = divmod(symbol, len(model.prior))
+            known = [own_class, *reversed(sequence[:at]), *[maxent.BOUNDARY] * 3]
+            for features, prior, target in [
+                (maxent.CLASS_FEATURES, model.prior.sum(axis=1), own_class),
+                (maxent.MEMBER_FEATURES, model.prior[own_class], member),
+            ]:
+                rows = [slow_row(feature, known, 2**model.hash_bits) for feature in features]
+                odds = prior * model.factors[rows].prod(axis=0)
+                counts[0, rows, target] += 1
+                counts[1, rows] += odds / odds.sum()
+                scores[number] += log10(odds[target] / odds.sum())
+    return counts, scores
+
+
+def slow_row(feature, known, table_size):
+    earlier = known[feature[0]] if len(feature) > 1 else 0
+    hashed = (earlier * int(arrays.ODD_MULTIPLIER) >> 32) + known[feature[-1]]
+    return maxent.FEATURES.index(feature) * table_size + hashed % table_size
+
+
+@pytest.mark.parametrize("sizes", [(7, 5, 2, 2), (300, 64, 16, 3), (1000, 1000, 1000, 32)])
+def test_sharing_work_between_equal_contexts_changes_no_result(monkeypatch, sizes):
+    names = ("SLICE_SYMBOLS", "STRETCH_SYMBOLS", "BATCH_SYMBOLS", "BUNDLE_SIZE")
+    for name, size in zip(names, sizes):
+        monkeypatch.setattr(maxent, name, size)
+    rng = random.Random(6)
+    sequences = [rng.choices(range(9), k=size) for size in (1, 2, 150, 1, 1, 3, 90)] + [[4] * 200]
+    symbols = np.concatenate(sequences).astype(np.uint16)
+    offsets = arrays.offsets_of([len(sequence) for sequence in sequences])
+    *_, model = trained_model(symbols, offsets)
+    counts = np.zeros((2, *model.factors.shape), np.float32)
+    model.count_features(symbols, offsets, counts)
+    expected_counts, expected_scores = slow_counts_and_scores(model, sequences)
+    assert counts == pytest.approx(expected_counts, rel=1e-4)
+    assert model.log10_probabilities(symbols, offsets) == pytest.approx(expected_scores, rel=1e-4)
+
+
 @pytest.mark.parametrize("frequent_tokens", [5, 100_000])
 def test_counts_and_base_scores_equal_brute_force(spark, monkeypatch, frequent_tokens):
     monkeypatch.setattr(lm_scoring, "MAX_FREQUENT_TOKENS", frequent_tokens)

@@ -51,12 +51,16 @@ def stream_deployment_features(
 
 
 def stream_push_to_deploy(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    num_salts: int = activity.NUM_SALTS,
 ) -> DataFrame:
     """Match deployments to the pushes that they ship, giving the lead time."""
     data = Landing(spark, data_dir)
     events, deployments = data.stream("repo_events"), data.stream("repo_deployments")
-    return activity.push_to_deploy(events, deployments, output_dir).drain().read("matches")
+    feed = activity.push_to_deploy(events, deployments, output_dir, num_salts)
+    return feed.drain().read("matches")
 
 
 def stream_latest_popularity(

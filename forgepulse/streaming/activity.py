@@ -13,6 +13,7 @@ from forgepulse.sources.store import Store, Table
 from forgepulse.streaming.feed import Feed, aggregate_feed, feature_feed
 
 MAX_LEAD = 24 * times.HOUR
+NUM_SALTS = 3
 
 
 def event_ingest(events: DataFrame, folder: str | None) -> Feed:
@@ -62,12 +63,26 @@ def daily_activity(events: DataFrame, folder: str | None) -> Feed:
     return aggregate_feed(counts, ["repo_id", "event_date", "type"], "days", folder)
 
 
-def push_to_deploy(events: DataFrame, deployments: DataFrame, folder: str | None) -> Feed:
+def push_to_deploy(
+    events: DataFrame, deployments: DataFrame, folder: str | None, num_salts: int = NUM_SALTS
+) -> Feed:
     """Append to `matches` each push and deployment of its commit that follows within a day.
 
     The day is part of the join key, so a commit that is deployed for years is not compared with
-    its whole history. A push is entered under both days in which its deployments can fall.
+    its whole history. A deployment is entered under both days in which its pushes can fall.
+
+    Adaptive execution cannot split a hot key in a stream's state, so each side takes one of
+    `num_salts` salts and is copied for all salts of the other. A pair still meets exactly once, and
+    the pairs of one commit spread over the square of that number of keys. State grows by the same
+    number, which is fixed for a folder at its first start.
     """
+    if num_salts < 1:
+        raise ValueError("num_salts must be positive")
+
+    def salted(rows: DataFrame, id_column: str, own: str, other: str) -> DataFrame:
+        rows = rows.withColumn(own, F.pmod(F.hash(id_column), F.lit(num_salts)))
+        return rows.withColumn(other, F.explode(F.lit(list(range(num_salts)))))
+
     pushed = events.where("type = 'PushEvent' AND created_at IS NOT NULL")
     period = times.period_number("created_at", MAX_LEAD)
     pushes = (
@@ -75,19 +90,22 @@ def push_to_deploy(events: DataFrame, deployments: DataFrame, folder: str | None
         .select("event_id", "repo_id", "created_at", "push.sha")
         .where("sha IS NOT NULL")
         .dropDuplicates(["event_id"])
-        .withColumn("period", F.explode(F.array(period, period + 1)))
+        .withColumn("period", period)
         .withColumnRenamed("created_at", "pushed_at")
+        .transform(salted, "event_id", "push_salt", "deployment_salt")
     )
     shipped = (
-        deployments.select("deployment_id", "repo_id", "sha", "created_at", period.alias("period"))
+        deployments.select("deployment_id", "repo_id", "sha", "created_at")
         .dropna()
         .dropDuplicates(["deployment_id"])
+        .withColumn("period", F.explode(F.array(period - 1, period)))
+        .transform(salted, "deployment_id", "deployment_salt", "push_salt")
     )
     lead_seconds = times.whole_units_between("pushed_at", "created_at", times.SECOND)
     matches = (
-        shipped.join(pushes, ["repo_id", "sha", "period"])
+        shipped.join(pushes, ["repo_id", "sha", "period", "push_salt", "deployment_salt"])
         .where(times.micros_between("pushed_at", "created_at").between(0, MAX_LEAD))
         .select("deployment_id", "event_id", "repo_id", lead_seconds.alias("lead_seconds"))
     )
     store = Store(events.sparkSession, folder, matches=Table(matches.schema))
-    return Feed(matches, "append", store, lambda batch: {"matches": batch})
+    return Feed(matches, "append", store, lambda batch: {"matches": batch}, f"{num_salts} salts")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forgepulse.runtime import cached, fallback_settings, local_settings, measure
+from forgepulse.sources import files
 from forgepulse.sources.store import Store, Table
 
 # Reads merge all upserts since the last compaction, so their number is kept below this.
@@ -30,12 +31,16 @@ class Feed:
     The checkpoint lives in the store's folder, and each batch is committed under its number. A
     restart in the same folder therefore resumes, and skips a batch that was saved just before the
     stop. No feed sets a watermark: rows may come arbitrarily late, and none may be dropped.
+
+    `state_layout` names any setting that decides under which keys state is kept. A restart with
+    another one would not find the earlier rows, so it is refused.
     """
 
     rows: DataFrame
     output_mode: str
     store: Store
     to_tables: Callable[[DataFrame], dict[str, DataFrame]]
+    state_layout: str = ""
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Poll for input at an interval such as "1 minute"; without one, stop when it runs out.
@@ -43,10 +48,12 @@ class Feed:
         State grows with the number of keys, so it goes to RocksDB unless the session has chosen.
         The session's number of shuffle partitions is fixed for the feed at its first start.
         """
+        checkpoint = f"{self.store.folder}/_checkpoint"
+        self._pin_state_layout(checkpoint)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             self.rows.writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.store.folder}/_checkpoint")
+            .option("checkpointLocation", checkpoint)
             .foreachBatch(self._save)
             .trigger(**trigger)
         )
@@ -60,6 +67,17 @@ class Feed:
         self.start().awaitTermination()
         return self.store
 
+    def _pin_state_layout(self, checkpoint: str) -> None:
+        spark, path = self.store.spark, f"{self.store.folder}/_state_layout"
+        if self.state_layout and not (files.exists(spark, checkpoint) or files.exists(spark, path)):
+            files.write_text(spark, path, self.state_layout)
+        saved = files.read_text(spark, path) if files.exists(spark, path) else ""
+        if saved != self.state_layout:
+            raise ValueError(
+                f"the state in {self.store.folder} is laid out for {saved!r}, "
+                f"not {self.state_layout!r}; use a new folder"
+            )
+
     def _save(self, batch: DataFrame, number: int) -> None:
         # Coalescing to the same size moves no rows. It only makes Spark forget the batch's sort
         # order, with which Spark 4.1 fails to cache it.

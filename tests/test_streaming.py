@@ -74,6 +74,24 @@ def test_a_file_that_lands_with_an_old_date_is_still_ingested(spark, tmp_path):
     assert {day.name for day in tmp_path.glob("out/events/*/*/")} == {"event_date=2026-01-01"}
 
 
+def test_each_pair_of_a_hot_commit_is_matched_once_and_its_salts_cannot_change(spark, tmp_path):
+    evening, morning = at("2026-01-01T23:00:00"), at("2026-01-02T01:00:00")
+    push = {"repo_id": 1, "type": "PushEvent", "payload": '{"head":"abc"}', "created_at": evening}
+    deployment = {"repo_id": 1, "sha": "abc", "created_at": morning}
+    data_dir = land(
+        tmp_path,
+        repo_events=[{"event_id": str(number), **push} for number in range(20)] * 2,
+        repo_deployments=[{"deployment_id": number, **deployment} for number in range(15)] * 2,
+    )
+    streams = [Landing(spark, data_dir).stream(table) for table in STREAMS[:2]]
+    store = activity.push_to_deploy(*streams, f"{tmp_path}/out", num_salts=4).drain()
+    expected = [(shipped, str(pushed), 1, 7200) for shipped in range(15) for pushed in range(20)]
+    assert sorted(store.read("matches").collect()) == sorted(expected)
+
+    with pytest.raises(ValueError, match="4 salts"):
+        activity.push_to_deploy(*streams, f"{tmp_path}/out", num_salts=2).drain()
+
+
 def test_json_lines_stream_like_parquet(spark, tricky_dir, tmp_path):
     refetches = Landing(spark, tricky_dir).read("api_refetches")
     refetches.write.json(f"{tmp_path}/api_refetches.jsonl", **WRITE_OPTIONS["json"])

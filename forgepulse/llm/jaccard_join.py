@@ -34,10 +34,8 @@ HASH_BITS = 56
 PIECE_SETS = 128
 PIECE_SHINGLES = 1 << 20
 
-_PROFILES = (
-    "key struct<unnumbered: boolean, doc_id: bigint, text_hash: bigint>, n_shingles bigint, "
-    "digest binary, shared array<bigint>"
-)
+_KEY = "struct<unnumbered: boolean, doc_id: bigint, text_hash: bigint>"
+_PROFILES = f"key {_KEY}, n_shingles bigint, digest binary, shared array<bigint>"
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, threshold: float = 0.75) -> DataFrame:
@@ -57,11 +55,13 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, threshold: float = 0.
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.75) -> DataFrame:
     """Keep, with all its columns, the row with the smallest id of each `near_duplicate_groups`.
 
-    Of rows that are equal in id and text, one stays.
+    Of rows that are equal in id and text, one stays. They are merged before the join, which then
+    has no hot key and finds the texts already partitioned.
     """
-    keepers = _grouped(docs, width, threshold).where("key = first").select("key")
-    keyed = docs.select(*named(key=document_key(), row=F.struct("*")))
-    return keyed.join(keepers, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+    keepers = _grouped(docs, width, threshold).where("key = first").select("key").distinct()
+    # A saved key has nullable fields. Were the join to add this cast, it would shuffle again.
+    keyed = docs.select(*named(key=document_key().cast(_KEY), row=F.struct("*")))
+    return keyed.dropDuplicates(["key"]).join(keepers, "key").select("row.*")
 
 
 def _grouped(docs: DataFrame, width: int, threshold: float) -> DataFrame:

@@ -1,5 +1,8 @@
 import random
+import re
+from contextlib import redirect_stdout
 from fractions import Fraction
+from io import StringIO
 from itertools import combinations
 
 import pytest
@@ -8,6 +11,7 @@ from hypothesis import strategies as st
 
 from forgepulse.llm import jaccard_join
 from forgepulse.llm.prefix_tree import Groups, PrefixTree
+from forgepulse.runtime import fallback_settings
 from tests.llm.corpora import documents, edited, in_any_order, lower_words_of, odd_rows, prose
 
 
@@ -93,3 +97,15 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     kept = jaccard_join.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert sorted(row.doc_id for row in kept.collect()) == [1, 3, 4]
+
+
+def test_the_kept_rows_are_shuffled_once_where_nothing_can_be_broadcast(spark):
+    docs = documents(spark, [(1, "a b")] * 50 + [(2, "a b"), (3, "c d")])
+    with fallback_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = jaccard_join.drop_near_duplicates(docs)
+        with redirect_stdout(StringIO()) as plan:
+            kept.explain("formatted")
+        assert sorted(row.doc_id for row in kept.collect()) == [1, 3]
+    shuffled = re.findall(r"\) Exchange\nInput.*", plan.getvalue())
+    with_texts = [columns for columns in shuffled if re.search(r"\b(text|row|valueSet)#", columns)]
+    assert len(with_texts) == 1, plan.getvalue()

@@ -1,12 +1,12 @@
 """Score documents with a maximum-entropy language model that is trained on the corpus itself.
 
 Tokens are words with A-Z lower-cased, and one end token per document. All of them are counted,
-exactly. The model predicts a *symbol*: one of the most frequent tokens, or a hash of any other
-word's ending. A word then takes its add-one share of its symbol, and each ending keeps one count
-for words that were never seen.
+exactly, and each gets a *symbol* of its own, both as what is predicted and as context. The most
+frequent ones are a cell of the model's square. The others are grouped into its branches by their
+ending, with add-one priors, and each branch keeps one symbol for words that were never seen.
 
-Texts are read twice and never shuffled. Tasks hold the counts of a bounded number of frequent
-tokens; the rare ones, which are no hot keys, are joined.
+Texts are read twice, and only their symbols are shuffled. Tasks hold the counts and symbols of a
+bounded number of frequent tokens; the rare ones, which are no hot keys, are joined.
 """
 
 from collections.abc import Callable, Iterator
@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from forgepulse.functions.columns import named
 from forgepulse.llm import arrays
 from forgepulse.llm.columns import whole_text
-from forgepulse.llm.maxent import MaxEntModel
-from forgepulse.runtime import materialize, measure
+from forgepulse.llm.maxent import Branches, MaxEntModel, corrections
+from forgepulse.operators.ranks import number_rows_by_range
+from forgepulse.runtime import RELEASE_SHUFFLES, fallback_settings, materialize, measure
 
 END = "\n"
 ENDING_LETTERS = 2
@@ -35,8 +36,10 @@ MIN_FREQUENT_SHARE = 2.0**-24
 
 COUNT_CHUNK_BYTES = 4 << 20
 
-# A task's gradient has a fixed size, so it should come from this many tokens to be worth sending.
+# A task's gradient is as large as the tables, so it should come from this many tokens to be worth
+# sending, and from twice as many each time the tables double.
 TOKENS_PER_GRADIENT = 3_000_000
+ROWS_PER_BLOCK = 128
 
 _ENCODED = "doc_id bigint, held_out boolean, step int, symbols binary, n_known bigint, "
 _ENCODED += "log_counts double, rare array<string>"
@@ -50,7 +53,9 @@ def score_corpus(
     Returns one row per input row: `doc_id`, `held_out`, `n_tokens`, `n_known` (those seen in
     training), `train_tokens`, and the text's log10 probability under add-one unigrams
     (`base_score`) and under the model (`score`). Training is one pass over all training rows, in
-    `steps` synchronous gradient updates. There are `num_classes` squared symbols.
+    `steps` synchronous gradient updates. Each softmax has `num_classes` choices, and classes nest
+    as deep as the vocabulary needs. A feature's table has 2 ** `hash_bits` rows until there are as
+    many distinct tokens as it has weights; it doubles then, and each time their number quadruples.
 
     A null text is just the end token, and a null `held_out` is false. Repeated rows count each
     time. Texts of any length are used whole. Equally frequent tokens rank by code point. Without
@@ -66,48 +71,49 @@ def score_corpus(
             text=F.make_valid_utf8(whole_text()),
         )
     )
-    num_symbols = num_classes**2
-    counts = _token_counts(texts.where("NOT held_out").select("text"), num_symbols)
-    frequent, masses = _summarize(counts, num_symbols)
-    encode = partial(_encode, frequent=frequent, num_symbols=num_symbols)
+    num_cells = num_classes**2
+    counts = _token_counts(texts.where("NOT held_out").select("text"), num_cells)
+    vocabulary, masses, branches = _vocabulary(counts, num_cells)
+    totals = measure(
+        vocabulary, tokens="coalesce(sum(n), 0)", distinct="count(*)", last="max(symbol)"
+    )
+    dtype = np.min_scalar_type(max(totals.last or 0, num_cells))
+    frequent = _most_frequent(vocabulary.where(F.col("n") >= masses.sum() * MIN_FREQUENT_SHARE))
+    frequent = frequent.limit(MAX_FREQUENT_TOKENS).toArrow()
+    frequent = pa.record_batch([column.combine_chunks() for column in frequent], frequent.schema)
+    encode = partial(_encode, frequent=frequent, num_cells=num_cells, dtype=dtype)
     encoded = texts.mapInArrow(encode, _ENCODED).withColumn("row", F.monotonically_increasing_id())
+    encoded = _with_rare_tokens(materialize(encoded), vocabulary, num_cells, dtype)
     encoded = materialize(encoded, partition_by=["step"])
 
-    totals = measure(counts, tokens="coalesce(sum(n), 0)", distinct="count(*)")
-    model = MaxEntModel.from_prior(masses / masses.sum(), hash_bits)
-    num_tasks = ceil((totals.tokens + 1) / steps / TOKENS_PER_GRADIENT)
+    doublings = ((totals.distinct // (num_classes << hash_bits)).bit_length() + 1) // 2
+    model = MaxEntModel.from_prior(masses / masses.sum(), hash_bits + doublings, branches)
+    num_tasks = ceil((totals.tokens + 1) / steps / (TOKENS_PER_GRADIENT << doublings))
     for step in range(steps):
         lesson = encoded.where(f"step = {step} AND NOT held_out").select("symbols")
-        model = _gradient_step(model, lesson.coalesce(num_tasks), rate=0.45 / (1 + step / 2))
+        _learn(model, lesson.coalesce(num_tasks), dtype, rate=0.45 / (1 + step / 2))
 
     def score(packed: pa.Array) -> pa.Array:
-        symbols, offsets = arrays.unpack(packed, np.uint16)
-        log_masses = np.add.reduceat(np.log10(np.maximum(masses, 1))[symbols], offsets[:-1])
-        return pa.array(model.log10_probabilities(symbols, offsets) - log_masses)
-
-    scores = named(n_tokens="length(symbols) DIV 2", score=F.arrow_udf(score, "double")("symbols"))
-    scored = encoded.select("row", "doc_id", "held_out", "n_known", "log_counts", *scores)
-    rare = encoded.selectExpr("row", "explode(rare) AS token")
-    rare = rare.join(counts.hint("shuffle_hash"), "token").groupBy("row")
-    rare = rare.agg(*named(rare_known="count(*)", rare_log_counts="sum(log10(n + 1))"))
-    log_counts = "log_counts + coalesce(rare_log_counts, 0)"
-    return scored.join(rare, "row", "left").select(
+        return pa.array(model.log10_probabilities(*arrays.unpack(packed, dtype)))
+
+    n_tokens = f"(length(symbols) DIV {dtype.itemsize})"
+    return encoded.select(
         "doc_id",
         "held_out",
-        "n_tokens",
         *named(
-            n_known="n_known + coalesce(rare_known, 0)",
+            n_tokens=n_tokens,
+            n_known="n_known",
             train_tokens=f"{totals.tokens}L",
-            base_score=f"{log_counts} - n_tokens * log10({totals.tokens + totals.distinct + 1}L)",
-            score=f"{log_counts} + score",
+            base_score=f"log_counts - {n_tokens} * log10({totals.tokens + totals.distinct + 1}L)",
+            score=F.arrow_udf(score, "double")("symbols"),
         ),
     )
 
 
-def _ending_symbols(words: pa.Array, num_symbols: int) -> np.ndarray:
-    """The last quarter of the symbols stands for word endings."""
+def _ending_symbols(words: pa.Array, num_cells: int) -> np.ndarray:
+    """The branch of each word, which is one of the last quarter of the cells."""
     hashes = arrays.hash_strings(pc.utf8_slice_codeunits(words, -ENDING_LETTERS))
-    return (num_symbols - 1 - hashes % (num_symbols // 4)).astype(np.int32)
+    return (num_cells - 1 - hashes % (num_cells // 4)).astype(np.int32)
 
 
 def _tokens(texts: pa.Array) -> arrays.Words:
@@ -117,7 +123,7 @@ def _tokens(texts: pa.Array) -> arrays.Words:
     return arrays.Words(codes, vocabulary, words.counts + 1)
 
 
-def _token_counts(texts: DataFrame, num_symbols: int) -> DataFrame:
+def _token_counts(texts: DataFrame, num_cells: int) -> DataFrame:
     """Every distinct `token`, with the symbol of its `ending` and its count `n`."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,7 +131,7 @@ def _token_counts(texts: DataFrame, num_symbols: int) -> DataFrame:
             for part in arrays.chunks(batch["text"], COUNT_CHUNK_BYTES):
                 codes, vocabulary, _ = _tokens(batch["text"][part])
                 n = np.bincount(codes)
-                endings = _ending_symbols(vocabulary, num_symbols)
+                endings = _ending_symbols(vocabulary, num_cells)
                 counted = pa.record_batch({"token": vocabulary, "ending": endings, "n": n})
                 yield counted.filter(n > 0)
 
@@ -133,25 +139,33 @@ def _token_counts(texts: DataFrame, num_symbols: int) -> DataFrame:
     return materialize(counts.groupBy("token", "ending").agg(*named(n="sum(n)")))
 
 
-def _summarize(counts: DataFrame, num_symbols: int) -> tuple[pa.RecordBatch, np.ndarray]:
-    """The frequent tokens as (token, n, symbol), and the sum of the smoothed counts per symbol."""
-    num_endings = num_symbols // 4
-    masses = np.zeros(num_symbols)
-    masses[-num_endings:] = 1
-    for ending, mass in counts.groupBy("ending").agg(F.sum(F.col("n") + 1)).collect():
-        masses[ending] += mass
+def _most_frequent(counts: DataFrame) -> DataFrame:
+    """The tokens that are short enough to hand to every task: the end token, then by count."""
+    short = counts.where(F.octet_length("token") <= MAX_FREQUENT_TOKEN_BYTES)
+    return short.orderBy(F.col("token") != END, F.desc("n"), "token")
+
+
+def _vocabulary(counts: DataFrame, num_cells: int) -> tuple[DataFrame, np.ndarray, Branches]:
+    """All tokens as (token, n, symbol), and their smoothed counts by cell and within branches."""
+    endings = np.arange(num_cells - num_cells // 4, num_cells)
+    top = _most_frequent(counts).limit(int(endings[0])).select("token", "n").toArrow()
+    own = counts.sparkSession.createDataFrame(top.append_column("symbol", [np.arange(len(top))]))
+    others = counts.join(F.broadcast(own), "token", "anti")
+    ranked = others.withColumn("rarity", -F.col("n"))
+    ranked = number_rows_by_range(ranked, ["ending"], ["rarity", "token"])
+    ranked = ranked.selectExpr("token", "n", f"ending + {len(endings)}L * (position + 1) AS symbol")
 
-    is_end = F.col("token") == END
-    is_frequent = F.col("n") >= masses.sum() * MIN_FREQUENT_SHARE
-    is_short = F.octet_length("token") <= MAX_FREQUENT_TOKEN_BYTES
-    ranked = counts.where(is_end | is_frequent & is_short).orderBy(~is_end, F.desc("n"), "token")
-    top = ranked.limit(MAX_FREQUENT_TOKENS).toArrow()
-    n, symbols = top["n"].to_numpy(), top["ending"].to_numpy().copy()
-    own = np.arange(min(len(top), num_symbols - num_endings))
-    np.subtract.at(masses, symbols[own], n[own] + 1)
-    masses[own], symbols[own] = n[own] + 1, own
-    frequent = {"token": top["token"].combine_chunks(), "n": n, "symbol": symbols}
-    return pa.record_batch(frequent), masses
+    runs = others.groupBy("ending", "n").count().toArrow()
+    runs = runs.sort_by([("ending", "ascending"), ("n", "descending")])
+    cells, n, lengths = (column.to_numpy() for column in runs)
+    # Each branch starts with the symbol of its unseen words.
+    firsts = np.searchsorted(cells, endings)
+    cells = np.insert(cells, firsts, endings)
+    lengths, smoothed = np.insert(lengths, firsts, 1), np.insert(n + 1, firsts, 1)
+    masses = np.bincount(cells, lengths * smoothed)
+    masses[: len(top)] = top["n"].to_numpy() + 1
+    branches = Branches.from_runs(cells, lengths, smoothed)
+    return materialize(ranked.unionByName(own)), masses, branches
 
 
 def _finder(frequent: pa.RecordBatch) -> Callable[[pa.Array], pa.RecordBatch]:
@@ -172,7 +186,7 @@ def _finder(frequent: pa.RecordBatch) -> Callable[[pa.Array], pa.RecordBatch]:
 
 
 def _encode(
-    batches: Iterator[pa.RecordBatch], frequent: pa.RecordBatch, num_symbols: int
+    batches: Iterator[pa.RecordBatch], frequent: pa.RecordBatch, num_cells: int, dtype: np.dtype
 ) -> Iterator[pa.RecordBatch]:
     """Turn texts into symbols, sum up their frequent tokens' counts, and list the `rare` others."""
     look_up = _finder(frequent)
@@ -181,14 +195,14 @@ def _encode(
             codes, vocabulary, lengths = _tokens(batch["text"][part])
             offsets = arrays.offsets_of(lengths)
             entries = look_up(vocabulary)
-            symbols = pc.coalesce(entries["symbol"], _ending_symbols(vocabulary, num_symbols))
+            symbols = pc.coalesce(entries["symbol"], _ending_symbols(vocabulary, num_cells))
             n = entries["n"].fill_null(0).to_numpy()
             is_rare = (n == 0)[codes]
             rare_offsets = arrays.offsets_of(is_rare)[offsets]
             yield pa.record_batch(
                 {
                     **{name: batch[name][part] for name in ("doc_id", "held_out", "step")},
-                    "symbols": arrays.pack(symbols.to_numpy().astype(np.uint16)[codes], offsets),
+                    "symbols": arrays.pack(symbols.to_numpy().astype(dtype)[codes], offsets),
                     "n_known": lengths - np.diff(rare_offsets),
                     "log_counts": np.add.reduceat(np.log10(n + 1)[codes], offsets[:-1]),
                     "rare": pa.ListArray.from_arrays(rare_offsets, vocabulary.take(codes[is_rare])),
@@ -196,22 +210,63 @@ def _encode(
             )
 
 
-def _gradient_step(model: MaxEntModel, lesson: DataFrame, rate: float) -> MaxEntModel:
-    """Tasks count features, Spark adds up each row of weights, and the sums update the model."""
+def _with_rare_tokens(
+    encoded: DataFrame, vocabulary: DataFrame, num_cells: int, dtype: np.dtype
+) -> DataFrame:
+    """Fill in the counts and symbols of the `rare` tokens, which stand as unseen words so far."""
+
+    def fill(packed: pa.Array, found: pa.Array) -> pa.Array:
+        symbols, offsets = arrays.unpack(packed, dtype)
+        symbols = symbols.copy()
+        unseen = np.flatnonzero((symbols >= num_cells - num_cells // 4) & (symbols < num_cells))
+        numbers, own = (field.to_numpy() for field in found.flatten().flatten())
+        rows = arrays.part_numbers(found.value_lengths().fill_null(0).to_numpy())
+        symbols[unseen[np.searchsorted(unseen, offsets)[rows] + numbers]] = own
+        return arrays.pack(symbols, offsets)
+
+    rare = encoded.selectExpr("row", "posexplode(rare) AS (number, token)")
+    rare = rare.join(vocabulary.hint("shuffle_hash"), "token").repartition("row").groupBy("row")
+    rare = rare.agg(
+        *named(
+            found="collect_list(struct(number, symbol))",
+            rare_known="count(*)",
+            rare_log_counts="sum(log10(n + 1))",
+        )
+    )
+    return encoded.join(rare, "row", "left").select(
+        "doc_id",
+        "held_out",
+        "step",
+        *named(
+            symbols=F.arrow_udf(fill, "binary")("symbols", "found"),
+            n_known="n_known + coalesce(rare_known, 0)",
+            log_counts="log_counts + coalesce(rare_log_counts, 0)",
+        ),
+    )
+
+
+def _learn(model: MaxEntModel, lesson: DataFrame, dtype: np.dtype, rate: float) -> None:
+    """Take a gradient step in place. Tasks count features, and others add up blocks of those."""
     side = len(model.prior)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, *model.factors.shape), np.float32)
         for batch in batches:
-            model.count_features(*arrays.unpack(batch["symbols"], np.uint16), counts)
-        rows = np.flatnonzero(counts[0].any(axis=1))
-        values = np.hstack(counts[:, rows])
-        offsets = np.arange(len(rows) + 1) * 2 * side
-        yield pa.record_batch({"row": rows, "n": pa.ListArray.from_arrays(offsets, values.ravel())})
-
-    # A task has each row once, so a partial aggregate would only widen what is shuffled.
-    by_row = lesson.mapInArrow(count, "row bigint, n array<float>").repartition("row")
-    sums = ", ".join(f"float(sum(n[{column}]))" for column in range(2 * side))
-    totals = by_row.groupBy("row").agg(*named(n=f"array({sums})")).toArrow()
-    counts = totals["n"].combine_chunks().flatten().to_numpy().reshape(-1, 2, side)
-    return model.updated(totals["row"].to_numpy(), counts[:, 0], counts[:, 1], rate)
+            model.count_features(*arrays.unpack(batch["symbols"], dtype), counts)
+        for row in range(0, len(model.factors), ROWS_PER_BLOCK):
+            block = counts[:, row : row + ROWS_PER_BLOCK]
+            if block[0].any():
+                yield pa.record_batch({"row": [row], "values": [block.tobytes()]})
+
+    def add_up(blocks: pa.Table) -> pa.Table:
+        counts = arrays.unpack(blocks["values"], np.float32)[0].reshape(len(blocks), 2, -1)
+        factors = corrections(*counts.sum(axis=0, dtype=float), rate).astype(np.float32)
+        return pa.table({"row": blocks["row"][:1], "values": [factors.tobytes()]})
+
+    schema = "row bigint, values binary"
+    with fallback_settings(lesson.sparkSession, RELEASE_SHUFFLES):
+        by_block = lesson.mapInArrow(count, schema).groupBy("row")
+        blocks = by_block.applyInArrow(add_up, schema).toArrow()
+    for row, values in zip(blocks["row"].to_pylist(), blocks["values"]):
+        factors = np.frombuffer(values.as_buffer(), np.float32).reshape(-1, side)
+        model.factors[row : row + ROWS_PER_BLOCK] *= factors

@@ -1,8 +1,10 @@
 """A hashed maximum-entropy model of the next symbol, with a class-factored softmax.
 
-The symbols are laid out as a square: a row is a class. One softmax predicts the class and a second
-the symbol within it, so a prediction costs two rows instead of the whole square. Each feature is
-hashed to a row of weights in its own table. With all weights at zero, the model is its prior.
+The first symbols are laid out as a square: a row is a class. One softmax predicts the class and a
+second the cell within it, so a prediction costs two rows instead of the whole square. The last
+cells can be *branches*: classes of any number of further symbols, which more softmaxes tell apart.
+Each feature is hashed to a row of weights in its own table. With all weights at zero, the model is
+its prior.
 """
 
 from collections.abc import Iterator, Sequence
@@ -15,18 +17,19 @@ import numpy as np
 from forgepulse.llm import arrays
 
 # The features of each softmax, as how far back the symbols that they combine lie: n-grams such
-# as (1,) and (1, 2), and skips such as (2,). A softmax can have three different distances.
-OWN_CLASS = 0
-CLASS_FEATURES = ((1,), (1, 2), (2,), (3,))
-MEMBER_FEATURES = ((OWN_CLASS, 1), (OWN_CLASS, 2))
-FEATURES = CLASS_FEATURES + MEMBER_FEATURES
+# as (1,) and (1, 2), and skips such as (2,). The previous symbol's cell is what a rare symbol
+# shares with the rest of its branch.
+OWN_CLASS, PREVIOUS_CELL, OWN_SUBCLASS = 0, -1, -2
+CLASS_FEATURES = ((1,), (1, 2), (2,), (3,), (PREVIOUS_CELL,))
+MEMBER_FEATURES = ((OWN_CLASS, 1), (OWN_CLASS, 2), (OWN_CLASS, PREVIOUS_CELL))
+BRANCH_FEATURES = ((OWN_SUBCLASS, 1), (OWN_SUBCLASS, 2))
+FEATURES = CLASS_FEATURES + MEMBER_FEATURES + BRANCH_FEATURES
 
 BOUNDARY = 0
-SYMBOL_BITS = 16
 
-# Training sorts a slice of the text by context. Sums are taken by stretches and odds by batches,
-# which are sized for the processor's caches.
-SLICE_SYMBOLS = 1 << 21
+# Contexts and priors are laid out for a slice of the text. Sums are taken by stretches and odds by
+# batches, which are sized for the processor's caches.
+SLICE_SYMBOLS = 1 << 18
 STRETCH_SYMBOLS = 1 << 15
 BATCH_SYMBOLS = 1 << 10
 BUNDLE_SIZE = 32
@@ -36,25 +39,87 @@ SHRINKAGE = 12.0
 
 
 class _Softmax(NamedTuple):
-    """One softmax at some places: their `context` by distance, and what came next."""
+    """One softmax at some `places`: their `context`, what came next, and its row of `priors`."""
 
     features: Sequence[tuple[int, ...]]
+    places: np.ndarray
     context: dict[int, np.ndarray]
     targets: np.ndarray
+    nodes: np.ndarray
+    priors: np.ndarray
 
-    def by_context(self) -> Iterator[tuple[Self, np.ndarray]]:
-        """Stretches that have each context once, with how many of the `targets` follow it."""
-        events = np.sort(_packed([*self.context.values(), self.targets]))
-        for start in range(0, len(events), STRETCH_SYMBOLS):
-            stretch = events[start : start + STRETCH_SYMBOLS]
-            firsts = np.flatnonzero(arrays.run_starts(stretch >> SYMBOL_BITS))
-            distinct = stretch[firsts]
-            context = {
-                back: (distinct >> SYMBOL_BITS * field).astype(np.uint16)
-                for field, back in enumerate(reversed(self.context), start=1)
-            }
-            repeats = np.diff(firsts, append=len(stretch))
-            yield self._replace(context=context, targets=stretch.astype(np.uint16)), repeats
+    def stretches(self) -> Iterator[Self]:
+        for start in range(0, len(self.places), STRETCH_SYMBOLS):
+            part = slice(start, start + STRETCH_SYMBOLS)
+            yield self._replace(
+                places=self.places[part],
+                context={back: values[part] for back, values in self.context.items()},
+                targets=self.targets[part],
+                nodes=self.nodes[part],
+            )
+
+
+class Branches(NamedTuple):
+    """The priors within the last cells. Of n branches, `cell + n * k` is a cell's k-th symbol.
+
+    The branches lie end to end, each from its `starts` on. Only the `bounds` of runs of equally
+    likely symbols are kept, with the mass `before` each, so there is no entry for each symbol.
+    """
+
+    starts: np.ndarray
+    bounds: np.ndarray
+    before: np.ndarray
+
+    @classmethod
+    def from_runs(cls, cells: np.ndarray, lengths: np.ndarray, masses: np.ndarray) -> Self:
+        """Runs of `lengths` symbols that each weigh `masses`, in order of cell and symbol."""
+        bounds = arrays.offsets_of(lengths)
+        starts = bounds[np.append(arrays.run_starts(cells), True)]
+        return cls(starts, bounds.astype(float), arrays.offsets_of(lengths * masses).astype(float))
+
+    def cells(self, symbols: np.ndarray, side: int) -> np.ndarray:
+        """The cell of the square that each symbol lies in."""
+        count = len(self.starts) - 1
+        first = side**2 - count
+        return np.minimum(symbols, first + (symbols - first) % count)
+
+    def softmaxes(
+        self, side: int, places: np.ndarray, symbols: np.ndarray, known: dict[int, np.ndarray]
+    ) -> Iterator[_Softmax]:
+        """One softmax for a symbol's band within its branch, and one for each digit within that."""
+        count = len(self.starts) - 1
+        inside = np.flatnonzero(symbols >= side**2 - count)
+        ranks, branches = np.divmod(symbols[inside] - (side**2 - count), count)
+        depths = self._band_depths(side)
+        edges = arrays.offsets_of(side**depths)
+        bands = np.searchsorted(edges, ranks, "right") - 1
+        positions, in_band = self.starts[branches] + ranks, ranks - edges[bands]
+
+        def softmax(
+            level: int, at: np.ndarray, firsts: np.ndarray, cuts: np.ndarray, targets: np.ndarray
+        ) -> _Softmax:
+            distinct, nodes = np.unique(firsts, return_inverse=True)
+            ends = self.starts[np.searchsorted(self.starts, distinct, "right")]
+            limits = np.minimum(distinct[:, None] + cuts, ends[:, None])
+            priors = np.diff(np.interp(limits, self.bounds, self.before)).astype(np.float32)
+            context = {back: known[back][at] for _, back in BRANCH_FEATURES}
+            context[OWN_SUBCLASS] = firsts + level * self.starts[-1]
+            return _Softmax(BRANCH_FEATURES, places[at], context, targets, nodes, priors)
+
+        yield softmax(0, inside, self.starts[branches], edges, bands)
+        num_digits = depths[bands]
+        for digit in range(num_digits.max(initial=0)):
+            deep, width = np.flatnonzero(num_digits > digit), side**digit
+            rest = in_band[deep] % (width * side)
+            cuts = np.arange(side + 1) * width
+            yield softmax(digit + 1, inside[deep], positions[deep] - rest, cuts, rest // width)
+
+    def _band_depths(self, side: int) -> np.ndarray:
+        """The digits of each band: none for the first half, and for the last as many as needed."""
+        depths = np.log2(side / np.arange(side, 0, -1)).astype(np.int64)
+        while (side**depths).sum() < np.diff(self.starts).max():
+            depths[-1] += 1
+        return depths
 
 
 @dataclass(frozen=True)
@@ -64,78 +129,80 @@ class MaxEntModel:
     prior: np.ndarray
     factors: np.ndarray
     hash_bits: int
+    branches: Branches | None = None
 
     @classmethod
-    def from_prior(cls, probabilities: np.ndarray, hash_bits: int) -> Self:
-        """An untrained model. The number of symbols must be a square."""
+    def from_prior(
+        cls, probabilities: np.ndarray, hash_bits: int, branches: Branches | None = None
+    ) -> Self:
+        """An untrained model, from the probabilities of a square number of cells."""
         side = isqrt(len(probabilities))
         num_rows = len(FEATURES) << hash_bits
         prior = probabilities.reshape(side, side).astype(np.float32)
-        return cls(prior, np.ones((num_rows, side), np.float32), hash_bits)
+        return cls(prior, np.ones((num_rows, side), np.float32), hash_bits, branches)
 
     def log10_probabilities(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """For each of the non-empty sequences that `offsets` marks off."""
         logs = np.zeros(len(symbols))
         row_starts = np.arange(BATCH_SYMBOLS) * len(self.prior)
-        for places, softmax in self._softmaxes(symbols, offsets, STRETCH_SYMBOLS):
-            chosen = [
-                odds.take(row_starts[: len(odds)] + softmax.targets[batch]) / totals
-                for batch, odds, totals in self._odds(softmax, self._feature_rows(softmax))
-            ]
-            logs[places] += np.log10(np.concatenate(chosen))
+        for whole in self._softmaxes(symbols, offsets):
+            for softmax in whole.stretches():
+                chosen = [
+                    odds.take(row_starts[: len(odds)] + softmax.targets[batch]) / totals
+                    for batch, odds, totals in self._odds(softmax, self._feature_rows(softmax))
+                ]
+                logs[softmax.places] += np.log10(np.concatenate(chosen))
         return np.add.reduceat(logs, offsets[:-1])
 
     def count_features(self, symbols: np.ndarray, offsets: np.ndarray, counts: np.ndarray) -> None:
         """Add to `counts[0]` how often each weight fires, and to `counts[1]` how often it should.
 
-        Their difference is the gradient of the log-likelihood. Places with the same context have
-        the same prediction, so it is computed once and weighted by their number.
+        Their difference is the gradient of the log-likelihood.
         """
         observed, expected = counts.reshape(2, -1)
         chances = np.empty((STRETCH_SYMBOLS, len(self.prior)), np.float32)
-        for _, whole in self._softmaxes(symbols, offsets, SLICE_SYMBOLS):
-            for softmax, repeats in whole.by_context():
+        for whole in self._softmaxes(symbols, offsets):
+            for softmax in whole.stretches():
                 feature_rows = self._feature_rows(softmax)
                 for batch, odds, totals in self._odds(softmax, feature_rows):
-                    scales = repeats[batch].astype(np.float32) / totals
-                    np.multiply(odds, scales[:, None], out=chances[batch])
+                    np.divide(odds, totals[:, None], out=chances[batch])
                 for rows in feature_rows:
-                    fired = np.repeat(rows * len(self.prior), repeats) + softmax.targets
-                    np.add.at(observed, fired, np.float32(1))
+                    np.add.at(observed, rows * len(self.prior) + softmax.targets, np.float32(1))
                     _add_rows(expected, rows, chances)
 
     def updated(
         self, rows: np.ndarray, observed: np.ndarray, expected: np.ndarray, rate: float
     ) -> Self:
-        """The model after a gradient step, scaled for each weight by how often it is in play."""
+        """The model after a gradient step."""
         factors = self.factors.copy()
-        step = (observed - expected) / ((observed + expected) / 2 + SHRINKAGE)
-        factors[rows] *= np.exp(rate * step)
+        factors[rows] *= corrections(observed, expected, rate)
         return replace(self, factors=factors)
 
-    def _softmaxes(
-        self, symbols: np.ndarray, offsets: np.ndarray, size: int
-    ) -> Iterator[tuple[slice, _Softmax]]:
-        """The softmax of the class and that of the member, for `size` places at a time."""
-        for first in range(0, len(symbols), size):
-            places = slice(first, min(first + size, len(symbols)))
-            classes, members = np.divmod(symbols[places], len(self.prior))
-            known = {OWN_CLASS: classes, **_history(symbols, offsets, places)}
-            for features, targets in ((CLASS_FEATURES, classes), (MEMBER_FEATURES, members)):
-                context = {back: known[back] for back in sorted(set().union(*features))}
-                yield places, _Softmax(features, context, targets)
+    def _softmaxes(self, symbols: np.ndarray, offsets: np.ndarray) -> Iterator[_Softmax]:
+        """Slice by slice, the softmax of the class, of the member, and those within branches."""
+        side, of_classes = len(self.prior), self.prior.sum(axis=1)[None]
+        for first in range(0, len(symbols), SLICE_SYMBOLS):
+            part = slice(first, min(first + SLICE_SYMBOLS, len(symbols)))
+            places, targets = np.arange(part.start, part.stop), symbols[part].astype(np.int64)
+            classes, members = np.divmod(self._cells(targets), side)
+            known = {OWN_CLASS: classes, **_history(symbols, offsets, part)}
+            known[PREVIOUS_CELL] = self._cells(known[1].astype(np.int64))
+            root = np.zeros_like(classes)
+            yield _Softmax(CLASS_FEATURES, places, known, classes, root, of_classes)
+            yield _Softmax(MEMBER_FEATURES, places, known, members, classes, self.prior)
+            if self.branches:
+                yield from self.branches.softmaxes(side, places, targets, known)
+
+    def _cells(self, symbols: np.ndarray) -> np.ndarray:
+        return self.branches.cells(symbols, len(self.prior)) if self.branches else symbols
 
     def _odds(
         self, softmax: _Softmax, feature_rows: np.ndarray
     ) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """Batch by batch, the odds of all choices in each context, and their sums."""
-        if OWN_CLASS in softmax.context:
-            priors, nodes = self.prior, softmax.context[OWN_CLASS]
-        else:
-            priors, nodes = self.prior.sum(axis=1)[None], np.zeros_like(feature_rows[0])
-        for start in range(0, len(nodes), BATCH_SYMBOLS):
-            batch = slice(start, min(start + BATCH_SYMBOLS, len(nodes)))
-            odds = priors.take(nodes[batch], axis=0)
+        for start in range(0, len(softmax.nodes), BATCH_SYMBOLS):
+            batch = slice(start, min(start + BATCH_SYMBOLS, len(softmax.nodes)))
+            odds = softmax.priors.take(softmax.nodes[batch], axis=0)
             for rows in feature_rows[:, batch]:
                 odds *= self.factors.take(rows, axis=0)
             yield batch, odds, np.einsum("ij->i", odds)
@@ -147,25 +214,21 @@ class MaxEntModel:
             *earlier, last = (softmax.context[back] for back in feature)
             # The last symbol is added after hashing, so the rows of frequent symbols lie together.
             hashed = last.astype(np.intp)
-            if earlier:
-                hashed += (_packed(earlier) * arrays.ODD_MULTIPLIER >> 32).view(np.int64)
+            for values in earlier:
+                hashed += (values.astype(np.uint64) * arrays.ODD_MULTIPLIER >> 32).view(np.int64)
             hashed &= (1 << self.hash_bits) - 1
             rows.append(hashed + (FEATURES.index(feature) << self.hash_bits))
         return np.array(rows)
 
 
-def _packed(columns: Sequence[np.ndarray]) -> np.ndarray:
-    """Up to four columns of symbols as one of numbers that sort in the same order."""
-    packed = columns[0].astype(np.uint64)
-    for column in columns[1:]:
-        packed <<= SYMBOL_BITS
-        packed |= column
-    return packed
+def corrections(observed: np.ndarray, expected: np.ndarray, rate: float) -> np.ndarray:
+    """A gradient step as factors, scaled for each weight by how often it is in play."""
+    return np.exp(rate * (observed - expected) / ((observed + expected) / 2 + SHRINKAGE))
 
 
 def _history(symbols: np.ndarray, offsets: np.ndarray, places: slice) -> dict[int, np.ndarray]:
     """By distance, the symbols before the `places`. None is taken from another sequence."""
-    distances = set().union(*FEATURES) - {OWN_CLASS}
+    distances = {back for feature in FEATURES for back in feature if back > 0}
     nearby = np.searchsorted(offsets, [places.start - max(distances), places.stop])
     starts = offsets[slice(*nearby)] - places.start
     history = {}

@@ -43,6 +43,7 @@ def slow_counts_and_scores(model, sequences):
         for at, symbol in enumerate(sequence):
             own_class, member = divmod(symbol, len(model.prior))
             known = [own_class, *reversed(sequence[:at]), *[maxent.BOUNDARY] * 3]
+            known = {**dict(enumerate(known)), maxent.PREVIOUS_CELL: known[1]}
             for features, prior, target in [
                 (maxent.CLASS_FEATURES, model.prior.sum(axis=1), own_class),
                 (maxent.MEMBER_FEATURES, model.prior[own_class], member),
@@ -62,7 +63,7 @@ def slow_row(feature, known, table_size):
 
 
 @pytest.mark.parametrize("sizes", [(7, 5, 2, 2), (300, 64, 16, 3), (1000, 1000, 1000, 32)])
-def test_sharing_work_between_equal_contexts_changes_no_result(monkeypatch, sizes):
+def test_working_in_slices_and_bundles_changes_no_result(monkeypatch, sizes):
     names = ("SLICE_SYMBOLS", "STRETCH_SYMBOLS", "BATCH_SYMBOLS", "BUNDLE_SIZE")
     for name, size in zip(names, sizes):
         monkeypatch.setattr(maxent, name, size)
@@ -118,3 +119,37 @@ def test_nothing_to_learn_from(spark, rows):
     found = lm_scoring.score_corpus(documents(spark, rows, COLUMNS), 4, 6, steps=1).collect()
     assert [(x.n_known, x.train_tokens, x.base_score) for x in found] == [(0, 0, 0)] * len(rows)
     assert all(row.score == pytest.approx(row.n_tokens * log10(1 / 4)) for row in found)
+
+
+def test_branches_start_at_their_prior_and_still_add_up_to_one_after_training():
+    # The cells 7 and 8 are branches, of 61 and 3 symbols.
+    branches = maxent.Branches.from_runs(*np.array([[7, 7, 7, 8], [1, 4, 56, 3], [1, 9, 2, 5]]))
+    symbols = np.array([*range(7), *range(7, 129, 2), 8, 10, 12])
+    masses = np.array([10] * 7 + [1] + [9] * 4 + [2] * 56 + [5] * 3)
+    model = maxent.MaxEntModel.from_prior(np.array([10] * 7 + [149, 15]) / 234, 8, branches)
+    alone = model.log10_probabilities(symbols, np.arange(len(symbols) + 1))
+    assert 10**alone == pytest.approx(masses / 234, rel=1e-5)
+
+    counts = np.zeros((2, *model.factors.shape), np.float32)
+    model.count_features(np.tile([125, 127, 9, 12], 50), np.array([0, 200]), counts)
+    model = model.updated(np.arange(len(model.factors)), *counts, rate=0.4)
+    pairs = np.stack(np.meshgrid(symbols, symbols), axis=-1).ravel()
+    logs = model.log10_probabilities(pairs, np.arange(0, len(pairs) + 1, 2))
+    assert (10**logs).sum() == pytest.approx(1, abs=1e-5)
+
+
+def test_words_with_one_ending_are_told_apart_whether_held_or_joined(spark, monkeypatch):
+    rng = random.Random(7)
+    pairs = [f"a{number}ing b{number}ing" for number in range(100, 160)]
+    rows = [(at, " ".join(rng.sample(pairs, len(pairs))), False) for at in range(60)]
+    rows += [(-1, "a150ing b150ing a151ing b151ing", True)]
+    rows += [(-2, "a150ing b151ing a151ing b150ing", True)]
+
+    def held_out_scores():
+        scores = lm_scoring.score_corpus(documents(spark, rows, COLUMNS), 4, 12, steps=2)
+        return [row.score for row in scores.where("held_out").orderBy("doc_id").collect()]
+
+    swapped, learned = held_out_scores()
+    assert learned > swapped + 0.5
+    monkeypatch.setattr(lm_scoring, "MAX_FREQUENT_TOKENS", 5)
+    assert held_out_scores() == pytest.approx([swapped, learned])

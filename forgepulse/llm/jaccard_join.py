@@ -1,4 +1,4 @@
-"""Group documents whose sets of word n-grams are nearly the same. No similar pair is missed.
+"""Group documents whose sets of word n-grams are nearly the same. No connection is missed.
 
 1. Shingles are counted over the corpus and ordered from rare to frequent. A document with too
    many shingles of its own can have no partner and drops out. Equal sets become one.
@@ -64,8 +64,27 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.7
     return keyed.dropDuplicates(["key"]).join(keepers, "key").select("row.*")
 
 
-def _grouped(docs: DataFrame, width: int, threshold: float) -> DataFrame:
-    """Each row's `key` and `n_shingles`, with the `first` key and `group_size` of its group."""
+def count_links(docs: DataFrame, width: int = 5, threshold: float = 0.75) -> DataFrame:
+    """One row per input row: `doc_id`, and as `n_links` the number of other rows it links with.
+
+    Rows link as in `near_duplicate_groups`. Equal sets are compared once, but different ones pair
+    by pair, so the work grows with the square of a group of different near copies.
+    """
+    profiles, sets, share = _distinct_sets(docs, width, threshold)
+    both_ways = "inline(array(struct(a AS set_id, n_b AS n), struct(b AS set_id, n_a AS n)))"
+    others = _similar_pairs(sets, share).selectExpr(both_ways).groupBy("set_id")
+    counted = sets.join(others.agg(*named(others="sum(n)")), "set_id", "left")
+    counted = counted.select("digest", *named(n_links="n - 1 + coalesce(others, 0)"))
+    candidates = profiles.where("digest IS NOT NULL").select("key", "digest")
+    linked = salted_lookup(candidates, counted, ["digest"]).select("key.doc_id", "n_links")
+    alone = profiles.where("digest IS NULL").selectExpr("key.doc_id", "0L AS n_links")
+    return linked.unionByName(alone)
+
+
+def _distinct_sets(
+    docs: DataFrame, width: int, threshold: float
+) -> tuple[DataFrame, DataFrame, Fraction]:
+    """Each row's profile, the distinct sets that may link, and the threshold as a fraction."""
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("width must be positive, and threshold above 0 and at most 1")
     share = Fraction(threshold).limit_denominator(10**6)
@@ -78,7 +97,13 @@ def _grouped(docs: DataFrame, width: int, threshold: float) -> DataFrame:
     copies = named(size="min(n_shingles)", shared="first(shared)", first="min(key)", n="count(*)")
     sets = candidates.groupBy("digest").agg(*copies)
     sets = materialize(sets.withColumn("set_id", F.monotonically_increasing_id()))
+    return profiles, sets, share
+
 
+def _grouped(docs: DataFrame, width: int, threshold: float) -> DataFrame:
+    """Each row's `key` and `n_shingles`, with the `first` key and `group_size` of its group."""
+    profiles, sets, share = _distinct_sets(docs, width, threshold)
+    candidates = profiles.where("digest IS NOT NULL")
     labelled = sets.drop("shared").join(_components(sets, share), "set_id")
     labelled = materialize(labelled.select("digest", "component", "first", "n"))
     groups = labelled.groupBy("component").agg(*named(first="min(first)", group_size="sum(n)"))
@@ -256,6 +281,40 @@ def _join_pieces(
     return filled.groupBy("owner", "piece", "turn").applyInArrow(join, "a bigint, b bigint")
 
 
+def _similar_pairs(sets: DataFrame, share: Fraction) -> DataFrame:
+    """Each pair of similar sets once, as a < b with their copies `n_a` and `n_b`."""
+
+    def join(piece: pa.Table) -> pa.Table:
+        ids, n, sizes, stored, probing = (
+            piece[name].to_numpy() for name in ("set_id", "n", "size", "stored", "probing")
+        )
+        elements = _bit_masks(piece["shared"].combine_chunks())
+        tree, pairs = PrefixTree(share, Groups(range(len(piece)))), []
+        for member in np.argsort(~stored, kind="stable").tolist():
+            own = (member, elements[member], int(sizes[member]))
+            if probing[member]:
+                pairs += [(member, other) for other in tree.matches(*own)]
+            if stored[member]:
+                tree.insert(*own)
+        ends = np.array(pairs, np.int64).reshape(-1, 2).T
+        a, b = np.where(ids[ends[0]] < ids[ends[1]], ends, ends[::-1])
+        return pa.table({"a": ids[a], "b": ids[b], "n_a": n[a], "n_b": n[b]})
+
+    members = materialize(_circle_members(sets, share))
+    circles = members.groupBy("owner").agg(_num_pieces().alias("pieces"))
+    pieces = named(own=_one_of("pieces")[0], other=F.explode(_all_of("pieces")))
+    meetings = salted_lookup(members, circles, ["owner"]).select("owner", "set_id", *pieces)
+    roles = named(
+        piece="least(own, other)",
+        turn="greatest(own, other)",
+        stored="own <= other",
+        probing="own >= other",
+    )
+    filled = meetings.select("owner", "set_id", *roles).join(sets.drop("digest", "first"), "set_id")
+    schema = "a bigint, b bigint, n_a bigint, n_b bigint"
+    return filled.groupBy("owner", "piece", "turn").applyInArrow(join, schema).distinct()
+
+
 def _bit_masks(sets: pa.ListArray) -> list[int]:
     """Ordered, non-empty sets as bit masks over the ranks of the elements that occur in them."""
     ranks = np.unique(sets.flatten().to_numpy(), return_inverse=True)[1]

@@ -78,10 +78,11 @@ class PrefixTree:
 
     def link(self, member: int, elements: int, size: int) -> None:
         """Unite a set with every stored set that is similar enough."""
-        for other in self._matches(member, elements, size):
+        for other in self.matches(member, elements, size):
             self._groups.unite(member, other)
 
-    def _matches(self, member: int, elements: int, size: int) -> Iterator[int]:
+    def matches(self, member: int, elements: int, size: int) -> Iterator[int]:
+        """The stored sets that are similar enough. Those in the set's group may be left out."""
         find = self._groups.find
         pending = [(node, 0) for node in reversed(self._roots.values())]
         while pending:

@@ -87,6 +87,17 @@ def test_no_link_is_lost_between_the_pieces_of_a_circle(spark, monkeypatch):
     assert groups(spark, rows, width=1) == in_any_order(slow_groups(rows, 1, 0.75))
 
 
+def test_link_counts_equal_brute_force_across_pieces_and_copies(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "PIECE_SETS", 8)
+    rng = random.Random(4)
+    texts = [" ".join(rng.sample("abcdefghij", rng.randint(6, 9))) for _ in range(50)]
+    rows = list(enumerate([*texts, *texts[:5] * 2, None, "", "alone", "x y", "y x"]))
+    sets = [set(lower_words_of(text)) for _, text in rows]
+    expected = [sum(len(a & b) >= 0.75 * len(a | b) for b in sets) - 1 if a else 0 for a in sets]
+    found = jaccard_join.count_links(documents(spark, rows), width=1).collect()
+    assert sorted(map(tuple, found)) == list(enumerate(expected))
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_a_corpus_without_words(spark, rows):
     assert groups(spark, rows) == [(doc_id, 0, doc_id, 1) for doc_id, _ in rows]

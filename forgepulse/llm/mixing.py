@@ -39,11 +39,12 @@ def plan_mix(
 
     A source's copies come within half a document of its target. The draw depends only on the rows
     and the seed, whatever their order or ties in size. A null source is one source, ordered last.
-    A null or wordless text gets no copy. Rows equal in id, source and text are rounded as one.
+    A null or wordless text gets no copy. Rows equal in id, source and text each count, and their
+    copies differ by one at most.
     """
     units = _plan_units(docs, weights, budget, max_copies, seed)
-    rows = units.withColumn("_row", F.explode(F.sequence(F.lit(1), "n")))
-    return rows.select("key.doc_id", "origin.source", "size", "source_size", "target", "copies")
+    rows = units.withColumn("position", F.explode(F.expr("sequence(0L, n - 1)")))
+    return rows.select("key.doc_id", "origin.source", "size", "source_size", "target", _copies())
 
 
 def mix_sources(
@@ -54,10 +55,20 @@ def mix_sources(
     seed: int = 0,
 ) -> DataFrame:
     """The mixed corpus: each row as often as `plan_mix` says, with a `copy_number` from 1."""
-    chosen = _plan_units(docs, weights, budget, max_copies, seed).where("copies > 0")
+    chosen = _plan_units(docs, weights, budget, max_copies, seed).where("total > 0")
     columns = named(key=document_key(), origin=_origin(), row=F.struct("*"))
     keyed = docs.drop("copy_number").select(*columns)
-    taken = keyed.join(chosen.select("key", "origin", "copies"), ["key", "origin"])
+    unit = ["key", "origin"]
+    even = chosen.where("total % n = 0").selectExpr(*unit, "total DIV n AS copies")
+    uneven = chosen.where("total % n > 0").select(*unit, "total", "n")
+    taken = keyed.join(even, unit).select("row", "copies")
+    if not uneven.isEmpty():
+        # The other columns decide who gets a further copy. Ties are broken to spread a large unit.
+        lot = F.xxhash64(F.lit(seed), F.col("row").cast("string"))
+        order = named(lot=lot, tie=F.monotonically_increasing_id())
+        rows = materialize(keyed.join(uneven, unit).select("*", *order))
+        rows = number_rows_by_range(rows, unit, ["lot", "tie"])
+        taken = taken.unionByName(rows.select("row", _copies()).where("copies > 0"))
     return taken.select("row.*", F.explode(F.sequence(F.lit(1), "copies")).alias("copy_number"))
 
 
@@ -85,10 +96,15 @@ def _origin() -> Column:
     return F.struct(*named(unnamed="source IS NULL", source="string(source)"))
 
 
+def _copies() -> Column:
+    """The share of a unit's `total` that goes to its row at `position`."""
+    return F.expr("total DIV n + if(position < total % n, 1, 0)").alias("copies")
+
+
 def _plan_units(
     docs: DataFrame, weights: DataFrame | Sequence[float], budget: float, max_copies: int, seed: int
 ) -> DataFrame:
-    """The `copies` of each distinct (key, origin), which stands for `n` rows."""
+    """The `total` of copies of each distinct (key, origin), which stands for `n` rows."""
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("bigint")
     rows = docs.select(*named(key=document_key(), origin=_origin(), size=size))
     units = materialize(rows.groupBy(*rows.columns).agg(*named(n="count(*)")))
@@ -99,11 +115,12 @@ def _plan_units(
 
     rate = f"if(size = 0, 0, least(target / source_size, {max_copies}))"
     lot = F.xxhash64(F.lit(seed), "key")
-    draw = named(whole=f"floor({rate})", chance=f"{rate} % 1", lot=lot, node=F.pmod(lot, "leaves"))
+    due = f"(n * {rate})"
+    draw = named(whole=f"floor({due})", chance=f"{due} % 1", lot=lot, node=F.pmod(lot, "leaves"))
     planned = salted_lookup(units, sources.drop("weight"), ["origin"]).select("*", *draw)
     rounded = _round_in_tree(planned, measure(sources, most="max(leaves)").most or 1)
     # The root's leftover goes to the nearer whole number.
-    return rounded.withColumn("copies", F.expr("whole + if(chance >= 0.5, 1, 0)"))
+    return rounded.withColumn("total", F.expr("whole + if(chance >= 0.5, 1, 0)"))
 
 
 def _weighted(sources: DataFrame, weights: DataFrame | Sequence[float]) -> DataFrame:
@@ -150,7 +167,7 @@ def _round_in_tree(units: DataFrame, num_nodes: int) -> DataFrame:
 
 def _round_node(units: pa.Table) -> pa.Table:
     """Large documents pair first, so that the leftover tends to be a small one."""
-    sizes = units["size"].to_numpy() * units["n"].to_numpy()
+    sizes = units["size"].to_numpy()
     chances, lots = units["chance"].to_numpy().copy(), units["lot"].to_numpy()
     order = np.lexsort([lots, -sizes])
     order = order[chances[order] > 0]

@@ -57,5 +57,15 @@ def test_every_source_comes_within_half_a_document_and_reruns_agree(spark, monke
     )
 
 
+def test_a_source_of_one_repeated_row_meets_its_target(spark):
+    rows = [(None, "w w", source, at) for source in ("a", None) for at in range(1000)]
+    docs = documents(spark, rows, f"{COLUMNS}, serial int")
+    plan = Counter((row.source, row.copies) for row in mixing.plan_mix(docs, (1, 4)).collect())
+    assert plan == {("a", 0): 600, ("a", 1): 400, (None, 1): 400, (None, 2): 600}
+    mixed = mixing.mix_sources(docs, (1, 4)).select("source", "copy_number", "serial").collect()
+    assert Counter(row[:2] for row in mixed) == {("a", 1): 400, (None, 1): 1000, (None, 2): 600}
+    assert len(set(mixed)) == len(mixed)
+
+
 def test_an_empty_corpus(spark):
     assert mixing.plan_mix(documents(spark, [], COLUMNS), (1,)).collect() == []

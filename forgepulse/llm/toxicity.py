@@ -4,6 +4,7 @@ Labelled documents contribute two things: further insults, as words or stems, an
 the grammar. A document is toxic unless every one of its matched clauses is harmless.
 """
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial
@@ -41,7 +42,6 @@ SIGNIFICANCE = 0.001
 
 PRIOR_STRENGTH = 0.5
 FIT_STEPS = 300
-MAX_FIT_PATTERNS = 128
 
 # Rewrites that leave only words and marks with white space between them. A line closes a quotation.
 _REWRITES = (
@@ -239,30 +239,37 @@ def _learn_lexicon(examples: DataFrame, base_rate: float) -> dict[str, Symbol]:
 def _fit_weights(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
     """The likeliest weights given the labels, held near the built-in ones where those say little.
 
-    A text with very many matches is toxic under any weights, so it is left out of the fit.
+    Every text takes part. Its clauses with the same parameters are one term, times their number.
     """
-    matched = score_toxicity(examples, model).where(f"size(flatten(clauses)) <= {MAX_FIT_PATTERNS}")
-    cases = matched.groupBy("toxic", F.sort_array("clauses").alias("clauses")).count().collect()
+
+    def tally(texts: pa.Array) -> dict:
+        return {"clauses": [_tally_clauses(found) for found in model.predict(texts)["clauses"]]}
+
+    matched = annotate(examples, tally, "clauses array<struct<counts: array<bigint>, n: bigint>>")
+    cases = matched.groupBy("toxic", "clauses").count().collect()
     unmatched = {case.toxic: case["count"] for case in cases if not case.clauses}
     background = (unmatched.get(True, 0) + model.background) / (sum(unmatched.values()) + 1)
 
     cases = sorted(case for case in cases if case.clauses)
-    features = _count_parameters([clause for case in cases for clause in case.clauses])
+    clauses = [clause for case in cases for clause in case.clauses]
+    features = np.array([clause.counts for clause in clauses]).reshape(-1, len(PRIOR_WEIGHTS))
+    repeats = np.array([clause.n for clause in clauses])
     rows = arrays.part_numbers(np.array([len(case.clauses) for case in cases], int))
     toxic, copies = (np.array([case[name] for case in cases]) for name in ("toxic", "count"))
     prior = np.array(list(PRIOR_WEIGHTS.values()))
     weights, squares = prior.copy(), np.full(len(prior), 1e-9)
     for _ in range(FIT_STEPS):
         hazards = np.logaddexp(0, features @ weights)
-        harmless = (1 - background) * np.exp(-np.bincount(rows, hazards, len(cases)))
+        harmless = (1 - background) * np.exp(-np.bincount(rows, repeats * hazards, len(cases)))
         slopes = copies * np.where(toxic, harmless / (1 - harmless), -1)
-        gradient = (slopes[rows] * -np.expm1(-hazards)) @ features
+        gradient = (slopes[rows] * repeats * -np.expm1(-hazards)) @ features
         gradient -= PRIOR_STRENGTH * (weights - prior)
         squares += gradient**2
         weights += gradient / np.sqrt(squares)
     return replace(model, weights=dict(zip(PRIOR_WEIGHTS, weights.tolist())), background=background)
 
 
-def _count_parameters(clauses: Sequence[Sequence[str]]) -> np.ndarray:
-    counts = [[clause.count(name) for name in PRIOR_WEIGHTS] for clause in clauses]
-    return np.array(counts).reshape(-1, len(PRIOR_WEIGHTS))
+def _tally_clauses(clauses: Sequence[Sequence[str]]) -> list[dict]:
+    """The distinct `counts` of the parameters in a clause, in order, and how many have each."""
+    tally = Counter(tuple(map(clause.count, PRIOR_WEIGHTS)) for clause in clauses)
+    return [{"counts": counts, "n": n} for counts, n in sorted(tally.items())]

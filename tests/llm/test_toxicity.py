@@ -63,6 +63,16 @@ def test_unknown_insults_are_learned_with_their_inflections(spark):
     assert sorted(row.doc_id for row in scored if row.score >= 0.5) == list(range(0, 240, 8))
 
 
+def test_texts_with_very_many_matches_teach_the_weights(spark, built_in):
+    manual = "This will kill the process. " * 200
+    rows = [(at, f"Step {at}. {manual}") for at in range(10)] + [(10, "You idiot"), (11, "Hello")]
+    docs = documents(spark, rows)
+    labels = spark.createDataFrame([(at, int(at == 10)) for at, _ in rows], LABELS)
+    model = train_toxicity_model(docs, labels)
+    assert model.weights["threat"] < built_in.weights["threat"]
+    assert [row.doc_id for row in score_toxicity(docs, model).collect() if row.score >= 0.5] == [10]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_labels_that_teach_nothing_leave_the_grammar_as_it_is(spark, built_in, rows):
     docs = documents(spark, rows)

@@ -4,12 +4,15 @@ A job that learns holds one fold of the ids out and marks it, so that its accura
 on the result.
 """
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse.functions.columns import named
 from forgepulse.llm import (
     decontamination,
+    fill_in_middle,
     html_extraction,
     jaccard_join,
     language_id,
@@ -18,14 +21,23 @@ from forgepulse.llm import (
     quality,
     repeated_spans,
     secret_scan,
+    token_files,
     toxicity,
+    whitening,
 )
 from forgepulse.llm.columns import in_fold
 from forgepulse.llm.tables import read_table
+from forgepulse.runtime import evaluate_once, materialize, scratch_path
 
 # The weights of the sources in code-point order, repeating.
 SOURCE_WEIGHTS = (5, 2, 1)
 
+# Embeddings are rounded down to steps of 1/64, counted from this origin.
+GRID_STEPS, GRID_ORIGIN = 64, 1_000_000
+
+# The default tokenizer, in the folder that the environment variable TOKENIZER_DIR names.
+TOKENIZER = "byte_bpe_50k.json"
+
 
 def repeated_span_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats earlier ones, and a digest of what is left."""
@@ -114,3 +126,56 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     plan = mixing.plan_mix(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS)
     columns = ("doc_id", "size", "source_size", "target", "size * copies AS taken", "copies")
     return plan.selectExpr(*columns)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str, num_components: int = 16) -> DataFrame:
+    """Each embedding's whitened components, fitted on the distinct vectors of a fixed grid."""
+    embeddings = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    rounded = evaluate_once(embeddings, x=whitening.on_grid("embedding", GRID_STEPS, GRID_ORIGIN))
+    rows = rounded.where("x IS NOT NULL").select("vec_id", "x")
+    distinct = materialize(rows.select("x").distinct())
+    whitener = whitening.fit_whitener(distinct, num_components, "x")
+    shares = F.lit((whitener.variances / whitener.total_variance).tolist()).cast("array<double>")
+    measured = rows.withColumn("deviation", whitening.exact_deviation(distinct, whitener, "x"))
+    components = whitening.whiten(measured, whitener, "x").select("*", F.posexplode("whitened"))
+    return components.select(
+        "vec_id",
+        *named(
+            component="pos + 1",
+            n=f"{whitener.count}L",
+            deviation="deviation",
+            whitened="col",
+            explained=F.get(shares, "pos"),
+            identity_error=F.lit(whitener.identity_error),
+        ),
+    )
+
+
+def infilling_examples(spark: SparkSession, data_dir: str, seed: int = 7) -> DataFrame:
+    """Where each document is cut for infilling, with digests of the output and its way back."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    restored = fill_in_middle.restore(F.col("output"), F.col("form"))
+    return fill_in_middle.fill_in_middle(docs, "line", seed).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        *named(output_sha256="sha2(output, 256)", restored_sha256=F.sha2(restored, 256)),
+    )
+
+
+def token_export(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tokenizer_file: str = "",
+    end_id: int = 2,
+) -> DataFrame:
+    """Write all documents as packed token ids, and report each one's place from the files."""
+    folder = f"{output_dir}/tokens" if output_dir else scratch_path(spark, "tokens")
+    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+    docs = read_table(spark, data_dir, "documents")
+    files = token_files.write_token_files(docs, folder, tokenizer_file, end_id)
+    checked = files.documents().withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return files.with_starts(checked).select("doc_id", "start", "n_tokens", "ids_crc32")

@@ -1,7 +1,7 @@
 """The tables of a corpus folder, each named `<table>.parquet`.
 
 They are `documents` (doc_id, text, lang, source), `labels` (doc_id, toxic), `benchmark`
-(item_id, text) and `pages` (page_id, url, html).
+(item_id, text), `pages` (page_id, url, html) and `embeddings` (vec_id, embedding).
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -2,6 +2,7 @@
 
 import random
 import re
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,3 +54,10 @@ def documents(
 
 def in_any_order(rows) -> list[tuple]:
     return sorted(map(tuple, rows), key=repr)
+
+
+def saved(folder: Path, **tables: DataFrame) -> str:
+    """A corpus folder that holds these tables."""
+    for name, rows in tables.items():
+        rows.write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)

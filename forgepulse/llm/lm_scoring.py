@@ -5,40 +5,51 @@ exactly, and each gets a *symbol* of its own, both as what is predicted and as c
 frequent ones are a cell of the model's square. The others are grouped into its branches by their
 ending, with add-one priors, and each branch keeps one symbol for words that were never seen.
 
-Texts are read twice, and only their symbols are shuffled. Tasks hold the counts and symbols of a
-bounded number of frequent tokens; the rare ones, which are no hot keys, are joined.
+Texts are read twice, and their symbols are saved once. Tasks hold the counts and symbols of a
+bounded number of frequent tokens, so the rare ones, which are joined, cannot be hot keys. The
+hashed weights have a fixed, checked size, and each version of them is broadcast once.
 """
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 from functools import partial
+from hashlib import sha256
 from math import ceil
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse.functions.columns import named
 from forgepulse.llm import arrays
 from forgepulse.llm.columns import whole_text
-from forgepulse.llm.maxent import Branches, MaxEntModel, corrections
+from forgepulse.llm.maxent import FEATURES, Branches, MaxEntModel, corrections
 from forgepulse.operators.ranks import number_rows_by_range
-from forgepulse.runtime import RELEASE_SHUFFLES, fallback_settings, materialize, measure
+from forgepulse.runtime import materialize, measure
 
 END = "\n"
 ENDING_LETTERS = 2
 
+# A longer token stands as its SHA-256, which bounds the size of the table of frequent tokens.
+MAX_SPELLED_BYTES = 80
+
 MAX_FREQUENT_TOKENS = 1 << 18
-MAX_FREQUENT_TOKEN_BYTES = 40
 MIN_FREQUENT_SHARE = 2.0**-24
 
+# Tokens of one branch whose counts are this close share a prior, which bounds the list of priors.
+PRIORS_PER_DOUBLING = 32
+
 COUNT_CHUNK_BYTES = 4 << 20
+MAX_WEIGHT_BYTES = 256 << 20
 
-# A task's gradient is as large as the tables, so it should come from this many tokens to be worth
-# sending, and from twice as many each time the tables double.
-TOKENS_PER_GRADIENT = 3_000_000
+# A task's gradient can be as large as the tables, so it should come from this many tokens to be
+# worth sending. It may come from fewer where cores would otherwise stand idle.
+TOKENS_PER_GRADIENT = 4_000_000
+MIN_TOKENS_PER_GRADIENT = 100_000
 ROWS_PER_BLOCK = 128
 
 _ENCODED = "doc_id bigint, held_out boolean, step int, symbols binary, n_known bigint, "
@@ -54,15 +65,17 @@ def score_corpus(
     training), `train_tokens`, and the text's log10 probability under add-one unigrams
     (`base_score`) and under the model (`score`). Training is one pass over all training rows, in
     `steps` synchronous gradient updates. Each softmax has `num_classes` choices, and classes nest
-    as deep as the vocabulary needs. A feature's table has 2 ** `hash_bits` rows until there are as
-    many distinct tokens as it has weights; it doubles then, and each time their number quadruples.
+    as deep as the vocabulary needs. Each feature is hashed into 2 ** `hash_bits` rows of weights.
 
     A null text is just the end token, and a null `held_out` is false. Repeated rows count each
     time. Texts of any length are used whole. Equally frequent tokens rank by code point. Without
-    training rows, all symbols that can occur are equally likely.
+    training rows, all symbols that can occur are equally likely. An empty table gives no rows, and
+    other columns are ignored.
     """
     if not 2 <= num_classes <= 256:
         raise ValueError("num_classes must be from 2 to 256")
+    if 4 * num_classes * len(FEATURES) << hash_bits > MAX_WEIGHT_BYTES:
+        raise ValueError("the weights would be too large to broadcast; lower hash_bits")
     texts = docs.select(
         *named(
             doc_id="bigint(doc_id)",
@@ -71,41 +84,41 @@ def score_corpus(
             text=F.make_valid_utf8(whole_text()),
         )
     )
-    num_cells = num_classes**2
-    counts = _token_counts(texts.where("NOT held_out").select("text"), num_cells)
-    vocabulary, masses, branches = _vocabulary(counts, num_cells)
+    spark, num_cells = docs.sparkSession, num_classes**2
+    counts = _token_counts(texts.select("text", "held_out"), num_cells)
+    vocabulary, masses, branches = _vocabulary(counts.where("n > 0"), num_cells)
     totals = measure(
         vocabulary, tokens="coalesce(sum(n), 0)", distinct="count(*)", last="max(symbol)"
     )
-    dtype = np.min_scalar_type(max(totals.last or 0, num_cells))
-    frequent = _most_frequent(vocabulary.where(F.col("n") >= masses.sum() * MIN_FREQUENT_SHARE))
-    frequent = frequent.limit(MAX_FREQUENT_TOKENS).toArrow()
-    frequent = pa.record_batch([column.combine_chunks() for column in frequent], frequent.schema)
-    encode = partial(_encode, frequent=frequent, num_cells=num_cells, dtype=dtype)
-    encoded = texts.mapInArrow(encode, _ENCODED).withColumn("row", F.monotonically_increasing_id())
-    encoded = _with_rare_tokens(materialize(encoded), vocabulary, num_cells, dtype)
-    encoded = materialize(encoded, partition_by=["step"])
-
-    doublings = ((totals.distinct // (num_classes << hash_bits)).bit_length() + 1) // 2
-    model = MaxEntModel.from_prior(masses / masses.sum(), hash_bits + doublings, branches)
-    num_tasks = ceil((totals.tokens + 1) / steps / (TOKENS_PER_GRADIENT << doublings))
+    coding = _Coding(num_cells, np.min_scalar_type(max(totals.last or 0, num_cells)))
+    encode = partial(coding.encode, frequent=_frequent_tokens(counts, vocabulary))
+    row = F.monotonically_increasing_id() * steps + F.col("step")
+    encoded = materialize(texts.mapInArrow(encode, _ENCODED).withColumn("row", row), ["step"])
+    rare = _rare_tokens(encoded, vocabulary).withColumn("step", F.expr(f"int(row % {steps})"))
+    parts = encoded.drop("rare"), materialize(rare, ["step"])
+
+    model = MaxEntModel.from_prior(masses / masses.sum(), hash_bits, branches)
+    num_tasks = _num_gradients(spark, (totals.tokens + 1) / steps)
     for step in range(steps):
-        lesson = encoded.where(f"step = {step} AND NOT held_out").select("symbols")
-        _learn(model, lesson.coalesce(num_tasks), dtype, rate=0.45 / (1 + step / 2))
+        own, found = (part.where(f"step = {step}").repartition(num_tasks, "row") for part in parts)
+        lesson = own.where("NOT held_out").join(found.hint("merge"), "row", "left")
+        _learn(model, lesson.select("symbols", "found"), coding, rate=0.45 / (1 + step / 2))
+    trained = _SharedModel(spark, model)
 
-    def score(packed: pa.Array) -> pa.Array:
-        return pa.array(model.log10_probabilities(*arrays.unpack(packed, dtype)))
+    def score(packed: pa.Array, found: pa.Array) -> pa.Array:
+        return pa.array(trained.get().log10_probabilities(*coding.decode(packed, found)))
 
-    n_tokens = f"(length(symbols) DIV {dtype.itemsize})"
-    return encoded.select(
+    n_tokens = f"(length(symbols) DIV {coding.dtype.itemsize})"
+    log_total = f"log10({totals.tokens + totals.distinct + 1}L)"
+    return parts[0].join(parts[1].hint("merge"), "row", "left").select(
         "doc_id",
         "held_out",
         *named(
             n_tokens=n_tokens,
-            n_known="n_known",
+            n_known="n_known + coalesce(array_size(found), 0)",
             train_tokens=f"{totals.tokens}L",
-            base_score=f"log_counts - {n_tokens} * log10({totals.tokens + totals.distinct + 1}L)",
-            score=F.arrow_udf(score, "double")("symbols"),
+            base_score=f"log_counts + coalesce(rare_log_counts, 0) - {n_tokens} * {log_total}",
+            score=F.arrow_udf(score, "double")("symbols", "found"),
         ),
     )
 
@@ -117,47 +130,62 @@ def _ending_symbols(words: pa.Array, num_cells: int) -> np.ndarray:
 
 
 def _tokens(texts: pa.Array) -> arrays.Words:
-    words = arrays.lower_case_words(texts)
-    codes = np.insert(words.codes, np.cumsum(words.counts), len(words.vocabulary))
-    vocabulary = pa.concat_arrays([words.vocabulary, pa.array([END], words.vocabulary.type)])
-    return arrays.Words(codes, vocabulary, words.counts + 1)
+    codes, words, counts = arrays.lower_case_words(texts)
+    # No word holds a space, so none can be taken for a digest.
+    is_long = pc.greater(pc.binary_length(words), MAX_SPELLED_BYTES)
+    digests = [
+        f"{sha256(word.encode()).hexdigest()} {word[-ENDING_LETTERS:]}"
+        for word in words.filter(is_long).to_pylist()
+    ]
+    if digests:
+        words = pc.replace_with_mask(words, is_long, pa.array(digests, words.type))
+    vocabulary = pa.concat_arrays([words, pa.array([END], words.type)])
+    return arrays.Words(np.insert(codes, np.cumsum(counts), len(words)), vocabulary, counts + 1)
 
 
 def _token_counts(texts: DataFrame, num_cells: int) -> DataFrame:
-    """Every distinct `token`, with the symbol of its `ending` and its count `n`."""
+    """Every distinct `token`, the symbol of its `ending`, and its counts `n` and `n_all`.
+
+    `n` leaves out the rows that are held out.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in arrays.chunks(batch["text"], COUNT_CHUNK_BYTES):
-                codes, vocabulary, _ = _tokens(batch["text"][part])
-                n = np.bincount(codes)
-                endings = _ending_symbols(vocabulary, num_cells)
-                counted = pa.record_batch({"token": vocabulary, "ending": endings, "n": n})
-                yield counted.filter(n > 0)
+                codes, tokens, lengths = _tokens(batch["text"][part])
+                held_out = batch["held_out"][part].to_numpy(zero_copy_only=False).repeat(lengths)
+                n_all = np.bincount(codes)
+                counted = {
+                    "token": tokens,
+                    "ending": _ending_symbols(tokens, num_cells),
+                    "n": n_all - np.bincount(codes[held_out], minlength=len(tokens)),
+                    "n_all": n_all,
+                }
+                yield pa.record_batch(counted).filter(n_all > 0)
 
-    counts = texts.mapInArrow(count, "token string, ending int, n bigint")
-    return materialize(counts.groupBy("token", "ending").agg(*named(n="sum(n)")))
+    counts = texts.mapInArrow(count, "token string, ending int, n bigint, n_all bigint")
+    sums = named(n="sum(n)", n_all="sum(n_all)")
+    return materialize(counts.groupBy("token", "ending").agg(*sums))
 
 
-def _most_frequent(counts: DataFrame) -> DataFrame:
-    """The tokens that are short enough to hand to every task: the end token, then by count."""
-    short = counts.where(F.octet_length("token") <= MAX_FREQUENT_TOKEN_BYTES)
-    return short.orderBy(F.col("token") != END, F.desc("n"), "token")
+def _most_frequent(counts: DataFrame, by: str, limit: int) -> DataFrame:
+    return counts.orderBy(F.col("token") != END, F.desc(by), "token").limit(limit)
 
 
 def _vocabulary(counts: DataFrame, num_cells: int) -> tuple[DataFrame, np.ndarray, Branches]:
-    """All tokens as (token, n, symbol), and their smoothed counts by cell and within branches."""
-    endings = np.arange(num_cells - num_cells // 4, num_cells)
-    top = _most_frequent(counts).limit(int(endings[0])).select("token", "n").toArrow()
+    """All tokens with their `symbol`, and their smoothed counts by cell and within branches."""
+    endings, listed = np.arange(num_cells - num_cells // 4, num_cells), ["token", "n", "n_all"]
+    top = _most_frequent(counts, "n", int(endings[0])).select(listed).toArrow()
     own = counts.sparkSession.createDataFrame(top.append_column("symbol", [np.arange(len(top))]))
     others = counts.join(F.broadcast(own), "token", "anti")
     ranked = others.withColumn("rarity", -F.col("n"))
     ranked = number_rows_by_range(ranked, ["ending"], ["rarity", "token"])
-    ranked = ranked.selectExpr("token", "n", f"ending + {len(endings)}L * (position + 1) AS symbol")
+    ranked = ranked.selectExpr(*listed, f"ending + {len(endings)}L * (position + 1) AS symbol")
 
-    runs = others.groupBy("ending", "n").count().toArrow()
-    runs = runs.sort_by([("ending", "ascending"), ("n", "descending")])
-    cells, n, lengths = (column.to_numpy() for column in runs)
+    runs = others.groupBy("ending", *named(level=f"floor({PRIORS_PER_DOUBLING} * log2(n))"))
+    runs = runs.agg(*named(n="avg(n)", length="count(*)")).toArrow()
+    runs = runs.sort_by([("ending", "ascending"), ("level", "descending")])
+    cells, _, n, lengths = (column.to_numpy() for column in runs)
     # Each branch starts with the symbol of its unseen words.
     firsts = np.searchsorted(cells, endings)
     cells = np.insert(cells, firsts, endings)
@@ -168,6 +196,15 @@ def _vocabulary(counts: DataFrame, num_cells: int) -> tuple[DataFrame, np.ndarra
     return materialize(ranked.unionByName(own)), masses, branches
 
 
+def _frequent_tokens(counts: DataFrame, vocabulary: DataFrame) -> pa.RecordBatch:
+    """The (token, n, symbol) that occur most often, be it only in rows that are held out."""
+    untrained = counts.where("n = 0").withColumnRenamed("ending", "symbol")
+    least = counts.select(F.sum("n_all") * MIN_FREQUENT_SHARE).scalar()
+    candidates = vocabulary.unionByName(untrained).where(F.col("n_all") >= least)
+    table = _most_frequent(candidates, "n_all", MAX_FREQUENT_TOKENS).drop("n_all").toArrow()
+    return pa.record_batch([column.combine_chunks() for column in table], table.schema)
+
+
 def _finder(frequent: pa.RecordBatch) -> Callable[[pa.Array], pa.RecordBatch]:
     """A function from tokens to their rows of `frequent`, or nulls. Its index is built once.
 
@@ -185,88 +222,105 @@ def _finder(frequent: pa.RecordBatch) -> Callable[[pa.Array], pa.RecordBatch]:
     return look_up
 
 
-def _encode(
-    batches: Iterator[pa.RecordBatch], frequent: pa.RecordBatch, num_cells: int, dtype: np.dtype
-) -> Iterator[pa.RecordBatch]:
-    """Turn texts into symbols, sum up their frequent tokens' counts, and list the `rare` others."""
-    look_up = _finder(frequent)
-    for batch in batches:
-        for part in arrays.chunks(batch["text"], COUNT_CHUNK_BYTES):
-            codes, vocabulary, lengths = _tokens(batch["text"][part])
-            offsets = arrays.offsets_of(lengths)
-            entries = look_up(vocabulary)
-            symbols = pc.coalesce(entries["symbol"], _ending_symbols(vocabulary, num_cells))
-            n = entries["n"].fill_null(0).to_numpy()
-            is_rare = (n == 0)[codes]
-            rare_offsets = arrays.offsets_of(is_rare)[offsets]
-            yield pa.record_batch(
-                {
-                    **{name: batch[name][part] for name in ("doc_id", "held_out", "step")},
-                    "symbols": arrays.pack(symbols.to_numpy().astype(dtype)[codes], offsets),
-                    "n_known": lengths - np.diff(rare_offsets),
-                    "log_counts": np.add.reduceat(np.log10(n + 1)[codes], offsets[:-1]),
-                    "rare": pa.ListArray.from_arrays(rare_offsets, vocabulary.take(codes[is_rare])),
-                }
-            )
+@dataclass(frozen=True)
+class _Coding:
+    """How texts are saved as symbols. Each rare token stands as the unseen word of its branch."""
 
+    num_cells: int
+    dtype: np.dtype
 
-def _with_rare_tokens(
-    encoded: DataFrame, vocabulary: DataFrame, num_cells: int, dtype: np.dtype
-) -> DataFrame:
-    """Fill in the counts and symbols of the `rare` tokens, which stand as unseen words so far."""
+    def encode(
+        self, batches: Iterator[pa.RecordBatch], frequent: pa.RecordBatch
+    ) -> Iterator[pa.RecordBatch]:
+        """Turn texts into symbols, and sum up the counts of their frequent tokens.
 
-    def fill(packed: pa.Array, found: pa.Array) -> pa.Array:
-        symbols, offsets = arrays.unpack(packed, dtype)
-        symbols = symbols.copy()
-        unseen = np.flatnonzero((symbols >= num_cells - num_cells // 4) & (symbols < num_cells))
+        `rare` lists the tokens that stand as unseen words, with null for those known to be such.
+        """
+        look_up = _finder(frequent)
+        for batch in batches:
+            for part in arrays.chunks(batch["text"], COUNT_CHUNK_BYTES):
+                codes, tokens, lengths = _tokens(batch["text"][part])
+                offsets, entries = arrays.offsets_of(lengths), look_up(tokens)
+                symbols = pc.coalesce(entries["symbol"], _ending_symbols(tokens, self.num_cells))
+                symbols = symbols.to_numpy().astype(self.dtype)
+                n = entries["n"].fill_null(0).to_numpy()
+                is_unseen = (n == 0)[codes]
+                rare = pc.if_else(entries["n"].is_null(), tokens, None).take(codes[is_unseen])
+                rare_offsets = arrays.offsets_of(is_unseen)[offsets]
+                yield pa.record_batch(
+                    {
+                        **{name: batch[name][part] for name in ("doc_id", "held_out", "step")},
+                        "symbols": arrays.pack(symbols[codes], offsets),
+                        "n_known": lengths - np.diff(rare_offsets),
+                        "log_counts": np.add.reduceat(np.log10(n + 1)[codes], offsets[:-1]),
+                        "rare": pa.ListArray.from_arrays(rare_offsets, rare),
+                    }
+                )
+
+    def decode(self, packed: pa.Array, found: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The symbols of several texts, with those `found` for rare tokens, and their offsets."""
+        symbols, offsets = arrays.unpack(packed, self.dtype)
+        symbols, first_branch = symbols.copy(), self.num_cells - self.num_cells // 4
+        unseen = np.flatnonzero((symbols >= first_branch) & (symbols < self.num_cells))
         numbers, own = (field.to_numpy() for field in found.flatten().flatten())
         rows = arrays.part_numbers(found.value_lengths().fill_null(0).to_numpy())
         symbols[unseen[np.searchsorted(unseen, offsets)[rows] + numbers]] = own
-        return arrays.pack(symbols, offsets)
+        return symbols, offsets
+
+
+def _rare_tokens(encoded: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """For each `row`, the symbols `found` for its `rare` tokens and their `rare_log_counts`."""
+    wanted = encoded.selectExpr("row", "posexplode(rare) AS (number, token)")
+    known = wanted.join(vocabulary.hint("shuffle_hash"), "token")
+    found = named(found="collect_list(struct(number, symbol))", rare_log_counts="sum(log10(n + 1))")
+    return known.repartition("row").groupBy("row").agg(*found)
 
-    rare = encoded.selectExpr("row", "posexplode(rare) AS (number, token)")
-    rare = rare.join(vocabulary.hint("shuffle_hash"), "token").repartition("row").groupBy("row")
-    rare = rare.agg(
-        *named(
-            found="collect_list(struct(number, symbol))",
-            rare_known="count(*)",
-            rare_log_counts="sum(log10(n + 1))",
-        )
-    )
-    return encoded.join(rare, "row", "left").select(
-        "doc_id",
-        "held_out",
-        "step",
-        *named(
-            symbols=F.arrow_udf(fill, "binary")("symbols", "found"),
-            n_known="n_known + coalesce(rare_known, 0)",
-            log_counts="log_counts + coalesce(rare_log_counts, 0)",
-        ),
-    )
 
+class _SharedModel:
+    """A model for tasks, whose weights travel in a broadcast and not in each closure."""
 
-def _learn(model: MaxEntModel, lesson: DataFrame, dtype: np.dtype, rate: float) -> None:
-    """Take a gradient step in place. Tasks count features, and others add up blocks of those."""
-    side = len(model.prior)
+    def __init__(self, spark: SparkSession, model: MaxEntModel) -> None:
+        self.weights: Broadcast = spark.sparkContext.broadcast(model.factors)
+        self._without_weights = replace(model, factors=np.zeros(0))
+
+    def get(self) -> MaxEntModel:
+        return replace(self._without_weights, factors=self.weights.value)
+
+
+def _num_gradients(spark: SparkSession, num_tokens: float) -> int:
+    cores = spark.sparkContext.defaultParallelism
+    to_fill_cores = min(cores, ceil(num_tokens / MIN_TOKENS_PER_GRADIENT))
+    return max(to_fill_cores, round(num_tokens / TOKENS_PER_GRADIENT))
+
+
+def _learn(model: MaxEntModel, lesson: DataFrame, coding: _Coding, rate: float) -> None:
+    """Take a gradient step in place. Tasks count features, and others add up blocks of those.
+
+    Counts travel as the upper halves of their floats, and only for blocks that a task has touched.
+    """
+    side, shared = len(model.prior), _SharedModel(lesson.sparkSession, model)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, *model.factors.shape), np.float32)
+        current = shared.get()
+        counts = np.zeros((2, *current.factors.shape), np.float32)
         for batch in batches:
-            model.count_features(*arrays.unpack(batch["symbols"], dtype), counts)
-        for row in range(0, len(model.factors), ROWS_PER_BLOCK):
+            current.count_features(*coding.decode(batch["symbols"], batch["found"]), counts)
+        for row in range(0, len(current.factors), ROWS_PER_BLOCK):
             block = counts[:, row : row + ROWS_PER_BLOCK]
             if block[0].any():
-                yield pa.record_batch({"row": [row], "values": [block.tobytes()]})
+                halves = (block.view(np.uint32) + 0x8000 >> 16).astype(np.uint16)
+                yield pa.record_batch({"row": [row], "values": [halves.tobytes()]})
 
     def add_up(blocks: pa.Table) -> pa.Table:
-        counts = arrays.unpack(blocks["values"], np.float32)[0].reshape(len(blocks), 2, -1)
-        factors = corrections(*counts.sum(axis=0, dtype=float), rate).astype(np.float32)
+        halves = arrays.unpack(blocks["values"], np.uint16)[0].reshape(len(blocks), 2, -1)
+        counts = (halves.astype(np.uint32) << 16).view(np.float32).sum(axis=0, dtype=float)
+        factors = corrections(*counts, rate).astype(np.float32)
         return pa.table({"row": blocks["row"][:1], "values": [factors.tobytes()]})
 
     schema = "row bigint, values binary"
-    with fallback_settings(lesson.sparkSession, RELEASE_SHUFFLES):
-        by_block = lesson.mapInArrow(count, schema).groupBy("row")
-        blocks = by_block.applyInArrow(add_up, schema).toArrow()
-    for row, values in zip(blocks["row"].to_pylist(), blocks["values"]):
-        factors = np.frombuffer(values.as_buffer(), np.float32).reshape(-1, side)
+    by_block = lesson.mapInArrow(count, schema).groupBy("row")
+    update = materialize(by_block.applyInArrow(add_up, schema))
+    shared.weights.destroy()
+    for row, values in update.toLocalIterator():
+        factors = np.frombuffer(values, np.float32).reshape(-1, side)
         model.factors[row : row + ROWS_PER_BLOCK] *= factors

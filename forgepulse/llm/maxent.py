@@ -30,7 +30,7 @@ BOUNDARY = 0
 # Contexts and priors are laid out for a slice of the text. Sums are taken by stretches and odds by
 # batches, which are sized for the processor's caches.
 SLICE_SYMBOLS = 1 << 18
-STRETCH_SYMBOLS = 1 << 15
+STRETCH_SYMBOLS = 1 << 16
 BATCH_SYMBOLS = 1 << 10
 BUNDLE_SIZE = 32
 
@@ -75,7 +75,7 @@ class Branches(NamedTuple):
         """Runs of `lengths` symbols that each weigh `masses`, in order of cell and symbol."""
         bounds = arrays.offsets_of(lengths)
         starts = bounds[np.append(arrays.run_starts(cells), True)]
-        return cls(starts, bounds.astype(float), arrays.offsets_of(lengths * masses).astype(float))
+        return cls(starts, bounds.astype(float), np.append(0.0, np.cumsum(lengths * masses)))
 
     def cells(self, symbols: np.ndarray, side: int) -> np.ndarray:
         """The cell of the square that each symbol lies in."""
@@ -159,7 +159,7 @@ class MaxEntModel:
 
         Their difference is the gradient of the log-likelihood.
         """
-        observed, expected = counts.reshape(2, -1)
+        observed, expected = counts[0].reshape(-1), counts[1]
         chances = np.empty((STRETCH_SYMBOLS, len(self.prior)), np.float32)
         for whole in self._softmaxes(symbols, offsets):
             for softmax in whole.stretches():
@@ -241,15 +241,17 @@ def _history(symbols: np.ndarray, offsets: np.ndarray, places: slice) -> dict[in
 
 
 def _add_rows(totals: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    """Add `values[i]` to row `rows[i]` of the flat `totals`.
+    """Add `values[i]` to row `rows[i]` of `totals`.
 
     Scattering is far slower than gathering, so values for one row are first added up in bundles:
-    the first value of every bundle, then the second of those that have one, and so on.
+    the first value of every bundle, then the second of those that have one, and so on. The first
+    bundles of all rows are then stored at once, and the few others are bundled again.
     """
     # Narrow integers are sorted by radix.
     narrow = (rows - rows.min()).astype(np.min_scalar_type(np.ptp(rows)))
     order = np.argsort(narrow, kind="stable")
-    is_start = arrays.run_starts(narrow.take(order))
+    is_first = arrays.run_starts(narrow.take(order))
+    is_start = is_first.copy()
     is_start[::BUNDLE_SIZE] = True
     starts = np.flatnonzero(is_start)
     sizes = np.diff(starts, append=len(rows)).astype(np.uint8)
@@ -257,6 +259,11 @@ def _add_rows(totals: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     sums = values.take(order[starts], axis=0)
     for position, finished in enumerate(np.cumsum(np.bincount(sizes))[1:-1].tolist(), start=1):
         sums[finished:] += values.take(order[position:].take(starts[finished:]), axis=0)
-    width = values.shape[1]
-    destinations = np.add.outer(rows[order[starts]].astype(np.intp) * width, np.arange(width))
-    np.add.at(totals, destinations.ravel(), sums.ravel())
+
+    targets, is_first = rows[order[starts]], is_first[starts]
+    updated = totals.take(targets[is_first], axis=0)
+    updated += sums.compress(is_first, axis=0)
+    whole_row = f"V{totals[0].nbytes}"
+    totals.view(whole_row).put(targets[is_first], updated.view(whole_row))
+    if not is_first.all():
+        _add_rows(totals, targets[~is_first], sums[~is_first])

@@ -1,12 +1,13 @@
 import random
 from collections import Counter
 from math import isfinite, log10
+from zlib import crc32
 
 import numpy as np
 import pytest
 
-from forgepulse.llm import arrays, lm_scoring, maxent
-from tests.llm.corpora import documents, lower_words_of, odd_rows, prose
+from forgepulse.llm import arrays, jobs, lm_scoring, maxent
+from tests.llm.corpora import documents, lower_words_of, odd_rows, prose, saved
 
 COLUMNS = "doc_id long, text string, held_out boolean"
 
@@ -153,3 +154,40 @@ def test_words_with_one_ending_are_told_apart_whether_held_or_joined(spark, monk
     assert learned > swapped + 0.5
     monkeypatch.setattr(lm_scoring, "MAX_FREQUENT_TOKENS", 5)
     assert held_out_scores() == pytest.approx([swapped, learned])
+
+
+def test_no_common_token_is_joined_however_long_or_untrained_it_is(spark, monkeypatch):
+    joined, rare_tokens = [], lm_scoring._rare_tokens
+
+    def watch(encoded, vocabulary):
+        joined.extend(token for row in encoded.collect() for token in row.rare if token)
+        return rare_tokens(encoded, vocabulary)
+
+    monkeypatch.setattr(lm_scoring, "MAX_FREQUENT_TOKENS", 4)
+    monkeypatch.setattr(lm_scoring, "_rare_tokens", watch)
+    long, other = "x" * 500, "x" * 250 + "y" + "x" * 249
+    rows = [(1, f"{long} " * 50 + "once", False), (2, f"unseen {other} " * 50 + "once", True)]
+    scores = lm_scoring.score_corpus(documents(spark, rows, COLUMNS), 4, 6, steps=1)
+    assert [row.n_known for row in scores.orderBy("doc_id").collect()] == [52, 2]
+    assert joined == ["once", "once"]
+
+
+def test_weights_that_are_too_large_to_broadcast_are_refused(spark):
+    with pytest.raises(ValueError, match="too large"):
+        lm_scoring.score_corpus(documents(spark, [], COLUMNS), hash_bits=20)
+
+
+def test_the_job_holds_out_a_seventh_of_odd_rows(spark, tmp_path):
+    rows = odd_rows()
+    found = jobs.language_model_scores(spark, saved(tmp_path, documents=documents(spark, rows)))
+    held_out = {doc_id for doc_id, _ in rows if doc_id and crc32(b"%d" % doc_id) % 7 == 2}
+    total = sum(len(lower_words_of(text)) + 1 for doc_id, text in rows if doc_id not in held_out)
+    expected = {(doc_id, doc_id in held_out, total) for doc_id, _ in rows}
+    assert held_out
+    assert set(found.select("doc_id", "held_out", "train_tokens").collect()) == expected
+
+
+def test_the_job_beats_unigrams_on_held_out_documents(spark, data_root):
+    held_out = jobs.language_model_scores(spark, str(data_root / "sf0.1")).where("held_out")
+    tokens, base, score = held_out.groupBy().sum("n_tokens", "base_score", "score").first()
+    assert score / tokens > base / tokens + 0.37

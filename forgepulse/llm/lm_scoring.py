@@ -99,10 +99,13 @@ def score_corpus(
 
     model = MaxEntModel.from_prior(masses / masses.sum(), hash_bits, branches)
     num_tasks = _num_gradients(spark, (totals.tokens + 1) / steps)
+    # A join runs in at least the session's number of partitions, so each task takes several.
+    width = num_tasks * ceil(int(spark.conf.get("spark.sql.shuffle.partitions")) / num_tasks)
     for step in range(steps):
-        own, found = (part.where(f"step = {step}").repartition(num_tasks, "row") for part in parts)
+        own, found = (part.where(f"step = {step}").repartition(width, "row") for part in parts)
         lesson = own.where("NOT held_out").join(found.hint("merge"), "row", "left")
-        _learn(model, lesson.select("symbols", "found"), coding, rate=0.45 / (1 + step / 2))
+        lesson = lesson.select("symbols", "found").coalesce(num_tasks)
+        _learn(model, lesson, coding, rate=0.45 / (1 + step / 2))
     trained = _SharedModel(spark, model)
 
     def score(packed: pa.Array, found: pa.Array) -> pa.Array:

@@ -1,15 +1,26 @@
-"""Saved walks: exporting one, collecting one in restartable batches, and refreshing one."""
+"""Saved walks: exporting one, collecting one in restartable batches, and refreshing one.
 
+    <folder>/walk/part=7/rows/*.csv    and likewise errors/ and pruned/
+    <folder>/walk/part=7/visits/       Parquet: the URLs that the part's repositories have tried
+
+Repositories are dealt into parts by id. Everything about a repository lies in the folder of its
+part, and that folder is replaced by a rename, so no stop leaves a repository half saved. The
+folders are also the only record of progress.
+"""
+
+import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
-from hashlib import sha256
+from functools import cached_property, partial
+from math import ceil
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse.crawl import walk
+from forgepulse.crawl.claims import START_DEPTH
 from forgepulse.crawl.fields import ALLOWED_KEYS
 from forgepulse.crawl.merge import with_refetches
 from forgepulse.crawl.retention import PRUNED_PATHS, prune_paths
@@ -17,42 +28,43 @@ from forgepulse.crawl.walk import Walk
 from forgepulse.functions.columns import named
 from forgepulse.functions.links import root_url
 from forgepulse.operators.lookup import salted_lookup
-from forgepulse.runtime import materialize, measure
+from forgepulse.runtime import in_parallel, materialize, measure
 from forgepulse.settings import API_PREFIX
-from forgepulse.sources.exports import Exports, publish
+from forgepulse.sources import files
+from forgepulse.sources.exports import MANIFEST, Exports, publish
 from forgepulse.sources.schemas import ddl
-from forgepulse.sources.store import Store, Table
 
 log = logging.getLogger(__name__)
 
 OUTPUTS = ("rows", "errors", "pruned")
 
-# Every URL that a repository tried, its root included. This tells a restart which repositories
-# are done, and a refresh which of them depend on a URL and which `refetches` of it they have seen.
-# Only roots have the last three columns.
-VISITS = {
-    "repo_id": "bigint",
-    "url": "string",
-    "path": "string",
-    "depth": "int",
-    "outcome": "string",
-    "reason": "string",
-    "refetches": "bigint",
-    "settings": "string",
-    "num_plain_fields": "bigint",
-    "num_url_fields": "bigint",
-}
+# One task writes a part, about two million rows at depth 1. The first run fixes their number.
+REPOS_PER_PART = 10_000
+MIN_PARTS = 8
+
 PATH_ROWS = {"repo_id": "bigint", **walk.PATH_COLUMNS}
+COLUMNS = {
+    "rows": PATH_ROWS,
+    "errors": {"repo_id": "bigint", **walk.ERROR_COLUMNS},
+    "pruned": {"row_index": "bigint"} | PATH_ROWS,
+    # Every URL that a repository tried, its root included. This tells a restart which repositories
+    # are done, and a refresh which of them depend on a URL and which `refetches` of it they have
+    # seen. Only roots have the last two columns.
+    "visits": {
+        "repo_id": "bigint",
+        "url": "string",
+        "depth": "int",
+        "outcome": "string",
+        "refetches": "bigint",
+        "num_plain_fields": "bigint",
+        "num_url_fields": "bigint",
+    },
+}
 
 
 @dataclass(frozen=True)
 class Collection:
-    """A walk of many repositories, saved under one folder.
-
-    The walk itself is kept in a store, where a repository is replaced all at once, so a stop never
-    leaves one half saved. Each run ends by exporting the `outputs` from it as CSV, along with any
-    other output that the folder already has.
-    """
+    """A walk of many repositories, whose `outputs` are written straight to CSV under one folder."""
 
     spark: SparkSession
     folder: str | None
@@ -62,133 +74,166 @@ class Collection:
     allowed_keys: Sequence[str] = ALLOWED_KEYS
     pruned_paths: Sequence[str] = PRUNED_PATHS
 
-    @cached_property
-    def exports(self) -> Exports:
-        """The CSV tables."""
-        return Exports(self.spark, self.folder)
-
-    @cached_property
-    def store(self) -> Store:
-        """The saved walk."""
-        rows = Table(ddl(PATH_ROWS), ["repo_id"], keys_from="visits")
-        visits = Table(ddl(VISITS), ["repo_id"])
-        return Store(self.spark, self.exports.folder, visits=visits, rows=rows)
-
     def export(self, names: DataFrame, responses: DataFrame) -> None:
         """Walk the listed repositories, and replace everything saved before."""
-        self.store.replace(**self._tables(*self._walk(names, responses)))
-        self._publish()
+        walked, layout = self._walk(names, responses), self._new_layout(names)
+        tables = _tables(layout, _before_refetches(walked.outcomes()), walked.documents())
+        with self._exports.staging("walk") as staged:
+            self._write_parts(f"{staged}/walk", tables, range(layout["num_parts"]))
+            files.write_text(self.spark, f"{staged}/walk/{MANIFEST}", json.dumps(layout))
 
     def collect(self, names: DataFrame, responses: DataFrame, num_batches: int) -> None:
-        """Walk the listed repositories that are not saved yet, saving batch by batch.
+        """Walk the listed repositories that are not saved yet, saving some parts at a time.
 
         Responses are looked up once for all batches and kept in the folder, so neither more
-        batches nor a restart mean more scans. A repository that was saved under another name or
-        other settings is walked again.
+        batches nor a restart mean more scans. A repository that was saved under another name is
+        walked again, and one that is no longer listed goes. Other settings begin a new walk.
         """
         if num_batches < 1:
             raise ValueError("num_batches must be at least 1")
+        self._exports.complete_switch()
+        if self.is_empty() or not self._settings.items() <= self._layout().items():
+            with self._exports.staging("walk") as staged:
+                layout = json.dumps(self._new_layout(names, num_batches))
+                files.write_text(self.spark, f"{staged}/walk/{MANIFEST}", layout)
         pending = materialize(self._unsaved(names, self._roots()))
-        if not pending.isEmpty():
-            found = self._looked_up(pending, responses, num_batches)
-            waiting = found.read("visits").where(_is_root()).join(pending, "repo_id", "semi")
-            batches = sorted(measure(waiting, numbers="collect_set(batch)").numbers)
-            for count, number in enumerate(batches, start=1):
-                parts = {name: found.read(name).where(f"batch = {number}") for name in found.tables}
-                self.store.upsert(**self._tables(**parts))
-                log.info("saved batch %d of %d", count, len(batches))
-        self._publish(names)
+        outdated, parts = self._outdated(names, pending)
+        if not parts:
+            return
+        found = self._looked_up(pending, responses).join(pending, "repo_id", "semi")
+        batches = [parts[first::num_batches] for first in range(min(num_batches, len(parts)))]
+        for number, batch in enumerate(batches, start=1):
+            documents = _before_refetches(found.where(F.col("part").isin(batch)))
+            self._replace(batch, outdated, documents, documents)
+            log.info("saved batch %d of %d", number, len(batches))
 
     def refresh(self, names: DataFrame, responses: DataFrame, refetches: DataFrame) -> None:
-        """Walk the repositories that are new, or tried a URL with refetches they have not seen."""
-        if not self._roots().where(F.col("settings") != self._settings).isEmpty():
+        """Walk the repositories that are new, or tried a URL with refetches they have not seen.
+
+        Only their parts are rewritten, with the outputs and the pruning of the saved walk.
+        """
+        if self._layout()["walked"] != self._settings["walked"]:
             raise ValueError(
-                f"{self.store.folder} was walked with another depth, API prefix or allow-list. "
+                f"{self._exports.folder} was walked with another depth, API prefix or allow-list. "
                 "Refresh it with those, or export it anew."
             )
+        self._exports.complete_switch()
         fetches = refetches.select("url", "fetch_id").distinct().groupBy("url")
         known = materialize(fetches.agg(*named(refetches="bit_xor(xxhash64(fetch_id))")))
-        tried = self.store.read("visits").selectExpr("repo_id", "url", "refetches AS seen")
+        tried = self._read("visits").selectExpr("repo_id", "url", "refetches AS seen")
         touched = salted_lookup(tried, known, ["url"], how="inner").where("NOT seen <=> refetches")
         stale = materialize(self._unsaved(names, self._roots().join(touched, "repo_id", "anti")))
-        if not stale.isEmpty():
-            visits, documents = self._walk(stale, with_refetches(responses, refetches))
-            visits = salted_lookup(visits.drop("refetches"), known, ["url"], spread_by=["repo_id"])
-            self.store.upsert(**self._tables(visits, documents))
-        self._publish(names)
+        outdated, parts = self._outdated(names, stale)
+        if parts:
+            walked = self._walk(stale, with_refetches(responses, refetches))
+            visits = salted_lookup(walked.outcomes(), known, ["url"], spread_by=["repo_id"])
+            self._replace(parts, outdated, visits, walked.documents())
 
     def is_empty(self) -> bool:
-        """Whether nothing has been saved yet."""
-        return not self.store.commits()
+        """Whether no walk has been begun in the folder."""
+        return not self._exports.has("walk")
 
     def rows(self) -> DataFrame:
-        """The exported path table."""
-        return self.exports.read("rows")
+        """The saved path table."""
+        return self._read("rows")
 
     def errors(self) -> DataFrame:
-        """The exported log of links that could not be followed."""
-        return self.exports.read("errors")
+        """The saved log of links that could not be followed."""
+        return self._read("errors")
 
     def pruned(self) -> DataFrame:
-        """The exported path table after pruning; `row_index` has gaps where rows were removed."""
-        return self.exports.read("pruned").select(*PATH_ROWS)
+        """The saved path table after pruning; `row_index` has gaps where rows were removed."""
+        return self._read("pruned").select(*PATH_ROWS)
+
+    def report(self) -> DataFrame:
+        """Per saved repository, the outcome of its root and what the CSV files hold."""
+        return summarize(self._roots(), self.rows(), self.errors(), self.pruned())
 
-    def report(self, names: DataFrame) -> DataFrame:
-        """Per listed repository, the outcome of its root and what the exports hold."""
-        roots = self._roots().join(names, "repo_id", "semi")
-        return summarize(roots, self.rows(), self.errors(), self.pruned())
+    @cached_property
+    def _exports(self) -> Exports:
+        return Exports(self.spark, self.folder)
 
     @property
-    def _settings(self) -> str:
-        chosen = (self.api_prefix, self.max_depth, list(self.allowed_keys))
-        return sha256(repr(chosen).encode()).hexdigest()[:16]
+    def _settings(self) -> dict:
+        walked = [self.api_prefix, self.max_depth, list(self.allowed_keys)]
+        return {"walked": walked, "outputs": list(self.outputs), "pruned": list(self.pruned_paths)}
+
+    def _new_layout(self, names: DataFrame, least_parts: int = 1) -> dict:
+        num_parts = max(MIN_PARTS, least_parts, ceil(names.count() / REPOS_PER_PART))
+        return {**self._settings, "num_parts": num_parts, "id": uuid4().hex}
+
+    def _layout(self) -> dict:
+        return self._exports.manifest("walk")
+
+    def _read(self, name: str, parts: Iterable[int] | None = None) -> DataFrame:
+        if name not in ("visits", *self._layout()["outputs"]):
+            raise FileNotFoundError(f"the walk in {self._exports.folder} has no output {name}")
+        saved = self._exports.partitions("walk")
+        wanted = saved if parts is None else saved.keys() & {f"part={part}" for part in parts}
+        paths = [f"{saved[part]}/{part}/{name}" for part in wanted]
+        file_format = _format_of(name)
+        options = files.READ_OPTIONS[file_format]
+        return self.spark.read.load(paths, file_format, ddl(COLUMNS[name]), **options)
 
     def _roots(self) -> DataFrame:
-        return self.store.read("visits").where(_is_root())
+        return self._read("visits").where(_is_root())
 
     def _unsaved(self, names: DataFrame, roots: DataFrame) -> DataFrame:
         listed = names.withColumn("url", root_url("full_name", self.api_prefix))
-        done = roots.where(F.col("settings") == self._settings)
-        return listed.join(done, ["repo_id", "url"], "anti")
-
-    def _walk(self, names: DataFrame, responses: DataFrame) -> tuple[DataFrame, DataFrame]:
-        walked = Walk.of_repositories(
-            names, responses, self.api_prefix, self.max_depth, self.allowed_keys
-        )
-        marks = named(settings=F.when(_is_root(), self._settings), refetches="bigint(NULL)")
-        return walked.visits.select("*", *marks), walked.documents()
-
-    def _looked_up(self, pending: DataFrame, responses: DataFrame, num_batches: int) -> Store:
-        """The visits and documents of `pending` by batch, from a stopped run that has them all."""
-        folder = f"{self.store.folder}/_lookup"
-        found = Store.open(self.spark, folder)
-        if found is None or not self._unsaved(pending, found.read("visits")).isEmpty():
-            batch = F.pmod(F.xxhash64("repo_id"), F.lit(num_batches))
-            walked = [rows.withColumn("batch", batch) for rows in self._walk(pending, responses)]
-            frames = dict(zip(("visits", "documents"), walked, strict=True))
-            tables = {name: Table(frames[name].schema, partition_by=["batch"]) for name in frames}
-            found = Store(self.spark, folder, **tables)
-            found.replace(**frames)
-        return found
-
-    def _tables(self, visits: DataFrame, documents: DataFrame) -> dict[str, DataFrame]:
-        rows = walk.path_rows(visits, documents, self.api_prefix, self.max_depth)
-        return {"visits": visits, "rows": rows}
-
-    def _publish(self, names: DataFrame | None = None) -> None:
-        """Export the saved repositories, less any that `names` no longer lists."""
-        rows, visits = self.store.read("rows"), self.store.read("visits")
-        if names is not None and not self._roots().join(names, "repo_id", "anti").isEmpty():
-            rows = salted_lookup(rows, names, ["repo_id"], how="semi")
-            visits = salted_lookup(visits, names, ["repo_id"], how="semi")
-        pruned = prune_paths(rows, self.pruned_paths)
-        frames = {
-            "rows": rows,
-            "errors": walk.error_log(visits),
-            "pruned": pruned.select("row_index", *pruned.drop("row_index").columns),
-        }
-        wanted = [name for name in OUTPUTS if name in self.outputs or self.exports.has(name)]
-        self.exports.replace("csv", **{name: frames[name] for name in wanted})
+        return listed.join(roots, ["repo_id", "url"], "anti")
+
+    def _outdated(self, names: DataFrame, due: DataFrame) -> tuple[DataFrame, list[int]]:
+        """The repositories that are `due` or no longer listed, and the parts that they are in."""
+        unlisted = self._roots().select("repo_id").join(names, "repo_id", "anti")
+        outdated = materialize(due.select("repo_id").union(unlisted))
+        return outdated, sorted(measure(outdated, parts=F.collect_set(_part(self._layout()))).parts)
+
+    def _walk(self, names: DataFrame, responses: DataFrame) -> Walk:
+        settings = self.api_prefix, self.max_depth, self.allowed_keys
+        return Walk.of_repositories(names, responses, *settings)
+
+    def _looked_up(self, pending: DataFrame, responses: DataFrame) -> DataFrame:
+        """The documents of `pending` by part, from a stopped run of this walk if it has all."""
+        layout, saved = self._layout(), Exports(self.spark, f"{self._exports.folder}/_lookup")
+        name = layout["id"]
+        roots = saved.read(name).where(_is_root()) if saved.has(name) else None
+        if roots is None or not self._unsaved(pending, roots).isEmpty():
+            saved.replace(**{name: _by_part(self._walk(pending, responses).documents(), layout)})
+        return saved.read(name)
+
+    def _replace(
+        self, parts: list[int], outdated: DataFrame, visits: DataFrame, documents: DataFrame
+    ) -> None:
+        """Rewrite some parts, with a new walk in place of the `outdated` repositories."""
+        layout = self._layout()
+        tables = _tables(layout, visits, documents)
+        if self._exports.partitions("walk").keys() & {f"part={part}" for part in parts}:
+            for name, fresh in tables.items():
+                kept = self._read(name, parts).join(outdated, "repo_id", "anti")
+                tables[name] = fresh.unionByName(_by_part(kept, layout))
+        with self._exports.staging("walk") as staged:
+            self._write_parts(f"{staged}/walk", tables, parts)
+
+    def _write_parts(self, folder: str, tables: dict[str, DataFrame], parts: Sequence[int]) -> None:
+        """Write each table by part, and move it into the folders of the parts."""
+
+        def write(name: str) -> None:
+            file_format, columns, written = _format_of(name), COLUMNS[name], f"{folder}/_{name}"
+            order = [column for column in ("repo_id", "row_index") if column in columns]
+            rows = tables[name].select("part", *columns).sortWithinPartitions("part", *order)
+            options = files.WRITE_OPTIONS[file_format]
+            rows.write.partitionBy("part").save(written, file_format, **options)
+            filled = set(files.list_names(self.spark, written))
+            for part in (f"part={number}" for number in parts):
+                target = f"{folder}/{part}/{name}"
+                if part in filled:
+                    files.rename(self.spark, f"{written}/{part}", target)
+                elif file_format == "csv":
+                    files.write_text(self.spark, f"{target}/empty.csv", ",".join(columns) + "\n")
+                else:
+                    files.make_folder(self.spark, target)
+
+        in_parallel(self.spark, [partial(write, name) for name in tables])
 
 
 def export_walk(walked: Walk, folder: str | None, pruned_paths: Sequence[str] = ()) -> Exports:
@@ -197,10 +242,6 @@ def export_walk(walked: Walk, folder: str | None, pruned_paths: Sequence[str] =
     return publish(folder, "csv", rows=rows, errors=walk.error_log(walked.visits, walked.key))
 
 
-def _is_root() -> Column:
-    return F.col("depth") == walk.START_DEPTH
-
-
 def summarize(roots: DataFrame, rows: DataFrame, errors: DataFrame, kept: DataFrame) -> DataFrame:
     """Count each visited root's fields, path rows, failed links and rows left after pruning."""
     report = roots.selectExpr(
@@ -211,3 +252,32 @@ def summarize(roots: DataFrame, rows: DataFrame, errors: DataFrame, kept: DataFr
         counts = table.groupBy("repo_id").agg(F.count("*").alias(name))
         report = report.join(counts, "repo_id", "left")
     return report.fillna(0, list(counted))
+
+
+def _tables(layout: dict, visits: DataFrame, documents: DataFrame) -> dict[str, DataFrame]:
+    """What a walk saves, each table with one task for a part. Rows are made in that task."""
+    rows, visits = walk.path_rows(_by_part(documents, layout)), _by_part(visits, layout)
+    pruned = prune_paths(rows, layout["pruned"])
+    tables = {"rows": rows, "errors": walk.error_log(visits), "pruned": pruned, "visits": visits}
+    wanted = (*layout["outputs"], "visits")
+    return {name: tables[name].withColumn("part", _part(layout)) for name in wanted}
+
+
+def _part(layout: dict) -> Column:
+    return F.pmod(F.hash("repo_id"), F.lit(layout["num_parts"]))
+
+
+def _by_part(rows: DataFrame, layout: dict) -> DataFrame:
+    return rows.withColumn("part", _part(layout)).repartitionById(layout["num_parts"], "part")
+
+
+def _before_refetches(visits: DataFrame) -> DataFrame:
+    return visits.withColumn("refetches", F.expr("bigint(NULL)"))
+
+
+def _is_root() -> Column:
+    return F.col("depth") == START_DEPTH
+
+
+def _format_of(name: str) -> str:
+    return "csv" if name in OUTPUTS else "parquet"

@@ -5,11 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.crawl.responses import endpoint_links, fetch, has_endpoint_shape, parsed_roots
+from forgepulse.crawl.responses import endpoint_links, fetch, has_endpoint_shape, root_members
 from forgepulse.features.table import Archive
-from forgepulse.functions import json_nodes
 from forgepulse.functions.columns import named
-from forgepulse.functions.json_values import member, typed
+from forgepulse.functions.json_values import (
+    Members,
+    element_sources,
+    read_elements,
+    read_entries,
+    read_size,
+)
 from forgepulse.runtime import materialize
 from forgepulse.settings import FEATURE_ENDPOINTS
 from forgepulse.sources.schemas import NESTED_KEYS, ROOT_OBJECTS, ROOT_SCALARS
@@ -25,7 +30,8 @@ REPO_MEMBERS = {
 REPO_PATHS = {path.replace(".", "_"): path for path in REPO_MEMBERS}
 REPO_COLUMNS = {"repo_id": "bigint"} | {name: REPO_MEMBERS[at] for name, at in REPO_PATHS.items()}
 
-# For each list endpoint: column name, to the path inside an element and its type.
+# For each list endpoint: column name, to the path inside an element and its type. The type `json`
+# keeps a member of the element itself as its source text.
 ELEMENT_MEMBERS = {
     "contributors": {
         "contributor_id": ("id", "bigint"),
@@ -53,8 +59,8 @@ ELEMENT_MEMBERS = {
 
 def typed_repos(documents: DataFrame) -> DataFrame:
     """One flat, typed row per root."""
-    columns = {name: member("root", path, REPO_MEMBERS[path]) for name, path in REPO_PATHS.items()}
-    return parsed_roots(documents).select("repo_id", *named(**columns))
+    wanted = {name: (path, REPO_MEMBERS[path]) for name, path in REPO_PATHS.items()}
+    return root_members(documents, **wanted)
 
 
 def flat_repos(repos: DataFrame) -> DataFrame:
@@ -81,16 +87,21 @@ def endpoint_bodies(
 ) -> DataFrame:
     """Per root and endpoint, the usable `body`, or an `outcome` that says why there is none.
 
-    Beyond a failed fetch that can be `NoLink` or `UnexpectedShape`.
+    Beyond a failed fetch that can be `NoLink` or `UnexpectedShape`. The response's `status_code`,
+    `fetched_at` and `num_items` come along.
     """
     links = materialize(endpoint_links(documents, endpoints))
     misshapen = F.col("ok") & ~has_endpoint_shape()
-    fetched = fetch(links.where("url IS NOT NULL"), responses, body=F.col("body")).select(
+    kept = {"body": "body", "num_items": "content.num_items"}
+    fetched = fetch(links.where("url IS NOT NULL"), responses, read_size, **kept).select(
         *links.columns,
         *named(
             outcome=F.when(misshapen, "UnexpectedShape").otherwise(F.col("outcome")),
             body=F.when(has_endpoint_shape(), F.col("body")),
         ),
+        "status_code",
+        "fetched_at",
+        "num_items",
     )
     unlinked = links.where("url IS NULL").withColumn("outcome", F.lit("NoLink"))
     return fetched.unionByName(unlinked, allowMissingColumns=True)
@@ -98,25 +109,32 @@ def endpoint_bodies(
 
 def failed_endpoints(bodies: DataFrame) -> DataFrame:
     """The rows of `endpoint_bodies` that give no data."""
-    return bodies.where("body IS NULL").drop("body")
+    failed = bodies.where("body IS NULL").drop("body", "num_items")
+    return failed.withColumnRenamed("fetched_at", "failed_at")
 
 
-def endpoint_rows(bodies: DataFrame, endpoint: str) -> DataFrame:
-    """The typed rows of one endpoint: one per language, or one per list element with its `pos`."""
+def endpoint_rows(
+    bodies: DataFrame, endpoint: str, keys: Sequence[str] = ("repo_id",), **more: tuple[str, str]
+) -> DataFrame:
+    """The typed rows of one endpoint: one per language, or one per list element with its `pos`.
+
+    `more` names further members of the elements to read.
+    """
     usable = bodies.where(F.col("endpoint") == endpoint)
     if endpoint == "languages":
-        members = usable.select("repo_id", F.inline(json_nodes.members(json_nodes.to_cell("body"))))
-        size = typed(F.col("cell"), "bigint")
-        return members.select("repo_id", *named(language="key", bytes=size))
-    return list_elements(usable, ["repo_id"], endpoint)
+        sizes = F.inline(read_entries(F.col("body"), "bigint"))
+        return usable.select(*keys, sizes.alias("language", "bytes"))
+    return list_elements(usable, keys, ELEMENT_MEMBERS[endpoint] | more)
 
 
-def list_elements(lists: DataFrame, keys: Sequence[str], endpoint: str) -> DataFrame:
+def list_elements(lists: DataFrame, keys: Sequence[str], members: Members) -> DataFrame:
     """One typed row per element of each `body`. An element that is no object is all null."""
-    cells = json_nodes.contents(json_nodes.to_cell("body")).cell
-    items = F.posexplode(F.transform(cells, json_nodes.contents)).alias("pos", "item")
-    columns = {name: member("item", *source) for name, source in ELEMENT_MEMBERS[endpoint].items()}
-    return lists.select(*keys, items).select(*keys, "pos", *named(**columns))
+    body = F.col("body")
+    typed = {name: how for name, how in members.items() if how[1] != "json"}
+    exact = {name: element_sources(body, members[name][0]) for name in members if name not in typed}
+    elements = F.arrays_zip(*named(typed=read_elements(body, **typed), **exact))
+    rows = lists.select(*keys, F.posexplode(elements)).select(*keys, "pos", "col.*", "col.typed.*")
+    return rows.select(*keys, "pos", *members)
 
 
 def crawled_archive(documents: DataFrame, responses: DataFrame) -> Archive:
@@ -128,3 +146,8 @@ def crawled_archive(documents: DataFrame, responses: DataFrame) -> Archive:
     bodies = materialize(endpoint_bodies(documents, responses, FEATURE_ENDPOINTS), ["endpoint"])
     tables = {endpoint: endpoint_rows(bodies, endpoint) for endpoint in FEATURE_ENDPOINTS}
     return Archive(repos=typed_repos(documents), failures=failed_endpoints(bodies), **tables)
+
+
+def archive_tables(crawled: Archive) -> dict[str, DataFrame]:
+    """A `crawled_archive` under the names and in the layout that the archive's jobs read."""
+    return crawled.tables() | {"repos": nested_repos(crawled.repos)}

@@ -1,29 +1,23 @@
 """Stored tables that later fetches are merged into.
 
-Each merge writes only the rows that change, takes effect all at once, and can be repeated.
+Each merge is a join whose result replaces a plain Parquet table. It takes effect all at once, and
+can be repeated.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgepulse.crawl.ingest import REPO_COLUMNS, list_elements
+from forgepulse.crawl.ingest import ELEMENT_MEMBERS, list_elements
 from forgepulse.crawl.responses import all_attempts, judge, only_needed
 from forgepulse.functions.columns import named
 from forgepulse.operators.lookup import may_be_among, salted_lookup
 from forgepulse.runtime import materialize
+from forgepulse.sources import buckets
 from forgepulse.sources.exports import Exports
-from forgepulse.sources.schemas import RESPONSE, ddl
-from forgepulse.sources.store import Store, Table
-
-EVENT_HISTORY = {
-    "event_id": "string",
-    "type": "string",
-    "created_at": "timestamp",
-    "first_seen_at": "timestamp",
-    "last_seen_at": "timestamp",
-    "num_pages": "bigint",
-}
-PAGE = {"url": "string", "fetched_at": "timestamp", "fetch_id": "bigint"}
+from forgepulse.sources.schemas import RESPONSE
+
+EVENT_HISTORY = ("event_id", "type", "created_at", "first_seen_at", "last_seen_at", "num_pages")
+PAGE = ("url", "fetched_at", "fetch_id")
 
 _RANK = "struct(ok, fetched_at, fetch_id)"
 _IS_NOT_OLDER = "(updated_at < stored_at) IS NOT TRUE"
@@ -55,80 +49,112 @@ def with_refetches(responses: DataFrame, refetches: DataFrame) -> DataFrame:
     """The best response for each URL, moving few but those of refetched URLs."""
     contested = may_be_among(F.col("url"), refetches).eqNullSafe(True)
     winners = best_attempts(all_attempts(responses.where(contested), refetches))
-    return responses.where(~contested).unionByName(materialize(winners.select(*RESPONSE)))
+    merged = responses.where(~contested).unionByName(materialize(winners.select(*RESPONSE)))
+    return buckets.forgotten(merged, "url")
+
+
+def newer_repos(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The `fresh` repository rows, less those that are known to be older than the stored one."""
+    ages = stored.selectExpr("repo_id", "updated_at AS stored_at")
+    return fresh.join(ages, "repo_id", "left").where(_IS_NOT_OLDER).drop("stored_at")
+
+
+def with_repos(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The `stored` repository rows, with `changes` added or in place of those of the same id."""
+    return stored.join(changes, "repo_id", "anti").unionByName(changes)
 
 
 class ResponseStore:
-    """The best response known for each URL, as `best_attempts` ranks them."""
+    """The best response known for each URL, as `best_attempts` ranks them.
+
+    It is the table `api_responses`, bucketed by URL, so neither a merge nor a later lookup shuffles
+    a stored body.
+    """
 
     def __init__(self, spark: SparkSession, folder: str | None) -> None:
-        schema = ddl({**RESPONSE, "action": "string", "ok": "boolean", "fetch_id": "bigint"})
-        self.store = Store(spark, folder, responses=Table(schema, keys=["url"]))
+        self._saved = Exports(spark, folder)
 
     def seed(self, responses: DataFrame) -> None:
         """Take in any first-crawl responses that are new to the store, even after refetches."""
         first = _as_first_crawl(responses)
-        if not self.store.commits():
-            self.store.replace(responses=judge(first).withColumn("action", F.lit("kept")))
+        if not self._saved.has("api_responses"):
+            count = buckets.suited_to(responses)
+            judged = judge(first.repartition(count, "url"))
+            rows = judged.selectExpr(*first.columns, "ok", "'kept' AS action")
+            self._saved.replace_bucketed("api_responses", rows, "url", count)
             return
-        stored = self.store.read("responses")
+        stored = self._stored()
         unseen = materialize(first.select("url").join(stored.where(~_is_inserted()), "url", "anti"))
         if not unseen.isEmpty():
             rivals = first.unionByName(stored.where(_is_inserted()).select(*first.columns))
             winners = best_attempts(only_needed(rivals, unseen).join(unseen, "url", "semi"))
             action = F.expr("if(fetch_id IS NULL, 'kept', 'updated')")
-            self.store.upsert(responses=winners.withColumn("action", action))
+            self._put(winners.withColumn("action", action))
 
     def merge(self, refetches: DataFrame) -> None:
-        """Store the refetches that beat what is there. Stored bodies are not even read."""
-        stored = self.store.read("responses").select("url", *named(to_beat=_RANK, was="action"))
-        winners = (
+        """Store the refetches that beat what is there. If none does, nothing is written."""
+        stored = self._stored().select("url", *named(to_beat=_RANK, was="action"))
+        winners = materialize(
             best_attempts(refetches)
             .join(stored, "url", "left")
             .where(f"was IS NULL OR {_RANK} > to_beat")
             .withColumn("action", F.expr(_ACTION))
         )
-        self.store.upsert(responses=winners)
+        if not winners.isEmpty():
+            self._put(winners)
 
     def read(self) -> DataFrame:
         """The responses, with `action` kept, updated or inserted relative to the first crawl."""
-        return self.store.read("responses").select(*RESPONSE, "action")
+        return self._stored().select(*RESPONSE, "action")
+
+    def refetched_urls(self) -> DataFrame:
+        """Each `url` whose stored response is not that of the first crawl."""
+        return self._stored().where("action <> 'kept'").select("url")
+
+    def _stored(self) -> DataFrame:
+        return self._saved.read("api_responses")
+
+    def _put(self, winners: DataFrame) -> None:
+        stored = self._stored()
+        old, new = (
+            rows.select("url", F.struct(*stored.columns).alias(side))
+            for side, rows in {"old": stored, "new": winners}.items()
+        )
+        both = old.join(buckets.alongside(new, stored, "url"), "url", "full")
+        merged = both.selectExpr("coalesce(new, old) AS best").select("best.*")
+        self._saved.replace_bucketed("api_responses", merged, "url", buckets.count(stored, "url"))
 
 
 class RepoStore:
-    """The typed repository table, kept current from fresh crawls."""
+    """The flat, typed repository table `rows`, kept current from fresh crawls."""
 
     def __init__(self, spark: SparkSession, folder: str | None) -> None:
-        schema = ddl({**REPO_COLUMNS, "action": "string"})
-        self.store = Store(spark, folder, repos=Table(schema, keys=["repo_id"]))
+        self._saved = Exports(spark, folder)
 
     def seed(self, repos: DataFrame) -> None:
         """Take in the flat repository rows that the store has not been seeded with."""
-        if not self.store.commits():
-            self.store.replace(repos=repos.withColumn("action", F.lit("kept")))
+        seeds = repos.withColumn("action", F.lit("kept"))
+        if not self._saved.has("rows"):
+            self._saved.replace(rows=seeds)
             return
         stored = self.read()
-        unseen = materialize(repos.join(stored.where(~_is_inserted()), "repo_id", "anti"))
+        unseen = materialize(seeds.join(stored.where(~_is_inserted()), "repo_id", "anti"))
         if not unseen.isEmpty():
-            ages = unseen.selectExpr("repo_id", "updated_at AS stored_at")
-            crawled = stored.join(ages, "repo_id")
-            updated = crawled.where(_IS_NOT_OLDER).withColumn("action", F.lit("updated"))
-            kept = unseen.join(updated, "repo_id", "anti").withColumn("action", F.lit("kept"))
-            self.store.upsert(repos=kept.unionByName(updated.drop("stored_at")))
+            crawled = newer_repos(unseen, stored.join(unseen, "repo_id", "semi"))
+            changes = with_repos(unseen, crawled.withColumn("action", F.lit("updated")))
+            self._saved.replace(rows=with_repos(stored, materialize(changes)))
 
     def merge(self, fresh: DataFrame) -> None:
         """Replace stored rows whole, except with a row that is known to be older."""
-        stored = self.read().select("repo_id", *named(stored_at="updated_at", was="action"))
-        changes = (
-            fresh.join(stored, "repo_id", "left")
-            .where(_IS_NOT_OLDER)
-            .withColumn("action", F.expr(_ACTION))
-        )
-        self.store.upsert(repos=changes)
+        stored = self.read()
+        actions = stored.selectExpr("repo_id", "action AS was")
+        changes = newer_repos(stored, fresh).join(actions, "repo_id", "left")
+        changes = materialize(changes.withColumn("action", F.expr(_ACTION)).drop("was"))
+        self._saved.replace(rows=with_repos(stored, changes))
 
     def read(self) -> DataFrame:
         """The repositories, with `action` kept, updated or inserted relative to the seed."""
-        return self.store.read("repos")
+        return self._saved.read("rows")
 
 
 class EventHistory:
@@ -140,55 +166,53 @@ class EventHistory:
     """
 
     def __init__(self, spark: SparkSession, folder: str | None) -> None:
-        events = {"url": "string", **EVENT_HISTORY, "fetch_id": "bigint"}
-        self.store = Store(
-            spark, folder, events=Table(ddl(events), ["url", "event_id"]), pages=Table(ddl(PAGE))
-        )
-        self.exports = Exports(spark, self.store.folder)
+        self._saved = Exports(spark, folder)
 
     def merge(self, links: DataFrame, fetches: DataFrame) -> None:
         """Save the current `links`, and add those of their pages that were not merged before."""
-        self.exports.replace(links=links.select("repo_id", "url").dropna())
-        pages = materialize(self._new_pages(fetches))
-        fresh = materialize(_sightings(pages))
-        keys = ["url", "event_id"]
-        known = only_needed(self.store.read("events"), pages).join(fresh, keys, "semi")
-        self.store.upsert(events=_combine_sightings(known.unionByName(fresh), keys), pages=pages)
+        links = materialize(links.select("repo_id", "url").dropna())
+        fresh = materialize(self._new_pages(links, fetches))
+        events, pages = _sightings(fresh), fresh.select(*PAGE)
+        if self._saved.has("events"):
+            events = self._saved.read("events").unionByName(events)
+            pages = self._saved.read("pages").unionByName(pages)
+        self._saved.replace(links=links, events=_combine_sightings(events), pages=pages)
 
     def read(self) -> DataFrame:
         """The events, each as its latest page shows it, with when and how often it was seen."""
-        events, links = self.store.read("events"), self.exports.read("links")
+        events, links = self._saved.read("events"), self._saved.read("links")
         history = salted_lookup(events, links, ["url"], spread_by=["event_id"], how="inner")
         return history.select("repo_id", *EVENT_HISTORY)
 
-    def _new_pages(self, fetches: DataFrame) -> DataFrame:
-        urls = self.exports.read("links").select("url").distinct()
-        candidates = only_needed(fetches, urls)
+    def _new_pages(self, links: DataFrame, fetches: DataFrame) -> DataFrame:
+        urls, page = links.select("url").distinct(), F.struct(*PAGE).alias("page")
+        candidates = only_needed(fetches, links)
         polls = salted_lookup(candidates, urls, ["url"], spread_by=["fetch_id"], how="semi")
-        page = F.struct(*PAGE).alias("page")
-        merged = self.store.read("pages").select(page)
-        unseen = polls.select("*", page).dropDuplicates(["page"]).join(merged, "page", "left_anti")
+        unseen = polls.select("*", page).dropDuplicates(["page"])
+        if self._saved.has("pages"):
+            unseen = unseen.join(self._saved.read("pages").select(page), "page", "anti")
         return judge(unseen).where("body_type = 'list'").select(*PAGE, "body")
 
 
 def _sightings(pages: DataFrame) -> DataFrame:
-    """Per url and event, what `pages` say about it. Within a page its first element counts."""
-    on_page = (
-        list_elements(pages, list(PAGE), "events")
+    """What each of `pages` says about each event on it. Within a page its first element counts."""
+    members = {name: ELEMENT_MEMBERS["events"][name] for name in ("event_id", "type", "created_at")}
+    return (
+        list_elements(pages, PAGE, members)
         .where("event_id IS NOT NULL")
         .groupBy(*PAGE, "event_id")
         .agg(*named(type="min_by(type, pos)", created_at="min_by(created_at, pos)"))
         .select("*", *named(first_seen_at="fetched_at", last_seen_at="fetched_at", num_pages="1L"))
+        .drop("fetched_at")
     )
-    return _combine_sightings(on_page, ["url", "event_id"])
 
 
-def _combine_sightings(sightings: DataFrame, keys: list[str]) -> DataFrame:
-    combined = sightings.groupBy(*keys).agg(
+def _combine_sightings(sightings: DataFrame) -> DataFrame:
+    combined = sightings.groupBy("url", "event_id").agg(
         *named(
             latest="max(struct(last_seen_at, fetch_id, type, created_at))",
             first_seen_at="min(first_seen_at)",
             num_pages="sum(num_pages)",
         )
     )
-    return combined.select(*keys, "latest.*", "first_seen_at", "num_pages")
+    return combined.select("url", "event_id", "latest.*", "first_seen_at", "num_pages")

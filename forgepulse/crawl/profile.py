@@ -5,10 +5,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.crawl.responses import endpoint_links, fetch, has_endpoint_shape, num_items
+from forgepulse.crawl.responses import endpoint_links, fetch, has_endpoint_shape
 from forgepulse.functions import json_nodes
 from forgepulse.functions.columns import named
-from forgepulse.functions.json_values import is_json
+from forgepulse.functions.json_values import is_json, read_size
 from forgepulse.operators.lookup import salted_lookup
 from forgepulse.runtime import evaluate_once, materialize, use_all_cores
 from forgepulse.settings import ENDPOINTS, PAGE_SIZE
@@ -88,7 +88,7 @@ def endpoint_coverage(documents: DataFrame, responses: DataFrame) -> DataFrame:
 
     A full page probably has more pages behind it, so counts taken from it are lower bounds.
     """
-    fetched = fetch(_weighted_links(documents), responses, items=num_items())
+    fetched = fetch(_weighted_links(documents), responses, read_size, items="content.num_items")
     fetched = fetched.withColumn("items", F.when(has_endpoint_shape(), F.col("items")))
     classes = {
         "num_repos": "true",

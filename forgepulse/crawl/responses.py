@@ -1,16 +1,26 @@
-"""Judging landed responses, and looking them up by URL."""
+"""Judging landed responses, and looking them up by URL.
 
-from collections.abc import Sequence
+Bodies are most of the data, so lookups leave them where they lie. If the responses are bucketed
+`by_url`, the wanted URLs go to the buckets. Otherwise the scan is filtered, and only what is
+derived from a body goes on to the join.
+"""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.functions import json_nodes
 from forgepulse.functions.columns import named
-from forgepulse.functions.json_values import is_json, member
+from forgepulse.functions.json_values import is_json, read_members
 from forgepulse.functions.links import root_url
-from forgepulse.operators.lookup import may_be_among, salted_lookup
+from forgepulse.operators.lookup import bucketed_lookup, may_be_among, salted_lookup
 from forgepulse.runtime import evaluate_once
+from forgepulse.sources import buckets
+from forgepulse.sources.exports import Exports
+
+# One of the `read_` functions of `json_values`.
+Reader = Callable[[Column], Column]
 
 SUCCESS = "success"
 MISSING = "MissingResponse"
@@ -21,11 +31,11 @@ _OUTCOME = f"""
     CASE WHEN fetched_at IS NULL THEN '{MISSING}'
          WHEN error_type IS NOT NULL THEN error_type
          WHEN status_code >= 400 THEN 'HTTPError'
-         WHEN body_type IS NULL THEN 'JSONDecodeError'
+         WHEN NOT ok THEN 'JSONDecodeError'
          ELSE '{SUCCESS}' END
 """
 _REASON = f"""
-    CASE WHEN body_type IS NOT NULL THEN NULL
+    CASE WHEN ok THEN NULL
          WHEN error_message <> '' THEN error_message
          WHEN fetched_at IS NULL THEN '{_NOT_LANDED}'
          WHEN error_type IS NOT NULL THEN 'the request did not complete'
@@ -35,26 +45,41 @@ _REASON = f"""
 _FIRST_TOKEN = r'[\[{"]|[-+.\w]+'
 
 
-def judge(responses: DataFrame) -> DataFrame:
+def judge(responses: DataFrame, read: Reader | None = None) -> DataFrame:
     """Add `ok`, `outcome`, and either the `body_type` of a success or the `reason` of a failure.
 
     A fetch succeeded if the transport worked, the status is no error and the body is one JSON
-    value. The outcome of any other names the first of these that went wrong.
+    value. The outcome of any other names the first of these that went wrong. With `read`, the same
+    parse also gives the `content` of a success.
     """
     body = F.col("body")
     delivered = F.expr("error_type IS NULL AND coalesce(status_code, 0) < 400")
-    first_token = F.when(delivered & is_json(body), F.regexp_extract(body, _FIRST_TOKEN, 0))
-    return (
-        evaluate_once(responses, body_type=first_token)
-        .withColumn("body_type", json_nodes.dtype(F.col("body_type")))
-        .select("*", *named(ok="body_type IS NOT NULL", outcome=_OUTCOME, reason=_REASON))
-    )
+    if read is None:
+        parsed = evaluate_once(responses, ok=delivered & is_json(body))
+    else:
+        parsed = evaluate_once(responses, content=F.when(delivered, read(body)))
+        parsed = parsed.withColumn("ok", F.isnotnull("content"))
+    body_type = F.when(F.col("ok"), json_nodes.dtype(F.regexp_extract(body, _FIRST_TOKEN, 0)))
+    typed = evaluate_once(parsed, body_type=body_type)
+    return typed.select("*", *named(outcome=_OUTCOME, reason=_REASON))
+
+
+def by_url(responses: DataFrame) -> DataFrame:
+    """The responses bucketed by URL, in scratch space unless they are so already."""
+    return responses if buckets.count(responses, "url") else save_by_url(responses, None)
 
 
-def num_items() -> Column:
-    """How many members or elements a judged body has; null for scalars and failures."""
-    children = json_nodes.contents(json_nodes.to_cell("body")).cell
-    return F.when(F.col("ok"), F.array_size(children)).cast("bigint")
+def save_by_url(responses: DataFrame, folder: str | None, num_buckets: int = 0) -> DataFrame:
+    """Save a scan as the bucketed table `api_responses`. This is the bodies' only shuffle."""
+    saved = Exports(responses.sparkSession, folder)
+    count = num_buckets or buckets.suited_to(responses)
+    saved.replace_bucketed("api_responses", responses.repartition(count, "url"), "url", count)
+    return saved.read("api_responses")
+
+
+def other_than(responses: DataFrame, urls: DataFrame) -> DataFrame:
+    """Those of the responses `by_url` whose `url` is not among `urls`, however many those are."""
+    return responses.join(buckets.alongside(urls.select("url"), responses, "url"), "url", "anti")
 
 
 def all_attempts(responses: DataFrame, refetches: DataFrame) -> DataFrame:
@@ -76,18 +101,56 @@ def only_needed(responses: DataFrame, requests: DataFrame) -> DataFrame:
     return responses.where(may_be_among(F.col("url"), requests, ending, segments))
 
 
-def fetch(requests: DataFrame, responses: DataFrame, **from_body: Column) -> DataFrame:
-    """Give each `url` of the stored table `requests` the columns that `judge` adds.
+def bodies_of(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """The `body` at each distinct `url` of the stored table `requests`, all known to be successes.
+
+    Responses `by_url` give one row for each distinct request, with its columns. Others give one for
+    each URL, and some for URLs that were not asked for.
+    """
+    if buckets.count(responses, "url"):
+        return buckets.alongside(requests.distinct(), responses, "url").join(responses, "url")
+    return judge(only_needed(responses, requests)).where("ok")
+
+
+def look_up(
+    urls: DataFrame, responses: DataFrame, read: Reader | None = None, **from_body: Column | str
+) -> DataFrame:
+    """Give each distinct `url` its `status_code` and `fetched_at`, and what `judge` says of it.
 
-    `from_body` adds further ones, null unless the fetch succeeded. All are computed at the scan,
-    once per URL, so a body is shuffled only if one of them is that body.
+    `from_body` adds columns over the `body` and the `content` that `read` gives, null unless the
+    fetch succeeded. A body is shuffled only if one of them is that body.
     """
-    derived = {name: F.when(F.col("ok"), column) for name, column in from_body.items()}
-    landed = judge(only_needed(responses, requests))
-    landed = landed.select("url", "body_type", "outcome", "reason", *named(**derived))
-    return salted_lookup(requests, landed, ["url"]).withColumns(
+    if not buckets.count(responses, "url"):
+        landed = _judged(only_needed(responses, urls), ["url"], read, from_body)
+        return _or_missing(urls.join(landed.hint("merge"), "url", "left"))
+    found = buckets.alongside(urls, responses, "url").join(responses, "url", "left")
+    return _judged(found, urls.columns, read, from_body)
+
+
+def fetch(
+    requests: DataFrame, responses: DataFrame, read: Reader | None = None, **from_body: Column | str
+) -> DataFrame:
+    """`look_up` for a stored table that may name a URL any number of times. Each is read once."""
+    if buckets.count(responses, "url"):
+        landed = look_up(requests.select("url").distinct(), responses, read, **from_body)
+    else:
+        landed = _judged(only_needed(responses, requests), ["url"], read, from_body)
+    return _or_missing(salted_lookup(requests, landed, ["url"]))
+
+
+def _judged(landed: DataFrame, kept: list[str], read: Reader | None, from_body: dict) -> DataFrame:
+    judged, verdict = judge(landed, read), ["ok", "body_type", "outcome", "reason"]
+    if from_body:
+        values = [F.when(F.col("ok"), value) for value in named(**from_body)]
+        judged = evaluate_once(judged, derived=F.struct(*named(**dict(zip(from_body, values)))))
+    derived = [f"derived.{name}" for name in from_body]
+    return judged.select(*kept, "status_code", "fetched_at", *verdict, *derived)
+
+
+def _or_missing(requests: DataFrame) -> DataFrame:
+    return requests.withColumns(
         {
-            "ok": F.col("body_type").isNotNull(),
+            "ok": F.expr("ok IS TRUE"),
             "outcome": F.coalesce("outcome", F.lit(MISSING)),
             "reason": F.expr(f"if(outcome IS NULL, '{_NOT_LANDED}', reason)"),
         }
@@ -102,7 +165,11 @@ def root_urls(names: DataFrame, api_prefix: str) -> DataFrame:
 def repo_documents(names: DataFrame, responses: DataFrame, api_prefix: str) -> DataFrame:
     """Each listed repository's root object as `doc`, or an `outcome` that says why it has none."""
     listed = root_urls(names, api_prefix)
-    return judge(salted_lookup(listed, only_needed(responses, listed), ["url"])).select(
+    if buckets.count(responses, "url"):
+        found = bucketed_lookup(listed, responses, "url")
+    else:
+        found = salted_lookup(listed, only_needed(responses, listed), ["url"])
+    return judge(found).select(
         "repo_id",
         "url",
         *named(
@@ -112,19 +179,17 @@ def repo_documents(names: DataFrame, responses: DataFrame, api_prefix: str) -> D
     )
 
 
-def parsed_roots(documents: DataFrame) -> DataFrame:
-    """The repositories that have a root, with that object's contents as `root`."""
-    contents = json_nodes.contents(json_nodes.to_cell("doc"))
-    return evaluate_once(documents.where("doc IS NOT NULL"), root=contents)
+def root_members(documents: DataFrame, **wanted: tuple[str, str]) -> DataFrame:
+    """The `repo_id` of each repository that has a root, with the `wanted` members of that."""
+    roots = documents.where("doc IS NOT NULL")
+    members = read_members(F.col("doc"), **wanted)
+    return evaluate_once(roots, root=members).select("repo_id", "root.*")
 
 
 def endpoint_links(documents: DataFrame, endpoints: Sequence[str]) -> DataFrame:
     """One (repo_id, endpoint, url) per root and endpoint; `url` is null if the root has none."""
-    links = [
-        F.struct(*named(endpoint=F.lit(name), url=member("root", f"{name}_url", "string")))
-        for name in endpoints
-    ]
-    return parsed_roots(documents).select("repo_id", F.inline(F.array(*links)))
+    links = root_members(documents, **{name: (f"{name}_url", "string") for name in endpoints})
+    return links.unpivot("repo_id", list(endpoints), "endpoint", "url")
 
 
 def has_endpoint_shape() -> Column:

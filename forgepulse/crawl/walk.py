@@ -1,10 +1,10 @@
 """Walking from documents along their API links, depth first.
 
-Which links each walk tries is settled by joins on narrow rows, one per *visit*. Row numbers come
-from the sizes of the visited documents, so bodies are looked up last and flattened in place.
+1. Level by level, each page that any walk can reach is *outlined* once: its size and its links.
+2. The outlines are handed to the walks, and one grouped pass settles each walk's *visits*.
+3. Each visited page is flattened once, where its body lies, and its nodes go to its visits.
 
-A link's `ord` lists, for each document on the way to it, the number of the node that led on.
-Sorting by it gives depth-first order. `pending` counts the nodes that follow in those documents.
+So no linked body is shuffled, and rows get their numbers without being sorted.
 """
 
 from collections.abc import Sequence
@@ -12,19 +12,21 @@ from dataclasses import dataclass
 from functools import cached_property, reduce
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forgepulse.crawl.claims import START_DEPTH, settle_walks
 from forgepulse.crawl.fields import (
     ALLOWED_KEYS,
     allowed_members,
     allowed_roots,
     plain_before_urls,
 )
-from forgepulse.crawl.responses import fetch, judge, only_needed, repo_documents
+from forgepulse.crawl.responses import bodies_of, by_url, fetch, look_up, repo_documents
 from forgepulse.functions import json_nodes, links
 from forgepulse.functions.columns import let, named
-from forgepulse.operators.lookup import may_be_among, salted_lookup
+from forgepulse.functions.json_values import read_size
+from forgepulse.operators.lookup import salted_lookup, salts_by_demand
 from forgepulse.runtime import evaluate_once, materialize
 
 # Path segments that the walk adds after a link: its content, and its two possible markers.
@@ -32,10 +34,7 @@ FETCHED = "__api__"
 SUCCESS_MARKER = "__api_fetch__"
 FAILURE_MARKER = "__api_error__"
 
-# A start is visited one level above its members, which have depth 0.
-START_DEPTH = -1
-
-# The columns of the path table that follow the key of the walk.
+# The columns of the path table and of the error log that follow the key of the walk.
 PATH_COLUMNS = {
     "row_index": "bigint",
     "path": "string",
@@ -47,17 +46,22 @@ PATH_COLUMNS = {
     "error_message": "string",
     "depth": "int",
 }
+ERROR_COLUMNS = {
+    **dict.fromkeys(["path", "url", "error_type", "error_message"], "string"),
+    "depth": "int",
+}
 
 
 @dataclass(frozen=True)
 class Walk:
-    """Independent walks to `max_depth`, one from each (`key`, cell) of the stored table `starts`.
+    """Independent walks to `max_depth`, one from each (`key`, cell) of `origins`.
 
     A walk tries a URL once, where it first meets it above `max_depth`. It never tries a `url` of
-    `visited`, nor its own key if that is a URL. Paths begin with `parent_path`.
+    `visited`, nor its own key if that is a URL. Paths begin with `parent_path`. Beyond depth 1,
+    `responses` must be `by_url`, which the two constructors see to.
     """
 
-    starts: DataFrame
+    origins: DataFrame
     responses: DataFrame
     api_prefix: str
     max_depth: int
@@ -79,8 +83,9 @@ class Walk:
         allowed_keys: Sequence[str] = ALLOWED_KEYS,
     ) -> Self:
         """Walks from the allowed members of each listed repository's root."""
+        responses = by_url(responses) if max_depth > 1 else responses
         roots = allowed_roots(repo_documents(names, responses, api_prefix), allowed_keys)
-        return cls(materialize(roots), responses, api_prefix, max_depth)
+        return cls(roots, responses, api_prefix, max_depth)
 
     @classmethod
     def of_documents(
@@ -94,172 +99,133 @@ class Walk:
         allowed_keys: Sequence[str] | None = None,
     ) -> Self:
         """Walks from any valid JSON in (start_url, body). `allowed_keys` reduces objects."""
+        responses = by_url(responses) if max_depth > 1 else responses
         cell = json_nodes.to_cell("body")
         if allowed_keys is not None:
             allowed = plain_before_urls(allowed_members("body", allowed_keys))
             cell = F.when(cell.startswith("{"), json_nodes.object_cell(allowed)).otherwise(cell)
-        starts = materialize(documents.select("start_url", cell.alias("cell")))
-        return cls(starts, responses, api_prefix, max_depth, "start_url", parent_path, visited)
+        origins = evaluate_once(documents.select("start_url", "body"), cell=cell).drop("body")
+        return cls(origins, responses, api_prefix, max_depth, "start_url", parent_path, visited)
 
     @cached_property
-    def tried(self) -> DataFrame:
-        """The links that each walk tries, as (key, url, ord, path, depth, pending)."""
-        found = _links(self.api_prefix, self.max_depth, self.parent_path)
-        own = self._unvisited(self.starts.select(self.key, F.inline(found)))
-        own = materialize(own.where(self._leads_elsewhere()))
-        return self._with_nested_links(own) if self.max_depth > 1 else own
+    def starts(self) -> DataFrame:
+        """The origins, saved with their `depth` and their outline: `num_nodes` and `links`."""
+        outline = _outline(F.col("cell"), self.api_prefix, self.max_depth, self.parent_path)
+        depth = F.lit(START_DEPTH).alias("depth")
+        return materialize(self.origins.select("*", depth, F.inline(F.array(outline))))
 
     @cached_property
     def visits(self) -> DataFrame:
-        """Each start and each tried link, with its outcome and where its rows go."""
-        counts = json_nodes.node_counts(json_nodes.to_cell("body"), max(self.max_depth - 1, 0))
-        followed = fetch(self.tried, self.responses, node_counts=counts)
-        followed = followed.withColumn(
-            "num_nodes", F.expr(f"coalesce(node_counts[{self.max_depth - 1} - depth], 0)")
-        )
-        start_size = json_nodes.node_counts(F.col("cell"), self.max_depth)[self.max_depth]
-        place = named(ord="CAST(array() AS ARRAY<INT>)", path=F.lit(self.parent_path))
-        extent = named(depth=str(START_DEPTH), num_nodes=start_size)
-        starts = self.starts.select("*", *place, *extent)
-        both = followed.unionByName(starts, allowMissingColumns=True)
-        return materialize(_placed(both.drop("node_counts", "cell"), self.key))
+        """Each start and each tried link, with its outcome and the `stretches` of its rows."""
+        reached = [self.starts.select(self.key, "depth", "num_nodes", "links")]
+        for depth, pages in enumerate(self._pages):
+            met = _links_at(depth, reached, self.key)
+            landed = pages.where("outcome IS NOT NULL").drop("demand", "depth")
+            found = self._spread(met.distinct() if depth else met, landed, ["url"], "inner")
+            reached.append(materialize(found) if depth < self.max_depth - 1 else found)
+        columns = dict.fromkeys(["url", "body_type", "outcome", "reason"], F.expr("string(NULL)"))
+        pages = _stacked([reached[0].withColumns(columns), *reached[1:]])
+        return materialize(settle_walks(pages, self.key))
+
+    def tried(self) -> DataFrame:
+        """The (key, url, path, depth) of each link that a walk tries."""
+        if self.max_depth > 1:
+            return self._followed().select(self.key, "url", "path", "depth")
+        return self.starts.select(self.key, F.inline("links")).drop("node")
+
+    def outcomes(self) -> DataFrame:
+        """Each origin without its cell, and each tried link with what came of it."""
+        return _stacked([self.starts.drop("cell", "links"), self._followed()])
 
     def documents(self) -> DataFrame:
-        """The visits that have any nodes, with the `cell` that holds them."""
-        opened = self.visits.where(f"depth > {START_DEPTH} AND num_nodes > 0")
-        bodies = only_needed(self.responses, opened)
-        cells = bodies.select("url", json_nodes.to_cell("body").alias("cell"))
-        fetched = salted_lookup(opened, cells, ["url"], spread_by=[self.key], how="inner")
-        return fetched.unionByName(self._start_documents())
+        """The `outcomes` with their `stretches` and their flattened `nodes`, for `path_rows`."""
+        followed = self._followed()
+        levels = self.max_depth - 1 - F.col("depth") if self.max_depth > 1 else 0
+        nodes = _nodes(json_nodes.to_cell("body"), self.api_prefix, levels, f".{FETCHED}")
+        page = ["url", "depth"] if self.max_depth > 1 else ["url"]
+        bodies = bodies_of(followed.where("num_nodes > 0").select(*page), self.responses)
+        fetched = self._spread(followed, bodies.select(*page, nodes.alias("nodes")), page, "left")
+        return _stacked([self._start_documents(), fetched])
 
     def rows(self) -> DataFrame:
         """The path table: each link is followed by its marker, then by what it fetched."""
-        return path_rows(self.visits, self.documents(), self.api_prefix, self.max_depth, self.key)
+        return path_rows(self.documents(), self.key)
 
     def start_rows(self) -> DataFrame:
-        """The rows of the path table that belong to the starts, for which no body is moved."""
-        starts = self._start_documents()
-        return path_rows(starts.limit(0), starts, self.api_prefix, self.max_depth, self.key)
+        """The rows of the path table that belong to the starts, for which no link is flattened."""
+        return path_rows(self._start_documents(), self.key)
 
     def errors(self) -> DataFrame:
         """The `error_log` alone, which takes only the outcomes of the responses."""
-        return error_log(fetch(self.tried, self.responses), self.key)
+        judged = self.visits if self.max_depth > 1 else fetch(self.tried(), self.responses)
+        return error_log(judged, self.key)
 
-    def _start_documents(self) -> DataFrame:
-        placed = self.visits.where(F.col("depth") == START_DEPTH)
-        return self.starts.select(self.key, "cell").hint("merge").join(placed, self.key)
+    @cached_property
+    def _pages(self) -> list[DataFrame]:
+        """For each depth, the outline of every URL that a walk may try there, however many do.
 
-    def _leads_elsewhere(self) -> Column:
-        return F.col("url") != F.col(self.key).cast("string")
+        `demand` is at least the number of those walks. A `visited` URL has no outcome.
+        """
+        levels = [self.starts.selectExpr("depth", "links", "1D AS demand")]
+        for depth in range(self.max_depth):
+            met = _links_at(depth, levels, "demand")
+            due = met.groupBy("url", "depth").agg(F.sum("demand").alias("demand"))
+            if self.visited is None:
+                levels.append(materialize(self._outlined(due, depth)))
+            else:
+                new, skipped = (due.join(self.visited, "url", how) for how in ("anti", "semi"))
+                levels.append(materialize(_stacked([self._outlined(new, depth), skipped])))
+        return levels[1:]
 
-    def _unvisited(self, found: DataFrame) -> DataFrame:
-        if self.visited is None:
-            return found
-        return salted_lookup(materialize(found), self.visited.select("url"), ["url"], how="anti")
+    @cached_property
+    def _salts(self) -> Column:
+        return salts_by_demand(_stacked(self._pages), "url") if self._pages else F.lit(1)
 
-    def _with_nested_links(self, own: DataFrame) -> DataFrame:
-        """Extend the links in the starts with those found inside fetched documents.
+    def _outlined(self, due: DataFrame, depth: int) -> DataFrame:
+        if levels := self.max_depth - 1 - depth:
+            outline = _outline(json_nodes.to_cell("body"), self.api_prefix, levels, f".{FETCHED}")
+            pages = look_up(due, self.responses, outline=outline).select("*", "outline.*")
+        else:
+            pages = look_up(due, self.responses, read_size, num_nodes="content.num_items")
+        return pages.fillna(0, ["num_nodes"]).drop("outline", "ok", "status_code", "fetched_at")
 
-        A link deep in an early document takes a URL from a shallower link further on, and with it
-        everything that link had led to. So a walk's choice is repeated until it stops changing. It
-        must stop, since whether a link is tried depends only on links that come before it.
-        """
-        can_lead_on = F.col("depth") < self.max_depth - 1
-
-        def choose(first_links: DataFrame, parents: DataFrame, outlinks: DataFrame) -> DataFrame:
-            opened = salted_lookup(
-                parents, outlinks, ["url", "depth"], spread_by=[self.key], how="inner"
-            )
-            nested = opened.select(
-                self.key,
-                *named(
-                    url="link.url",
-                    ord="concat(ord, link.ord)",
-                    path="concat(path, link.path)",
-                    depth="depth + 1 + link.depth",
-                    pending="pending + link.pending",
-                ),
-            )
-            met = first_links.unionByName(nested.where(self._leads_elsewhere()))
-            turn = F.row_number().over(Window.partitionBy(self.key, "url").orderBy("ord"))
-            return met.repartition(self.key).withColumn("turn", turn).where("turn = 1").drop("turn")
-
-        outlinks = self._reachable_links(own)
-        # Most links lead to no further links, cannot affect the choice, and wait for the last pass.
-        sources = outlinks.select(F.col("url").alias("target")).distinct()
-        targets = outlinks.withColumn("target", F.col("link.url"))
-        targets = targets.where(may_be_among(F.col("target"), sources))
-        branching = materialize(salted_lookup(targets, sources, ["target"], how="semi"))
-
-        # Links that were chosen both times cancel out.
-        difference = F.bit_xor(F.xxhash64("ord")).over(Window.partitionBy(self.key))
-        parents = own.where(can_lead_on)
-        settled = parents.limit(0)
-        while not parents.isEmpty():
-            unsettled = own.join(parents, self.key, "semi")
-            chosen = choose(unsettled, parents, branching).where(can_lead_on)
-            both = chosen.withColumn("is_new", F.lit(True)).unionByName(parents, True)
-            chosen = materialize(both.withColumn("changed", difference != 0).where("is_new"))
-            parents = chosen.where("changed").select(*own.columns)
-            settled = settled.unionByName(chosen.where("NOT changed").select(*own.columns))
-        return materialize(choose(own, settled, outlinks))
-
-    def _reachable_links(self, own: DataFrame) -> DataFrame:
-        """Each `link` in every `url` that some walk may open at a `depth` from which it leads on.
-
-        A document is flattened once for each such depth, however many walks meet it.
-        """
-        met, levels = own.select("url", "depth"), []
-        for depth in range(self.max_depth - 1):
-            due = materialize(met.where(F.col("depth") == depth).select("url").distinct())
-            bodies = judge(due.join(only_needed(self.responses, due).hint("merge"), "url"))
-            cells = evaluate_once(bodies.where("ok"), cell=json_nodes.to_cell("body"))
-            found = _links(self.api_prefix, self.max_depth - depth - 1, f".{FETCHED}")
-            found = self._unvisited(cells.select(F.col("url").alias("source"), F.inline(found)))
-            link = "struct(url, ord, path, depth, pending)"
-            level = materialize(found.select(*named(url="source", depth=str(depth), link=link)))
-            met = met.unionByName(level.selectExpr("link.url", "link.depth + depth + 1 AS depth"))
-            levels.append(level)
-        return reduce(DataFrame.unionByName, levels)
-
-
-def path_rows(
-    visits: DataFrame, documents: DataFrame, api_prefix: str, max_depth: int, key: str = "repo_id"
-) -> DataFrame:
-    """The markers of `Walk.visits` and the nodes of `Walk.documents`, without a shuffle."""
-    base_path = F.expr(f"if(depth = {START_DEPTH}, path, concat(path, '.{FETCHED}'))")
-    nodes = json_nodes.nodes(F.col("cell"), max_depth - 1 - F.col("depth"), base_path=base_path)
-    numbers = F.expr("flatten(transform(stretches, rows -> sequence(rows.first, rows.last)))")
-    numbered = F.inline(F.arrays_zip(*named(row_index=numbers, node=nodes)))
-    cell = F.col("node.cell")
-    content = documents.select(key, "depth", numbered).select(
+    def _spread(self, walks: DataFrame, pages: DataFrame, on: list[str], how: str) -> DataFrame:
+        return salted_lookup(walks, pages, on, spread_by=[self.key], how=how, salts=self._salts)
+
+    def _followed(self) -> DataFrame:
+        return self.visits.where(F.col("depth") > START_DEPTH)
+
+    def _start_documents(self) -> DataFrame:
+        placed = self.visits.where(F.col("depth") == START_DEPTH)
+        placed = placed.drop(*(set(self.starts.columns) - {self.key}))
+        nodes = _nodes(F.col("cell"), self.api_prefix, self.max_depth, self.parent_path)
+        starts = self.starts.drop("links").hint("merge").join(placed, self.key)
+        return starts.withColumn("nodes", nodes).drop("cell")
+
+
+def path_rows(documents: DataFrame, key: str = "repo_id") -> DataFrame:
+    """The markers and nodes of `Walk.documents` as numbered rows, without a shuffle."""
+    is_link, ok = f"depth > {START_DEPTH}", "body_type IS NOT NULL"
+    name = f"if({ok}, '{SUCCESS_MARKER}', '{FAILURE_MARKER}')"
+    marker = f"""struct(
+        concat('.', {name}) AS path, {name} AS key, coalesce(body_type, 'error') AS dtype,
+        left(url, {json_nodes.PREVIEW_WIDTH}) AS example_value, true AS is_api_url, -1 AS depth)
+    """
+    listed = named(
+        row_index="flatten(transform(stretches, rows -> sequence(rows.first, rows.last)))",
+        node=f"concat(if({is_link}, array({marker}), array()), coalesce(nodes, array()))",
+    )
+    return documents.select("*", F.inline(F.arrays_zip(*listed))).select(
         key,
         "row_index",
+        F.concat("path", "node.path").alias("path"),
+        *[f"node.{column}" for column in ("key", "dtype", "example_value", "is_api_url")],
         *named(
-            path="node.path",
-            key="node.key",
-            dtype=json_nodes.dtype(cell),
-            example_value=json_nodes.preview(cell),
-            is_api_url=links.is_api_url(json_nodes.string_value(cell), api_prefix),
+            fetch_status=f"if(node.depth < 0, if({ok}, 'success', 'failed'), NULL)",
+            error_message="if(node.depth < 0, concat(outcome, ': ', reason), NULL)",
             depth="depth + 1 + node.depth",
         ),
     )
-    marker = f"if(ok, '{SUCCESS_MARKER}', '{FAILURE_MARKER}')"
-    markers = visits.where(F.col("depth") > START_DEPTH).select(
-        key,
-        "depth",
-        *named(
-            row_index="first_row",
-            path=f"concat(path, '.', {marker})",
-            key=marker,
-            dtype="if(ok, body_type, 'error')",
-            example_value=f"left(url, {json_nodes.PREVIEW_WIDTH})",
-            is_api_url="true",
-            fetch_status="if(ok, 'success', 'failed')",
-            error_message="concat(outcome, ': ', reason)",
-        ),
-    )
-    return content.unionByName(markers, allowMissingColumns=True).select(key, *PATH_COLUMNS)
 
 
 def error_log(visits: DataFrame, key: str = "repo_id") -> DataFrame:
@@ -270,48 +236,47 @@ def error_log(visits: DataFrame, key: str = "repo_id") -> DataFrame:
     )
 
 
-def _links(api_prefix: str, last_depth: int, base_path: str) -> Column:
-    """The first occurrence of each link above `last_depth` in a cell that is flattened to there."""
+def _stacked(frames: Sequence[DataFrame]) -> DataFrame:
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+
+
+def _links_at(depth: int, pages: Sequence[DataFrame], carried: str) -> DataFrame:
+    """The (url, depth) of the links that lie at this depth in any of the outlined `pages`."""
+    held = _stacked([page.selectExpr(carried, "depth", "explode(links) AS link") for page in pages])
+    placed = held.selectExpr(carried, "link.url", "depth + 1 + link.depth AS depth")
+    return placed.where(F.col("depth") == depth)
+
 
-    def among(nodes: Column) -> Column:
+def _outline(cell: Column, api_prefix: str, last_depth: int, base_path: str) -> Column:
+    """A cell's `num_nodes` down to `last_depth`, and the first of its `links` to each URL above."""
+    # Sorting brings the occurrences of a URL together, the first one leading.
+    first_only = "found -> filter(found, (link, at) -> NOT link.url <=> get(found, at - 1).url)"
+
+    def outline(nodes: Column) -> Column:
         def as_link(node: Column, index: Column) -> Column:
             url = json_nodes.string_value(node.cell)
-            place = named(ord=F.array(index), path=node.path, depth=node.depth)
-            link = F.struct(url.alias("url"), *place, (F.size(nodes) - 1 - index).alias("pending"))
+            link = F.struct(*named(url=url, node=index, path=node.path, depth=node.depth))
             return F.when((node.depth < last_depth) & links.is_followable(url, api_prefix), link)
 
-        return F.array_compact(F.transform(nodes, as_link))
+        found = F.sort_array(F.array_compact(F.transform(nodes, as_link)))
+        size = F.size(nodes).cast("bigint")
+        return F.struct(*named(num_nodes=size, links=let(found, first_only)))
 
-    # Sorting brings the occurrences of a URL together, the first one leading.
-    first_only = "found -> filter(found, (link, at) -> NOT link.url <=> get(found, at - 1).url)"
-    nodes = json_nodes.nodes(F.col("cell"), last_depth, base_path=base_path)
-    return let(F.sort_array(let(nodes, among)), first_only)
+    return let(json_nodes.nodes(cell, last_depth, base_path=base_path), outline)
 
 
-def _placed(visits: DataFrame, key: str) -> DataFrame:
-    """Add each visit's `first_row`, and the `stretches` (first, last) of rows that its nodes fill.
+def _nodes(cell: Column, api_prefix: str, last_depth: Column | int, base_path: str) -> Column:
+    """A cell's nodes as the path table shows them, with a short preview in place of each value."""
 
-    A visit's own rows are its marker and its nodes. Between those lie the rows that were fetched
-    through its links.
-    """
-    size = "num_nodes + int(size(ord) > 0)"
-    in_order = Window.partitionBy(key).orderBy("ord")
-    first_row = F.sum(F.expr(size)).over(in_order) - F.expr(f"{size} + coalesce(pending, 0)")
-    visits = materialize(visits.withColumn("first_row", first_row))
-
-    on_the_way = visits.selectExpr(key, "ord", f"{size} AS size", "posexplode(ord) AS (hop, node)")
-    by_link = on_the_way.groupBy(key, *named(ord="slice(ord, 1, hop)"), "node").sum("size")
-    inserted = F.sum("sum(size)").over(Window.partitionBy(key, "ord").orderBy("node"))
-    gaps = by_link.withColumn("inserted", inserted).groupBy(key, "ord")
-    gaps = gaps.agg(*named(gaps="sort_array(collect_list(struct(node, inserted)))"))
-
-    offset = "first_row + int(size(ord) > 0) + previous.inserted"
-    stretches = f"""filter(
-        zip_with(array_prepend(gaps, struct(-1 AS node, 0L AS inserted)), gaps.node,
-                 (previous, next) -> struct({offset} + previous.node + 1 AS first,
-                                            {offset} + coalesce(next, num_nodes - 1) AS last)),
-        stretch -> stretch.first <= stretch.last)
-    """
-    joined = visits.join(gaps, [key, "ord"], "left")
-    joined = joined.withColumn("gaps", F.coalesce("gaps", F.array()))
-    return joined.withColumn("stretches", F.expr(stretches)).drop("gaps")
+    def shown(node: Column) -> Column:
+        described = named(
+            path=node.path,
+            key=node.key,
+            dtype=json_nodes.dtype(node.cell),
+            example_value=json_nodes.preview(node.cell),
+            is_api_url=links.is_api_url(json_nodes.string_value(node.cell), api_prefix),
+            depth=node.depth,
+        )
+        return F.struct(*described)
+
+    return F.transform(json_nodes.nodes(cell, last_depth, base_path=base_path), shown)

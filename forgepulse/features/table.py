@@ -39,6 +39,11 @@ class Archive:
         endpoints = {name: data.read(f"repo_{name}") for name in FEATURE_ENDPOINTS}
         return cls(repos=data.read("repos"), failures=data.read("endpoint_failures"), **endpoints)
 
+    def tables(self) -> dict[str, DataFrame]:
+        """The seven tables by the names under which `read` finds them."""
+        endpoints = {f"repo_{name}": getattr(self, name) for name in FEATURE_ENDPOINTS}
+        return {"repos": self.repos, **endpoints, "endpoint_failures": self.failures}
+
 
 def feature_table(archive: Archive, as_of: datetime) -> DataFrame:
     """Counts, ratios and entropies for each repository, with no links or account names.

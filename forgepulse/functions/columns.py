@@ -24,3 +24,13 @@ def let(value: Column, body: Callable[[Column], Column] | str) -> Column:
         keep = F.expr("(bound, _) -> bound")
         return F.call_function("aggregate", F.array(), value, keep, F.expr(body))
     return F.aggregate(F.array(), value, lambda bound, _: bound, body)
+
+
+def let_sql(value: str, function: str) -> str:
+    """`let` in SQL. Large expressions are built as text, which is much faster."""
+    return f"reduce(array(), {value}, (bound, _) -> bound, {function})"
+
+
+def quoted(name: str) -> str:
+    """A column's name as Spark must be given it, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"

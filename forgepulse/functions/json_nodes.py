@@ -1,9 +1,9 @@
 """Flattening of JSON whose shape is unknown, inside one row and without a shuffle.
 
-A path table needs members in document order and numbers as they were written. Spark's JSON
-readers keep neither, and they refuse very long tokens and very deep nesting. So valid JSON is only
-ever cut, never parsed: a *cell* is the source text of one value, and the cells inside an object or
-a list are found by matching brackets.
+A path table needs members in document order and numbers as they were written, and Spark's JSON
+readers keep neither. So here valid JSON is cut, not parsed: a *cell* is the source text of one
+value, and the cells inside an object or a list are found by matching brackets. Members whose names
+and types are known in advance are read by `json_values` instead.
 """
 
 import json
@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from forgepulse.functions.columns import let, named
+from forgepulse.functions.columns import let, let_sql, named
 
 PREVIEW_WIDTH = 120
 
@@ -32,11 +32,6 @@ _STRING_TEXT = rf'({STRING}\s*+:)|("){_STRING_BODY}(")'
 _DIGITS = rf'\G((?:{STRING}|[^"\d]++)*+)\d++'
 
 
-def _with(value: str, function: str) -> str:
-    """`let` in SQL. Large expressions are built as text, which is much faster."""
-    return f"reduce(array(), {value}, (bound, _) -> bound, {function})"
-
-
 def _decoded_list(strings: str) -> str:
     options = f"map('maxStringLen', '{2**31 - 1}')"
     return f"from_json(concat('[', {strings}, ']'), 'array<string>', {options})"
@@ -66,10 +61,10 @@ _ITEMS_BY_COUNTING = r"""pieces -> reduce(
 _PIECES = rf"regexp_extract_all(substr(container, 2), r'{STRING}|{LITERAL}|[\s,:]++|.', 0)"
 
 # The cells of a list, or the keys and cells of an object in turn.
-_ITEMS = _with(
+_ITEMS = let_sql(
     rf"regexp_extract_all(substr(container, 2), r'{STRING}|{LITERAL}|{_CONTAINER}|[\[{{]', 0)",
     f"""matched -> if(array_contains(matched, '[') OR array_contains(matched, '{{'),
-                      {_with(_PIECES, _ITEMS_BY_COUNTING)}, matched)""",
+                      {let_sql(_PIECES, _ITEMS_BY_COUNTING)}, matched)""",
 )
 _KEYS = f"transform(filter(items, (item, place) -> place % 2 = 0), name -> {_decoded('name')})"
 _CELLS = "filter(items, (item, place) -> place % 2 = 1)"
@@ -152,7 +147,7 @@ def contents(cell: Column) -> Column:
     A list has no keys.
     """
     is_open = "startswith(container, '{') OR startswith(container, '[')"
-    return let(cell, f"container -> if({is_open}, {_with(_ITEMS, _KEYS_AND_CELLS)}, NULL)")
+    return let(cell, f"container -> if({is_open}, {let_sql(_ITEMS, _KEYS_AND_CELLS)}, NULL)")
 
 
 def child(parent: Column, key: Column | str) -> Column:

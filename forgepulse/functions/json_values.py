@@ -1,14 +1,20 @@
-"""Strict reading of known members from JSON.
+"""Strict reading of known members from JSON, by Spark's variant reader.
 
-Spark's readers are lenient: they ignore text after the first value and turn `"12"` or `12.5`
+Left alone, that reader is lenient: it ignores text after the first value and turns `"12"` or `12.5`
 into 12. Here a damaged document is no document, and a member of the wrong type is null.
+
+Each `read_` function parses a text once, and is null unless the text `is_json`. Only the few valid
+texts that Spark refuses, for very long tokens, very deep nesting or a repeated name, are cut by
+`json_nodes` instead.
 """
 
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from forgepulse.functions import json_nodes
-from forgepulse.functions.columns import let, named
+from forgepulse.functions.columns import let, let_sql, named, quoted
 
 # The only spelling of time that the API uses. The calendar has no year 0.
 TIMESTAMP_FORMAT = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
@@ -37,6 +43,16 @@ _IS_ONE_VALUE = rf"""json -> '' = reduce(
         substr(expected, 2)))
 """
 
+# A text cannot hold its own hash, so the hash comes second only after exactly one value.
+_SEAL = "hex(xxhash64(json))"
+_SEALED = f"""try_parse_json(concat('[', json, ',"', {_SEAL}, '"]'))"""
+
+_AS_TIMESTAMP = f"time -> try_cast(regexp_substr(time, r'{TIMESTAMP_FORMAT}') AS TIMESTAMP)"
+
+# Wanted members by column name, each as its dotted path and its type. The types are string, bigint,
+# boolean and timestamp, and `digits` for an integer of any size as text.
+Members = Mapping[str, tuple[str, str]]
+
 
 def is_json(text: Column) -> Column:
     """The text is exactly one complete JSON value of any size, white space aside. Never null.
@@ -44,52 +60,126 @@ def is_json(text: Column) -> Column:
     Spark's parser settles nearly all texts. What it refuses may only be beyond its limits on
     tokens and nesting, and is checked token by token.
     """
-    # A text cannot hold its own hash, so the hash comes second only after exactly one value.
-    seal = F.hex(F.xxhash64(text))
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')))
     return (
-        F.when(F.try_variant_get(sealed, "$[1]", "string") == seal, True)
+        F.when(let(text, f"json -> try_variant_get({_SEALED}, '$[1]', 'string') = {_SEAL}"), True)
         .when(text.rlike(_ONLY_TOKENS), let(text, _IS_ONE_VALUE).eqNullSafe(True))
         .otherwise(False)
     )
 
 
-def member(contents: Column | str, path: str, sql_type: str) -> Column:
-    """The `typed` member at a dotted `path`, given the `json_nodes.contents` of an object."""
-    key, _, deeper = path.partition(".")
-    cell = json_nodes.child(F.col(contents) if isinstance(contents, str) else contents, key)
-    if deeper:
-        return let(json_nodes.contents(cell), lambda inner: member(inner, deeper, sql_type))
-    return typed(cell, sql_type)
+def read_size(text: Column) -> Column:
+    """A struct of `num_items`: the members of an object, the elements of a list, or null."""
+    # Items that are no booleans become nulls, which are counted without being copied.
+    as_list, as_object = map(_value_as, ("array<boolean>", "map<string,boolean>"))
+    size = f"bigint(coalesce(array_size({as_list}), array_size(map_keys({as_object}))))"
+    cut = F.array_size(_contents(text).cell).cast("bigint").alias("num_items")
+    return _read(text, f"struct({size} AS num_items)", F.struct(cut))
 
 
-def typed(cell: Column, sql_type: str) -> Column:
-    """A cell's value if JSON has it as `sql_type`: string, bigint, boolean or timestamp.
+def read_members(text: Column, **wanted: tuple[str, str]) -> Column:
+    """A struct of the `wanted` members of an object. They are all null for any other value."""
+    typed = let_sql(_value_as(_shape(path for path, _ in wanted.values())), _typed_struct(wanted))
+    return _read(text, typed, _cut_members(json_nodes.to_cell(text), wanted))
 
-    `digits` gives an integer of any size as text, and `json` any value as its source text.
-    """
+
+def read_elements(text: Column, **wanted: tuple[str, str]) -> Column:
+    """`read_members` for each element of a list."""
+    elements = _value_as(f"array<{_shape(path for path, _ in wanted.values())}>")
+    typed = f"transform({elements}, {_typed_struct(wanted)})"
+    whole = let_sql(typed, "items -> if(exists(items, item -> item IS NULL), NULL, items)")
+    return _read(text, whole, F.transform(_contents(text).cell, lambda x: _cut_members(x, wanted)))
+
+
+def read_entries(text: Column, sql_type: str) -> Column:
+    """The (key, value) members of an object with open keys, whose values have one type."""
+
+    def cut(entry: Column) -> Column:
+        return F.struct(*named(key=entry.key, value=_typed_cell(entry.cell, sql_type)))
+
+    entry = f"entry -> struct(entry.key AS key, {_typed('entry.value', sql_type)} AS value)"
+    typed = f"transform(map_entries({_value_as('map<string,variant>')}), {entry})"
+    return _read(text, typed, F.transform(json_nodes.members(json_nodes.to_cell(text)), cut))
+
+
+def element_sources(text: Column, key: str) -> Column:
+    """The source text of one member of each element of a valid list, exactly as it was written."""
+
+    def source(cell: Column) -> Column:
+        return let(json_nodes.contents(cell), lambda contents: json_nodes.child(contents, key))
+
+    return F.transform(_contents(text).cell, source)
+
+
+def _read(text: Column, from_variant: str, from_source: Column) -> Column:
+    """The SQL `from_variant` if Spark takes the text and that is not null, else `from_source`."""
+    is_whole = f"try_variant_get(sealed, '$[1]', 'string') = {_SEAL}"
+    parsed = let_sql(_SEALED, f"sealed -> if({is_whole}, {from_variant}, NULL)")
+    return F.coalesce(let(text, f"json -> {parsed}"), F.when(is_json(text), from_source))
+
+
+def _value_as(sql_type: str) -> str:
+    return f"try_variant_get(sealed, '$[0]', '{sql_type}')"
+
+
+def _shape(paths: Iterable[str]) -> str:
+    """The struct type that has a variant at the end of each dotted path."""
+    below: dict[str, list[str]] = {}
+    for key, _, deeper in (path.partition(".") for path in paths):
+        below.setdefault(key, []).extend(filter(None, [deeper]))
+    fields = (f"{quoted(key)}:{_shape(rest) if rest else 'variant'}" for key, rest in below.items())
+    return f"struct<{','.join(fields)}>"
+
+
+def _typed_struct(wanted: Members) -> str:
+    """A SQL function from a `_shape` to typed members. It gives null where digits may be lost."""
+    fields, doubts = [], ["false"]
+    for name, (path, sql_type) in wanted.items():
+        variant = ".".join(["found", *map(quoted, path.split("."))])
+        fields.append(f"{_typed(variant, sql_type)} AS {quoted(name)}")
+        if sql_type == "digits":
+            doubts.append(f"schema_of_variant({variant}) RLIKE '^(DECIMAL|DOUBLE)'")
+    return f"found -> if({' OR '.join(doubts)}, NULL, struct({', '.join(fields)}))"
+
+
+def _typed(variant: str, sql_type: str) -> str:
     match sql_type:
-        case "json":
-            return cell
-        case "string":
-            return json_nodes.string_value(cell)
-        case "boolean":
-            return let(cell, "json -> CASE json WHEN 'true' THEN true WHEN 'false' THEN false END")
+        case "string" | "bigint" | "boolean":
+            is_right = f"schema_of_variant({variant}) = '{sql_type.upper()}'"
+            return f"if({is_right}, try_variant_get({variant}, '$', '{sql_type}'), NULL)"
         case "digits":
-            digits = r"WHEN json = '-0' THEN '0' WHEN json RLIKE r'\A-?\d++\z' THEN json"
-            return let(cell, f"json -> CASE {digits} END")
-        case "bigint":
-            return typed(cell, "digits").try_cast("bigint")
+            return f"string({_typed(variant, 'bigint')})"
         case "timestamp":
-            time = f"text -> try_cast(regexp_substr(text, r'{TIMESTAMP_FORMAT}') AS TIMESTAMP)"
-            return let(typed(cell, "string"), time)
+            return let_sql(_typed(variant, "string"), _AS_TIMESTAMP)
     raise ValueError(f"JSON has no {sql_type}")
 
 
-def read_members(text: Column, **wanted: tuple[str, str]) -> Column:
-    """A struct with a `member` for each (path, sql_type), or null unless `is_json(text)`."""
+def _contents(text: Column) -> Column:
+    return json_nodes.contents(json_nodes.to_cell(text))
+
+
+def _cut_members(cell: Column, wanted: Members) -> Column:
+    def member(contents: Column, path: str, sql_type: str) -> Column:
+        key, _, deeper = path.partition(".")
+        found = json_nodes.child(contents, key)
+        if deeper:
+            return let(json_nodes.contents(found), lambda inner: member(inner, deeper, sql_type))
+        return _typed_cell(found, sql_type)
 
     def read(contents: Column) -> Column:
         return F.struct(*named(**{name: member(contents, *how) for name, how in wanted.items()}))
 
-    return F.when(is_json(text), let(json_nodes.contents(json_nodes.to_cell(text)), read))
+    return let(json_nodes.contents(cell), read)
+
+
+def _typed_cell(cell: Column, sql_type: str) -> Column:
+    match sql_type:
+        case "boolean":
+            return let(cell, "json -> CASE json WHEN 'true' THEN true WHEN 'false' THEN false END")
+        case "digits":
+            digits = r"WHEN json = '-0' THEN '0' WHEN json RLIKE r'\A-?\d++\z' THEN json"
+            return let(cell, f"json -> CASE {digits} END")
+        case "bigint":
+            return _typed_cell(cell, "digits").try_cast("bigint")
+        case "timestamp":
+            return let(json_nodes.string_value(cell), _AS_TIMESTAMP)
+    return json_nodes.string_value(cell)

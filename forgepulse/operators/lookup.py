@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.functions.columns import named
+from forgepulse.sources import buckets
 
 # A key gets one salt for each so many of its requests.
 REQUESTS_PER_SALT = 100
@@ -28,20 +29,16 @@ def salted_lookup(
     *,
     spread_by: Sequence[str] = (),
     how: str = "left",
+    salts: Column | None = None,
 ) -> DataFrame:
     """Join `requests` to `table` (left, inner, semi or anti), spreading hot keys over many tasks.
 
     Keys are counted first. The requests for a frequent key are salted by `spread_by`, by default
     all their columns, and its matches are copied once for each salt. All other rows are shuffled
     once, as in a plain join. The keys of `requests` are read twice, so materialize costly ones.
+    Several joins on the same keys can share one count instead, as `salts` from `salts_by_demand`.
     """
-    key_hash = F.xxhash64(*keys)
-    counts = requests.groupBy(key_hash.alias("key")).count().where(f"count > {REQUESTS_PER_SALT}")
-    entry = f"struct(key, least(ceil(count / {REQUESTS_PER_SALT}), {MAX_SALTS}))"
-    hot = counts.orderBy(F.desc("count"), "key").limit(MAX_HOT_KEYS)
-    hot = hot.selectExpr(f"map_from_entries(collect_list({entry}))")
-    num_salts = F.coalesce(F.try_element_at(hot.scalar(), key_hash), F.lit(1))
-
+    num_salts = _counted_salts(requests, keys) if salts is None else salts
     salt = F.pmod(F.xxhash64(*(spread_by or requests.columns)), num_salts)
     copies = table.withColumn("_salt", num_salts)
     copies = copies.withColumn("_salt", F.expr("explode(sequence(0L, _salt - 1))"))
@@ -50,6 +47,42 @@ def salted_lookup(
     return joined.drop("_salt")
 
 
+def salts_by_demand(demands: DataFrame, key: str) -> Column:
+    """The number of salts for a `key`, from rows that give each key's `demand`. Computed now."""
+    hottest = _hottest(demands.select(F.xxhash64(key).alias("key"), "demand")).collect()
+    salts = dict(reversed(hottest))
+    listed = ", ".join(f"{key_hash}L, {count}L" for key_hash, count in salts.items())
+    return F.expr(f"coalesce(try_element_at(map({listed or '0L, 1L'}), xxhash64({key})), 1L)")
+
+
+def bucketed_lookup(requests: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Left-join the stored table `requests` to a table in buckets, whose rows stay where they lie.
+
+    Only the rows of hot keys, if there are any, are picked from their buckets and spread by salts.
+    """
+    demands = requests.groupBy(F.col(key).alias("key")).agg(*named(demand="count(*)"))
+    hot = [row.key for row in _hottest(demands.dropna()).collect()]
+    is_hot = F.col(key).isin(hot)
+    usual = buckets.alongside(requests.where(~is_hot.eqNullSafe(True)), table, key)
+    joined = usual.join(table, key, "left")
+    if not hot:
+        return joined
+    return joined.unionByName(salted_lookup(requests.where(is_hot), table.where(is_hot), [key]))
+
+
+def _hottest(demands: DataFrame) -> DataFrame:
+    hot = demands.where(f"demand > {REQUESTS_PER_SALT}").orderBy(F.desc("demand"), "key")
+    salts = f"least(ceil(demand / {REQUESTS_PER_SALT}), {MAX_SALTS})"
+    return hot.limit(MAX_HOT_KEYS).select("key", *named(salts=salts))
+
+
+def _counted_salts(requests: DataFrame, keys: Sequence[str]) -> Column:
+    key_hash = F.xxhash64(*keys)
+    demands = requests.groupBy(key_hash.alias("key")).agg(*named(demand="count(*)"))
+    hot = _hottest(demands).selectExpr("map_from_entries(collect_list(struct(key, salts)))")
+    return F.coalesce(F.try_element_at(hot.scalar(), key_hash), F.lit(1))
+
+
 def may_be_among(value: Column, rows: DataFrame, *more_values: Column) -> Column:
     """A filter that passes every row whose `value` some row of `rows` has too, and few others.
 

@@ -1,27 +1,37 @@
 """Jobs that explore the raw crawl: its roots, path tables, structure and open links."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forgepulse.crawl import changes, fields, flatten, frontier, profile, responses, retention
 from forgepulse.functions.columns import named
+from forgepulse.functions.json_values import read_size
 from forgepulse.runtime import materialize
 from forgepulse.settings import API_PREFIX
-from forgepulse.sources.exports import publish
+from forgepulse.sources.exports import Exports, publish
 from forgepulse.sources.landing import Landing
 
 
 def scan_responses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Judge every landed response, and set the failures aside with their reason."""
     landed = Landing(spark, data_dir).read_for_parsing("api_responses")
-    judged = responses.judge(landed).withColumn("num_items", responses.num_items())
-    judged = materialize(judged.select("*", *named(bad_body="if(ok, NULL, body)")).drop("body"))
-    failures = judged.where("NOT ok").selectExpr(
-        "url", "fetched_at", "status_code", "outcome", "reason", "bad_body AS body"
-    )
-    publish(output_dir, failures=failures)
+    judged = responses.judge(landed, read_size).select("*", "content.num_items").drop("content")
+    judged = materialize(judged.withColumn("body", F.expr("if(ok, NULL, body)")))
+    failure = ["url", "fetched_at", "status_code", "outcome", "reason", "body"]
+    publish(output_dir, failures=judged.where("NOT ok").select(*failure))
     return judged.select("url", "status_code", "outcome", "body_type", "num_items")
 
 
+def bucket_responses(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, num_buckets: int = 0
+) -> DataFrame:
+    """Save the crawl bucketed by URL, so that jobs which read it from there shuffle no body."""
+    data, saved = Landing(spark, data_dir), Exports(spark, output_dir)
+    saved.replace(repo_names=data.read("repo_names"))
+    bucketed = responses.save_by_url(data.read("api_responses"), saved.folder, num_buckets)
+    return bucketed.select("url", "fetched_at", *named(body_bytes="bigint(octet_length(body))"))
+
+
 def repo_documents(spark: SparkSession, data_dir: str, api_prefix: str = API_PREFIX) -> DataFrame:
     """Resolve each listed name to its root document, or say why there is none."""
     data = Landing(spark, data_dir)

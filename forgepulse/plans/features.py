@@ -5,12 +5,14 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forgepulse.crawl import refresh
 from forgepulse.crawl.ingest import crawled_archive
+from forgepulse.crawl.merge import ResponseStore
 from forgepulse.features import backfill, contributors, deployments, events, languages, root, tags
 from forgepulse.features.defaults import attach
 from forgepulse.features.table import Archive, changed_features, feature_table
 from forgepulse.plans.crawl import repo_documents
-from forgepulse.plans.ingest import ingest_archive, response_upsert
+from forgepulse.plans.ingest import ingest_archive
 from forgepulse.settings import API_PREFIX, AS_OF
 from forgepulse.sources.exports import Exports, publish
 from forgepulse.sources.landing import Landing
@@ -44,14 +46,23 @@ def feature_refresh(
     as_of: datetime = AS_OF,
 ) -> DataFrame:
     """Carry refetches through the saved stages to the feature table, and list what changed."""
-    # Each stage is a job of its own, whose output folder is the next one's data folder.
-    saved = Exports(spark, output_dir)
-    merged, archive = f"{saved.folder}/crawl", f"{saved.folder}/archive"
-    publish(merged, repo_names=Landing(spark, data_dir).read("repo_names"))
-    response_upsert(spark, data_dir, f"{merged}/api_responses")
-    for name, crawl_dir in {"first_features": data_dir, "features": merged}.items():
-        ingest_archive(spark, crawl_dir, archive, api_prefix)
-        saved.replace(**{name: repo_feature_table(spark, archive, as_of)})
+    # Each stage's output folder is the next one's data folder, so each can also run by itself.
+    data, saved = Landing(spark, data_dir), Exports(spark, output_dir)
+    crawl_dir, archive_dir = f"{saved.folder}/crawl", f"{saved.folder}/archive"
+    publish(crawl_dir, repo_names=data.read("repo_names"))
+    store = ResponseStore(spark, crawl_dir)
+    store.seed(data.read("api_responses"))
+    # After an earlier run, refetches have taken the place of some first responses in the store.
+    is_first_crawl = store.refetched_urls().isEmpty()
+    ingest_archive(spark, crawl_dir if is_first_crawl else data_dir, archive_dir, api_prefix)
+    saved.replace(first_features=repo_feature_table(spark, archive_dir, as_of))
+
+    store.merge(data.read_for_parsing("api_refetches"))
+    names, responses = data.read("repo_names"), Landing(spark, crawl_dir).read("api_responses")
+    touched = refresh.touched_names(names, responses, store.refetched_urls(), api_prefix)
+    fresh = refresh.ingest_again(Exports(spark, archive_dir), touched, responses, api_prefix)
+    untouched = saved.read("first_features").join(touched, "repo_id", "anti")
+    saved.replace(features=untouched.unionByName(feature_table(fresh, as_of)))
     return changed_features(saved.read("first_features"), saved.read("features"))
 
 

@@ -72,17 +72,14 @@ def ingest_archive(
     """Save all typed tables from one lookup, as input for other jobs; list the failed endpoints."""
     responses = Landing(spark, data_dir).read("api_responses")
     archive = ingest.crawled_archive(repo_documents(spark, data_dir, api_prefix), responses)
-    endpoints = {f"repo_{name}": getattr(archive, name) for name in FEATURE_ENDPOINTS}
-    repos = ingest.nested_repos(archive.repos)
-    saved = publish(output_dir, repos=repos, endpoint_failures=archive.failures, **endpoints)
-    return saved.read("endpoint_failures")
+    return publish(output_dir, **ingest.archive_tables(archive)).read("endpoint_failures")
 
 
 def response_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the refetch log into the response store; no failure or stale fetch undoes good data."""
     data = Landing(spark, data_dir)
     store = ResponseStore(spark, output_dir)
-    store.seed(data.read_for_parsing("api_responses"))
+    store.seed(data.read("api_responses"))
     store.merge(data.read_for_parsing("api_refetches"))
     return store.read()
 

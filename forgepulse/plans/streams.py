@@ -12,6 +12,7 @@ from forgepulse.functions import times
 from forgepulse.settings import API_PREFIX, AS_OF
 from forgepulse.sources.landing import Landing
 from forgepulse.streaming import activity, fetches
+from forgepulse.streaming.feed import NUM_PARTS
 
 
 def stream_event_ingest(
@@ -19,18 +20,18 @@ def stream_event_ingest(
 ) -> DataFrame:
     """Land each event once in a table split by day, and quarantine the unusable ones."""
     events = Landing(spark, data_dir).stream("repo_events")
-    store = activity.event_ingest(events, output_dir).drain()
+    feed = activity.event_ingest(events, output_dir).drain()
     shown = ["event_id", "repo_id", "type", "created_at", "event_date"]
-    stored = store.read("events").selectExpr(*shown, "'stored' AS status")
-    return stored.unionByName(store.read("quarantine").selectExpr(*shown, "reason AS status"))
+    stored = feed.read("events").selectExpr(*shown, "'stored' AS status")
+    return stored.unionByName(feed.read("quarantine").selectExpr(*shown, "reason AS status"))
 
 
 def stream_event_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, num_parts: int = NUM_PARTS
 ) -> DataFrame:
     """Keep each repository's event features current as events arrive."""
     events = Landing(spark, data_dir).stream("repo_events")
-    return activity.event_features(events, output_dir).drain().read("features")
+    return activity.event_features(events, output_dir, num_parts).drain().read("features")
 
 
 def stream_daily_activity(
@@ -42,12 +43,16 @@ def stream_daily_activity(
 
 
 def stream_deployment_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: datetime = AS_OF,
+    num_parts: int = NUM_PARTS,
 ) -> DataFrame:
     """Keep each repository's deployment features current as deployments arrive."""
     deployments = Landing(spark, data_dir).stream("repo_deployments")
-    features = activity.deployment_features(deployments, output_dir).drain().read("features")
-    return with_recency(features, times.instant(as_of))
+    feed = activity.deployment_features(deployments, output_dir, num_parts).drain()
+    return with_recency(feed.read("features"), times.instant(as_of))
 
 
 def stream_push_to_deploy(
@@ -64,12 +69,16 @@ def stream_push_to_deploy(
 
 
 def stream_latest_popularity(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, api_prefix: str = API_PREFIX
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    api_prefix: str = API_PREFIX,
+    num_parts: int = NUM_PARTS,
 ) -> DataFrame:
     """Keep each listed repository's newest star and subscriber counts as polls arrive."""
     data = Landing(spark, data_dir)
     names, polls = data.read("repo_names"), data.stream("api_refetches")
-    feed = fetches.latest_popularity(names, polls, api_prefix, output_dir)
+    feed = fetches.latest_popularity(names, polls, api_prefix, output_dir, num_parts)
     return feed.drain().read("popularity")
 
 

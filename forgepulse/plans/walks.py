@@ -3,12 +3,14 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forgepulse.crawl import retention
 from forgepulse.crawl.collection import OUTPUTS, Collection, export_walk
 from forgepulse.crawl.fields import ALLOWED_KEYS
-from forgepulse.crawl.responses import judge
+from forgepulse.crawl.responses import by_url, judge, other_than
 from forgepulse.crawl.walk import Walk, error_log
+from forgepulse.functions.json_values import is_json
 from forgepulse.runtime import materialize
 from forgepulse.settings import API_PREFIX
 from forgepulse.sources.exports import publish
@@ -42,7 +44,7 @@ def collection_run(
         spark, output_dir, api_prefix, max_depth, OUTPUTS, allowed_keys, pruned_paths
     )
     collection.collect(names, responses, num_batches)
-    return collection.report(names)
+    return collection.report()
 
 
 def walk_export(
@@ -98,13 +100,11 @@ def walk_refresh(
     api_prefix: str = API_PREFIX,
     max_depth: int = 1,
     allowed_keys: Sequence[str] = ALLOWED_KEYS,
-    pruned_paths: Sequence[str] = retention.PRUNED_PATHS,
 ) -> DataFrame:
     """Apply the refetch log to a saved walk, replacing only the repositories that it touches."""
     names, responses = _names_and_responses(spark, data_dir)
-    collection = Collection(
-        spark, output_dir, api_prefix, max_depth, ["rows", "errors"], allowed_keys, pruned_paths
-    )
+    outputs = ["rows", "errors"]
+    collection = Collection(spark, output_dir, api_prefix, max_depth, outputs, allowed_keys)
     if collection.is_empty():
         collection.export(names, responses)
     collection.refresh(names, responses, Landing(spark, data_dir).read("api_refetches"))
@@ -135,13 +135,29 @@ def custom_walk(
     parent_path: str = "doc",
     allowed_keys: Sequence[str] = OTHER_DOCUMENT_KEYS,
     pruned_paths: Sequence[str] = OTHER_DOCUMENT_PRUNED_PATHS,
+    start_documents: str = "",
+    visited_urls: str = "",
 ) -> DataFrame:
-    """Walk from every landed document that the repositories' own walks leave out, into CSV."""
-    names, responses = _names_and_responses(spark, data_dir)
-    own = Walk.of_repositories(names, responses, api_prefix, max_depth=1)
-    visited = materialize(own.starts.select("url").union(own.tried.select("url")).distinct())
-    others = judge(responses.join(visited.hint("merge"), "url", "anti")).where("ok")
-    starts = others.withColumnRenamed("url", "start_url")
+    """Walk from any documents into CSV, passing over URLs that have been visited.
+
+    `start_documents` names a Parquet table of (url, body) and `visited_urls` one of (url). By
+    default, all that the repositories' own walks try is visited, and every other success is a
+    start. A start that is no JSON gives no rows, and of several with one URL the greatest counts.
+    """
+    data = Landing(spark, data_dir)
+    responses = by_url(data.read("api_responses"))
+    if visited_urls:
+        visited = spark.read.schema("url string").parquet(visited_urls)
+    else:
+        own = Walk.of_repositories(data.read("repo_names"), responses, api_prefix, max_depth=1)
+        visited = own.starts.select("url").union(own.tried().select("url"))
+    visited = materialize(visited.distinct())
+    if start_documents:
+        given = spark.read.schema("url string, body string").parquet(start_documents).dropna()
+        starts = given.where(is_json(given.body)).groupBy("url").agg(F.max("body").alias("body"))
+    else:
+        starts = judge(other_than(responses, visited)).where("ok")
+    starts = starts.withColumnRenamed("url", "start_url")
     walk = Walk.of_documents(
         starts, responses, api_prefix, max_depth, parent_path, visited, allowed_keys
     )

@@ -25,6 +25,8 @@ SESSION_SETTINGS = {
     # A body can be tens of kilobytes, so the usual 4,096 rows per batch take too much memory.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
     "spark.sql.inMemoryColumnarStorage.batchSize": "1024",
+    # Each bucket of responses is one sorted file, so a join need not sort its bodies again.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     # Recording the Python call site of each expression triples the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,23 +1,27 @@
 """Plain tables at fixed paths, for any reader to open.
 
-`<folder>/<table>` holds the files of one run and nothing else. A new version is written aside and
-renamed into place, so a failed write changes nothing. The version before it is kept, whole, under
-`<folder>/_superseded`; nothing is ever deleted. One writer at a time.
+`<folder>/<table>` holds current files and nothing else. New tables or partitions are written aside.
+One rename, to `_switch`, decides that they all count, and then each is moved into place. If a run
+stops in between, `Exports` reads the new state all the same, and the next write completes the move.
+What was replaced is kept under `_superseded`; nothing is ever deleted. One writer at a time.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
-from functools import partial
+from functools import partial, reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from forgepulse.runtime import in_parallel, scratch_path
-from forgepulse.sources import files
+from forgepulse.functions.columns import quoted
+from forgepulse.runtime import in_parallel, measure, scratch_path
+from forgepulse.sources import buckets, files
 
-# Records a table's format and schema. Readers of Parquet and CSV folders skip such a name.
+# Records how a table was written. Readers of Parquet and CSV folders skip such a name.
 MANIFEST = "_manifest.json"
 
 
@@ -27,56 +31,112 @@ class Exports:
     def __init__(self, spark: SparkSession, folder: str | None) -> None:
         self.spark = spark
         self.folder = folder or scratch_path(spark, "output")
+        self._switch = f"{self.folder}/_switch"
+        self._waiting = f"{self._switch}/_new"
 
     def has(self, name: str) -> bool:
         """Whether a table of this name has been exported."""
-        return files.exists(self.spark, f"{self.folder}/{name}/{MANIFEST}")
+        return files.exists(self.spark, f"{self._path(name)}/{MANIFEST}")
+
+    def manifest(self, name: str) -> dict:
+        """What was recorded with a table."""
+        return json.loads(files.read_text(self.spark, f"{self._path(name)}/{MANIFEST}"))
+
+    def partitions(self, name: str) -> dict[str, str]:
+        """Each `column=value` folder of a table, with the folder in which it lies."""
+        parents = self._path(name), f"{self._waiting}/{name}"
+        return {
+            entry: parent
+            for parent in parents
+            for entry in files.list_names(self.spark, parent)
+            if "=" in entry
+        }
 
     def read(self, name: str) -> DataFrame:
         """A table as it was last written, in this session or any other."""
-        manifest = json.loads(files.read_text(self.spark, f"{self.folder}/{name}/{MANIFEST}"))
+        path, manifest = self._path(name), self.manifest(name)
         file_format, schema = manifest["format"], StructType.fromJson(manifest["schema"])
+        if "buckets" in manifest:
+            return buckets.read(self.spark, path, schema, *manifest["buckets"])
+        sources = {path: [path]}
+        if files.exists(self.spark, self._switch) and (partitions := self.partitions(name)):
+            sources = {}
+            for entry, parent in partitions.items():
+                sources.setdefault(parent, []).append(f"{parent}/{entry}")
         options = files.READ_OPTIONS[file_format]
-        rows = self.spark.read.load(f"{self.folder}/{name}", file_format, schema, **options)
-        return rows.select(*schema.names)
+        scans = [
+            self.spark.read.load(paths, file_format, schema, basePath=parent, **options)
+            for parent, paths in sources.items()
+        ]
+        return reduce(DataFrame.union, scans).select(*map(quoted, schema.names))
 
     def replace(self, file_format: str = "parquet", /, **frames: DataFrame) -> None:
-        """Replace the named tables, once all of them have been written."""
-        self._put_in_place(self._write(frames, file_format), list(frames))
+        """Replace the named tables, all at once."""
+        with self.staging(*frames) as staged:
+            writes = [partial(_write, frames[x], f"{staged}/{x}", file_format) for x in frames]
+            in_parallel(self.spark, writes)
+
+    def replace_bucketed(self, name: str, rows: DataFrame, key: str, num_buckets: int) -> None:
+        """Replace a table with `rows`, which are already partitioned into its buckets."""
+        with self.staging(name) as staged:
+            buckets.write(rows, f"{staged}/{name}", key, num_buckets)
+            _describe(rows, f"{staged}/{name}", "parquet", buckets=[key, num_buckets])
 
     def replace_partitions(
         self, name: str, rows: DataFrame, column: str, values: Sequence[object]
     ) -> None:
         """Replace the folders `column=value` of a Parquet table, and leave its other folders."""
-        version = self._write({name: rows}, "parquet", [column])
-        partitions = [f"{name}/{column}={value}" for value in dict.fromkeys(values)]
-        self._put_in_place(version, partitions if self.has(name) else [name])
-
-    def _write(
-        self, frames: dict[str, DataFrame], file_format: str, partition_by: Sequence[str] = ()
-    ) -> str:
-        for name in frames:
+        with self.staging(name) as staged:
+            rows.write.partitionBy(column).parquet(f"{staged}/{name}")
+            if not self.has(name):
+                _describe(rows, f"{staged}/{name}", "parquet")
+            written = files.list_names(self.spark, f"{staged}/{name}")
+            for emptied in {f"{column}={value}" for value in values}.difference(written):
+                files.make_folder(self.spark, f"{staged}/{name}/{emptied}")
+
+    def upsert(self, name: str, changes: DataFrame, keys: Sequence[str], column: str) -> None:
+        """Merge the stored table `changes` in by its keys, rewriting only the partitions it is in.
+
+        The partition `column` must follow from the keys. Merging the same rows again is harmless.
+        """
+        touched = measure(changes, found=F.collect_set(column)).found
+        if self.has(name):
+            saved = self.read(name).where(F.col(column).isin(touched))
+            changes = changes.unionByName(saved.join(changes, list(keys), "anti"))
+        self.replace_partitions(name, changes.hint("rebalance", column), column, touched)
+
+    @contextmanager
+    def staging(self, *names: str) -> Iterator[str]:
+        """A new folder to write the named tables into. They take effect when the block ends.
+
+        A table with a `MANIFEST` replaces the earlier one whole. Of a table without one, each
+        partition replaces the one of its name.
+        """
+        self.complete_switch()
+        for name in names:
             if files.exists(self.spark, f"{self.folder}/{name}") and not self.has(name):
                 raise FileExistsError(f"{self.folder}/{name} exists and is not an export")
-        version = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
-
-        def write(name: str) -> None:
-            path, rows = f"{self.folder}/_incoming/{version}/{name}", frames[name]
-            options = files.WRITE_OPTIONS[file_format]
-            rows.write.partitionBy(*partition_by).save(path, file_format, **options)
-            manifest = {"format": file_format, "schema": rows.schema.jsonValue()}
-            files.write_text(self.spark, f"{path}/{MANIFEST}", json.dumps(manifest))
-
-        in_parallel(self.spark, [partial(write, name) for name in frames])
-        return version
-
-    def _put_in_place(self, version: str, paths: Sequence[str]) -> None:
-        for path in paths:
-            current, new = f"{self.folder}/{path}", f"{self.folder}/_incoming/{version}/{path}"
-            if files.exists(self.spark, current):
-                files.rename(self.spark, current, f"{self.folder}/_superseded/{version}/{path}")
-            if files.exists(self.spark, new):
-                files.rename(self.spark, new, current)
+        incoming = f"{self.folder}/_incoming/{_new_version()}"
+        yield f"{incoming}/_new"
+        files.rename(self.spark, incoming, self._switch)
+        self.complete_switch()
+
+    def complete_switch(self) -> None:
+        """Move into place whatever is waiting for that."""
+        if not files.exists(self.spark, self._switch):
+            return
+        for name in files.list_names(self.spark, self._waiting):
+            entries = files.list_names(self.spark, f"{self._waiting}/{name}")
+            partitions = [f"{name}/{entry}" for entry in entries if "=" in entry]
+            for path in [name] if MANIFEST in entries else partitions:
+                if files.exists(self.spark, f"{self.folder}/{path}"):
+                    files.rename(self.spark, f"{self.folder}/{path}", f"{self._switch}/{path}")
+                files.rename(self.spark, f"{self._waiting}/{path}", f"{self.folder}/{path}")
+        files.rename(self.spark, self._switch, f"{self.folder}/_superseded/{_new_version()}")
+
+    def _path(self, name: str) -> str:
+        is_waiting = files.exists(self.spark, f"{self._waiting}/{name}/{MANIFEST}")
+        return f"{self._waiting if is_waiting else self.folder}/{name}"
 
 
 def publish(folder: str | None, file_format: str = "parquet", /, **frames: DataFrame) -> Exports:
@@ -84,3 +144,17 @@ def publish(folder: str | None, file_format: str = "parquet", /, **frames: DataF
     exports = Exports(next(iter(frames.values())).sparkSession, folder)
     exports.replace(file_format, **frames)
     return exports
+
+
+def _write(rows: DataFrame, path: str, file_format: str) -> None:
+    rows.write.save(path, file_format, **files.WRITE_OPTIONS[file_format])
+    _describe(rows, path, file_format)
+
+
+def _describe(rows: DataFrame, path: str, file_format: str, **more: object) -> None:
+    manifest = {"format": file_format, "schema": rows.schema.jsonValue(), **more}
+    files.write_text(rows.sparkSession, f"{path}/{MANIFEST}", json.dumps(manifest))
+
+
+def _new_version() -> str:
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"

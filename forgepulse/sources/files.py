@@ -57,11 +57,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(path.rpartition("/")[2] for path in joined.splitlines())
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file, and fail if it is there already."""
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and any that are missing above it."""
     file_system, location = _resolve(spark, path)
-    if not file_system.createNewFile(location):
-        raise FileExistsError(path)
+    if not file_system.mkdirs(location):
+        raise OSError(f"could not create {path}")
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

@@ -9,7 +9,6 @@ from forgepulse.runtime import use_all_cores
 from forgepulse.sources import files
 from forgepulse.sources.exports import Exports
 from forgepulse.sources.schemas import TABLES, ddl
-from forgepulse.sources.store import Store
 
 FORMAT_BY_SUFFIX = {"parquet": "parquet", "jsonl": "json", "json": "json"}
 
@@ -79,10 +78,6 @@ class Landing:
             raise SchemaMismatch(f"{table}: {'; '.join(problems)}")
 
     def _saved(self, table: str) -> DataFrame | None:
-        if not files.exists(self.spark, f"{self.folder}/{table}"):
-            return None
-        if store := Store.open(self.spark, f"{self.folder}/{table}"):
-            return store.read(next(iter(store.tables)))
         exports = Exports(self.spark, self.folder)
         return exports.read(table) if exports.has(table) else None
 

@@ -1,19 +1,21 @@
 """Feeds over the streams of events and deployments."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.features.deployments import ref_counts, timeless_features
-from forgepulse.features.events import features_from_type_counts, type_counts
-from forgepulse.functions import times
+from forgepulse.features.events import features_from_type_counts
+from forgepulse.functions import times, versions
 from forgepulse.functions.columns import named
 from forgepulse.functions.json_values import is_json, read_members
 from forgepulse.runtime import evaluate_once
-from forgepulse.sources.store import Store, Table
-from forgepulse.streaming.feed import Feed, aggregate_feed, feature_feed
+from forgepulse.streaming.counts import TIMES, partial_counts, running_counts
+from forgepulse.streaming.feed import NUM_PARTS, Appended, Feed, Upserted, repository_part
 
 MAX_LEAD = 24 * times.HOUR
 NUM_SALTS = 3
+CORES_PER_DAY_FILE = 8
 
 
 def event_ingest(events: DataFrame, folder: str | None) -> Feed:
@@ -24,31 +26,45 @@ def event_ingest(events: DataFrame, folder: str | None) -> Feed:
         .when(~is_json(F.col("payload")), "bad_payload")
     )
     dated = events.withColumn("event_date", times.utc_date("created_at"))
-    judged = dated.dropDuplicates(["event_id"]).withColumn("reason", reason)
-    store = Store(
-        events.sparkSession,
-        folder,
-        events=Table(dated.schema, partition_by=["event_date"]),
-        quarantine=Table(judged.schema),
-    )
-
-    def to_tables(batch: DataFrame) -> dict[str, DataFrame]:
-        usable = F.col("reason").isNull()
-        # Ranges give each day few files, yet spread a day that fills the batch over all tasks.
-        by_day = batch.where(usable).repartitionByRange("event_date", "event_id")
-        return {"events": by_day, "quarantine": batch.where(~usable)}
-
-    return Feed(judged, "append", store, to_tables)
+    judged = evaluate_once(dated, reason=reason)
+    usable = judged.where("reason IS NULL").drop("reason").dropDuplicates(["event_id"])
+    unusable = judged.where("reason IS NOT NULL").dropDuplicates(["event_id"])
+    # Each day gets few files, yet a day that fills the batch still spreads over the cluster.
+    files_per_day = ceil(events.sparkSession.sparkContext.defaultParallelism / CORES_PER_DAY_FILE)
+    by_day = usable.repartition("event_date", F.pmod(F.hash("event_id"), F.lit(files_per_day)))
+    return Feed(folder, events=Appended(by_day, ["event_date"]), quarantine=Appended(unusable))
 
 
-def event_features(events: DataFrame, folder: str | None) -> Feed:
+def event_features(events: DataFrame, folder: str | None, num_parts: int = NUM_PARTS) -> Feed:
     """Keep the table `features` equal to the batch event features of all rows so far."""
-    return feature_feed(type_counts(events), "type", features_from_type_counts, folder)
+    counts = running_counts(events, "type")
+    features = Upserted(counts, ["repo_id"], repository_part(num_parts), features_from_type_counts)
+    return Feed(folder, f"{num_parts} parts", features=features)
 
 
-def deployment_features(deployments: DataFrame, folder: str | None) -> Feed:
-    """Keep the `timeless_features` of all rows so far in `features`; readers add the recency."""
-    return feature_feed(ref_counts(deployments), "ref", timeless_features, folder)
+def deployment_features(
+    deployments: DataFrame, folder: str | None, num_parts: int = NUM_PARTS
+) -> Feed:
+    """Keep the `timeless_features` of all rows so far in `features`; readers add the recency.
+
+    A repository can deploy any number of refs, so each is a row of state by itself, and is counted
+    when it is first seen.
+    """
+    counts = partial_counts(deployments, "ref")
+    new_refs = counts.selectExpr("repo_id", "detail AS new_ref").dropna().dropDuplicates()
+    from_tags = F.sum(F.when(versions.is_version_like("detail"), F.col("n")).otherwise(0))
+    by_repository = counts.unionByName(new_refs, allowMissingColumns=True).groupBy("repo_id")
+    totals = by_repository.agg(
+        *named(
+            num_deployments="sum(n)",
+            has_deployments="1",
+            num_unique_refs="count(new_ref)",
+            tag_based_deployment_ratio=from_tags / F.sum("n"),
+            last_deployed_at=f"max({TIMES['last_at']})",
+        )
+    )
+    features = Upserted(totals, ["repo_id"], repository_part(num_parts))
+    return Feed(folder, f"{num_parts} parts", features=features)
 
 
 def daily_activity(events: DataFrame, folder: str | None) -> Feed:
@@ -60,7 +76,8 @@ def daily_activity(events: DataFrame, folder: str | None) -> Feed:
         .groupBy("repo_id", times.utc_date("created_at").alias("event_date"), "type")
         .agg(*named(num_events="count(*)", first_at="min(created_at)", last_at="max(created_at)"))
     )
-    return aggregate_feed(counts, ["repo_id", "event_date", "type"], "days", folder)
+    week = F.trunc("event_date", "week")
+    return Feed(folder, days=Upserted(counts, ["repo_id", "event_date", "type"], week))
 
 
 def push_to_deploy(
@@ -107,5 +124,4 @@ def push_to_deploy(
         .where(times.micros_between("pushed_at", "created_at").between(0, MAX_LEAD))
         .select("deployment_id", "event_id", "repo_id", lead_seconds.alias("lead_seconds"))
     )
-    store = Store(events.sparkSession, folder, matches=Table(matches.schema))
-    return Feed(matches, "append", store, lambda batch: {"matches": batch}, f"{num_salts} salts")
+    return Feed(folder, f"{num_salts} salts", matches=Appended(matches))

@@ -1,22 +1,20 @@
-"""A stream that is saved into a store, exactly once."""
+"""Streams that are saved exactly once, into plain Parquet tables."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from threading import Lock
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from forgepulse.runtime import cached, fallback_settings, local_settings, measure
+from forgepulse.runtime import cached, fallback_settings, local_settings
 from forgepulse.sources import files
-from forgepulse.sources.store import Store, Table
+from forgepulse.sources.exports import Exports
 
-# Reads merge all upserts since the last compaction, so their number is kept below this.
-MAX_UPSERTS = 32
-
-# Changing this calls for a new folder, since saved counts would be looked for in other parts.
-COUNT_PARTS = 32
+# The parts of a table with one row per repository. A batch rewrites those that it touches.
+NUM_PARTS = 8
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -25,104 +23,113 @@ _STARTING = Lock()
 
 
 @dataclass(frozen=True)
+class Appended:
+    """A table that only grows. Spark's file sink records which of its files count."""
+
+    rows: DataFrame
+    partition_by: Sequence[str] = ()
+
+    def writer(self, saved: Exports, name: str) -> DataStreamWriter:
+        sink = self.rows.writeStream.format("parquet").option("path", f"{saved.folder}/{name}")
+        return sink.partitionBy(*self.partition_by)
+
+    def read(self, saved: Exports, name: str) -> DataFrame:
+        return saved.spark.read.schema(self.rows.schema).parquet(f"{saved.folder}/{name}")
+
+
+@dataclass(frozen=True)
+class Upserted:
+    """A table with one row for each of its `keys`, in partitions by the expression `part`.
+
+    `rows` must give the whole new value of each key that changes, from the stream's own state. A
+    batch that is repeated after a stop then writes the same again. `finish` is a last, stateless
+    step on each batch.
+    """
+
+    rows: DataFrame
+    keys: Sequence[str]
+    part: Column
+    finish: Callable[[DataFrame], DataFrame] = lambda changed: changed
+
+    def writer(self, saved: Exports, name: str) -> DataStreamWriter:
+        def save(batch: DataFrame, _: int) -> None:
+            # Coalescing to the same size moves no rows. It only makes Spark forget the batch's sort
+            # order, with which Spark 4.1 fails to cache it.
+            with cached(batch.coalesce(max(1, batch.rdd.getNumPartitions()))) as batch:
+                # State advances only where the batch is computed, so all of it must be, once.
+                batch.count()
+                changes = self.finish(batch).withColumn("part", self.part)
+                saved.upsert(name, changes, self.keys, "part")
+
+        return self.rows.writeStream.outputMode("update").foreachBatch(save)
+
+    def read(self, saved: Exports, name: str) -> DataFrame:
+        if saved.has(name):
+            return saved.read(name).drop("part")
+        return self.finish(saved.spark.createDataFrame([], self.rows.schema))
+
+
+def repository_part(num_parts: int) -> Column:
+    """Which of so many parts a `repo_id` belongs to."""
+    if num_parts < 1:
+        raise ValueError("num_parts must be positive")
+    return F.pmod(F.hash("repo_id"), F.lit(num_parts))
+
+
 class Feed:
-    """Streaming `rows`, and how `to_tables` turns a micro-batch into the tables of `store`.
+    """Streaming `tables` in one folder, of which at most one is `Upserted`.
 
-    The checkpoint lives in the store's folder, and each batch is committed under its number. A
-    restart in the same folder therefore resumes, and skips a batch that was saved just before the
-    stop. No feed sets a watermark: rows may come arbitrarily late, and none may be dropped.
+    The checkpoints live in that folder too, so a restart there resumes. No feed sets a watermark:
+    rows may come arbitrarily late, and none may be dropped.
 
-    `state_layout` names any setting that decides under which keys state is kept. A restart with
+    `layout` names any setting that decides under which keys state or rows are kept. A restart with
     another one would not find the earlier rows, so it is refused.
     """
 
-    rows: DataFrame
-    output_mode: str
-    store: Store
-    to_tables: Callable[[DataFrame], dict[str, DataFrame]]
-    state_layout: str = ""
+    def __init__(self, folder: str | None, layout: str = "", **tables: Appended | Upserted) -> None:
+        self._saved = Exports(next(iter(tables.values())).rows.sparkSession, folder)
+        self._layout = layout
+        self._tables = tables
 
-    def start(self, every: str | None = None) -> StreamingQuery:
+    def start(self, every: str | None = None) -> list[StreamingQuery]:
         """Poll for input at an interval such as "1 minute"; without one, stop when it runs out.
 
-        State grows with the number of keys, so it goes to RocksDB unless the session has chosen.
-        The session's number of shuffle partitions is fixed for the feed at its first start.
+        There is one query for each table. State grows with the number of keys, so it goes to
+        RocksDB unless the session has chosen. The session's number of shuffle partitions is fixed
+        for the feed at its first start.
         """
-        checkpoint = f"{self.store.folder}/_checkpoint"
-        self._pin_state_layout(checkpoint)
+        spark, checkpoints = self._saved.spark, f"{self._saved.folder}/_checkpoints"
+        self._pin_layout(f"{checkpoints}/layout")
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = (
-            self.rows.writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", checkpoint)
-            .foreachBatch(self._save)
-            .trigger(**trigger)
-        )
-        spark = self.rows.sparkSession
         settings = {"spark.sql.streaming.stateStore.providerClass": _ROCKSDB}
         with _STARTING, fallback_settings(spark, settings | local_settings(spark)):
-            return writer.start()
-
-    def drain(self) -> Store:
-        """Process everything that has landed so far, and return the store."""
-        self.start().awaitTermination()
-        return self.store
-
-    def _pin_state_layout(self, checkpoint: str) -> None:
-        spark, path = self.store.spark, f"{self.store.folder}/_state_layout"
-        if self.state_layout and not (files.exists(spark, checkpoint) or files.exists(spark, path)):
-            files.write_text(spark, path, self.state_layout)
-        saved = files.read_text(spark, path) if files.exists(spark, path) else ""
-        if saved != self.state_layout:
+            return [
+                table.writer(self._saved, name)
+                .trigger(**trigger)
+                .start(checkpointLocation=f"{checkpoints}/{name}")
+                for name, table in self._tables.items()
+            ]
+
+    def drain(self) -> Self:
+        """Process everything that has landed so far. If one query fails, the others are stopped."""
+        queries = self.start()
+        try:
+            for query in queries:
+                query.awaitTermination()
+        finally:
+            for query in queries:
+                query.stop()
+        return self
+
+    def read(self, name: str) -> DataFrame:
+        """A table as of the last batch that was saved."""
+        return self._tables[name].read(self._saved, name)
+
+    def _pin_layout(self, path: str) -> None:
+        if not files.exists(self._saved.spark, path):
+            files.write_text(self._saved.spark, path, self._layout)
+        if (pinned := files.read_text(self._saved.spark, path)) != self._layout:
             raise ValueError(
-                f"the state in {self.store.folder} is laid out for {saved!r}, "
-                f"not {self.state_layout!r}; use a new folder"
+                f"the feed in {self._saved.folder} is laid out for {pinned!r}, "
+                f"not {self._layout!r}; use a new folder"
             )
-
-    def _save(self, batch: DataFrame, number: int) -> None:
-        # Coalescing to the same size moves no rows. It only makes Spark forget the batch's sort
-        # order, with which Spark 4.1 fails to cache it.
-        with cached(batch.coalesce(max(1, batch.rdd.getNumPartitions()))) as batch:
-            # Operator state advances only where the batch is computed, even if it is saved already.
-            batch.count()
-            self.store.upsert(f"batch-{number}", **self.to_tables(batch))
-        keyed = any(table.keys for table in self.store.tables.values())
-        if keyed and len(self.store.commits()) > MAX_UPSERTS:
-            self.store.compact()
-
-
-def aggregate_feed(rows: DataFrame, keys: Sequence[str], table: str, folder: str | None) -> Feed:
-    """Keep a streaming aggregate in `table`, upserting the groups that each batch changes."""
-    store = Store(rows.sparkSession, folder, **{table: Table(rows.schema, keys)})
-    return Feed(rows, "update", store, lambda changed: {table: changed})
-
-
-def feature_feed(
-    counts: DataFrame,
-    detail: str,
-    to_features: Callable[[DataFrame], DataFrame],
-    folder: str | None,
-) -> Feed:
-    """Keep per-repository `features` current from streaming `counts` by repo_id and `detail`.
-
-    The state is one small row per count, never a set per repository. Features are recomputed for
-    only the repositories that a batch touches. Saved counts are split into parts by repository,
-    and a batch reads only the parts that it touches.
-    """
-    part = F.pmod(F.xxhash64("repo_id"), F.lit(COUNT_PARTS))
-    counts = counts.withColumn("part", part)
-    store = Store(
-        counts.sparkSession,
-        folder,
-        counts=Table(counts.schema, ["repo_id", detail], partition_by=["part"]),
-        features=Table(to_features(counts).schema, ["repo_id"]),
-    )
-
-    def to_tables(changed: DataFrame) -> dict[str, DataFrame]:
-        parts = measure(changed, numbers="collect_set(part)").numbers
-        touched = changed.select("repo_id").distinct()
-        saved = store.read("counts", F.col("part").isin(parts)).join(touched, "repo_id", "semi")
-        same_count = [saved[key].eqNullSafe(changed[key]) for key in ("repo_id", detail)]
-        current = saved.join(changed, same_count, "left_anti").unionByName(changed)
-        return {"counts": changed.hint("rebalance", "part"), "features": to_features(current)}
-
-    return Feed(counts, "update", store, to_tables)

@@ -1,16 +1,16 @@
 """Feeds over the collector's log of fetches."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from forgepulse.crawl.flatten import flatten_json
 from forgepulse.crawl.responses import judge, root_urls
 from forgepulse.features.root import subscribers_to_stars_ratio
-from forgepulse.functions import json_nodes, times
+from forgepulse.functions import times
 from forgepulse.functions.columns import named
-from forgepulse.functions.json_values import member
-from forgepulse.runtime import evaluate_once
-from forgepulse.sources.store import Store, Table
-from forgepulse.streaming.feed import Feed, aggregate_feed
+from forgepulse.functions.json_values import read_members
+from forgepulse.streaming.feed import NUM_PARTS, Appended, Feed, Upserted, repository_part
 
 # The statuses with which the API turns a collector away.
 REFUSALS = (403, 429)
@@ -19,19 +19,23 @@ POPULARITY_COUNTS = ("stargazers_count", "subscribers_count")
 
 
 def latest_popularity(
-    names: DataFrame, fetches: DataFrame, api_prefix: str, folder: str | None
+    names: DataFrame,
+    fetches: DataFrame,
+    api_prefix: str,
+    folder: str | None,
+    num_parts: int = NUM_PARTS,
 ) -> Feed:
     """Keep each listed repository's stars and subscribers from its newest root in `popularity`.
 
     Polls are reduced to one row per URL before they meet the names, so a root that is polled
     all the time is no hot key.
     """
-    counts = {name: member("root", name, "bigint") for name in POPULARITY_COUNTS}
+    counts = {name: (name, "bigint") for name in POPULARITY_COUNTS}
     polls = fetches.where(fetches.url.startswith(f"{api_prefix}repos/"))
-    contents = json_nodes.contents(json_nodes.to_cell("body"))
     newest = (
-        evaluate_once(judge(polls).where("body_type = 'dict'"), root=contents)
-        .withColumns(counts)
+        judge(polls, partial(read_members, **counts))
+        .where("body_type = 'dict'")
+        .select("*", "content.*")
         .groupBy("url")
         .agg(*named(poll="max(struct(fetched_at, fetch_id, stargazers_count, subscribers_count))"))
     )
@@ -40,26 +44,19 @@ def latest_popularity(
         listed = changed.join(root_urls(names, api_prefix), "url").select("repo_id", "poll.*")
         return listed.select("repo_id", "fetched_at", *counts, subscribers_to_stars_ratio())
 
-    table = Table(by_repository(newest).schema, ["repo_id"])
-    store = Store(fetches.sparkSession, folder, popularity=table)
-    return Feed(newest, "update", store, lambda changed: {"popularity": by_repository(changed)})
+    popularity = Upserted(newest, ["repo_id"], repository_part(num_parts), by_repository)
+    return Feed(folder, f"{num_parts} parts", popularity=popularity)
 
 
 def flatten_responses(fetches: DataFrame, max_depth: int, folder: str | None) -> Feed:
     """Append the path rows of each successful fetch to `paths`, and each failure to `errors`."""
-    judged = judge(fetches.dropDuplicates(["fetch_id"]))
-
-    def to_tables(batch: DataFrame) -> dict[str, DataFrame]:
-        paths = flatten_json(batch.where("ok"), ["fetch_id", "url"], "body", max_depth)
-        node = ["path", "key", "dtype", "value", "depth"]
-        failure = ["fetched_at", "status_code", "outcome", "reason"]
-        return {
-            "paths": paths.select("fetch_id", "row_index", "url", *node),
-            "errors": batch.where("NOT ok").select("fetch_id", "url", *failure),
-        }
-
-    tables = {name: Table(rows.schema) for name, rows in to_tables(judged).items()}
-    return Feed(judged, "append", Store(fetches.sparkSession, folder, **tables), to_tables)
+    judged = judge(fetches)
+    bodies = judged.where("ok").select("fetch_id", "url", "body").dropDuplicates(["fetch_id"])
+    nodes = flatten_json(bodies, ["fetch_id", "url"], "body", max_depth)
+    paths = nodes.select("fetch_id", "row_index", "url", "path", "key", "dtype", "value", "depth")
+    failure = ["fetch_id", "url", "fetched_at", "status_code", "outcome", "reason"]
+    errors = judged.where("NOT ok").select(*failure).dropDuplicates(["fetch_id"])
+    return Feed(folder, paths=Appended(paths), errors=Appended(errors))
 
 
 def fetch_failures(fetches: DataFrame, folder: str | None) -> Feed:
@@ -78,4 +75,4 @@ def fetch_failures(fetches: DataFrame, folder: str | None) -> Feed:
             )
         )
     )
-    return aggregate_feed(hours, ["hour_start"], "hours", folder)
+    return Feed(folder, hours=Upserted(hours, ["hour_start"], times.utc_date("hour_start")))

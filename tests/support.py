@@ -4,6 +4,7 @@ import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from fnmatch import fnmatch
 from functools import partial
 from itertools import count
 from pathlib import Path
@@ -75,24 +76,24 @@ def run_statement(name: str, data_dir: str) -> pa.Table:
 
 
 @contextmanager
-def _stopped_at_commit(number: int, takes_effect: bool) -> Iterator[None]:
-    """Expect the block to be stopped at its nth commit, once that commit's files are written."""
-    create_marker, commits = files.create_marker, count(1)
+def stopped_at_rename(target: str, number: int = 1, takes_effect: bool = False) -> Iterator[None]:
+    """Expect the block to be stopped at its nth rename to a path that matches `target`."""
+    rename, renames = files.rename, count(1)
 
-    def create_or_stop(spark: SparkSession, path: str) -> None:
-        stops = not path.endswith(".started") and next(commits) == number
+    def rename_or_stop(spark: SparkSession, path: str, new_path: str) -> None:
+        stops = fnmatch(new_path, target) and next(renames) == number
         if takes_effect or not stops:
-            create_marker(spark, path)
+            rename(spark, path, new_path)
         if stops:
             raise RuntimeError("made-up stop")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="made-up stop"):
-        patch.setattr(files, "create_marker", create_or_stop)
+        patch.setattr(files, "rename", rename_or_stop)
         yield
 
 
-stopped_before_commit = partial(_stopped_at_commit, takes_effect=False)
-stopped_after_commit = partial(_stopped_at_commit, takes_effect=True)
+stopped_before_commit = partial(stopped_at_rename, "*/_switch", takes_effect=False)
+stopped_after_commit = partial(stopped_at_rename, "*/_switch", takes_effect=True)
 
 
 def rows_of(result: Rows) -> list[dict]:

@@ -10,11 +10,20 @@ from pyspark.sql import functions as F
 
 from forgepulse.crawl.flatten import flatten_json
 from forgepulse.crawl.profile import payload_schema_profile
-from forgepulse.functions.json_values import is_json, read_members
+from forgepulse.functions import json_nodes
+from forgepulse.functions.json_values import (
+    is_json,
+    read_elements,
+    read_entries,
+    read_members,
+    read_size,
+)
 from tests import slow_crawl
 from tests.support import assert_same_rows, at, frame, rows_of
 from tests.tricky_data import BAD_BODIES, SCALARS
 
+BEYOND_LIMITS = "7" * 1001
+
 JSON_VALUES = st.recursive(
     st.none() | st.booleans() | st.integers() | st.floats(-1e30, 1e30) | st.text(),
     lambda values: st.lists(values, max_size=4) | st.dictionaries(st.text(), values, max_size=4),
@@ -49,6 +58,7 @@ def test_json_is_exactly_one_complete_value(spark):
     ("sql_type", "accepted", "refused"),
     [
         ("bigint", {"-0": 0, str(-(2**63)): -(2**63)}, ['"1"', "1.0", "1e2", str(2**63), "true"]),
+        ("digits", {"-0": "0", "9" * 25: "9" * 25, "9" * 50: "9" * 50}, ['"1"', "1.0", "1e2"]),
         ("boolean", {"false": False}, ['"true"', "1", "null", "[true]"]),
         ("string", {'" \\u0041 "': " A ", '""': ""}, ["1", "null", "{}", "true"]),
         (
@@ -67,9 +77,30 @@ def test_json_is_exactly_one_complete_value(spark):
     ],
 )
 def test_members_are_never_coerced(spark, sql_type, accepted, refused):
-    documents = [f'{{"a": {{"B": 1, "b": {value}}}}}' for value in [*accepted, *refused]]
+    documents = [
+        f'{{"a": {{"B": {other}, "b": {value}}}}}'
+        for other in ("1", BEYOND_LIMITS)
+        for value in [*accepted, *refused]
+    ]
     found = evaluate(spark, lambda text: read_members(text, b=("a.b", sql_type)).b, documents)
-    assert found == [*accepted.values(), *[None] * len(refused)]
+    assert found == [*accepted.values(), *[None] * len(refused)] * 2
+
+
+@pytest.mark.parametrize("number", ["1.5", BEYOND_LIMITS], ids=["ordinary", "beyond limits"])
+def test_only_texts_beyond_the_limits_of_the_parser_are_cut(spark, monkeypatch, number):
+    contents = json_nodes.contents
+    if number != BEYOND_LIMITS:
+        refusal = F.raise_error("cut").cast("string")
+        monkeypatch.setattr(json_nodes, "contents", lambda cell: contents(F.concat(cell, refusal)))
+    listed, keyed = f'[{{"n": 1}}, {number}, {{"n": "1"}}, null]', f'{{"a": 2, "b": {number}}}'
+    sizes = evaluate(spark, read_size, [listed, keyed, number, "[]"])
+    assert [size["num_items"] for size in sizes] == [4, 2, None, 0]
+    elements = evaluate(spark, lambda text: read_elements(text, n=("n", "bigint")).n, [listed])
+    assert elements == [[1, None, None, None]]
+    entries = evaluate(spark, lambda text: read_entries(text, "bigint"), [keyed])
+    assert entries == [[{"key": "a", "value": 2}, {"key": "b", "value": None}]]
+    members = evaluate(spark, lambda text: read_members(text, a=("a", "digits")).a, [keyed, listed])
+    assert members == ["2", None]
 
 
 def test_rows_keep_document_order_and_stop_at_max_depth(spark):

@@ -3,15 +3,19 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from forgepulse.cli import jobs
 from forgepulse.crawl.flatten import flatten_responses
 from forgepulse.crawl.responses import only_needed
 from forgepulse.crawl.walk import Walk
+from forgepulse.operators import lookup
 from forgepulse.runtime import fallback_settings
 from forgepulse.settings import API_PREFIX
 from forgepulse.sources.landing import Landing
+from tests.slow_crawl import SlowCrawl, comparable
+from tests.support import assert_same_rows
 
 
 @pytest.fixture
@@ -65,9 +69,40 @@ def test_roots_are_shuffled_once(spark, tricky_dir, plan_of):
     assert shuffled_columns(plan_of(jobs()["repo_documents"](spark, tricky_dir))).count("body") == 1
 
 
-def test_flattened_rows_of_a_walk_are_never_shuffled(spark, tricky_dir, plan_of):
+def test_a_walk_shuffles_neither_linked_bodies_nor_numbered_rows(spark, tricky_dir, plan_of):
     shuffled = shuffled_columns(plan_of(jobs()["deep_walk"](spark, tricky_dir, max_depth=1)))
-    assert "cell" in shuffled and not {"row_index", "node", "example_value"} & set(shuffled)
+    assert "nodes" in shuffled and not {"body", "row_index", "example_value"} & set(shuffled)
+
+
+@pytest.fixture(scope="module")
+def bucketed_dir(spark, tricky_dir, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("it's bucketed"))
+    jobs()["bucket_responses"](spark, tricky_dir, folder, num_buckets=3)
+    return folder
+
+
+@pytest.mark.parametrize("job", ["deep_walk", "custom_walk", "repo_documents", "endpoint_coverage"])
+def test_no_step_of_a_job_shuffles_bucketed_bodies(
+    spark, tricky_dir, bucketed_dir, plan_of, monkeypatch, job
+):
+    plans, write = [], DataFrameWriter.parquet
+
+    def watch(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watch)
+    result = jobs()[job](spark, bucketed_dir)
+    steps = "".join([*plans, plan_of(result)])
+    assert "Bucketed: true" in steps and "bitmap" not in steps
+    assert "body" not in shuffled_columns(steps)
+    assert_same_rows(comparable(result), getattr(SlowCrawl(tricky_dir), job)())
+
+
+def test_salting_hot_urls_changes_no_row_of_a_walk(spark, tricky_dir, bucketed_dir, monkeypatch):
+    monkeypatch.setattr(lookup, "REQUESTS_PER_SALT", 1)
+    result = jobs()["deep_walk"](spark, bucketed_dir)
+    assert_same_rows(comparable(result), SlowCrawl(tricky_dir).deep_walk())
 
 
 def test_other_endpoints_are_left_at_the_scan_however_many_urls_are_wanted(spark):

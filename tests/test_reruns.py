@@ -17,9 +17,9 @@ from tests.support import assert_same_rows, at, land, only_row
 PAYLOAD = '{"z": 1e400, "a":  ' + "1234567890" * 5 + ', "action": "\\u006fpened"}'
 
 EXPORTS = {
-    "walk_export": ("rows", "csv"),
+    "walk_export": ("walk/*/rows", "csv"),
     "walk_error_log": ("errors", "csv"),
-    "pruned_path_export": ("pruned", "csv"),
+    "pruned_path_export": ("walk/*/pruned", "csv"),
     "custom_walk": ("rows", "csv"),
     "refetch_queue": ("queue", "parquet"),
     "ingest_repos": ("rows", "parquet"),
@@ -99,8 +99,9 @@ def test_a_saved_walk_is_never_mixed_with_other_settings(spark, tmp_path):
     options = f"--data-dir {made_up_crawl(tmp_path / 'fewer', [1])} --output-dir {folder}"
     options += " --allowed-keys tags_url --pruned-paths tags_url tags_url.__api__[0]"
     cli.run(spark, cli.build_parser().parse_args(["collection_run", *options.split()]))
-    pruned = spark.read.csv(f"{folder}/pruned", header=True).select("repo_id", "row_index", "key")
-    assert sorted(pruned.collect()) == [("1", "1", "__api_fetch__"), ("1", "3", "[1]")]
+    pruned = spark.read.csv(f"{folder}/walk/*/pruned", header=True)
+    kept = pruned.select("repo_id", "row_index", "key")
+    assert sorted(kept.collect()) == [("1", "1", "__api_fetch__"), ("1", "3", "[1]")]
 
 
 def test_recency_follows_the_date_of_the_latest_run(spark, tmp_path):
@@ -120,3 +121,9 @@ def test_a_refetch_reaches_the_feature_table_through_the_saved_stages(spark, tmp
     assert spark.read.parquet(f"{folder}/archive/repo_tags").count() == 2
     first = spark.read.parquet(f"{folder}/first_features")
     assert_same_rows(first, features.crawl_feature_table(spark, data_dir))
+
+
+def test_refreshing_touched_repositories_equals_building_all_anew(spark, tricky_dir, tmp_path):
+    assert not features.feature_refresh(spark, tricky_dir, str(tmp_path)).isEmpty()
+    anew = features.crawl_feature_table(spark, f"{tmp_path}/crawl")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/features"), anew)

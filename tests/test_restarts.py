@@ -2,17 +2,26 @@
 
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
 from forgepulse.crawl.collection import Collection
 from forgepulse.plans import ingest, walks
 from tests.slow_crawl import SlowCrawl, comparable
-from tests.support import assert_same_rows, land, load, stopped_before_commit
+from tests.support import (
+    assert_same_rows,
+    land,
+    load,
+    rows_of,
+    stopped_at_rename,
+    stopped_before_commit,
+)
 
 
-def repos_per_commit(spark, folder):
-    paths = Collection(spark, folder).store.paths("visits")
-    return [{row.repo_id for row in spark.read.parquet(path).collect()} for path in paths]
+def repos_by_file(folder):
+    """The repositories of each saved part, by a file whose name changes when it is rewritten."""
+    paths = folder.glob("walk/*/visits/*.parquet")
+    return {path: set(pq.ParquetFile(path).read()["repo_id"].to_pylist()) for path in paths}
 
 
 def test_a_stopped_collection_resumes_without_redoing_saved_work(spark, tricky_dir, tmp_path):
@@ -20,42 +29,68 @@ def test_a_stopped_collection_resumes_without_redoing_saved_work(spark, tricky_d
     # The lookup and the first batch are saved before the stop.
     with stopped_before_commit(3):
         walks.collection_run(spark, tricky_dir, folder)
-    assert len(repos_per_commit(spark, folder)) == 1
+    first_batch = repos_by_file(tmp_path)
 
     # Responses that were looked up before the stop are not read again.
     names = load(tricky_dir, "repo_names")
     names_only = land(tmp_path / "again", repo_names=names, api_responses=[])
     for _ in range(2):
         assert_same_rows(walks.collection_run(spark, names_only, folder), slow.collection_run())
-    first, second = repos_per_commit(spark, folder)
-    assert first.isdisjoint(second)
+    assert set() < first_batch.keys() < repos_by_file(tmp_path).keys()
     saved = Collection(spark, folder)
     assert_same_rows(comparable(saved.rows()), slow.walk_export())
     assert_same_rows(comparable(saved.pruned()), slow.pruned_path_export())
     assert_same_rows(saved.errors(), slow.walk_error_log())
-    assert spark.read.csv(f"{folder}/pruned", header=True).columns[0] == "row_index"
+    assert spark.read.csv(f"{folder}/walk/*/pruned", header=True).columns[0] == "row_index"
 
     walks.walk_refresh(spark, tricky_dir, folder)
     assert_same_rows(comparable(saved.pruned()), slow.refreshed.pruned_path_export())
 
 
-def test_a_refresh_replaces_only_touched_repositories_and_only_whole(spark, tricky_dir, tmp_path):
+def test_a_refresh_replaces_only_touched_repositories_and_only_whole(
+    spark, tricky_dir, tmp_path, monkeypatch
+):
     crawl = {name: load(tricky_dir, name) for name in ("repo_names", "api_responses")}
     refetches = [row for row in load(tricky_dir, "api_refetches") if "/events/" in row["url"]]
-    data_dir, folder = land(tmp_path, api_refetches=refetches, **crawl), f"{tmp_path}/out"
-    slow = SlowCrawl(data_dir)
+    refetches = [row for row in refetches if row["url"][-1] in "012"]
+    data_dir, folder = land(tmp_path, api_refetches=refetches, **crawl), tmp_path / "out"
+    slow, saved = SlowCrawl(data_dir), Collection(spark, str(folder))
+    assert slow.walk_export() != slow.walk_refresh()
+
+    def assert_saved(crawl):
+        assert_same_rows(comparable(saved.rows()), crawl.walk_export())
+        assert_same_rows(saved.errors(), crawl.walk_error_log())
+
     with stopped_before_commit(2):
-        walks.walk_refresh(spark, data_dir, folder)
-    assert_same_rows(comparable(Collection(spark, folder).rows()), slow.walk_export())
+        walks.walk_refresh(spark, data_dir, str(folder))
+    assert_saved(slow)
+    before, walked, walk = repos_by_file(folder), [], Collection._walk
+
+    def watch(self, names, responses):
+        walked.append({row.repo_id for row in names.collect()})
+        return walk(self, names, responses)
+
+    # This stop comes after a part has been moved away, and before its successor is in place.
+    monkeypatch.setattr(Collection, "_walk", watch)
+    with stopped_at_rename(f"{folder}/walk/part=*"):
+        walks.walk_refresh(spark, data_dir, str(folder))
+    assert_saved(slow.refreshed)
+    walks.walk_refresh(spark, data_dir, str(folder))
+    assert_saved(slow.refreshed)
 
-    for _ in range(2):
-        refreshed = walks.walk_refresh(spark, data_dir, folder)
-        assert_same_rows(comparable(refreshed), slow.walk_refresh())
-    assert_same_rows(Collection(spark, folder).errors(), slow.refreshed.walk_error_log())
-    everything, touched = repos_per_commit(spark, folder)
     refetched = {row["url"] for row in refetches}
-    assert touched == {row["repo_id"] for row in slow.select_keys() if row["value"] in refetched}
-    assert set() < touched < everything
+    touched = {row["repo_id"] for row in slow.select_keys() if row["value"] in refetched}
+    assert walked == [touched]
+    after = repos_by_file(folder)
+    untouched = {path for path, repos in before.items() if repos.isdisjoint(touched)}
+    assert set() < untouched == before.keys() & after.keys()
+    assert sorted(map(sorted, before.values())) == sorted(map(sorted, after.values()))
+
+
+def test_a_pruned_export_saves_no_unpruned_rows(spark, tricky_dir, tmp_path):
+    walks.pruned_path_export(spark, tricky_dir, str(tmp_path))
+    written = {path.parent.name for path in tmp_path.rglob("part-*")}
+    assert written == {"pruned", "visits"}
 
 
 @pytest.mark.parametrize("job", [ingest.response_upsert, ingest.event_page_merge])
@@ -74,5 +109,5 @@ def test_merges_ignore_the_order_and_portions_of_refetches(spark, tricky_dir, tm
 
 
 def test_merging_repositories_again_changes_nothing(spark, tricky_dir, tmp_path):
-    first = ingest.repo_upsert(spark, tricky_dir, str(tmp_path))
+    first = rows_of(ingest.repo_upsert(spark, tricky_dir, str(tmp_path)))
     assert_same_rows(ingest.repo_upsert(spark, tricky_dir, str(tmp_path)), first)

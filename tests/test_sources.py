@@ -1,4 +1,4 @@
-"""Reading landed tables, and the guarantees of the store."""
+"""Reading landed tables, and the guarantees of exports."""
 
 import json
 from types import SimpleNamespace
@@ -11,9 +11,8 @@ from forgepulse.runtime import scratch_path
 from forgepulse.sources.exports import Exports, publish
 from forgepulse.sources.landing import Landing, SchemaMismatch
 from forgepulse.sources.schemas import TABLES
-from forgepulse.sources.store import Store, Table
 from tests.slow_crawl import SlowCrawl
-from tests.support import assert_same_rows, land, load, rows_of
+from tests.support import assert_same_rows, land, load, rows_of, stopped_at_rename
 
 PAIRS = "key int, value string"
 
@@ -26,37 +25,36 @@ def values(table):
     return sorted(row.value for row in table.collect())
 
 
-def test_upserts_replace_by_key_and_survive_compaction(spark, tmp_path):
-    store = Store(spark, str(tmp_path), keyed=Table(PAIRS, ["key"]), log=Table(PAIRS))
-    assert values(store.read("keyed")) == []
-    for rows in ([(1, "a"), (2, "b"), (None, "c")], [(2, "d"), (3, "e")], [(None, "f"), (3, "g")]):
-        store.upsert(keyed=pairs(spark, *rows), log=pairs(spark, *rows))
-    before = store.read("keyed")
-    store.compact()
-    assert len(store.commits()) == 1
-    assert values(before) == values(store.read("keyed")) == list("adfg")
-    assert values(Store.open(spark, str(tmp_path)).read("log")) == list("abcdefg")
+def test_an_upsert_replaces_by_key_and_rewrites_only_its_partitions(spark, tmp_path):
+    saved = Exports(spark, str(tmp_path))
 
+    def upsert(*rows):
+        saved.upsert("t", pairs(spark, *rows).selectExpr("*", "key % 2 AS odd"), ["key"], "odd")
+        return set(tmp_path.glob("t/odd=0/*"))
 
-def test_a_failed_write_changes_no_table(spark, tmp_path):
-    store = Store(spark, str(tmp_path), first=Table(PAIRS), second=Table(PAIRS))
+    upsert((1, "a"), (2, "b"), (4, "c"))
+    assert upsert((2, "d"), (3, "e")) == upsert((3, "g")) == upsert((3, "g")) == upsert()
+    assert values(saved.read("t")) == values(spark.read.parquet(f"{tmp_path}/t")) == list("acdg")
+
+
+@pytest.mark.parametrize("target", ["_switch/first", "first", "_switch/second", "_superseded/*"])
+def test_tables_change_together_wherever_their_move_is_stopped(spark, tmp_path, target):
     old, new = pairs(spark, (1, "old")), pairs(spark, (1, "new"))
-    store.replace(first=old, second=old)
-    broken = new.withColumn("value", F.raise_error("made-up failure").cast("string"))
-    with pytest.raises(Exception, match="made-up failure"):
-        store.replace(first=new, second=broken)
-    assert values(store.read("first")) == values(store.read("second")) == ["old"]
+    saved = publish(str(tmp_path), first=old, second=old)
+    with stopped_at_rename(f"{tmp_path}/{target}"):
+        saved.replace(first=new, second=new)
+    assert values(saved.read("first")) == values(saved.read("second")) == ["new"]
 
-    store.replace(first=new, second=new)
-    assert values(store.read("first")) == ["new"]
+    saved.replace(third=old)
+    assert values(spark.read.parquet(f"{tmp_path}/first", f"{tmp_path}/second")) == ["new"] * 2
 
 
-def test_a_labelled_write_happens_once(spark, tmp_path):
-    store = Store(spark, str(tmp_path), log=Table(PAIRS))
-    store.upsert("batch-0", log=pairs(spark, (1, "a")))
-    store.compact()
-    store.upsert("batch-0", log=pairs(spark, (1, "a")))
-    assert values(store.read("log")) == ["a"]
+def test_partitions_change_together_though_their_move_is_stopped(spark, tmp_path):
+    saved = Exports(spark, str(tmp_path))
+    saved.replace_partitions("t", pairs(spark, *enumerate("abcd")), "key", range(4))
+    with stopped_at_rename(f"{tmp_path}/t/key=1"):
+        saved.replace_partitions("t", pairs(spark, *enumerate("xy")), "key", range(3))
+    assert sorted(saved.read("t").collect()) == [(0, "x"), (1, "y"), (3, "d")]
 
 
 def test_csv_keeps_every_string_exactly(spark, tmp_path):

@@ -9,7 +9,7 @@ from forgepulse.cli import jobs
 from forgepulse.plans import sql
 from forgepulse.sources.files import WRITE_OPTIONS
 from forgepulse.sources.landing import Landing
-from forgepulse.streaming import activity, feed, fetches
+from forgepulse.streaming import activity, fetches
 from tests.slow_crawl import SlowCrawl, outcome
 from tests.support import (
     assert_same_rows,
@@ -23,6 +23,15 @@ from tests.support import (
 )
 
 STREAMS = ("repo_events", "repo_deployments", "api_refetches")
+APPENDING = ("stream_event_ingest", "stream_flatten_responses", "stream_push_to_deploy")
+
+
+def forget_last_batch(logs):
+    """Leave Spark's logs as a stop would have, just before they got their last entry."""
+    for log in logs:
+        last = max(int(entry.name) for entry in log.glob("[0-9]*"))
+        for name in (str(last), f".{last}.crc"):
+            (log / name).unlink(missing_ok=True)
 
 
 @pytest.mark.parametrize("name", [name for name in jobs() if name.startswith("stream_")])
@@ -36,10 +45,18 @@ def test_a_feed_resumes_without_losing_or_doubling_rows(spark, tricky_dir, tmp_p
         land(tmp_path, **{table: rows[number::3] for table, rows in tables.items()})
         return jobs()[name](spark, data_dir, f"{tmp_path}/out")
 
-    with stopped_after_commit(1):
+    if name in APPENDING:
         run_with_portion(0)
-    with stopped_before_commit(1):
+        forget_last_batch(tmp_path.glob("out/_checkpoints/*/commits"))
         run_with_portion(1)
+        forget_last_batch(tmp_path.glob("out/_checkpoints/*/commits"))
+        forget_last_batch(tmp_path.glob("out/*/_spark_metadata"))
+    else:
+        with stopped_after_commit(1):
+            run_with_portion(0)
+        # The first commit here is that of the first portion again.
+        with stopped_before_commit(2):
+            run_with_portion(1)
     result = run_with_portion(2)
 
     if name in sql.names():
@@ -48,19 +65,19 @@ def test_a_feed_resumes_without_losing_or_doubling_rows(spark, tricky_dir, tmp_p
         assert_same_rows(result, getattr(SlowCrawl(tricky_dir), name)())
 
 
-def test_a_running_feed_follows_new_files_and_compacts(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(feed, "MAX_UPSERTS", 2)
+def test_a_running_feed_follows_new_files(spark, tmp_path):
     events = Landing(spark, land(tmp_path, repo_events=[])).stream("repo_events")
     features = activity.event_features(events, f"{tmp_path}/out")
-    query = features.start(every="1 second")
+    (query,) = features.start(every="1 second")
     try:
         for count, event_type in enumerate([None, "PushEvent", None], start=1):
-            land(tmp_path, repo_events=[{"event_id": "1", "repo_id": 1, "type": event_type}])
+            land(tmp_path, repo_events=[{"repo_id": 2**62 + 1, "type": event_type}])
             query.processAllAvailable()
-            assert only_row(features.store.read("features"))["num_events"] == count
+            assert only_row(features.read("features"))["num_events"] == count
     finally:
         query.stop()
-    assert len(features.store.commits()) <= 2
+    saved = only_row(spark.read.parquet(f"{tmp_path}/out/features"))
+    assert (saved["repo_id"], saved["num_unique_event_types"]) == (2**62 + 1, 1)
 
 
 def test_a_file_that_lands_with_an_old_date_is_still_ingested(spark, tmp_path):
@@ -71,7 +88,7 @@ def test_a_file_that_lands_with_an_old_date_is_still_ingested(spark, tmp_path):
     land(tmp_path, repo_events=[{"event_id": "2", **event}])
     os.utime(tmp_path / "repo_events.parquet/part-1.parquet", (10**9, 10**9))
     assert jobs()["stream_event_ingest"](spark, data_dir, f"{tmp_path}/out").count() == 2
-    assert {day.name for day in tmp_path.glob("out/events/*/*/")} == {"event_date=2026-01-01"}
+    assert {day.name for day in tmp_path.glob("out/events/*=*")} == {"event_date=2026-01-01"}
 
 
 def test_each_pair_of_a_hot_commit_is_matched_once_and_its_salts_cannot_change(spark, tmp_path):
@@ -84,9 +101,9 @@ def test_each_pair_of_a_hot_commit_is_matched_once_and_its_salts_cannot_change(s
         repo_deployments=[{"deployment_id": number, **deployment} for number in range(15)] * 2,
     )
     streams = [Landing(spark, data_dir).stream(table) for table in STREAMS[:2]]
-    store = activity.push_to_deploy(*streams, f"{tmp_path}/out", num_salts=4).drain()
+    feed = activity.push_to_deploy(*streams, f"{tmp_path}/out", num_salts=4).drain()
     expected = [(shipped, str(pushed), 1, 7200) for shipped in range(15) for pushed in range(20)]
-    assert sorted(store.read("matches").collect()) == sorted(expected)
+    assert sorted(feed.read("matches").collect()) == sorted(expected)
 
     with pytest.raises(ValueError, match="4 salts"):
         activity.push_to_deploy(*streams, f"{tmp_path}/out", num_salts=2).drain()

@@ -6,9 +6,10 @@ from collections import Counter
 from forgepulse.crawl.fields import ALLOWED_KEYS
 from forgepulse.crawl.retention import prune_paths
 from forgepulse.crawl.walk import Walk
+from forgepulse.plans.walks import custom_walk
 from forgepulse.settings import ENDPOINTS
 from forgepulse.sources.schemas import ROOT_COUNTS, ROOT_FLAGS, ROOT_TIMES
-from tests.support import at, frame, rows_of
+from tests.support import at, frame, land, rows_of
 
 API = "https://api.made-up.example/"
 
@@ -64,3 +65,27 @@ def test_an_earlier_deep_link_takes_the_url_from_a_later_shallow_one(spark):
         "c.__api_fetch__",
         "c.__api__[0]",
     ]
+
+
+def test_a_walk_starts_from_the_callers_documents_and_skips_the_callers_urls(spark, tmp_path):
+    def response(path, *links):
+        body = json.dumps([API + link for link in links])
+        return {"url": API + path, "body": body, "fetched_at": at("2026-01-01")}
+
+    landed = [response("seen", "new"), response("new", "mine", "seen")]
+    mine = [response("mine", "seen", "new")] * 2 + [{"url": API + "broken", "body": "[1"}]
+    given = land(tmp_path / "given", api_responses=mine, api_refetches=[response("seen")] * 2)
+    rows = custom_walk(
+        spark,
+        land(tmp_path, api_responses=landed),
+        api_prefix=API,
+        start_documents=f"{given}/api_responses.parquet",
+        visited_urls=f"{given}/api_refetches.parquet",
+    )
+    assert [row["path"] for row in rows_of(rows.orderBy("row_index"))] == [
+        "doc[0]",
+        "doc[1]",
+        "doc[1].__api_fetch__",
+        "doc[1].__api__[0]",
+        "doc[1].__api__[1]",
+    ]

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -10,13 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.functions.columns import named
-from forgepulse.llm.byte_cnn import ByteNetwork
+from forgepulse.llm.byte_cnn import WINDOW_BYTES, WINDOWS_PER_BATCH, ByteNetwork
 from forgepulse.llm.columns import annotate, whole_text
 from forgepulse.llm.sampling import bounded_sample
+from forgepulse.runtime import materialize
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
-EXCERPT_BYTES = 1024
 
 
 @dataclass(frozen=True)
@@ -44,7 +45,7 @@ def train_language_model(
     steps: int = 600,
     seed: int = 0,
 ) -> LanguageModel:
-    """Fit on (text, lang): one excerpt of a kilobyte from each of at most `max_documents` rows.
+    """Fit on (text, lang): windows from anywhere in the texts of at most `max_documents` rows.
 
     Rows are picked by hash, about equally many for each language, so neither their order nor
     their partitioning matters. Rows with a null language or without a letter teach nothing; if
@@ -52,17 +53,17 @@ def train_language_model(
     """
     text = whole_text()
     labelled = docs.where(F.col("lang").isNotNull() & text.rlike(LETTER))
-    slack = F.greatest(F.octet_length(text) - EXCERPT_BYTES + 1, F.lit(1))
-    excerpt = F.substring(text.cast("binary"), F.pmod(F.hash(text), slack) + 1, EXCERPT_BYTES)
     lot = F.xxhash64("doc_id", text)
-    examples = labelled.select(*named(lang="string(lang)", excerpt=excerpt, lot=lot))
-    sample = bounded_sample(examples, max_documents, F.col("lot"), stratum="lang").collect()
+    examples = labelled.select(*named(lang="string(lang)", text=text.cast("binary"), lot=lot))
+    chosen = bounded_sample(examples.drop("text"), max_documents, F.col("lot"), stratum="lang")
+    sample = _windows(examples, materialize(chosen), 2 * steps * WINDOWS_PER_BATCH)
 
-    languages, labels = np.unique([row.lang for row in sample], return_inverse=True)
+    languages, labels = np.unique(sample["lang"].to_pylist(), return_inverse=True)
     rng = np.random.default_rng(seed)
     network = ByteNetwork.random(max(1, len(languages)), widths, filters, rng)
     if len(languages) > 1:
-        network.fit(pa.array([row.excerpt.lower() for row in sample]), labels, steps, rng)
+        windows = pa.array([window.lower() for window in sample["bytes"].to_pylist()])
+        network.fit(windows, labels, steps, rng)
     return LanguageModel(languages.tolist() or [UNDETERMINED], network)
 
 
@@ -70,13 +71,30 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred`, and as `score` the share of the whole text that speaks for it.
 
     Only the text is read, so repeated rows get equal answers. A null text, or one without a
-    letter, is `und` with score 0. A tie goes to the language that sorts first.
+    letter, is `und` with score 0. A tie goes to the language that sorts first. Texts of any length
+    are read whole, an empty table stays empty, and columns named like an output are replaced.
     """
     return annotate(docs, model.predict, "lang_pred string, score double")
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows, with just their own columns, whose text is mostly in one known language."""
+    """The rows, with just their own columns, whose text is mostly in one known language.
+
+    A model that has learned no language can judge nothing, and lets every row pass.
+    """
+    if model.languages == [UNDETERMINED]:
+        return docs
     wrapped = docs.select(*named(row=F.struct("*"), text="text"))
     is_identified = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
     return identify_languages(wrapped, model).where(is_identified).select("row.*")
+
+
+def _windows(examples: DataFrame, chosen: DataFrame, count: int) -> pa.Table:
+    """About `count` windows, equally many from each `chosen` text, cut where the texts lie."""
+    draws = f"sequence(1, {ceil(count / max(1, chosen.count()))})"
+    start = f"pmod(xxhash64(lot, draw), greatest(length(text) - {WINDOW_BYTES} + 1, 1)) + 1"
+    windows = f"transform({draws}, draw -> substr(text, {start}, {WINDOW_BYTES}))"
+    texts = examples.join(F.broadcast(chosen), ["lang", "lot"], "semi")
+    cut = texts.selectExpr("lang", "lot", f"{windows} AS windows").distinct()
+    listed = cut.selectExpr("lang", "lot", "posexplode(windows) AS (draw, bytes)").toArrow()
+    return listed.sort_by([(name, "ascending") for name in ("lang", "lot", "draw")])

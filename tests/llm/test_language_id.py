@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from forgepulse.llm import jobs, language_id
@@ -37,6 +38,47 @@ def test_gradients_equal_finite_differences():
         assert (loss() - before) / 1e-3 == pytest.approx(gradient[steepest], rel=0.05)
 
 
+def test_batched_windows_equal_the_network_by_its_definition():
+    rng = np.random.default_rng(1)
+    network = ByteNetwork.random(3, (1, 3), 4, rng)
+
+    def slow_shares(window):
+        padded = window.ljust(WINDOW_BYTES)
+        responses = [
+            [sum(taps[byte] for taps, byte in zip(kernel, padded[at:])) for at in starts]
+            for kernel in network.kernels
+            for starts in [range(WINDOW_BYTES - len(kernel) + 1)]
+        ]
+        pooled = np.concatenate([np.max(found, axis=0).clip(0) for found in responses])
+        odds = np.exp(pooled @ network.weights + network.biases)
+        return len(window) * odds / odds.sum()
+
+    texts = [rng.bytes(size) for size in (1, 64, 65, 9000)]
+    for text, found in zip(texts, network.classify(pa.array(texts))):
+        windows = [text[at : at + WINDOW_BYTES] for at in range(0, len(text), WINDOW_BYTES)]
+        assert found == pytest.approx(sum(map(slow_shares, windows)) / len(text), rel=1e-5)
+
+
+def test_a_tie_goes_to_the_first_language():
+    network = ByteNetwork.random(2, (1,), 1, np.random.default_rng(0))
+    network.weights[:] = 0
+    tied = language_id.LanguageModel(["aa", "bb"], network).predict(pa.array(["text"]))
+    assert (tied["lang_pred"][0], tied["score"][0]) == ("aa", 0.5)
+
+
+def test_training_reads_all_over_long_texts(spark):
+    rng = random.Random(10)
+    chapters = {"aa": ["abc", "def", "ghi", "jkl"], "bb": ["mno", "pqr", "stu", "vwx"]}
+    rows = [
+        (1, " ".join(prose(rng, 2000, letters) for letters in alphabets), lang)
+        for lang, alphabets in chapters.items()
+    ]
+    trained = language_id.train_language_model(documents(spark, rows, COLUMNS), steps=80)
+    for lang, alphabets in chapters.items():
+        found = trained.predict(pa.array([prose(rng, 30, letters) for letters in alphabets]))
+        assert set(found["lang_pred"]) == {lang} and found["score"].min() > 0.9
+
+
 def test_a_small_sample_keeps_rare_languages(model):
     assert model.languages == list(ALPHABETS)
 
@@ -69,6 +111,7 @@ def test_nothing_to_learn_from(spark):
     assert language_id.identify_languages(empty, model).collect() == []
     found = language_id.identify_languages(documents(spark, [(1, "a")]), model)
     assert found.first().lang_pred == "und"
+    assert language_id.keep_identified(documents(spark, [(1, "a"), (2, None)]), model).count() == 2
 
 
 def test_held_out_accuracy(spark, data_root):

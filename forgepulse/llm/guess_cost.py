@@ -4,8 +4,11 @@ Costs are in bits, the logarithm of the number of guesses, so the costs of the p
 """
 
 import re
+from array import array
 from collections.abc import Iterator, Sequence
+from heapq import merge
 from math import inf, log2
+from operator import attrgetter
 from typing import NamedTuple
 
 # Words that people put in passwords, roughly from the most common, then those of placeholders.
@@ -29,7 +32,9 @@ SEPARATORS = "-_. "
 
 # The price of not knowing which pattern comes next.
 BITS_PER_PART = 1.0
-MAX_REPEAT_UNIT = 16
+
+# Repeats of up to this many characters are found by a pattern, and longer ones by `_long_repeats`.
+SHORT_UNIT = 16
 
 _KEY_PLACES = {
     key: (row, column)
@@ -45,7 +50,7 @@ _DATES = (
     (re.compile(f"{_YEAR}[-./]?{_MONTH}[-./]?{_DAY}"), log2(200 * 366)),
     (re.compile(f"{_DAY_AND_MONTH}[-./]?(?:{_YEAR}|[0-9][0-9])"), log2(200 * 366)),
 )
-_REPEAT = re.compile(rf"(.{{1,{MAX_REPEAT_UNIT}}}?)\1+", re.DOTALL)
+_REPEAT = re.compile(rf"(.{{1,{SHORT_UNIT}}}?)\1+", re.DOTALL)
 
 
 class Part(NamedTuple):
@@ -77,27 +82,31 @@ class Guesser:
         """The cheapest split into words, dates, repeats, keyboard walks and brute force."""
         classes = CHARACTER_CLASSES.items()
         per_character = log2(sum(size for kind, size in classes if re.search(kind, value)) or 1)
-        ending_at = [[] for _ in range(len(value) + 1)]
-        for finder in (self._words, self._repeats, _dates, _keyboard_walks, _separators):
-            for part in finder(value):
-                ending_at[part.end].append(part)
-
-        costs, last_parts = [0.0], [None]
-        run_start, run_cost = 0, inf
-        for end in range(1, len(value) + 1):
+        finders = (self._words, self._repeats, _dates, _keyboard_walks, _separators)
+        found = merge(*[finder(value) for finder in finders], key=attrgetter("start"))
+        # For each prefix: its cost, and where its last part starts and which pattern that follows.
+        costs = array("d", [0]) + array("d", [inf]) * len(value)
+        starts, patterns = array("q", [0]) * len(costs), [""] * len(costs)
+
+        def offer(pattern: str, start: int, end: int, bits: float) -> None:
+            if (cost := costs[start] + bits + BITS_PER_PART) < costs[end]:
+                costs[end], starts[end], patterns[end] = cost, start, pattern
+
+        part, run_start = next(found, None), 0
+        for at in range(len(value)):
+            while part and part.start == at:
+                offer(*part)
+                part = next(found, None)
             # Brute force is linear in length, so its best start either stays or is the latest.
-            if costs[end - 1] < run_cost:
-                run_start, run_cost = end - 1, costs[end - 1]
-            run_cost += per_character
-            brute_force = Part("brute_force", run_start, end, run_cost - costs[run_start])
-            best = min([*ending_at[end], brute_force], key=lambda x: costs[x.start] + x.bits)
-            costs.append(costs[best.start] + best.bits + BITS_PER_PART)
-            last_parts.append(best)
+            if costs[at] < costs[run_start] + (at - run_start) * per_character:
+                run_start = at
+            offer("brute_force", run_start, at + 1, (at + 1 - run_start) * per_character)
 
         parts, end = [], len(value)
         while end:
-            parts.append(last_parts[end])
-            end = parts[-1].start
+            start = starts[end]
+            parts.append(Part(patterns[end], start, end, costs[end] - costs[start] - BITS_PER_PART))
+            end = start
         return parts[::-1]
 
     def _words(self, value: str) -> Iterator[Part]:
@@ -117,9 +126,34 @@ class Guesser:
                     yield Part("word", start, end, log2(self._ranks[word]) + capitals + swaps)
 
     def _repeats(self, value: str) -> Iterator[Part]:
-        for match in _REPEAT.finditer(value):
-            bits = self.bits(match[1]) - BITS_PER_PART + log2(len(match[0]) / len(match[1]))
-            yield Part("repeat", *match.span(), bits)
+        short = ((*match.span(), len(match[1])) for match in _REPEAT.finditer(value))
+        for start, end, period in merge(short, sorted(_long_repeats(value))):
+            unit_bits = self.bits(value[start : start + period]) - BITS_PER_PART
+            yield Part("repeat", start, end, unit_bits + log2((end - start) / period))
+
+
+def _long_repeats(value: str) -> Iterator[tuple[int, int, int]]:
+    """The (start, end, period) of whole repeats of a unit of any length above `SHORT_UNIT`.
+
+    A unit of 2 to 4 widths holds a stretch of one width that starts at a multiple of it. Where that
+    stretch comes again gives the period. The width is doubled until it outgrows the value.
+    """
+    width = SHORT_UNIT // 2
+    while 4 * width < len(value):
+        covered = 0
+        for at in range(0, len(value) - 3 * width, width):
+            again, anchor = at + 2 * width, value[at : at + width]
+            while at >= covered and (again := value.find(anchor, again + 1, at + 5 * width)) >= 0:
+                period, start, end = again - at, at, again + width
+                while start and value[start - 1] == value[start - 1 + period]:
+                    start -= 1
+                while end < len(value) and value[end] == value[end - period]:
+                    end += 1
+                if end - start >= 2 * period:
+                    covered = end - period
+                    yield start, end - (end - start) % period, period
+                again = max(again, end - width)
+        width *= 2
 
 
 def _dates(value: str) -> Iterator[Part]:

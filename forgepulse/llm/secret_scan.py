@@ -1,7 +1,8 @@
 """Find and mask credentials in text.
 
 Three fixed shapes always count. Any other value in a credential context counts if it is costly to
-guess, which tells real passwords from placeholders and prose.
+guess, which tells real passwords from placeholders and prose. The guesser's dictionary is ranked
+by the corpus's own word counts.
 """
 
 import re
@@ -12,12 +13,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.functions.columns import named
-from forgepulse.llm.columns import annotate
-from forgepulse.llm.guess_cost import Guesser
+from forgepulse.llm import arrays
+from forgepulse.llm.columns import annotate, whole_text
+from forgepulse.llm.guess_cost import COMMON_WORDS, Guesser
+from forgepulse.runtime import materialize
 
 # The fixed shapes by kind: a pattern whose last group is the secret, and that group's least length.
 SHAPES = {
@@ -46,14 +49,25 @@ CONTEXTS = (
 # A value that only says where the secret is kept: a variable, a template field or a call.
 _REFERENCE = re.compile(r"\$[A-Z_]+\Z|\$?\{|%\(|[A-Za-z_.]+[(\[]\Z")
 
+# What stands before `_key` where that is the key of a table or a map.
+_STRUCTURAL = re.compile(r"(?i)(?:sort|primary|foreign|partition|cache|row|index|unique|lookup)\Z")
+
+# A value that is only the first word of a sentence: it can be pronounced, and more words follow.
+_PROSE = re.compile(r"(?:[b-df-hj-np-tv-xz]{0,3}[aeiouy]++)++[a-z]{0,3} [a-z]++ [a-z]")
+
+_ANY_MATCH = "|".join([*(pattern for pattern, _ in SHAPES.values()), *CONTEXTS])
+
+_DICTIONARY_WORD = "^[a-z]{2,24}$"
+_AROUND_WORDS = ".,;:!?()\"'"
+
 
 class Secret(NamedTuple):
-    """A span in code points, end exclusive, and the cost of guessing what it holds."""
+    """A span in code points, end exclusive. One of a fixed shape is not priced in `guess_bits`."""
 
     kind: str
     start: int
     end: int
-    guess_bits: float
+    guess_bits: float | None = None
 
 
 @dataclass(frozen=True)
@@ -66,37 +80,50 @@ class SecretScanner:
     def find(self, text: str) -> list[Secret]:
         """The secrets of one text by start, then by kind in the order of `SHAPES`."""
         found = [
-            Secret(kind, start, end, self.guesser.bits(text[start:end]))
+            Secret(kind, *match.span(1))
             for kind, (pattern, min_length) in SHAPES.items()
-            for start, end in _values(pattern, text)
-            if end - start >= min_length
+            for match in re.finditer(pattern, text, re.ASCII)
+            if len(match[1]) >= min_length
         ]
         known = {(secret.start, secret.end) for secret in found}
-        for start, end in sorted({span for c in CONTEXTS for span in _values(c, text)} - known):
+        for start, end in sorted(set(_context_values(text)) - known):
             value = text[start:end]
-            is_stand_in = _REFERENCE.match(value) or self.guesser.is_phrase(value)
-            if not is_stand_in and (bits := self.guesser.bits(value)) >= self.min_bits:
+            bits = self.guesser.bits(value)
+            if bits >= self.min_bits and not self.guesser.is_phrase(value):
                 found.append(Secret(GUESSED, start, end, bits))
         return sorted(found, key=lambda secret: secret.start)
 
     def find_in_batch(self, texts: pa.Array) -> dict:
         """`secrets` per text. One automaton first rules out the texts that no pattern matches."""
-        patterns = [pattern for pattern, _ in SHAPES.values()] + list(CONTEXTS)
-        suspects = pc.match_substring_regex(texts, "|".join(patterns))
         secrets = [[] for _ in range(len(texts))]
-        for row in np.flatnonzero(suspects):
+        for row in np.flatnonzero(pc.match_substring_regex(texts, _ANY_MATCH)):
             secrets[row] = self.find(texts[row].as_py())
         return {"secrets": secrets}
 
 
+def scanner_for(docs: DataFrame, min_share: float = 2.0**-17) -> SecretScanner:
+    """A scanner whose guesser also knows each word that makes up `min_share` of all texts.
+
+    There are at most 1 / `min_share` of them. Words in credential contexts are not counted, so no
+    password becomes a word by being copied often.
+    """
+    texts = docs.select(F.make_valid_utf8(whole_text()).alias("text"))
+    counts = texts.mapInArrow(_count_words, "word string, n bigint").groupBy("word")
+    counts = materialize(counts.agg(*named(n="sum(n)")))
+    common = counts.where(F.col("n") >= min_share * counts.select(F.sum("n")).scalar())
+    ranked = common.toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+    return SecretScanner(guesser=Guesser([*COMMON_WORDS, *ranked["word"].to_pylist()]))
+
+
 def scan_secrets(docs: DataFrame, scanner: SecretScanner | None = None) -> DataFrame:
     """Add `secrets`: an array of (kind, start, end, guess_bits), ordered by start and then kind.
 
     Each whole text is scanned alone, so repeated rows get equal spans. A null text has none.
-    Spans of different kinds may overlap.
+    Spans of different kinds may overlap. An empty table stays empty, and an earlier column
+    `secrets` is replaced. Without a `scanner`, the `scanner_for` these rows is used.
     """
     schema = "secrets array<struct<kind: string, start: bigint, end: bigint, guess_bits: double>>"
-    return annotate(docs, (scanner or SecretScanner()).find_in_batch, schema)
+    return annotate(docs, (scanner or scanner_for(docs)).find_in_batch, schema)
 
 
 def redact_secrets(
@@ -104,28 +131,48 @@ def redact_secrets(
 ) -> DataFrame:
     """The same rows and columns, with one `mask` for each run of overlapping secrets.
 
-    A text without secrets, a null one included, stays as it is.
+    A text without secrets, a null one included, stays as it is. Any other is copied once, however
+    many it has.
     """
-    scanned = scan_secrets(docs.select(*named(row=F.struct("*"), text="text")), scanner)
-    text = F.when(F.size("secrets") > 0, _masked(mask)).otherwise(F.col("text"))
-    return scanned.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    scanner = scanner or scanner_for(docs)
+
+    def mask_batch(texts: pa.Array) -> dict:
+        found = zip(texts, scanner.find_in_batch(texts)["secrets"])
+        masked = [_masked(text.as_py(), own, mask) if own else None for text, own in found]
+        return {"masked": masked}
+
+    wrapped = docs.select(*named(row=F.struct("*"), text="text"))
+    row = F.col("row").withField("text", F.coalesce("masked", "text")).alias("row")
+    return annotate(wrapped, mask_batch, "masked string").select(row).select("row.*")
+
 
+def _context_values(text: str) -> Iterator[tuple[int, int]]:
+    for pattern in CONTEXTS:
+        for match in re.finditer(pattern, text, re.ASCII):
+            name, (start, end) = match.start(), match.span(match.lastindex)
+            is_key = match[0][1:4].lower() == "key" and _STRUCTURAL.search(text, name - 9, name)
+            if not (is_key or _REFERENCE.match(text[start:end]) or _opens_sentence(text, start)):
+                yield start, end
 
-def _values(pattern: str, text: str) -> Iterator[tuple[int, int]]:
-    return (match.span(match.lastindex) for match in re.finditer(pattern, text, re.ASCII))
 
+def _opens_sentence(text: str, start: int) -> bool:
+    return text[start - 2 : start] == ": " and bool(_PROSE.match(text, start))
 
-def _masked(mask: str) -> Column:
-    text = F.make_valid_utf8("text")
 
-    def after(done: Column, secret: Column) -> Column:
-        gap = F.substring(text, done.end + 1, secret.start - done.end)
-        grown = F.when(secret.start < done.end, done.text).otherwise(
-            F.concat(done.text, gap, F.lit(mask))
-        )
-        return F.struct(*named(text=grown, end=F.greatest(done.end, secret.end)))
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for (texts,) in batches:
+        for part in arrays.chunks(texts, 8 * arrays.CHUNK_BYTES):
+            prose = pc.replace_substring_regex(texts[part], _ANY_MATCH, " ")
+            codes, words, _ = arrays.lower_case_words(prose)
+            words, n = pc.ascii_trim(words, _AROUND_WORDS), np.bincount(codes, minlength=len(words))
+            counted = pa.record_batch({"word": words, "n": n})
+            yield counted.filter(pc.match_substring_regex(words, _DICTIONARY_WORD))
 
-    def finish(done: Column) -> Column:
-        return F.concat(done.text, F.substr(text, done.end + 1))
 
-    return F.aggregate("secrets", F.struct(*named(text="''", end="0L")), after, finish)
+def _masked(text: str, secrets: list[Secret], mask: str) -> str:
+    gaps, done = [], 0
+    for secret in secrets:
+        if secret.start >= done:
+            gaps.append(text[done : secret.start])
+        done = max(done, secret.end)
+    return mask.join([*gaps, text[done:]])

@@ -13,19 +13,24 @@ from forgepulse.llm.transducers import Arc, Transducer
 Symbol = IntEnum(
     "Symbol",
     "OTHER INSULT LEARNED_INSULT DOUBTFUL_INSULT INTENSIFIER INTENT VIOLENCE TARGET NEGATION "
-    "REPORT OPEN_QUOTE CLOSE_QUOTE PAUSE CLAUSE_END ABUSE",
+    "REPORT OPEN_QUOTE CLOSE_QUOTE PAUSE CLAUSE_END ABUSE SPEAKER THIRD_PARTY FUTURE",
     start=0,
 )
 INSULTS = (Symbol.INSULT, Symbol.LEARNED_INSULT, Symbol.DOUBTFUL_INSULT)
+INTENTS = (Symbol.INTENT, Symbol.FUTURE)
+TARGETS = (Symbol.TARGET, Symbol.THIRD_PARTY)
 
 # The English cue words of each class. Insults in any language are also learned from labels.
 SEED_WORDS = {
     Symbol.INSULT: "idiot idiots moron morons imbecile cretin stupid dumb loser losers scum "
     "worthless pathetic disgusting jerk bastard asshole bitch",
     Symbol.INTENSIFIER: "such total complete absolute utter fucking damn bloody",
-    Symbol.INTENT: "will i'll we'll gonna going should deserve deserves hope go",
+    Symbol.INTENT: "i'll we'll should deserve deserves hope go",
+    Symbol.FUTURE: "will gonna going",
+    Symbol.SPEAKER: "i we i've we've",
+    Symbol.THIRD_PARTY: "he he's she she's they they're",
     Symbol.VIOLENCE: "kill murder stab shoot strangle hurt beat die",
-    Symbol.TARGET: "you you're your yourself u ur he he's she she's him her they they're them",
+    Symbol.TARGET: "you you're your yourself u ur him her them",
     Symbol.NEGATION: "not never no nobody isn't aren't wasn't weren't don't won't wouldn't",
     Symbol.REPORT: "said says called calls wrote writes told claimed shouted quoted according",
 }
@@ -39,6 +44,7 @@ PRIOR_WEIGHTS = {
     "diluted": -1.0,
     "repeated": 1.0,
     "threat": 0.0,
+    "foretold": -3.0,
     "intensified": 1.0,
     "targeted": 2.0,
     "negated": -5.0,
@@ -47,6 +53,8 @@ PRIOR_WEIGHTS = {
 
 UNDILUTED_TOKENS = 128
 
+_REPORTING = ("verb", "report")
+
 
 def _insult(intensified: bool, symbol: Symbol) -> Arc:
     if symbol in INSULTS:
@@ -54,10 +62,16 @@ def _insult(intensified: bool, symbol: Symbol) -> Arc:
     return Arc(symbol == Symbol.INTENSIFIER, symbol)
 
 
-def _threat(intent: int, symbol: Symbol) -> Arc:
+def _threat(state: tuple[int, bool], symbol: Symbol) -> Arc:
+    """Violence soon after a word of intent. What a third party will do is only `foretold`."""
+    intent, by_others = state
     if symbol == Symbol.VIOLENCE and intent:
-        return Arc(0, Symbol.ABUSE, ("threat",))
-    return Arc(3 if symbol == Symbol.INTENT else _fade(intent, symbol), symbol)
+        return Arc((0, False), Symbol.ABUSE, ("threat", *["foretold"] * by_others))
+    if symbol in INTENTS:
+        return Arc((3, by_others and symbol == Symbol.FUTURE), symbol)
+    if remaining := _fade(intent, symbol):
+        return Arc((remaining, by_others), symbol)
+    return Arc((0, symbol == Symbol.THIRD_PARTY), symbol)
 
 
 def _target(state: tuple[int, int], symbol: Symbol) -> Arc:
@@ -65,7 +79,7 @@ def _target(state: tuple[int, int], symbol: Symbol) -> Arc:
     named, awaited = (_fade(words, symbol) for words in state)
     if symbol == Symbol.ABUSE:
         return Arc((named, 0), symbol, ("targeted",)) if state[0] else Arc((0, 2), symbol)
-    if symbol == Symbol.TARGET:
+    if symbol in TARGETS:
         return Arc((4, 0), symbol, ("targeted",) if state[1] else ())
     return Arc((named, awaited), symbol)
 
@@ -76,23 +90,43 @@ def _negation(denied: int, symbol: Symbol) -> Arc:
     return Arc(scope, symbol, weight)
 
 
-def _reported_speech(state: tuple[bool, bool], symbol: Symbol) -> Arc:
-    """A reporting verb holds to the end of its clause, a quotation until it is closed."""
-    reported = symbol == Symbol.REPORT or (state[0] and symbol != Symbol.CLAUSE_END)
-    quoted = symbol == Symbol.OPEN_QUOTE or (state[1] and symbol != Symbol.CLOSE_QUOTE)
-    weight = ("reported",) if symbol == Symbol.ABUSE and any(state) else ()
-    return Arc((reported, quoted), symbol, weight)
+def _reported_speech(state: tuple[str, bool], symbol: Symbol) -> Arc:
+    """Another's reporting verb holds to the next pause, a quotation until it is closed.
+
+    Speakers who report their own words say them again. A pause right after the verb ends nothing.
+    """
+    voice, quoted = state
+    weight = ("reported",) if symbol == Symbol.ABUSE and (quoted or voice in _REPORTING) else ()
+    if symbol == Symbol.REPORT:
+        voice = "own" if voice == "speaker" else "verb"
+    elif symbol == Symbol.CLAUSE_END or (symbol == Symbol.PAUSE and voice != "verb"):
+        voice = "own"
+    elif voice in _REPORTING:
+        voice = "report"
+    else:
+        voice = "speaker" if symbol == Symbol.SPEAKER else "own"
+    quoted = symbol == Symbol.OPEN_QUOTE or (quoted and symbol != Symbol.CLOSE_QUOTE)
+    return Arc((voice, quoted), symbol, weight)
 
 
 def _fade(words: int, symbol: Symbol) -> int:
     return 0 if symbol == Symbol.CLAUSE_END else max(0, words - 1)
 
 
+# Each transducer's start state and rule, in the order of their composition.
+STAGES = (
+    (False, _insult),
+    ((0, False), _threat),
+    ((0, 0), _target),
+    (0, _negation),
+    (("own", False), _reported_speech),
+)
+
+
 def build_grammar() -> Transducer:
     """The composition of the insult, threat, target, negation and reported-speech transducers."""
-    grammar = Transducer.build(False, _insult, Symbol)
-    stages = ((0, _threat), ((0, 0), _target), (0, _negation), ((False, False), _reported_speech))
-    for start, rule in stages:
+    grammar = Transducer.build(*STAGES[0], Symbol)
+    for start, rule in STAGES[1:]:
         grammar = grammar.compose(Transducer.build(start, rule, grammar.outputs))
     return grammar
 

@@ -7,19 +7,18 @@ the grammar. A document is toxic unless every one of its matched clauses is harm
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field, replace
-from functools import partial
 from math import log
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgepulse.functions.columns import named
 from forgepulse.llm import abuse_grammar, arrays
-from forgepulse.llm.abuse_grammar import INSULTS, PRIOR_WEIGHTS, SEED_WORDS, Symbol
+from forgepulse.llm.abuse_grammar import INSULTS, INTENTS, PRIOR_WEIGHTS, SEED_WORDS, Symbol
 from forgepulse.llm.columns import annotate, whole_text
 from forgepulse.llm.sampling import bounded_sample
 from forgepulse.llm.transducers import Transducer
@@ -28,7 +27,6 @@ from forgepulse.runtime import materialize, measure
 # A term is a whole word, or its first few letters followed by a dash.
 STEM_LENGTHS = range(3, 9)
 
-MAX_TERMS = 50_000
 VOTES_PER_TEXT = 3
 MIN_VOTES = 3
 MIN_REFUTING_DOCUMENTS = 10
@@ -88,7 +86,7 @@ class ToxicityModel:
         def rows_with(*cues: Symbol) -> np.ndarray:
             return np.searchsorted(offsets, np.flatnonzero(np.isin(symbols, cues)), "right") - 1
 
-        threats = np.intersect1d(rows_with(Symbol.INTENT), rows_with(Symbol.VIOLENCE))
+        threats = np.intersect1d(rows_with(*INTENTS), rows_with(Symbol.VIOLENCE))
         clauses = [[] for _ in range(len(texts))]
         for row in np.union1d(rows_with(*INSULTS), threats):
             own = symbols[offsets[row] : offsets[row + 1]].tolist()
@@ -100,7 +98,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add a `score` from 0 to 1, and for each matched clause the patterns found in it (`clauses`).
 
     Only the text is read, all of it, so repeated rows get equal scores. A null or empty text has
-    no clause and gets the model's background score.
+    no clause and gets the model's background score. An empty table stays empty, and columns named
+    like an output are replaced.
     """
     return annotate(docs, model.predict, "score double, clauses array<array<string>>")
 
@@ -186,20 +185,29 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"term": terms, "n": in_all, "n_toxic": in_toxic})
 
 
-def _votes(batches: Iterator[pa.RecordBatch], ranked: pa.Array) -> Iterator[pa.RecordBatch]:
-    """Each word stands for its best-ranked term, and each text votes for its best few words."""
-    for toxic, terms, rows, numbers in _chunks(batches):
-        ranks = np.append(pc.index_in(terms, ranked).fill_null(len(ranked)), len(ranked))
-        of_words = ranks[numbers].min(axis=0)
-        for _ in range(VOTES_PER_TEXT):
-            best = np.full(len(toxic), len(ranked))
-            np.minimum.at(best, rows, of_words)
-            of_words[of_words == best[rows]] = len(ranked)
-            yield pa.record_batch({"term": ranked.take(best[best < len(ranked)])})
+def _distinct_words(texts: pa.Array) -> dict:
+    codes, vocabulary, counts = _tokens(texts)
+    rows, codes = np.divmod(np.unique(arrays.part_numbers(counts) << 32 | codes), 1 << 32)
+    offsets = np.searchsorted(rows, np.arange(len(texts) + 1))
+    return {"words": pa.ListArray.from_arrays(offsets, vocabulary.take(codes))}
+
+
+def _votes(texts: DataFrame, terms: DataFrame) -> DataFrame:
+    """Each word stands for its best term, and each text votes for its best few of those."""
+    stems = [f"if(length(word) >= {n}, left(word, {n}) || '-', NULL)" for n in STEM_LENGTHS]
+    listed = annotate(texts, _distinct_words, "words array<string>")
+    words = listed.selectExpr("xxhash64(text) AS voter", "words")
+    words = words.selectExpr("voter", "explode(words) AS word")
+    held = words.selectExpr("*", f"explode(array(word, {', '.join(stems)})) AS term")
+    best = named(best="min(struct(-merit, term, n, precision))")
+    ballots = held.join(terms, "term").groupBy("voter", "word").agg(*best).drop("word").distinct()
+    place = F.row_number().over(Window.partitionBy("voter").orderBy("best"))
+    votes = ballots.withColumn("place", place).where(f"place <= {VOTES_PER_TEXT}")
+    return votes.groupBy("best.term", "best.n", "best.precision").count()
 
 
-def _notable_terms(examples: DataFrame, base_rate: float) -> list[Row]:
-    """The seed insults that the labels have `refuted`, then the telling terms from the best on."""
+def _notable_terms(examples: DataFrame, base_rate: float) -> DataFrame:
+    """The seed insults that the labels have `refuted`, and telling terms with their `merit`."""
     counts = examples.mapInArrow(_count_terms, "term string, n bigint, n_toxic bigint")
     counts = counts.groupBy("term").agg(*named(n="sum(n)", precision="sum(n_toxic) / sum(n)"))
     # The exponent of the Chernoff bound on so many documents being toxic by chance.
@@ -215,25 +223,24 @@ def _notable_terms(examples: DataFrame, base_rate: float) -> list[Row]:
     letters_short = f"if(endswith(term, '-'), {STEM_LENGTHS.stop + 1} - length(term), 0)"
     merit = evidence * F.expr(f"pow(0.95D, {letters_short})")
     notable = counts.where(is_telling | is_refuted).withColumn("refuted", is_refuted)
-    return notable.orderBy(F.desc("refuted"), merit.desc(), "term").take(MAX_TERMS)
+    return materialize(notable.withColumn("merit", merit))
 
 
 def _learn_lexicon(examples: DataFrame, base_rate: float) -> dict[str, Symbol]:
     """The seed words, less the insults that the labels refute, and the terms that they bring out.
 
     Rare words of a toxic text look telling too. So each toxic text votes only for its few terms
-    with the most evidence, and terms need several votes.
+    with the most evidence, and terms need several votes. That leaves no more terms than texts.
     """
     notable = _notable_terms(examples, base_rate)
+    votes = _votes(examples.where("toxic"), notable.where("NOT refuted"))
     # One imagined clean document keeps a term with few examples doubtful.
-    precisions = {x.term: x.precision * x.n / (x.n + 1) for x in notable if not x.refuted}
-    vote = partial(_votes, ranked=pa.array(precisions.keys(), pa.string()))
-    votes = examples.where("toxic").mapInArrow(vote, "term string").groupBy("term").count()
-    learned = {
-        term: Symbol.DOUBTFUL_INSULT if precisions[term] < SURE_PRECISION else Symbol.LEARNED_INSULT
-        for term, _ in sorted(votes.where(f"count >= {MIN_VOTES}").collect())
-    }
-    return learned | _seed_lexicon() | {row.term: Symbol.OTHER for row in notable if row.refuted}
+    is_sure = f"precision * n / (n + 1) >= {SURE_PRECISION}"
+    elected = votes.where(f"count >= {MIN_VOTES}").selectExpr("term", is_sure).collect()
+    kinds = {False: Symbol.DOUBTFUL_INSULT, True: Symbol.LEARNED_INSULT}
+    learned = {term: kinds[sure] for term, sure in sorted(elected)}
+    refuted = {row.term: Symbol.OTHER for row in notable.where("refuted").collect()}
+    return learned | _seed_lexicon() | refuted
 
 
 def _fit_weights(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:

@@ -1,11 +1,13 @@
 """The abusive sentences and words here are made up for the tests."""
 
 import random
+from math import exp, prod
 
 import pyarrow as pa
 import pytest
 
 from forgepulse.llm import jobs
+from forgepulse.llm.abuse_grammar import STAGES, Symbol
 from forgepulse.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
 from forgepulse.llm.transducers import Arc, Transducer
 from tests.llm.corpora import documents, odd_rows, prose
@@ -41,6 +43,10 @@ def test_composition_equals_running_one_machine_after_the_other():
         ("I’ll kill you", ["threat targeted"], True),
         ("I will never hurt you", ["threat negated targeted"], False),
         ("This will kill the process", ["threat"], False),
+        ("I told you, you are a worthless idiot", ["insult targeted insult targeted"], True),
+        ("She said, you are scum", ["insult targeted reported"], False),
+        ("They will beat them in the final", ["threat foretold targeted"], False),
+        ("They should die", ["threat targeted"], True),
         ("Kill the process; die Katze", [], False),
         ("", [], False),
     ],
@@ -51,6 +57,25 @@ def test_clauses_are_scored_in_their_setting(built_in, text, patterns, toxic):
     assert (result["score"] >= 0.5).tolist() == [False, toxic, False]
 
 
+def test_batched_scores_equal_the_five_rules_applied_word_by_word(built_in):
+    def slow_score(words):
+        states, clauses, weight = [start for start, _ in STAGES], [], []
+        for word in [*words, "."]:
+            symbol = built_in.lexicon.get(word, Symbol.OTHER)
+            for stage, (_, rule) in enumerate(STAGES):
+                states[stage], symbol, step = rule(states[stage], symbol)
+                weight += step
+            if weight and symbol == Symbol.CLAUSE_END:
+                clauses.append(sum(built_in.weights[name] for name in ["clause", *weight]))
+                weight = []
+        return 1 - (1 - built_in.background) * prod(1 / (1 + exp(logit)) for logit in clauses)
+
+    rng, vocabulary = random.Random(3), [*built_in.lexicon, *["filler", ",", "."] * 8]
+    texts = [rng.choices(vocabulary, k=rng.randrange(15)) for _ in range(2000)]
+    found = built_in.predict(pa.array([" ".join(words) for words in texts]))["score"]
+    assert found == pytest.approx([slow_score(words) for words in texts])
+
+
 def test_unknown_insults_are_learned_with_their_inflections(spark):
     rng = random.Random(6)
     insults = [f"zork{prose(rng, 1)}" if at % 8 == 0 else "" for at in range(240)]

@@ -4,7 +4,9 @@ An item that may differ by k edits is split into k + 1 *pieces*, so any match ho
 unchanged. One automaton finds all pieces in a single pass, and Myers' algorithm then measures the
 distance around each hit. Most hits are chance, so the pigeonhole argument is used twice: some
 *team* of j neighbouring pieces matches with fewer than j edits, and a team fits a machine word,
-which lets thousands of hits be screened at once. No match within the budget is lost.
+which lets thousands of hits be screened at once. Items that share only a stretch with a text,
+such as a common prompt, are then ruled out by counting their 4-grams. No match within the budget is
+lost.
 """
 
 from collections import defaultdict
@@ -17,6 +19,7 @@ from math import ceil
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +35,7 @@ WORD_BITS = 64
 MAX_TEAM_PIECES = 3
 SCREEN_ALPHABET = 64
 HITS_PER_SCREEN = 1 << 13
+GRAM = 4
 
 
 def benchmark_overlaps(docs: DataFrame, items: DataFrame, error_rate: float = 0.1) -> DataFrame:
@@ -42,7 +46,8 @@ def benchmark_overlaps(docs: DataFrame, items: DataFrame, error_rate: float = 0.
 
     Null and blank texts match nothing, on either side. Texts of any length are searched whole.
     Matches are ordered by item, and one that occurs several times has its smallest distance.
-    Repeated documents get equal rows, and equal items under several ids all match.
+    Repeated documents get equal rows, and equal items under several ids all match. An empty table
+    of documents gives no rows, one of items no matches, and other columns are ignored.
     """
     found = _matches(docs, items, error_rate).groupBy("key")
     found = found.agg(*named(matches="sort_array(collect_set(struct(item_id, distance)))"))
@@ -104,6 +109,12 @@ def _screen_symbols(text: str) -> np.ndarray:
     return (np.frombuffer(text.encode("utf-32-le"), np.uint32) % SCREEN_ALPHABET).astype(np.uint8)
 
 
+def _grams(text: str) -> np.ndarray:
+    """A number for each `GRAM` neighbouring characters, equal where they are."""
+    symbols = _screen_symbols(text)
+    return np.ndarray((max(0, len(symbols) - GRAM + 1),), f"<u{GRAM}", symbols, strides=(1,))
+
+
 class PieceIndex:
     """The pieces of non-empty patterns, ready to be searched for. No text may hold a line feed."""
 
@@ -126,6 +137,10 @@ class PieceIndex:
             symbols = _screen_symbols(patterns[number][first : first + length])
             np.bitwise_or.at(positions, symbols, 1 << np.arange(length, dtype=np.uint64))
 
+        grams = [_grams(pattern) for pattern in patterns]
+        self._grams = np.concatenate(grams)
+        self._gram_offsets = arrays.offsets_of([len(own) for own in grams])
+        self._spoilable = GRAM * np.array(self.budgets)
         self._uses = np.array(list(chain.from_iterable(uses.values())))
         self._use_offsets = arrays.offsets_of([len(places) for places in uses.values()])
         self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
@@ -140,9 +155,11 @@ class PieceIndex:
         alignments = defaultdict(set)
         for hit_ends, numbers, starts in self._screened_hits(joined):
             rows = np.searchsorted(offsets, hit_ends) - 1
-            likely = np.unique(np.column_stack([rows, numbers, starts - offsets[rows]]), axis=0)
-            for row, number, start in likely.tolist():
-                alignments[row, number].add(start)
+            for row in np.unique(rows).tolist():
+                own = np.flatnonzero(rows == row)
+                own = own[self._share_enough(texts[row], numbers[own])]
+                for number, start in zip(numbers[own].tolist(), starts[own] - offsets[row]):
+                    alignments[row, number].add(int(start))
         return {
             (row, number): distance
             for (row, number), starts in alignments.items()
@@ -172,6 +189,15 @@ class PieceIndex:
         distances = myers.edit_distances(matches, lengths.astype(np.uint64))
         return reduce(np.minimum, distances) <= budgets
 
+    def _share_enough(self, text: str, numbers: np.ndarray) -> np.ndarray:
+        """Whether the text lacks no more of each pattern's grams than its edits can spoil."""
+        distinct, places = np.unique(numbers, return_inverse=True)
+        firsts = self._gram_offsets[distinct]
+        counts = self._gram_offsets[distinct + 1] - firsts
+        held = pc.is_in(self._grams[arrays.ranges(firsts, counts)], pa.array(_grams(text).copy()))
+        lacking = arrays.offsets_of(~held.to_numpy(zero_copy_only=False))
+        return (np.diff(lacking[arrays.offsets_of(counts)]) <= self._spoilable[distinct])[places]
+
     def _verify(self, text: str, number: int, starts: set[int]) -> int:
         """Overlapping surroundings are searched as one, so no character is read twice."""
         pattern, budget = self.patterns[number], self.budgets[number]

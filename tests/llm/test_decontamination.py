@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from forgepulse.llm import decontamination, jobs
 from forgepulse.llm.myers import best_distance
-from tests.llm.corpora import documents, odd_rows
+from tests.llm.corpora import documents, edited, odd_rows, prose, saved
 
 ITEMS = "item_id long, text string"
 QUESTION = "Which planet of the solar system has the most moons?"
@@ -74,6 +74,27 @@ def test_leaks_are_found_despite_case_spacing_and_typos(spark, monkeypatch, part
     assert (kept.columns, kept.count()) == (docs.columns, len(found) - 2)
 
 
+def test_a_prompt_that_all_items_share_starts_no_verification(monkeypatch):
+    rng, prompt = random.Random(1), "answer the following question briefly:"
+    patterns = [f"{prompt} {prose(rng, 20, 'abcdefghijklmnop')}" for _ in range(300)]
+    index, verified = decontamination.PieceIndex(patterns, Fraction(1, 10)), []
+    verify = index._verify
+    monkeypatch.setattr(index, "_verify", lambda *case: verified.append(case) or verify(*case))
+    assert index.search([f"{prompt} nothing", patterns[7]]) == {(1, 7): 0}
+    assert len(verified) == 1
+
+
+def test_the_job_equals_a_table_of_edit_distances(spark, tmp_path):
+    rng = random.Random(2)
+    items = [(item, prose(rng, 10)) for item in range(4)] + [(4, "ab")]
+    rows = [(at, f"{prose(rng, 3)} {edited(rng, items[at % 4][1], at % 3)}") for at in range(40)]
+    tables = {"documents": documents(spark, rows), "benchmark": documents(spark, items, ITEMS)}
+    found = jobs.benchmark_leaks(spark, saved(tmp_path, **tables)).orderBy("doc_id").collect()
+    for (_, text), row in zip(rows, found, strict=True):
+        distances = [(item, slow_distance(x, text), len(x) // 10) for item, x in items]
+        assert row.matches == [(item, edits) for item, edits, most in distances if edits <= most]
+
+
 def test_empty_tables(spark):
     docs, items = documents(spark, [(1, QUESTION)]), documents(spark, [(1, QUESTION)], ITEMS)
     assert decontamination.benchmark_overlaps(docs.limit(0), items).collect() == []

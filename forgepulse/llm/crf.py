@@ -43,7 +43,9 @@ class ChainCRF:
     ) -> Self:
         """Maximize the L2-penalized conditional likelihood of non-empty sequences, by RMSProp."""
         positions = [names for sequence, _ in examples for names in sequence]
-        names, columns = np.unique([name for x in positions for name in x], return_inverse=True)
+        names = sorted({name for names in positions for name in names})
+        places = {name: place for place, name in enumerate(names)}
+        columns = np.array([places[name] for names in positions for name in sorted(names)])
         rows = arrays.part_numbers([len(names) for names in positions])
         labels = np.concatenate([labels for _, labels in examples]).astype(int)
         lengths = np.array([len(labels) for _, labels in examples])
@@ -60,7 +62,7 @@ class ChainCRF:
             gradient -= penalty * parameters
             squares = 0.9 * squares + gradient**2
             parameters += 0.3 * gradient / np.sqrt(squares)
-        return cls(dict(zip(names.tolist(), weights.tolist())), transitions.tolist())
+        return cls(dict(zip(names, weights.tolist())), transitions.tolist())
 
 
 def marginals(

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
 
@@ -10,6 +11,7 @@ BLOCK_TAGS = frozenset(
     "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu "
     "nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
 # Elements whose content is not prose for a reader: fallbacks, embedded media and controls.
@@ -21,9 +23,9 @@ UNSEEN_TAGS = frozenset(
 IMPLIED_ENDS = {"li": "li", "dt": "dt dd", "dd": "dt dd", "td": "td th", "th": "td th"}
 IMPLIED_ENDS |= {"tr": "td th tr"}
 
-# The regions of a page, and the words that name them in tags, ids, classes and ARIA roles.
+# The regions of a page, and the words that hint at them in tags, ids, classes and ARIA roles.
 REGION_WORDS = {
-    "comments": "comment comments reply replies discussion responses disqus",
+    "comments": "comment comments reply replies responses disqus",
     "advert": "ad ads adv advert adverts advertisement sponsor sponsored promo banner",
     "notice": "cookie cookies consent gdpr notice alert popup modal dialog paywall disclaimer",
     "form": "form newsletter subscribe signup login search",
@@ -40,8 +42,6 @@ _DESCRIPTION = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
-MAX_REGION_DEPTH = 8
-
 # Markup that is left open runs to the end of the page, so no character is scanned twice.
 _MARKUP = re.compile(
     r"""<(?:
@@ -55,11 +55,24 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 
 
+@dataclass(eq=False)
+class Element:
+    """A block or a named inline element, with the `words` of its names and their `regions`.
+
+    The words of an id begin with `#`.
+    """
+
+    tag: str
+    words: list[str]
+    regions: list[str]
+    parent: "Element | None"
+
+
 class Setting(NamedTuple):
-    """What an element's ancestors say: the innermost `tags` of blocks, and all `regions`."""
+    """Where text stands: in which element and kind of block, and whether it is linked or hidden."""
 
-    tags: tuple[str, str] = ("body", "html")
-    regions: tuple[str, ...] = ()
+    element: Element
+    block_tag: str = "body"
     in_link: bool = False
     unseen: bool = False
 
@@ -93,13 +106,15 @@ def leaf_blocks(html: str) -> list[Block]:
     return page.blocks
 
 
-def _region(tag: str, attributes: dict[str, str]) -> str | None:
-    if not attributes or tag in ("html", "body"):
-        return _REGION_OF.get(tag)
-    names = " ".join(attributes.get(name, "") for name in ("id", "class", "role"))
-    words = [tag, *_NAME_WORD.findall(_DESCRIPTION.sub("", names))]
-    named = {_REGION_OF.get(word.lower()) for word in words}
-    return next((region for region in REGION_WORDS if region in named), None)
+def _name_words(tag: str, attributes: dict[str, str]) -> list[str]:
+    # The id of a heading is an anchor made from its text.
+    marks = {"class": "", "role": ""} | ({} if tag in HEADINGS else {"id": "#"})
+    return [
+        mark + word.lower()
+        for name, mark in marks.items()
+        if name in attributes
+        for word in _NAME_WORD.findall(_DESCRIPTION.sub("", attributes[name]))
+    ]
 
 
 class _Page:
@@ -107,14 +122,14 @@ class _Page:
 
     def __init__(self) -> None:
         self.blocks: list[Block] = []
-        self._open = [("", Setting())]
+        self._open = [("", Setting(Element("body", [], [], None)))]
         self._open_tags = Counter()
         self._parts: list[tuple[str, Setting]] = []
 
     def open(self, tag: str, attributes: str) -> None:
         if tag in BLOCK_TAGS:
             for implied in ["p", *IMPLIED_ENDS.get(tag, "").split()]:
-                if self._open[-1][1].tags[0] == implied:
+                if self._open[-1][1].block_tag == implied:
                     self.close(implied)
             if not self._open[-1][1].unseen:
                 self.end_block()
@@ -148,15 +163,16 @@ class _Page:
             self.blocks.append(Block(" ".join(words), longest[1], linked / sum(sizes)))
 
     def _setting_of(self, tag: str, attributes: dict[str, str]) -> Setting:
-        tags, regions, in_link, unseen = self._open[-1][1]
+        element, block_tag, in_link, unseen = self._open[-1][1]
         # Highlighted source code uses classes such as `comment` in another sense.
-        region = None if tags[0] == "pre" else _region(tag, attributes)
-        if region and regions[-1:] != (region,):
-            regions = (*regions[1 - MAX_REGION_DEPTH :], region)
+        words = _name_words(tag, attributes) if attributes and block_tag != "pre" else []
+        if (words or tag in BLOCK_TAGS) and tag not in ("html", "body"):
+            regions = {_REGION_OF.get(word.lstrip("#")) for word in (tag, *words)} - {None}
+            element = Element(tag, words, sorted(regions), element)
         hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
         return Setting(
-            (tag, tags[0]) if tag in BLOCK_TAGS else tags,
-            regions,
+            element,
+            tag if tag in BLOCK_TAGS else block_tag,
             in_link or (tag == "a" and "href" in attributes),
             unseen or tag in UNSEEN_TAGS or bool(hidden),
         )

@@ -1,19 +1,16 @@
 """Extract a page's main text by labelling its leaf blocks with a conditional random field."""
 
-from collections.abc import Sequence
-
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forgepulse.llm.block_features import block_features
 from forgepulse.llm.columns import annotate
 from forgepulse.llm.crf import ChainCRF
-from forgepulse.llm.dom_blocks import Block, leaf_blocks
+from forgepulse.llm.dom_blocks import leaf_blocks
 from forgepulse.llm.sampling import bounded_sample
 from forgepulse.llm.starter_pages import starter_pages
 
-MAX_TRAINING_PAGE_CHARS = 200_000
-
 # A page that the caller has labelled counts for this many built-in ones.
 LABELLED_PAGE_WEIGHT = 10
 
@@ -22,7 +19,9 @@ def extract_main_text(pages: DataFrame, model: ChainCRF) -> DataFrame:
     """Add `text`: the blocks of `html` that belong to the article, in order, one on each line.
 
     Each whole page is read alone, so repeated rows get equal texts. A null page, or one without
-    main content, gives an empty text. Markup may be broken, cut off or nested to any depth.
+    main content, gives an empty text. Markup may be broken, cut off or nested to any depth. A
+    block whose labels tie is left out. An empty table stays empty, and an earlier `text` is
+    replaced.
     """
 
     def extract(html: pa.Array) -> dict:
@@ -38,67 +37,30 @@ def main_text(html: str, model: ChainCRF) -> str:
     return "\n".join([block.text for block, keep in zip(blocks, is_main) if keep])
 
 
-def train_extractor(pages: DataFrame, max_pages: int = 200, num_starters: int = 800) -> ChainCRF:
+def train_extractor(
+    pages: DataFrame | None = None, max_pages: int = 200, num_starters: int = 1500
+) -> ChainCRF:
     """Fit on built-in labelled pages and at most `max_pages` of (html, main_text), picked by hash.
 
-    A block is labelled as main if it is a line of `main_text`. Where that is null, a page that
-    marks up its article is labelled by that markup, and any other page is skipped. Only pages of
-    up to `MAX_TRAINING_PAGE_CHARS` are picked.
+    A block is labelled as main if it is a line of `main_text`. Pages of any length are used, and
+    those with a null in either column are skipped. Only their features leave the executors.
     """
-    size = F.greatest(F.length("html"), F.length("main_text"))
-    usable = pages.where(F.col("html").isNotNull() & (size <= MAX_TRAINING_PAGE_CHARS))
-    sample = bounded_sample(usable.select("html", "main_text"), max_pages, F.xxhash64("html"))
-    examples = [_labelled(html, known_text) for html, known_text in starter_pages(num_starters)]
-    for html, known_text in sample.collect():
-        features, labels = _labelled(html, known_text)
-        if labels and known_text is not None:
-            examples += [(features, labels)] * LABELLED_PAGE_WEIGHT
-        elif any(labels):
-            examples.append((features, labels))
+    examples = [labelled_blocks(*page) for page in starter_pages(num_starters)]
+    if pages is not None:
+        examples += _sampled_examples(pages, max_pages) * LABELLED_PAGE_WEIGHT
     return ChainCRF.fit(examples)
 
 
-def block_features(blocks: Sequence[Block]) -> list[list[str]]:
-    """Ancestor and text features of each block.
-
-    Text says more about a block the less its ancestors do, so most features come in one version
-    for each placement, and for whether the page marks up any main region.
-    """
-    placements = [_placement(block.setting.regions) for block in blocks]
-    marked = "main" in placements
-    features = []
-    for (text, setting, link_share), placement in zip(blocks, placements):
-        tag, parent = setting.tags
-        context = f"{placement},{marked}"
-        features.append(
-            [
-                placement,
-                context,
-                f"regions={'>'.join(setting.regions[-2:])}",
-                f"{context},tag={tag}",
-                f"{context},parent={parent}",
-                f"{context},length={min(len(text).bit_length(), 9)}",
-                f"{context},links={round(2 * link_share)}",
-                f"{context},sentence={text[-1] in '.!?。'}",
-                f"{context},copyright={'©' in text}",
-            ]
-        )
-    return features
-
-
-def _labelled(html: str, known_text: str | None) -> tuple[list[list[str]], list[bool]]:
-    blocks = leaf_blocks(html)
-    if known_text is None:
-        return block_features(blocks), [_placement(x.setting.regions) == "main" for x in blocks]
-    lines = set(known_text.split("\n"))
+def labelled_blocks(html: str, known_text: str) -> tuple[list[list[str]], list[bool]]:
+    """The features of a page's blocks, and whether each is a line of its known main text."""
+    blocks, lines = leaf_blocks(html), set(known_text.split("\n"))
     return block_features(blocks), [block.text in lines for block in blocks]
 
 
-def _placement(regions: tuple[str, ...]) -> str:
-    """Whether the regions around a block make it `main`, `boilerplate` or leave it `unmarked`."""
-    if regions[-2:] == ("main", "header"):
-        regions = regions[:-1]
-    if not regions:
-        return "unmarked"
-    # Some sites wrap the whole page in a form.
-    return "main" if regions[-1] == "main" and {*regions} <= {"main", "form"} else "boilerplate"
+def _sampled_examples(pages: DataFrame, max_pages: int) -> list[tuple]:
+    schema = "features array<array<string>>, labels array<boolean>"
+    label = F.udf(labelled_blocks, schema, useArrow=False)
+    labelled = pages.select("html", "main_text").dropna()
+    sample = bounded_sample(labelled, max_pages, F.xxhash64("html"))
+    examples = sample.select(label("html", "main_text")).collect()
+    return [tuple(example) for (example,) in examples if example.labels]

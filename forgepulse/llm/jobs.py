@@ -101,8 +101,7 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page."""
     pages = read_table(spark, data_dir, "pages")
-    model = html_extraction.train_extractor(pages.selectExpr("html", "string(NULL) AS main_text"))
-    extracted = html_extraction.extract_main_text(pages, model)
+    extracted = html_extraction.extract_main_text(pages, html_extraction.train_extractor())
     return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
 
 

@@ -1,14 +1,16 @@
 """Labelled pages in common layouts, so that an extractor knows more than one site's markup.
 
 The pages are put together from the hand-labelled fragments below, and filled with made-up words.
-In a fragment, S stands for a short phrase, P for a paragraph and L for a link.
+In a fragment, S stands for a short phrase, P for a paragraph and L for a link. N is a name that
+hints at some boilerplate, and `N:menu` one that hints at menus. Wrappers get such names at random,
+as they do on real sites, so that no name alone gives a block away.
 """
 
 import random
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
-from forgepulse.llm.dom_blocks import leaf_blocks
+from forgepulse.llm.dom_blocks import REGION_WORDS, leaf_blocks
 
 ARTICLE_PARTS = (
     *["<p>P</p>"] * 6,
@@ -18,10 +20,17 @@ ARTICLE_PARTS = (
     "<h2>S</h2>",
     "<h3>S</h3>",
     "<div>P</div>",
+    "<div><div><div>P</div></div></div>",
+    "<div class='row'><div class='col text'><p>P</p></div></div>",
     "<ul><li>S</li><li>P</li><li>S L</li></ul>",
     "<ol><li>S</li><li>S</li></ol>",
     "<blockquote><p>P</p></blockquote>",
     "<section><h2>S</h2><p>P</p></section>",
+    *[
+        f"<section id='{name}'><h2>{name}</h2><p>P</p><p>P</p></section>"
+        for name in ("introduction", "results", "discussion")
+    ],
+    "<section id='discussion'><p>P</p></section>",
     "<pre>S</pre>",
     "<figure><figcaption>S</figcaption></figure>",
     "<table><tr><th>S</th><td>S</td><td>P</td></tr></table>",
@@ -30,15 +39,41 @@ TITLES = ("<h1>S</h1>", "<h1>S</h1>", "<header><h1>S</h1></header>", "<h2>S</h2>
 CONTAINERS = (
     "<article>{}</article>",
     "<main>{}</main>",
-    "<div class='post'>{}</div>",
+    "<main><article>{}</article></main>",
+    "<article><div><div class='body'>{}</div></div></article>",
+    "<div class='N:main'>{}</div>",
+    "<div id='N:main'>{}</div>",
+    "<article class='N:main N-open'>{}</article>",
     "<div>{}</div>",
     "<table><tr><td>{}</td></tr></table>",
+    "{}",
+)
+WRAPPERS = (
+    *["{}"] * 4,
+    "<div class='page'>{}</div>",
+    "<div class='N-wrap'>{}</div>",
+    "<div class='N:main-N'>{}</div>",
+    "<div id='N'><div class='inner'>{}</div></div>",
+    "<section class='N N'>{}</section>",
+    "<form>{}</form>",
+)
+
+# Boilerplate that only a heading announces, at the end of the container.
+ENDINGS = (
+    "<h2>3 Comments</h2><p>P</p><p>P</p><p>P</p>",
+    "<h3>Comments</h3><div><p>S</p><p>P</p></div><div><p>S</p><p>P</p></div>",
+    "<section><h2>Reader comments (2)</h2><ul><li>P</li><li>P</li></ul></section>",
+    "<h2>12 Responses</h2><div><p>P</p></div><div><p>P</p></div>",
+    "<h3>1 Comment</h3><p>P</p><h3>Leave a reply</h3><p>P</p>",
+    "<h2>Related posts</h2><p>L</p><p>L</p>",
 )
 
 # Boilerplate that may also interrupt or close an article, inside its container.
 INSERTS = (
     "<div class='ad'>P</div>",
     "<div class='ad'><p>P</p></div>",
+    *["<div class='N'>P</div>", "<div id='N'><p>P</p></div>", "<div class='N-box'>S</div>"] * 2,
+    "<section class='N'><h3>S</h3><p>P</p><p>P</p></section>",
     "<p class='sponsored'>S L</p>",
     "<div class='notice'><p>P</p></div>",
     "<p class='cookie'>P</p>",
@@ -51,6 +86,8 @@ INSERTS = (
     "<section id='comments'><h2>S</h2><div><p>P</p><p>P</p></div><div><p>P</p></div></section>",
     "<ol class='comments'><li><article><header>S</header><p>P</p><p>P</p></article></li></ol>",
     "<div class='comment'><div class='content'>P</div></div>",
+    "<div id='N:comments'><article><p>P</p></article><article><p>P</p></article></div>",
+    "<div class='discussion'><div><p>P</p></div><div><p>P</p></div></div>",
 )
 
 # Boilerplate that only stands around the container.
@@ -70,30 +107,41 @@ SURROUNDINGS = (
 )
 
 
-def starter_pages(count: int, seed: int = 0) -> Iterator[tuple[str, str]]:
+def starter_pages(
+    count: int, seed: int = 0, wrappers: Sequence[str] = WRAPPERS
+) -> Iterator[tuple[str, str]]:
     """`count` pairs of a page's HTML and its main text."""
     rng = random.Random(seed)
+    made_up = ["".join(rng.choices("aeinorst", k=rng.randint(2, 8))) for _ in range(5000)]
 
     def words(least: int, most: int) -> str:
-        sizes = rng.choices(range(2, 9), k=rng.randint(least, most))
-        return " ".join("".join(rng.choices("aeinorst", k=size)) for size in sizes)
+        return " ".join(rng.choices(made_up, k=rng.randint(least, most)))
 
-    fillers = {
-        "S": lambda: words(2, 7),
-        "P": lambda: words(8, rng.choice([20, 90])) + ".",
-        "L": lambda: f"<a href='/'>{words(2, 4)}</a>",
-    }
+    def filler(slot: re.Match) -> str:
+        match slot[1]:
+            case "S":
+                return words(2, 7)
+            case "P":
+                return words(8, rng.choice([20, 90])) + "."
+            case "L":
+                return f"<a href='/'>{words(2, 4)}</a>"
+        region = slot[2] or rng.choice([name for name in REGION_WORDS if name != "main"])
+        return rng.choice(REGION_WORDS[region].split())
 
-    def some(fragments: tuple[str, ...], least: int, most: int) -> list[str]:
+    def some(fragments: Sequence[str], least: int = 1, most: int = 1) -> list[str]:
         chosen = rng.choices(fragments, k=rng.randint(least, most))
-        return [re.sub(r"\b[SPL]\b", lambda slot: fillers[slot[0]](), part) for part in chosen]
+        return [re.sub(r"\b([SPLN])\b(?::(\w+))?", filler, part) for part in chosen]
+
+    def surrounded(html: str, most: int) -> str:
+        before, after = ("".join(some(SURROUNDINGS * 2 + INSERTS, 0, most)) for _ in range(2))
+        return before + html + after
 
     for _ in range(count):
-        container = rng.choice(CONTAINERS)
-        is_marked = bool(leaf_blocks(container.format("text"))[0].setting.regions)
-        parts = some(TITLES if is_marked else TITLES[:1], 1, 1) + some(ARTICLE_PARTS, 1, 9)
+        (container,), (wrapper,) = some(CONTAINERS), some(wrappers)
+        is_plain_article = wrapper == "{}" and container.startswith(("<article>", "<main>"))
+        parts = some(TITLES if is_plain_article else TITLES[:3]) + some(ARTICLE_PARTS, 1, 9)
         main_text = "\n".join(block.text for block in leaf_blocks("".join(parts)))
         for insert in some(INSERTS, 0, 2):
             parts.insert(rng.randint(0, len(parts)), insert)
-        before, after = ("".join(some(SURROUNDINGS + INSERTS, 0, 3)) for _ in range(2))
-        yield before + container.format("".join(parts)) + after, main_text
+        article = container.format("".join(parts + some(ENDINGS, 0, rng.randint(0, 1))))
+        yield surrounded(wrapper.format(surrounded(article, 1)), 2), main_text

@@ -10,7 +10,13 @@ import pytest
 from forgepulse.llm import jobs
 from forgepulse.llm.crf import ChainCRF, marginals
 from forgepulse.llm.dom_blocks import leaf_blocks
-from forgepulse.llm.html_extraction import extract_main_text, main_text, train_extractor
+from forgepulse.llm.html_extraction import (
+    extract_main_text,
+    labelled_blocks,
+    main_text,
+    train_extractor,
+)
+from forgepulse.llm.starter_pages import starter_pages
 from tests.llm.corpora import documents
 
 LABELLED = "html string, main_text string"
@@ -59,6 +65,14 @@ def test_blocks_are_decoded_whatever_the_markup(html, texts):
         "<div><a href=/>Home</a> <a href=/a>News</a></div><div>{article}</div><div>© Daily</div>",
         "<main><article>{article}</article><div id=comments><article><p>{other}</article></div>",
         "{article}",
+        "<div class=content-sidebar-wrap><main><article>{article}</article></main></div>",
+        "<div class='layout right-sidebar'><article>{article}</article><aside>{other}</div>",
+        "<div class='widget Blog'><article>{article}</article></div>",
+        "<div class=header-fixed><nav>{other}</nav><article>{article}</article></div>",
+        "<article class='post comments-open'>{article}</article><div id=comments>{other}</div>",
+        "<article class='story legal'>{article}</article>",
+        "<main>{article}<h2>3 Comments</h2><p>{other}</p><p>{other}</p></main>",
+        "<main><article>{article}</article><h2>3 Comments</h2><div><p>{other}</p></div></main>",
     ],
 )
 def test_the_article_is_found_in_unseen_layouts(model, layout):
@@ -68,6 +82,33 @@ def test_the_article_is_found_in_unseen_layouts(model, layout):
     assert main_text(html, model) == f"Flood\n{STORY}\n{STORY}\nSo it goes."
 
 
+def test_an_articles_own_anchors_are_no_boilerplate(model):
+    html = f"<article><h1 id=social-impact>Social impact</h1><p>{STORY}"
+    html += f"<section id=discussion><h2>Discussion</h2><p>{STORY}</section></article>"
+    assert main_text(html, model) == f"Social impact\n{STORY}\nDiscussion\n{STORY}"
+
+
+def test_accuracy_on_layouts_that_are_left_out_of_training(model):
+    wrappers = [
+        "<div class='layout left-N'><div><div>{}</div></div></div>",
+        "<table id='N-grid'><tr><td class='N'>{}</td></tr></table>",
+        "<center class='N-fixed'><div class='N Blog'>{}</div></center>",
+    ]
+    pages = [labelled_blocks(*page) for page in starter_pages(300, seed=1, wrappers=wrappers)]
+    hits = np.concatenate([np.equal(model.decode(features), labels) for features, labels in pages])
+    assert hits.mean() > 0.98
+
+
+def test_a_very_long_labelled_page_teaches_too(spark):
+    html = f"<!--{' ' * 300_000}--><article><p>{STORY}</p><p class=teaser>{CHATTER}</p></article>"
+    taught = train_extractor(spark.createDataFrame([(html, STORY)], LABELLED), num_starters=50)
+    assert main_text(html, taught) == STORY
+
+
+def test_a_tie_leaves_a_block_out():
+    assert ChainCRF({}, [[0.0, 0.0], [0.0, 0.0]]).decode([["a"], ["b"]]) == [False, False]
+
+
 def test_labelled_pages_teach_new_conventions(spark, model):
     html = f"<article><p>{STORY}</p><address>{CHATTER}</address><p>{STORY}</p></article>"
     taught = train_extractor(spark.createDataFrame([(html, STORY)] * 20, LABELLED), num_starters=50)

@@ -2,7 +2,8 @@
 
 Each stage is a function of (spark, docs, data_dir). Its result is saved as Parquet in the shared
 scratch folder and read back as the next stage's `docs`, so a lost executor repeats no stage. All
-stages but the last return the columns that they were given, and none fails on an empty table.
+stages but the last return the columns that they were given, whatever their names. Each reads texts
+of any length whole, and gives no rows for an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,8 @@ from forgepulse.runtime import materialize
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that are not mostly in one of the corpus's labelled languages.
 
-    Null, empty and letterless texts go. A row with a null `lang` is judged like any other.
+    Null, empty and letterless texts go. A row with a null `lang` is judged like any other, and
+    repeated rows stay or go together. If no row has a `lang`, nothing can be judged and all stay.
     """
     return language_id.keep_identified(docs, language_id.train_language_model(docs))
 
@@ -31,12 +33,18 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item. Null and empty texts stay."""
+    """Drop the documents that hold a benchmark item.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, data_dir, "benchmark"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Mask credentials and bring `n_chars` up to date. Every row stays, and null stays null."""
+    """Mask credentials and bring `n_chars` up to date.
+
+    Every row stays, null stays null, and repeated rows are masked alike.
+    """
     masked = secret_scan.redact_secrets(docs)
     if "n_chars" not in docs.columns:
         return masked
@@ -46,7 +54,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents to meet the source weights, numbering each `copy_number`.
 
-    A null source is a source of its own, and texts without words go.
+    A null source is a source of its own, and texts without words go. Repeated rows are drawn one
+    by one, and an earlier column `copy_number` is replaced.
     """
     return mixing.mix_sources(docs, SOURCE_WEIGHTS)
 

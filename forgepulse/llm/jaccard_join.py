@@ -46,7 +46,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, threshold: float = 0.
     is the smallest id that links lead to.
 
     A null text, or one without words, links with nothing. Repeated rows link like any copies. A
-    null id counts as larger than all others. Texts of any length are compared whole.
+    null id counts as larger than all others. Texts of any length are compared whole. An empty table
+    gives no rows, and other columns are ignored.
     """
     columns = named(doc_id="key.doc_id", n_shingles="n_shingles", component_id="first.doc_id")
     return _grouped(docs, width, threshold).select(*columns, "group_size")

@@ -40,7 +40,7 @@ def plan_mix(
     A source's copies come within half a document of its target. The draw depends only on the rows
     and the seed, whatever their order or ties in size. A null source is one source, ordered last.
     A null or wordless text gets no copy. Rows equal in id, source and text each count, and their
-    copies differ by one at most.
+    copies differ by one at most. An empty table gives no rows, and other columns are ignored.
     """
     units = _plan_units(docs, weights, budget, max_copies, seed)
     rows = units.withColumn("position", F.explode(F.expr("sequence(0L, n - 1)")))

@@ -96,7 +96,8 @@ def apply_quality_rules(
     """Add the struct of `counts`, the measures of the `failed_rules`, and whether a row is `kept`.
 
     Every row is judged alone and on its whole text, so repeated rows get equal verdicts. A null
-    text has no words. A ratio over zero counts as 0, and a measure that equals a bound passes.
+    text has no words. A ratio over zero counts as 0, and a measure that equals a bound passes. An
+    empty table stays empty, and columns named like an output are replaced.
     """
 
     def verdict(counts: Column) -> Column:

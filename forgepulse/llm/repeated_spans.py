@@ -54,7 +54,8 @@ def remove_repeated_spans(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     input, overlaps count, and no match crosses documents.
 
     A null text is empty, and a shorter text than `min_bytes` stays whole. Repeats within one text
-    or between rows with one id are kept. A null id counts as later than all others.
+    or between rows with one id are kept. A null id counts as later than all others. Texts of any
+    length are searched whole. An empty table gives no rows, and other columns are ignored.
     """
     if min_bytes < 2:
         raise ValueError("min_bytes must be at least 2")

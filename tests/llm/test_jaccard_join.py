@@ -9,10 +9,18 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from forgepulse.llm import jaccard_join
+from forgepulse.llm import jaccard_join, jobs
 from forgepulse.llm.prefix_tree import Groups, PrefixTree
 from forgepulse.runtime import fallback_settings
-from tests.llm.corpora import documents, edited, in_any_order, lower_words_of, odd_rows, prose
+from tests.llm.corpora import (
+    documents,
+    edited,
+    in_any_order,
+    lower_words_of,
+    odd_rows,
+    prose,
+    saved,
+)
 
 
 def slow_components(sets, threshold):
@@ -120,3 +128,8 @@ def test_the_kept_rows_are_shuffled_once_where_nothing_can_be_broadcast(spark):
     shuffled = re.findall(r"\) Exchange\nInput.*", plan.getvalue())
     with_texts = [columns for columns in shuffled if re.search(r"\b(text|row|valueSet)#", columns)]
     assert len(with_texts) == 1, plan.getvalue()
+
+
+def test_the_job_groups_odd_rows_like_brute_force(spark, tmp_path):
+    found = jobs.near_duplicates(spark, saved(tmp_path, documents=documents(spark, odd_rows())))
+    assert in_any_order(found.collect()) == in_any_order(slow_groups(odd_rows(), 5, 0.75))

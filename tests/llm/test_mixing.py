@@ -1,11 +1,13 @@
 import random
 from collections import Counter
+from fractions import Fraction
+from itertools import cycle
 
 import numpy as np
 import pytest
 
-from forgepulse.llm import mixing
-from tests.llm.corpora import documents, in_any_order, odd_rows, words_of
+from forgepulse.llm import jobs, mixing
+from tests.llm.corpora import documents, in_any_order, odd_rows, saved, words_of
 
 COLUMNS = "doc_id long, text string, source string"
 
@@ -69,3 +71,32 @@ def test_a_source_of_one_repeated_row_meets_its_target(spark):
 
 def test_an_empty_corpus(spark):
     assert mixing.plan_mix(documents(spark, [], COLUMNS), (1,)).collect() == []
+
+
+def slow_targets(sizes):
+    """Share out by weight; fix the sources that go over their limit, and share the rest again."""
+    ordered = sorted(sizes, key=lambda source: (source is None, source))
+    weights, fixed = dict(zip(ordered, cycle(jobs.SOURCE_WEIGHTS))), {}
+    while True:
+        level = Fraction(sizes.total() - sum(fixed.values()), sum(weights.values()))
+        over = [source for source in weights if weights[source] * level > 3 * sizes[source]]
+        if not over:
+            return fixed | {source: weight * level for source, weight in weights.items()}
+        fixed |= {source: 3 * sizes[source] for source in over}
+        weights = {source: weight for source, weight in weights.items() if source not in over}
+
+
+def test_the_job_meets_the_targets_of_an_exact_sharing(spark, tmp_path):
+    rng = random.Random(5)
+    sources = rng.choices(["B", "a", "b", "c", "é"], [1, 30, 10, 3, 5], k=300)
+    rows = [(at, "word " * rng.randrange(400), source) for at, source in enumerate(sources)]
+    rows += [(doc_id, text, None) for doc_id, text in odd_rows()]
+    sizes = sum((Counter({source: len(words_of(text))}) for _, text, source in rows), Counter())
+    plan = jobs.source_mix(spark, saved(tmp_path, documents=documents(spark, rows, COLUMNS)))
+    found = plan.collect()
+    assert len(found) == len(rows)
+    assert all(row.taken in (0, row.size, 2 * row.size, 3 * row.size) for row in found)
+    for source, target in slow_targets(sizes).items():
+        own = [row for row in found if row.source_size == sizes[source]]
+        assert [row.target for row in own] == pytest.approx([float(target)] * len(own))
+        assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own) / 2

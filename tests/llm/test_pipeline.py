@@ -49,3 +49,10 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folder):
 def test_an_empty_corpus_passes_through(spark, folder):
     spark.createDataFrame([], COLUMNS).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).collect() == []
+
+
+def test_an_unlabelled_corpus_of_odd_rows_is_not_emptied(spark, folder):
+    rows = [(doc_id, text, None, None) for doc_id, text in odd_rows()]
+    documents(spark, rows, COLUMNS).write.parquet(f"{folder}/documents.parquet")
+    mixed = corpus_pipeline.run(spark, folder).collect()
+    assert {row.doc_id for row in mixed} == set(range(10_004, 10_010))

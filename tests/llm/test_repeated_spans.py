@@ -1,14 +1,15 @@
 import random
 import re
+from hashlib import sha256
 
 import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from forgepulse.llm import blocks, repeated_spans
+from forgepulse.llm import blocks, jobs, repeated_spans
 from forgepulse.llm.burrows_wheeler import prefix_classes
-from tests.llm.corpora import documents, edited, in_any_order, odd_rows, prose
+from tests.llm.corpora import documents, edited, in_any_order, odd_rows, prose, saved
 
 
 def slow_removal(rows, length):
@@ -85,3 +86,12 @@ def test_texts_are_shuffled_once(spark):
     result = repeated_spans.remove_repeated_spans(documents(spark, [(1, "a" * 60), (2, "a" * 60)]))
     result.collect()
     assert result._jdf.queryExecution().executedPlan().toString().count("ReusedExchange") == 2
+
+
+def test_the_job_reports_sizes_and_digests_of_odd_rows(spark, tmp_path):
+    rows = odd_rows()
+    report = jobs.repeated_span_report(spark, saved(tmp_path, documents=documents(spark, rows)))
+    assert in_any_order(report.collect()) == in_any_order(
+        (doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest())
+        for doc_id, size, spans, kept in slow_removal(rows, 50)
+    )

@@ -220,7 +220,7 @@ class Collection:
         def write(name: str) -> None:
             file_format, columns, written = _format_of(name), COLUMNS[name], f"{folder}/_{name}"
             order = [column for column in ("repo_id", "row_index") if column in columns]
-            rows = tables[name].select("part", *columns).sortWithinPartitions("part", *order)
+            rows = tables[name].sortWithinPartitions("part", *order)
             options = files.WRITE_OPTIONS[file_format]
             rows.write.partitionBy("part").save(written, file_format, **options)
             filled = set(files.list_names(self.spark, written))
@@ -259,8 +259,8 @@ def _tables(layout: dict, visits: DataFrame, documents: DataFrame) -> dict[str,
     rows, visits = walk.path_rows(_by_part(documents, layout)), _by_part(visits, layout)
     pruned = prune_paths(rows, layout["pruned"])
     tables = {"rows": rows, "errors": walk.error_log(visits), "pruned": pruned, "visits": visits}
-    wanted = (*layout["outputs"], "visits")
-    return {name: tables[name].withColumn("part", _part(layout)) for name in wanted}
+    wanted, part = (*layout["outputs"], "visits"), _part(layout).alias("part")
+    return {name: tables[name].select(*COLUMNS[name], part) for name in wanted}
 
 
 def _part(layout: dict) -> Column:

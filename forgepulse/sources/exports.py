@@ -112,12 +112,13 @@ class Exports:
         A table with a `MANIFEST` replaces the earlier one whole. Of a table without one, each
         partition replaces the one of its name.
         """
-        self.complete_switch()
         for name in names:
             if files.exists(self.spark, f"{self.folder}/{name}") and not self.has(name):
                 raise FileExistsError(f"{self.folder}/{name} exists and is not an export")
         incoming = f"{self.folder}/_incoming/{_new_version()}"
         yield f"{incoming}/_new"
+        # What a stopped run left is moved only now, because the block may have been reading it.
+        self.complete_switch()
         files.rename(self.spark, incoming, self._switch)
         self.complete_switch()
 

@@ -59,7 +59,8 @@ def running_counts(rows: DataFrame, detail: str) -> DataFrame:
                 totals[value] += n
                 first, last = min(first, earliest), max(last, latest)
         state.update((list(totals), list(totals.values()), first, last))
-        yield pd.DataFrame([(*key, *count, first, last) for count in totals.items()], dtype=object)
+        current = [(*key, *count, first, last) for count in totals.items()]
+        yield pd.DataFrame(current, columns=part.columns, dtype=object)
 
     by_repository = partial_counts(rows, detail).groupBy("repo_id")
     never = GroupStateTimeout.NoTimeout

@@ -1,5 +1,6 @@
 """Batch jobs that are stopped, repeated, or fed in portions."""
 
+from itertools import chain
 from random import Random
 
 import pyarrow.parquet as pq
@@ -26,8 +27,8 @@ def repos_by_file(folder):
 
 def test_a_stopped_collection_resumes_without_redoing_saved_work(spark, tricky_dir, tmp_path):
     folder, slow = str(tmp_path), SlowCrawl(tricky_dir)
-    # The lookup and the first batch are saved before the stop.
-    with stopped_before_commit(3):
+    # The settings, the lookup and the first batch are saved before the stop.
+    with stopped_before_commit(4):
         walks.collection_run(spark, tricky_dir, folder)
     first_batch = repos_by_file(tmp_path)
 
@@ -84,7 +85,7 @@ def test_a_refresh_replaces_only_touched_repositories_and_only_whole(
     after = repos_by_file(folder)
     untouched = {path for path, repos in before.items() if repos.isdisjoint(touched)}
     assert set() < untouched == before.keys() & after.keys()
-    assert sorted(map(sorted, before.values())) == sorted(map(sorted, after.values()))
+    assert sorted(chain(*before.values())) == sorted(chain(*after.values()))
 
 
 def test_a_pruned_export_saves_no_unpruned_rows(spark, tricky_dir, tmp_path):

@@ -2,13 +2,17 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from pathlib import Path
 from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forgepulse.crawl.policy import Rule
+from forgepulse.features.languages import Taxonomy
 from forgepulse.functions.times import as_utc
 from forgepulse.plans import crawl, features, ingest, insights, models, streams, walks
 from forgepulse.runtime import fallback_settings, local_settings, session_builder
@@ -19,6 +23,17 @@ Job = Callable[..., DataFrame]
 
 JOB_MODULES = (walks, crawl, ingest, features, insights, models, streams)
 
+
+def json_file(path: str) -> object:
+    """The content of a JSON file on this machine."""
+    return json.loads(Path(path).read_text(encoding="utf-8"))
+
+
+def rules_file(path: str) -> list[Rule]:
+    """The rules of a JSON file that lists objects with the fields of `Rule`."""
+    return [Rule(**fields) for fields in json_file(path)]
+
+
 # How to read an option, by the type of the job's argument.
 _OPTION_TYPES = {
     int: {"type": int},
@@ -26,6 +41,8 @@ _OPTION_TYPES = {
     datetime: {"type": lambda text: as_utc(datetime.fromisoformat(text))},
     Sequence[str]: {"type": str, "nargs": "*"},
     Sequence[date]: {"type": date.fromisoformat, "nargs": "+"},
+    Sequence[Rule]: {"type": rules_file, "metavar": "JSON_FILE"},
+    Taxonomy: {"type": json_file, "metavar": "JSON_FILE"},
 }
 
 
@@ -44,7 +61,8 @@ def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.Argume
     parser = argparse.ArgumentParser(prog="forgepulse", description="Run a Spark job.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in jobs(modules).items():
-        command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
+        summary = job.__doc__.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=job.__doc__)
         command.set_defaults(function=job)
         command.add_argument("--data-dir", required=True, help="the folder of landed tables")
         command.add_argument("--output-dir", help="where to save; without it, rows are only shown")

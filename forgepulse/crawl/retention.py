@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.crawl.flatten import flatten_responses
+from forgepulse.crawl.policy import Rule, first_match, pattern_of
 from forgepulse.functions import links
 from forgepulse.functions.columns import named
 from forgepulse.functions.json_nodes import Trail
@@ -62,8 +63,13 @@ def drop_endpoints(paths: DataFrame) -> DataFrame:
     return own.withColumn("example_value", example).drop(*about_links)
 
 
-def classify_paths(paths: DataFrame) -> DataFrame:
-    """Give each row of a walk a `data_group`, and the `action` keep, aggregate or drop."""
+def classify_paths(
+    paths: DataFrame, rules: Sequence[Rule] = (), identifier_keys: Sequence[str] = IDENTIFIER_KEYS
+) -> DataFrame:
+    """Give each row of a walk a `data_group`, and the `action` keep, aggregate or drop.
+
+    The first of the caller's `rules` that matches a row comes before the built-in ones.
+    """
     path, key, head, group = F.col("path"), F.col("key"), F.col("head"), F.col("data_group")
     endpoint_link = (F.col("depth") == 0) & path.isin(*FEATURE_LINKS)
     navigation = (
@@ -74,7 +80,7 @@ def classify_paths(paths: DataFrame) -> DataFrame:
     )
     data_group = (
         F.when(head.isin(*AUDIENCE_LINKS), "audience")
-        .when(key.isin(*IDENTIFIER_KEYS) | path.rlike(_EVENT_ACTOR), "identifier")
+        .when(key.isin(*identifier_keys) | path.rlike(_EVENT_ACTOR), "identifier")
         .when(navigation, "link")
         .when(head.isin(*FEATURE_LINKS), F.substring_index(head, "_url", 1))
     )
@@ -85,23 +91,33 @@ def classify_paths(paths: DataFrame) -> DataFrame:
         .when(group.isin(*FEATURE_ENDPOINTS), "aggregate")
         .otherwise("drop")
     )
+    chosen = named(data_group="nvl(own.group, data_group)", action="nvl(own.action, action)")
     return (
         paths.withColumn("head", F.substring_index(F.substring_index(path, ".", 1), "[", 1))
         .withColumn("data_group", data_group.otherwise("other"))
-        .select("repo_id", "row_index", "path", "data_group", *named(action=action))
+        .withColumns({"action": action, "own": first_match(rules, key, pattern_of(path))})
+        .select("repo_id", "row_index", "path", *chosen)
     )
 
 
-def strip_identifiers(responses: DataFrame, api_prefix: str, max_depth: int) -> DataFrame:
+def strip_identifiers(
+    responses: DataFrame,
+    api_prefix: str,
+    max_depth: int,
+    rules: Sequence[Rule] = (),
+    identifier_keys: Sequence[str] = STRIPPED_KEYS,
+) -> DataFrame:
     """Flatten responses without account identifiers, navigation links and URL templates.
 
-    Removal is handed down the document's structure, because path text is ambiguous where keys
-    hold dots. No previews are shown, as they could reveal what was removed.
+    The first of the caller's `rules` that matches a row decides in place of its key. Removal is
+    handed down the document's structure, because path text is ambiguous where keys hold dots. No
+    previews are shown, as they could reveal what was removed.
     """
 
-    def is_stripped(parent_is_stripped: Column, key: Column) -> Column:
+    def is_stripped(parent_is_stripped: Column, key: Column, path: Column) -> Column:
         navigation = key.endswith("_url") & ~key.isin(*FEATURE_LINKS)
-        return parent_is_stripped | navigation | key.isin(*STRIPPED_KEYS)
+        by_rule = first_match(rules, key, pattern_of(path)).action == "drop"
+        return parent_is_stripped | F.coalesce(by_rule, navigation | key.isin(*identifier_keys))
 
     rows = flatten_responses(responses, max_depth, Trail(F.lit(False), is_stripped))
     template = links.is_api_url(F.col("value"), api_prefix) & links.is_template(F.col("value"))

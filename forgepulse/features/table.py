@@ -45,19 +45,24 @@ class Archive:
         return {"repos": self.repos, **endpoints, "endpoint_failures": self.failures}
 
 
-def feature_table(archive: Archive, as_of: datetime) -> DataFrame:
-    """Counts, ratios and entropies for each repository, with no links or account names.
-
-    A family whose endpoint failed is null throughout, so that "unknown" never passes for
-    "none". Each family is reduced to one row per repository before anything is joined.
-    """
-    families = {
+def feature_families(archive: Archive, as_of: datetime) -> dict[str, DataFrame]:
+    """By endpoint, the `repo_id` and the features of each repository that has rows there."""
+    return {
         "contributors": contributor_features(archive.contributors),
         "languages": language_features(archive.languages),
         "tags": tag_features(archive.tags),
         "events": event_features(archive.events),
         "deployments": deployment_features(archive.deployments, as_of),
     }
+
+
+def feature_table(archive: Archive, as_of: datetime) -> DataFrame:
+    """Counts, ratios and entropies for each repository, with no links or account names.
+
+    A family whose endpoint failed is null throughout, so that "unknown" never passes for
+    "none". Each family is reduced to one row per repository before anything is joined.
+    """
+    families = feature_families(archive, as_of)
     failed = archive.failures.groupBy("repo_id").agg(
         *named(**{f"{name}_failed": f"bool_or(endpoint = '{name}')" for name in families})
     )

@@ -1,11 +1,13 @@
 """Checks on the archive's endpoint tables before features are built from them."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forgepulse.features.table import Archive
 from forgepulse.functions.columns import named
 from forgepulse.operators.lookup import may_be_among, salted_lookup
 from forgepulse.runtime import in_parallel, materialize
@@ -61,6 +63,22 @@ def _offending_rows(unknown: DataFrame, name: str, rows: DataFrame) -> DataFrame
     return offenders.select(F.lit(name).alias("table_name"), "reason", record, "num_rows")
 
 
+def complete_rows(rows: DataFrame, name: str) -> DataFrame:
+    """The rows of a table that have every value which the features need."""
+    return rows.dropna(subset=REQUIRED_COLUMNS[name])
+
+
+def clean_archive(archive: Archive) -> Archive:
+    """One copy of each complete row. Orphans are left in, since they reach no known repository."""
+
+    def clean(name: str) -> DataFrame:
+        rows = complete_rows(archive.tables()[name], name)
+        return rows.dropDuplicates([ROW_IDS[name]]) if name in ROW_IDS else rows.distinct()
+
+    endpoints = {name.removeprefix("repo_"): clean(name) for name in REQUIRED_COLUMNS}
+    return replace(archive, **endpoints)
+
+
 def validation_report(tables: Mapping[str, DataFrame], quarantine: DataFrame) -> DataFrame:
     """Per table, how many of its rows were quarantined for each reason and how many are valid."""
     sizes = [

@@ -1,12 +1,26 @@
 """Jobs that explore the raw crawl: its roots, path tables, structure and open links."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgepulse.crawl import changes, fields, flatten, frontier, profile, responses, retention
+from forgepulse.crawl import (
+    changes,
+    fields,
+    flatten,
+    frontier,
+    names,
+    profile,
+    redaction,
+    responses,
+    retention,
+)
+from forgepulse.crawl.policy import Rule
 from forgepulse.functions.columns import named
+from forgepulse.functions.json_nodes import num_nodes
 from forgepulse.functions.json_values import read_size
-from forgepulse.runtime import materialize
+from forgepulse.runtime import cached, materialize
 from forgepulse.settings import API_PREFIX
 from forgepulse.sources.exports import Exports, publish
 from forgepulse.sources.landing import Landing
@@ -38,6 +52,17 @@ def repo_documents(spark: SparkSession, data_dir: str, api_prefix: str = API_PRE
     return responses.repo_documents(data.read("repo_names"), data.read("api_responses"), api_prefix)
 
 
+def resolve_repo_names(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, api_prefix: str = API_PREFIX
+) -> DataFrame:
+    """Save a list with one name for each real repository, and the mapping from all listed ids."""
+    data = Landing(spark, data_dir)
+    listed = data.read("repo_names")
+    mapping = materialize(names.resolve_names(listed, data.read("api_responses"), api_prefix))
+    saved = publish(output_dir, repo_names=names.canonical_names(listed, mapping), mapping=mapping)
+    return saved.read("mapping")
+
+
 def select_keys(spark: SparkSession, data_dir: str, api_prefix: str = API_PREFIX) -> DataFrame:
     """List the allowed members of each root, in allow-list order."""
     return fields.select_keys(repo_documents(spark, data_dir, api_prefix))
@@ -72,11 +97,33 @@ def flatten_json(spark: SparkSession, data_dir: str, max_depth: int = 3) -> Data
 
 
 def strip_identifiers(
-    spark: SparkSession, data_dir: str, api_prefix: str = API_PREFIX, max_depth: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    api_prefix: str = API_PREFIX,
+    max_depth: int = 3,
+    rules: Sequence[Rule] = (),
+    identifier_keys: Sequence[str] = retention.STRIPPED_KEYS,
 ) -> DataFrame:
     """Flatten every successful response without identifiers and navigation links."""
     landed = Landing(spark, data_dir).read_for_parsing("api_responses")
-    return retention.strip_identifiers(landed, api_prefix, max_depth)
+    return retention.strip_identifiers(landed, api_prefix, max_depth, rules, identifier_keys)
+
+
+def redacted_crawl_export(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rules: Sequence[Rule] = redaction.RULES,
+    identifier_keys: Sequence[str] = redaction.IDENTIFIER_KEYS,
+) -> DataFrame:
+    """Save a copy of the responses that is cleaned under your rules, and count what was dropped."""
+    landed = Landing(spark, data_dir).read_for_parsing("api_responses")
+    with cached(redaction.redact_responses(landed, rules, identifier_keys)) as cleaned:
+        dropped = cleaned.select("url", *redaction.COUNTS)
+        saved = publish(output_dir, api_responses=cleaned.select(*landed.columns), dropped=dropped)
+    copy = responses.judge(saved.read("api_responses"))
+    kept = copy.select("url", "outcome", "body", F.zeroifnull(num_nodes("body")).alias("num_kept"))
+    return kept.join(saved.read("dropped"), "url")
 
 
 def endpoint_schema_profile(

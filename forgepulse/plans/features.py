@@ -10,7 +10,14 @@ from forgepulse.crawl.ingest import crawled_archive
 from forgepulse.crawl.merge import ResponseStore
 from forgepulse.features import backfill, contributors, deployments, events, languages, root, tags
 from forgepulse.features.defaults import attach
+from forgepulse.features.languages import Taxonomy
 from forgepulse.features.table import Archive, changed_features, feature_table
+from forgepulse.features.taxonomy import (
+    GROUPS,
+    ratios_by_group,
+    unclassified_languages,
+    with_group_ratios,
+)
 from forgepulse.plans.crawl import repo_documents
 from forgepulse.plans.ingest import ingest_archive
 from forgepulse.settings import API_PREFIX, AS_OF
@@ -93,6 +100,23 @@ def language_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return _for_known_repos(data, languages.language_features(data.read("repo_languages")))
 
 
+def taxonomy_features(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    taxonomy: Taxonomy = GROUPS,
+    as_of: datetime = AS_OF,
+) -> DataFrame:
+    """Save the feature table with a share for each of your language groups, and what they miss."""
+    archive = Archive.read(Landing(spark, data_dir))
+    saved = publish(
+        output_dir,
+        features=with_group_ratios(feature_table(archive, as_of), archive, taxonomy),
+        unclassified=unclassified_languages(archive.languages, taxonomy),
+    )
+    return ratios_by_group(saved.read("features"), archive, taxonomy)
+
+
 def classify_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark each tag as stable, prerelease or semantically versioned."""
     return tags.classify_tags(Landing(spark, data_dir).read("repo_tags"))

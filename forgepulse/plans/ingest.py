@@ -1,13 +1,17 @@
 """Jobs that turn the crawl into typed tables, and merge later fetches into stored ones."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from forgepulse.crawl import ingest
 from forgepulse.crawl.merge import EventHistory, RepoStore, ResponseStore
 from forgepulse.crawl.responses import all_attempts, endpoint_links
+from forgepulse.crawl.sync import Sync
+from forgepulse.features.table import Archive
 from forgepulse.plans.crawl import repo_documents
 from forgepulse.runtime import materialize
-from forgepulse.settings import API_PREFIX, FEATURE_ENDPOINTS
+from forgepulse.settings import API_PREFIX, AS_OF, PAGE_SIZE
 from forgepulse.sources.exports import publish
 from forgepulse.sources.landing import Landing
 
@@ -75,6 +79,29 @@ def ingest_archive(
     return publish(output_dir, **ingest.archive_tables(archive)).read("endpoint_failures")
 
 
+def archive_sync(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    archive_dir: str = "",
+    api_prefix: str = API_PREFIX,
+    as_of: datetime = AS_OF,
+    page_size: int = PAGE_SIZE,
+) -> DataFrame:
+    """Fold the crawl into the archive without erasing history, and save that in a new folder.
+
+    The archive is read from `archive_dir`, or else from the crawl's own folder.
+    """
+    archive_dir = archive_dir or data_dir
+    if output_dir and output_dir.rstrip("/") == archive_dir.rstrip("/"):
+        raise ValueError("the synced archive must go to a new folder")
+    stored = Archive.read(Landing(spark, archive_dir))
+    documents = materialize(repo_documents(spark, data_dir, api_prefix))
+    sync = Sync(stored, documents, Landing(spark, data_dir).read("api_responses"), as_of, page_size)
+    saved = publish(output_dir, **sync.archive().tables())
+    return sync.report(Archive.read(Landing(spark, saved.folder)))
+
+
 def response_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the refetch log into the response store; no failure or stale fetch undoes good data."""
     data = Landing(spark, data_dir)

@@ -13,28 +13,59 @@ from forgepulse.insights import (
     portfolio,
     releases,
     reliability,
+    report,
     screening,
+    survival,
     threads,
     validation,
 )
 from forgepulse.plans.features import BACKFILL_DATES, repo_feature_table
+from forgepulse.runtime import materialize
 from forgepulse.settings import AS_OF, PAGE_SIZE
 from forgepulse.sources.exports import publish
 from forgepulse.sources.landing import Landing
 
 
+def _checked_tables(data: Landing) -> dict[str, DataFrame]:
+    for name in validation.REQUIRED_COLUMNS:
+        data.check_schema(name)
+    return {name: data.read(name) for name in validation.REQUIRED_COLUMNS}
+
+
 def archive_validation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Check the five endpoint tables, quarantine the offending rows, and count them by reason."""
     data = Landing(spark, data_dir)
-    for name in validation.REQUIRED_COLUMNS:
-        data.check_schema(name)
-    tables = {name: data.read(name) for name in validation.REQUIRED_COLUMNS}
+    tables = _checked_tables(data)
     saved = publish(output_dir, quarantine=validation.offending_rows(data.read("repos"), tables))
     return validation.validation_report(tables, saved.read("quarantine"))
 
 
+def health_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: datetime = AS_OF,
+    absence_days: int = 90,
+) -> DataFrame:
+    """Validate the archive, and publish each repository's features and indicators as JSON."""
+    data = Landing(spark, data_dir)
+    archive = Archive.read(data)
+    quarantine = materialize(validation.offending_rows(archive.repos, _checked_tables(data)))
+    documents = report.health_documents(archive, quarantine, as_of, absence_days)
+    saved = publish(output_dir, "json", reports=documents)
+    saved.replace(quarantine=quarantine)
+    return saved.read("reports").select(*report.HEADLINES)
+
+
+def repo_survival(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, idle_days: int = survival.IDLE_DAYS
+) -> DataFrame:
+    """Estimate how long repositories stay maintained, overall and by the type of their owner."""
+    return survival.survival_curves(Landing(spark, data_dir).read("repos"), as_of, idle_days)
+
+
 def feature_profile(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Profile every numeric and boolean feature for missing values, range and spread."""
     return screening.feature_profile(repo_feature_table(spark, data_dir, as_of))

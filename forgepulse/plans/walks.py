@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from forgepulse.crawl import retention
 from forgepulse.crawl.collection import OUTPUTS, Collection, export_walk
 from forgepulse.crawl.fields import ALLOWED_KEYS
+from forgepulse.crawl.policy import Rule
 from forgepulse.crawl.responses import by_url, judge, other_than
 from forgepulse.crawl.walk import Walk, error_log
 from forgepulse.functions.json_values import is_json
@@ -165,11 +166,16 @@ def custom_walk(
 
 
 def classify_paths(
-    spark: SparkSession, data_dir: str, api_prefix: str = API_PREFIX, max_depth: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    api_prefix: str = API_PREFIX,
+    max_depth: int = 3,
+    rules: Sequence[Rule] = (),
+    identifier_keys: Sequence[str] = retention.IDENTIFIER_KEYS,
 ) -> DataFrame:
     """Label each row of a deep walk keep, aggregate or drop."""
     walk = Walk.of_repositories(*_names_and_responses(spark, data_dir), api_prefix, max_depth)
-    return retention.classify_paths(walk.rows())
+    return retention.classify_paths(walk.rows(), rules, identifier_keys)
 
 
 def drop_endpoints(

@@ -205,6 +205,29 @@ class SlowCrawl:
             rows.append((repo, url, result, self.responses[url]["body"] if repo in roots else None))
         return table("repo_id url outcome doc", rows)
 
+    def resolve_repo_names(self):
+        def key(name):
+            return name and name.strip(" ").encode().lower()
+
+        roots, leaders, aliases, namesakes, rows = dict(self._roots()), {}, {}, {}, []
+        listed = sorted((x["repo_id"], x["full_name"]) for x in load(self.folder, "repo_names"))
+        ids = {repo: typed(roots.get(repo), "id", "bigint") for repo, _ in listed}
+        called = {repo: typed(root, "full_name", "string") for repo, root in roots.items()}
+        for repo, name in listed:
+            if ids[repo] is not None:
+                leader = leaders.setdefault(ids[repo], repo)
+                rows.append((repo, leader, "id", called[leader]))
+                for alias in (key(name), key(called[repo])):
+                    aliases[alias] = min(leader, aliases.get(alias, leader))
+        for repo, name in listed:
+            if ids[repo] is None and key(name) in aliases:
+                rows.append((repo, aliases[key(name)], "name", called[aliases[key(name)]]))
+            elif ids[repo] is None:
+                rows.append((repo, namesakes.setdefault(key(name), repo), "none", None))
+        sizes = Counter(row[1] for row in rows)
+        columns = "repo_id canonical_id matched_by current_name num_entries"
+        return table(columns, [(*row, sizes[row[1]]) for row in rows])
+
     @staticmethod
     def _fields(root):
         return [(key, root[key]) for key in ALLOWED_KEYS if key in root]

@@ -8,6 +8,7 @@ import pytest
 
 from forgepulse.features.contributors import contributor_features
 from forgepulse.features.defaults import attach
+from forgepulse.features.root import popularity_features
 from forgepulse.insights import (
     activity,
     community,
@@ -17,7 +18,8 @@ from forgepulse.insights import (
     screening,
     threads,
 )
-from forgepulse.plans import streams
+from forgepulse.plans import insights, streams
+from forgepulse.sources.schemas import TABLES
 from tests.support import at, frame, land, only_row, rows_of
 
 HUGE = 10**19 + 1
@@ -233,3 +235,33 @@ def test_streamed_days_and_lead_times_at_their_boundaries(spark, event, tmp_path
     assert tuples(matches) == [(1, "100", 1, 0), (2, "100", 1, 86_400)]
     days = streams.stream_daily_activity(spark, data_dir).select("event_date", "num_events")
     assert tuples(days) == [(date(2026, 1, 1), 1), (date(2026, 1, 2), 1)]
+
+
+@pytest.fixture
+def four_repos():
+    values = [(0, 3, True, "2020-01-01"), (4, 6, False, "2025-04-01"), (4, 1, True, "2020-01-01")]
+    values.append((8, None, False, "2025-04-01T00:00:01"))
+    return [
+        {"repo_id": repo, "stargazers_count": stars, "subscribers_count": subscribers}
+        | {"archived": archived, "pushed_at": at(pushed)}
+        for repo, (stars, subscribers, archived, pushed) in enumerate(values)
+    ]
+
+
+def test_subscribers_per_star_need_both_counts_and_may_exceed_one(spark, four_repos):
+    rows = rows_of(popularity_features(frame(spark, "repos", four_repos)).orderBy("repo_id"))
+    assert [row["subscribers_to_stars_ratio"] for row in rows] == [None, 1.5, 0.25, None]
+
+
+def test_profile_screening_and_neglect_of_four_repositories(spark, four_repos, tmp_path):
+    data_dir = land(tmp_path, **dict.fromkeys(TABLES, ()) | {"repos": four_repos})
+    profile = insights.feature_profile(spark, data_dir).where("feature = 'subscribers_count'")
+    assert profile.first()[1:] == pytest.approx((3, 1, 1, 6, 10 / 3, (19 / 3) ** 0.5))
+
+    # Of the four pairs of an archived and an active one, one ties and three favour the active.
+    stars = insights.indicator_screening(spark, data_dir).where("feature = 'stargazers_count'")
+    assert stars.first()[1:] == (2, 2, 2.0, 6.0, 0.125)
+
+    # The most starred one is a second short of a year without a push.
+    neglected = insights.neglected_popular_repos(spark, data_dir)
+    assert neglected.select("repo_id", "place").collect() == [(1, 1)]

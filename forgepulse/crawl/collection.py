@@ -23,12 +23,13 @@ from forgepulse.crawl import walk
 from forgepulse.crawl.claims import START_DEPTH
 from forgepulse.crawl.fields import ALLOWED_KEYS
 from forgepulse.crawl.merge import with_refetches
+from forgepulse.crawl.responses import by_url
 from forgepulse.crawl.retention import PRUNED_PATHS, prune_paths
 from forgepulse.crawl.walk import Walk
 from forgepulse.functions.columns import named
 from forgepulse.functions.links import root_url
 from forgepulse.operators.lookup import salted_lookup
-from forgepulse.runtime import in_parallel, materialize, measure
+from forgepulse.runtime import in_parallel, leaves_cores_idle, materialize, measure
 from forgepulse.settings import API_PREFIX
 from forgepulse.sources import files
 from forgepulse.sources.exports import MANIFEST, Exports, publish
@@ -189,6 +190,8 @@ class Collection:
         return outdated, sorted(measure(outdated, parts=F.collect_set(_part(self._layout()))).parts)
 
     def _walk(self, names: DataFrame, responses: DataFrame) -> Walk:
+        # Bodies are parsed where they lie, so a few large splits are better dealt into buckets.
+        responses = by_url(responses) if leaves_cores_idle(responses) else responses
         settings = self.api_prefix, self.max_depth, self.allowed_keys
         return Walk.of_repositories(names, responses, *settings)
 

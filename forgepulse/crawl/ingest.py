@@ -5,16 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.crawl.responses import endpoint_links, fetch, has_endpoint_shape, root_members
+from forgepulse.crawl.responses import (
+    endpoint_links,
+    has_endpoint_shape,
+    judge,
+    root_members,
+    with_responses,
+)
 from forgepulse.features.table import Archive
 from forgepulse.functions.columns import named
-from forgepulse.functions.json_values import (
-    Members,
-    element_sources,
-    read_elements,
-    read_entries,
-    read_size,
-)
+from forgepulse.functions.json_values import Members, element_sources, read_elements, read_entries
 from forgepulse.runtime import materialize
 from forgepulse.settings import FEATURE_ENDPOINTS
 from forgepulse.sources.schemas import NESTED_KEYS, ROOT_OBJECTS, ROOT_SCALARS
@@ -87,13 +87,12 @@ def endpoint_bodies(
 ) -> DataFrame:
     """Per root and endpoint, the usable `body`, or an `outcome` that says why there is none.
 
-    Beyond a failed fetch that can be `NoLink` or `UnexpectedShape`. The response's `status_code`,
-    `fetched_at` and `num_items` come along.
+    Beyond a failed fetch that can be `NoLink` or `UnexpectedShape`. The response's `status_code`
+    and `fetched_at` come along.
     """
     links = materialize(endpoint_links(documents, endpoints))
     misshapen = F.col("ok") & ~has_endpoint_shape()
-    kept = {"body": "body", "num_items": "content.num_items"}
-    fetched = fetch(links.where("url IS NOT NULL"), responses, read_size, **kept).select(
+    fetched = judge(with_responses(links.where("url IS NOT NULL"), responses)).select(
         *links.columns,
         *named(
             outcome=F.when(misshapen, "UnexpectedShape").otherwise(F.col("outcome")),
@@ -101,7 +100,6 @@ def endpoint_bodies(
         ),
         "status_code",
         "fetched_at",
-        "num_items",
     )
     unlinked = links.where("url IS NULL").withColumn("outcome", F.lit("NoLink"))
     return fetched.unionByName(unlinked, allowMissingColumns=True)
@@ -109,7 +107,7 @@ def endpoint_bodies(
 
 def failed_endpoints(bodies: DataFrame) -> DataFrame:
     """The rows of `endpoint_bodies` that give no data."""
-    failed = bodies.where("body IS NULL").drop("body", "num_items")
+    failed = bodies.where("body IS NULL").drop("body")
     return failed.withColumnRenamed("fetched_at", "failed_at")
 
 

@@ -101,6 +101,16 @@ def only_needed(responses: DataFrame, requests: DataFrame) -> DataFrame:
     return responses.where(may_be_among(F.col("url"), requests, ending, segments))
 
 
+def with_responses(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """Each row of the stored table `requests` with the whole response to its `url`, to `judge`.
+
+    Unless they are `by_url`, the wanted bodies are shuffled once.
+    """
+    if buckets.count(responses, "url"):
+        return bucketed_lookup(requests, responses, "url")
+    return salted_lookup(requests, only_needed(responses, requests), ["url"])
+
+
 def bodies_of(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """The `body` at each distinct `url` of the stored table `requests`, all known to be successes.
 
@@ -164,12 +174,7 @@ def root_urls(names: DataFrame, api_prefix: str) -> DataFrame:
 
 def repo_documents(names: DataFrame, responses: DataFrame, api_prefix: str) -> DataFrame:
     """Each listed repository's root object as `doc`, or an `outcome` that says why it has none."""
-    listed = root_urls(names, api_prefix)
-    if buckets.count(responses, "url"):
-        found = bucketed_lookup(listed, responses, "url")
-    else:
-        found = salted_lookup(listed, only_needed(responses, listed), ["url"])
-    return judge(found).select(
+    return judge(with_responses(root_urls(names, api_prefix), responses)).select(
         "repo_id",
         "url",
         *named(

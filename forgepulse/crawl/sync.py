@@ -20,6 +20,7 @@ from forgepulse.crawl.merge import newer_repos, with_repos
 from forgepulse.features.table import Archive
 from forgepulse.functions import times
 from forgepulse.functions.columns import named
+from forgepulse.functions.json_values import read_size
 from forgepulse.operators.lookup import salted_lookup
 from forgepulse.operators.ranks import number_rows
 from forgepulse.runtime import in_parallel, materialize
@@ -77,12 +78,12 @@ class Sync:
     @cached_property
     def _pages(self) -> DataFrame:
         """The `endpoint_bodies`, with their action as `step` because events have an `action`."""
-        is_short = f"endpoint IN ('contributors', 'tags') AND num_items < {self.page_size}"
-        action = f"""CASE WHEN body IS NULL THEN 'failed'
-                          WHEN endpoint = 'languages' OR {is_short} THEN 'replaced'
-                          ELSE 'merged' END"""
+        endpoint, body = F.col("endpoint"), F.col("body")
+        is_short = read_size(body).num_items < self.page_size
+        is_whole = (endpoint == "languages") | (endpoint.isin("contributors", "tags") & is_short)
+        action = F.when(body.isNull(), "failed").when(is_whole, "replaced").otherwise("merged")
         bodies = endpoint_bodies(self.documents, self.responses, FEATURE_ENDPOINTS)
-        return materialize(bodies.withColumn("step", F.expr(action)), ["endpoint"])
+        return materialize(bodies.withColumn("step", action), ["endpoint"])
 
     def _rows(self, endpoint: str) -> DataFrame:
         columns, identity = list(TABLES[f"repo_{endpoint}"]), ["repo_id", IDENTITIES[endpoint]]

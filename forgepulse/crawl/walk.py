@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from functools import cached_property, reduce
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgepulse.crawl.claims import START_DEPTH, settle_walks
@@ -117,11 +117,12 @@ class Walk:
     @cached_property
     def visits(self) -> DataFrame:
         """Each start and each tried link, with its outcome and the `stretches` of its rows."""
+        if self.max_depth == 1:
+            return self._first_visits()
         reached = [self.starts.select(self.key, "depth", "num_nodes", "links")]
-        for depth, pages in enumerate(self._pages):
+        for depth in range(self.max_depth):
             met = _links_at(depth, reached, self.key)
-            landed = pages.where("outcome IS NOT NULL").drop("demand", "depth")
-            found = self._spread(met.distinct() if depth else met, landed, ["url"], "inner")
+            found = self._with_pages(met.distinct() if depth else met, depth)
             reached.append(materialize(found) if depth < self.max_depth - 1 else found)
         columns = dict.fromkeys(["url", "body_type", "outcome", "reason"], F.expr("string(NULL)"))
         pages = _stacked([reached[0].withColumns(columns), *reached[1:]])
@@ -189,6 +190,29 @@ class Walk:
             pages = look_up(due, self.responses, read_size, num_nodes="content.num_items")
         return pages.fillna(0, ["num_nodes"]).drop("outline", "ok", "status_code", "fetched_at")
 
+    def _first_visits(self) -> DataFrame:
+        """`visits` where only starts have links. Those never compete, so sums place them."""
+        ends = self.starts.selectExpr(self.key, "depth", "num_nodes - 1 AS node")
+        stops = _stacked([self._with_pages(self.tried(), 0), ends])
+        in_order = Window.partitionBy(self.key).orderBy("node", F.desc("depth"))
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        place = named(
+            inserted=F.zeroifnull(F.sum(F.col("num_nodes") + 1).over(earlier)),
+            previous=F.lag("node", default=-1).over(in_order),
+        )
+        stops = materialize(stops.select("*", *place))
+        own = "struct(inserted + node + 1 AS first, inserted + node + 1 + num_nodes AS last)"
+        lead_in = "struct(inserted + previous + 1 AS first, inserted + node AS last)"
+        lead_ins = f"sort_array(collect_list({lead_in}) FILTER (WHERE previous < node))"
+        starts = stops.groupBy(self.key).agg(*named(stretches=lead_ins))
+        followed = stops.where("depth = 0").withColumn("stretches", F.expr(f"array({own})"))
+        starts = starts.select("*", *named(path="''", depth=str(START_DEPTH)))
+        return _stacked([followed.drop("node", "inserted", "previous"), starts])
+
+    def _with_pages(self, met: DataFrame, depth: int) -> DataFrame:
+        allowed = self._pages[depth].where("outcome IS NOT NULL").drop("demand", "depth")
+        return self._spread(met, allowed, ["url"], "inner")
+
     def _spread(self, walks: DataFrame, pages: DataFrame, on: list[str], how: str) -> DataFrame:
         return salted_lookup(walks, pages, on, spread_by=[self.key], how=how, salts=self._salts)
 

@@ -120,13 +120,20 @@ def evaluate_once(rows: DataFrame, **columns: Column | str) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*named(**columns)))))
 
 
+def leaves_cores_idle(scan: DataFrame) -> bool:
+    """Whether a file scan has at most half as many splits as there are cores."""
+    return 2 * scan.rdd.getNumPartitions() <= scan.sparkSession.sparkContext.defaultParallelism
+
+
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a file scan that has fewer splits than there are cores; larger scans pass through.
 
     JSON compresses so well that one small split can hold a great deal of parsing.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    if not leaves_cores_idle(scan):
+        return scan
+    # Dealing rows out in turn would make Spark sort them first.
+    return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism, *scan.columns)
 
 
 def in_parallel(spark: SparkSession, tasks: Iterable[Callable[[], Result]]) -> list[Result]:

@@ -29,7 +29,7 @@ BOUNDARY = 0
 
 # Contexts and priors are laid out for a slice of the text. Sums are taken by stretches and odds by
 # batches, which are sized for the processor's caches.
-SLICE_SYMBOLS = 1 << 18
+SLICE_SYMBOLS = 1 << 16
 STRETCH_SYMBOLS = 1 << 16
 BATCH_SYMBOLS = 1 << 10
 BUNDLE_SIZE = 32

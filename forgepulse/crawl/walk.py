@@ -193,7 +193,8 @@ class Walk:
     def _first_visits(self) -> DataFrame:
         """`visits` where only starts have links. Those never compete, so sums place them."""
         ends = self.starts.selectExpr(self.key, "depth", "num_nodes - 1 AS node")
-        stops = _stacked([self._with_pages(self.tried(), 0), ends])
+        own_links = self.starts.select(self.key, F.inline("links"))
+        stops = _stacked([self._with_pages(own_links, 0), ends])
         in_order = Window.partitionBy(self.key).orderBy("node", F.desc("depth"))
         earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
         place = named(

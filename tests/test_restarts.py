@@ -28,7 +28,7 @@ def repos_by_file(folder):
 def test_a_stopped_collection_resumes_without_redoing_saved_work(spark, tricky_dir, tmp_path):
     folder, slow = str(tmp_path), SlowCrawl(tricky_dir)
     # The settings, the lookup and the first batch are saved before the stop.
-    with stopped_before_commit(4):
+    with stopped_at_rename(f"{folder}*/_switch", 4):
         walks.collection_run(spark, tricky_dir, folder)
     first_batch = repos_by_file(tmp_path)
 
@@ -62,7 +62,7 @@ def test_a_refresh_replaces_only_touched_repositories_and_only_whole(
         assert_same_rows(comparable(saved.rows()), crawl.walk_export())
         assert_same_rows(saved.errors(), crawl.walk_error_log())
 
-    with stopped_before_commit(2):
+    with stopped_at_rename(f"{folder}/_switch", 2):
         walks.walk_refresh(spark, data_dir, str(folder))
     assert_saved(slow)
     before, walked, walk = repos_by_file(folder), [], Collection._walk

@@ -4,10 +4,15 @@ A corpus has about as many fingerprints as words, far too many to shuffle one ro
 documents are dealt into *blocks* of a few megabytes and fingerprints into *buckets* by hash. A
 block adds up its own fingerprints and sends each bucket one packed row; the bucket adds up those
 rows and answers each. However frequent a fingerprint is, it costs one entry per block.
+
+Both blocks and buckets grow with the corpus, so no block writes to more than `MAX_FAN_OUT`
+addresses. If there are more buckets, it writes to *relays*. A relay adds up one range of buckets
+for a group of senders, asks on as if it were a block, and hands the answers back.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import count
 from math import ceil
 from typing import NamedTuple, Self
 
@@ -24,13 +29,14 @@ from forgepulse.runtime import measure
 BLOCK_BYTES = 4 << 20
 BLOCKS_PER_BUCKET = 2
 ROW_OVERHEAD_BYTES = 32
+MAX_FAN_OUT = 1024
 
 _QUESTIONS = "bucket bigint, block bigint, residues binary, counts binary, places binary"
 _ANSWERS = "bucket bigint, block bigint, levels binary, homes binary"
 
 
 class Fingerprints(NamedTuple):
-    """A block's distinct 64-bit `hashes`, ascending, with counts and optional 32-bit places."""
+    """Distinct 64-bit `hashes`, ascending, with counts and optional places, 32-bit in a block."""
 
     hashes: np.ndarray
     counts: np.ndarray
@@ -55,11 +61,43 @@ class Tally(NamedTuple):
         return cls(unpack(answers["levels"], np.uint8)[0], unpack(answers["homes"], np.int64)[0])
 
 
+class _Hop(NamedTuple):
+    """One step toward the buckets. Each address stands for `fan_out ** remaining` of them."""
+
+    num_buckets: int
+    fan_out: int
+    remaining: int
+    from_relays: bool = False
+
+    @property
+    def span(self) -> int:
+        return self.fan_out**self.remaining
+
+    @property
+    def hash_type(self) -> type:
+        """The upper half of a hash picks its bucket, so only the lower half has to arrive."""
+        return np.uint64 if self.remaining else np.uint32
+
+    @property
+    def number_type(self) -> type:
+        return np.int64 if self.from_relays else np.uint32
+
+    def onward(self) -> Self:
+        return self._replace(remaining=self.remaining - 1, from_relays=True)
+
+
+def tree_shape(num_leaves: int) -> tuple[int, int]:
+    """The fan-out and depth of the flattest, then narrowest, tree within `MAX_FAN_OUT`."""
+    depth = next(depth for depth in count(1) if MAX_FAN_OUT**depth >= num_leaves)
+    return next(fan_out for fan_out in count(1) if fan_out**depth >= num_leaves), depth
+
+
 @dataclass(frozen=True)
 class Blocks:
     """Documents as (block, key, text). All steps of one query share one shuffle of the texts."""
 
     rows: DataFrame
+    num_blocks: int
     num_buckets: int
 
     @classmethod
@@ -70,18 +108,19 @@ class Blocks:
         partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         num_blocks = max(ceil(size / BLOCK_BYTES), partitions)
         rows = texts.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(num_blocks)))
-        return cls(rows.repartition("block"), max(num_blocks // BLOCKS_PER_BUCKET, partitions))
+        num_buckets = max(num_blocks // BLOCKS_PER_BUCKET, partitions)
+        return cls(rows.repartition("block"), num_blocks, num_buckets)
 
     def tally(self, fingerprints_of: Callable[[pa.Array], Fingerprints]) -> DataFrame:
         """Count the fingerprints of all blocks' texts. Pass the result to `receive`."""
-        num_buckets = self.num_buckets
+        fan_out, depth = tree_shape(self.num_buckets)
+        hop = _Hop(self.num_buckets, fan_out, depth - 1)
 
         def ask(docs: pa.Table) -> pa.Table:
             found = fingerprints_of(_in_order(docs)["text"])
-            return _questions(docs["block"][0].as_py(), found, num_buckets)
+            return _questions(docs["block"][0].as_py(), found, hop)
 
-        questions = self.rows.groupBy("block").applyInArrow(ask, _QUESTIONS)
-        return questions.groupBy("bucket").applyInArrow(_answers, _ANSWERS)
+        return _answered(self.rows.groupBy("block").applyInArrow(ask, _QUESTIONS), hop)
 
     def receive(
         self, messages: DataFrame, step: Callable[[pa.RecordBatch, pa.Table], pa.Table], schema: str
@@ -100,38 +139,72 @@ def _in_order(docs: pa.Table) -> pa.RecordBatch:
     return docs.sort_by("key").combine_chunks().to_batches()[0]
 
 
-def _questions(block: int, found: Fingerprints, num_buckets: int) -> pa.Table:
-    """The upper half of a hash picks its bucket, so only the lower half has to travel."""
-    buckets = (((found.hashes >> 32) * np.uint64(num_buckets)) >> 32).astype(np.int64)
-    firsts = np.flatnonzero(run_starts(buckets))
-    offsets = np.append(firsts, len(buckets))
+def _answered(questions: DataFrame, hop: _Hop) -> DataFrame:
+    """The answer to each question of this hop. `block` is its sender, which may be a relay."""
+
+    def answer(asked: pa.Table) -> pa.Table:
+        return _answers(asked, hop)
+
+    def ask_on(asked: pa.Table) -> pa.Table:
+        return _questions(asked["relay"][0].as_py(), _added_up(asked, hop)[0], hop.onward())
+
+    def hand_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
+        return _answers(asked, hop, Tally.read(answers))
+
+    if not hop.remaining:
+        return questions.groupBy("bucket").applyInArrow(answer, _ANSWERS)
+    relayed = questions.select("*", *named(relay=f"block DIV {hop.fan_out}"))
+    relays = relayed.repartition("bucket", "relay").groupBy("bucket", "relay")
+    returned = _answered(relays.applyInArrow(ask_on, _QUESTIONS), hop.onward())
+    returned = returned.select("*", *named(first=f"bucket - bucket % {hop.span}"))
+    return relays.cogroup(returned.groupBy("first", "block")).applyInArrow(hand_back, _ANSWERS)
+
+
+def _questions(sender: int, found: Fingerprints, hop: _Hop) -> pa.Table:
+    """One row for each address, which is the first of the buckets that it stands for."""
+    buckets = (((found.hashes >> 32) * np.uint64(hop.num_buckets)) >> 32).astype(np.int64)
+    addresses = buckets // hop.span * hop.span
+    firsts = np.flatnonzero(run_starts(addresses))
+    offsets = np.append(firsts, len(addresses))
     if found.places is None:
         places = pa.repeat(b"", len(firsts))
     else:
-        places = pack(found.places.astype(np.uint32), offsets)
+        places = pack(found.places.astype(hop.number_type), offsets)
     return pa.table(
         {
-            "bucket": buckets[firsts],
-            "block": np.full(len(firsts), block),
-            "residues": pack(found.hashes.astype(np.uint32), offsets),
-            "counts": pack(found.counts.astype(np.uint32), offsets),
+            "bucket": addresses[firsts],
+            "block": np.full(len(firsts), sender),
+            "residues": pack(found.hashes.astype(hop.hash_type), offsets),
+            "counts": pack(found.counts.astype(hop.number_type), offsets),
             "places": places,
         }
     )
 
 
-def _answers(questions: pa.Table) -> pa.Table:
-    residues, offsets = unpack(questions["residues"], np.uint32)
+def _added_up(questions: pa.Table, hop: _Hop) -> tuple[Fingerprints, np.ndarray, np.ndarray]:
+    """The distinct fingerprints, which of them each entry is, and where each row's entries lie."""
+    residues, offsets = unpack(questions["residues"], hop.hash_type)
     distinct, which = np.unique(residues, return_inverse=True)
-    totals = np.bincount(which, unpack(questions["counts"], np.uint32)[0])
-    levels = np.ceil(np.log2(totals)).astype(np.uint8)[which]
-
-    places = unpack(questions["places"], np.uint32)[0]
+    totals = np.bincount(which, unpack(questions["counts"], hop.number_type)[0])
+    places = unpack(questions["places"], hop.number_type)[0]
+    if not len(places):
+        return Fingerprints(distinct, totals), which, offsets
+    if not hop.from_relays:
+        places = np.repeat(questions["block"].to_numpy(), np.diff(offsets)) << 32 | places
+    smallest = np.full(len(distinct), np.iinfo(np.int64).max)
+    np.minimum.at(smallest, which, places)
+    return Fingerprints(distinct, totals, smallest), which, offsets
+
+
+def _answers(questions: pa.Table, hop: _Hop, told: Tally | None = None) -> pa.Table:
+    """A bucket answers from its own sums, and a relay from what it was `told` about its sums."""
+    sums, which, offsets = _added_up(questions, hop)
+    own_levels = np.ceil(np.log2(sums.counts)).astype(np.uint8) if told is None else told.levels
+    levels = own_levels[which]
     homes = pa.repeat(b"", len(questions))
-    if len(places):
-        blocks = np.repeat(questions["block"].to_numpy(), np.diff(offsets))
-        smallest = np.full(len(distinct), np.iinfo(np.int64).max)
-        np.minimum.at(smallest, which, blocks << 32 | places)
-        homes = pack(smallest[which[levels > 0]], offsets_of(levels > 0)[offsets])
+    if sums.places is not None:
+        if told is not None:
+            sums.places[own_levels > 0] = told.homes
+        homes = pack(sums.places[which[levels > 0]], offsets_of(levels > 0)[offsets])
     addresses = questions.select(["bucket", "block"])
     return addresses.append_column("levels", pack(levels, offsets)).append_column("homes", homes)

@@ -11,7 +11,8 @@ dealt into bounded *shards* such that equal windows always meet:
 4. Each shard finds its equal windows by interval expansion on a Burrows-Wheeler transform.
 
 An anchor that is too frequent for one shard is *crowded*. Its windows are first matched within
-each block, and only a block's first copy travels on, to a shard for that one window.
+each block, and only a block's first copy travels on, to a shard for that one window. Those copies
+meet in a tree: a bounded group of blocks at a time, whose first copy goes on to the next level.
 """
 
 from collections.abc import Iterator
@@ -22,9 +23,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from forgepulse.llm import arrays
-from forgepulse.llm.blocks import Blocks, Fingerprints, Tally
+from forgepulse.llm.blocks import Blocks, Fingerprints, Tally, tree_shape
 from forgepulse.llm.burrows_wheeler import prefix_classes
 
 MAX_ANCHOR_BYTES = 24
@@ -38,6 +40,9 @@ SHARD_BITS = 20
 
 NO_ID = np.iinfo(np.int64).max
 
+# The sign bit marks the shards of crowded windows.
+CROWDED = np.iinfo(np.int64).min
+
 # A passage stands at one or more places of a block. It is null if it is known to be repeated.
 _PASSAGES = "shard bigint, doc_id bigint, block bigint, places array<bigint>, size bigint, "
 _PASSAGES += "passage binary"
@@ -62,11 +67,24 @@ def remove_repeated_spans(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     blocks = Blocks.of(docs)
     tally = blocks.tally(partial(_anchor_counts, length=min_bytes))
     passages = blocks.receive(tally, partial(_shared_passages, length=min_bytes), _PASSAGES)
-    in_shards = passages.repartition("shard").sortWithinPartitions("shard", "doc_id")
+    fan_in, depth = tree_shape(blocks.num_blocks)
+    for level in range(1, depth):
+        thin_out = partial(_thinned, length=min_bytes)
+        passages = _in_shards(passages, fan_in**level).mapInArrow(thin_out, _PASSAGES)
+    in_shards = _in_shards(passages, blocks.num_blocks)
     spans = in_shards.mapInArrow(partial(_repeated_spans, length=min_bytes), _SPANS)
     return blocks.receive(spans, _cut, _RESULT)
 
 
+def _in_shards(passages: DataFrame, blocks_per_group: int) -> DataFrame:
+    """Bring each shard together. A crowded window has one for each group of blocks."""
+    group = F.expr(f"block DIV {blocks_per_group}")
+    of_window = F.xxhash64("passage", group).bitwiseOR(CROWDED)
+    shard = F.when(F.col("shard") < 0, of_window).otherwise(F.col("shard"))
+    addressed = passages.withColumn("shard", shard)
+    return addressed.repartition("shard").sortWithinPartitions("shard", "doc_id")
+
+
 class _Runs(NamedTuple):
     """Runs of neighbouring windows of one document: the first, how many, and a label."""
 
@@ -162,7 +180,7 @@ def _shared_passages(docs: pa.RecordBatch, answers: pa.Table, length: int) -> pa
         places = arrays.ranges(crowded.starts[part], crowded.counts[part])
         settled = _Runs.of_windows(places[repeated], docs["block"][0].as_py())
         tables.append(passages(settled.merged(), known=True))
-        tables.append(passages(*_first_copies(data, places[~repeated], classes[~repeated], length)))
+        tables.append(passages(*_first_copies(places[~repeated], classes[~repeated])))
     return pa.concat_tables(tables)
 
 
@@ -179,16 +197,13 @@ def _route(runs: _Runs, tally: Tally) -> tuple[_Runs, _Runs]:
     return runs.take(~is_crowded).merged(), runs.take(is_crowded).merged()
 
 
-def _first_copies(
-    data: np.ndarray, places: np.ndarray, classes: np.ndarray, length: int
-) -> tuple[_Runs, pa.Array]:
-    """One window of each class, labelled by its hash, and all the places that it stands for."""
+def _first_copies(places: np.ndarray, classes: np.ndarray) -> tuple[_Runs, pa.Array]:
+    """One window of each class, labelled as crowded, and all the places that it stands for."""
     order = np.argsort(classes, kind="stable")
     firsts = np.flatnonzero(arrays.run_starts(classes[order]))
     starts = places[order[firsts]]
-    hashes = arrays.hash_strings(arrays.substrings(data, starts, np.full(len(starts), length)))
     all_places = pa.ListArray.from_arrays(np.append(firsts, len(order)), places[order])
-    return _Runs.of_windows(starts, hashes), all_places
+    return _Runs.of_windows(starts, CROWDED), all_places
 
 
 def _match(rows: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -206,28 +221,54 @@ def _match(rows: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _repeated_spans(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    return (spans for spans, _ in _matched_shards(batches, length))
+
+
+def _thinned(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """What goes on to the next level: each first copy, and each span as a known passage."""
+    for spans, first_copies in _matched_shards(batches, length):
+        known = {
+            "shard": spans["block"],
+            "doc_id": np.full(len(spans), NO_ID),
+            "block": spans["block"],
+            "places": pa.ListArray.from_arrays(np.arange(len(spans) + 1), spans["start"]),
+            "size": pc.subtract(spans["end"], spans["start"]),
+            "passage": pa.nulls(len(spans), pa.binary()),
+        }
+        yield pa.record_batch(known, first_copies.schema)
+        yield first_copies
+
+
+def _matched_shards(
+    batches: Iterator[pa.RecordBatch], length: int
+) -> Iterator[tuple[pa.RecordBatch, pa.RecordBatch]]:
     """Index passages, sorted by shard and id, a few shards at a time.
 
-    A shard may go on in the next chunk, so its distinct passages are carried over to it.
+    Gives the repeated spans, and the crowded windows for which no earlier copy was found. A shard
+    may go on in the next chunk, so its distinct passages are carried over to it.
     """
     carried = []
     for batch in batches:
         known = batch.filter(batch["passage"].is_null())
-        yield _spans(known, np.zeros(len(known), np.int64), known["size"].to_numpy())
+        yield _spans(known, np.zeros(len(known), np.int64), known["size"].to_numpy()), known[:0]
         batch = batch.filter(batch["passage"].is_valid())
         for part in arrays.chunks(batch["passage"], INDEX_BYTES):
             rows = batch[part]
             indexed = pa.Table.from_batches([*carried, rows])
-            yield _spans_of_windows(rows, _match(indexed, length)[1], length)
+            offsets = arrays.offsets_of(rows["size"].to_numpy() - length + 1)
+            repeated = _match(indexed, length)[1][-offsets[-1] :]
+            is_first = (rows["shard"].to_numpy() < 0) & ~repeated[offsets[:-1]]
+            yield _spans_of_windows(rows, offsets, repeated, length), rows.filter(is_first)
             last_shard = indexed.filter(pc.equal(indexed["shard"], rows["shard"][-1]))
             codes = last_shard["passage"].combine_chunks().dictionary_encode().indices
             carried = last_shard.take(np.unique(codes, return_index=True)[1]).to_batches()
 
 
-def _spans_of_windows(rows: pa.RecordBatch, repeated: np.ndarray, length: int) -> pa.RecordBatch:
-    """The spans that runs of repeated windows cover. `repeated` ends with those of `rows`."""
-    offsets = arrays.offsets_of(rows["size"].to_numpy() - length + 1)
-    windows = np.flatnonzero(repeated[-offsets[-1] :])
+def _spans_of_windows(
+    rows: pa.RecordBatch, offsets: np.ndarray, repeated: np.ndarray, length: int
+) -> pa.RecordBatch:
+    """The spans that runs of `repeated` windows cover. Each row's windows begin at its offset."""
+    windows = np.flatnonzero(repeated)
     runs = _Runs.of_windows(windows, arrays.part_numbers(np.diff(offsets))[windows]).merged()
     skipped = runs.starts - offsets[runs.labels]
     places = rows.select(["block", "places"]).take(runs.labels)

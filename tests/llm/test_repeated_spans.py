@@ -67,7 +67,9 @@ def test_removal_equals_brute_force(spark, length):
     assert removal(spark, rows, length) == in_any_order(slow_removal(rows, length))
 
 
-def test_crowded_anchors_and_tiny_shards_change_nothing(spark, monkeypatch):
+@pytest.mark.parametrize("fan_out", [3, blocks.MAX_FAN_OUT])
+def test_crowded_anchors_and_tiny_shards_change_nothing(spark, monkeypatch, fan_out):
+    monkeypatch.setattr(blocks, "MAX_FAN_OUT", fan_out)
     monkeypatch.setattr(repeated_spans, "SHARD_LEVELS", np.array([1, 2, 3]))
     monkeypatch.setattr(repeated_spans, "SHARD_BITS", 9)
     monkeypatch.setattr(repeated_spans, "INDEX_BYTES", 2000)
@@ -77,6 +79,25 @@ def test_crowded_anchors_and_tiny_shards_change_nothing(spark, monkeypatch):
     assert removal(spark, rows, 50) == in_any_order(slow_removal(rows, 50))
 
 
+def test_copies_of_a_crowded_window_meet_in_bounded_groups(spark, monkeypatch):
+    monkeypatch.setattr(repeated_spans, "SHARD_LEVELS", np.array([1, 2, 3]))
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 1000)
+    monkeypatch.setattr(blocks, "MAX_FAN_OUT", 6)
+    levels, in_shards = [], repeated_spans._in_shards
+
+    def recorded(*arguments):
+        levels.append(in_shards(*arguments))
+        return levels[-1]
+
+    monkeypatch.setattr(repeated_spans, "_in_shards", recorded)
+    rows = [(at, prose(random.Random(4), 12)) for at in range(300)]
+    assert removal(spark, rows, 50) == in_any_order(slow_removal(rows, 50))
+    assert len(levels) == 2
+    for level in levels:
+        shards = level.where("shard < 0").groupBy("shard").count().collect()
+        assert 0 < max(shard["count"] for shard in shards) <= 6
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_a_corpus_without_text(spark, rows):
     assert removal(spark, rows, 50) == list(slow_removal(rows, 50))

@@ -7,14 +7,19 @@ distance around each hit. Most hits are chance, so the pigeonhole argument is us
 which lets thousands of hits be screened at once. Items that share only a stretch with a text,
 such as a common prompt, are then ruled out by counting their 4-grams. No match within the budget is
 lost.
+
+The corpus is searched in one pass, however large the benchmark is. A small benchmark goes to the
+texts where they lie. A larger one is sent by a shuffle to each *block* of texts, and never through
+the driver. A task holds one block, and the index of one *part* of the benchmark at a time.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from fractions import Fraction
 from functools import partial, reduce
-from itertools import chain, islice, pairwise
+from itertools import chain, groupby, islice, pairwise
 from math import ceil
+from operator import itemgetter
 
 import ahocorasick
 import numpy as np
@@ -28,8 +33,9 @@ from forgepulse.llm import arrays, myers
 from forgepulse.llm.columns import document_key, whole_text
 from forgepulse.runtime import materialize, measure
 
-# Tasks get the benchmark in parts of about this many characters, and scan the corpus for each.
 PART_CHARS = 1 << 20
+BLOCK_BYTES = 64 << 20
+ROW_OVERHEAD_BYTES = 32
 
 WORD_BITS = 64
 MAX_TEAM_PIECES = 3
@@ -69,39 +75,78 @@ def normalize(text: str) -> str:
 
 
 def _matches(docs: DataFrame, items: DataFrame, error_rate: float) -> DataFrame:
-    """Rows of (key, item_id, distance). Texts are scanned where they lie, and never shuffled."""
+    """Rows of (key, item_id, distance)."""
     if not 0 <= error_rate < 1:
         raise ValueError("error_rate must be at least 0 and below 1")
     rate = Fraction(error_rate).limit_denominator(10**6)
     text = F.make_valid_utf8(whole_text())
     texts = docs.select(*named(key=document_key(), text=text))
     items = materialize(items.select("item_id", *named(text=text, item=F.xxhash64(text))))
-    num_parts = ceil((measure(items, size="sum(length(text) + 1L)").size or 1) / PART_CHARS)
-    schema = texts.select("key", *named(item="0L", distance="0L")).schema
+    wanted = items.select("item", "text").distinct()
+    schema = texts.select("key", *named(item="0L", distance="0L")).schema.simpleString()
+    if (measure(items, size="sum(length(text) + 1L)").size or 0) <= PART_CHARS:
+        search = partial(_search_in_place, items=dict(wanted.collect()), error_rate=rate)
+        found = texts.mapInArrow(search, schema)
+    else:
+        search = partial(_search_blocks, part_chars=PART_CHARS, error_rate=rate)
+        found = _in_blocks(texts, wanted).mapInArrow(search, schema)
+    return materialize(found).join(items.drop("text"), "item").drop("item")
+
+
+def _in_blocks(texts: DataFrame, items: DataFrame) -> DataFrame:
+    """One partition for each block: its texts, followed by all items."""
+    size = measure(texts, size=f"sum(octet_length(text) + {ROW_OVERHEAD_BYTES}L)").size or 0
+    num_blocks = max(ceil(size / BLOCK_BYTES), texts.sparkSession.sparkContext.defaultParallelism)
+    dealt = texts.withColumn("block", F.pmod(F.hash("key"), F.lit(num_blocks)))
+    copied = items.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(num_blocks - 1))))
+    both = dealt.unionByName(copied, allowMissingColumns=True).repartitionById(num_blocks, "block")
+    return both.sortWithinPartitions(F.asc_nulls_first("item"), "key").drop("block")
+
+
+def _search_in_place(
+    batches: Iterator[pa.RecordBatch], items: dict[int, str], error_rate: Fraction
+) -> Iterator[pa.RecordBatch]:
+    return _search(chain.from_iterable(map(_normalized, batches)), items, error_rate)
 
-    def scan_for(part: int) -> DataFrame:
-        wanted = items.where(f"pmod(item, {num_parts}) = {part}").select("item", "text").distinct()
-        search = partial(_search, items=dict(wanted.collect()), error_rate=rate)
-        return materialize(texts.mapInArrow(search, schema))
 
-    found = reduce(DataFrame.unionByName, map(scan_for, range(num_parts)))
-    return found.join(items.drop("text"), "item").drop("item")
+def _search_blocks(
+    batches: Iterator[pa.RecordBatch], part_chars: int, error_rate: Fraction
+) -> Iterator[pa.RecordBatch]:
+    """Hold the texts of a block, and search them for each part of the items that follow."""
+    block, part, size = [], {}, 0
+    for batch in batches:
+        texts = batch.filter(batch["item"].is_null())
+        # Repeated rows share their matches, so a batch keeps one of each, however many there are.
+        runs = groupby(enumerate(texts["key"].to_pylist()), itemgetter(1))
+        block.extend(_normalized(texts.take(np.array([next(run)[0] for _, run in runs], np.int64))))
+        items = batch.filter(batch["item"].is_valid())
+        for item, text in zip(items["item"].to_pylist(), items["text"].to_pylist()):
+            if size + len(text) > part_chars:
+                yield from _search(block, part, error_rate)
+                part, size = {}, 0
+            part[item] = text
+            size += len(text) + 1
+    yield from _search(block, part, error_rate)
+
+
+def _normalized(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, list[str]]]:
+    """The keys and comparable texts of a batch, in chunks."""
+    for part in arrays.chunks(batch["text"]):
+        yield batch["key"][part], [normalize(text) for text in batch["text"][part].to_pylist()]
 
 
 def _search(
-    batches: Iterator[pa.RecordBatch], items: dict[int, str], error_rate: Fraction
+    chunks: Iterable[tuple[pa.Array, list[str]]], items: dict[int, str], error_rate: Fraction
 ) -> Iterator[pa.RecordBatch]:
     patterns = {item: pattern for item, text in items.items() if (pattern := normalize(text))}
     if not patterns:
         return
     index, names = PieceIndex(list(patterns.values()), error_rate), np.array(list(patterns))
-    for batch in batches:
-        for part in arrays.chunks(batch["text"]):
-            found = index.search([normalize(text) for text in batch["text"][part].to_pylist()])
-            rows, numbers = np.array(list(found), np.int64).reshape(-1, 2).T
-            distances = np.array(list(found.values()), np.int64)
-            keys = batch["key"][part].take(rows)
-            yield pa.record_batch({"key": keys, "item": names[numbers], "distance": distances})
+    for keys, texts in chunks:
+        found = index.search(texts)
+        rows, numbers = np.array(list(found), np.int64).reshape(-1, 2).T
+        edits = np.array(list(found.values()), np.int64)
+        yield pa.record_batch({"key": keys.take(rows), "item": names[numbers], "distance": edits})
 
 
 def _screen_symbols(text: str) -> np.ndarray:

@@ -74,6 +74,29 @@ def test_leaks_are_found_despite_case_spacing_and_typos(spark, monkeypatch, part
     assert (kept.columns, kept.count()) == (docs.columns, len(found) - 2)
 
 
+def test_a_benchmark_of_many_parts_takes_no_more_passes_over_the_corpus(spark, monkeypatch):
+    rng, rows_read = random.Random(3), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    items = [(item, prose(rng, 20)) for item in range(60)]
+    rows = [(at, edited(rng, items[at % 60][1], at % 5)) for at in range(200)] + [(7, QUESTION)] * 9
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    items = documents(spark, [*items, (60, QUESTION)], ITEMS)
+    expected = sorted(decontamination.benchmark_overlaps(docs, items).collect())
+    assert 50 < sum(row.contaminated for row in expected) < len(rows)
+
+    monkeypatch.setattr(decontamination, "PART_CHARS", 300)
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 3000)
+    found = decontamination.benchmark_overlaps(docs.mapInArrow(counted, docs.schema), items)
+    assert rows_read.value == 2 * len(rows), "one pass sizes the blocks, and one fills them"
+    assert sorted(found.collect()) == expected
+    assert decontamination.benchmark_overlaps(docs.limit(0), items).collect() == []
+
+
 def test_a_prompt_that_all_items_share_starts_no_verification(monkeypatch):
     rng, prompt = random.Random(1), "answer the following question briefly:"
     patterns = [f"{prompt} {prose(rng, 20, 'abcdefghijklmnop')}" for _ in range(300)]

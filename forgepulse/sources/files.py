@@ -3,10 +3,12 @@
 The calls go through Hadoop, so they work wherever Spark can write.
 """
 
+import re
 from contextlib import closing
+from functools import lru_cache
 from uuid import uuid4
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 # RFC 4180 quoting. A fixed line separator keeps carriage returns inside values as they are.
@@ -33,10 +35,26 @@ READ_OPTIONS = {
     "csv": {**_CSV_DIALECT, "multiLine": "true", "mode": "FAILFAST", "nullValue": uuid4().hex},
 }
 
+_SCHEME_AND_AUTHORITY = re.compile(r"(?:[^/:]+:)?(?://[^/]*)?")
+
+
+@lru_cache(maxsize=16)
+def _java_class(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, name)
+
+
+@lru_cache(maxsize=16)
+def _file_system(spark: SparkSession, root: str) -> JavaObject:
+    """Looking one up copies all settings, which takes longer than most calls on it."""
+    return _location(spark, root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+
+def _location(spark: SparkSession, path: str) -> JavaObject:
+    return _java_class(spark, "org.apache.hadoop.fs.Path")(path)
+
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+    return _file_system(spark, f"{_SCHEME_AND_AUTHORITY.match(path)[0]}/"), _location(spark, path)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -51,9 +69,9 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     if not file_system.exists(location):
         return []
     # Joined in the JVM, because reading the entries one by one takes several calls for each.
-    jvm = spark._jvm
-    paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
-    joined = jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+    statuses = file_system.listStatus(location)
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    joined = _java_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\n")
     return sorted(path.rpartition("/")[2] for path in joined.splitlines())
 
 
@@ -85,7 +103,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Move a file or folder to a path that is still free."""
     file_system, source = _resolve(spark, path)
-    _, target = _resolve(spark, new_path)
+    target = _location(spark, new_path)
     if file_system.exists(target):
         raise FileExistsError(new_path)
     if not (file_system.mkdirs(target.getParent()) and file_system.rename(source, target)):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from forgepulse.plans import crawl, ingest, insights
 from forgepulse.runtime import scratch_path
+from forgepulse.sources import files
 from forgepulse.sources.exports import Exports, publish
 from forgepulse.sources.landing import Landing, SchemaMismatch
 from forgepulse.sources.schemas import TABLES
@@ -57,6 +58,16 @@ def test_partitions_change_together_though_their_move_is_stopped(spark, tmp_path
     assert sorted(saved.read("t").collect()) == [(0, "x"), (1, "y"), (3, "d")]
 
 
+@pytest.mark.parametrize("scheme", ["", "file:", "file://"])
+def test_file_calls_take_paths_with_or_without_a_scheme(spark, tmp_path, scheme):
+    folder = f"{scheme}{tmp_path}"
+    files.write_text(spark, f"{folder}/first", "é")
+    files.rename(spark, f"{folder}/first", f"{folder}/inner/second")
+    assert files.list_names(spark, f"{folder}/inner") == ["second"]
+    assert files.read_text(spark, f"{folder}/inner/second") == "é"
+    assert not files.exists(spark, f"{folder}/first")
+
+
 def test_csv_keeps_every_string_exactly(spark, tmp_path):
     awkward = [None, "", " ", " a ", '"', '""', 'a"b', "\\", '\\"', ",", "\n", "\r", "a\r\nb", "\t"]
     awkward += ["#x", "null", "\x00", "\x00x", "﻿x", "팀🚀 ", '"\n,"', "x" * 50_000]

@@ -72,6 +72,22 @@ _KEYS_AND_CELLS = f"""items -> if(startswith(container, '{{'),
     struct({_KEYS} AS key, {_CELLS} AS cell),
     struct(CAST(array() AS ARRAY<STRING>) AS key, items AS cell))
 """
+_CONTENTS = f"""container -> if(startswith(container, '{{') OR startswith(container, '['),
+    {let_sql(_ITEMS, _KEYS_AND_CELLS)}, NULL)
+"""
+
+
+def _children(number_elements: bool) -> str:
+    """A SQL function from a node to the (path, key, depth, cell) of its children."""
+    index = "concat('[', string(place), ']')" if number_elements else "'[]'"
+    name = "concat(if(parent.path = '', '', '.'), get(found.key, place))"
+    described = f"""found -> transform(found.cell, (cell, place) -> struct(
+        concat(parent.path, coalesce({name}, {index})) AS path,
+        coalesce(get(found.key, place), {index}) AS key,
+        parent.depth + 1 AS depth,
+        cell AS cell))
+    """
+    return f"parent -> {let_sql(let_sql('parent.cell', _CONTENTS), described)}"
 
 
 class Trail(NamedTuple):
@@ -146,8 +162,7 @@ def contents(cell: Column) -> Column:
 
     A list has no keys.
     """
-    is_open = "startswith(container, '{') OR startswith(container, '[')"
-    return let(cell, f"container -> if({is_open}, {let_sql(_ITEMS, _KEYS_AND_CELLS)}, NULL)")
+    return let(cell, _CONTENTS)
 
 
 def child(parent: Column, key: Column | str) -> Column:
@@ -193,19 +208,13 @@ def nodes(
     """
     if isinstance(max_depth, int) and max_depth < 0:
         raise ValueError("max_depth must not be negative")
-    opening, closing, nothing = F.lit("["), F.lit("]"), F.lit("")
 
     def children(parent: Column) -> Column:
-        def describe(entry: Column, position: Column) -> Column:
-            index = position.cast("string") if number_elements else nothing
-            key = F.coalesce(entry.key, F.concat(opening, index, closing))
-            dot = F.when(entry.key.isNull() | (parent.path == nothing), nothing).otherwise(".")
-            path = F.concat(parent.path, dot, key)
-            own = named(path=path, key=key, depth=parent.depth + 1, cell=entry.cell)
-            inherited = named(trail=trail.step(parent.trail, key, path)) if trail else []
-            return F.struct(*own, *inherited)
+        def with_trail(node: Column) -> Column:
+            return node.withField("trail", trail.step(parent.trail, node.key, node.path))
 
-        return F.transform(members(parent.cell), describe)
+        found = let(parent, _children(number_elements))
+        return F.transform(found, with_trail) if trail else found
 
     def add_level(found: Column, depth: Column) -> Column:
         def with_children(node: Column) -> Column:
@@ -214,9 +223,11 @@ def nodes(
 
         return F.flatten(F.transform(found, with_children))
 
-    top = named(path=F.lit(base_path), key=nothing, depth="-1", cell=cell)
-    top = F.array(F.struct(*top, *(named(trail=trail.start) if trail else [])))
-    found = F.reduce(F.sequence(F.lit(0), F.lit(max_depth)), top, add_level)
+    top = named(path=F.lit(base_path), key="''", depth="-1", cell=cell)
+    top = F.struct(*top, *(named(trail=trail.start) if trail else []))
+    if isinstance(max_depth, int) and max_depth == 0:
+        return F.coalesce(children(top), F.array())
+    found = F.reduce(F.sequence(F.lit(0), F.lit(max_depth)), F.array(top), add_level)
     return F.filter(found, lambda node: node.depth >= 0)
 
 

@@ -6,7 +6,7 @@ from math import exp, prod
 import pyarrow as pa
 import pytest
 
-from forgepulse.llm import jobs
+from forgepulse.llm import jobs, toxicity
 from forgepulse.llm.abuse_grammar import STAGES, Symbol
 from forgepulse.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
 from forgepulse.llm.transducers import Arc, Transducer
@@ -88,6 +88,20 @@ def test_unknown_insults_are_learned_with_their_inflections(spark):
     assert sorted(row.doc_id for row in scored if row.score >= 0.5) == list(range(0, 240, 8))
 
 
+def test_an_insult_is_learned_though_very_many_terms_are_more_telling(spark):
+    rng = random.Random(7)
+    rant = " ".join("".join(rng.choices("abcdefghijklmnop", k=12)) for _ in range(20_000))
+    texts = [f"{rant} {prose(rng, 2)}" for _ in range(9)]
+    texts += [f"{prose(rng, 5)} zorkish {prose(rng, 5)}" for _ in range(8)]
+    labels = [(at, int(at < len(texts))) for at in range(400)]
+    texts += [prose(rng, 10) for _ in range(400 - len(texts))]
+    docs = documents(spark, list(enumerate(texts)))
+    examples = docs.selectExpr("text", "doc_id < 17 AS toxic")
+    assert toxicity._notable_terms(examples, 17 / 400).where("n = 9").count() > 50_000
+    model = train_toxicity_model(docs, spark.createDataFrame(labels, LABELS))
+    assert "zorkish" in model.lexicon
+
+
 def test_texts_with_very_many_matches_teach_the_weights(spark, built_in):
     manual = "This will kill the process. " * 200
     rows = [(at, f"Step {at}. {manual}") for at in range(10)] + [(10, "You idiot"), (11, "Hello")]

@@ -1,15 +1,17 @@
 """Write a corpus as binary files of token ids in patched frame-of-reference blocks, and read them.
 
     <folder>/shards/part-*    the ids of consecutive documents; see `TokenShard` for the format
-    <folder>/manifest         Parquet, written last: each shard's name, sizes and `first_token`
+    <folder>/manifest         Parquet, written last: each shard's place, range of ids and checksum
 
 Texts are shuffled once, into ranges of `doc_id`. Each task encodes and packs its range, and the
 files are committed by Spark, so they can go to any file system and a repeated task leaves no trace.
 """
 
 import struct
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 from math import ceil
 from pathlib import Path
@@ -33,9 +35,9 @@ MAGIC = b"PFORIDS1"
 TEXT_BYTES_PER_TASK = 128 << 20
 DECODED_IDS_PER_BATCH = 1 << 18
 
-_HEADER_FIELDS = ("task", "number", "n_documents", "n_tokens")
 _HEADER, _HEADER_BYTES = "<8s4Q", 40
 _SECTION, _SECTION_BYTES = "<II", 8
+_FACTS = ("task", "number", "n_documents", "n_tokens", "first_doc_id", "last_doc_id", "crc32")
 
 
 @dataclass(frozen=True)
@@ -78,6 +80,11 @@ class TokenShard:
             parts += [struct.pack(_SECTION, items.itemsize, len(items)), items, padding]
         return b"".join(parts)
 
+    def places(self, first_id: int, last_id: int) -> tuple[int, int]:
+        """The `first` and `end` of the shard's documents from `first_id` to `last_id`."""
+        first = self.doc_ids.searchsorted(first_id)
+        return int(first), int(max(first, self.doc_ids.searchsorted(last_id, "right")))
+
     def ids(self, first: int, end: int) -> np.ndarray:
         """The ids of the shard's documents from the `first` up to the `end`-th, end to end."""
         return self.blocks.values(int(self.offsets[first]), int(self.offsets[end]))
@@ -91,7 +98,10 @@ class TokenFiles:
     folder: str
 
     def manifest(self) -> DataFrame:
-        """Each `shard` with its `n_documents`, `n_tokens`, and its `first_token` in the corpus."""
+        """Each `shard` with its `n_documents`, `n_tokens`, and its `first_token` in the corpus.
+
+        `first_doc_id` and `last_doc_id` are null if no document has an id. `crc32` is the file's.
+        """
         return self.spark.read.parquet(f"{self.folder}/manifest")
 
     def documents(self) -> DataFrame:
@@ -99,8 +109,29 @@ class TokenFiles:
 
         The ids are little-endian unsigned 32-bit integers in one binary value.
         """
-        schema = "doc_id bigint, shard string, offset bigint, n_tokens bigint, ids binary"
-        return _shard_files(self.spark, self.folder).mapInArrow(_decode, schema)
+        return _decoded(_shard_files(self.spark, f"{self.folder}/shards"))
+
+    def between(self, first_id: int, last_id: int) -> DataFrame:
+        """The `documents` from `first_id` to `last_id`, both included, and none without an id.
+
+        Only shards that hold such ids are opened, and only the blocks of those documents decoded.
+        """
+        overlaps = (F.col("first_doc_id") <= last_id) & (F.col("last_doc_id") >= first_id)
+        # One name for each file to be read, which Spark's driver has to list in any case.
+        names = self.manifest().where(overlaps).select("shard").collect()
+        paths = [f"{self.folder}/shards/{row.shard}" for row in names]
+        return _decoded(_shard_files(self.spark, paths), (first_id, last_id))
+
+    def problems(self) -> DataFrame:
+        """Each `shard` whose `problem` is that it is missing, damaged or unlisted. None if sound.
+
+        Packed bits decode to some ids whatever they are, so check a copy before training on it.
+        """
+        files = _shard_files(self.spark, f"{self.folder}/shards")
+        found = files.select("shard", *named(found="crc32(content)"))
+        problem = "if(found IS NULL, 'missing', if(crc32 IS NULL, 'unlisted', 'damaged'))"
+        differing = self.manifest().join(found, "shard", "full").where("NOT found <=> crc32")
+        return differing.select("shard", *named(problem=problem))
 
     def with_starts(self, documents: DataFrame) -> DataFrame:
         """Add `start`, the number of ids in all earlier documents. Drop `ids` first if you can."""
@@ -141,7 +172,7 @@ def write_token_files(
     writer = shards.selectExpr("string(content)").write.option("maxRecordsPerFile", 1)
     with fallback_settings(spark, RELEASE_SHUFFLES):
         writer.text(f"{folder}/shards", compression="none")
-    _manifest(_shard_files(spark, folder)).write.parquet(f"{folder}/manifest")
+    _manifest(_shard_files(spark, f"{folder}/shards")).write.parquet(f"{folder}/manifest")
     return TokenFiles(spark, folder)
 
 
@@ -168,33 +199,47 @@ def _regrouped(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Reco
         yield pa.concat_batches(waiting)
 
 
-def _shard_files(spark: SparkSession, folder: str) -> DataFrame:
-    files = spark.read.load(f"{folder}/shards", "binaryFile").where("length > 0")
+def _shard_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    files = spark.read.load(paths, "binaryFile").where("length > 0")
     return files.select(*named(shard="substring_index(path, '/', -1)"), "content")
 
 
 def _manifest(files: DataFrame) -> DataFrame:
-    def field(index: int) -> str:
-        places = reversed(range(len(MAGIC) + 8 * index, len(MAGIC) + 8 * index + 8))
-        high_first = ", ".join(f"substr(header, {place + 1}, 1)" for place in places)
-        return f"bigint(conv(hex(concat({high_first})), 16, 10))"
+    schema = ", ".join(["shard string", *(f"{name} bigint" for name in _FACTS)])
+    facts = materialize(files.mapInArrow(_describe, schema))
+    placed = running_totals(facts, [], F.col("task"), ["number"], ["n_tokens"])
+    listed = facts.drop("task", "number").columns
+    return placed.selectExpr(*listed, "n_tokens_before AS first_token")
+
+
+def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for name, content in zip(batch["shard"], batch["content"]):
+            shard = TokenShard.from_bytes(content.as_buffer())
+            sizes = len(shard.offsets) - 1, shard.offsets[-1]
+            id_range = shard.doc_ids[[0, -1]] if len(shard.doc_ids) else (None, None)
+            facts = shard.task, shard.number, *sizes, *id_range, zlib.crc32(content.as_buffer())
+            columns = [pa.repeat(name, 1), *(pa.array([fact], pa.int64()) for fact in facts)]
+            yield pa.record_batch(columns, ["shard", *_FACTS])
+
 
-    headers = files.select("shard", *named(header=f"substr(content, 1, {_HEADER_BYTES})"))
-    fields = {name: field(index) for index, name in enumerate(_HEADER_FIELDS)}
-    sizes = materialize(headers).select("shard", *named(**fields))
-    placed = running_totals(sizes, [], F.col("task"), ["number"], ["n_tokens"])
-    return placed.selectExpr("shard", "n_documents", "n_tokens", "n_tokens_before AS first_token")
+def _decoded(files: DataFrame, id_range: tuple[int, int] | None = None) -> DataFrame:
+    schema = "doc_id bigint, shard string, offset bigint, n_tokens bigint, ids binary"
+    return files.mapInArrow(partial(_decode, id_range=id_range), schema)
 
 
-def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _decode(
+    batches: Iterator[pa.RecordBatch], id_range: tuple[int, int] | None
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for name, content in zip(batch["shard"], batch["content"]):
             shard = TokenShard.from_bytes(content.as_buffer())
             starts = shard.offsets[:-1]
             unnumbered = pa.nulls(len(starts) - len(shard.doc_ids), pa.int64())
             doc_ids = pa.concat_arrays([pa.array(shard.doc_ids), unnumbered])
-            cuts = np.flatnonzero(arrays.run_starts(starts // DECODED_IDS_PER_BATCH))
-            for first, end in pairwise([*cuts.tolist(), len(starts)]):
+            low, high = shard.places(*id_range) if id_range else (0, len(starts))
+            is_cut = arrays.run_starts(starts[low:high] // DECODED_IDS_PER_BATCH)
+            for first, end in pairwise([*(low + np.flatnonzero(is_cut)).tolist(), high]):
                 offsets = shard.offsets[first : end + 1]
                 yield pa.record_batch(
                     {

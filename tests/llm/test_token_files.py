@@ -1,6 +1,7 @@
 import os
 import random
 from pathlib import Path
+from shutil import copytree, ignore_patterns
 from zlib import crc32
 
 import numpy as np
@@ -13,7 +14,7 @@ from tokenizers import Tokenizer
 
 from forgepulse.llm import jobs, tokenizing
 from forgepulse.llm.pfor import PackedBlocks
-from forgepulse.llm.token_files import TokenShard, write_token_files
+from forgepulse.llm.token_files import TokenFiles, TokenShard, write_token_files
 from tests.llm.corpora import documents, in_any_order, odd_rows, prose, saved
 
 
@@ -92,6 +93,37 @@ def test_odd_rows_come_back_in_order_with_or_without_spark(spark, tmp_path):
     assert stream == b"".join(row.ids for row in read)
 
 
+def small_shards(spark, folder):
+    rng = random.Random(4)
+    rows = [(doc_id, prose(rng, 50)) for doc_id in [*range(-40, 60, 2), *[8] * 12, *[None] * 12]]
+    docs = documents(spark, rows)
+    return write_token_files(docs, str(folder), tokenizer_file(), 9, shard_text_bytes=1000)
+
+
+def test_a_range_of_ids_is_read_from_its_shards_alone(spark, tmp_path):
+    files = small_shards(spark, tmp_path)
+    numbered = files.documents().where("doc_id IS NOT NULL").collect()
+    for first_id, last_id in [(8, 8), (-7, 20), (9, 9), (70, 90), (4, 2), (-(2**63), 2**63 - 1)]:
+        expected = [row for row in numbered if first_id <= row.doc_id <= last_id]
+        assert sorted(files.between(first_id, last_id).collect()) == sorted(expected)
+    opened = {Path(path).name for path in files.between(8, 8).inputFiles()}
+    assert len(opened) > 1 and opened == {row.shard for row in numbered if row.doc_id == 8}
+
+
+def test_missing_damaged_and_unlisted_shards_of_a_copy_are_named(spark, tmp_path):
+    assert small_shards(spark, tmp_path / "sound").problems().collect() == []
+    lost, flipped, cut = sorted(x.name for x in (tmp_path / "sound/shards").glob("part-*"))[:3]
+    copy = copytree(tmp_path / "sound", tmp_path / "copy", ignore=ignore_patterns("*.crc", lost))
+    # The damage is made up for the test.
+    shards = copy / "shards"
+    content = (shards / flipped).read_bytes()
+    (shards / flipped).write_bytes(content[:-20] + bytes([content[-20] ^ 1]) + content[-19:])
+    os.truncate(shards / cut, 50)
+    (shards / "stray").write_bytes(content)
+    found = dict(TokenFiles(spark, str(copy)).problems().collect())
+    assert found == {lost: "missing", flipped: "damaged", cut: "damaged", "stray": "unlisted"}
+
+
 def test_the_job_reports_what_the_tokenizer_gives(spark, data_root):
     table = pq.read_table(data_root / "sf0.01/documents.parquet").sort_by("doc_id")
     expected, start = [], 0

@@ -5,6 +5,7 @@ multiplies the centred blocks by a few columns, and adds up the tasks' results i
 matrices of the dimension by the width of the subspace travel, however many rows there are.
 """
 
+import json
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -12,13 +13,14 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse.functions.columns import named
 from forgepulse.llm import arrays
 from forgepulse.llm.subspace import leading_eigenpairs
 from forgepulse.runtime import materialize
+from forgepulse.sources import files
 
 # A block is sized for the processor's caches, and so that Spark's batches of blocks stay small.
 BLOCK_ENTRIES = 1 << 14
@@ -89,6 +91,23 @@ def fit_whitener(rows: DataFrame, num_components: int, column: str = "embedding"
     )
 
 
+def save_whitener(spark: SparkSession, whitener: Whitener, path: str) -> None:
+    """Write a fit to a new JSON file, exactly.
+
+    Another fit may flip or turn the axes, so vectors that are to be compared need the same one.
+    """
+    fields = {name: np.asarray(value).tolist() for name, value in vars(whitener).items()}
+    files.write_text(spark, path, json.dumps(fields))
+
+
+def load_whitener(spark: SparkSession, path: str) -> Whitener:
+    """The fit that `save_whitener` wrote, to `whiten` later tables or a stream."""
+    fields = json.loads(files.read_text(spark, path))
+    mean, axes, variances = (np.array(fields.pop(x), float) for x in ("mean", "axes", "variances"))
+    axes = axes.reshape(len(mean), len(variances))
+    return Whitener(mean=mean, axes=axes, variances=variances, **fields)
+
+
 def whiten(rows: DataFrame, whitener: Whitener, column: str = "embedding") -> DataFrame:
     """Add `whitened`, an array with one value for each axis, replacing any column of that name.
 

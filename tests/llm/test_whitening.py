@@ -57,6 +57,27 @@ def test_whitened_vectors_have_unit_covariance_in_a_tree_of_any_height(spark, mo
     assert whitened.T @ whitened / 300 == pytest.approx(np.eye(3), abs=1e-9)
 
 
+@pytest.mark.parametrize("vectors", [[], [[1.0, 2.0]] * 3, [[0.1, 2.0], [3.0, -0.7], [5.0, 1.0]]])
+def test_a_saved_fit_comes_back_exactly(spark, tmp_path, vectors):
+    fitted = whitening.fit_whitener(documents(spark, list(enumerate(vectors)), COLUMNS), 2)
+    path = str(tmp_path / "fit.json")
+    whitening.save_whitener(spark, fitted, path)
+    loaded = whitening.load_whitener(spark, path)
+    assert all(np.array_equal(value, vars(loaded)[name]) for name, value in vars(fitted).items())
+    with pytest.raises(FileExistsError):
+        whitening.save_whitener(spark, fitted, path)
+
+
+def test_a_stream_is_whitened_with_an_earlier_fit(spark, tmp_path):
+    whitener = whitening.Whitener(9, np.array([1.0, 2.0]), np.eye(2)[::-1], np.array([16.0, 4.0]))
+    documents(spark, [(1, [5.0, -2.0]), (2, None)], COLUMNS).write.parquet(f"{tmp_path}/in")
+    arriving = spark.readStream.schema(COLUMNS).parquet(f"{tmp_path}/in")
+    writer = whitening.whiten(arriving, whitener).writeStream.trigger(availableNow=True)
+    writer.start(f"{tmp_path}/out", checkpointLocation=f"{tmp_path}/progress").awaitTermination()
+    found = spark.read.parquet(f"{tmp_path}/out").select("vec_id", "whitened")
+    assert dict(found.collect()) == {1: [-1.0, 2.0], 2: None}
+
+
 def assert_equals_brute_force(result, rows, num_components):
     x = np.floor(64 * np.array([vector for _, vector in rows], np.float32)).astype(int) + 10**6
     fit = np.unique(x, axis=0)

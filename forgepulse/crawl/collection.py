@@ -31,7 +31,7 @@ from forgepulse.functions.links import root_url
 from forgepulse.operators.lookup import salted_lookup
 from forgepulse.runtime import in_parallel, leaves_cores_idle, materialize, measure
 from forgepulse.settings import API_PREFIX
-from forgepulse.sources import files
+from forgepulse.sources import buckets, files
 from forgepulse.sources.exports import MANIFEST, Exports, publish
 from forgepulse.sources.schemas import ddl
 
@@ -126,10 +126,18 @@ class Collection:
         stale = materialize(self._unsaved(names, self._roots().join(touched, "repo_id", "anti")))
         outdated, parts = self._outdated(names, stale)
         if parts:
-            walked = self._walk(stale, with_refetches(responses, refetches))
+            walked = self._walk(stale, with_refetches(self.arranged(responses), refetches))
             visits = salted_lookup(walked.outcomes(), known, ["url"], spread_by=["repo_id"])
             self._replace(parts, outdated, visits, walked.documents())
 
+    def arranged(self, responses: DataFrame) -> DataFrame:
+        """The responses as this walk reads them. Several steps can share one such arrangement."""
+        if buckets.count(responses, "url"):
+            return responses
+        # Bodies are parsed where they lie, so a few large splits are better dealt into buckets.
+        needs_buckets = self.max_depth > 1 or leaves_cores_idle(responses)
+        return by_url(responses) if needs_buckets else responses
+
     def is_empty(self) -> bool:
         """Whether no walk has been begun in the folder."""
         return not self._exports.has("walk")
@@ -190,10 +198,8 @@ class Collection:
         return outdated, sorted(measure(outdated, parts=F.collect_set(_part(self._layout()))).parts)
 
     def _walk(self, names: DataFrame, responses: DataFrame) -> Walk:
-        # Bodies are parsed where they lie, so a few large splits are better dealt into buckets.
-        responses = by_url(responses) if leaves_cores_idle(responses) else responses
         settings = self.api_prefix, self.max_depth, self.allowed_keys
-        return Walk.of_repositories(names, responses, *settings)
+        return Walk.of_repositories(names, self.arranged(responses), *settings)
 
     def _looked_up(self, pending: DataFrame, responses: DataFrame) -> DataFrame:
         """The documents of `pending` by part, from a stopped run of this walk if it has all."""

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse.crawl.ingest import ELEMENT_MEMBERS, list_elements
-from forgepulse.crawl.responses import all_attempts, judge, only_needed
+from forgepulse.crawl.responses import all_attempts, judge, look_up, only_needed, ready_for
 from forgepulse.functions.columns import named
 from forgepulse.operators.lookup import may_be_among, salted_lookup
 from forgepulse.runtime import materialize
@@ -46,13 +46,28 @@ def best_attempts(attempts: DataFrame) -> DataFrame:
 
 
 def with_refetches(responses: DataFrame, refetches: DataFrame) -> DataFrame:
-    """The best response for each URL, moving few but those of refetched URLs."""
+    """The best response for each URL. Responses that are bucketed by URL stay so, and none moves.
+
+    Of a plain table, few move but those of refetched URLs. If these are too many for a filter, the
+    table is bucketed first.
+    """
+    responses = ready_for(refetches, responses)
+    if buckets.count(responses, "url"):
+        return buckets.patched(responses, materialize(_improvements(responses, refetches)), "url")
     contested = may_be_among(F.col("url"), refetches).eqNullSafe(True)
     winners = best_attempts(all_attempts(responses.where(contested), refetches))
     merged = responses.where(~contested).unionByName(materialize(winners.select(*RESPONSE)))
     return buckets.forgotten(merged, "url")
 
 
+def _improvements(responses: DataFrame, refetches: DataFrame) -> DataFrame:
+    """The best refetch of each URL, unless the first response beats it."""
+    first = look_up(refetches.select("url").distinct(), responses).where("fetched_at IS NOT NULL")
+    ranks = _as_first_crawl(first).select("url", *named(to_beat=_RANK))
+    rivals = best_attempts(refetches).join(ranks, "url", "left")
+    return rivals.where(f"to_beat IS NULL OR {_RANK} > to_beat").select(*RESPONSE)
+
+
 def newer_repos(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """The `fresh` repository rows, less those that are known to be older than the stored one."""
     ages = stored.selectExpr("repo_id", "updated_at AS stored_at")

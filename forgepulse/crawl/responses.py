@@ -14,7 +14,7 @@ from forgepulse.functions import json_nodes
 from forgepulse.functions.columns import named
 from forgepulse.functions.json_values import is_json, read_members
 from forgepulse.functions.links import root_url
-from forgepulse.operators.lookup import bucketed_lookup, may_be_among, salted_lookup
+from forgepulse.operators.lookup import bucketed_lookup, fits_filter, may_be_among, salted_lookup
 from forgepulse.runtime import evaluate_once
 from forgepulse.sources import buckets
 from forgepulse.sources.exports import Exports
@@ -69,6 +69,15 @@ def by_url(responses: DataFrame) -> DataFrame:
     return responses if buckets.count(responses, "url") else save_by_url(responses, None)
 
 
+def ready_for(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """The responses, `by_url` if `requests` have too many URLs for a filter on their scan.
+
+    Either way, lookups of these URLs parse few bodies that were not asked for.
+    """
+    is_ready = buckets.count(responses, "url") or fits_filter(requests, "url")
+    return responses if is_ready else by_url(responses)
+
+
 def save_by_url(responses: DataFrame, folder: str | None, num_buckets: int = 0) -> DataFrame:
     """Save a scan as the bucketed table `api_responses`. This is the bodies' only shuffle."""
     saved = Exports(responses.sparkSession, folder)

@@ -22,7 +22,7 @@ from forgepulse.crawl.fields import (
     allowed_roots,
     plain_before_urls,
 )
-from forgepulse.crawl.responses import bodies_of, by_url, fetch, look_up, repo_documents
+from forgepulse.crawl.responses import bodies_of, by_url, fetch, look_up, ready_for, repo_documents
 from forgepulse.functions import json_nodes, links
 from forgepulse.functions.columns import let, named
 from forgepulse.functions.json_values import read_size
@@ -144,7 +144,7 @@ class Walk:
         levels = self.max_depth - 1 - F.col("depth") if self.max_depth > 1 else 0
         nodes = _nodes(json_nodes.to_cell("body"), self.api_prefix, levels, f".{FETCHED}")
         page = ["url", "depth"] if self.max_depth > 1 else ["url"]
-        bodies = bodies_of(followed.where("num_nodes > 0").select(*page), self.responses)
+        bodies = bodies_of(followed.where("num_nodes > 0").select(*page), self._linked)
         fetched = self._spread(followed, bodies.select(*page, nodes.alias("nodes")), page, "left")
         return _stacked([self._start_documents(), fetched])
 
@@ -161,6 +161,11 @@ class Walk:
         judged = self.visits if self.max_depth > 1 else fetch(self.tried(), self.responses)
         return error_log(judged, self.key)
 
+    @cached_property
+    def _linked(self) -> DataFrame:
+        """The responses from which pages are outlined, and later flattened."""
+        return ready_for(self.starts.selectExpr("explode(links.url) AS url"), self.responses)
+
     @cached_property
     def _pages(self) -> list[DataFrame]:
         """For each depth, the outline of every URL that a walk may try there, however many do.
@@ -185,9 +190,9 @@ class Walk:
     def _outlined(self, due: DataFrame, depth: int) -> DataFrame:
         if levels := self.max_depth - 1 - depth:
             outline = _outline(json_nodes.to_cell("body"), self.api_prefix, levels, f".{FETCHED}")
-            pages = look_up(due, self.responses, outline=outline).select("*", "outline.*")
+            pages = look_up(due, self._linked, outline=outline).select("*", "outline.*")
         else:
-            pages = look_up(due, self.responses, read_size, num_nodes="content.num_items")
+            pages = look_up(due, self._linked, read_size, num_nodes="content.num_items")
         return pages.fillna(0, ["num_nodes"]).drop("outline", "ok", "status_code", "fetched_at")
 
     def _first_visits(self) -> DataFrame:

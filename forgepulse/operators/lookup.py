@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.functions.columns import named
+from forgepulse.runtime import measure
 from forgepulse.sources import buckets
 
 # A key gets one salt for each so many of its requests.
@@ -21,6 +22,9 @@ MAX_HOT_KEYS = 256
 FILTER_BITMAPS = 64
 BITMAP_BITS = 32_768
 
+# With this many values, a filter lets through about an eighth of the rows that it should stop.
+FILTER_CAPACITY = FILTER_BITMAPS * BITMAP_BITS // 8
+
 
 def salted_lookup(
     requests: DataFrame,
@@ -83,6 +87,11 @@ def _counted_salts(requests: DataFrame, keys: Sequence[str]) -> Column:
     return F.coalesce(F.try_element_at(hot.scalar(), key_hash), F.lit(1))
 
 
+def fits_filter(rows: DataFrame, key: str) -> bool:
+    """Whether `rows` have few enough distinct keys for `may_be_among` to be sharp. Computed now."""
+    return measure(rows, keys=F.approx_count_distinct(key)).keys <= FILTER_CAPACITY
+
+
 def may_be_among(value: Column, rows: DataFrame, *more_values: Column) -> Column:
     """A filter that passes every row whose `value` some row of `rows` has too, and few others.
 

@@ -107,6 +107,7 @@ def walk_refresh(
     outputs = ["rows", "errors"]
     collection = Collection(spark, output_dir, api_prefix, max_depth, outputs, allowed_keys)
     if collection.is_empty():
+        responses = collection.arranged(responses)
         collection.export(names, responses)
     collection.refresh(names, responses, Landing(spark, data_dir).read("api_refetches"))
     return collection.rows()

@@ -9,8 +9,11 @@ from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from forgepulse.runtime import scratch_path
+
 _COUNT = "num_buckets"
 
 
@@ -54,6 +57,22 @@ def alongside(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return rows.repartition(count(table, key), key).hint("merge")
 
 
+def patched(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """A scan from `read`, with the stored `changes` added or in place of the rows with their key.
+
+    The result still counts as such a scan, and of `table` only the keys move. They are saved in
+    the same buckets as a patch, which holds the new row wherever there is one.
+    """
+    spark, num_buckets = table.sparkSession, count(table, key)
+    values, new = table.drop(key).columns, F.col("_new")
+    changed = changes.select(key, F.struct(*values).alias("_new"))
+    kept = table.select(key).join(alongside(changes.select(key), table, key), key, "anti")
+    patch, path = changed.unionByName(kept, allowMissingColumns=True), scratch_path(spark, "patch")
+    write(patch.repartition(num_buckets, key), path, key, num_buckets)
+    both = read(spark, path, patch.schema, key, num_buckets).hint("merge").join(table, key, "left")
+    return both.select(key, *[F.nvl2(new, new[name], name).alias(name) for name in values])
+
+
 @contextmanager
 def _table_name(spark: SparkSession) -> Iterator[str]:
     name = f"forgepulse_{uuid4().hex}"

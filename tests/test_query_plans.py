@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from forgepulse.cli import jobs
 from forgepulse.crawl.flatten import flatten_responses
-from forgepulse.crawl.responses import only_needed
+from forgepulse.crawl.merge import best_attempts, with_refetches
+from forgepulse.crawl.responses import all_attempts, look_up, only_needed
 from forgepulse.crawl.walk import Walk
 from forgepulse.operators import lookup
 from forgepulse.runtime import fallback_settings
 from forgepulse.settings import API_PREFIX
+from forgepulse.sources import buckets
 from forgepulse.sources.landing import Landing
 from tests.slow_crawl import SlowCrawl, comparable
 from tests.support import assert_same_rows
@@ -99,6 +101,45 @@ def test_no_step_of_a_job_shuffles_bucketed_bodies(
     assert_same_rows(comparable(result), getattr(SlowCrawl(tricky_dir), job)())
 
 
+@pytest.mark.parametrize("way", ["filtered", "beyond the filter", "bucketed"])
+def test_refetches_give_the_best_attempts_however_the_crawl_lies(
+    spark, tricky_dir, bucketed_dir, monkeypatch, way
+):
+    if way == "beyond the filter":
+        monkeypatch.setattr(lookup, "FILTER_CAPACITY", 1)
+    first = Landing(spark, bucketed_dir if way == "bucketed" else tricky_dir).read("api_responses")
+    refetches = Landing(spark, tricky_dir).read("api_refetches")
+    merged = with_refetches(first, refetches)
+    assert bool(buckets.count(merged, "url")) == (way != "filtered")
+    assert_same_rows(merged, best_attempts(all_attempts(first, refetches)).select(first.columns))
+
+
+def test_a_lookup_after_refetches_neither_shuffles_nor_sorts_a_body(
+    spark, tricky_dir, bucketed_dir, plan_of
+):
+    refetches = Landing(spark, tricky_dir).read("api_refetches")
+    merged = with_refetches(Landing(spark, bucketed_dir).read("api_responses"), refetches)
+    plan = plan_of(look_up(refetches.select("url").distinct(), merged))
+    assert set(shuffled_columns(plan)) == {"url"} and "bitmap" not in plan
+    assert not re.search(r"\) Sort\nInput.*body#", plan)
+
+
+def test_a_walk_with_too_many_links_for_a_filter_goes_through_buckets(
+    spark, tricky_dir, plan_of, monkeypatch
+):
+    filtered = jobs()["deep_walk"](spark, tricky_dir, max_depth=1)
+    monkeypatch.setattr(lookup, "FILTER_CAPACITY", 1)
+    bucketed = jobs()["deep_walk"](spark, tricky_dir, max_depth=1)
+    assert "bitmap" in plan_of(filtered) and "bitmap" not in plan_of(bucketed)
+    assert_same_rows(bucketed, filtered)
+
+
+def test_a_refresh_finds_hot_roots_among_patched_responses(spark, tricky_dir, monkeypatch):
+    monkeypatch.setattr(lookup, "REQUESTS_PER_SALT", 1)
+    result = jobs()["walk_refresh"](spark, tricky_dir)
+    assert_same_rows(comparable(result), SlowCrawl(tricky_dir).walk_refresh())
+
+
 def test_salting_hot_urls_changes_no_row_of_a_walk(spark, tricky_dir, bucketed_dir, monkeypatch):
     monkeypatch.setattr(lookup, "REQUESTS_PER_SALT", 1)
     result = jobs()["deep_walk"](spark, bucketed_dir)

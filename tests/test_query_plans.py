@@ -140,6 +140,23 @@ def test_a_refresh_finds_hot_roots_among_patched_responses(spark, tricky_dir, mo
     assert_same_rows(comparable(result), SlowCrawl(tricky_dir).walk_refresh())
 
 
+def test_a_deep_refresh_does_not_bucket_the_crawl_again(spark, tricky_dir, monkeypatch):
+    written, write = [], buckets.write
+
+    def watch(rows, *where):
+        written.append("body" in rows.columns)
+        write(rows, *where)
+
+    monkeypatch.setattr(buckets, "write", watch)
+    refreshed = jobs()["walk_refresh"](spark, tricky_dir, max_depth=2)
+    assert written == [True, False]
+    names, first, later = map(
+        Landing(spark, tricky_dir).read, ("repo_names", "api_responses", "api_refetches")
+    )
+    merged = best_attempts(all_attempts(first, later)).select(first.columns)
+    assert_same_rows(refreshed, Walk.of_repositories(names, merged, API_PREFIX, 2).rows())
+
+
 def test_salting_hot_urls_changes_no_row_of_a_walk(spark, tricky_dir, bucketed_dir, monkeypatch):
     monkeypatch.setattr(lookup, "REQUESTS_PER_SALT", 1)
     result = jobs()["deep_walk"](spark, bucketed_dir)

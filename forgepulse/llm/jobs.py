@@ -82,13 +82,23 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document holds secrets, with counts and a digest of those of a fixed shape."""
+    """Where each document holds secrets, with counts and a digest of those of a fixed shape.
+
+    A span is a whole match, so that of an assignment includes the name before the value.
+    """
+    kind_order = F.lit([*secret_scan.SHAPES, secret_scan.GUESSED])
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret.kind.isin(*kinds))
 
+    def whole_match(secret: Column) -> Column:
+        rank = F.array_position(kind_order, secret.kind)
+        place = named(start=secret.match_start, rank=rank, end=secret.end)
+        return F.struct(*place, secret.kind.alias("kind"))
+
     def listed(secrets: Column) -> Column:
-        spans = F.transform(secrets, lambda x: F.concat_ws(":", x.kind, x.start, x.end))
+        matches = F.sort_array(F.transform(secrets, whole_match))
+        spans = F.transform(matches, lambda x: F.concat_ws(":", x.kind, x.start, x.end))
         return F.array_join(spans, ",")
 
     counts = {f"n_{kind}": F.size(of_kinds(kind)).cast("bigint") for kind in secret_scan.SHAPES}

@@ -62,12 +62,17 @@ _AROUND_WORDS = ".,;:!?()\"'"
 
 
 class Secret(NamedTuple):
-    """A span in code points, end exclusive. One of a fixed shape is not priced in `guess_bits`."""
+    """A span in code points, end exclusive. One of a fixed shape is not priced in `guess_bits`.
+
+    The value to hide begins at `start`, and the whole match at `match_start`. They differ only for
+    the kind `assign`, whose match begins with the name that is assigned to.
+    """
 
     kind: str
     start: int
     end: int
-    guess_bits: float | None = None
+    guess_bits: float | None
+    match_start: int
 
 
 @dataclass(frozen=True)
@@ -80,7 +85,7 @@ class SecretScanner:
     def find(self, text: str) -> list[Secret]:
         """The secrets of one text by start, then by kind in the order of `SHAPES`."""
         found = [
-            Secret(kind, *match.span(1))
+            Secret(kind, *match.span(1), None, match.start())
             for kind, (pattern, min_length) in SHAPES.items()
             for match in re.finditer(pattern, text, re.ASCII)
             if len(match[1]) >= min_length
@@ -90,7 +95,7 @@ class SecretScanner:
             value = text[start:end]
             bits = self.guesser.bits(value)
             if bits >= self.min_bits and not self.guesser.is_phrase(value):
-                found.append(Secret(GUESSED, start, end, bits))
+                found.append(Secret(GUESSED, start, end, bits, start))
         return sorted(found, key=lambda secret: secret.start)
 
     def find_in_batch(self, texts: pa.Array) -> dict:
@@ -116,13 +121,14 @@ def scanner_for(docs: DataFrame, min_share: float = 2.0**-17) -> SecretScanner:
 
 
 def scan_secrets(docs: DataFrame, scanner: SecretScanner | None = None) -> DataFrame:
-    """Add `secrets`: an array of (kind, start, end, guess_bits), ordered by start and then kind.
+    """Add `secrets`: an array with the fields of each `Secret`, ordered by start and then kind.
 
     Each whole text is scanned alone, so repeated rows get equal spans. A null text has none.
     Spans of different kinds may overlap. An empty table stays empty, and an earlier column
     `secrets` is replaced. Without a `scanner`, the `scanner_for` these rows is used.
     """
-    schema = "secrets array<struct<kind: string, start: bigint, end: bigint, guess_bits: double>>"
+    fields = "kind: string, start: bigint, end: bigint, guess_bits: double, match_start: bigint"
+    schema = f"secrets array<struct<{fields}>>"
     return annotate(docs, (scanner or scanner_for(docs)).find_in_batch, schema)
 
 

@@ -48,19 +48,29 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of valid, non-null texts end to end, and the offsets between the texts."""
-        if self._cutter is None:
+        if self._cutter is None or not len(texts):
             return self._encode_whole(texts)
+        # Cutting and spelling out take many times the bytes of a text, so both go chunk by chunk.
+        chunks = [self._cut(texts[part]) for part in arrays.chunks(texts)]
+        distinct = pa.concat_arrays([pieces.dictionary for pieces, _ in chunks]).dictionary_encode()
+        places = self._learn(distinct.dictionary)[distinct.indices.to_numpy()]
+        ids, counts = [], []
+        for pieces, edges in chunks:
+            own, places = places[pieces.indices.to_numpy()], places[len(pieces.dictionary) :]
+            starts = self._offsets[own]
+            lengths = self._offsets[own + 1] - starts
+            ids.append(self._ids[arrays.ranges(starts, lengths)])
+            counts.append(np.diff(arrays.offsets_of(lengths)[edges]))
+        self._forget_overflow()
+        return np.concatenate(ids), arrays.offsets_of(np.concatenate(counts))
+
+    def _cut(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The pieces of texts end to end, and the offsets between the texts."""
         data, edges = arrays.flat_bytes(texts)
         is_cut = self._cutter.sure_cuts(data)
         is_cut[edges] = True
         cuts = np.flatnonzero(is_cut)
-        pieces = arrays.pack(data, cuts).dictionary_encode()
-        places, codes = self._learn(pieces.dictionary), pieces.indices.to_numpy()
-        starts, ends = self._offsets[places], self._offsets[places + 1]
-        lengths = (ends - starts)[codes]
-        ids = self._ids[arrays.ranges(starts[codes], lengths)]
-        self._forget_overflow()
-        return ids, arrays.offsets_of(lengths)[np.searchsorted(cuts, edges)]
+        return arrays.pack(data, cuts).dictionary_encode(), np.searchsorted(cuts, edges)
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         encoded = [
@@ -75,7 +85,10 @@ class TextEncoder:
 
     def _learn(self, pieces: pa.Array) -> np.ndarray:
         """The place of each distinct piece among the remembered ones, after adding the new ones."""
-        places = pc.index_in(pieces, self._pieces).fill_null(-1).to_numpy().astype(np.int64)
+        # The hash table is built over the pieces at hand, which are far fewer than the remembered.
+        asked = pc.index_in(self._pieces, pieces)
+        places = np.full(len(pieces), -1)
+        places[asked.drop_null().to_numpy()] = np.flatnonzero(asked.is_valid())
         new = pieces.filter(places < 0)
         places[places < 0] = len(self._pieces) + np.arange(len(new))
 

@@ -1,5 +1,6 @@
 import os
 import random
+import tracemalloc
 from pathlib import Path
 from shutil import copytree, ignore_patterns
 from zlib import crc32
@@ -71,6 +72,23 @@ def test_encoding_by_pieces_gives_the_ids_of_whole_texts(monkeypatch, name, plai
         assert found == slow_ids(texts, name, plain_specials)
 
 
+def test_encoding_a_whole_shard_takes_little_scratch_memory():
+    encoder = tokenizing.TextEncoder(Path(tokenizer_file()).read_text())
+    rng = random.Random(5)
+    distinct = [prose(rng, 300) for _ in range(45)]
+    texts = pa.array([text for text in distinct for _ in range(100)])
+    tracemalloc.start()
+    try:
+        ids, offsets = encoder.encode(texts)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 6 * texts.nbytes
+    expected = [np.array(own) for own in slow_ids(distinct) for _ in range(100)]
+    assert np.array_equal(ids, np.concatenate(expected))
+    assert np.diff(offsets).tolist() == list(map(len, expected))
+
+
 def test_odd_rows_come_back_in_order_with_or_without_spark(spark, tmp_path):
     rng = random.Random(3)
     rows = [(doc_id, prose(rng, 50)) for doc_id in rng.sample(range(-200, 200), 400)] + odd_rows()

@@ -1,7 +1,7 @@
 """A team's own rules on what to keep of collected JSON."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Sequence
+from dataclasses import astuple, dataclass, replace
 from functools import reduce
 from operator import or_
 
@@ -50,6 +50,19 @@ def first_match(rules: Sequence[Rule], key: Column, pattern: Column) -> Column:
     return F.coalesce(*map(verdict, rules), no_match)
 
 
+def drop_reason(rules: Sequence[Rule]) -> Callable[[str, str], str | None]:
+    """A function for tasks: the group of the first rule to match a key and pattern, if it drops."""
+    plain = [astuple(rule) for rule in rules]
+
+    def reason(key: str, pattern: str) -> str | None:
+        for action, group, keys, key_endings, patterns in plain:
+            if key in keys or pattern in patterns or key.endswith(tuple(key_endings)):
+                return group if action == "drop" else None
+        return None
+
+    return reason
+
+
 def with_identifiers(rules: Sequence[Rule], keys: Sequence[str]) -> list[Rule]:
     """Add `keys` to the rules of the group `identifier`. Without one, they are dropped last."""
     if all(rule.group != IDENTIFIER for rule in rules):

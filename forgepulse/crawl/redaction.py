@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.crawl.policy import IDENTIFIER, Rule, first_match, with_identifiers
+from forgepulse.crawl.policy import IDENTIFIER, Rule, drop_reason, with_identifiers
 from forgepulse.crawl.responses import judge
 from forgepulse.crawl.retention import FEATURE_LINKS
-from forgepulse.functions import json_nodes
-from forgepulse.functions.columns import let, named
+from forgepulse.functions.columns import named
+from forgepulse.functions.json_members import without_members
 from forgepulse.runtime import evaluate_once
 
 IDENTIFIER_KEYS = ("id", "node_id", "gravatar_id", "login", "display_login", "email", "avatar_url")
@@ -48,12 +48,8 @@ def redact_responses(
     rule drops them. What lies below a dropped member goes with it, uncounted. Strings are never
     searched. A failed fetch loses its whole body, which cannot be judged member by member.
     """
-    rules = with_identifiers(rules, identifier_keys)
-
-    def reason(key: Column, pattern: Column) -> Column:
-        return let(first_match(rules, key, pattern), "x -> if(x.action = 'drop', x.group, NULL)")
-
-    cleaned = F.when(F.col("ok"), json_nodes.without_members(json_nodes.to_cell("body"), reason))
+    reason = drop_reason(with_identifiers(rules, identifier_keys))
+    cleaned = without_members(F.when(F.col("ok"), F.make_valid_utf8("body")), reason)
     counts = {
         name: f"bigint(coalesce(array_size(filter(cleaned.reasons, group -> {test})), 0))"
         for name, test in COUNTS.items()

@@ -169,6 +169,24 @@ def test_redaction_equals_plain_python_and_leaves_nothing_more_to_drop(spark, da
     assert again.groupBy().sum(*redaction.COUNTS).first() == (0, 0, 0)
 
 
+def test_redaction_keeps_source_text_at_any_depth(spark, tmp_path):
+    def nested(inner):
+        return '{"a":[' * 3000 + inner + "]}" * 3000
+
+    values = r'[1.50,-0,1e400,"\u00e9\/\ud800\\","],\"id\":{"]'
+    bodies = {
+        nested('{"id": {"url": [1]}}'): nested("{}"),
+        rf' {{"\u0069d": 1, "x": {values} , "url": [], "x": null, "\u001f\u00e9": {{ }} }} ': (
+            rf'{{"x":{values},"x":null,"\u001Fé":{{}}}}'
+        ),
+        '{"": {"custom_properties": 1, "email": "", "tags_url": 2}}': '{"":{"tags_url":2}}',
+    }
+    landed = [{**response(str(place), None), "body": body} for place, body in enumerate(bodies)]
+    result = crawl.redacted_crawl_export(spark, land(tmp_path, api_responses=landed))
+    found = result.orderBy("url").select("body", "num_identifiers").collect()
+    assert found == [(body, 1) for body in bodies.values()]
+
+
 def test_one_set_of_rules_drives_redaction_stripping_and_classification(spark, tmp_path):
     rules = [
         {"action": "keep", "group": "wanted", "patterns": ["items[].id"]},

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from forgepulse.cli import jobs
 from forgepulse.crawl.flatten import flatten_responses
 from forgepulse.crawl.merge import best_attempts, with_refetches
+from forgepulse.crawl.redaction import redact_responses
 from forgepulse.crawl.responses import all_attempts, look_up, only_needed
 from forgepulse.crawl.walk import Walk
 from forgepulse.operators import lookup
@@ -38,6 +39,12 @@ def test_flattening_needs_no_shuffle_and_checks_each_body_once(spark, tricky_dir
     assert plan.count("parseJson") == 1
 
 
+def test_redaction_cleans_a_body_in_one_pass_and_not_level_by_level(spark, tricky_dir, plan_of):
+    plan = plan_of(redact_responses(Landing(spark, tricky_dir).read("api_responses")))
+    assert plan.count(") ArrowEvalPython") == plan.count("parseJson") == 1
+    assert "Exchange" not in plan and "sequence(" not in plan
+
+
 def test_the_feature_table_reads_each_table_once_and_no_payloads(spark, tricky_dir, plan_of):
     plan = plan_of(jobs()["repo_feature_table"](spark, tricky_dir))
     assert plan.count("ReadSchema") == 7

@@ -6,10 +6,10 @@ told by a join, but it needs no body: only an outline of each page that the walk
 """
 
 import sys
-from collections.abc import Iterable, Iterator
-from itertools import groupby
-from operator import itemgetter
+from collections.abc import Iterator
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -22,8 +22,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # A start is visited one level above its members, which have depth 0.
 START_DEPTH = -1
 
-VISITS_PER_BATCH = 10_000
-
 _PLACE = "path string, stretches array<struct<first: bigint, last: bigint>>"
 
 
@@ -32,43 +30,73 @@ def settle_walks(pages: DataFrame, key: str) -> DataFrame:
 
     A page is (key, url, depth, num_nodes, links), where a link is (url, node, path, depth) relative
     to its page. In place of `links`, a visit has the `path` of the link that led to it, and the
-    `stretches` of row numbers that its marker and its nodes fill. A task holds one walk at a time.
+    `stretches` of row numbers that its marker and its nodes fill. A task holds one batch of
+    pages at a time, and the rest of any walk that began in an earlier one.
     """
     schema = StructType([*pages.drop("links").schema, *StructType.fromDDL(_PLACE)]).toNullable()
     arrow_schema = to_arrow_schema(schema)
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, visits = (row for batch in batches for row in batch.to_pylist()), []
-        for start, reachable in groupby(rows, itemgetter(key)):
-            visits += _visits(reachable, never_tried=start)
-            if len(visits) >= VISITS_PER_BATCH:
-                yield pa.RecordBatch.from_pylist(visits, arrow_schema)
-                visits = []
-        yield pa.RecordBatch.from_pylist(visits, arrow_schema)
+        for walks in _whole_walks(batches, key):
+            places, *placed = zip(*_visits(walks, key))
+            visited = walks.drop_columns("links").take(pa.array(places))
+            added = map(pa.array, placed, arrow_schema.types[-2:])
+            yield pa.record_batch([*visited.columns, *added], names=arrow_schema.names)
 
     return pages.repartition(key).sortWithinPartitions(key).mapInArrow(settle, schema)
 
 
-def _visits(reachable: Iterable[dict], never_tried: object) -> list[dict]:
-    pages = {(page["url"], page["depth"]): page for page in reachable}
-    claimed, visits = {never_tried}, []
+def _whole_walks(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """The same sorted rows, in batches that end where a walk does."""
+    waiting = []
+    for batch in filter(len, batches):
+        last = _edges(batch[key])[-2]
+        if last or (waiting and waiting[0][key][0] != batch[key][0]):
+            yield pa.concat_batches([*waiting, batch[:last]])
+            waiting = []
+        waiting.append(batch[last:])
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
+def _edges(keys: pa.Array) -> list[int]:
+    """Where each run of equal keys starts, followed by their number."""
+    codes = keys.dictionary_encode(null_encoding="encode").indices.to_numpy()
+    return np.flatnonzero(np.diff(codes, prepend=-1, append=-1)).tolist()
+
+
+def _listed(values: pa.Array) -> list:
+    # Many times faster than `to_pylist`, which makes an Arrow scalar of each value.
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
+def _visits(walks: pa.RecordBatch, key: str) -> list[tuple]:
+    """The place in `walks` of each page that is visited, with its path and its stretches."""
+    urls, depths, sizes = (_listed(walks[name]) for name in ("url", "depth", "num_nodes"))
+    flat = walks["links"].flatten()
+    links = list(zip(*(_listed(flat.field(name)) for name in ("node", "url", "depth", "path"))))
+    offsets = [0, *np.cumsum(walks["links"].value_lengths().fill_null(0).to_numpy()).tolist()]
+    visits = []
 
-    def visit(page: dict, path: str, row: int) -> int:
+    def visit(page: int, path: str, row: int) -> int:
         """Lay out a page from `row` on with all that it leads to, and return the next free row."""
         # A marker counts as the node before the first.
-        stretches, node = [], 0 if page["depth"] == START_DEPTH else -1
-        for link in sorted(page["links"] or (), key=itemgetter("node")):
-            target = pages.get((link["url"], page["depth"] + 1 + link["depth"]))
-            if target and link["url"] not in claimed:
-                claimed.add(link["url"])
-                link_row = row + link["node"] - node
+        stretches, node = [], 0 if depths[page] == START_DEPTH else -1
+        for link_node, url, depth, link_path in sorted(links[offsets[page] : offsets[page + 1]]):
+            target = pages.get((url, depths[page] + 1 + depth))
+            if target is not None and url not in claimed:
+                claimed.add(url)
+                link_row = row + link_node - node
                 stretches.append((row, link_row))
-                row, node = visit(target, path + link["path"], link_row + 1), link["node"] + 1
-        end = row + page["num_nodes"] - node
+                row, node = visit(target, path + link_path, link_row + 1), link_node + 1
+        end = row + sizes[page] - node
         if end > row:
             stretches.append((row, end - 1))
-        visits.append({**page, "path": path, "stretches": stretches})
+        visits.append((page, path, stretches))
         return end
 
-    visit(pages[None, START_DEPTH], "", 0)
+    for first, stop in pairwise(_edges(walks[key])):
+        pages = dict(zip(zip(urls[first:stop], depths[first:stop]), range(first, stop)))
+        claimed = {walks[key][first].as_py()}
+        visit(pages[None, START_DEPTH], "", 0)
     return visits

@@ -22,6 +22,7 @@ from forgepulse.crawl.fields import (
     allowed_roots,
     plain_before_urls,
 )
+from forgepulse.crawl.pages import with_nodes, with_outlines
 from forgepulse.crawl.responses import bodies_of, by_url, fetch, look_up, ready_for, repo_documents
 from forgepulse.functions import json_nodes, links
 from forgepulse.functions.columns import let, named
@@ -110,9 +111,8 @@ class Walk:
     @cached_property
     def starts(self) -> DataFrame:
         """The origins, saved with their `depth` and their outline: `num_nodes` and `links`."""
-        outline = _outline(F.col("cell"), self.api_prefix, self.max_depth, self.parent_path)
-        depth = F.lit(START_DEPTH).alias("depth")
-        return materialize(self.origins.select("*", depth, F.inline(F.array(outline))))
+        origins = self.origins.select("*", *named(depth=F.lit(START_DEPTH), text="cell"))
+        return materialize(self._with_outlines(origins, self.max_depth, self.parent_path))
 
     @cached_property
     def visits(self) -> DataFrame:
@@ -122,8 +122,10 @@ class Walk:
         reached = [self.starts.select(self.key, "depth", "num_nodes", "links")]
         for depth in range(self.max_depth):
             met = _links_at(depth, reached, self.key)
-            found = self._with_pages(met.distinct() if depth else met, depth)
-            reached.append(materialize(found) if depth < self.max_depth - 1 else found)
+            # The last pages have no links, so a repeat costs less than a shuffle to remove it.
+            is_last = depth == self.max_depth - 1
+            found = self._with_pages(met.distinct() if depth and not is_last else met, depth)
+            reached.append(found if is_last else materialize(found))
         columns = dict.fromkeys(["url", "body_type", "outcome", "reason"], F.expr("string(NULL)"))
         pages = _stacked([reached[0].withColumns(columns), *reached[1:]])
         return materialize(settle_walks(pages, self.key))
@@ -142,11 +144,12 @@ class Walk:
         """The `outcomes` with their `stretches` and their flattened `nodes`, for `path_rows`."""
         followed = self._followed()
         levels = self.max_depth - 1 - F.col("depth") if self.max_depth > 1 else 0
-        nodes = _nodes(json_nodes.to_cell("body"), self.api_prefix, levels, f".{FETCHED}")
         page = ["url", "depth"] if self.max_depth > 1 else ["url"]
-        bodies = bodies_of(followed.where("num_nodes > 0").select(*page), self._linked)
-        fetched = self._spread(followed, bodies.select(*page, nodes.alias("nodes")), page, "left")
-        return _stacked([self._start_documents(), fetched])
+        filled, bare = followed.where("num_nodes > 0"), followed.where("num_nodes = 0")
+        bodies = bodies_of(filled.select(*page), self._linked).selectExpr(*page, "body AS text")
+        flattened = self._with_nodes(bodies, levels, f".{FETCHED}")
+        fetched = self._spread(filled, flattened, page, "left")
+        return _stacked([self._start_documents(), fetched, bare])
 
     def rows(self) -> DataFrame:
         """The path table: each link is followed by its marker, then by what it fetched."""
@@ -188,12 +191,28 @@ class Walk:
         return salts_by_demand(_stacked(self._pages), "url") if self._pages else F.lit(1)
 
     def _outlined(self, due: DataFrame, depth: int) -> DataFrame:
-        if levels := self.max_depth - 1 - depth:
-            outline = _outline(json_nodes.to_cell("body"), self.api_prefix, levels, f".{FETCHED}")
-            pages = look_up(due, self._linked, outline=outline).select("*", "outline.*")
-        else:
-            pages = look_up(due, self._linked, read_size, num_nodes="content.num_items")
-        return pages.fillna(0, ["num_nodes"]).drop("outline", "ok", "status_code", "fetched_at")
+        unused = "ok", "status_code", "fetched_at"
+        if self.max_depth > 1:
+            pages = look_up(due, self._linked, text="body").drop(*unused)
+            return self._with_outlines(pages, self.max_depth - 1 - depth, f".{FETCHED}")
+        pages = look_up(due, self._linked, read_size, num_nodes="content.num_items")
+        return pages.fillna(0, ["num_nodes"]).drop(*unused)
+
+    def _with_outlines(self, pages: DataFrame, last_depth: int, base_path: str) -> DataFrame:
+        """Swap each page's `text` for its `num_nodes` and `links`."""
+        settings = self.api_prefix, last_depth, base_path
+        outline = _outline(json_nodes.to_cell("text"), *settings)
+        if self.max_depth > 1:
+            pages, outline = with_outlines(pages, *settings), F.coalesce("outline", outline)
+        return pages.select("*", F.inline(F.array(outline))).drop("text", "outline")
+
+    def _with_nodes(self, pages: DataFrame, last_depth: Column | int, base_path: str) -> DataFrame:
+        """Swap each page's `text` for its `nodes`."""
+        settings = self.api_prefix, last_depth, base_path
+        nodes = _nodes(json_nodes.to_cell("text"), *settings)
+        if self.max_depth > 1:
+            pages, nodes = with_nodes(pages, *settings), F.coalesce("nodes", nodes)
+        return pages.withColumn("nodes", nodes).drop("text")
 
     def _first_visits(self) -> DataFrame:
         """`visits` where only starts have links. Those never compete, so sums place them."""
@@ -220,7 +239,11 @@ class Walk:
         return self._spread(met, allowed, ["url"], "inner")
 
     def _spread(self, walks: DataFrame, pages: DataFrame, on: list[str], how: str) -> DataFrame:
-        return salted_lookup(walks, pages, on, spread_by=[self.key], how=how, salts=self._salts)
+        # Spark sorts by a key's first eight bytes where it can, and those are alike in all URLs.
+        sides = [side.withColumn("_hash", F.hash("url")) for side in (walks, pages)]
+        keys = ["_hash", *on]
+        joined = salted_lookup(*sides, keys, spread_by=[self.key], how=how, salts=self._salts)
+        return joined.drop("_hash")
 
     def _followed(self) -> DataFrame:
         return self.visits.where(F.col("depth") > START_DEPTH)
@@ -228,9 +251,9 @@ class Walk:
     def _start_documents(self) -> DataFrame:
         placed = self.visits.where(F.col("depth") == START_DEPTH)
         placed = placed.drop(*(set(self.starts.columns) - {self.key}))
-        nodes = _nodes(F.col("cell"), self.api_prefix, self.max_depth, self.parent_path)
         starts = self.starts.drop("links").hint("merge").join(placed, self.key)
-        return starts.withColumn("nodes", nodes).drop("cell")
+        starts = starts.withColumnRenamed("cell", "text")
+        return self._with_nodes(starts, self.max_depth, self.parent_path)
 
 
 def path_rows(documents: DataFrame, key: str = "repo_id") -> DataFrame:
@@ -241,13 +264,13 @@ def path_rows(documents: DataFrame, key: str = "repo_id") -> DataFrame:
         concat('.', {name}) AS path, {name} AS key, coalesce(body_type, 'error') AS dtype,
         left(url, {json_nodes.PREVIEW_WIDTH}) AS example_value, true AS is_api_url, -1 AS depth)
     """
-    listed = named(
-        row_index="flatten(transform(stretches, rows -> sequence(rows.first, rows.last)))",
-        node=f"concat(if({is_link}, array({marker}), array()), coalesce(nodes, array()))",
-    )
-    return documents.select("*", F.inline(F.arrays_zip(*listed))).select(
+    numbers = F.expr("flatten(transform(stretches, rows -> sequence(rows.first, rows.last)))")
+    listed = F.expr(f"concat(if({is_link}, array({marker}), array()), coalesce(nodes, array()))")
+    # With a lambda function inside it, the generator would not be compiled.
+    numbered = documents.withColumn("numbers", numbers)
+    return numbered.select("*", F.posexplode(listed).alias("place", "node")).select(
         key,
-        "row_index",
+        F.get("numbers", "place").alias("row_index"),
         F.concat("path", "node.path").alias("path"),
         *[f"node.{column}" for column in ("key", "dtype", "example_value", "is_api_url")],
         *named(

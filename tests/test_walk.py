@@ -3,13 +3,20 @@
 import json
 from collections import Counter
 
+from pyspark.sql import functions as F
+
+from forgepulse.crawl import pages as parsed
+from forgepulse.crawl import walk
 from forgepulse.crawl.fields import ALLOWED_KEYS
 from forgepulse.crawl.retention import prune_paths
 from forgepulse.crawl.walk import Walk
+from forgepulse.functions import json_nodes
 from forgepulse.plans.walks import custom_walk
+from forgepulse.runtime import fallback_settings
 from forgepulse.settings import ENDPOINTS
+from forgepulse.sources import buckets
 from forgepulse.sources.schemas import ROOT_COUNTS, ROOT_FLAGS, ROOT_TIMES
-from tests.support import at, frame, land, rows_of
+from tests.support import assert_same_rows, at, frame, land, rows_of
 
 API = "https://api.made-up.example/"
 
@@ -89,3 +96,45 @@ def test_a_walk_starts_from_the_callers_documents_and_skips_the_callers_urls(spa
         "doc[1].__api__[0]",
         "doc[1].__api__[1]",
     ]
+
+
+def test_a_deep_walk_cuts_no_ordinary_page_level_by_level(spark, monkeypatch):
+    nodes, refusal = json_nodes.nodes, F.raise_error("cut").cast("string")
+    monkeypatch.setattr(json_nodes, "nodes", lambda _, *args, **more: nodes(refusal, *args, **more))
+    documents = {"a": [{"b": API + "b"}], "b": [1.5]}
+    # Each page comes in a batch of its own, so the walk has to be pieced together.
+    with fallback_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        rows = rows_of(walk_from(spark, {"a": API + "a"}, documents, max_depth=3, keys=["a"]))
+    assert [row["key"] for row in rows] == "a __api_fetch__ [0] b __api_fetch__ [0]".split()
+
+
+def test_parsing_a_page_gives_what_cutting_it_gives(spark):
+    escapes = r'"\u001f\\u001f\/\ud83d\ude00\ud800 \udc00\\ud800\u007f\u2028\b\""'
+    links = [API + "a", API + "b{/c}", {"": {"d": API + "{"}}, API + "a", API + "é" * 200]
+    padded = [{"p": "é" * width, 'q"': [-1.5, True, None, "\x1b"]} for width in range(85, 120)]
+    texts = [None, "7", '"x"', " [ ] ", json.dumps(links), json.dumps(padded, indent=1)]
+    texts.append(f'{{"x": [1.50, -0, 1E400, {"7" * 5000}], "x": {{{escapes}: [{escapes}, {{}}]}}}}')
+    given = spark.createDataFrame(list(enumerate(texts)), "id int, text string").coalesce(1)
+    outline = ["outline.num_nodes", "sort_array(outline.links)"]
+    for settings in [(API, 0, "doc"), (API, 3, "")]:
+        for name, read, cut, shown in [
+            ("outline", parsed.with_outlines, walk._outline, outline),
+            ("nodes", parsed.with_nodes, walk._nodes, ["nodes"]),
+        ]:
+            expected = given.withColumn(name, cut(json_nodes.to_cell("text"), *settings))
+            found = read(given, *settings)
+            assert_same_rows(found.selectExpr("id", *shown), expected.selectExpr("id", *shown))
+
+
+def test_a_page_too_deep_for_the_parser_is_walked_all_the_same(spark):
+    body = f'["{API}gone", {"[" * 12_000}{"]" * 12_000}]'
+    start = spark.createDataFrame([("start", body)], "start_url string, body string")
+    rows = Walk.of_documents(start, frame(spark, "api_responses", []), API, 2).rows()
+    paths = [row.path for row in sorted(rows.select("row_index", "path").collect())]
+    assert paths == ["[0]", "[0].__api_error__", "[1]", "[1][0]", "[1][0][0]"]
+
+
+def test_buckets_grow_in_number_with_the_rows_of_a_split(spark):
+    cores = spark.sparkContext.defaultParallelism
+    one_split = spark.range(2 * cores * buckets.ROWS_PER_BUCKET + 1, numPartitions=1)
+    assert buckets.suited_to(one_split) == 3 * cores

@@ -107,7 +107,8 @@ def walk_refresh(
     outputs = ["rows", "errors"]
     collection = Collection(spark, output_dir, api_prefix, max_depth, outputs, allowed_keys)
     if collection.is_empty():
-        responses = collection.arranged(responses)
+        # Left to themselves, both walks would bucket a large crawl, each with a copy of its own.
+        responses = by_url(responses)
         collection.export(names, responses)
     collection.refresh(names, responses, Landing(spark, data_dir).read("api_refetches"))
     return collection.rows()

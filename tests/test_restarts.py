@@ -6,8 +6,11 @@ from random import Random
 import pyarrow.parquet as pq
 import pytest
 
+from forgepulse.crawl import collection
 from forgepulse.crawl.collection import Collection
+from forgepulse.operators import lookup
 from forgepulse.plans import ingest, walks
+from forgepulse.sources import buckets
 from tests.slow_crawl import SlowCrawl, comparable
 from tests.support import (
     assert_same_rows,
@@ -88,6 +91,22 @@ def test_a_refresh_replaces_only_touched_repositories_and_only_whole(
     assert sorted(chain(*before.values())) == sorted(chain(*after.values()))
 
 
+def test_the_first_walk_and_its_refresh_share_one_copy_of_a_crawl(spark, tricky_dir, monkeypatch):
+    written, write = [], buckets.write
+
+    def watch(rows, *where):
+        written.extend(rows.columns)
+        write(rows, *where)
+
+    # A large crawl has splits for all cores, and too many links for a filter.
+    monkeypatch.setattr(collection, "leaves_cores_idle", lambda scan: False)
+    monkeypatch.setattr(lookup, "FILTER_CAPACITY", 1)
+    monkeypatch.setattr(buckets, "write", watch)
+    result = walks.walk_refresh(spark, tricky_dir)
+    assert written.count("body") == 1
+    assert_same_rows(comparable(result), SlowCrawl(tricky_dir).walk_refresh())
+
+
 def test_a_pruned_export_saves_no_unpruned_rows(spark, tricky_dir, tmp_path):
     walks.pruned_path_export(spark, tricky_dir, str(tmp_path))
     written = {path.parent.name for path in tmp_path.rglob("part-*")}

@@ -7,7 +7,7 @@ told by a join, but it needs no body: only an outline of each page that the walk
 
 import sys
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,26 +22,34 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # A start is visited one level above its members, which have depth 0.
 START_DEPTH = -1
 
-_PLACE = "path string, stretches array<struct<first: bigint, last: bigint>>"
+# A page can have hundreds of links, each of which becomes several Python objects.
+PAGES_PER_BATCH = 1000
+
+_PLACE = """path string, stretches array<struct<shift: bigint, size: int>>,
+    dead_ends array<struct<url: string, path: string, depth: int, row: bigint>>"""
 
 
 def settle_walks(pages: DataFrame, key: str) -> DataFrame:
     """Those of each walk's reachable `pages` that it visits.
 
     A page is (key, url, depth, num_nodes, links), where a link is (url, node, path, depth) relative
-    to its page. In place of `links`, a visit has the `path` of the link that led to it, and the
-    `stretches` of row numbers that its marker and its nodes fill. A task holds one batch of
-    pages at a time, and the rest of any walk that began in an earlier one.
+    to its page. One without `num_nodes` is never tried. In place of `links`, a visit has the `path`
+    of the link that led to it, the `stretches` of row numbers that its marker and its nodes fill,
+    and its `dead_ends`: the links that are tried but have no page, each with its marker's `row`.
+    A stretch numbers the visit's next `size` rows, by adding `shift` to their places in the visit.
+
+    A task holds one batch of pages at a time, and the rest of any walk from an earlier one.
     """
     schema = StructType([*pages.drop("links").schema, *StructType.fromDDL(_PLACE)]).toNullable()
     arrow_schema = to_arrow_schema(schema)
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for walks in _whole_walks(batches, key):
-            places, *placed = zip(*_visits(walks, key))
+        size = PAGES_PER_BATCH
+        slices = (batch.slice(at, size) for batch in batches for at in range(0, len(batch), size))
+        for walks in _whole_walks(slices, key):
+            places, *placed = _visits(walks, key)
             visited = walks.drop_columns("links").take(pa.array(places))
-            added = map(pa.array, placed, arrow_schema.types[-2:])
-            yield pa.record_batch([*visited.columns, *added], names=arrow_schema.names)
+            yield pa.record_batch([*visited.columns, *placed], schema=arrow_schema)
 
     return pages.repartition(key).sortWithinPartitions(key).mapInArrow(settle, schema)
 
@@ -70,33 +78,47 @@ def _listed(values: pa.Array) -> list:
     return values.to_numpy(zero_copy_only=False).tolist()
 
 
-def _visits(walks: pa.RecordBatch, key: str) -> list[tuple]:
-    """The place in `walks` of each page that is visited, with its path and its stretches."""
-    urls, depths, sizes = (_listed(walks[name]) for name in ("url", "depth", "num_nodes"))
+def _visits(walks: pa.RecordBatch, key: str) -> tuple:
+    """The places in `walks` of the visited pages, and their paths, stretches and dead ends."""
+    urls, depths = _listed(walks["url"]), _listed(walks["depth"])
+    sizes, barred = _listed(walks["num_nodes"].fill_null(0)), _listed(walks["num_nodes"].is_null())
     flat = walks["links"].flatten()
-    links = list(zip(*(_listed(flat.field(name)) for name in ("node", "url", "depth", "path"))))
+    described = (_listed(flat.field(name)) for name in ("node", "url", "depth"))
+    links, link_paths = list(zip(*described, range(len(flat)))), flat.field("path")
     offsets = [0, *np.cumsum(walks["links"].value_lengths().fill_null(0).to_numpy()).tolist()]
-    visits = []
+    visits, marker_rows = [], [0] * len(flat)
 
     def visit(page: int, path: str, row: int) -> int:
         """Lay out a page from `row` on with all that it leads to, and return the next free row."""
         # A marker counts as the node before the first.
-        stretches, node = [], 0 if depths[page] == START_DEPTH else -1
-        for link_node, url, depth, link_path in sorted(links[offsets[page] : offsets[page + 1]]):
+        node = first_node = 0 if depths[page] == START_DEPTH else -1
+        stretches, dead_ends = [], []
+        for link_node, url, depth, link in sorted(links[offsets[page] : offsets[page + 1]]):
+            if url in claimed:
+                continue
+            claimed.add(url)
+            size = link_node + 1 - node
+            stretches.append((row - node + first_node, size))
+            row, node = row + size, node + size
             target = pages.get((url, depths[page] + 1 + depth))
-            if target is not None and url not in claimed:
-                claimed.add(url)
-                link_row = row + link_node - node
-                stretches.append((row, link_row))
-                row, node = visit(target, path + link_path, link_row + 1), link_node + 1
-        end = row + sizes[page] - node
-        if end > row:
-            stretches.append((row, end - 1))
-        visits.append((page, path, stretches))
-        return end
+            if target is None:
+                dead_ends.append(link)
+                marker_rows[link], row = row, row + 1
+            else:
+                row = visit(target, path + link_paths[link].as_py(), row)
+        rest = sizes[page] - node
+        if rest:
+            stretches.append((row - node + first_node, rest))
+        visits.append((page, path, stretches, dead_ends))
+        return row + rest
 
     for first, stop in pairwise(_edges(walks[key])):
         pages = dict(zip(zip(urls[first:stop], depths[first:stop]), range(first, stop)))
-        claimed = {walks[key][first].as_py()}
+        claimed = {walks[key][first].as_py(), *compress(urls[first:stop], barred[first:stop])}
         visit(pages[None, START_DEPTH], "", 0)
-    return visits
+
+    *placed, dead_ends = zip(*visits)
+    ends = pa.array(dead_ends, pa.list_(pa.int32()))
+    fields = {name: flat.field(name) for name in ("url", "path", "depth")}
+    marked = pa.record_batch({**fields, "row": pa.array(marker_rows, pa.int64())}).take(ends.values)
+    return *placed, pa.ListArray.from_arrays(ends.offsets, marked.to_struct_array())

@@ -1,19 +1,21 @@
-"""Outlining and flattening the pages of a deep walk, each from a single parse.
+"""Outlining and flattening the pages of a deep walk, many pages at a time.
 
-`json_nodes` cuts a text anew at every level, which is dear beyond the first. These steps give the
-same values for a `text` of valid JSON or null. They leave that `text` only where it is nested too
-deeply for the parser, for `json_nodes` to cut.
+`json_nodes` cuts a text anew at every level, which is dear beyond the first, and a parser makes an
+object of every value. These steps find the punctuation of a whole Arrow batch once, and cut its
+columns from there. They give the values of `json_nodes` for a `text` of valid JSON or null.
 """
 
 import json
 import re
 import sys
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
-from json.encoder import encode_basestring
-from types import NoneType
+from itertools import pairwise
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,140 +29,280 @@ from forgepulse.functions.json_nodes import PREVIEW_WIDTH
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A task hands back its results after about so much text.
-CHARACTERS_PER_BATCH = 1 << 20
+BYTES_PER_BATCH = 1 << 20
 
 _OUTLINE = """outline struct<
     num_nodes: bigint, links: array<struct<url: string, node: int, path: string, depth: int>>>"""
 _NODES = """nodes array<struct<path: string, key: string, dtype: string, example_value: string,
     is_api_url: boolean, depth: int>>"""
 
-# Half a surrogate pair, which Spark reads as `?`, or (group 1) an escape that only resembles one.
-_HALF_PAIR = re.compile(r"(\\\\|\\ud[89ab]..\\ud[c-f]..)|\\ud[89a-f]..", re.IGNORECASE)
+# Values by their first character. Any other value is a number.
+_DTYPES = {'"': "str", "{": "dict", "[": "list", "t": "bool", "f": "bool", "n": "NoneType"}
+_LITERALS = {"t": "True", "f": "False", "n": "None"}
 
+_ESCAPES = re.compile(r"(?:\\u[0-9a-fA-F]{4}|\\[^u])+")
 
-class _Int(str):
-    """A whole number as it was written."""
+# The longest way to write one character is as an escaped surrogate pair.
+_LONGEST_ESCAPE = 12
 
 
-class _Float(str):
-    """Any other number as it was written."""
+class _Source(NamedTuple):
+    """The bytes of some texts without white space between tokens, and where backslashes lie."""
 
+    data: np.ndarray
+    slashes: np.ndarray
 
-# An object is a tuple of its (key, value) pairs, so a repeated name stays.
-_CONTAINERS = {tuple: "dict", list: "list"}
-_SCALARS = {_Int: "int", _Float: "float", bool: "bool", NoneType: "NoneType"}
-_LITERALS = {True: "true", False: "false", None: "null"}
+
+class _Cut(NamedTuple):
+    """The nodes of some texts in document order. Those of each text begin at one of `offsets`.
+
+    A value lies in `source` from its start to its stop, a string without its quotes, and `firsts`
+    has the byte that opens it. A path is the stem of the node's parent and its key.
+    """
+
+    source: _Source
+    offsets: np.ndarray
+    depths: np.ndarray
+    firsts: np.ndarray
+    starts: np.ndarray
+    stops: np.ndarray
+    parents: np.ndarray
+    stems: pa.Array
+    keys: pa.Array
 
 
 def with_outlines(pages: DataFrame, api_prefix: str, last_depth: int, base_path: str) -> DataFrame:
-    """Add `outline`: `num_nodes` down to `last_depth`, and the first `links` to each URL above."""
-    return _read(pages, partial(_outline, api_prefix, base_path), last_depth, _OUTLINE)
+    """Swap `text` for `outline`: `num_nodes` to `last_depth`, and each URL's first link above."""
+    return _read(pages, partial(_outlines, api_prefix, last_depth), last_depth, base_path, _OUTLINE)
 
 
 def with_nodes(
     pages: DataFrame, api_prefix: str, last_depth: Column | int, base_path: str
 ) -> DataFrame:
-    """Add the `nodes` down to `last_depth`, as the path table shows them."""
-    return _read(pages, partial(_nodes, api_prefix, base_path), last_depth, _NODES)
+    """Swap `text` for its `nodes` down to `last_depth`, as the path table shows them."""
+    return _read(pages, partial(_nodes, api_prefix), last_depth, base_path, _NODES)
 
 
-def _read(pages: DataFrame, derive: Callable, last_depth: Column | int, added: str) -> DataFrame:
+def _read(
+    pages: DataFrame, derive: Callable, last_depth: Column | int, base_path: str, added: str
+) -> DataFrame:
     carried = pages.drop("text").schema
-    schema = StructType([*carried, *StructType.fromDDL(f"text string, {added}")]).toNullable()
+    schema = StructType([*carried, *StructType.fromDDL(added)]).toNullable()
     names, arrow_schema = carried.names, to_arrow_schema(schema)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder = json.JSONDecoder(object_pairs_hook=tuple, parse_int=_Int, parse_float=_Float)
-        of_nothing = derive((), 0)
         for batch in batches:
-            results, size = [], 0
-            depths = batch["last_depth"].to_numpy().tolist()
-            for end, (cell, depth) in enumerate(zip(batch["text"], depths), start=1):
-                text = cell.as_py() or ""
-                try:
-                    derived = derive(_container(decoder, text), depth) if text else of_nothing
-                    results.append((None, derived))
-                except RecursionError:
-                    results.append((text, None))
-                size += len(text)
-                if size >= CHARACTERS_PER_BATCH or end == len(depths):
-                    old = batch[end - len(results) : end].select(names).columns
-                    new = map(pa.array, zip(*results), arrow_schema.types[-2:])
-                    yield pa.record_batch([*old, *new], names=arrow_schema.names)
-                    results, size = [], 0
-
-    inputs = {"text": F.make_valid_utf8("text"), "last_depth": F.lit(last_depth)}
-    return pages.withColumns(inputs).mapInArrow(read, schema)
-
-
-def _container(decoder: json.JSONDecoder, text: str) -> tuple | list:
-    """The object or list that a text holds. Anything else has no children, like an empty one."""
-    if "\\u" in text:
-        text = _HALF_PAIR.sub(lambda escape: escape[1] or "?", text)
-    value = text and decoder.decode(text)
-    return value if type(value) in _CONTAINERS else ()
-
-
-def _children(value: tuple | list, path: str) -> tuple[str, Iterable[tuple]]:
-    """What the paths of a container's children begin with, and their keys and values."""
-    if type(value) is tuple:
-        return path and f"{path}.", value
-    return path, [(f"[{place}]", child) for place, child in enumerate(value)]
-
-
-def _outline(api_prefix: str, base_path: str, document: tuple | list, last_depth: int) -> tuple:
-    links = {}
-
-    def count(value: tuple | list, path: str, depth: int, seen: int) -> int:
-        if depth == last_depth:
-            return seen + len(value)
-        stem, children = _children(value, path)
-        for key, child in children:
-            kind, seen = type(child), seen + 1
-            if kind is str:
-                is_link = child.startswith(api_prefix) and not ("{" in child and "}" in child)
-                if is_link and child not in links:
-                    links[child] = child, seen - 1, stem + key, depth
-            elif kind in _CONTAINERS:
-                seen = count(child, stem + key, depth + 1, seen)
-        return seen
-
-    return count(document, base_path, 0, 0), list(links.values())
-
-
-def _nodes(
-    api_prefix: str, path: str, value: tuple | list, last_depth: int, depth: int = 0
-) -> list[tuple]:
-    (stem, children), found = _children(value, path), []
-    for key, child in children:
-        kind, own = type(child), stem + key
-        if kind is str:
-            is_api_url = child.startswith(api_prefix)
-            found.append((own, key, "str", child[:PREVIEW_WIDTH], is_api_url, depth))
-        elif kind in _SCALARS:
-            found.append((own, key, _SCALARS[kind], str(child)[:PREVIEW_WIDTH], False, depth))
-        else:
-            preview = respelled(_compact(child, ""))[:PREVIEW_WIDTH]
-            found.append((own, key, _CONTAINERS[kind], preview, False, depth))
-            if depth < last_depth:
-                found += _nodes(api_prefix, own, child, last_depth, depth + 1)
+            ends = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy())
+            edges = np.flatnonzero(np.diff(ends // BYTES_PER_BATCH, prepend=-1, append=-1))
+            for first, stop in pairwise(edges.tolist()):
+                some = batch[first:stop]
+                cut = _cut(some["text"], some["last_depth"].to_numpy(), base_path)
+                yield pa.record_batch([*some.select(names).columns, derive(cut)], arrow_schema)
+
+    return pages.withColumn("last_depth", F.lit(last_depth)).mapInArrow(read, schema)
+
+
+def _outlines(api_prefix: str, last_depth: int, cut: _Cut) -> pa.Array:
+    at = np.flatnonzero(_among(cut.firsts, '"') & (cut.depths < last_depth))
+    urls = _values(cut, at, _decoded)
+    is_link = pc.starts_with(urls, api_prefix).to_numpy(zero_copy_only=False)
+    at, urls = at[is_link], urls.filter(is_link)
+    is_template = pc.and_(pc.match_substring(urls, "{"), pc.match_substring(urls, "}"))
+    owners = np.searchsorted(cut.offsets, at, "right") - 1
+    codes = urls.dictionary_encode().indices.to_numpy()
+    kept = np.sort(np.unique(owners * len(at) + codes, return_index=True)[1])
+    kept = kept[~is_template.to_numpy(zero_copy_only=False)[kept]]
+    at = at[kept]
+    links = _structs(
+        url=urls.take(kept),
+        node=(at - cut.offsets[owners[kept]]).astype(np.int32),
+        path=_joined(cut.stems.take(cut.parents[at]), cut.keys.take(at)),
+        depth=cut.depths[at],
+    )
+    listed = pa.ListArray.from_arrays(np.searchsorted(at, cut.offsets), links)
+    return _structs(num_nodes=np.diff(cut.offsets), links=listed)
+
+
+def _nodes(api_prefix: str, cut: _Cut) -> pa.Array:
+    # Values are read in groups that do not overlap, and then put back in their order.
+    previews, order = [], np.zeros(len(cut.firsts), np.int64)
+
+    def show(at: np.ndarray, texts: pa.Array) -> None:
+        order[at] = sum(map(len, previews)) + np.arange(len(texts))
+        is_long = pc.binary_length(texts).to_numpy() > PREVIEW_WIDTH
+        previews.append(texts)
+        if is_long.any():
+            order[at[is_long]] = sum(map(len, previews)) + np.arange(is_long.sum())
+            previews.append(pc.utf8_slice_codeunits(texts.filter(is_long), 0, PREVIEW_WIDTH))
+
+    for first, literal in _LITERALS.items():
+        show(np.flatnonzero(_among(cut.firsts, first)), pa.array([literal]))
+
+    is_api_url = _among(cut.firsts, '"')
+    at = np.flatnonzero(is_api_url)
+    show(at, strings := _values(cut, at, _decoded))
+    is_api_url[at] = pc.starts_with(strings, api_prefix).to_numpy(zero_copy_only=False)
+
+    kinds, at = cut.firsts.copy(), np.flatnonzero(~_among(cut.firsts, "".join(_DTYPES)))
+    show(at, numbers := _values(cut, at, str))
+    is_whole = pc.ascii_is_decimal(pc.ascii_ltrim(numbers, "-"))
+    # No value begins with the byte 0 or 1, so those can stand for the two kinds of number.
+    kinds[at] = is_whole.to_numpy(zero_copy_only=False)
+    dtypes = pa.array(["float", "int", *(_DTYPES.get(chr(byte), "") for byte in range(2, 128))])
+
+    containers = np.flatnonzero(_among(cut.firsts, "{["))
+    for depth in np.unique(cut.depths[containers]):
+        at = containers[cut.depths[containers] == depth]
+        show(at, _values(cut, at, _respelled_start))
+
+    nodes = _structs(
+        path=_joined(cut.stems.take(cut.parents), cut.keys),
+        key=cut.keys,
+        dtype=dtypes.take(kinds),
+        example_value=pa.concat_arrays(previews).take(order),
+        is_api_url=is_api_url,
+        depth=cut.depths,
+    )
+    return pa.ListArray.from_arrays(cut.offsets, nodes)
+
+
+def _cut(texts: pa.Array, last_depths: np.ndarray, base_path: str) -> _Cut:
+    """A node follows each comma, and each opening bracket that is not closed at once."""
+    source, places, edges = _punctuation(texts)
+    data, marks = source.data, source.data[places]
+    opens, closes = _among(marks, "{["), _among(marks, "}]")
+    # The depth of the node that follows a mark, or of the one that it closes.
+    levels = np.cumsum(opens.view(np.int8) - closes.view(np.int8), dtype=np.int32) - 1
+    if np.any(levels[edges[edges > 0] - 1] != -1):
+        raise ValueError("a page is not valid JSON: its brackets do not match")
+    shown = levels <= np.repeat(last_depths, np.diff(edges))
+    before = np.flatnonzero(shown & (opens | _among(marks, ",")))
+    before = before[~_among(data[places[before] + 1], "}]")]
+    is_member, depths = _among(marks[before + 1], ":"), levels[before]
+    starts, stops = places[before + is_member] + 1, places[before + is_member + 1]
+    firsts = data[starts]
+
+    # Containers are numbered depth by depth, after one number for all the documents themselves.
+    containers, ends = np.flatnonzero(_among(firsts, "{[")), np.flatnonzero(shown & closes)
+    parents, positions = np.zeros((2, len(before)), np.int64)
+    generations, numbered = [np.array([-1])], 0
+    for depth in range(depths.max(initial=-1) + 1):
+        at = np.flatnonzero(depths == depth)
+        eldest = np.flatnonzero(opens[before[at]])
+        siblings = np.diff(eldest, append=len(at))
+        positions[at] = np.arange(len(at)) - np.repeat(eldest, siblings)
+        parents[at] = np.repeat(numbered + generations[-1].searchsorted(at[eldest]) - 1, siblings)
+        numbered += len(generations[-1])
+        generations.append(containers[depths[containers] == depth])
+        stops[generations[-1]] = places[ends[levels[ends] == depth]] + 1
+
+    names = _spans(source, places[before[is_member]] + 2, starts[is_member] - 2, _decoded)
+    indexes = pa.array([f"[{place}]" for place in range(positions.max(initial=0) + 1)])
+    chosen = np.where(is_member, np.cumsum(is_member) - 1, len(names) + positions)
+    keys = pa.concat_arrays([names, indexes]).take(chosen)
+
+    # Each parent has two stems: one for the elements of a list, and one for members.
+    parents, stems = 2 * parents + is_member, _stems(pa.array([base_path]))
+    for at in generations[1:-1]:
+        paths = _joined(stems.take(parents[at]), keys.take(at))
+        stems = pa.concat_arrays([stems, _stems(paths)])
+    offsets, quoted = np.searchsorted(before, edges), _among(firsts, '"')
+    starts, stops = starts + quoted, stops - quoted
+    return _Cut(source, offsets, depths, firsts, starts, stops, parents, stems, keys)
+
+
+def _punctuation(texts: pa.Array) -> tuple[_Source, np.ndarray, np.ndarray]:
+    """The source of texts, the places of its marks, and the number of marks before each text.
+
+    The marks are the brackets, commas and colons outside strings.
+    """
+    texts = _valid_utf8(texts.fill_null(""))
+    _, offsets, data = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
+    data, offsets = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+    # White space sorts before the quote, as does nothing else outside a string.
+    is_found = _among(data, "{[]},:") | (data <= ord('"'))
+    # In a run of backslashes, every other one escapes the next byte.
+    slashes = np.flatnonzero(_among(data, "\\"))
+    runs = np.maximum.accumulate(np.where(np.diff(slashes, prepend=-2) > 1, slashes, 0))
+    is_found[slashes[(slashes - runs) % 2 == 0] + 1] = False
+    places = np.flatnonzero(is_found)
+    is_quote = _among(data[places], '"')
+    in_string = np.logical_xor.accumulate(is_quote)
+    if np.append(False, in_string)[np.searchsorted(places, offsets)].any():
+        raise ValueError("a page is not valid JSON: it ends inside a string")
+    places = places[np.flatnonzero(~(in_string | is_quote))]
+    is_space = data[places] <= ord(" ")
+    if not is_space.any():
+        return _Source(data, slashes), places, np.searchsorted(places, offsets)
+    spaces, kept = places[is_space], ~is_space
+    source = _Source(np.delete(data, spaces), slashes - np.searchsorted(spaces, slashes))
+    return source, (places - np.cumsum(is_space))[kept], np.searchsorted(places[kept], offsets)
+
+
+def _valid_utf8(texts: pa.Array) -> pa.LargeStringArray:
+    """What Spark's `make_valid_utf8` gives, but much faster where nothing needs replacing."""
+    encoded = texts.cast(pa.large_binary())
+    try:
+        return encoded.cast(pa.large_string())
+    except pa.ArrowInvalid:
+        mended = [text.decode(errors="replace") for text in encoded.to_pylist()]
+        return pa.array(mended, pa.large_string())
+
+
+def _values(cut: _Cut, at: np.ndarray, if_escaped: Callable[[str], str]) -> pa.Array:
+    return _spans(cut.source, cut.starts[at], cut.stops[at], if_escaped)
+
+
+def _spans(
+    source: _Source, starts: np.ndarray, stops: np.ndarray, if_escaped: Callable[[str], str]
+) -> pa.Array:
+    """The texts in spans that follow each other. Those with a backslash pass `if_escaped`."""
+    edges = np.append(np.column_stack([starts, stops]), len(source.data))
+    buffers = map(pa.py_buffer, (edges.astype(np.int32), source.data))
+    texts = pa.StringArray.from_buffers(len(edges) - 1, *buffers).take(2 * np.arange(len(starts)))
+    after = np.searchsorted(edges, source.slashes, "right")
+    is_escaped = np.zeros(len(texts), bool)
+    is_escaped[after[after % 2 == 1] // 2] = True
+    if not is_escaped.any():
+        return texts
+    changed = map(if_escaped, texts.filter(is_escaped).to_numpy(zero_copy_only=False))
+    return pc.replace_with_mask(texts, is_escaped, pa.array(changed, pa.string()))
+
+
+def _decoded(escaped: str) -> str:
+    # Spark reads half a surrogate pair as `?`.
+    return json.loads(f'"{escaped}"').encode(errors="replace").decode()
+
+
+def _respelled_start(source: str) -> str:
+    """Compact JSON with its escapes as Spark writes them, as far as a preview shows."""
+
+    def respell(escapes: re.Match) -> str:
+        return respelled(json.encoder.encode_basestring(_decoded(escapes[0]))[1:-1])
+
+    start = source[:PREVIEW_WIDTH]
+    if "\\" not in start:
+        return start
+    return _ESCAPES.sub(respell, source[: _LONGEST_ESCAPE * PREVIEW_WIDTH])
+
+
+def _stems(paths: pa.Array) -> pa.Array:
+    dotted = pc.if_else(pc.equal(paths, ""), paths, _joined(paths, "."))
+    in_turn = np.arange(2 * len(paths)).reshape(2, -1).T.ravel()
+    return pa.concat_arrays([paths, dotted]).take(in_turn)
+
+
+def _among(data: np.ndarray, characters: str) -> np.ndarray:
+    found = data == ord(characters[0])
+    for character in characters[1:]:
+        found |= data == ord(character)
     return found
 
 
-def _compact(value: tuple | list, text: str) -> str:
-    """`text` followed by a value's compact JSON, which is right only as far as a preview shows."""
-    is_object, comma = type(value) is tuple, ""
-    text += "{" if is_object else "["
-    for child in value:
-        if len(text) >= PREVIEW_WIDTH:
-            break
-        if is_object:
-            comma, child = f"{comma}{encode_basestring(child[0])}:", child[1]
-        if type(child) is str:
-            text = f"{text}{comma}{encode_basestring(child[:PREVIEW_WIDTH])}"
-        elif type(child) in _CONTAINERS:
-            text = _compact(child, text + comma)
-        else:
-            text = f"{text}{comma}{_LITERALS.get(child, child)}"
-        comma = ","
-    return text + ("}" if is_object else "]")
+def _joined(left: pa.Array, right: pa.Array | str) -> pa.Array:
+    return pc.binary_join_element_wise(left, right, "")
+
+
+def _structs(**fields: pa.Array | np.ndarray) -> pa.Array:
+    return pa.StructArray.from_arrays([*fields.values()], [*fields])

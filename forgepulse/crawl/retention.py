@@ -78,9 +78,11 @@ def classify_paths(
         | (key == "url")
         | (key.endswith("_url") & ~endpoint_link)
     )
+    # The plain tests spare nearly all rows the regular expression.
+    event_actor = (head == "events_url") & path.contains(".actor") & path.rlike(_EVENT_ACTOR)
     data_group = (
         F.when(head.isin(*AUDIENCE_LINKS), "audience")
-        .when(key.isin(*identifier_keys) | path.rlike(_EVENT_ACTOR), "identifier")
+        .when(key.isin(*identifier_keys) | event_actor, "identifier")
         .when(navigation, "link")
         .when(head.isin(*FEATURE_LINKS), F.substring_index(head, "_url", 1))
     )

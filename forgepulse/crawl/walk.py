@@ -4,7 +4,9 @@
 2. The outlines are handed to the walks, and one grouped pass settles each walk's *visits*.
 3. Each visited page is flattened once, where its body lies, and its nodes go to its visits.
 
-So no linked body is shuffled, and rows get their numbers without being sorted.
+So no linked body is shuffled, and rows get their numbers without being sorted. A deep walk meets
+far more links than pages. It looks a link up by a hash alone, and one that finds no page stays with
+the visit that holds it.
 """
 
 from collections.abc import Sequence
@@ -23,12 +25,21 @@ from forgepulse.crawl.fields import (
     plain_before_urls,
 )
 from forgepulse.crawl.pages import with_nodes, with_outlines
-from forgepulse.crawl.responses import bodies_of, by_url, fetch, look_up, ready_for, repo_documents
+from forgepulse.crawl.responses import (
+    as_missing,
+    bodies_of,
+    by_url,
+    fetch,
+    look_up,
+    ready_for,
+    repo_documents,
+)
 from forgepulse.functions import json_nodes, links
 from forgepulse.functions.columns import let, named
 from forgepulse.functions.json_values import read_size
 from forgepulse.operators.lookup import salted_lookup, salts_by_demand
 from forgepulse.runtime import evaluate_once, materialize
+from forgepulse.sources import buckets
 
 # Path segments that the walk adds after a link: its content, and its two possible markers.
 FETCHED = "__api__"
@@ -52,6 +63,9 @@ ERROR_COLUMNS = {
     "depth": "int",
 }
 
+# What a settled visit holds beside the columns of `Walk.visits`.
+_SETTLING_COLUMNS = "demand", "dead_ends"
+
 
 @dataclass(frozen=True)
 class Walk:
@@ -118,17 +132,17 @@ class Walk:
     def visits(self) -> DataFrame:
         """Each start and each tried link, with its outcome and the `stretches` of its rows."""
         if self.max_depth == 1:
-            return self._first_visits()
-        reached = [self.starts.select(self.key, "depth", "num_nodes", "links")]
-        for depth in range(self.max_depth):
-            met = _links_at(depth, reached, self.key)
-            # The last pages have no links, so a repeat costs less than a shuffle to remove it.
-            is_last = depth == self.max_depth - 1
-            found = self._with_pages(met.distinct() if depth and not is_last else met, depth)
-            reached.append(found if is_last else materialize(found))
-        columns = dict.fromkeys(["url", "body_type", "outcome", "reason"], F.expr("string(NULL)"))
-        pages = _stacked([reached[0].withColumns(columns), *reached[1:]])
-        return materialize(settle_walks(pages, self.key))
+            return self._settled
+        ends = self._settled.selectExpr(self.key, "path", "depth", "explode(dead_ends) AS link")
+        placed = named(
+            url="link.url",
+            path="concat(path, link.path)",
+            depth="depth + 1 + link.depth",
+            num_nodes="0L",
+            stretches="array(struct(link.row AS shift, 1 AS size))",
+        )
+        missing = as_missing(ends.select(self.key, *placed))
+        return _stacked([self._settled.drop(*_SETTLING_COLUMNS), missing])
 
     def tried(self) -> DataFrame:
         """The (key, url, path, depth) of each link that a walk tries."""
@@ -142,14 +156,8 @@ class Walk:
 
     def documents(self) -> DataFrame:
         """The `outcomes` with their `stretches` and their flattened `nodes`, for `path_rows`."""
-        followed = self._followed()
-        levels = self.max_depth - 1 - F.col("depth") if self.max_depth > 1 else 0
-        page = ["url", "depth"] if self.max_depth > 1 else ["url"]
-        filled, bare = followed.where("num_nodes > 0"), followed.where("num_nodes = 0")
-        bodies = bodies_of(filled.select(*page), self._linked).selectExpr(*page, "body AS text")
-        flattened = self._with_nodes(bodies, levels, f".{FETCHED}")
-        fetched = self._spread(filled, flattened, page, "left")
-        return _stacked([self._start_documents(), fetched, bare])
+        bare = self._followed().where("num_nodes = 0")
+        return _stacked([self._start_documents(), self._fetched(), bare])
 
     def rows(self) -> DataFrame:
         """The path table: each link is followed by its marker, then by what it fetched."""
@@ -170,25 +178,52 @@ class Walk:
         return ready_for(self.starts.selectExpr("explode(links.url) AS url"), self.responses)
 
     @cached_property
-    def _pages(self) -> list[DataFrame]:
-        """For each depth, the outline of every URL that a walk may try there, however many do.
+    def _first_pages(self) -> DataFrame:
+        return self._pages(_links_at(0, [self.starts], self.key), 0)
 
-        `demand` is at least the number of those walks. A `visited` URL has no outcome.
-        """
-        levels = [self.starts.selectExpr("depth", "links", "1D AS demand")]
-        for depth in range(self.max_depth):
-            met = _links_at(depth, levels, "demand")
-            due = met.groupBy("url", "depth").agg(F.sum("demand").alias("demand"))
-            if self.visited is None:
-                levels.append(materialize(self._outlined(due, depth)))
-            else:
-                new, skipped = (due.join(self.visited, "url", how) for how in ("anti", "semi"))
-                levels.append(materialize(_stacked([self._outlined(new, depth), skipped])))
-        return levels[1:]
+    @cached_property
+    def _salts(self) -> Column | None:
+        """One count for both joins of a walk to depth 1. Other joins count their own keys."""
+        return salts_by_demand(self._first_pages, "url") if self.max_depth == 1 else None
 
     @cached_property
-    def _salts(self) -> Column:
-        return salts_by_demand(_stacked(self._pages), "url") if self._pages else F.lit(1)
+    def _settled(self) -> DataFrame:
+        """The `visits`, but for those that the others hold as their `dead_ends`."""
+        if self.max_depth == 1:
+            return self._first_visits()
+        reached = [self.starts.select(self.key, "depth", "num_nodes", "links")]
+        for depth in range(self.max_depth):
+            met = materialize(self._known(_links_at(depth, reached, self.key)))
+            # The last pages have no links, so a repeat costs less than a shuffle to remove it.
+            is_last = depth == self.max_depth - 1
+            met = met.distinct() if depth and not is_last else met
+            found = self._spread(met, self._pages(met, depth), ["url"], "inner")
+            reached.append(found if is_last else materialize(found))
+        columns = dict.fromkeys(["url", "body_type", "outcome", "reason"], F.expr("string(NULL)"))
+        pages = _stacked([reached[0].withColumns(columns), *reached[1:]])
+        return materialize(settle_walks(pages, self.key))
+
+    def _known(self, met: DataFrame) -> DataFrame:
+        """Those (key, url) of `met` whose URL has landed or is `visited`.
+
+        Two URLs with one hash only bring a walk a page too many, as settling compares them whole.
+        """
+        urls, url_hash = self.responses.select("url"), F.xxhash64("url").alias("_hash")
+        if self.visited is not None:
+            urls = urls.union(self.visited.select("url")).distinct()
+        known = buckets.forgotten(urls, "url").select("url", url_hash)
+        return met.select(self.key, url_hash).join(known.hint("merge"), "_hash").drop("_hash")
+
+    def _pages(self, met: DataFrame, depth: int) -> DataFrame:
+        """The saved outline of every URL that walks have `met` at this depth, however many did.
+
+        `demand` is at least the number of those walks. A `visited` URL has no outcome.
+        """
+        due = met.groupBy("url").agg(*named(depth=F.lit(depth), demand="count(*)"))
+        if self.visited is None:
+            return materialize(self._outlined(due, depth))
+        new, skipped = (due.join(self.visited, "url", how) for how in ("anti", "semi"))
+        return materialize(_stacked([self._outlined(new, depth), skipped]))
 
     def _outlined(self, due: DataFrame, depth: int) -> DataFrame:
         unused = "ok", "status_code", "fetched_at"
@@ -201,24 +236,25 @@ class Walk:
     def _with_outlines(self, pages: DataFrame, last_depth: int, base_path: str) -> DataFrame:
         """Swap each page's `text` for its `num_nodes` and `links`."""
         settings = self.api_prefix, last_depth, base_path
-        outline = _outline(json_nodes.to_cell("text"), *settings)
         if self.max_depth > 1:
-            pages, outline = with_outlines(pages, *settings), F.coalesce("outline", outline)
-        return pages.select("*", F.inline(F.array(outline))).drop("text", "outline")
+            return with_outlines(pages, *settings).select("*", "outline.*").drop("outline")
+        outline = _outline(json_nodes.to_cell("text"), *settings)
+        return pages.select("*", F.inline(F.array(outline))).drop("text")
 
     def _with_nodes(self, pages: DataFrame, last_depth: Column | int, base_path: str) -> DataFrame:
         """Swap each page's `text` for its `nodes`."""
         settings = self.api_prefix, last_depth, base_path
-        nodes = _nodes(json_nodes.to_cell("text"), *settings)
         if self.max_depth > 1:
-            pages, nodes = with_nodes(pages, *settings), F.coalesce("nodes", nodes)
+            return with_nodes(pages, *settings)
+        nodes = _nodes(json_nodes.to_cell("text"), *settings)
         return pages.withColumn("nodes", nodes).drop("text")
 
     def _first_visits(self) -> DataFrame:
         """`visits` where only starts have links. Those never compete, so sums place them."""
         ends = self.starts.selectExpr(self.key, "depth", "num_nodes - 1 AS node")
         own_links = self.starts.select(self.key, F.inline("links"))
-        stops = _stacked([self._with_pages(own_links, 0), ends])
+        allowed = self._first_pages.where("outcome IS NOT NULL").drop("demand", "depth")
+        stops = _stacked([self._spread(own_links, allowed, ["url"], "inner"), ends])
         in_order = Window.partitionBy(self.key).orderBy("node", F.desc("depth"))
         earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
         place = named(
@@ -226,18 +262,14 @@ class Walk:
             previous=F.lag("node", default=-1).over(in_order),
         )
         stops = materialize(stops.select("*", *place))
-        own = "struct(inserted + node + 1 AS first, inserted + node + 1 + num_nodes AS last)"
-        lead_in = "struct(inserted + previous + 1 AS first, inserted + node AS last)"
+        own = "struct(inserted + node + 1 AS shift, int(num_nodes + 1) AS size)"
+        lead_in = "struct(inserted AS shift, int(node - previous) AS size)"
         lead_ins = f"sort_array(collect_list({lead_in}) FILTER (WHERE previous < node))"
         starts = stops.groupBy(self.key).agg(*named(stretches=lead_ins))
         followed = stops.where("depth = 0").withColumn("stretches", F.expr(f"array({own})"))
         starts = starts.select("*", *named(path="''", depth=str(START_DEPTH)))
         return _stacked([followed.drop("node", "inserted", "previous"), starts])
 
-    def _with_pages(self, met: DataFrame, depth: int) -> DataFrame:
-        allowed = self._pages[depth].where("outcome IS NOT NULL").drop("demand", "depth")
-        return self._spread(met, allowed, ["url"], "inner")
-
     def _spread(self, walks: DataFrame, pages: DataFrame, on: list[str], how: str) -> DataFrame:
         # Spark sorts by a key's first eight bytes where it can, and those are alike in all URLs.
         sides = [side.withColumn("_hash", F.hash("url")) for side in (walks, pages)]
@@ -245,11 +277,34 @@ class Walk:
         joined = salted_lookup(*sides, keys, spread_by=[self.key], how=how, salts=self._salts)
         return joined.drop("_hash")
 
+    def _fetched(self) -> DataFrame:
+        """The visits to pages that have `nodes`, with those.
+
+        A deep page's nodes outweigh a visit, so a page that only one walk meets has the visit
+        brought to its bucket. A shared page sends its nodes out, and many tasks make its rows.
+        """
+        filled = self._settled.where(f"depth > {START_DEPTH} AND num_nodes > 0")
+        if self.max_depth <= 1:
+            return self._with_shared_nodes(filled.drop(*_SETTLING_COLUMNS), ["url"], 0)
+        levels, is_shared = self.max_depth - 1 - F.col("depth"), F.col("demand") > 1
+        shared, lone = (filled.where(x).drop(*_SETTLING_COLUMNS) for x in (is_shared, ~is_shared))
+        bodies = self._linked.selectExpr("url", "body AS text")
+        lone = buckets.alongside(lone, bodies, "url").join(bodies, "url")
+        shared = self._with_shared_nodes(shared, ["url", "depth"], levels)
+        return _stacked([self._with_nodes(lone, levels, f".{FETCHED}"), shared])
+
+    def _with_shared_nodes(
+        self, visits: DataFrame, page: list[str], levels: Column | int
+    ) -> DataFrame:
+        bodies = bodies_of(visits.select(*page), self._linked).selectExpr(*page, "body AS text")
+        flattened = self._with_nodes(bodies, levels, f".{FETCHED}")
+        return self._spread(visits, flattened, page, "left")
+
     def _followed(self) -> DataFrame:
         return self.visits.where(F.col("depth") > START_DEPTH)
 
     def _start_documents(self) -> DataFrame:
-        placed = self.visits.where(F.col("depth") == START_DEPTH)
+        placed = self._settled.where(F.col("depth") == START_DEPTH).drop(*_SETTLING_COLUMNS)
         placed = placed.drop(*(set(self.starts.columns) - {self.key}))
         starts = self.starts.drop("links").hint("merge").join(placed, self.key)
         starts = starts.withColumnRenamed("cell", "text")
@@ -264,13 +319,13 @@ def path_rows(documents: DataFrame, key: str = "repo_id") -> DataFrame:
         concat('.', {name}) AS path, {name} AS key, coalesce(body_type, 'error') AS dtype,
         left(url, {json_nodes.PREVIEW_WIDTH}) AS example_value, true AS is_api_url, -1 AS depth)
     """
-    numbers = F.expr("flatten(transform(stretches, rows -> sequence(rows.first, rows.last)))")
+    shifts = F.expr("flatten(transform(stretches, rows -> array_repeat(rows.shift, rows.size)))")
     listed = F.expr(f"concat(if({is_link}, array({marker}), array()), coalesce(nodes, array()))")
     # With a lambda function inside it, the generator would not be compiled.
-    numbered = documents.withColumn("numbers", numbers)
+    numbered = documents.withColumn("shifts", shifts)
     return numbered.select("*", F.posexplode(listed).alias("place", "node")).select(
         key,
-        F.get("numbers", "place").alias("row_index"),
+        F.expr("get(shifts, place) + place AS row_index"),
         F.concat("path", "node.path").alias("path"),
         *[f"node.{column}" for column in ("key", "dtype", "example_value", "is_api_url")],
         *named(
@@ -295,8 +350,10 @@ def _stacked(frames: Sequence[DataFrame]) -> DataFrame:
 
 def _links_at(depth: int, pages: Sequence[DataFrame], carried: str) -> DataFrame:
     """The (url, depth) of the links that lie at this depth in any of the outlined `pages`."""
-    held = _stacked([page.selectExpr(carried, "depth", "explode(links) AS link") for page in pages])
-    placed = held.selectExpr(carried, "link.url", "depth + 1 + link.depth AS depth")
+    # Exploding whole links would read their paths too.
+    listed = "inline(arrays_zip(links.url, links.depth)) AS (url, below)"
+    held = _stacked([page.selectExpr(carried, "depth", listed) for page in pages])
+    placed = held.selectExpr(carried, "url", "depth + 1 + below AS depth")
     return placed.where(F.col("depth") == depth)
 
 

@@ -4,6 +4,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from forgepulse.crawl import walk
 from forgepulse.functions import json_nodes
 from forgepulse.plans.walks import classify_paths
 from tests.support import at, land
@@ -33,3 +34,54 @@ def test_rows_are_labelled_without_cutting_pages_level_by_level(spark, tmp_path,
         ("tags_url.__api__[0].url", "link", "drop"),
         ("tags_url.__api__[0].url.__api_error__", "link", "drop"),
     ]
+
+
+def two_tagged_repositories(folder, num_missing):
+    """Each has its own tags page, which links to one shared page and to URLs that never landed."""
+    documents = {"shared": {"id": 1}}
+    for name in "ab":
+        missing = [f"{API}{name}/gone/{number}" for number in range(num_missing)]
+        documents[f"repos/made/{name}"] = {"tags_url": f"{API}{name}/tags"}
+        documents[f"{name}/tags"] = [API + "shared", *missing]
+    responses = [
+        {"url": API + path, "body": json.dumps(body), "fetched_at": at("2026-01-01")}
+        for path, body in documents.items()
+    ]
+    names = [{"repo_id": 1, "full_name": "made/a"}, {"repo_id": 2, "full_name": "made/b"}]
+    return land(folder, repo_names=names, api_responses=responses)
+
+
+def test_links_that_never_landed_are_labelled_without_a_saved_row_each(
+    spark, tmp_path, monkeypatch
+):
+    saved, materialize = [], walk.materialize
+
+    def watch(rows):
+        saved.append(materialize(rows))
+        return saved[-1]
+
+    monkeypatch.setattr(walk, "materialize", watch)
+    labelled = classify_paths(spark, two_tagged_repositories(tmp_path, 50), API)
+    endings = ["", ".__api_fetch__", ".__api__[0]", ".__api__[0].__api_fetch__"]
+    endings.append(".__api__[0].__api__.id")
+    for place in range(1, 51):
+        endings += [f".__api__[{place}]", f".__api__[{place}].__api_error__"]
+    assert [row[:3] for row in sorted(labelled.collect())] == [
+        (repo_id, row_index, f"tags_url{ending}")
+        for repo_id in (1, 2)
+        for row_index, ending in enumerate(endings)
+    ]
+    assert max(table.count() for table in saved) == 6
+
+
+def test_only_pages_that_walks_share_send_their_nodes_through_a_join(spark, tmp_path, monkeypatch):
+    sent, lookup = [], walk.salted_lookup
+
+    def watch(walks, pages, *args, **more):
+        if "nodes" in pages.columns:
+            sent.extend(page.url for page in pages.collect())
+        return lookup(walks, pages, *args, **more)
+
+    monkeypatch.setattr(walk, "salted_lookup", watch)
+    assert classify_paths(spark, two_tagged_repositories(tmp_path, 0), API).count() == 10
+    assert sent == [API + "shared"]

@@ -3,6 +3,8 @@
 import json
 from collections import Counter
 
+import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from forgepulse.crawl import pages as parsed
@@ -126,6 +128,35 @@ def test_parsing_a_page_gives_what_cutting_it_gives(spark):
             assert_same_rows(found.selectExpr("id", *shown), expected.selectExpr("id", *shown))
 
 
+def test_pages_in_one_batch_keep_their_own_depths_escapes_and_damaged_bytes(spark):
+    wide = {"\U0001f600" * 130: ["\\", '\\"', "]", {"a b": [[], {}]}]}
+    texts = [json.dumps(wide, indent=1).encode(), b"null", json.dumps([wide, wide]).encode()]
+    # These bytes are no UTF-8, on purpose.
+    texts.append(b'{"\xff": ["\xe2\x82", "\xed\xa0\x80\xf0\x9f\x98\xc0\x80"]}')
+    rows = [(depth, text) for depth in (3, 0, 1) for text in texts]
+    given = spark.createDataFrame(rows, "depth int, text binary").coalesce(1)
+    given = given.withColumn("text", F.col("text").cast("string"))
+    settings = API, F.col("depth"), ""
+    cut = walk._nodes(json_nodes.to_cell(F.make_valid_utf8("text")), *settings)
+    assert parsed.with_nodes(given, *settings).collect() == given.select("depth", cut).collect()
+
+
+@pytest.mark.parametrize("texts", [["[[1]", "[2]]"], ['"a', '"b']])
+def test_a_broken_page_does_not_run_on_into_the_next(spark, texts):
+    given = spark.createDataFrame(zip(texts), "text string").coalesce(1)
+    with pytest.raises(PythonException, match="not valid JSON"):
+        parsed.with_nodes(given, API, 2, "").collect()
+
+
+def test_urls_with_one_hash_are_told_apart(spark, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", lambda *_: F.lit(7).cast("bigint"))
+    root = {"a": API + "a", "b": API + "gone"}
+    documents = {"a": [API + "gone"], "unlinked": [1]}
+    rows = rows_of(walk_from(spark, root, documents, max_depth=2, keys=list(root)))
+    paths = "a a.__api_fetch__ a.__api__[0] a.__api__[0].__api_error__ b"
+    assert [row["path"] for row in rows] == paths.split()
+
+
 def test_a_page_too_deep_for_the_parser_is_walked_all_the_same(spark):
     body = f'["{API}gone", {"[" * 12_000}{"]" * 12_000}]'
     start = spark.createDataFrame([("start", body)], "start_url string, body string")
